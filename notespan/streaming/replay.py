@@ -1,0 +1,52 @@
+"""Playing stored tables through a streaming job, as when a new job has to catch up on history."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from notespan.sources.files import Folder
+from notespan.sources.scratch import scratch_folder
+from notespan.streaming.core import read_stream
+
+# When the rows of each table became known.
+_ARRIVAL = {"rad_reports": "loaded_at", "report_changes": "loaded_at", "rad_exams": "exam_at"}
+
+
+def replay(
+    tables: Mapping[str, DataFrame], start: Callable[..., StreamingQuery], deliveries: int = 3
+) -> None:
+    """Deliver the tables' rows unchanged and in order of arrival, and run a job after each delivery.
+
+    The job stops when it has caught up, and resumes from its checkpoint for the next delivery.
+
+    Args:
+        tables: The rows of each input table, by its name.
+        start: Starts the job, given one stream per table.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    folder = Folder(spark, scratch_folder(spark, "replay"))
+    for name, rows in tables.items():
+        numbered = _with_delivery(rows, _ARRIVAL[name], deliveries)
+        numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting/{name}")
+
+    for number in range(deliveries):
+        for name, rows in tables.items():
+            waiting, arrived = f"waiting/{name}/delivery={number}", f"{name}/{number}"
+            if folder.exists(waiting):
+                folder.move(waiting, arrived)
+            else:
+                rows.limit(0).write.parquet(f"{folder.path}/{arrived}")
+        streams = (read_stream(spark, f"{folder.path}/{name}", name) for name in tables)
+        start(*streams).awaitTermination()
+
+
+def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
+    """Number the rows by consecutive, about equally full periods; undated rows come first."""
+    seconds = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {arrival})"
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = rows.selectExpr(f"{seconds} AS seconds").approxQuantile("seconds", shares, 0.01)
+    passed = (f"IF({seconds} > {cut}, 1, 0)" for cut in cuts)
+    return rows.selectExpr("*", f"{' + '.join(['0', *passed])} AS delivery")
