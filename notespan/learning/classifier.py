@@ -68,6 +68,8 @@ class Classifier:
             regParam=penalty, maxIter=iterations, tol=1e-4, standardization=False
         )
         self._model = regression.fit(labelled.union(prior))
+        # The training summary holds the session, which cannot always be sent to executors.
+        self._model._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, the likeliest class, and ``probabilities``, those of all classes."""

@@ -28,7 +28,8 @@ def suggest_vocabulary(
     distinct sentence counts once, which keeps templates from drowning out the rest.
 
     Args:
-        min_frames: A suggestion has to share at least this many frames with the category.
+        min_frames: A suggestion has to share at least this many frames with the category. The
+            edge of a sentence says little, so only frames with something on both sides count.
     """
     uses = materialize(_labelled(_uses(_distinct_sentences(reports))))
     names = [category.name for category in CATEGORIES]
@@ -42,7 +43,7 @@ def suggest_vocabulary(
         struct(
             category=literal(name),
             score=f"sum(count * match_uses[{i}] / (frame_uses - count + 1)) / (sum(count) + 1)",
-            shared_frames=f"count_if(match_uses[{i}] > 0 AND NOT holds_match[{i}])",
+            shared_frames=f"count_if(two_sided AND match_uses[{i}] > 0 AND NOT holds_match[{i}])",
         )
         for i, name in enumerate(names)
     )
@@ -71,6 +72,7 @@ def _uses(sentences: DataFrame) -> DataFrame:
     use = struct(
         wording="array_join(slice(words, first, n), ' ')",
         frame="xxhash64(get(words, first - 2), ' ', get(words, first + n - 1))",
+        two_sided="first > 1 AND first + n <= size(words)",
     )
     longest = f"least({_MAX_WORDS}, size(words) - first + 1)"
     return (
@@ -80,7 +82,7 @@ def _uses(sentences: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(sequence(1, {longest})) AS n")
         .selectExpr(f"{use} AS use")
         .where(f"NOT {holds('use.wording', r'[,:;()\\]')}")
-        .groupBy("use.wording", "use.frame")
+        .groupBy("use.wording", "use.frame", "use.two_sided")
         .count()
     )
 

@@ -1,8 +1,8 @@
 """Raw JSON lines from senders: keeping them as files, checking them, and parsing the good ones.
 
-In a spool folder each sender's file has a folder of its own, and each line carries its receipt
-number and a tab before the JSON. The number decides between resends, and lets Spark split a large
-file without losing the order of arrival.
+A *line* is a row of ``line_id`` (the order of arrival), ``file_name`` and ``payload``. A *spool*
+packs the senders' many small files into a few large text files that Spark can split, with each
+line's id and file name in front of it, separated by tabs.
 """
 
 from __future__ import annotations
@@ -19,21 +19,32 @@ _FIELD_TYPES = ("bigint", "bigint", "string", "string", "array<string>")
 LINE_SCHEMA = ", ".join(f"{n} {t}" for n, t in zip(astuple(SOURCE_COLUMNS), _FIELD_TYPES))
 
 
+def read_dropped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the JSON files in a folder, just as senders left them.
+
+    ``line_id`` is a struct that orders lines by the age of their file and their place in it.
+    """
+    return spark.read.text(folder).selectExpr(
+        """struct(_metadata.file_modification_time, _metadata.file_name,
+            _metadata.file_block_start, monotonically_increasing_id() AS position) AS line_id""",
+        "_metadata.file_name",
+        "value AS payload",
+    )
+
+
 def spool_lines(lines: DataFrame, folder: str) -> None:
-    """Add rows of line_id, file_name and payload to a spool folder; null becomes an empty line."""
+    """Add lines to a spool folder; a null payload becomes an empty line."""
     # To JSON a tab is what a line break is: white space between tokens, an error inside a string.
-    on_one_line = r"regexp_replace(coalesce(payload, ''), r'[\r\n]', chr(9))"
-    numbered = lines.selectExpr("file_name", f"concat(line_id, chr(9), {on_one_line}) AS value")
-    numbered.hint("rebalance", "file_name").write.mode("append").partitionBy("file_name").text(folder)
+    on_one_line = r"replace(replace(coalesce(payload, ''), chr(10), chr(9)), chr(13), chr(9))"
+    spooled = lines.selectExpr(f"concat_ws(chr(9), line_id, url_encode(file_name), {on_one_line})")
+    spooled.write.mode("append").text(folder)
 
 
 def read_spool(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a spool folder as line_id, file_name and payload."""
-    files = spark.read.schema("value string, file_name string").option("lineSep", "\n").text(folder)
-    return files.selectExpr(
-        "try_cast(substring_index(value, chr(9), 1) AS bigint) AS line_id",
-        "file_name",
-        "substr(value, instr(value, chr(9)) + 1) AS payload",
+    """The lines of a spool folder."""
+    fields = spark.read.text(folder).selectExpr("split(value, chr(9), 3) AS fields")
+    return fields.selectExpr(
+        "bigint(fields[0]) AS line_id", "url_decode(fields[1]) AS file_name", "fields[2] AS payload"
     )
 
 

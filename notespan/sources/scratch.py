@@ -5,8 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from notespan.sources.files import Folder
 
@@ -40,7 +39,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """`materialize`, counting on the way the rows that meet a SQL condition."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS hits")))
-    return stored, observation.get.get("hits", 0)
+    """`materialize`, and count the stored rows that meet a SQL condition."""
+    stored = materialize(rows)
+    return stored, stored.where(condition).count()
