@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from notespan.analytics.facts import SEVERITY, both_notes
 from notespan.columns import NOTE_TYPES, TEXTS
 from notespan.functions import rads
-from notespan.functions.regex import holds
 from notespan.functions.rules import is_noise
 from notespan.functions.sql import any_of, array, first_case, let, literal, struct
 from notespan.functions.text import phrases, without_punctuation, wording
@@ -36,14 +35,10 @@ from notespan.vocabulary import (
     SIZE,
     TERM,
     Category,
-    Group,
-    flag_values,
 )
 
-# Any naming of Lung-RADS, and the statement pattern before its noise is dropped.
+# Any naming of Lung-RADS, whether or not a score can be read from it.
 _RADS_NAME = Category("rads_name", r"lung\W?rads?(?![a-z])", whole_note=True)
-_RAW_STATEMENT = Category("raw_statement", RADS.pattern, whole_note=True)
-_RADS_AUDIT = Group("rads_audit", (_RADS_NAME, _RAW_STATEMENT), flag_values("A"))
 _EXAMPLE_CHARS = 30
 
 # Partial sketches are merged in this many groups first, so that no task merges them all.
@@ -71,10 +66,6 @@ def match_vocabulary(reports: DataFrame) -> DataFrame:
 def uncovered_words(reports: DataFrame) -> DataFrame:
     """The words before nodule terms that no pattern captures: candidates for wider coverage."""
     tokens = both_notes(lambda note: f"{spans(note, MENTION)}.token_before")
-    covered = any_of(
-        holds("word", category.tuned or category.pattern)
-        for category in (SIZE, TERM, DESCRIPTOR, PROGRESSION, LOCATION)
-    )
     per_facility = (
         current_facts(reports, Fact("tokens", f"concat({tokens})", (MENTION_GROUP,)))
         .selectExpr("report_sid", "facility_id", "explode(tokens) AS token")
@@ -88,7 +79,10 @@ def uncovered_words(reports: DataFrame) -> DataFrame:
         F.expr("sum(reports) AS report_count"),
         F.expr("count(facility_id) AS facility_count"),
     )
-    return with_computed(words, {"covered": covered}).where("NOT covered").drop("covered")
+    describing = (SIZE, TERM, DESCRIPTOR, PROGRESSION, LOCATION)
+    covered = any_of(f"size({located('word')}.{category.name}) > 0" for category in describing)
+    tried = with_computed(with_located(words, describing, {"word": "word"}), {"covered": covered})
+    return tried.where("NOT covered").select(*words.columns)
 
 
 def rads_mentions(reports: DataFrame) -> DataFrame:
@@ -106,17 +100,18 @@ def rads_mentions(reports: DataFrame) -> DataFrame:
     )
 
     def mentions(note: str) -> str:
-        here = f"filter({spans(note, _RAW_STATEMENT)}, raw -> raw.begin_pos = name.begin_pos)"
+        here = f"filter({located(note)}.{RADS.name}, raw -> raw.begin_pos = name.begin_pos)"
         mention = struct(
             outcome=let("statement", f"get({here}.match_text, 0)", outcome),
             note_type=literal(note),
             begin_pos="name.begin_pos",
             example=f"substr({TEXTS[note]}, name.begin_pos + 1, {_EXAMPLE_CHARS})",
         )
-        return f"transform({spans(note, _RADS_NAME)}, name -> {mention})"
+        return f"transform({located(note)}.{_RADS_NAME.name}, name -> {mention})"
 
+    named = Fact("mentions", f"concat({both_notes(mentions)})", raw=(RADS, _RADS_NAME))
     return (
-        current_facts(reports, Fact("mentions", f"concat({both_notes(mentions)})", (_RADS_AUDIT,)))
+        current_facts(reports, named)
         .selectExpr("report_sid", "facility_id", "inline(mentions)")
         .groupBy("facility_id", "outcome")
         .agg(
@@ -183,8 +178,8 @@ def stock_phrases(reports: DataFrame, min_share: float = 0.002) -> DataFrame:
         )
         .groupBy("sketch_group")
         .agg(F.expr(f"approx_top_k_accumulate(wording, {tracked}) AS sketch"), F.expr("count(*) n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total")
-        .where("total > 0")
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) total"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {returned}))")
         .where(f"count >= {0.75 * min_share} * total")
         .selectExpr("item AS wording", "count AS count_estimate")

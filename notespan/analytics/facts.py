@@ -31,7 +31,7 @@ from notespan.vocabulary import (
 
 def measurements(note: str) -> str:
     """One text's size spans that state a length, with their values in millimetres."""
-    return nodules.measurements(spans(note, SIZE), TEXTS[note])
+    return nodules.measurements(spans(note, SIZE))
 
 
 def measured_nodules(note: str, **details: str) -> str:

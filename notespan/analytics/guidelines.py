@@ -16,18 +16,21 @@ from pyspark.sql import functions as F
 from notespan.analytics.cohorts import AGE_AT_EXAM, KNOWN_PACK_YEARS, with_patient
 from notespan.analytics.facts import FOLLOWUP_INTERVAL, SEVERITY, TASK_KINDS, both_notes
 from notespan.analytics.tracking import LUNG_MENTIONS
-from notespan.functions import advice, rads
+from notespan.columns import NOTE_TYPES
+from notespan.functions import advice, clinical, rads
 from notespan.functions.nodules import largest
-from notespan.functions.sql import first_case, literal, struct
+from notespan.functions.sql import any_of, first_case, literal, struct
 from notespan.operators.current import Fact, current_facts
-from notespan.operators.spans import has_spans, spans
+from notespan.operators.spans import located, spans
 from notespan.vocabulary import (
     FOLLOWUP,
+    FOLLOWUP_GROUP,
     FOLLOWUP_TIME,
     FOLLOWUP_TIME_GROUP,
     RECOMMENDATION,
     TASK,
     TASK_GROUP,
+    Category,
 )
 
 
@@ -74,6 +77,17 @@ TOLERANCE_DAYS = 31
 
 _WORKUP_KINDS = "array('pet', 'tissue', 'referral')"
 
+# "No routine follow-up" and "follow-up is not needed" get past the one-word negation check.
+_WAIVED_FOLLOWUP = Category(
+    "waived_followup",
+    rf"\bno\s+(\w+\s+){{1,2}}({FOLLOWUP.pattern})|({FOLLOWUP.pattern})\s+(\w+\s+)?(is\s+)?not\b",
+)
+
+
+def _asks_followup(note: str) -> str:
+    waived = clinical.says(_WAIVED_FOLLOWUP, located(note), "span.phrase_no")
+    return f"exists({spans(note, FOLLOWUP)}, span -> NOT {waived})"
+
 
 def _scan_interval(note: str) -> str:
     anchors = f"concat({spans(note, RECOMMENDATION)}, {spans(note, TASK)})"
@@ -92,7 +106,12 @@ _ADVISED_KINDS = Fact(
     f"array_union({TASK_KINDS.sql}, {advice.task_kinds(spans('imp', TASK) + '.match_text')})",
     TASK_KINDS.groups,
 )
-_ASKS_FOLLOWUP = Fact("asks_followup", has_spans(FOLLOWUP), FOLLOWUP_INTERVAL.groups)
+_ASKS_FOLLOWUP = Fact(
+    "asks_followup",
+    any_of(map(_asks_followup, NOTE_TYPES)),
+    (FOLLOWUP_GROUP,),
+    (_WAIVED_FOLLOWUP,),
+)
 
 _ADVISED_STEP = f"""CASE
     WHEN arrays_overlap(advised_kinds, {_WORKUP_KINDS}) THEN 'workup'

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from notespan.columns import NOTE_TYPES, ROW_IDS, TEXTS
 from notespan.functions import rules
 from notespan.functions.regex import all_matches, holds, whole_words
-from notespan.functions.sql import all_of, array, let, literal, struct
+from notespan.functions.sql import all_of, array, literal, struct
 from notespan.functions.text import phrases, without_punctuation
 from notespan.operators.extraction import (
     group_columns,
@@ -17,7 +17,6 @@ from notespan.operators.extraction import (
     lung_findings,
 )
 from notespan.operators.spans import (
-    apply_rules,
     dependent_spans,
     located,
     notes,
@@ -25,6 +24,7 @@ from notespan.operators.spans import (
     spans,
     with_computed,
     with_located,
+    with_spans,
 )
 from notespan.vocabulary import (
     CATEGORIES,
@@ -35,7 +35,6 @@ from notespan.vocabulary import (
     NEGATORS,
     PROGRESSION_GROUP,
     SIZE,
-    SIZE_WORDING,
     TERM,
     Category,
     categories_of,
@@ -69,7 +68,7 @@ def gate_outcomes(reports: DataFrame) -> DataFrame:
     ``guarded`` phrases would pass but for an imaging plane after their size. Phrases are counted
     within their row, so only totals are shuffled.
     """
-    found = with_located(notes(reports), [SIZE, TERM, Category("any_size", SIZE_WORDING)], _NOTE)
+    found = with_located(notes(reports), [SIZE, TERM, Category("any_size", SIZE.pattern)], _NOTE)
     size, term, any_size = (f"{located('note')}.{c}.phrase_no" for c in ("size", "term", "any_size"))
     totals = found.groupBy("note_type").agg(
         F.expr(f"sum(size({phrases('text')})) AS total"),
@@ -125,7 +124,7 @@ def distant_negations(reports: DataFrame, reach: int = 5) -> DataFrame:
         })"""
         for group in groups
     )
-    decisive = f"transform(tokens, t -> {holds('t', whole_words((*NEGATORS, *_TURNS)))})"
+    decisive = f"transform(tokens, t -> {holds('t', whole_words(*NEGATORS, *_TURNS))})"
     matches = (
         with_located(notes(reports), categories_of(groups), _NOTE)
         .withColumn("phrases", F.expr(phrases("text")))
@@ -134,21 +133,17 @@ def distant_negations(reports: DataFrame, reach: int = 5) -> DataFrame:
     token = "get(tokens, distance - 1)"
     return (
         with_computed(matches, {"distance": f"int(array_position({decisive}, true))"})
-        .where(f"distance > 0 AND NOT {holds(token, whole_words(_TURNS))}")
+        .where(f"distance > 0 AND NOT {holds(token, whole_words(*_TURNS))}")
         .withColumn("cue", F.expr(rules.negation_cue(token)))
         .select(*ROW_IDS, "note_type", "category", "match_text", "begin_pos", "cue", "distance")
     )
 
 
 def mode_differences(reports: DataFrame) -> DataFrame:
-    """Per category, what changes between the two modes of the extraction.
-
-    Each text is searched once, and both rule sets are applied to the same matches.
-    """
-    found = with_located(reports.where(is_lung_report()), CATEGORIES)
-    coded = apply_rules(found, GROUPS, first_copy=True)
+    """Per category, what changes between the two modes of the extraction."""
+    coded = with_spans(reports.where(is_lung_report()), GROUPS, first_copy=True)
     kept = (f"{spans(n, c)} AS coded_{n}_{c.name}" for n in NOTE_TYPES for c in CATEGORIES)
-    both = apply_rules(coded.selectExpr(*map(located, NOTE_TYPES), *kept), GROUPS)
+    both = with_spans(coded.selectExpr(*TEXTS.values(), *kept), GROUPS)
 
     def comparison(category: Category, group) -> str:
         pairs = [

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notespan.analytics.facts import LARGEST_SIZE, measured_nodules
-from notespan.columns import TEXTS
 from notespan.functions import clinical
+from notespan.functions.nodules import THIS_PHRASE
 from notespan.functions.sql import let, literal, struct
-from notespan.functions.text import phrases
 from notespan.operators.current import Fact, current_facts
 from notespan.operators.graphs import follow_links
 from notespan.operators.joins import lookup
 from notespan.operators.sequences import with_previous
-from notespan.operators.spans import spans
+from notespan.operators.spans import located
 from notespan.sources.scratch import materialize
-from notespan.vocabulary import SIZE, SIZE_TERM_GROUP
+from notespan.vocabulary import SIZE_TERM_GROUP
 
 # Two mentions differ by the log ratio of their sizes, padded because small nodules are measured
 # less exactly, plus a penalty if their textures conflict.
 _PADDING_MM = 2
 _OTHER_TEXTURE = 0.4
 
+# Nodules that grow side by side keep their order of size, so a change of place costs a little.
+_OTHER_PLACE = 0.1
+
 # The most that one nodule may differ from itself within a report, and from one report to the next.
 _MAX_RESTATED = 0.25
 _MAX_CHANGE = 0.8
@@ -33,34 +37,29 @@ def _difference(a: str, b: str) -> str:
         + IF({a}.texture != {b}.texture, {_OTHER_TEXTURE}, 0)"""
 
 
-def _closest(mention: str, candidates: str) -> str:
+def _change(a: str, b: str) -> str:
+    return f"{_difference(a, b)} + IF({a}.place != {b}.place, {_OTHER_PLACE}, 0)"
+
+
+def _closest(mention: str, candidates: str, difference: Callable[[str, str], str]) -> str:
     """The ``difference`` and ``id`` of the most similar candidate; null if there is none."""
-    scored = struct(difference=_difference(mention, "other"), id="other.id")
+    scored = struct(difference=difference(mention, "other"), id="other.id")
     return f"array_min(transform({candidates}, other -> {scored}))"
 
 
 def _lung_mentions(note: str) -> str:
-    if note == "imp":
-        in_summary = "true"
-    else:
-        in_summary = "summary_from > 0 AND nodule.phrase_no >= summary_from"
-    mention = struct(
-        id=f"concat_ws(':', report_sid, {literal(note)}, nodule.phrase_no)",
+    sentence = located(note), THIS_PHRASE
+    mentions = measured_nodules(
+        note,
+        id=f"concat_ws(':', report_sid, {literal(note)}, {THIS_PHRASE})",
         note_type=literal(note),
-        phrase_no="nodule.phrase_no",
-        lobe=clinical.named_lobe("sentence"),
-        texture=clinical.named_texture("sentence"),
-        size_mm="nodule.size_mm",
-        is_new=clinical.calls_it_new("sentence"),
-        in_summary=in_summary,
-        doubtful=clinical.is_no_lung_nodule("sentence"),
+        lobe=clinical.named_lobe(*sentence),
+        texture=clinical.named_texture(*sentence),
+        is_new=clinical.says(clinical.CALLED_NEW, *sentence),
+        in_summary="true" if note == "imp" else clinical.is_in_summary(*sentence),
+        doubtful=clinical.says(clinical.NO_LUNG_NODULE, *sentence),
     )
-    read = let("sentence", "element_at(sentences, nodule.phrase_no)", mention)
-    kept = f"""filter(transform({measured_nodules(note)}, nodule -> {read}),
-        mention -> mention.lobe IS NOT NULL OR NOT mention.doubtful)"""
-    headings = f"transform(sentences, s -> contains(s, ':') AND {clinical.opens_summary('s')})"
-    placed = let("summary_from", f"array_position({headings}, true)", kept)
-    return f"IF(size({spans(note, SIZE)}) > 0, {let('sentences', phrases(TEXTS[note]), placed)}, array())"
+    return f"filter({mentions}, mention -> mention.lobe IS NOT NULL OR NOT mention.doubtful)"
 
 
 def _with_restatements(mentions: str) -> str:
@@ -70,7 +69,8 @@ def _with_restatements(mentions: str) -> str:
         AND {_difference("m", "other")} <= {_MAX_RESTATED}"""
     earlier = f"filter(slice(mentions, 1, i), other -> {repeats} OR {sums_up})"
     fields = ("id", "note_type", "phrase_no", "lobe", "texture", "size_mm", "is_new")
-    resolved = struct(**{f: f"m.{f}" for f in fields}, restates=f"{_closest('m', earlier)}.id")
+    original = _closest("m", earlier, _difference)
+    resolved = struct(**{field: f"m.{field}" for field in fields}, restates=f"{original}.id")
     return let("mentions", mentions, f"transform(mentions, (m, i) -> {resolved})")
 
 
@@ -79,6 +79,7 @@ LUNG_MENTIONS = Fact(
     "mentions",
     _with_restatements(f"concat({_lung_mentions('rep')}, {_lung_mentions('imp')})"),
     (SIZE_TERM_GROUP,),
+    clinical.CLINICAL_CATEGORIES,
 )
 
 
@@ -126,7 +127,10 @@ def nodule_identities(reports: DataFrame, exams: DataFrame) -> DataFrame:
 
 
 def _links_to_earlier_reports(described: DataFrame) -> DataFrame:
-    in_lobe = "filter(distinct_nodules, m -> m.lobe <=> lobe)"
+    larger = """filter(distinct_nodules,
+        other -> other.size_mm > m.size_mm AND other.lobe <=> lobe AND other.texture <=> m.texture)"""
+    placed = f"struct(m.id, m.size_mm, m.texture, m.is_new, size({larger}) AS place)"
+    in_lobe = f"transform(filter(distinct_nodules, m -> m.lobe <=> lobe), m -> {placed})"
     per_lobe = let(
         "distinct_nodules",
         "filter(mentions, m -> m.restates IS NULL)",
@@ -135,11 +139,11 @@ def _links_to_earlier_reports(described: DataFrame) -> DataFrame:
     lobes = described.selectExpr("patient_sid", "exam_at", "report_sid", f"inline({per_lobe})")
     history = with_previous(lobes, ["patient_sid", "lobe"], ["exam_at", "report_sid"], ["seen"])
 
-    turn = struct(difference=f"{_closest('m', 'previous.seen')}.difference", nodule="m")
+    turn = struct(difference=f"{_closest('m', 'previous.seen', _change)}.difference", nodule="m")
     still_free = f"""filter(previous.seen, other -> NOT turn.nodule.is_new
         AND {_difference("turn.nodule", "other")} <= {_MAX_CHANGE}
         AND array_contains(links.parent, other.id) IS NOT TRUE)"""
-    link = struct(node="turn.nodule.id", parent=f"{_closest('turn.nodule', still_free)}.id")
+    link = struct(node="turn.nodule.id", parent=f"{_closest('turn.nodule', still_free, _change)}.id")
     return history.selectExpr(f"""inline(aggregate(
         sort_array(transform(seen, m -> {turn})),
         CAST(array() AS array<struct<node: string, parent: string>>),

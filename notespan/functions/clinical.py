@@ -2,60 +2,65 @@
 
 The extraction's patterns are narrow on purpose: they know neither ``RUL`` nor ``part-solid``, and
 take an adrenal nodule like any other. Tracking a nodule and judging advice need those distinctions.
+``located`` is the result of locating `CLINICAL_CATEGORIES` in a text, and ``phrase_no`` numbers
+one of its sentences.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from notespan.functions.regex import holds
 from notespan.functions.sql import first_case, literal
+from notespan.vocabulary import Category
 
 # Lobes and textures by their wording, the first that applies deciding.
-_LOBES = {
-    "RUL": r"(?<![a-z])(rul\b|(right|rt)\W*(upper|ap(ex|ical)))",
-    "RML": r"(?<![a-z])(rml\b|middle\W*lobe)",
-    "RLL": r"(?<![a-z])(rll\b|(right|rt)\W*(lower|(lung\s+)?bas(e|al|ilar)))",
-    "LUL": r"(?<![a-z])(lul\b|lingula|(left|lt)\W*(upper|ap(ex|ical)))",
-    "LLL": r"(?<![a-z])(lll\b|(left|lt)\W*(lower|(lung\s+)?bas(e|al|ilar)))",
-}
-_TEXTURES = {
-    "subsolid": r"(part(ly)?|sub|semi)\W*solid",
-    "ground_glass": r"ground\W*glass|gg[on]\b|non\W*solid",
-    "solid": r"solid\b|soft\W*tissue|(non|not|partly)\W*calcified",
-    "calcified": r"calcified",
-}
-
-_OTHER_ORGAN = r"adrenal|renal|kidney|hepat|liver|sple[en]|thyroid|pancrea|breast|osseous|brain"
-_DENIAL = r"(?<![a-z])no\s+([0-9.]+\s*[mc]m\s+)?((lung|pulmonary)\s+)?(nodule|lesion|mass)"
-_NEW = r"(?<!no\s)(?<![a-z])new\b|not\s+(present|seen)\s+(before|previously)"
-_SUMMARY_HEADING = r"(impression|conclusion)s?\s*:"
-
-
-def named_lobe(sentence: str) -> str:
+_LOBES = (
+    Category("RUL", r"\b(rul\b|(right|rt)\W*(upper|ap(ex|ical)))"),
+    Category("RML", r"\b(rml\b|middle\W*lobe)"),
+    Category("RLL", r"\b(rll\b|(right|rt)\W*(lower|(lung\s+)?bas(e|al|ilar)))"),
+    Category("LUL", r"\b(lul\b|lingula|(left|lt)\W*(upper|ap(ex|ical)))"),
+    Category("LLL", r"\b(lll\b|(left|lt)\W*(lower|(lung\s+)?bas(e|al|ilar)))"),
+)
+_TEXTURES = (
+    Category("subsolid", r"(part(ly)?|sub|semi)\W*solid"),
+    Category("ground_glass", r"ground\W*glass|\bgg[on]\b|non\W*solid"),
+    Category("solid", r"\bsolid\b|soft\W*tissue|(non|not|partly)\W*calcified"),
+    Category("calcified", r"calcified"),
+)
+
+# A sentence about another organ, or one that says there is no such nodule.
+NO_LUNG_NODULE = Category(
+    "no_lung_nodule",
+    r"renal|kidney|hepat|liver|sple[en]|thyroid|pancrea|breast|osseous|brain"
+    r"|\bno\s+([0-9.]+\s*[mc]m\s+)?((lung|pulmonary)\s+)?(nodule|lesion|mass)",
+)
+CALLED_NEW = Category(
+    "called_new", r"(?<!\bno\s)\bnew\b|not\s+(present|seen)\s+(before|previously)"
+)
+_SUMMARY_HEADING = Category("summary_heading", r"(impression|conclusion)s?\s*:")
+
+CLINICAL_CATEGORIES = (*_LOBES, *_TEXTURES, NO_LUNG_NODULE, CALLED_NEW, _SUMMARY_HEADING)
+
+
+def says(category: Category, located: str, phrase_no: str) -> str:
+    """Whether the sentence holds the category's wording."""
+    return f"array_contains({located}.{category.name}.phrase_no, {phrase_no})"
+
+
+def named_lobe(located: str, phrase_no: str) -> str:
     """The lobe that the sentence names, spelled out or abbreviated; null if none."""
-    return _first_named(sentence, _LOBES)
+    return _first_named(_LOBES, located, phrase_no)
 
 
-def named_texture(sentence: str) -> str:
+def named_texture(located: str, phrase_no: str) -> str:
     """``subsolid``, ``ground_glass``, ``solid`` or ``calcified``; null if the sentence is silent."""
-    return _first_named(sentence, _TEXTURES)
+    return _first_named(_TEXTURES, located, phrase_no)
 
 
-def is_no_lung_nodule(sentence: str) -> str:
-    """Whether the sentence is about another organ, or says that there is no such nodule."""
-    return holds(sentence, f"{_OTHER_ORGAN}|{_DENIAL}")
+def is_in_summary(located: str, phrase_no: str) -> str:
+    """Whether the sentence stands under the heading with which a report's body sums itself up."""
+    return f"exists({located}.{_SUMMARY_HEADING.name}, heading -> heading.phrase_no <= {phrase_no})"
 
 
-def calls_it_new(sentence: str) -> str:
-    """Whether the sentence says that the nodule was not there before."""
-    return holds(sentence, _NEW)
-
-
-def opens_summary(sentence: str) -> str:
-    """Whether the sentence holds the heading under which a report's body sums itself up."""
-    return holds(sentence, _SUMMARY_HEADING)
-
-
-def _first_named(sentence: str, wordings: Mapping[str, str]) -> str:
-    return first_case((holds(sentence, cue), literal(name)) for name, cue in wordings.items())
+def _first_named(categories: Sequence[Category], located: str, phrase_no: str) -> str:
+    return first_case((says(c, located, phrase_no), literal(c.name)) for c in categories)

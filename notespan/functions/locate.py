@@ -34,6 +34,7 @@ SPAN_TYPE = T.StructType(
         T.StructField("phrase_no", T.IntegerType()),
         T.StructField("phrase_pos", T.IntegerType()),
         T.StructField("token_before", T.StringType()),
+        T.StructField("char_after", T.StringType()),
     ]
 )
 
@@ -51,10 +52,11 @@ _VETO = re.compile(rf"{_PART}|\(\?<?!((?:{_PART}|[^()[\\]|\([^()[\\]*\))+)\)(?![
 
 
 class _Search(NamedTuple):
-    """A pattern for ``re``, and one for Arrow that equals it on text that ``veto`` is not in."""
+    """A search for ``re``, and a pattern for Arrow that equals it on text without ``veto``."""
 
-    exact: str
+    exact: re.Pattern
     fast: str | None
+    barred: re.Pattern | None = None
     veto: str = ""
     whole_note: bool = False
 
@@ -68,14 +70,18 @@ class _Pieces(NamedTuple):
     begin: np.ndarray
 
 
-def locator(categories: Sequence[Category]):
+def locator(categories: Sequence[Category], *, first_copy: bool = False):
     """A UDF for every non-empty match in a text, before any gate, negation or noise rule.
 
     It returns a struct with one array of `SPAN_TYPE` per category, in text order and never null.
     ``begin_pos`` and ``end_pos`` are 0-based, end-exclusive code point offsets in the text.
-    ``phrase_no`` counts from 1, ``phrase_pos`` is the offset within the phrase, and
-    ``token_before`` is the phrase's last white-space-separated token before the match, if any.
-    For a whole-note category the text is a single phrase and there is no token.
+    ``phrase_no`` counts from 1, and ``phrase_pos`` is the offset within the phrase.
+    ``token_before`` is the phrase's last white-space-separated token before the match, if any, and
+    ``char_after`` its next character. For a whole-note category the text is a single phrase.
+
+    Args:
+        first_copy: Place a phrase where its wording first occurs in the text, and take the token
+            from before the first copy of the matched text in the phrase, even inside a word.
     """
     searches = {category.name: _search_for(category) for category in categories}
 
@@ -83,14 +89,14 @@ def locator(categories: Sequence[Category]):
         texts = texts.cast(pa.string()).fill_null("")
         spans = {}
         for whole_note in {search.whole_note for search in searches.values()}:
-            phrases = _phrases(texts, whole_note)
+            phrases = _whole(texts) if whole_note else _phrases(texts, first_copy)
             # Reports are full of stock sentences, so each wording is searched once per batch.
             wordings = phrases.text.dictionary_encode()
             plain = _holds(wordings.dictionary, PLAIN_TEXT)
             for name, search in searches.items():
                 if search.whole_note == whole_note:
-                    per_phrase = _matches(wordings.dictionary, plain, search).take(wordings.indices)
-                    spans[name] = _spans_per_text(per_phrase, phrases, len(texts))
+                    matches = _matches(wordings.dictionary, plain, search, first_copy)
+                    spans[name] = _per_text(matches.take(wordings.indices), phrases, len(texts))
         return pa.StructArray.from_arrays([spans[name] for name in searches], list(searches))
 
     result = T.StructType([T.StructField(name, T.ArrayType(SPAN_TYPE)) for name in searches])
@@ -100,25 +106,35 @@ def locator(categories: Sequence[Category]):
 def _search_for(category: Category) -> _Search:
     """Arrow has no look-arounds, but a negative one changes nothing where its body is absent."""
     fast = _VETO.sub(lambda part: "(?:)" if part[1] else part[0], category.pattern)
-    veto = "|".join(filter(None, _VETO.findall(category.pattern)))
+    veto = "|".join(filter(None, [category.unless_before, *_VETO.findall(category.pattern)]))
     try:
-        _holds(pa.array([""]), f"{fast}|{veto}")
-        usable = not any(syntax in category.pattern for syntax in _AMBIGUOUS_SYNTAX)
+        _holds(pa.array([""]), veto)
+        # The engines carry on differently after an empty match.
+        may_be_empty = _holds(pa.array(["a"]), f"^(?:{fast})a").item()
+        usable = not may_be_empty and not any(s in category.pattern for s in _AMBIGUOUS_SYNTAX)
     except pa.ArrowInvalid:
         usable = False
-    exact = category.tuned or category.pattern
-    return _Search(exact, fast if usable else None, veto, category.whole_note)
+    exact = re.compile(category.tuned or category.pattern, re.IGNORECASE)
+    barred = category.unless_before and re.compile(f"(?im)^.*(?={category.unless_before}).")
+    return _Search(exact, fast if usable else None, barred, veto, category.whole_note)
+
+
+def _whole(texts: pa.Array) -> _Pieces:
+    rows = np.arange(len(texts))
+    return _Pieces(texts, rows, np.ones_like(rows), np.zeros_like(rows))
 
 
-def _phrases(texts: pa.Array, whole_note: bool) -> _Pieces:
-    if whole_note:
-        rows = np.arange(len(texts))
-        return _Pieces(texts, rows, np.ones_like(rows), np.zeros_like(rows))
-    return _cut(texts, _holds(texts, PLAIN_TEXT), _Search(PHRASE_END, PHRASE_END), gaps=True)
+def _phrases(texts: pa.Array, first_copy: bool) -> _Pieces:
+    stops = _Search(re.compile(PHRASE_END), PHRASE_END)
+    phrases = _cut(texts, _holds(texts, PLAIN_TEXT), stops, gaps=True)
+    if not first_copy:
+        return phrases
+    firsts = map(str.find, _objects(texts)[phrases.source], _objects(phrases.text))
+    return phrases._replace(begin=np.fromiter(firsts, np.int64))
 
 
-def _matches(phrases: pa.Array, plain: np.ndarray, search: _Search) -> pa.ListArray:
-    """Per phrase, the list of its matches as ``struct<text, position, token before>``."""
+def _matches(phrases: pa.Array, plain: np.ndarray, search: _Search, first_copy: bool) -> pa.Array:
+    """Per phrase, a list of each match's text, position, token before and character after."""
     if search.fast:
         searched = np.flatnonzero(_holds(phrases, f"(?i){search.fast}") | ~plain)
         texts, fast = phrases.take(searched), plain[searched]
@@ -128,29 +144,29 @@ def _matches(phrases: pa.Array, plain: np.ndarray, search: _Search) -> pa.ListAr
         searched, texts, fast = np.arange(len(phrases)), phrases, np.zeros_like(plain)
     found = _cut(texts, fast, search)
 
-    tokens = pa.nulls(len(found.text), pa.string())
-    if not search.whole_note:
-        contexts = zip(texts.to_numpy(zero_copy_only=False)[found.source], found.begin.tolist())
-        before = [(text[:at].rsplit(None, 1) or [None])[-1] for text, at in contexts]
-        tokens = pa.array(before, pa.string())
-    matches = pa.StructArray.from_arrays([found.text, found.begin, tokens], ["text", "at", "token"])
+    own = _objects(texts)[found.source]
+    starts = map(str.find, own, _objects(found.text)) if first_copy else found.begin.tolist()
+    ends = (found.begin + pc.utf8_length(found.text).to_numpy()).tolist()
+    before = [(phrase[:start].rsplit(None, 1) or [None])[-1] for phrase, start in zip(own, starts)]
+    after = [phrase[end : end + 1] for phrase, end in zip(own, ends)]
+    fields = [found.text, found.begin, pa.array(before, pa.string()), pa.array(after, pa.string())]
+    matches = pa.StructArray.from_arrays(fields, ["text", "position", "before", "after"])
     return _grouped(matches, searched[found.source], len(phrases))
 
 
-def _spans_per_text(per_phrase: pa.ListArray, phrases: _Pieces, texts: int) -> pa.ListArray:
-    text, position, token = per_phrase.flatten().flatten()
+def _per_text(per_phrase: pa.ListArray, phrases: _Pieces, texts: int) -> pa.ListArray:
+    text, position, before, after = per_phrase.flatten().flatten()
     phrase = per_phrase.value_parent_indices().to_numpy()
     begin = phrases.begin[phrase] + position.to_numpy()
     numbers = begin, begin + pc.utf8_length(text).to_numpy(), phrases.number[phrase], position
-    fields = [text, *(pc.cast(number, pa.int32()) for number in numbers), token]
+    fields = [text, *(pc.cast(number, pa.int32()) for number in numbers), before, after]
     spans = pa.StructArray.from_arrays(fields, SPAN_TYPE.names)
     return _grouped(spans, phrases.source[phrase], texts)
 
 
 def _cut(texts: pa.Array, fast: np.ndarray, search: _Search, gaps: bool = False) -> _Pieces:
     """The non-empty matches in the texts, or the gaps around them. Arrow cuts the ``fast`` ones."""
-    exact = re.compile(search.exact, re.IGNORECASE)
-    slowly_cut = [_cut_one(text, exact) for text in texts.filter(~fast).to_pylist()]
+    slowly_cut = [_cut_one(text, search) for text in texts.filter(~fast).to_pylist()]
     lists = pa.array(slowly_cut, pa.list_(pa.string()))
     if fast.any():
         between_marks = rf"{_MARK}\0{_MARK}"
@@ -167,15 +183,26 @@ def _cut(texts: pa.Array, fast: np.ndarray, search: _Search, gaps: bool = False)
     return _Pieces(pieces.take(kept), source[kept], number[kept] + 1, (begin - begin[first])[kept])
 
 
-def _cut_one(text: str, pattern: re.Pattern) -> list[str]:
-    edges = [0, *(edge for match in pattern.finditer(text) for edge in match.span()), len(text)]
-    return [text[begin:end] for begin, end in zip(edges, edges[1:])]
+def _cut_one(text: str, search: _Search) -> list[str]:
+    lines = search.barred.finditer(text) if search.barred else ()
+    barred = {position for line in lines for position in range(*line.span())}
+    edges, matches = [0], search.exact.finditer(text)
+    while match := next(matches, None):
+        if match.start() in barred:
+            matches = search.exact.finditer(text, match.start() + 1)
+        else:
+            edges += match.span()
+    return [text[begin:end] for begin, end in zip(edges, [*edges[1:], len(text)])]
 
 
 def _holds(texts: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
 
 
+def _objects(texts: pa.Array) -> np.ndarray:
+    return texts.to_numpy(zero_copy_only=False)
+
+
 def _grouped(values: pa.Array, sorted_owners: np.ndarray, owners: int) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum(np.bincount(sorted_owners, minlength=owners))])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

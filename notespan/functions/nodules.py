@@ -20,12 +20,14 @@ _TEXTURES = {"subsolid": "^(sub|partly)", "ground_glass": "^ground", "solid": r"
 # Size bands by their exclusive upper bound in millimetres.
 _SIZE_BANDS = {"under_6": 6, "6_to_8": 8, "8_to_15": 15}
 
+# Within the details of `nodules`, the number of the nodule's phrase.
+THIS_PHRASE = "this_phrase"
 
-def measurements(size_spans: str, text: str) -> str:
+
+def measurements(size_spans: str) -> str:
     """The size spans that state a length, each with its values in millimetres as ``values_mm``."""
-    next_character = f"substr({text}, stated.end_pos + 1, 1)"
     lengths = f"""filter({size_spans}, stated -> {holds("stated.match_text", _LENGTH)}
-        AND NOT {holds(next_character, _UNIT_SUFFIX, any_case=False)})"""
+        AND NOT {holds("stated.char_after", _UNIT_SUFFIX, any_case=False)})"""
     measurement = struct(
         match_text="stated.match_text",
         begin_pos="stated.begin_pos",
@@ -42,14 +44,14 @@ def nodules(measured: str, term_spans: str, **details: str) -> str:
     select their spans with `in_phrase`.
     """
     size = f"array_max(flatten({in_phrase('measured', 'values_mm')}))"
-    record = struct(phrase_no="this_phrase", size_mm=size, **details)
+    record = struct(phrase_no=THIS_PHRASE, size_mm=size, **details)
     shared = f"array_intersect(measured.phrase_no, {term_spans}.phrase_no)"
-    return let("measured", measured, f"transform({shared}, this_phrase -> {record})")
+    return let("measured", measured, f"transform({shared}, {THIS_PHRASE} -> {record})")
 
 
 def in_phrase(spans: str, field: str = "match_text") -> str:
     """Within the details of `nodules`, one field of the spans in the nodule's phrase."""
-    return f"filter({spans}, near -> near.phrase_no = this_phrase).{field}"
+    return f"filter({spans}, near -> near.phrase_no = {THIS_PHRASE}).{field}"
 
 
 def largest(nodule_list: str) -> str:

@@ -8,20 +8,25 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from notespan.functions.regex import all_matches, holds
+from notespan.functions.regex import all_matches, holds, whole_words
 from notespan.functions.rules import is_noise
 from notespan.functions.sql import array, first_case, let, literal, one_of
 from notespan.functions.text import without_punctuation
-from notespan.vocabulary import RADS
+from notespan.vocabulary import RADS, RADS_STATEMENTS
 
 
 class RadsClass(NamedTuple):
-    """A Lung-RADS category, and the case-sensitive pattern that finds it in a statement."""
+    """A Lung-RADS category, and the pattern of the words that stand for it."""
 
     name: str
     meaning: str
     severity: int
-    cue: str
+    in_words: str
+
+    @property
+    def cue(self) -> str:
+        """What shows the category in a statement: its name as written, or its words in any case."""
+        return f"{whole_words(self.name)}|(?i:{self.in_words})"
 
     @property
     def label(self) -> str:
@@ -31,26 +36,18 @@ class RadsClass(NamedTuple):
 
 # The categories in the order in which a statement is tested for them; the first hit decides.
 RADS_CLASSES = (
-    RadsClass("0", "INCOMPLETE", 1, r"\b(0|(?i:incomplete))\b"),
-    RadsClass("1", "NEGATIVE", 2, r"\b(1|(?i:negative))\b"),
-    RadsClass("2", "BENIGN APPEARANCE OR BEHAVIOR", 3, r"\b2\b|(?i:(?<!probably\s)\bbenign\b)"),
-    RadsClass("3", "PROBABLY BENIGN", 4, r"\b(3|(?i:probably\s*benign))\b"),
+    RadsClass("0", "INCOMPLETE", 1, whole_words("incomplete")),
+    RadsClass("1", "NEGATIVE", 2, whole_words("negative")),
+    RadsClass("2", "BENIGN APPEARANCE OR BEHAVIOR", 3, whole_words(r"(?<!probably\s)benign")),
+    RadsClass("3", "PROBABLY BENIGN", 4, whole_words(r"probably\s*benign")),
     RadsClass(
-        "S", "SIGNIFICANT INCIDENTAL FINDING", 0, r"\b(S|(?i:significant incidental finding))\b"
+        "S", "SIGNIFICANT INCIDENTAL FINDING", 0, whole_words("significant incidental finding")
     ),
     RadsClass(
-        "4A",
-        "SUSPICIOUS",
-        5,
-        r"\b4A\b|(?i:(?<!very\s)\bsuspicious\b(?!\W+with additional features\b))",
-    ),
-    RadsClass("4B", "SUSPICIOUS", 6, r"\b(4B|(?i:very\s*suspicious))\b"),
-    RadsClass(
-        "4X",
-        "SUSPICIOUS WITH ADDITIONAL FEATURES",
-        7,
-        r"\b4X\b|(?i:suspicious with additional features)",
+        "4A", "SUSPICIOUS", 5, whole_words(r"(?<!very\s)suspicious(?!\W+with additional features\b)")
     ),
+    RadsClass("4B", "SUSPICIOUS", 6, whole_words(r"very\s*suspicious")),
+    RadsClass("4X", "SUSPICIOUS WITH ADDITIONAL FEATURES", 7, "suspicious with additional features"),
 )
 OTHER = RadsClass("OTHER", "", -1, "")
 
@@ -73,10 +70,13 @@ AGREEMENT = {"neither": 0, "code_only": 1, "agreed": 2, "disagreed": 3, "text_on
 
 _BY_SEVERITY = sorted((OTHER, *RADS_CLASSES), key=lambda rads: rads.severity)
 
+# The JVM finds a pattern that opens with one letter four times faster than one with a choice.
+_STATEMENT = f"l(?:{'|'.join(form.removeprefix('l') for form in RADS_STATEMENTS)})"
+
 
 def statements(text: str) -> str:
     """The Lung-RADS statements of a text without noise, as ``array<string>``; never null."""
-    found = all_matches(f"coalesce({text}, '')", f"(?=l[ur])(?:{RADS.pattern})")
+    found = all_matches(f"coalesce({text}, '')", _STATEMENT)
     return f"filter({found}, statement -> NOT {is_noise('statement', RADS)})"
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 
 from notespan.functions.sql import literal
 
@@ -27,7 +26,7 @@ def regex(pattern: str, *, any_case: bool = True) -> str:
     return literal(("(?idU)" if any_case else "(?dU)") + spelled_out)
 
 
-def whole_words(words: Iterable[str]) -> str:
+def whole_words(*words: str) -> str:
     """A pattern for any of the words standing alone. The costly boundaries are tested last."""
     choice = "|".join(words)
     return rf"(?={choice})\b(?:{choice})\b"

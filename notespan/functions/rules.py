@@ -6,12 +6,11 @@
 from __future__ import annotations
 
 from notespan.functions.regex import first_match, holds, whole_words
-from notespan.functions.sql import all_of, first_case, identifier, let, literal, struct
+from notespan.functions.sql import all_of, first_case, identifier, literal
 from notespan.functions.text import without_punctuation
 from notespan.vocabulary import NEGATORS, Category, Group
 
-_NEGATOR = whole_words(NEGATORS)
-_LAST_TOKEN = r"(?s)^.*(?<!\S)(\S+)"
+_NEGATOR = whole_words(*NEGATORS)
 
 
 def negates(token: str) -> str:
@@ -36,26 +35,12 @@ def gated_spans(located: str, category: Category, group: Group) -> str:
 
 def counted_spans(located: str, category: Category, group: Group) -> str:
     """The category's spans that pass its group's gate and are neither negated nor noise."""
-    return _counted(located, category, group, "span.token_before")
-
-
-def first_copy_spans(located: str, category: Category, group: Group, text: str, phrases: str) -> str:
-    """Like `counted_spans`, but with everything placed where its wording first occurs.
-
-    A phrase is taken to start at the first copy of its text, and negation is read before the
-    first copy of the matched text in the phrase, even if that lies inside another word.
-    """
-    if category.whole_note:
-        return counted_spans(located, category, group)
-    phrase = f"element_at({phrases}, span.phrase_no)"
-    token = first_match(f"substring_index({phrase}, span.match_text, 1)", _LAST_TOKEN, group=1)
-    placed = struct(
-        match_text="span.match_text",
-        begin_pos="first_pos",
-        end_pos="first_pos + span.end_pos - span.begin_pos",
-    )
-    moved = let("first_pos", f"instr({text}, {phrase}) - 1 + span.phrase_pos", placed)
-    return f"transform({_counted(located, category, group, token)}, span -> {moved})"
+    tests = _gate(located, category, group)
+    if not category.whole_note:
+        tests.append(f"NOT {negates('span.token_before')}")
+    if category.noise:
+        tests.append(f"NOT {is_noise('span.match_text', category)}")
+    return _spans_where(located, category, tests)
 
 
 def offset_pairs(spans: str) -> str:
@@ -70,15 +55,6 @@ def presence_flag(imp_spans: str, rep_spans: str, group: Group) -> str:
     return first_case([(f"{in_imp} AND {in_rep}", both), (in_imp, imp_only), (in_rep, rep_only)])
 
 
-def _counted(located: str, category: Category, group: Group, token: str) -> str:
-    tests = _gate(located, category, group)
-    if not category.whole_note:
-        tests.append(f"NOT {negates(token)}")
-    if category.noise:
-        tests.append(f"NOT {is_noise('span.match_text', category)}")
-    return _spans_where(located, category, tests)
-
-
 def _gate(located: str, category: Category, group: Group) -> list[str]:
     return [
         f"array_contains({located}.{identifier(partner.name)}.phrase_no, span.phrase_no)"

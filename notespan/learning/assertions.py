@@ -17,7 +17,7 @@ from notespan.learning.classifier import (
 )
 from notespan.operators.current import Fact, current_facts
 from notespan.operators.spans import located
-from notespan.vocabulary import MENTION, MENTION_GROUP
+from notespan.vocabulary import MENTION
 
 ASSERTIONS = ("present", "absent", "uncertain", "historical")
 
@@ -28,7 +28,7 @@ def _term_sentences(note: str) -> str:
     return let("sentences", phrases(TEXTS[note]), f"transform({numbers}, n -> {sentence})")
 
 
-_SENTENCES = Fact("sentences", f"concat({both_notes(_term_sentences)})", (MENTION_GROUP,))
+_SENTENCES = Fact("sentences", f"concat({both_notes(_term_sentences)})", raw=(MENTION,))
 
 
 def predict_assertions(labels: DataFrame, reports: DataFrame) -> DataFrame:

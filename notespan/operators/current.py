@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from notespan.columns import REPORT_KEY, TEXTS
 from notespan.operators.extraction import is_lung_report
 from notespan.operators.ranking import latest
-from notespan.operators.spans import and_required, with_spans
-from notespan.vocabulary import Group
+from notespan.operators.spans import and_required, with_counted, with_located
+from notespan.vocabulary import Category, Group, categories_of
 
 _CONTEXT = (
     "report_sid",
@@ -36,13 +36,15 @@ class Fact:
 
     Attributes:
         name: The column it gets.
-        sql: An expression over the texts, ``diag_codes`` and the span lists of ``groups``.
-        groups: The groups that have to be searched for it.
+        sql: An expression over the report's columns and what was found in its texts.
+        groups: The groups whose counted spans it reads.
+        raw: The categories of which it reads all located matches, before gate and negation.
     """
 
     name: str
     sql: str
     groups: tuple[Group, ...] = ()
+    raw: tuple[Category, ...] = ()
 
 
 def latest_versions(reports: DataFrame) -> DataFrame:
@@ -79,5 +81,7 @@ def current_facts(
 def select_facts(reports: DataFrame, *facts: Fact, keep: tuple[str, ...]) -> DataFrame:
     """The ``keep`` expressions and the facts of every row, from one pass over each text."""
     groups = and_required(group for fact in facts for group in fact.groups)
-    rows = with_spans(reports, groups) if groups else reports
+    wanted = dict.fromkeys([*categories_of(groups), *(c for fact in facts for c in fact.raw)])
+    rows = with_located(reports, list(wanted)) if wanted else reports
+    rows = with_counted(rows, groups) if groups else rows
     return rows.selectExpr(*keep, *(f"{fact.sql} AS {fact.name}" for fact in facts))

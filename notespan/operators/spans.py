@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notespan.columns import NOTE_TYPES, ROW_IDS, TEXTS
-from notespan.functions import rules
 from notespan.functions.locate import locator
+from notespan.functions.rules import counted_spans
 from notespan.functions.sql import any_of, array, identifier, literal, struct
 from notespan.functions.text import phrases
 from notespan.vocabulary import PHRASE_END, Category, Group, categories_of
@@ -48,13 +48,17 @@ def with_computed(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def with_located(
-    reports: DataFrame, categories: Sequence[Category], texts: Mapping[str, str] = TEXTS
+    reports: DataFrame,
+    categories: Sequence[Category],
+    texts: Mapping[str, str] = TEXTS,
+    *,
+    first_copy: bool = False,
 ) -> DataFrame:
     """Add the raw matches of all categories, found in one pass over each text."""
     names = [category.name.lower() for category in categories]
     if repeated := sorted({name for name in names if names.count(name) > 1}):
         raise ValueError(f"Category names must be unique: {', '.join(repeated)}")
-    locate = locator(categories)
+    locate = locator(categories, first_copy=first_copy)
     return reports.withColumns({located(n): locate(identifier(text)) for n, text in texts.items()})
 
 
@@ -66,33 +70,18 @@ def with_spans(
     first_copy: bool = False,
 ) -> DataFrame:
     """Add the raw matches and the spans that count. `Group.requires` is not applied here."""
-    found = with_located(reports, categories_of(groups), texts)
-    return apply_rules(found, groups, texts, first_copy=first_copy)
+    found = with_located(reports, categories_of(groups), texts, first_copy=first_copy)
+    return with_counted(found, groups)
 
 
-def apply_rules(
-    found: DataFrame,
-    groups: Sequence[Group],
-    texts: Mapping[str, str] = TEXTS,
-    *,
-    first_copy: bool = False,
-) -> DataFrame:
-    """The second half of `with_spans`, for rows that went through `with_located`."""
-    context, lists = {}, {}
-    for note, text in texts.items():
-        if first_copy:
-            context[f"_{note}_text"] = F.expr(identifier(text))
-            context[f"_{note}_phrases"] = F.expr(phrases(identifier(text)))
-        for group in groups:
-            for category in group.categories:
-                arguments = located(note), category, group
-                lists[_spans_name(note, category)] = (
-                    rules.first_copy_spans(*arguments, f"_{note}_text", f"_{note}_phrases")
-                    if first_copy
-                    else rules.counted_spans(*arguments)
-                )
-    if context:
-        return with_computed(found.withColumns(context), lists).drop(*context)
+def with_counted(found: DataFrame, groups: Sequence[Group]) -> DataFrame:
+    """After `with_located`, add the spans that pass their gate and are not negated or noise."""
+    lists = {
+        _spans_name(note, category): counted_spans(located(note), category, group)
+        for note in NOTE_TYPES
+        for group in groups
+        for category in group.categories
+    }
     return with_computed(found, lists)
 
 
@@ -100,7 +89,14 @@ def with_dependent_spans(
     reports: DataFrame, groups: Sequence[Group], texts: Mapping[str, str] = TEXTS
 ) -> DataFrame:
     """Like `with_spans`, but a group's lists are empty unless the group it requires has a match."""
-    return apply_requirements(with_spans(reports, and_required(groups), texts), groups)
+    emptied = {
+        _spans_name(note, category): F.expr(dependent_spans(note, category, group))
+        for group in groups
+        if group.requires
+        for category in group.categories
+        for note in NOTE_TYPES
+    }
+    return with_spans(reports, and_required(groups), texts).withColumns(emptied)
 
 
 def and_required(groups: Iterable[Group]) -> list[Group]:
@@ -116,18 +112,6 @@ def dependent_spans(note_type: str, category: Category, group: Group) -> str:
     return own
 
 
-def apply_requirements(spanned: DataFrame, groups: Sequence[Group]) -> DataFrame:
-    """Empty the span lists of groups whose required group has no match in either text."""
-    emptied = {
-        _spans_name(note, category): F.expr(dependent_spans(note, category, group))
-        for group in groups
-        if group.requires
-        for category in group.categories
-        for note in NOTE_TYPES
-    }
-    return spanned.withColumns(emptied) if emptied else spanned
-
-
 def one_row_per_span(
     rows: DataFrame,
     categories: Sequence[Category],

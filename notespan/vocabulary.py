@@ -19,14 +19,16 @@ class Category:
         name: Stem of the output columns, as in ``imp_<name>_matches``.
         pattern: The regular expression. Empty matches never count.
         whole_note: Search the whole text, without phrase gate and negation.
+        unless_before: No match starts where this pattern follows on the same line.
         noise: Matches that contain this case-sensitive pattern are dropped.
         tuned: An equivalent of ``pattern`` for a backtracking engine, where the plain form would
-            be slow on long lines or tokens.
+            be slow on long tokens.
     """
 
     name: str
     pattern: str
     whole_note: bool = False
+    unless_before: str | None = None
     noise: str | None = None
     tuned: str | None = None
 
@@ -89,20 +91,22 @@ NUMBER_WORDS = tuple(
     sixteen seventeen eighteen nineteen twenty""".split()
 )
 
-# Size wording: adjectives, one to three dimensions, and ranges. A size that is followed on its
-# line by an imaging plane usually gives the slice thickness, and is left out.
-SIZE_WORDING = (
-    r"small|sub-?centimeter|tiny|volume|diameter"
-    r"|(\d+(\.\d*)?\s*([mc]m)?\s*x\s*){0,2}\d+(\.\d*)?\s*[mc]m"
-    r"|[a-z]*\d*\s*-\s*\d*\s*[mc]m|\d+-?\s*range|\d+\s+to\s+\d+ [mc]m"
+# A Lung-RADS score, with the name spelled out and abbreviated.
+RADS_STATEMENTS = (
+    r"lung(-|\s*)rads?\s*(\[20\d\d\])?(\(v\d\.?\d?\))?[:-]?\s*(assessment|score\s*(of)?)?:?\s*"
+    r"(\d+\s*\w*|(category|recommendation):?\s*(category)?\s*\d\w*|modifier:?\s+\S+(\s*\w+)?)",
+    r"lr\s*\d\w?:\s*(probably|negative|incomplete|significant"
+    r"|suspicious(\s*with\s*additional\s*features)?|very)",
 )
-IMAGING_PLANES = "axial|medial|sagittal"
 
 # The wording of the ten built-in categories.
 SIZE = Category(
     "size",
-    rf"(?!.*({IMAGING_PLANES}))({SIZE_WORDING})",
-    tuned=rf"(?={SIZE_WORDING})(?!.*?({IMAGING_PLANES}))({SIZE_WORDING})",
+    r"small|sub-?centimeter|tiny|volume|diameter"
+    r"|(\d+(\.\d*)?\s*([mc]m)?\s*x\s*){0,2}\d+(\.\d*)?\s*[mc]m"
+    r"|[a-z]*\d*\s*-\s*\d*\s*[mc]m|\d+-?\s*range|\d+\s+to\s+\d+ [mc]m",
+    # A size before an imaging plane usually gives the slice thickness.
+    unless_before="axial|medial|sagittal",
 )
 TERM = Category(
     "term",
@@ -139,10 +143,7 @@ LOCATION = Category(
 )
 RADS = Category(
     "rad",
-    r"lung(-|\s*)rads?\s*(\[20\d\d\])?(\(v\d\.?\d?\))?[:-]?\s*(assessment|score\s*(of)?)?:?\s*"
-    r"(\d+\s*\w*|(category|recommendation):?\s*(category)?\s*\d\w*|modifier:?\s+\S+(\s*\w+)?)"
-    r"|lr\s*\d\w?:\s*(probably|negative|incomplete|significant"
-    r"|suspicious(\s*with\s*additional\s*features)?|very)",
+    "|".join(RADS_STATEMENTS),
     whole_note=True,
     noise=r"N/A|None|(?i:not\s*applicable)|(?<!\[)20\d\d",
 )
