@@ -15,7 +15,7 @@ from notespan.operators.extraction import is_lung_report
 from notespan.operators.graphs import connected_components
 from notespan.operators.joins import lookup
 from notespan.operators.spans import has_spans, spans, with_dependent_spans
-from notespan.sources.scratch import materialize_counting
+from notespan.sources.scratch import materialize
 from notespan.vocabulary import (
     CATEGORIES,
     DESCRIPTOR,
@@ -129,11 +129,12 @@ def frequent_finding_sets(reports: DataFrame, one_in: int = 200) -> DataFrame:
     """
     words = f"concat({spans('imp', DESCRIPTOR)}, {spans('imp', PROGRESSION)}).match_text"
     items = f"array_distinct(transform({words}, word -> {replaced('lower(word)', '[^a-z]', '')}))"
-    baskets, total = materialize_counting(
+    baskets = materialize(
         current_facts(reports, Fact("items", items, (DESCRIPTOR_GROUP, PROGRESSION_GROUP)))
         .where("size(items) > 0")
         .select("items")
     )
+    total = baskets.count()
     # Half a report below the threshold, so that rounding cannot lose a set that just reaches it.
     min_reports = -(-total // one_in)
     miner = FPGrowth(minSupport=max(min_reports - 0.5, 0) / max(total, 1))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notespan.analytics.facts import SEVERITY, both_notes
+from notespan.analytics.outcomes import SCREENING
 from notespan.columns import NOTE_TYPES, TEXTS
 from notespan.functions import rads
 from notespan.functions.rules import is_noise
@@ -130,7 +131,7 @@ def score_capture_drift(
     A month has drifted if its capture rate is under half that of the months before, which is how
     a change of report template shows.
     """
-    screenings = exams.where("procedure_code = 'LDCT_CHEST'").select("exam_sid").distinct()
+    screenings = exams.where(F.col("procedure_code") == SCREENING).select("exam_sid").distinct()
     # Counting per exam first leaves a hot exam id with few rows in the join.
     per_exam = (
         current_facts(reports, SEVERITY)

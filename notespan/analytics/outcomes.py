@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from notespan.functions.sql import one_of
 
-CHEST_SCANS = ("LDCT_CHEST", "CT_CHEST", "PET_CT")
+SCREENING = "LDCT_CHEST"
+CHEST_SCANS = (SCREENING, "CT_CHEST", "PET_CT")
 WORKUPS = ("PET_CT", "LUNG_BIOPSY")
 REVIEW_LABELS = ("nodule_present", "action_advised")
 
@@ -26,11 +27,15 @@ def completed_exams(exams: DataFrame, procedures: Iterable[str]) -> DataFrame:
 
 
 def first_lung_cancer(diagnoses: DataFrame) -> DataFrame:
-    """Each patient's earliest dated lung cancer diagnosis, as ``cancer_date``."""
+    """Each patient's earliest dated lung cancer diagnosis, as ``cancer_date`` and its stage."""
     return (
-        diagnoses.where("cancer_site = 'LUNG' AND diagnosed_on IS NOT NULL")
+        diagnoses.where("cancer_site = 'LUNG'")
+        .dropna(subset=["patient_sid", "diagnosed_on"])
         .groupBy("patient_sid")
-        .agg(F.min("diagnosed_on").alias("cancer_date"))
+        .agg(
+            F.expr("min(diagnosed_on) AS cancer_date"),
+            F.expr("min_by(cancer_stage, (diagnosed_on, diagnosis_id)) AS cancer_stage"),
+        )
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from notespan.functions.sql import first_case, literal
+from notespan.functions.sql import array, first_case, literal
 from notespan.vocabulary import Category
 
 # Lobes and textures by their wording, the first that applies deciding.
@@ -52,6 +52,12 @@ def named_lobe(located: str, phrase_no: str) -> str:
     return _first_named(_LOBES, located, phrase_no)
 
 
+def all_named_lobes(located: str) -> str:
+    """The lobes that any sentence of the text names."""
+    named = array(f"IF(size({located}.{c.name}) > 0, {literal(c.name)}, NULL)" for c in _LOBES)
+    return f"array_compact({named})"
+
+
 def named_texture(located: str, phrase_no: str) -> str:
     """``subsolid``, ``ground_glass``, ``solid`` or ``calcified``; null if the sentence is silent."""
     return _first_named(_TEXTURES, located, phrase_no)

@@ -44,7 +44,7 @@ _MARK = "\x01"
 PLAIN_TEXT = r"^[\t\n\r -~\pP\pS]*$"
 
 # Syntax that both engines accept but read differently.
-_AMBIGUOUS_SYNTAX = ("$", r"\B", "{,", "[:")
+_AMBIGUOUS = re.compile(r"\$|\\B|\{,|\[:\^?[a-z]+:\]")
 
 # A negative look-around. Escapes and classes come first, to be passed over.
 _PART = r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]"
@@ -111,7 +111,7 @@ def _search_for(category: Category) -> _Search:
         _holds(pa.array([""]), veto)
         # The engines carry on differently after an empty match.
         may_be_empty = _holds(pa.array(["a"]), f"^(?:{fast})a").item()
-        usable = not may_be_empty and not any(s in category.pattern for s in _AMBIGUOUS_SYNTAX)
+        usable = not may_be_empty and not _AMBIGUOUS.search(fast + veto)
     except pa.ArrowInvalid:
         usable = False
     exact = re.compile(category.tuned or category.pattern, re.IGNORECASE)

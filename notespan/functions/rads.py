@@ -52,6 +52,7 @@ RADS_CLASSES = (
 OTHER = RadsClass("OTHER", "", -1, "")
 
 SCORED = ("0", "1", "2", "3", "4A", "4B", "4X")
+NEGATIVE = ("1", "2")
 POSITIVE = ("3", "4A", "4B", "4X")
 SUSPICIOUS = ("4A", "4B", "4X")
 VERY_SUSPICIOUS = ("4B", "4X")

@@ -8,14 +8,18 @@ from __future__ import annotations
 from notespan.functions.regex import first_match, holds, whole_words
 from notespan.functions.sql import all_of, first_case, identifier, literal
 from notespan.functions.text import without_punctuation
-from notespan.vocabulary import NEGATORS, Category, Group
+from notespan.vocabulary import NEGATORS, PUNCTUATION, Category, Group
 
 _NEGATOR = whole_words(*NEGATORS)
 
+# The letters of a negating word in an uncleaned token: a cheap test that most tokens fail.
+_NEGATOR_LETTERS = "|".join(f"(?-i:{PUNCTUATION})*+".join(word) for word in NEGATORS)
+
 
 def negates(token: str) -> str:
     """Whether a token, cleaned of punctuation, holds a negating word; false for null."""
-    return f"coalesce({holds(without_punctuation(token), _NEGATOR)}, false)"
+    tests = holds(token, _NEGATOR_LETTERS), holds(without_punctuation(token), _NEGATOR)
+    return f"coalesce({all_of(tests)}, false)"
 
 
 def negation_cue(token: str) -> str:

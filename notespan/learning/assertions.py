@@ -8,13 +8,7 @@ from notespan.analytics.facts import both_notes
 from notespan.columns import TEXTS
 from notespan.functions.sql import let, literal, one_of, struct
 from notespan.functions.text import phrases
-from notespan.learning.classifier import (
-    Classifier,
-    is_held_out,
-    named_classes,
-    with_hashed_tokens,
-    word_tokens,
-)
+from notespan.learning.classifier import Classifier, is_held_out, with_hashed_tokens, word_tokens
 from notespan.operators.current import Fact, current_facts
 from notespan.operators.spans import located
 from notespan.vocabulary import MENTION
@@ -47,13 +41,13 @@ def predict_assertions(labels: DataFrame, reports: DataFrame) -> DataFrame:
         "phrase_text",
     )
     training = _with_features(labelled.where(f"NOT {is_held_out('item_id')}"))
-    classifier = Classifier(training, named_classes(ASSERTIONS))
+    classifier = Classifier(training, ASSERTIONS)
 
     dictated = current_facts(reports, _SENTENCES).selectExpr(
         "report_sid AS item_id", "inline(sentences)"
     )
     wanted = labelled.where(is_held_out("item_id")).unionByName(dictated, allowMissingColumns=True)
-    scored = classifier.score(_with_features(wanted))
+    scored = classifier.predict(_with_features(wanted))
     return scored.select("origin", "item_id", "phrase_no", "truth", "predicted")
 
 

@@ -24,11 +24,11 @@ def is_held_out(key: str) -> str:
 
 
 def word_tokens(text: str) -> str:
-    """The distinct lower-case words of a text and its pairs of neighbours; numbers are ``0``."""
+    """The lower-case words of a text and its pairs of neighbours; every number is ``0``."""
     plain = f"regexp_replace(lower(coalesce({text}, '')), '[0-9]+', '0')"
     pairs = "transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1)))"
     words = rf"regexp_extract_all({plain}, r'\p{{L}}+|0', 0)"
-    return let("words", words, f"array_union(words, {pairs})")
+    return let("words", words, f"concat(words, {pairs})")
 
 
 def with_hashed_tokens(rows: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ class Classifier:
     """A logistic regression fitted to rows of ``features`` and ``truth``.
 
     Args:
-        classes: The values that ``truth`` can take, as SQL literals. Other rows are not used.
+        classes: The values that ``truth`` can take. Other rows are not used.
         width: The length of the feature vectors.
         penalty: The strength of the L2 regularization.
     """
@@ -51,12 +51,12 @@ class Classifier:
     def __init__(
         self,
         training: DataFrame,
-        classes: Sequence[str],
+        classes: Sequence[str | bool] = (False, True),
         width: int = HASHED_FEATURES,
         penalty: float = 0.003,
         iterations: int = 20,
     ) -> None:
-        self._classes = array(classes)
+        self._classes = array(literal(c) if isinstance(c, str) else str(c) for c in classes)
         labelled = training.selectExpr(
             "features", f"array_position({self._classes}, truth) - 1 AS label"
         ).where("label >= 0")
@@ -71,18 +71,13 @@ class Classifier:
         # The training summary holds the session, which cannot always be sent to executors.
         self._model._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted``, the likeliest class, and ``probabilities``, those of all classes."""
-        return self._model.transform(rows).select(
-            *rows.columns,
-            F.expr(f"{self._classes}[int(prediction)] AS predicted"),
-            vector_to_array(F.col("probability")).alias("probabilities"),
-        )
-
-
-BOOLEAN_CLASSES = ("false", "true")
-
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted``, the likeliest class."""
+        likeliest = F.expr(f"{self._classes}[int(prediction)] AS predicted")
+        only_the_class = {self._model.rawPredictionCol: "", self._model.probabilityCol: ""}
+        return self._model.transform(rows, only_the_class).select(*rows.columns, likeliest)
 
-def named_classes(names: Sequence[str]) -> list[str]:
-    """Class names as the SQL literals that `Classifier` takes."""
-    return [literal(name) for name in names]
+    def estimate(self, rows: DataFrame) -> DataFrame:
+        """Add ``probability``, that of the last class."""
+        probability = F.element_at(vector_to_array(F.col("probability")), -1).alias("probability")
+        return self._model.transform(rows).select(*rows.columns, probability)

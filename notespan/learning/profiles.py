@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from notespan.analytics.facts import SPAN_COUNTS
 from notespan.functions.sql import array
 from notespan.operators.current import current_facts
-from notespan.sources.scratch import materialize, materialize_counting
+from notespan.sources.scratch import materialize
 
 _AXES = [fact.name for fact in SPAN_COUNTS]
 _MAX_STARTS = 20
@@ -24,7 +24,8 @@ def cluster_profiles(reports: DataFrame, clusters: int = 8, seed: int = 0) -> Da
     """
     axes = (f"ln(1 + {axis}) AS {axis}" for axis in _AXES)
     points = materialize(current_facts(reports, *SPAN_COUNTS).selectExpr("report_sid", *axes))
-    profiles, distinct = materialize_counting(points.groupBy(*_AXES).count())
+    profiles = materialize(points.groupBy(*_AXES).count())
+    distinct = profiles.count()
     if distinct < 2:
         return points.selectExpr("report_sid", "0 AS cluster_no", "0D AS distance")
 

@@ -14,13 +14,7 @@ from notespan.functions.nodules import size_band
 from notespan.functions.regex import holds
 from notespan.functions.sql import let, one_of
 from notespan.functions.text import phrases
-from notespan.learning.classifier import (
-    BOOLEAN_CLASSES,
-    Classifier,
-    is_held_out,
-    named_classes,
-    with_hashed_tokens,
-)
+from notespan.learning.classifier import Classifier, is_held_out, with_hashed_tokens
 from notespan.operators.current import Fact, current_facts
 from notespan.operators.spans import spans
 from notespan.sources.scratch import materialize
@@ -39,7 +33,7 @@ from notespan.vocabulary import (
 
 CODED_CLASSES = ("1", "2", "3", "4A", "4B", "4X")
 
-_NAMES_A_SCORE = r"(?=l[ur])(lung\W*rad|\blr\s*\d)"
+_NAMES_A_SCORE = r"l(ung\W*rad|(?<!\wl)r\s*\d)"
 _GROUPS = (*(group for group in GROUPS if group != RADS_GROUP), MENTION_GROUP)
 
 
@@ -87,16 +81,9 @@ def predict_review_labels(reports: DataFrame, reviews: DataFrame) -> DataFrame:
     scores = []
     for label in REVIEW_LABELS:
         rows = examples.withColumnRenamed(label, "truth")
-        scored = Classifier(rows.where("NOT held_out"), BOOLEAN_CLASSES).score(rows)
-        scores.append(
-            scored.selectExpr(
-                "report_sid",
-                f"'{label}' AS label_name",
-                "truth",
-                "held_out",
-                "probabilities[1] AS probability",
-            )
-        )
+        scored = Classifier(rows.where("NOT held_out")).estimate(rows)
+        name = f"'{label}' AS label_name"
+        scores.append(scored.selectExpr("report_sid", name, "truth", "held_out", "probability"))
     return reduce(DataFrame.union, scores)
 
 
@@ -109,7 +96,7 @@ def predict_rads_category(reports: DataFrame) -> DataFrame:
 
     def without_scores(text: str) -> str:
         kept = f"filter({phrases(text)}, phrase -> NOT {holds('phrase', _NAMES_A_SCORE)})"
-        return f"array_join({kept}, '. ')"
+        return f"IF({holds(text, _NAMES_A_SCORE)}, array_join({kept}, '. '), {text})"
 
     coded = Fact("coded", rads.class_of(rads.coded_severity("diag_codes")))
     examples = materialize(
@@ -120,5 +107,5 @@ def predict_rads_category(reports: DataFrame) -> DataFrame:
             "features",
         )
     )
-    classifier = Classifier(examples.where("NOT held_out"), named_classes(CODED_CLASSES))
-    return classifier.score(examples).select("report_sid", "truth", "held_out", "predicted")
+    classifier = Classifier(examples.where("NOT held_out"), CODED_CLASSES)
+    return classifier.predict(examples).select("report_sid", "truth", "held_out", "predicted")

@@ -14,7 +14,7 @@ from notespan.analytics.facts import SEVERITY, TASK_KINDS
 from notespan.analytics.outcomes import first_lung_cancer
 from notespan.functions import rads
 from notespan.functions.sql import array
-from notespan.learning.classifier import BOOLEAN_CLASSES, Classifier, is_held_out
+from notespan.learning.classifier import Classifier, is_held_out
 from notespan.operators.current import Fact
 from notespan.operators.ranking import first_per_group
 from notespan.operators.spans import spans
@@ -34,7 +34,7 @@ _PREDICTORS = (
     "spiculated",
     "voices_concern",
     "ln(record_count)",
-    rads.is_class("severity", ("1", "2")),
+    rads.is_class("severity", rads.NEGATIVE),
     rads.is_class("severity", rads.SUSPICIOUS),
     rads.is_class("severity", rads.VERY_SUSPICIOUS),
     "arrays_overlap(task_kinds, array('pet', 'tissue', 'referral'))",
@@ -81,7 +81,7 @@ def predict_cancer_risk(
             array_to_vector(F.expr(predictors)).alias("features"),
         )
     )
-    classifier = Classifier(examples.where("NOT held_out"), BOOLEAN_CLASSES, len(_PREDICTORS))
-    return classifier.score(examples).selectExpr(
-        "patient_sid", "report_sid", "truth", "held_out", "probabilities[1] AS risk"
+    classifier = Classifier(examples.where("NOT held_out"), width=len(_PREDICTORS))
+    return classifier.estimate(examples).selectExpr(
+        "patient_sid", "report_sid", "truth", "held_out", "probability AS risk"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -18,24 +19,32 @@ def backfill(
     reports: DataFrame,
     table: VersionedTable,
     *,
-    months_per_step: int = 48,
     redo: Collection[str] = (),
+    max_steps: int = 8,
+    min_step_rows: int = 5_000_000,
 ) -> list[str]:
     """Extract the months that the table does not hold yet, and those named in ``redo``.
 
     A month counts as held only once it is completely written, so after a stop the same call
     carries on where it left off. Each step scans the archive and records its months when it ends:
-    smaller steps lose less to a stop, larger ones scan less often.
+    more steps lose less to a stop, fewer scan less often.
 
     Returns:
         The months that were written, as ``yyyy-MM``, or ``unknown`` for undated reports.
     """
     dated = reports.withColumn("exam_month", F.expr(_EXAM_MONTH))
-    in_archive = {row.exam_month for row in dated.select("exam_month").distinct().collect()}
-    months = sorted((in_archive - set(table.parts())) | set(redo))
-    steps = [months[i : i + months_per_step] for i in range(0, len(months), months_per_step)]
-    if not in_archive and not steps:
-        steps = [[]]
+    rows = Counter(dict(dated.groupBy("exam_month").count().collect()))
+    months = sorted((rows.keys() - table.parts()) | set(redo))
+    if table.parts() and not months:
+        return []
+
+    step_rows = max(min_step_rows, sum(rows[month] for month in months) / max_steps)
+    steps = [[]]
+    for month in months:
+        if sum(rows[planned] for planned in steps[-1]) >= step_rows:
+            steps.append([])
+        steps[-1].append(month)
+
     for step in steps:
         findings = extract_findings(dated.where(one_of("exam_month", step)))
         # Few, evenly sized files per month: small months are gathered and large ones are split.

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notespan.sources.scratch import materialize_counting
+from notespan.sources.scratch import materialize, materialize_split
 
 # Jumps along the same stored table; a pass multiplies every walker's reach by one more than this.
 _JUMPS_PER_PASS = 3
@@ -33,22 +33,18 @@ def follow_links(nodes: DataFrame) -> DataFrame:
         "IF(parent IS NULL, 0L, 1L) AS hops",
         "parent IS NULL AS at_root",
     )
-    walks, under_way = materialize_counting(walks, "NOT at_root")
-    finished = []
-    while under_way:
-        shortcuts = reduce(DataFrame.union, finished, walks).toDF("reached", "to", "more", "is_root")
-        finished.append(walks.where("at_root"))
-        walks = walks.where("NOT at_root")
+    arrived, under_way = materialize_split(walks, "at_root")
+    finished = [walks.limit(0), arrived]
+    # The walker nearest to a root always arrives. If none did, the rest are in loops.
+    while arrived and under_way:
+        shortcuts = _union([*finished, under_way]).toDF("reached", "to", "more", "is_root")
         for _ in range(_JUMPS_PER_PASS):
-            walks = walks.join(shortcuts, "reached").selectExpr(
+            under_way = under_way.join(shortcuts, "reached").selectExpr(
                 "node", "to AS reached", "hops + more AS hops", "is_root AS at_root"
             )
-        before = under_way
-        walks, under_way = materialize_counting(walks, "NOT at_root")
-        # The walker nearest to a root always arrives. If none did, the rest are in loops.
-        if under_way == before:
-            break
-    return reduce(DataFrame.union, finished, walks).selectExpr(
+        arrived, under_way = materialize_split(under_way, "at_root")
+        finished.append(arrived)
+    return _union([*finished, under_way]).selectExpr(
         "node", "IF(at_root, reached, NULL) AS root", "IF(at_root, hops, NULL) AS hops"
     )
 
@@ -65,24 +61,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns:
         ``node`` and ``component``.
     """
-    edges, remaining = _simplified(edges)
+    edges = _simplified(edges)
     labels = edges.limit(0).toDF("node", "root")
     rounds = []
-    while remaining:
+    while not edges.isEmpty():
         ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, lower_neighbour)")
         hooks = ends.groupBy("node").agg(F.min("lower_neighbour").alias("parent"))
         roots = follow_links(hooks).drop("hops")
         rounds.append(roots)
         contracted = edges.join(roots.toDF("low", "a"), "low").join(roots.toDF("high", "b"), "high")
-        edges, remaining = _simplified(contracted.select("a", "b"))
+        edges = _simplified(contracted.select("a", "b"))
     for roots in reversed(rounds):
         merged = roots.join(labels.toDF("root", "later_root"), "root", "left")
         labels = merged.selectExpr("node", "coalesce(later_root, root) AS root")
     return labels.toDF("node", "component")
 
 
-def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
+def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.toDF("a", "b").where("a != b")
-    return materialize_counting(
-        proper.selectExpr("least(a, b) AS low", "greatest(a, b) AS high").distinct()
-    )
+    return materialize(proper.selectExpr("least(a, b) AS low", "greatest(a, b) AS high").distinct())
+
+
+def _union(parts: list[DataFrame | None]) -> DataFrame:
+    return reduce(DataFrame.union, filter(None, parts))

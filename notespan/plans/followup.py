@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notespan.analytics import followup, guidelines
+from notespan.analytics import followup, guidelines, screening
 from notespan.sources.tables import read_reports, read_table
 
 # The day as of which follow-up is judged unless another is given.
@@ -57,3 +57,15 @@ def guideline_followup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's advice against what the guideline prescribes for its nodules and patient."""
     patients = read_table(spark, data_dir, "patients")
     return guidelines.audit_followup(read_reports(spark, data_dir), patients)
+
+
+def screening_return_rates(spark: SparkSession, data_dir: str, today: dt.date = AS_OF) -> DataFrame:
+    """How many negative results are followed by the next screening scan, per facility and year."""
+    exams = read_table(spark, data_dir, "rad_exams")
+    return screening.return_rates(read_reports(spark, data_dir), exams, today)
+
+
+def cancer_detection_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lung cancers by stage, and by whether screening or an incidental nodule came before them."""
+    diagnoses = read_table(spark, data_dir, "cancer_diagnoses")
+    return screening.detection_routes(read_reports(spark, data_dir), diagnoses)

@@ -11,7 +11,7 @@ from notespan.learning.profiles import cluster_profiles
 from notespan.learning.reports import predict_rads_category, predict_review_labels
 from notespan.learning.risk import predict_cancer_risk
 from notespan.learning.suggestions import suggest_vocabulary
-from notespan.sources.tables import read_reports, read_table
+from notespan.sources.tables import read_reports, read_table, spread
 
 
 def learned_review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def learned_review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_term_assertion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each nodule mention is present, absent, uncertain or historical."""
-    labels = read_table(spark, data_dir, "phrase_labels")
+    labels = spread(read_table(spark, data_dir, "phrase_labels"))
     return predict_assertions(labels, read_reports(spark, data_dir))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notespan.analytics import cohorts, nodules, tracking
+from notespan.analytics import cohorts, consistency, nodules, tracking
 from notespan.sources.tables import read_reports, read_table
 
 
@@ -81,3 +81,13 @@ def frequent_finding_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_patients_per_finding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of patients with each kind of finding, per year and overall."""
     return cohorts.patients_per_finding(read_reports(spark, data_dir))
+
+
+def amended_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amendments that changed a report's category, nodule size or follow-up interval."""
+    return consistency.amended_findings(read_table(spark, data_dir, "rad_reports"))
+
+
+def nodule_location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodules that the impression and the body put in different lobes."""
+    return consistency.location_conflicts(read_reports(spark, data_dir))

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from notespan.sources.files import Folder
 
@@ -38,7 +39,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """`materialize`, and count the stored rows that meet a SQL condition."""
-    stored = materialize(rows)
-    return stored, stored.where(condition).count()
+def materialize_split(rows: DataFrame, flag: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """`materialize` in two parts, where a boolean column is true and false; None if one is empty."""
+    spark = rows.sparkSession
+    folder = Folder(spark, f"{scratch_folder(spark, 'step')}/rows")
+    rows.write.partitionBy(flag).parquet(folder.path)
+
+    def part(value: str) -> DataFrame | None:
+        if not folder.exists(f"{flag}={value}"):
+            return None
+        stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/{flag}={value}")
+        return stored.withColumn(flag, F.expr(value))
+
+    return part("true"), part("false")

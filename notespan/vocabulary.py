@@ -129,7 +129,7 @@ FOLLOWUP_TIME = Category(
 DESCRIPTOR = Category(
     "desc",
     r"calcified|calcifications?|(sub|partly)\s*-?solid|ground\s*-?glass|spiculat(ed|ion)"
-    r"|(?<!-)solid\b",
+    r"|solid\b(?<!-solid)",
 )
 PROGRESSION = Category(
     "prog",

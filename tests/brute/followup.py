@@ -81,3 +81,37 @@ def advised_interval_by_nodule(t):
             yield *cell, len(rows), len(days), fmean(days), usual, days.count(usual) / len(days)
         else:
             yield *cell, len(rows), 0, None, None, None
+
+
+def screening_return_rates(t):
+    dated = [r for r in t.current if r.patient_sid is not None and r.date]
+    negatives = [r for r in dated if r.score.name in ("1", "2") and (TODAY - r.date).days > 456]
+    for cell, rows in grouped(negatives, lambda r: (r.facility_id, r.date.year)).items():
+        returned = sum(t.next_exam(r, "LDCT_CHEST", 456)[0] is not None for r in rows)
+        yield *cell, len(rows), returned, returned / len(rows)
+
+
+def cancer_detection_routes(t):
+    by_patient = grouped((r for r in t.current if r.date), lambda r: r.patient_sid)
+
+    def route(cancer):
+        own = by_patient[cancer.patient_sid]
+        before = [r for r in own if 0 <= (cancer.diagnosed_on - r.date).days <= 730]
+        classes = {r.score.name for r in before}
+        applies = {
+            "positive_screen": classes & {"3", "4A", "4B", "4X"},
+            "negative_screen": classes & {"1", "2"},
+            "incidental_nodule": any(r.nodules for r in before),
+            "no_finding": before,
+        }
+        return next((name for name, holds in applies.items() if holds), "not_imaged")
+
+    firsts = {
+        d.patient_sid: d
+        for d in sorted(t.cancer_diagnoses, key=lambda d: -d.diagnosis_id)
+        if d.cancer_site == "LUNG" and d.diagnosed_on == t.cancer_date.get(d.patient_sid, "never")
+    }
+    firsts.pop(None, None)
+    for name, cancers in grouped(firsts.values(), route).items():
+        for stage, staged in grouped(cancers, lambda d: d.cancer_stage).items():
+            yield name, stage, len(staged), len(staged) / len(cancers)

@@ -137,3 +137,21 @@ def frequent_finding_sets(t):
     for items, count in subsets.items():
         if count * 200 >= len(baskets):
             yield "+".join(items), len(items), count, count / len(baskets)
+
+
+def amended_findings(t):
+    def findings(r):
+        return r.score.name, r.size, r.followup and r.followup[1]
+
+    ordered = sorted(t.rad_reports, key=lambda r: (r.version_no, nulls_first(r.exam_sid)))
+    for sid, rows in grouped(ordered, lambda r: r.report_sid).items():
+        for old, new in pairwise({r.version_no: r for r in rows}.values()):
+            before, after = findings(old), findings(new)
+            escalated = (
+                (new.score.severity or 0) > max(old.score.severity or 0, 3)
+                or (new.size or 0) > (old.size or 0)
+                or (after[2] or math.inf) < (before[2] or math.inf)
+            )
+            if before != after:
+                pairs = (value for pair in zip(before, after) for value in pair)
+                yield sid, new.version_no, new.patient_sid, *pairs, escalated

@@ -59,7 +59,7 @@ def test_a_stopped_backfill_redoes_only_incomplete_months(spark, tmp_path):
     texts = {1: "New lung mass", 2: "Solid lung", 35: "Knee", 70: "New lung mass"}
     rows = [report(sid, text) for sid, text in texts.items()] + [report(9, "New lung", exam_at=None)]
     with pytest.raises(InterruptedError):
-        backfill.backfill(frame(spark, rows), StopsAfterOneStep(spark, str(tmp_path)), months_per_step=2)
+        backfill.backfill(frame(spark, rows), StopsAfterOneStep(spark, str(tmp_path)), min_step_rows=3)
     table = VersionedTable(spark, str(tmp_path))
     assert table.parts() == ["2022-01", "2022-02"]
     assert backfill.backfill(frame(spark, rows), table) == ["2022-03", "unknown"]

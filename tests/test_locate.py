@@ -98,6 +98,13 @@ def test_plain_text_has_no_character_that_python_classes_differently():
         assert re.findall(shorthand, plain) == re.findall(shorthand, plain, re.ASCII)
 
 
+def test_ordinary_text_never_needs_the_slow_engine(monkeypatch):
+    monkeypatch.delattr("notespan.functions.locate._cut_one")
+    text = "New 5 × 4 mm solid nodule – right upper lobe.\r\nLung-RADS: 3. Recommend F/U CT in 1 year"
+    (found,) = locate([*CATEGORIES, *CLINICAL_CATEGORIES], [text])
+    assert all(found[category.name] for category in CATEGORIES)
+
+
 def test_a_sliced_batch_gives_the_same_spans():
     batch = pa.array(["New. 5 mm mass", None, "é new lobe", "No new"], pa.large_string())
     find = locator(CATEGORIES).func

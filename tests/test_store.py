@@ -56,7 +56,7 @@ def test_a_replayed_batch_is_ignored_even_after_compaction(spark, tmp_path):
     table = IncrementalTable(spark, str(tmp_path), max_batches=2)
     for batch_id in (0, 0, 1, 2, 1, 3):
         table.append(spark.range(batch_id, batch_id + 1), batch_id)
-    assert len(table.parts()) == 2
+    assert [part.split("-")[0] for part in table.parts()] == ["batch", "batch", "fold"]
     table.compact()
     table.append(spark.range(3, 4), 3)
     assert_same_rows(table.read(), spark.range(4))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+from notespan.analytics.consistency import location_conflicts
 from notespan.analytics.tracking import nodule_identities
 from notespan.plans.nodules import nodule_identity_tracking
 from tests.brute.tables import grouped
-from tests.support import day, frame, report, rows_of
+from tests.support import assert_same_rows, day, frame, report, rows_of
 
 
 def identities(spark, reports, exams=()) -> dict[str, str]:
@@ -96,3 +97,21 @@ def test_a_nodule_stays_with_one_patient_and_is_named_after_its_first_mention(sp
         assert (row["link"] == "first") == (first is row)
         assert first["patient_sid"] == row["patient_sid"]
         assert first["report_sid"] == row["report_sid"] or first["exam_date"] <= row["exam_date"]
+
+
+def test_an_impression_that_moves_a_nodule_is_a_conflict(spark):
+    body = "Lungs: 9 mm nodule in the right upper lobe. 4 mm nodule, LLL"
+    impressions = [
+        "9 mm nodule in the left upper lobe",
+        "No effusion. 4 mm nodule in the lingula",
+        "9 mm nodule at the right apex",
+        "4 mm nodule, RUL",
+        "6 mm nodule, RML",
+        "9 mm nodule",
+        None,
+    ]
+    reports = frame(spark, [report(n, text, body) for n, text in enumerate(impressions)] * 2)
+    assert_same_rows(
+        location_conflicts(reports).drop("radiologist_id"),
+        [(0, 1, 9.0, "LUL", "RUL", True), (1, 2, 4.0, "LUL", "LLL", False)],
+    )
