@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notespan.analytics.facts import FOLLOWUP_INTERVAL, LARGEST_SIZE, SEVERITY
-from notespan.analytics.tracking import LUNG_MENTIONS
+from notespan.analytics.facts import FOLLOWUP_INTERVAL, LARGEST_SIZE, LUNG_MENTIONS, SEVERITY
 from notespan.columns import ROW_IDS
 from notespan.functions import rads
 from notespan.functions.clinical import CLINICAL_CATEGORIES, all_named_lobes
@@ -69,8 +68,8 @@ def location_conflicts(reports: DataFrame) -> DataFrame:
     The body never names the impression's lobe, but measures a nodule of just that size in another.
     """
     body_lobes = Fact("body_lobes", all_named_lobes(located("rep")), raw=CLINICAL_CATEGORIES)
-    same_size = """filter(mentions,
-        other -> other.note_type = 'rep' AND other.size_mm = m.size_mm AND other.lobe IS NOT NULL)"""
+    same_size = """filter(mentions, other ->
+        other.note_type = 'rep' AND other.size_mm = m.size_mm AND other.lobe IS NOT NULL)"""
     conflict = struct(
         phrase_no="m.phrase_no",
         size_mm="m.size_mm",
@@ -78,9 +77,10 @@ def location_conflicts(reports: DataFrame) -> DataFrame:
         body_lobe=f"get({same_size}, 0).lobe",
     )
     unsupported = "filter(mentions, m -> NOT array_contains(body_lobes, m.lobe))"
+    conflicts = f"transform({unsupported}, m -> {conflict})"
     return (
         current_facts(reports, LUNG_MENTIONS, body_lobes)
-        .selectExpr("report_sid", "radiologist_id", f"inline(transform({unsupported}, m -> {conflict}))")
+        .selectExpr("report_sid", "radiologist_id", f"inline({conflicts})")
         .where("body_lobe IS NOT NULL")
         .withColumn("other_side", F.expr("left(impression_lobe, 1) != left(body_lobe, 1)"))
     )

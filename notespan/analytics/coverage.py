@@ -59,7 +59,9 @@ def match_vocabulary(reports: DataFrame) -> DataFrame:
         .selectExpr("report_sid", "inline(matches)")
         .selectExpr("report_sid", "category", "explode(texts) AS match_text")
         .groupBy("category", F.expr(f"{wording('match_text')} AS wording"))
-        .agg(F.expr("count(*) AS match_count"), F.expr("count(DISTINCT report_sid) AS report_count"))
+        .agg(
+            F.expr("count(*) AS match_count"), F.expr("count(DISTINCT report_sid) AS report_count")
+        )
     )
     return with_rank(materialize(counts), ["category"], "match_count", "wording_rank")
 

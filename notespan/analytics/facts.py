@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from notespan.columns import NOTE_TYPES, TEXTS
-from notespan.functions import advice, nodules, rads
+from notespan.functions import advice, clinical, matching, nodules, rads
 from notespan.functions.sql import let, literal, struct
 from notespan.operators.current import Fact
-from notespan.operators.spans import dependent_spans, has_spans, spans
+from notespan.operators.spans import dependent_spans, has_spans, located, spans
 from notespan.vocabulary import (
     DESCRIPTOR,
     DESCRIPTOR_GROUP,
@@ -56,6 +56,21 @@ def _described_nodules(note: str) -> str:
     )
 
 
+def _lung_mentions(note: str) -> str:
+    sentence = located(note), nodules.THIS_PHRASE
+    mentions = measured_nodules(
+        note,
+        id=f"concat_ws(':', report_sid, {literal(note)}, {nodules.THIS_PHRASE})",
+        note_type=literal(note),
+        lobe=clinical.named_lobe(*sentence),
+        texture=clinical.named_texture(*sentence),
+        is_new=clinical.says(clinical.CALLED_NEW, *sentence),
+        in_summary="true" if note == "imp" else clinical.is_in_summary(*sentence),
+        doubtful=clinical.says(clinical.NO_LUNG_NODULE, *sentence),
+    )
+    return f"filter({mentions}, mention -> mention.lobe IS NOT NULL OR NOT mention.doubtful)"
+
+
 def _followup(note: str) -> str:
     intervals = advice.beside(spans(note, FOLLOWUP_TIME), spans(note, FOLLOWUP))
     found = struct(note_type=literal(note), interval_days="shortest")
@@ -90,6 +105,14 @@ NODULES = Fact(
 # The size of the largest of them; null if there is none.
 LARGEST_SIZE = Fact("size_mm", f"greatest({both_notes(largest_size)})", (SIZE_TERM_GROUP,))
 
+# The lung nodules among them, read more closely and body first; see `matching.with_restatements`.
+LUNG_MENTIONS = Fact(
+    "mentions",
+    matching.with_restatements(f"concat({_lung_mentions('rep')}, {_lung_mentions('imp')})"),
+    (SIZE_TERM_GROUP,),
+    clinical.CLINICAL_CATEGORIES,
+)
+
 # The advised follow-up interval and the text that gives it, impression first; null if none does.
 FOLLOWUP_INTERVAL = Fact(
     "followup", f"coalesce({both_notes(_followup)})", (FOLLOWUP_GROUP, FOLLOWUP_TIME_GROUP)

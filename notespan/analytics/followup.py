@@ -84,7 +84,7 @@ def overdue_worklist(
     """Per facility, the overdue patients to call first: by category, nodule size and due date."""
     followups = adherence(reports, exams, patients, today, SEVERITY, LARGEST_SIZE)
     overdue = followups.where("outcome = 'overdue'")
-    urgency = [F.desc_nulls_last("severity"), F.desc_nulls_last("size_mm"), "due_date", "report_sid"]
+    urgency = [F.desc("severity"), F.desc("size_mm"), "due_date", "report_sid"]
     per_patient = first_per_group(overdue, ["facility_id", "patient_sid"], urgency)
     return top_per_group(per_patient, ["facility_id"], urgency, length, "list_rank").select(
         "facility_id", "list_rank", "patient_sid", "report_sid", "severity", "size_mm", "due_date"

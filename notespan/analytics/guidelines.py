@@ -14,8 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notespan.analytics.cohorts import AGE_AT_EXAM, KNOWN_PACK_YEARS, with_patient
-from notespan.analytics.facts import FOLLOWUP_INTERVAL, SEVERITY, TASK_KINDS, both_notes
-from notespan.analytics.tracking import LUNG_MENTIONS
+from notespan.analytics.facts import (
+    FOLLOWUP_INTERVAL,
+    LUNG_MENTIONS,
+    SEVERITY,
+    TASK_KINDS,
+    both_notes,
+)
 from notespan.columns import NOTE_TYPES
 from notespan.functions import advice, clinical, rads
 from notespan.functions.nodules import largest
@@ -44,7 +49,7 @@ class Rule(NamedTuple):
     name: str
     condition: str
     step: str | None
-    months: tuple[int, int] | None = None
+    months: tuple[int, ...] = ()
 
 
 _SUBSOLID = "texture IN ('subsolid', 'ground_glass')"
@@ -62,11 +67,21 @@ RULES = (
     Rule("fleischner_subsolid_multiple", f"{_SUBSOLID} AND nodule_count > 1", "ct", (3, 6)),
     Rule("fleischner_subsolid_small", f"{_SUBSOLID} AND size_mm < 6", "none"),
     Rule("fleischner_ground_glass", "texture = 'ground_glass'", "ct", (6, 12)),
-    Rule("fleischner_part_solid_large", "texture = 'subsolid' AND size_mm > 8", "ct_or_workup", (3, 6)),
+    Rule(
+        "fleischner_part_solid_large",
+        "texture = 'subsolid' AND size_mm > 8",
+        "ct_or_workup",
+        (3, 6),
+    ),
     Rule("fleischner_part_solid", "texture = 'subsolid'", "ct", (3, 6)),
     Rule("fleischner_solid_small_high_risk", "size_mm < 6 AND high_risk", "optional_ct", (12, 12)),
     Rule("fleischner_solid_small", "size_mm < 6", "none"),
-    Rule("fleischner_solid_large_multiple", "size_mm > 8 AND nodule_count > 1", "ct_or_workup", (3, 6)),
+    Rule(
+        "fleischner_solid_large_multiple",
+        "size_mm > 8 AND nodule_count > 1",
+        "ct_or_workup",
+        (3, 6),
+    ),
     Rule("fleischner_solid_large", "size_mm > 8", "ct_or_workup", (3, 3)),
     Rule("fleischner_solid_multiple", "nodule_count > 1", "ct", (3, 6)),
     Rule("fleischner_solid", "true", "ct", (6, 12)),
@@ -168,7 +183,7 @@ def audit_followup(reports: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def _prescription(rule: Rule) -> str:
-    days = [str(round(months * 365 / 12)) for months in rule.months] if rule.months else ["NULL"] * 2
+    days = [str(round(months * 365 / 12)) for months in rule.months] or ["NULL", "NULL"]
     return struct(
         rule=literal(rule.name),
         expected_step=literal(rule.step) if rule.step else "NULL",

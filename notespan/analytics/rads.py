@@ -12,6 +12,7 @@ from notespan.analytics.outcomes import first_lung_cancer
 from notespan.columns import ROW_IDS, TEXTS
 from notespan.functions import rads
 from notespan.operators.current import Fact, current_facts, select_facts
+from notespan.operators.ranking import with_share
 from notespan.operators.sequences import with_previous
 from notespan.operators.spans import group_spans
 from notespan.vocabulary import RADS_GROUP
@@ -63,17 +64,17 @@ def normalized_codes(reports: DataFrame) -> DataFrame:
 
 def code_concordance(reports: DataFrame) -> DataFrame:
     """Each row's dictated category, and how it relates to the codes; see `rads.AGREEMENT`."""
+    agreement = rads.agreement("severity", rads.normalized_codes("diag_codes"))
     return select_facts(reports, SEVERITY, keep=(*ROW_IDS, "diag_codes")).selectExpr(
         *ROW_IDS,
         f"{rads.label_of('severity')} AS worst_lungrad",
-        f"{rads.agreement('severity', rads.normalized_codes('diag_codes'))} AS lungrad_compare_flag",
+        f"{agreement} AS lungrad_compare_flag",
     )
 
 
 def code_confusion(reports: DataFrame) -> DataFrame:
     """Current lung reports counted by dictated and coded category, ``NONE`` where one is absent."""
     coded = Fact("coded_severity", rads.coded_severity("diag_codes"))
-    same_dictation = Window.partitionBy("text_class")
     return (
         current_facts(reports, SEVERITY, coded)
         .groupBy(
@@ -81,7 +82,7 @@ def code_confusion(reports: DataFrame) -> DataFrame:
             F.expr(f"coalesce({rads.class_of('coded_severity')}, 'NONE') AS coded_class"),
         )
         .agg(F.count("*").alias("report_count"))
-        .withColumn("share", F.col("report_count") / F.sum("report_count").over(same_dictation))
+        .transform(with_share, "report_count", ["text_class"])
     )
 
 
@@ -152,7 +153,8 @@ def volume_rollup(reports: DataFrame, facilities: DataFrame) -> DataFrame:
             *(F.sum(name).alias(name) for name in counts),
             F.count_distinct("patient_sid").alias("patient_count"),
         )
-        .selectExpr("grain", *levels, *counts, "patient_count", "positive / scored AS positive_rate")
+        .select("grain", *levels, *counts, "patient_count")
+        .withColumn("positive_rate", F.expr("positive / scored"))
     )
 
 
@@ -163,7 +165,6 @@ def transitions(reports: DataFrame) -> DataFrame:
         .where("patient_sid IS NOT NULL AND exam_at IS NOT NULL")
         .select("patient_sid", "exam_at", "report_sid", "severity")
     )
-    same_start = Window.partitionBy("from_class")
     return (
         with_previous(history, ["patient_sid"], ["exam_at", "report_sid"], ["severity", "exam_at"])
         .where("previous IS NOT NULL")
@@ -175,9 +176,7 @@ def transitions(reports: DataFrame) -> DataFrame:
             F.expr("count(*) AS transition_count"),
             F.expr("avg(datediff(exam_at, previous.exam_at)) AS mean_days"),
         )
-        .withColumn(
-            "probability", F.col("transition_count") / F.sum("transition_count").over(same_start)
-        )
+        .transform(with_share, "transition_count", ["from_class"], name="probability")
         .select("from_class", "to_class", "transition_count", "probability", "mean_days")
     )
 

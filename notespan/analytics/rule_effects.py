@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notespan.columns import NOTE_TYPES, ROW_IDS, TEXTS
@@ -16,6 +16,7 @@ from notespan.operators.extraction import (
     is_lung_report,
     lung_findings,
 )
+from notespan.operators.ranking import with_share
 from notespan.operators.spans import (
     dependent_spans,
     located,
@@ -68,8 +69,9 @@ def gate_outcomes(reports: DataFrame) -> DataFrame:
     ``guarded`` phrases would pass but for an imaging plane after their size. Phrases are counted
     within their row, so only totals are shuffled.
     """
-    found = with_located(notes(reports), [SIZE, TERM, Category("any_size", SIZE.pattern)], _NOTE)
-    size, term, any_size = (f"{located('note')}.{c}.phrase_no" for c in ("size", "term", "any_size"))
+    categories = [SIZE, TERM, Category("any_size", SIZE.pattern)]
+    found = with_located(notes(reports), categories, _NOTE)
+    size, term, any_size = (f"{located('note')}.{c.name}.phrase_no" for c in categories)
     totals = found.groupBy("note_type").agg(
         F.expr(f"sum(size({phrases('text')})) AS total"),
         F.expr(f"sum(size(array_distinct({size}))) AS with_size"),
@@ -183,7 +185,7 @@ def flag_signatures(reports: DataFrame) -> DataFrame:
         lung_findings(reports)
         .groupBy(F.concat_ws("_", *flags).alias("signature"))
         .agg(F.count("*").alias("row_count"))
-        .withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy()))
+        .transform(with_share, "row_count")
     )
 
 

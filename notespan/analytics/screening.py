@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notespan.analytics.facts import LARGEST_SIZE, SEVERITY
 from notespan.analytics.outcomes import SCREENING, completed_exams, first_lung_cancer
 from notespan.functions import rads
 from notespan.operators.current import current_facts
+from notespan.operators.ranking import with_share
 from notespan.operators.sequences import with_next_event
 
 
@@ -69,7 +70,5 @@ def detection_routes(
         .agg(F.expr(f"{route} AS route"))
         .groupBy("route", "cancer_stage")
         .agg(F.count("*").alias("patient_count"))
-        .withColumn(
-            "share", F.col("patient_count") / F.sum("patient_count").over(Window.partitionBy("route"))
-        )
+        .transform(with_share, "patient_count", ["route"])
     )

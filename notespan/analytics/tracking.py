@@ -2,85 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notespan.analytics.facts import LARGEST_SIZE, measured_nodules
-from notespan.functions import clinical
-from notespan.functions.nodules import THIS_PHRASE
-from notespan.functions.sql import let, literal, struct
-from notespan.operators.current import Fact, current_facts
+from notespan.analytics.facts import LARGEST_SIZE, LUNG_MENTIONS
+from notespan.functions.matching import by_lobe, pair_off
+from notespan.operators.current import current_facts
 from notespan.operators.graphs import follow_links
 from notespan.operators.joins import lookup
 from notespan.operators.sequences import with_previous
-from notespan.operators.spans import located
 from notespan.sources.scratch import materialize
-from notespan.vocabulary import SIZE_TERM_GROUP
-
-# Two mentions differ by the log ratio of their sizes, padded because small nodules are measured
-# less exactly, plus a penalty if their textures conflict.
-_PADDING_MM = 2
-_OTHER_TEXTURE = 0.4
-
-# Nodules that grow side by side keep their order of size, so a change of place costs a little.
-_OTHER_PLACE = 0.1
-
-# The most that one nodule may differ from itself within a report, and from one report to the next.
-_MAX_RESTATED = 0.25
-_MAX_CHANGE = 0.8
-
-
-def _difference(a: str, b: str) -> str:
-    return f"""abs(ln(({a}.size_mm + {_PADDING_MM}) / ({b}.size_mm + {_PADDING_MM})))
-        + IF({a}.texture != {b}.texture, {_OTHER_TEXTURE}, 0)"""
-
-
-def _change(a: str, b: str) -> str:
-    return f"{_difference(a, b)} + IF({a}.place != {b}.place, {_OTHER_PLACE}, 0)"
-
-
-def _closest(mention: str, candidates: str, difference: Callable[[str, str], str]) -> str:
-    """The ``difference`` and ``id`` of the most similar candidate; null if there is none."""
-    scored = struct(difference=difference(mention, "other"), id="other.id")
-    return f"array_min(transform({candidates}, other -> {scored}))"
-
-
-def _lung_mentions(note: str) -> str:
-    sentence = located(note), THIS_PHRASE
-    mentions = measured_nodules(
-        note,
-        id=f"concat_ws(':', report_sid, {literal(note)}, {THIS_PHRASE})",
-        note_type=literal(note),
-        lobe=clinical.named_lobe(*sentence),
-        texture=clinical.named_texture(*sentence),
-        is_new=clinical.says(clinical.CALLED_NEW, *sentence),
-        in_summary="true" if note == "imp" else clinical.is_in_summary(*sentence),
-        doubtful=clinical.says(clinical.NO_LUNG_NODULE, *sentence),
-    )
-    return f"filter({mentions}, mention -> mention.lobe IS NOT NULL OR NOT mention.doubtful)"
-
-
-def _with_restatements(mentions: str) -> str:
-    """Give each mention ``restates``, the id of an earlier one for the same nodule, or null."""
-    repeats = "(other.lobe, other.texture, other.size_mm) <=> (m.lobe, m.texture, m.size_mm)"
-    sums_up = f"""m.in_summary AND (other.lobe != m.lobe) IS NOT TRUE
-        AND {_difference("m", "other")} <= {_MAX_RESTATED}"""
-    earlier = f"filter(slice(mentions, 1, i), other -> {repeats} OR {sums_up})"
-    fields = ("id", "note_type", "phrase_no", "lobe", "texture", "size_mm", "is_new")
-    original = _closest("m", earlier, _difference)
-    resolved = struct(**{field: f"m.{field}" for field in fields}, restates=f"{original}.id")
-    return let("mentions", mentions, f"transform(mentions, (m, i) -> {resolved})")
-
-
-# The measured lung nodules of a report, body first. Those with a null ``restates`` are distinct.
-LUNG_MENTIONS = Fact(
-    "mentions",
-    _with_restatements(f"concat({_lung_mentions('rep')}, {_lung_mentions('imp')})"),
-    (SIZE_TERM_GROUP,),
-    clinical.CLINICAL_CATEGORIES,
-)
 
 
 def nodule_identities(reports: DataFrame, exams: DataFrame) -> DataFrame:
@@ -95,11 +26,11 @@ def nodule_identities(reports: DataFrame, exams: DataFrame) -> DataFrame:
     The exam registry supplies the patient and time where a report lacks them. A report that has
     neither there is not linked to others.
     """
-    registered = exams.selectExpr("exam_sid", "patient_sid AS patient", "exam_at AS time").distinct()
-    described = current_facts(reports, LUNG_MENTIONS).where("size(mentions) > 0")
+    registry = exams.selectExpr("exam_sid", "patient_sid AS patient", "exam_at AS time").distinct()
+    measured = current_facts(reports, LUNG_MENTIONS).where("size(mentions) > 0")
+    registered = lookup(measured, registry, "exam_sid", spread_by="report_sid", key_source=reports)
     described = materialize(
-        lookup(described, registered, "exam_sid", spread_by="report_sid", key_source=reports)
-        .selectExpr(
+        registered.selectExpr(
             "report_sid",
             "coalesce(patient_sid, patient) AS patient_sid",
             "coalesce(exam_at, time) AS exam_at",
@@ -127,27 +58,10 @@ def nodule_identities(reports: DataFrame, exams: DataFrame) -> DataFrame:
 
 
 def _links_to_earlier_reports(described: DataFrame) -> DataFrame:
-    larger = """filter(distinct_nodules,
-        other -> other.size_mm > m.size_mm AND other.lobe <=> lobe AND other.texture <=> m.texture)"""
-    placed = f"struct(m.id, m.size_mm, m.texture, m.is_new, size({larger}) AS place)"
-    in_lobe = f"transform(filter(distinct_nodules, m -> m.lobe <=> lobe), m -> {placed})"
-    per_lobe = let(
-        "distinct_nodules",
-        "filter(mentions, m -> m.restates IS NULL)",
-        f"transform(array_distinct(distinct_nodules.lobe), lobe -> {struct(lobe='lobe', seen=in_lobe)})",
-    )
-    lobes = described.selectExpr("patient_sid", "exam_at", "report_sid", f"inline({per_lobe})")
-    history = with_previous(lobes, ["patient_sid", "lobe"], ["exam_at", "report_sid"], ["seen"])
-
-    turn = struct(difference=f"{_closest('m', 'previous.seen', _change)}.difference", nodule="m")
-    still_free = f"""filter(previous.seen, other -> NOT turn.nodule.is_new
-        AND {_difference("turn.nodule", "other")} <= {_MAX_CHANGE}
-        AND array_contains(links.parent, other.id) IS NOT TRUE)"""
-    link = struct(node="turn.nodule.id", parent=f"{_closest('turn.nodule', still_free, _change)}.id")
-    return history.selectExpr(f"""inline(aggregate(
-        sort_array(transform(seen, m -> {turn})),
-        CAST(array() AS array<struct<node: string, parent: string>>),
-        (links, turn) -> concat(links, array({link}))))""")
+    order = ["exam_at", "report_sid"]
+    lobes = described.selectExpr("patient_sid", *order, f"inline({by_lobe('mentions')})")
+    history = with_previous(lobes, ["patient_sid", "lobe"], order, ["seen"])
+    return history.selectExpr(f"inline({pair_off('seen', 'previous.seen')})")
 
 
 def growth_since_baseline(exams: DataFrame, reports: DataFrame) -> DataFrame:
@@ -157,12 +71,13 @@ def growth_since_baseline(exams: DataFrame, reports: DataFrame) -> DataFrame:
     has none.
     """
     sizes = current_facts(reports, LARGEST_SIZE).select("exam_sid", "size_mm").dropna()
+    # One aggregation both drops the copies of exams and adds their sizes.
     registered = materialize(
-        exams.selectExpr("exam_sid", "prior_exam_sid", "to_date(exam_at) AS exam_date", "1 AS listed")
+        exams.selectExpr("*", "to_date(exam_at) AS exam_date", "true AS listed")
         .unionByName(sizes, allowMissingColumns=True)
         .groupBy("exam_sid")
         .agg(*(F.max(c).alias(c) for c in ("prior_exam_sid", "exam_date", "size_mm", "listed")))
-        .where("listed = 1")
+        .where("listed")
     )
     priors = registered.selectExpr("exam_sid AS prior_exam_sid", "exam_sid AS parent")
     linked = lookup(registered, priors, "prior_exam_sid", spread_by="exam_sid")

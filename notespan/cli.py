@@ -46,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--output", help="new Parquet folder for the result; else a preview is shown")
+    common.add_argument("--output", help="new Parquet folder for the result, instead of a preview")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
 
     parser = argparse.ArgumentParser(prog="notespan", description=__doc__)

@@ -59,7 +59,7 @@ def all_named_lobes(located: str) -> str:
 
 
 def named_texture(located: str, phrase_no: str) -> str:
-    """``subsolid``, ``ground_glass``, ``solid`` or ``calcified``; null if the sentence is silent."""
+    """``subsolid``, ``ground_glass``, ``solid`` or ``calcified``; null if none is named."""
     return _first_named(_TEXTURES, located, phrase_no)
 
 

@@ -44,10 +44,15 @@ RADS_CLASSES = (
         "S", "SIGNIFICANT INCIDENTAL FINDING", 0, whole_words("significant incidental finding")
     ),
     RadsClass(
-        "4A", "SUSPICIOUS", 5, whole_words(r"(?<!very\s)suspicious(?!\W+with additional features\b)")
+        "4A",
+        "SUSPICIOUS",
+        5,
+        whole_words(r"(?<!very\s)suspicious(?!\W+with additional features\b)"),
     ),
     RadsClass("4B", "SUSPICIOUS", 6, whole_words(r"very\s*suspicious")),
-    RadsClass("4X", "SUSPICIOUS WITH ADDITIONAL FEATURES", 7, "suspicious with additional features"),
+    RadsClass(
+        "4X", "SUSPICIOUS WITH ADDITIONAL FEATURES", 7, "suspicious with additional features"
+    ),
 )
 OTHER = RadsClass("OTHER", "", -1, "")
 

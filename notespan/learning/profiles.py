@@ -42,10 +42,9 @@ def cluster_profiles(reports: DataFrame, clusters: int = 8, seed: int = 0) -> Da
 
 def _fit(profiles: DataFrame, clusters: int, seed: int) -> KMeansModel:
     """K-means can leave a cluster empty; it is then started again from other centres."""
+    kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster_no", maxIter=50, tol=0.01)
     for start in range(seed, seed + _MAX_STARTS):
-        model = KMeans(
-            k=clusters, seed=start, weightCol="count", predictionCol="cluster_no", maxIter=50, tol=0.01
-        ).fit(profiles)
+        model = kmeans.setSeed(start).fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model
     raise RuntimeError(f"No division into {clusters} clusters was found in {_MAX_STARTS} starts.")

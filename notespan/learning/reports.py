@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from notespan.analytics.facts import FOLLOWUP_INTERVAL, NODULES
 from notespan.analytics.outcomes import REVIEW_LABELS, review_truths
-from notespan.columns import NOTE_TYPES, TEXTS
+from notespan.columns import NOTE_TYPES
 from notespan.functions import rads
 from notespan.functions.nodules import size_band
 from notespan.functions.regex import holds
@@ -49,11 +49,10 @@ def _finding_tokens() -> str:
         lists += [
             f"array({', '.join(present)})",
             f"transform(concat({worded}), s -> concat('{note} says ', lower(s.match_text)))",
-            *(
-                f"transform({spans(note, c)}, s -> concat_ws(' ', lower(s.token_before), '{c.name}'))"
-                for c in (MENTION, RECOMMENDATION, FOLLOWUP)
-            ),
         ]
+        for category in (MENTION, RECOMMENDATION, FOLLOWUP):
+            in_context = f"concat_ws(' ', lower(s.token_before), '{category.name}')"
+            lists.append(f"transform({spans(note, category)}, s -> {in_context})")
     band = f"concat(IF(n.lobe = 'unknown', 'unplaced ', 'placed '), {size_band('n.size_mm')})"
     traits = """array(band, concat(n.note_type, band), concat(n.texture, band),
         IF(n.spiculated, concat('spiculated', band), NULL),
@@ -99,8 +98,9 @@ def predict_rads_category(reports: DataFrame) -> DataFrame:
         return f"IF({holds(text, _NAMES_A_SCORE)}, array_join({kept}, '. '), {text})"
 
     coded = Fact("coded", rads.class_of(rads.coded_severity("diag_codes")))
+    described = current_facts(reports, _TOKENS, coded, redact=without_scores)
     examples = materialize(
-        with_hashed_tokens(current_facts(reports, _TOKENS, coded, redact=without_scores)).selectExpr(
+        with_hashed_tokens(described).selectExpr(
             "report_sid",
             f"IF({one_of('coded', CODED_CLASSES)}, coded, NULL) AS truth",
             f"{is_held_out('report_sid')} AS held_out",

@@ -67,7 +67,7 @@ def _distinct_sentences(reports: DataFrame) -> DataFrame:
 
 
 def _uses(sentences: DataFrame) -> DataFrame:
-    """How many sentences use each wording in each frame. Punctuation can be part of a frame only."""
+    """How many sentences use each wording in each frame. Only frames hold punctuation."""
     words = r"regexp_extract_all(sentence, r'\\[rn]|[\p{L}0]+(?:[-/][\p{L}0]+){0,3}|[,:;()]', 0)"
     use = struct(
         wording="array_join(slice(words, first, n), ' ')",

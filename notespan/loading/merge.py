@@ -21,7 +21,8 @@ def findings_table(spark: SparkSession, path: str) -> KeyedTable:
 def load_archive(reports: DataFrame, table: KeyedTable) -> None:
     """Start the table afresh from the latest version of every report."""
     findings = extract_findings(latest_versions(reports))
-    table.replace(findings.selectExpr("*", "bigint(NULL) AS change_id", f"false AS {table.DELETED}"))
+    unchanged = "bigint(NULL) AS change_id", f"false AS {table.DELETED}"
+    table.replace(findings.selectExpr("*", *unchanged))
 
 
 def merge_changes(changes: DataFrame, table: KeyedTable, batch_id: int | None = None) -> None:
@@ -31,7 +32,8 @@ def merge_changes(changes: DataFrame, table: KeyedTable, batch_id: int | None =
     A ``DELETE`` removes the key. An ``UPSERT`` replaces it, or removes it if the extraction would
     drop the new report. Other change types are ignored.
     """
-    deciding = latest(changes.where("change_type IN ('UPSERT', 'DELETE')"), REPORT_KEY, ["change_id"])
+    understood = changes.where("change_type IN ('UPSERT', 'DELETE')")
+    deciding = latest(understood, REPORT_KEY, ["change_id"])
     stays = f"change_type = 'UPSERT' AND {has_findings()} AND {is_lung_report()}"
     rows = add_groups(deciding, GROUPS).withColumn(table.DELETED, F.expr(f"NOT ({stays})"))
     table.append(rows.drop("change_type", "changed_at"), batch_id)

@@ -1,8 +1,7 @@
 """Following links to their end, in a number of passes that grows with the log of the depth.
 
 Each pass is written to shared storage, which keeps plans short and survives the loss of executors.
-Both sides of every join are then plain scans, the shape in which adaptive execution splits the
-partition of a node that very many others point to.
+Every join is a `lookup`, so a node that very many others point to is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -12,15 +11,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notespan.operators.joins import fits_broadcast, lookup
 from notespan.sources.scratch import materialize, materialize_split
 
-# Jumps along the same stored table; a pass multiplies every walker's reach by one more than this.
-_JUMPS_PER_PASS = 3
+# While the table can be broadcast, further jumps along it cost less than a further pass.
+_BROADCAST_JUMPS = 3
 
 
 def follow_links(nodes: DataFrame) -> DataFrame:
     """Walk from every node along ``parent`` to a node that has none.
 
+    In each pass a walker takes over the progress of the node it has reached, which at least
+    doubles its own. Only walkers still under way are written again.
+
     Args:
         nodes: Unique ``node`` and its ``parent``, which is null or another row's node.
 
@@ -34,13 +37,14 @@ def follow_links(nodes: DataFrame) -> DataFrame:
         "parent IS NULL AS at_root",
     )
     arrived, under_way = materialize_split(walks, "at_root")
-    finished = [walks.limit(0), arrived]
+    finished = [walks.limit(0) if arrived is None else arrived]
     # The walker nearest to a root always arrives. If none did, the rest are in loops.
-    while arrived and under_way:
-        shortcuts = _union([*finished, under_way]).toDF("reached", "to", "more", "is_root")
-        for _ in range(_JUMPS_PER_PASS):
-            under_way = under_way.join(shortcuts, "reached").selectExpr(
-                "node", "to AS reached", "hops + more AS hops", "is_root AS at_root"
+    while arrived is not None and under_way is not None:
+        progress = _union([*finished, under_way]).toDF("reached", "beyond", "more_hops", "is_root")
+        for _ in range(_BROADCAST_JUMPS if fits_broadcast(progress) else 1):
+            joined = lookup(under_way, progress, "reached", "inner", spread_by="node")
+            under_way = joined.selectExpr(
+                "node", "beyond AS reached", "hops + more_hops AS hops", "is_root AS at_root"
             )
         arrived, under_way = materialize_split(under_way, "at_root")
         finished.append(arrived)
@@ -52,8 +56,9 @@ def follow_links(nodes: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node that is linked to another with the least node of its component.
 
-    In each round every node hooks on to its least neighbour, and the trees that result are
-    contracted to their roots. The number of linked nodes at least halves every two rounds.
+    Every node hooks on to its least neighbour, the trees that result are contracted to their
+    roots, and the same is done to the links between trees. The number of linked nodes at least
+    halves with every second contraction.
 
     Args:
         edges: Two columns of node ids. Direction, repeats, self links and null ends are ignored.
@@ -61,26 +66,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns:
         ``node`` and ``component``.
     """
-    edges = _simplified(edges)
-    labels = edges.limit(0).toDF("node", "root")
-    rounds = []
-    while not edges.isEmpty():
-        ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, lower_neighbour)")
-        hooks = ends.groupBy("node").agg(F.min("lower_neighbour").alias("parent"))
-        roots = follow_links(hooks).drop("hops")
-        rounds.append(roots)
-        contracted = edges.join(roots.toDF("low", "a"), "low").join(roots.toDF("high", "b"), "high")
-        edges = _simplified(contracted.select("a", "b"))
-    for roots in reversed(rounds):
-        merged = roots.join(labels.toDF("root", "later_root"), "root", "left")
-        labels = merged.selectExpr("node", "coalesce(later_root, root) AS root")
-    return labels.toDF("node", "component")
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.toDF("a", "b").where("a != b")
-    return materialize(proper.selectExpr("least(a, b) AS low", "greatest(a, b) AS high").distinct())
+    edges = materialize(proper.selectExpr("least(a, b) low", "greatest(a, b) high").distinct())
+    if edges.isEmpty():
+        return edges.limit(0).toDF("node", "component")
+
+    ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, lower_neighbour)")
+    hooks = ends.groupBy("node").agg(F.min("lower_neighbour").alias("parent"))
+    roots = follow_links(hooks).drop("hops")
+
+    half_done = lookup(edges, roots.toDF("low", "a"), "low", spread_by="high")
+    between = lookup(half_done, roots.toDF("high", "b"), "high", spread_by="low", key_source=edges)
+    merged = connected_components(between.select("a", "b")).toDF("root", "least_root")
+    labelled = lookup(roots, merged, "root", spread_by="node")
+    return materialize(labelled.selectExpr("node", "coalesce(least_root, root) AS component"))
 
 
 def _union(parts: list[DataFrame | None]) -> DataFrame:
-    return reduce(DataFrame.union, filter(None, parts))
+    return reduce(DataFrame.union, (part for part in parts if part is not None))

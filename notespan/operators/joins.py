@@ -7,38 +7,45 @@ from pyspark.sql import functions as F
 
 from notespan.sources.tables import estimated_bytes
 
-BROADCAST_BYTES = 8 << 20
-ROWS_PER_TASK = 500_000
+# A key with more rows than this is hot.
+ROWS_PER_TASK = 200_000
 
 # Bounds the broadcast list of hot keys. A key that misses the list has under 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
+    how: str = "left",
     *,
     spread_by: str,
     key_source: DataFrame | None = None,
-    broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Left-join a table that has at most one row per key.
+    """Join a table that has at most one row per key.
 
     A table known to be small is broadcast. Otherwise the rows of each hot key, null included, are
-    dealt out over several tasks by ``spread_by``, and only those keys' table rows are repeated.
+    dealt out over several tasks, and only those keys' table rows are repeated.
 
     Args:
+        how: ``left`` or ``inner``.
+        spread_by: SQL for what tells the rows of one key apart.
         key_source: Where to count keys, if there is something cheaper to scan than ``rows``.
     """
-    if estimated_bytes(table) <= broadcast_bytes:
-        return rows.join(F.broadcast(table), key, "left")
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
 
     counted = rows if key_source is None else key_source
     hot_keys = F.broadcast(
         counted.groupBy(F.col(key).alias("_hot_key"))
-        .agg(F.expr(f"ceil(count(*) / {rows_per_task}) AS _tasks"))
+        .agg(F.expr(f"ceil(count(*) / {ROWS_PER_TASK}) AS _tasks"))
         .where("_tasks > 1")
         .orderBy(F.desc("_tasks"), "_hot_key")
         .limit(_MAX_HOT_KEYS)
@@ -50,4 +57,4 @@ def lookup(
 
     dealt = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_tasks, 1))")
     repeated = salted(table, "explode(sequence(0, coalesce(_tasks, 1) - 1))")
-    return dealt.join(repeated, [key, "_salt"], "left").drop("_salt")
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")

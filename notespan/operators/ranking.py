@@ -41,6 +41,13 @@ def with_rank(rows: DataFrame, keys: Sequence[str], score: str, rank: str) -> Da
     higher = (
         Window.partitionBy(*keys).orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
     )
-    position = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
-    ranks = rows.groupBy(*keys, score).count().select(*keys, score, position.cast("int").alias(rank))
+    position = (F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1).cast("int")
+    ranks = rows.groupBy(*keys, score).count().select(*keys, score, position.alias(rank))
     return rows.join(ranks, [*keys, score], "left").select(*rows.columns, rank)
+
+
+def with_share(
+    counts: DataFrame, count: str, within: Sequence[str] = (), name: str = "share"
+) -> DataFrame:
+    """Add each count's share of its group. Meant for tallies over a fixed set of classes."""
+    return counts.withColumn(name, F.col(count) / F.sum(count).over(Window.partitionBy(*within)))

@@ -36,7 +36,7 @@ def site_spans(reports: DataFrame, patterns: Sequence[SitePattern]) -> DataFrame
 
 
 def site_flags(reports: DataFrame, patterns: Sequence[SitePattern]) -> DataFrame:
-    """Per report, a row of matches, offsets and flag for each pattern of each group that matched."""
+    """Per report, the matches, offsets and flag of each pattern in each group that matched."""
     patterns = patterns or _NO_PATTERNS
     rows = array(
         f"IF({has_spans(*pattern.group.categories)}, {_flag_row(pattern)}, NULL)"

@@ -1,5 +1,5 @@
 """Ready-to-run jobs. Each takes a session and the folder of the input tables, and returns a result.
 
-Jobs that store a table also take ``output_dir``. Without one they write to scratch space under
+Loading jobs also take ``output_dir``. Without one they write to scratch space under
 ``spark.checkpoint.dir``, which lasts until the application ends.
 """

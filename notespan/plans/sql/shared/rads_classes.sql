@@ -1,5 +1,6 @@
 -- The Lung-RADS categories by severity.
-SELECT severity, rad_class, coalesce('LUNGRADS ' || rad_class || ': ' || meaning, 'OTHER') AS rad_label
+SELECT severity, rad_class,
+    coalesce('LUNGRADS ' || rad_class || ': ' || meaning, 'OTHER') AS rad_label
 FROM (VALUES
     (-1, 'OTHER', NULL),
     (0, 'S', 'SIGNIFICANT INCIDENTAL FINDING'),

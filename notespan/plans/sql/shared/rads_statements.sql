@@ -1,5 +1,5 @@
--- Every Lung-RADS statement that is not noise, with its severity. There is no look-around, so a word
--- is blanked out where its neighbours disqualify it.
+-- Every Lung-RADS statement that is not noise, with its severity. There is no look-around, so a
+-- word is blanked out where its neighbours disqualify it.
 SELECT *,
     CASE
         WHEN regexp_matches(score, '(?i)\b(0|incomplete)\b') THEN 1
@@ -9,7 +9,8 @@ SELECT *,
         WHEN regexp_matches(score, '(?i)\b(3|probably\s*benign)\b') THEN 4
         WHEN regexp_matches(score, '\b(S|(?i:significant incidental finding))\b') THEN 0
         WHEN regexp_matches(
-            regexp_replace(score, 'very\ssuspicious|suspicious\W+with additional features\b', 'x', 'gi'),
+            regexp_replace(score,
+                'very\ssuspicious|suspicious\W+with additional features\b', 'x', 'gi'),
             '\b(4A|(?i:suspicious))\b') THEN 5
         WHEN regexp_matches(score, '\b(4B|(?i:very\s*suspicious))\b') THEN 6
         WHEN regexp_matches(score, '\b4X\b|(?i:suspicious with additional features)') THEN 7

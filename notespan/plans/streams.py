@@ -8,25 +8,27 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from notespan.columns import EXTRACTION_INPUT, REPORT_KEY
 from notespan.loading.merge import findings_table
 from notespan.operators.extraction import summarize
 from notespan.sources.scratch import scratch_folder
 from notespan.sources.store import IncrementalTable
-from notespan.sources.tables import read_reports, read_table
+from notespan.sources.tables import read_table
 from notespan.streaming import monitors
 from notespan.streaming.findings import append_findings, upsert_findings
-from notespan.streaming.replay import replay
+from notespan.streaming.replay import catch_up, replay
 
 
 def stream_extract_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide findings, appended to a table as reports arrive."""
     table = IncrementalTable(spark, scratch_folder(spark, "findings"))
-    replay(
-        {"rad_reports": read_reports(spark, data_dir)},
-        lambda reports: append_findings(reports.select(*EXTRACTION_INPUT), table),
-    )
+
+    def start(reports: DataFrame) -> StreamingQuery:
+        return append_findings(reports.select(*EXTRACTION_INPUT), table)
+
+    catch_up(spark, data_dir, ["rad_reports"], start)
     return table.read()
 
 
@@ -41,27 +43,26 @@ def stream_upsert_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts of Lung-RADS categories per facility and exam day."""
     counts = monitors.DailyCategoryCounts(spark, scratch_folder(spark, "counts"))
-    replay({"rad_reports": read_reports(spark, data_dir)}, counts.start)
+    catch_up(spark, data_dir, ["rad_reports"], counts.start)
     return counts.read()
 
 
 def stream_suspicious_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each report that arrives with a suspicious category."""
     alerts = monitors.SuspiciousAlerts(spark, scratch_folder(spark, "alerts"))
-    replay({"rad_reports": read_reports(spark, data_dir)}, alerts.start)
+    catch_up(spark, data_dir, ["rad_reports"], alerts.start)
     return alerts.read()
 
 
 def stream_patient_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's latest and worst category, kept current as reports arrive."""
     status = monitors.PatientStatus(spark, scratch_folder(spark, "status"))
-    replay({"rad_reports": read_reports(spark, data_dir)}, status.start)
+    catch_up(spark, data_dir, ["rad_reports"], status.start)
     return status.read()
 
 
 def stream_followup_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """A case per positive result, closed when a later chest scan or biopsy arrives."""
     cases = monitors.FollowupCases(spark, scratch_folder(spark, "cases"))
-    reports, exams = read_reports(spark, data_dir), read_table(spark, data_dir, "rad_exams")
-    replay({"rad_reports": reports, "rad_exams": exams}, cases.start)
+    catch_up(spark, data_dir, ["rad_reports", "rad_exams"], cases.start)
     return cases.read()

@@ -40,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_split(rows: DataFrame, flag: str) -> tuple[DataFrame | None, DataFrame | None]:
-    """`materialize` in two parts, where a boolean column is true and false; None if one is empty."""
+    """`materialize` in two parts, where a flag is true and false; None for an empty part."""
     spark = rows.sparkSession
     folder = Folder(spark, f"{scratch_folder(spark, 'step')}/rows")
     rows.write.partitionBy(flag).parquet(folder.path)

@@ -35,9 +35,14 @@ _BYTES_PER_TASK = 128 << 10
 _BYTES_PER_ROW_GROUP = 16 << 20
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, be it one file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +64,8 @@ def spread(table: DataFrame) -> DataFrame:
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's size estimate, which for a stored table is the size of its files."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def file_count(table: DataFrame) -> int:
+    """The number of files that hold a table, without fetching their names from the JVM."""
+    return len(table._jdf.inputFiles())

@@ -12,6 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from notespan.sources.store import IncrementalTable
 from notespan.sources.tables import SCHEMAS
 
+# The most input that one batch takes, and so the most work that a stop can undo.
+MAX_BATCH_BYTES = 256 << 30
+
 # Reports may arrive any number of days late, so no watermark can bound the state. RocksDB keeps
 # it off the heap. A session's own choice of these settings is left alone.
 _STATE_SETTINGS = {
@@ -23,11 +26,14 @@ _STATE_SETTINGS = {
 
 
 def read_stream(
-    spark: SparkSession, folder: str, table_name: str, max_batch_bytes: int = 256 << 30
+    spark: SparkSession, folder: str, table_name: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under a folder, with an input table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table_name])
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).parquet(folder)
+    return (
+        spark.readStream.schema(SCHEMAS[table_name])
+        .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+        .parquet(folder)
+    )
 
 
 def write_stream(

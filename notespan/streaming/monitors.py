@@ -10,6 +10,7 @@ from notespan.analytics.facts import SEVERITY
 from notespan.analytics.outcomes import CHEST_SCANS, completed_exams
 from notespan.columns import ROW_IDS
 from notespan.functions import rads
+from notespan.operators.joins import lookup
 from notespan.operators.sequences import with_next_event
 from notespan.operators.spans import with_computed
 from notespan.sources.store import IncrementalTable, KeyedTable
@@ -130,10 +131,12 @@ class FollowupCases:
 
     def __init__(self, spark: SparkSession, path: str, horizon_days: int = 365) -> None:
         self.table = KeyedTable(spark, f"{path}/cases", ROW_IDS, sequence="batch_id")
-        self._ledger = IncrementalTable(spark, f"{path}/ledger", fold=self._condensed)
+        self._ledger = IncrementalTable(spark, f"{path}/ledger")
         self._horizon_days = horizon_days
 
-    def start(self, reports: DataFrame, exams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, reports: DataFrame, exams: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Open and close cases as reports and exams arrive, whichever stream is ahead."""
         dated = reports.where("patient_sid IS NOT NULL AND exam_at IS NOT NULL")
         results = _scored(dated, rads.is_class("severity", rads.POSITIVE)).selectExpr(
@@ -149,9 +152,13 @@ class FollowupCases:
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._ledger.append(self._condensed(batch), batch_id)
-        concerned = self._ledger.read().join(arrived, "patient_sid", "left_semi")
-        cases, visits = concerned.where("event IS NULL"), concerned.where("event IS NOT NULL")
-        closed = with_next_event(cases.drop("event"), visits, "patient_sid", "exam_date", ROW_IDS)
+        patients = arrived.select("patient_sid").distinct()
+        entries = lookup(
+            self._ledger.read(), patients, "patient_sid", "inner", spread_by="report_sid, exam_date"
+        )
+        cases = entries.where("event IS NULL").drop("event").distinct()
+        visits = entries.where("event IS NOT NULL")
+        closed = with_next_event(cases, visits, "patient_sid", "exam_date", ROW_IDS)
         wait = "datediff(event.exam_at, exam_date)"
         in_time = f"{wait} <= {self._horizon_days}"
         rows = closed.selectExpr(

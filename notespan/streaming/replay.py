@@ -2,23 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from notespan.sources.files import Folder
 from notespan.sources.scratch import scratch_folder
-from notespan.streaming.core import read_stream
+from notespan.sources.tables import estimated_bytes, file_count, read_table, spread, table_path
+from notespan.streaming.core import MAX_BATCH_BYTES, read_stream
 
 # When the rows of each table became known.
 _ARRIVAL = {"rad_reports": "loaded_at", "report_changes": "loaded_at", "rad_exams": "exam_at"}
 
 
+def catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str],
+    start: Callable[..., StreamingQuery],
+    batches: int = 3,
+) -> None:
+    """Run a job over stored tables in at least ``batches`` batches, in no particular order.
+
+    Tables with enough files to keep every core busy in each batch are streamed where they lie.
+    A stream takes files whole, so smaller ones go through `replay`.
+
+    Args:
+        start: Starts the job, given one stream per table.
+    """
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    if max(map(file_count, tables.values())) < batches * spark.sparkContext.defaultParallelism:
+        replay({name: spread(table) for name, table in tables.items()}, start, batches)
+        return
+    sizes = (min(MAX_BATCH_BYTES, 1 + estimated_bytes(t) // batches) for t in tables.values())
+    streams = (read_stream(spark, table_path(data_dir, n), n, s) for n, s in zip(names, sizes))
+    start(*streams).awaitTermination()
+
+
 def replay(
     tables: Mapping[str, DataFrame], start: Callable[..., StreamingQuery], deliveries: int = 3
 ) -> None:
-    """Deliver the tables' rows unchanged and in order of arrival, and run a job after each delivery.
+    """Deliver the rows unchanged and in order of arrival, and run a job after each delivery.
 
     The job stops when it has caught up, and resumes from its checkpoint for the next delivery.
 

@@ -185,7 +185,9 @@ def awkward_tables(seed: int = 7, reports: int = 260) -> dict[str, list[dict]]:
             "procedure_code": maybe(
                 rng.choice(["LDCT_CHEST"] * 4 + ["CT_CHEST", "PET_CT", "LUNG_BIOPSY", "XR_KNEE"])
             ),
-            "exam_status": maybe(rng.choice(["COMPLETE", " complete ", "INCOMPLETE", "COMPLETE\n"])),
+            "exam_status": maybe(
+                rng.choice(["COMPLETE", " complete ", "INCOMPLETE", "COMPLETE\n"])
+            ),
             "exam_at": maybe(time()),
             "prior_exam_sid": (
                 sid - 1 if sid < 70 else maybe(rng.choice([3, 3, sid, sid + 1, sid - 1, 9999]))

@@ -38,7 +38,9 @@ def followup_adherence(t):
 
 def overdue_followup_worklist(t):
     overdue = {row[0] for row in followup_adherence(t) if row[-1] == "overdue"}
-    rows = sorted((r for r in t.current if r.report_sid in overdue), key=lambda r: (r.due, r.ids[0]))
+    rows = sorted(
+        (r for r in t.current if r.report_sid in overdue), key=lambda r: (r.due, r.ids[0])
+    )
     rows.sort(key=lambda r: (nulls_first(r.score.severity), nulls_first(r.size)), reverse=True)
     for facility, waiting in grouped(rows, lambda r: r.facility_id).items():
         most_urgent = [own[0] for own in grouped(waiting, lambda r: r.patient_sid).values()]

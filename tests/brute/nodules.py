@@ -42,11 +42,10 @@ def dominant_nodules(t):
 
 
 def nodule_distribution_cube(t):
-    cells = [
-        (cell, r)
-        for r in _measured(t)
-        for cell in product(*((v, "all") for v in (r.dominant.lobe, r.dominant.texture, r.dominant.band)))
-    ]
+    def cells_of(n):
+        return product((n.lobe, "all"), (n.texture, "all"), (n.band, "all"))
+
+    cells = [(cell, r) for r in _measured(t) for cell in cells_of(r.dominant)]
     for cell, members in grouped(cells, lambda member: member[0]).items():
         rows = [r for _, r in members]
         patients = len({r.patient_sid for r in rows} - {None})
@@ -90,7 +89,8 @@ def growth_since_baseline(t):
             continue
         base = t.exam[path[-1]]
         days = exam.exam_at and base.exam_at and (exam.exam_at.date() - base.exam_at.date()).days
-        yield sid, path[-1], len(path) - 1, days, _largest(by_exam[sid]), _largest(by_exam[path[-1]])
+        sizes = _largest(by_exam[sid]), _largest(by_exam[base.exam_sid])
+        yield sid, base.exam_sid, len(path) - 1, days, *sizes
 
 
 def patient_nodule_registry(t):

@@ -28,8 +28,8 @@ def _of_known_patients(t, min_severity):
 def stream_patient_status(t):
     for sid, rows in grouped(_of_known_patients(t, 1), lambda r: r.patient_sid).items():
         last = max(rows, key=lambda r: (r.exam_at, r.report_sid, r.version_no, r.score))
-        worst = max(r.score for r in rows)
-        yield sid, min(r.date for r in rows), last.report_sid, last.date, last.score.name, worst.name
+        worst, first_date = max(r.score for r in rows), min(r.date for r in rows)
+        yield sid, first_date, last.report_sid, last.date, last.score.name, worst.name
 
 
 def stream_followup_closure(t):

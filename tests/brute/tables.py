@@ -180,10 +180,14 @@ class Report(SimpleNamespace):
         lobe = next((f"{m[1][0]}{m[2][0]}L".upper() for m in places if m), "unknown")
         words = self.words(note, "desc", phrase)
         starts = {"subsolid": ("sub", "partly"), "ground_glass": "ground", "solid": "solid"}
-        textures = (name for name, start in starts.items() if any(w.startswith(start) for w in words))
+        textures = (
+            name for name, start in starts.items() if any(w.startswith(start) for w in words)
+        )
         spiculated = any(word.startswith("spicul") for word in words)
         progressing = bool(self.words(note, "prog", phrase))
-        return Nodule(note, phrase.no, size, lobe, next(textures, "unknown"), spiculated, progressing)
+        return Nodule(
+            note, phrase.no, size, lobe, next(textures, "unknown"), spiculated, progressing
+        )
 
     @property
     def dominant(self) -> Nodule | None:

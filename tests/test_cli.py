@@ -27,7 +27,9 @@ def test_a_job_writes_its_result_and_its_table(spark, awkward, tmp_path):
 def test_extraction_from_any_file(spark, awkward, tmp_path):
     reports = f"{awkward.folder}/rad_reports.parquet"
     main(["extract", reports, "--mode", "as_coded", "--output", f"{tmp_path}/out"])
-    assert spark.read.parquet(f"{tmp_path}/out").count() == len(extraction.lung_report_filter(awkward))
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(
+        extraction.lung_report_filter(awkward)
+    )
 
 
 def test_a_store_is_refused_for_a_job_without_a_table(capsys):

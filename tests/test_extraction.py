@@ -30,7 +30,10 @@ def test_two_sentences_with_a_size_and_a_term_each(spark):
 
 
 def test_source_names_are_recognized_and_other_columns_carried(spark):
-    rows = [("A", "New lung mass", None, "Y", None, "r1", None), ("B", "Lung", None, "Y", [], "r2", "e")]
+    rows = [
+        ("A", "New lung mass", None, "Y", None, "r1", None),
+        ("B", "Lung", None, "Y", [], "r2", "e"),
+    ]
     findings = extract_findings(spark.createDataFrame(rows, SOURCE_SCHEMA))
     assert findings.columns[:12] == [
         "RadiologyRegisteredExamSID",
@@ -55,12 +58,16 @@ def test_source_names_are_recognized_and_other_columns_carried(spark):
 def test_any_column_names_can_be_given(spark):
     names = ReportColumns("a", "b", "span", "full `text`", "code")
     schema = "a int, b int, span string, `full ``text``` string, code array<string>"
-    reports = spark.createDataFrame([(1, 2, "Lung-RADS 1", "New", ["LUNGRADS 1: NEGATIVE"])], schema)
+    reports = spark.createDataFrame(
+        [(1, 2, "Lung-RADS 1", "New", ["LUNGRADS 1: NEGATIVE"])], schema
+    )
     (row,) = rows_of(extract_findings(reports, columns=names))
     assert (row["lungrad_compare_flag"], row["prog_flag"]) == (2, "RP")
 
 
-@pytest.mark.parametrize("column", ["ReportText", "diagCode_code_lst", "RadiologyRegisteredExamSID"])
+@pytest.mark.parametrize(
+    "column", ["ReportText", "diagCode_code_lst", "RadiologyRegisteredExamSID"]
+)
 def test_a_missing_column_is_named(spark, column):
     with pytest.raises(ValueError, match=f"missing required columns: {column}$"):
         extract_findings(spark.createDataFrame([], SOURCE_SCHEMA).drop(column))
@@ -88,7 +95,12 @@ def test_every_group_flags_impression_report_and_both(spark):
 def test_repeated_and_null_keys_neither_multiply_nor_lose_matches(spark):
     same = [report(1, "New lung mass"), report(1, "New lung mass"), report(1, "Bigger lung")]
     rows = extract(spark, *same, report(2, "Lung enlarged", exam_sid=None))
-    assert sorted(r["imp_prog_matches"] for r in rows) == [["Bigger"], ["New"], ["New"], ["enlarged"]]
+    assert sorted(r["imp_prog_matches"] for r in rows) == [
+        ["Bigger"],
+        ["New"],
+        ["New"],
+        ["enlarged"],
+    ]
 
 
 @pytest.mark.parametrize(("mode", "kept"), [(Mode.DOCUMENTED, [2, 3]), ("as_coded", [1, 2, 3, 4])])
@@ -106,22 +118,34 @@ def test_which_rows_are_kept(spark, mode, kept):
 
 def test_the_modes_differ_in_requirements_offsets_and_negation(spark):
     text = report(1, "Lung CT in 3 months. Renewed cough, no new mass", "A bigger. bigger. bigger")
-    columns = ["imp_rec_task_matches", "imp_fu_time_matches", "imp_prog_matches", "rep_prog_indices"]
+    columns = [
+        "imp_rec_task_matches",
+        "imp_fu_time_matches",
+        "imp_prog_matches",
+        "rep_prog_indices",
+    ]
     (documented,), (as_coded,) = extract(spark, text), extract(spark, text, mode=Mode.AS_CODED)
     assert [documented[c] for c in columns] == [[], [], [], [[2, 8], [10, 16], [18, 24]]]
     assert [as_coded[c] for c in columns] == [["CT"], ["3 months"], ["new"], [[2, 8]] * 3]
 
 
 def test_a_group_alone_still_honours_what_it_requires(spark):
-    rows = extract(spark, report(1, "Lung CT"), report(2, "Lung CT", "Recommend"), groups=[TASK_GROUP])
+    rows = extract(
+        spark, report(1, "Lung CT"), report(2, "Lung CT", "Recommend"), groups=[TASK_GROUP]
+    )
     assert [(row["report_sid"], row["rec_task_flag"]) for row in rows] == [(2, "IRT")]
     assert not {"rec_flag", "worst_lungrad"} & rows[0].keys()
 
 
 def test_a_custom_group_is_gated_and_negated_like_a_built_in_one(spark):
     categories = Category("fluid", "effusion"), Category("side", r"\b(left|right)\b")
-    reports = [report(1, "Effusion. Left rib", "Right effusion"), report(2, "No effusion on the left")]
-    rows = rows_of(add_groups(frame(spark, reports), [Group("wet", categories, ("i", "r", "both"))]))
+    reports = [
+        report(1, "Effusion. Left rib", "Right effusion"),
+        report(2, "No effusion on the left"),
+    ]
+    rows = rows_of(
+        add_groups(frame(spark, reports), [Group("wet", categories, ("i", "r", "both"))])
+    )
     assert [(r["imp_side_matches"], r["rep_fluid_indices"], r["wet_flag"]) for r in rows] == [
         ([], [[6, 14]], "r"),
         (["left"], [], None),
@@ -139,6 +163,7 @@ def test_every_invalid_site_pattern_is_named(spark):
         {"pattern_id": n, "group_name": "g", "label_name": f"label{n}", "regex_text": regex}
         for n, regex in enumerate(["a)(b", "fine", "[z-a]"])
     ]
-    with pytest.raises(ValueError, match=r"(?s)label0: pattern_0.*a\)\(b.*label2: pattern_2") as error:
+    both = r"(?s)label0: pattern_0.*a\)\(b.*label2: pattern_2"
+    with pytest.raises(ValueError, match=both) as error:
         load_site_patterns(frame(spark, rows, "site_patterns"))
     assert "label1" not in str(error.value)

@@ -7,7 +7,7 @@ import pytest
 from notespan.analytics.nodules import measurements, records
 from notespan.functions import advice, passages, rads, text
 from notespan.functions.sql import literal
-from tests.support import frame, report, rows_of
+from tests.support import frame, report, rows_of, tuples_of
 
 
 def evaluate(spark, expression: str, schema: str, inputs) -> list:
@@ -117,7 +117,7 @@ def test_measurements_are_exact_millimetres(spark):
 
 def test_a_nodule_record_takes_details_from_its_own_sentence_only(spark):
     body = "Left lower lobe is solid. New spiculated 9 mm subsolid mass, RIGHT-UPPER lobe. 4 mm GGO"
-    assert [tuple(row.values()) for row in rows_of(records(frame(spark, [report(1, "Lung", body)])))] == [
+    assert tuples_of(records(frame(spark, [report(1, "Lung", body)]))) == [
         (1, "rep", 2, 9.0, "RUL", "subsolid", True, True),
         (1, "rep", 3, 4.0, "unknown", "unknown", False, False),
     ]

@@ -34,7 +34,9 @@ def test_review_labels_score_every_report_and_rank_held_out_ones_well(spark, mod
     for label in ("nodule_present", "action_advised"):
         truths, own = t.truths(label), [row for row in rows if row[1] == label]
         sids = [r.report_sid for r in t.current]
-        assert_same_rows([r[:4] for r in own], [(s, label, truths.get(s), s % 5 == 0) for s in sids])
+        assert_same_rows(
+            [r[:4] for r in own], [(s, label, truths.get(s), s % 5 == 0) for s in sids]
+        )
         assert all(0 <= row[4] <= 1 for row in own)
         training = sum(truth is not None and not held_out for _, _, truth, held_out, _ in own)
         if level := required(training, {200: 0.75, 2000: 0.88}):
@@ -73,7 +75,9 @@ def test_suggested_category_beats_the_commonest_answer(spark, model_tables):
     training = Counter(truth for _, truth, held_out, _ in rows if truth and not held_out)
     if gain := required(training.total(), {300: 0.05, 3000: 0.15}):
         commonest = training.most_common(1)[0][0]
-        judged = [(truth, predicted) for _, truth, held_out, predicted in rows if truth and held_out]
+        judged = [
+            (truth, predicted) for _, truth, held_out, predicted in rows if truth and held_out
+        ]
         assert np.mean([(t == p) - (t == commonest) for t, p in judged]) >= gain
 
 
@@ -122,7 +126,9 @@ def test_few_distinct_profiles_leave_no_cluster_empty(spark, profiles):
 
 
 def test_held_out_reviews_do_not_influence_the_model(spark):
-    reports = frame(spark, [report(n, f"Lung: {n} mm nodule" if n % 2 else "Lung") for n in range(30)])
+    reports = frame(
+        spark, [report(n, f"Lung: {n} mm nodule" if n % 2 else "Lung") for n in range(30)]
+    )
 
     def probabilities(held_out_truth):
         reviews = [

@@ -57,9 +57,13 @@ def test_a_stopped_backfill_redoes_only_incomplete_months(spark, tmp_path):
             super().replace_partitions(*arguments)
 
     texts = {1: "New lung mass", 2: "Solid lung", 35: "Knee", 70: "New lung mass"}
-    rows = [report(sid, text) for sid, text in texts.items()] + [report(9, "New lung", exam_at=None)]
+    rows = [report(sid, text) for sid, text in texts.items()] + [
+        report(9, "New lung", exam_at=None)
+    ]
     with pytest.raises(InterruptedError):
-        backfill.backfill(frame(spark, rows), StopsAfterOneStep(spark, str(tmp_path)), min_step_rows=3)
+        backfill.backfill(
+            frame(spark, rows), StopsAfterOneStep(spark, str(tmp_path)), min_step_rows=3
+        )
     table = VersionedTable(spark, str(tmp_path))
     assert table.parts() == ["2022-01", "2022-02"]
     assert backfill.backfill(frame(spark, rows), table) == ["2022-03", "unknown"]
@@ -81,9 +85,15 @@ def test_merging_the_feed_twice_changes_nothing(spark, awkward, tmp_path):
 def test_a_merge_writes_only_changed_reports_and_a_failed_one_does_no_harm(spark, tmp_path):
     table = merge.findings_table(spark, str(tmp_path))
     merge.load_archive(frame(spark, [report(sid, "New lung mass") for sid in range(5)]), table)
-    feed = [("UPSERT", 1, "Solid lung"), ("UPSERT", 2, "Knee"), ("DELETE", 3, None), ("PING", 4, None)]
+    feed = [
+        ("UPSERT", 1, "Solid lung"),
+        ("UPSERT", 2, "Knee"),
+        ("DELETE", 3, None),
+        ("PING", 4, None),
+    ]
     changes = [
-        report(sid, text, change_id=sid, change_type=kind, changed_at=day(0)) for kind, sid, text in feed
+        report(sid, text, change_id=sid, change_type=kind, changed_at=day(0))
+        for kind, sid, text in feed
     ]
     changes, archive_files = frame(spark, changes, "report_changes"), set(table.read().inputFiles())
 
@@ -92,7 +102,9 @@ def test_a_merge_writes_only_changed_reports_and_a_failed_one_does_no_harm(spark
     assert table.read().count() == 5
 
     merge.merge_changes(changes, table)
-    assert_same_rows(table.read().select("report_sid", "desc_flag"), [(0, None), (1, "ID"), (4, None)])
+    assert_same_rows(
+        table.read().select("report_sid", "desc_flag"), [(0, None), (1, "ID"), (4, None)]
+    )
     assert spark.read.parquet(*set(table.read().inputFiles()) - archive_files).count() == 3
 
 
@@ -107,4 +119,6 @@ def test_one_group_table_is_redone_alone(spark, tmp_path):
     group_tables.store_groups(reports, str(tmp_path), [revised])
     assert [name for name, table in tables.items() if table.unused_folders()] == ["prog"]
     wide = group_tables.assemble(reports, str(tmp_path))
-    assert tuples_of(wide.select("imp_prog_matches", "imp_desc_matches")) == [(["grown"], ["solid"])]
+    assert tuples_of(wide.select("imp_prog_matches", "imp_desc_matches")) == [
+        (["grown"], ["solid"])
+    ]

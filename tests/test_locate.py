@@ -100,7 +100,7 @@ def test_plain_text_has_no_character_that_python_classes_differently():
 
 def test_ordinary_text_never_needs_the_slow_engine(monkeypatch):
     monkeypatch.delattr("notespan.functions.locate._cut_one")
-    text = "New 5 × 4 mm solid nodule – right upper lobe.\r\nLung-RADS: 3. Recommend F/U CT in 1 year"
+    text = "New 5 × 4 mm solid mass – left upper lobe.\r\nLung-RADS: 3. Recommend F/U CT in 1 year"
     (found,) = locate([*CATEGORIES, *CLINICAL_CATEGORIES], [text])
     assert all(found[category.name] for category in CATEGORIES)
 

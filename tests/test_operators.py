@@ -16,8 +16,9 @@ from tests.support import assert_same_rows
 
 
 @pytest.fixture
-def many_tasks(settings):
-    """Keep tiny data in many partitions, as large data would be."""
+def many_tasks(settings, monkeypatch):
+    """Keep tiny data in many partitions, with no broadcasts, as large data would be."""
+    monkeypatch.setattr("notespan.operators.joins.ROWS_PER_TASK", 50)
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -28,13 +29,17 @@ def many_tasks(settings):
 
 
 def tasks_holding(rows, condition: str) -> int:
-    return rows.withColumn("task", F.spark_partition_id()).where(condition).groupBy("task").count().count()
+    placed = rows.withColumn("task", F.spark_partition_id())
+    return placed.where(condition).select("task").distinct().count()
 
 
 @pytest.mark.parametrize("size", [1, 20, 900])
 def test_previous_row_equals_lag(spark, many_tasks, size):
     rng = random.Random(size)
-    data = [(rng.choice([0, None, n % 50]), rng.randrange(3), n, rng.choice([n, None])) for n in range(size)]
+    data = [
+        (rng.choice([0, None, n % 50]), rng.randrange(3), n, rng.choice([n, None]))
+        for n in range(size)
+    ]
     rows = spark.createDataFrame(data, "key int, time int, id int, value int")
     lag = F.lag(F.struct("value")).over(Window.partitionBy("key").orderBy("time", "id"))
     assert_same_rows(
@@ -66,14 +71,15 @@ def test_next_event_equals_the_least_later_event(spark, many_tasks, event_count)
 def test_one_key_at_one_instant_is_still_spread_over_tasks(spark, many_tasks):
     rows = spark.range(5000).selectExpr("1 AS key", "1 AS day", "id")
     events = spark.range(1).selectExpr("1 AS key", "2 AS day", "id AS event")
-    assert tasks_holding(with_previous(rows, ["key"], ["day", "id"], ["id"]), "previous.id >= 0") > 10
+    lagged = with_previous(rows, ["key"], ["day", "id"], ["id"])
+    assert tasks_holding(lagged, "previous.id >= 0") > 10
     assert tasks_holding(with_next_event(rows, events, "key", "day", ["id"]), "event = 0") > 10
 
 
 def test_lookup_spreads_hot_and_null_keys_and_equals_a_left_join(spark, many_tasks):
     rows = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END AS key")
     table = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS value")
-    joined = lookup(rows, table, "key", spread_by="id", broadcast_bytes=0, rows_per_task=50)
+    joined = lookup(rows, table, "key", spread_by="id")
     assert_same_rows(joined, rows.join(table, "key", "left"))
     assert tasks_holding(joined, "value = -4") > 8
     assert tasks_holding(joined, "key IS NULL AND value IS NULL") > 8
@@ -91,14 +97,20 @@ def test_rank_equals_the_window_rank(spark):
     assert_same_rows(with_rank(rows, ["key"], "score", "rank"), rows.withColumn("rank", rank))
 
 
-def test_links_are_followed_to_any_depth_and_loops_end_nowhere(spark):
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request):
+    if request.param == "salted":
+        request.getfixturevalue("many_tasks")
+
+
+def test_links_are_followed_to_any_depth_and_loops_end_nowhere(spark, either_join):
     chain = [(n, n - 1 if n else None) for n in range(300)]
     looping = [(1000, 1000), (1001, 1002), (1002, 1003), (1003, 1001), (1004, 1003), (1005, 1000)]
     walks = follow_links(spark.createDataFrame(chain + looping, "node long, parent long"))
     assert_same_rows(walks, [(n, 0, n) for n, _ in chain] + [(n, None, None) for n, _ in looping])
 
 
-def test_components_of_a_shuffled_path_a_hub_and_odd_links(spark):
+def test_components_of_a_shuffled_path_a_hub_and_odd_links(spark, either_join):
     path = random.Random(1).sample(range(100), 100)
     hub = [(999, n) for n in range(500, 700)]
     odd = [(2000, 2000), (2001, None), (None, None), (3001, 3000), (3000, 3001), (3000, 3001)]

@@ -40,7 +40,11 @@ CASES = [
     for category, wordings in WORDINGS.items()
     for wording in wordings.split(", ")
 ] + [
-    ("There is a 6mm nodule. There is also a 5.6mm x 8.9mm mass.", "term", [("nodule", 15), ("mass", 53)]),
+    (
+        "There is a 6mm nodule. There is also a 5.6mm x 8.9mm mass.",
+        "term",
+        [("nodule", 15), ("mass", 53)],
+    ),
     ("A 6 mm cyst. A nodule", "size", []),
     ("A 6 mm cyst. A nodule", "term", []),
     ("A smaller nodule", "size", [("small", 2)]),

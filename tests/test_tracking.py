@@ -64,7 +64,11 @@ def test_planted_nodules_are_recovered_and_their_ids_last(spark):
     rng, reports, truth = random.Random(5), [], {}
     for patient in range(60):
         nodules = [
-            (rng.choice(["RUL", "RLL", "LUL"]), rng.choice(["solid", "part-solid"]), rng.uniform(3, 20))
+            (
+                rng.choice(["RUL", "RLL", "LUL"]),
+                rng.choice(["solid", "part-solid"]),
+                rng.uniform(3, 20),
+            )
             for _ in range(rng.randint(1, 4))
         ]
         for visit in range(5):
