@@ -2,7 +2,7 @@
 
 A report that states a Lung-RADS category is held to the Lung-RADS management table. Any other
 report with a measured lung nodule is held to the Fleischner Society's 2017 recommendations for
-incidental nodules (MacMahon et al., Radiology 284:228). The audit points reviewers to reports; it
+incidental nodules (MacMahon et al., Radiology 284:228). The audit points to reports to read; it
 cannot see clinical reasons for a deviation, such as a known cancer or years of stability.
 """
 

@@ -13,7 +13,7 @@ def literal(text: str) -> str:
 
 
 def identifier(name: str) -> str:
-    """A reference to a column, whatever characters its name holds."""
+    """A column name in quotes, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 

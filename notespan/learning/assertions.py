@@ -29,7 +29,7 @@ def predict_assertions(labels: DataFrame, reports: DataFrame) -> DataFrame:
     """Class every sentence that names a nodule as present, absent, uncertain or historical.
 
     The one-word negation check misses "A mass is not seen"; a model of words and word pairs does
-    not. The result has the sentences of current lung reports (``origin`` imp or rep) and, to judge
+    not. The result has the sentences of current lung reports (``origin`` imp or rep) and, to score
     the model by, the labelled sentences that it did not learn from (``origin`` held_out).
     """
     usable = labels.where(f"phrase_text IS NOT NULL AND {one_of('assertion_label', ASSERTIONS)}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from notespan.functions.sql import array, let, literal
 
-# Every fifth id is kept out of training, so that a model can be judged on rows it has not seen.
+# Every fifth id is kept out of training, so that a model can be scored on rows it has not seen.
 HELD_OUT_EVERY = 5
 
 HASHED_FEATURES = 1 << 13

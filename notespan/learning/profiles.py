@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,36 +19,30 @@ _MAX_STARTS = 20
 def cluster_profiles(reports: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
     """Each current lung report with its k-means cluster and its distance to that cluster's mean.
 
-    A report's point is ``ln(1 + matches)`` per category. Many reports share a point, so the
-    iterations run over the distinct points, weighted by their number of reports.
+    A report's point is ``ln(1 + matches)`` per category. There are fewer clusters only if there
+    are fewer distinct points.
     """
     axes = (f"ln(1 + {axis}) AS {axis}" for axis in _AXES)
     points = materialize(current_facts(reports, *SPAN_COUNTS).selectExpr("report_sid", *axes))
-    profiles = materialize(points.groupBy(*_AXES).count())
-    distinct = profiles.count()
-    if distinct < 2:
+    clusters = points.select(*_AXES).distinct().limit(clusters).count()
+    if clusters < 2:
         return points.selectExpr("report_sid", "0 AS cluster_no", "0D AS distance")
 
-    model = _fit(_with_vector(profiles), min(clusters, distinct), seed)
-    mean = array(f"sum({axis} * count) / sum(count)" for axis in _AXES)
-    means = model.summary.predictions.groupBy("cluster_no").agg(F.expr(f"{mean} AS mean"))
+    assigned = _assign(points, clusters, seed)
+    mean = array(f"avg({axis})" for axis in _AXES)
+    means = assigned.groupBy("cluster_no").agg(F.expr(f"{mean} AS mean"))
     squares = (f"pow({axis} - mean[{i}], 2)" for i, axis in enumerate(_AXES))
-    return (
-        model.transform(_with_vector(points))
-        .join(F.broadcast(means), "cluster_no")
-        .selectExpr("report_sid", "cluster_no", f"sqrt({' + '.join(squares)}) AS distance")
+    return assigned.join(F.broadcast(means), "cluster_no").selectExpr(
+        "report_sid", "cluster_no", f"sqrt({' + '.join(squares)}) AS distance"
     )
 
 
-def _fit(profiles: DataFrame, clusters: int, seed: int) -> KMeansModel:
+def _assign(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     """K-means can leave a cluster empty; it is then started again from other centres."""
-    kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster_no", maxIter=50, tol=0.01)
+    vectors = points.withColumn("features", array_to_vector(F.array(*_AXES)))
+    kmeans = KMeans(k=clusters, predictionCol="cluster_no", maxIter=30, tol=0.02)
     for start in range(seed, seed + _MAX_STARTS):
-        model = kmeans.setSeed(start).fit(profiles)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return model
+        summary = kmeans.setSeed(start).fit(vectors).summary
+        if sum(size > 0 for size in summary.clusterSizes) == clusters:
+            return summary.predictions
     raise RuntimeError(f"No division into {clusters} clusters was found in {_MAX_STARTS} starts.")
-
-
-def _with_vector(points: DataFrame) -> DataFrame:
-    return points.withColumn("features", array_to_vector(F.array(*_AXES)))

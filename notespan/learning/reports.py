@@ -1,4 +1,4 @@
-"""Models that read a whole report: what reviewers would say, and which category it deserves."""
+"""Models that read a whole report: what a chart review would say, and its likely category."""
 
 from __future__ import annotations
 
@@ -68,7 +68,7 @@ _TOKENS = Fact("tokens", _finding_tokens(), _GROUPS)
 def predict_review_labels(reports: DataFrame, reviews: DataFrame) -> DataFrame:
     """For every current lung report, the probability of each chart-review label.
 
-    ``truth`` is the reviewers' verdict, if any. Reports marked ``held_out`` are not learned from.
+    ``truth`` is the reviewed value, if any. Reports marked ``held_out`` are not learned from.
     """
     examples = materialize(
         with_hashed_tokens(current_facts(reports, _TOKENS))

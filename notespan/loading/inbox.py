@@ -19,7 +19,7 @@ def ingest(lines: DataFrame, findings: VersionedTable, quarantine: VersionedTabl
     Args:
         lines: line_id, file_name and payload, as `notespan.sources.inbox.read_spool` gives them.
     """
-    judged = with_verdict(lines)
-    quarantine.replace(judged.where("verdict != 'ok'").select(*lines.columns, "verdict"))
-    newest = latest(judged.where("verdict = 'ok'"), REPORT_KEY, ["line_id"])
+    checked = with_verdict(lines)
+    quarantine.replace(checked.where("verdict != 'ok'").select(*lines.columns, "verdict"))
+    newest = latest(checked.where("verdict = 'ok'"), REPORT_KEY, ["line_id"])
     findings.replace(extract_findings(parse_reports(newest)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from notespan.analytics import followup, guidelines, screening
 from notespan.sources.tables import read_reports, read_table
 
-# The day as of which follow-up is judged unless another is given.
+# The day as of which follow-up is assessed unless another is given.
 AS_OF = dt.date(2025, 1, 1)
 
 

@@ -82,8 +82,8 @@ def with_verdict(lines: DataFrame) -> DataFrame:
         ours: f"IF(verdict = 'ok', try_cast(members['{theirs}'] AS bigint), NULL)"
         for ours, theirs in zip(TABLE_COLUMNS.keys, SOURCE_COLUMNS.keys)
     }
-    judged = let("verdict", verdict, struct(verdict="verdict", **keys))
-    checked = let("members", let("parsed", wrapped, f"IF({is_single}, {members}, NULL)"), judged)
+    result = let("verdict", verdict, struct(verdict="verdict", **keys))
+    checked = let("members", let("parsed", wrapped, f"IF({is_single}, {members}, NULL)"), result)
     return with_computed(lines, {"checked": checked}).select(*lines.columns, "checked.*")
 
 

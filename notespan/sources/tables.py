@@ -29,10 +29,8 @@ SCHEMAS = {
         label_name string, regex_text string""",
 }
 
-# Stored bytes of text that are worth a task of their own, and from which a core's share of the
-# files can be trusted to hold a row group.
+# The stored bytes of text that are worth a task of their own.
 _BYTES_PER_TASK = 128 << 10
-_BYTES_PER_ROW_GROUP = 16 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,14 +49,16 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal a small table out to the cores, which its few row groups would leave idle.
+    """Deal a Parquet table out to the cores if it has too few row groups to keep them busy.
 
-    Searching text costs far more than reading it. A large table splits well by itself and is
+    Searching text costs far more than moving it. A large table splits well by itself and is
     returned as it is, without a shuffle.
     """
-    size, cores = estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_PER_TASK)
-    return table.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_ROW_GROUP else table
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks, files = min(cores, estimated_bytes(table) // _BYTES_PER_TASK), file_count(table)
+    if files >= tasks or files * _row_groups_of_first_file(table) >= tasks:
+        return table
+    return table.repartition(tasks)
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -69,3 +69,12 @@ def estimated_bytes(table: DataFrame) -> int:
 def file_count(table: DataFrame) -> int:
     """The number of files that hold a table, without fetching their names from the JVM."""
     return len(table._jdf.inputFiles())
+
+
+def _row_groups_of_first_file(table: DataFrame) -> int:
+    spark = table.sparkSession
+    java = spark._jvm
+    path = java.org.apache.hadoop.fs.Path(java.java.net.URI(table._jdf.inputFiles()[0]))
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    footer = java.org.apache.parquet.hadoop.ParquetFileReader.readFooter(settings, path)
+    return footer.getBlocks().size()

@@ -145,8 +145,10 @@ def is_noise(statement: str) -> bool:
 @cache
 def candidates(category: str, text: str | None) -> list[Span]:
     """A phrase category's matches before the negation check."""
-    partners = [PATTERNS["term"], PATTERNS["size"]] if category in ("size", "term") else []
-    return in_phrases(PATTERNS[category], text, partners)
+    size_and_term = [PATTERNS["term"], PATTERNS["size"]]
+    # Every location holds "lobe"; asking for it first only saves time.
+    partners = {"size": size_and_term, "term": size_and_term, "loc": ["lobe"]}
+    return in_phrases(PATTERNS[category], text, partners.get(category, []))
 
 
 @cache

@@ -72,7 +72,7 @@ def tables(request) -> Tables:
 
 @pytest.fixture(scope="session")
 def large() -> Tables:
-    """Realistic tables with enough labels to judge a model by."""
+    """Realistic tables with enough labels to score a model by."""
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

@@ -1,4 +1,4 @@
-"""The entry point: its columns, its two modes, its flags, and custom groups."""
+"""The entry point: columns, modes, flags and custom groups. All texts are made up."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Hand-worked examples of the row-level SQL functions."""
+"""Hand-worked examples of the row-level SQL functions. All texts are made up."""
 
 from __future__ import annotations
 

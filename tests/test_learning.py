@@ -1,4 +1,7 @@
-"""The models: which rows they score, how good they are, and what they may not learn from."""
+"""The models: which rows they score, how good they are, and what they may not learn from.
+
+The texts that these tests build are made up.
+"""
 
 from __future__ import annotations
 
@@ -75,10 +78,10 @@ def test_suggested_category_beats_the_commonest_answer(spark, model_tables):
     training = Counter(truth for _, truth, held_out, _ in rows if truth and not held_out)
     if gain := required(training.total(), {300: 0.05, 3000: 0.15}):
         commonest = training.most_common(1)[0][0]
-        judged = [
+        scored = [
             (truth, predicted) for _, truth, held_out, predicted in rows if truth and held_out
         ]
-        assert np.mean([(t == p) - (t == commonest) for t, p in judged]) >= gain
+        assert np.mean([(t == p) - (t == commonest) for t, p in scored]) >= gain
 
 
 def test_cancer_risk_starts_at_the_first_nodule_and_ranks_well(spark, model_tables):

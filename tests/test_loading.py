@@ -1,4 +1,4 @@
-"""The loading jobs under stops, reruns and bad input."""
+"""The loading jobs under stops, reruns and bad input. All texts are made up."""
 
 from __future__ import annotations
 
@@ -20,8 +20,8 @@ from tests.support import assert_same_rows, day, frame, report, tuples_of
 
 def test_each_line_gets_its_verdict(spark):
     rows = [{"line_id": n, "file_name": "f", "payload": line} for n, (line, _) in enumerate(LINES)]
-    judged = with_verdict(frame(spark, rows, "report_inbox")).select("payload", "verdict")
-    assert_same_rows(judged, LINES)
+    checked = with_verdict(frame(spark, rows, "report_inbox")).select("payload", "verdict")
+    assert_same_rows(checked, LINES)
 
 
 def test_a_rerun_of_the_inbox_replaces_findings_and_quarantine(spark, awkward, tmp_path):

@@ -1,8 +1,13 @@
-"""The locator against Python's ``re``, on generated text and on text built to be slow."""
+"""The locator against Python's ``re``, on generated text and on text built to be slow.
+
+The texts that these tests build are made up.
+"""
 
 from __future__ import annotations
 
+import random
 import re
+import subprocess
 import sys
 import time
 
@@ -11,6 +16,7 @@ import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from notespan.functions.clinical import CLINICAL_CATEGORIES
 from notespan.functions.locate import PLAIN_TEXT, locator
@@ -83,12 +89,12 @@ def test_any_pattern_means_what_it_means_in_python(batch, whole_note):
         assert found == {p: list(expected_spans(p, text, whole_note)) for p in UNUSUAL_PATTERNS}
 
 
-@settings(max_examples=2000, deadline=None, database=None)
-@given(st.lists(st.sampled_from(["lobe", "a", "1", " ", "-", ".", "mm", "x", "axial", "\n", "é"])))
-def test_the_shortcuts_for_sizes_and_locations_equal_the_plain_patterns(fragments):
-    text = "".join(fragments)
-    (found,) = locate([SIZE, LOCATION], [text])
-    assert found == {name: list(expected_spans(rules.PATTERNS[name], text)) for name in found}
+def test_the_shortcuts_for_sizes_and_locations_equal_the_plain_patterns():
+    rng = random.Random(2)
+    fragments = ["lobe", "a", "1", " ", "-", ".", "mm", "x", "axial", "\n", "é"]
+    batch = ["".join(rng.choices(fragments, k=rng.randrange(20))) for _ in range(20_000)]
+    for text, found in zip(batch, locate([SIZE, LOCATION], batch), strict=True):
+        assert found == {name: list(expected_spans(rules.PATTERNS[name], text)) for name in found}
 
 
 def test_plain_text_has_no_character_that_python_classes_differently():
@@ -105,6 +111,18 @@ def test_ordinary_text_never_needs_the_slow_engine(monkeypatch):
     assert all(found[category.name] for category in CATEGORIES)
 
 
+def test_the_locator_runs_where_the_package_is_not_installed(tmp_path):
+    worker = """
+import pickle, sys, pyarrow
+sys.modules["notespan"] = None
+locate = pickle.load(sys.stdin.buffer)
+print(locate(pyarrow.array(["é new"]))[0]["prog"][0]["match_text"])
+"""
+    shipped = cloudpickle.dumps(locator(CATEGORIES).func)
+    output = subprocess.check_output([sys.executable, "-c", worker], input=shipped, cwd=tmp_path)
+    assert output.strip() == b"new"
+
+
 def test_a_sliced_batch_gives_the_same_spans():
     batch = pa.array(["New. 5 mm mass", None, "é new lobe", "No new"], pa.large_string())
     find = locator(CATEGORIES).func

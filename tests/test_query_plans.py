@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from notespan import Mode, extract_findings, extract_long
 from notespan.analytics import cohorts, followup, nodules, quality, rads
 from notespan.sources import tables
 from notespan.sources.tables import read_table
+from tests.support import arrow_table, report
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +76,13 @@ def test_a_small_lookup_table_costs_no_further_shuffle(spark, sample, reports):
     assert len(details(features, "Exchange")) == 1
 
 
-def test_only_a_small_table_is_dealt_out_to_the_cores(reports, monkeypatch):
+def test_only_a_table_with_too_few_row_groups_is_dealt_out(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "estimated_bytes", lambda _: 100 << 40)
-    assert tables.spread(reports) is reports
+    cores = spark.sparkContext.defaultParallelism
+    rows = arrow_table("rad_reports", [report(sid) for sid in range(cores)])
+    for rows_per_group in (1, cores):
+        folder = tmp_path / f"{rows_per_group} per group"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(rows, folder / "rad_reports.parquet", row_group_size=rows_per_group)
+        shuffles = details(tables.read_reports(spark, str(folder)), "Exchange")
+        assert bool(shuffles) == (rows_per_group > 1)
