@@ -38,6 +38,7 @@ from notespan.vocabulary import (
     SIZE,
     TERM,
     Category,
+    Group,
     categories_of,
 )
 
@@ -96,7 +97,7 @@ def negation_counts(reports: DataFrame) -> DataFrame:
     """Matches before the negation check, by category, text and negating word (or ``none``)."""
     group_of = {c: group for group in GROUPS for c in group.categories if not c.whole_note}
     matches = one_row_per_span(
-        with_located(reports, list(group_of)),
+        with_located(reports, list(group_of), gated=GROUPS),
         list(group_of),
         keep=(),
         lists=lambda note, category: rules.gated_spans(located(note), category, group_of[category]),
@@ -113,25 +114,27 @@ def distant_negations(reports: DataFrame, reach: int = 5) -> DataFrame:
     """
     groups = [DESCRIPTOR_GROUP, PROGRESSION_GROUP]
     before = "substr(element_at(phrases, hit.phrase_no), 1, hit.phrase_pos)"
-    tokens = all_matches(before, r"\S+")
+
+    def in_context(group: Group) -> str:
+        match = struct(
+            category=literal(group.lead.name),
+            match_text="hit.match_text",
+            begin_pos="hit.begin_pos",
+            lead_in=before,
+        )
+        counted = rules.counted_spans(located("note"), group.lead, group)
+        return f"transform({counted}, hit -> {match})"
+
+    tokens = all_matches("lead_in", r"\S+")
     nearest = f"transform(slice(reverse({tokens}), 1, {reach}), t -> {without_punctuation('t')})"
-    lists = ", ".join(
-        f"""transform({rules.counted_spans(located("note"), group.lead, group)}, hit -> {
-            struct(
-                category=literal(group.lead.name),
-                match_text="hit.match_text",
-                begin_pos="hit.begin_pos",
-                tokens=nearest,
-            )
-        })"""
-        for group in groups
-    )
-    decisive = f"transform(tokens, t -> {holds('t', whole_words(*NEGATORS, *_TURNS))})"
     matches = (
         with_located(notes(reports), categories_of(groups), _NOTE)
         .withColumn("phrases", F.expr(phrases("text")))
-        .selectExpr(*ROW_IDS, "note_type", f"inline(concat({lists}))")
+        .selectExpr(*ROW_IDS, "note_type", f"inline(concat({', '.join(map(in_context, groups))}))")
+        .where(rules.negates("lead_in"))
+        .withColumn("tokens", F.expr(nearest))
     )
+    decisive = f"transform(tokens, t -> {holds('t', whole_words(*NEGATORS, *_TURNS))})"
     token = "get(tokens, distance - 1)"
     return (
         with_computed(matches, {"distance": f"int(array_position({decisive}, true))"})
@@ -147,7 +150,7 @@ def mode_differences(reports: DataFrame) -> DataFrame:
     kept = (f"{spans(n, c)} AS coded_{n}_{c.name}" for n in NOTE_TYPES for c in CATEGORIES)
     both = with_spans(coded.selectExpr(*TEXTS.values(), *kept), GROUPS)
 
-    def comparison(category: Category, group) -> str:
+    def comparison(category: Category, group: Group) -> str:
         pairs = [
             (f"coded_{note}_{category.name}", dependent_spans(note, category, group))
             for note in NOTE_TYPES

@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from notespan.vocabulary import PHRASE_END, Category
+from notespan.vocabulary import PHRASE_END, Category, Group
 
 # This module's code travels with the UDF, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,20 +70,26 @@ class _Pieces(NamedTuple):
     begin: np.ndarray
 
 
-def locator(categories: Sequence[Category], *, first_copy: bool = False):
+def locator(
+    categories: Sequence[Category], gated: Sequence[Group] = (), *, first_copy: bool = False
+):
     """A UDF for every non-empty match in a text, before any gate, negation or noise rule.
 
     It returns a struct with one array of `SPAN_TYPE` per category, in text order and never null.
     ``begin_pos`` and ``end_pos`` are 0-based, end-exclusive code point offsets in the text.
     ``phrase_no`` counts from 1, and ``phrase_pos`` is the offset within the phrase.
     ``token_before`` is the phrase's last white-space-separated token before the match, if any, and
-    ``char_after`` its next character. For a whole-note category the text is a single phrase.
+    ``char_after`` its next character. For a whole-note category the text is a single phrase, and
+    those two are null.
 
     Args:
+        gated: Groups whose gate will be applied to the result. Phrases that are sure to fail it
+            are skipped.
         first_copy: Place a phrase where its wording first occurs in the text, and take the token
             from before the first copy of the matched text in the phrase, even inside a word.
     """
     searches = {category.name: _search_for(category) for category in categories}
+    partners = {c.name: [other.name for other in g.gate] for g in gated for c in g.gate}
 
     def locate(texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string()).fill_null("")
@@ -93,10 +99,15 @@ def locator(categories: Sequence[Category], *, first_copy: bool = False):
             # Reports are full of stock sentences, so each wording is searched once per batch.
             wordings = phrases.text.dictionary_encode()
             plain = _holds(wordings.dictionary, PLAIN_TEXT)
-            for name, search in searches.items():
-                if search.whole_note == whole_note:
-                    matches = _matches(wordings.dictionary, plain, search, first_copy)
-                    spans[name] = _per_text(matches.take(wordings.indices), phrases, len(texts))
+            may_match = {
+                name: _may_match(wordings.dictionary, plain, search)
+                for name, search in searches.items()
+                if search.whole_note == whole_note
+            }
+            for name in may_match:
+                wanted = np.all([may_match[other] for other in partners.get(name, [name])], axis=0)
+                matches = _matches(wordings.dictionary, wanted, plain, searches[name], first_copy)
+                spans[name] = _per_text(matches.take(wordings.indices), phrases, len(texts))
         return pa.StructArray.from_arrays([spans[name] for name in searches], list(searches))
 
     result = T.StructType([T.StructField(name, T.ArrayType(SPAN_TYPE)) for name in searches])
@@ -133,25 +144,29 @@ def _phrases(texts: pa.Array, first_copy: bool) -> _Pieces:
     return phrases._replace(begin=np.fromiter(firsts, np.int64))
 
 
-def _matches(phrases: pa.Array, plain: np.ndarray, search: _Search, first_copy: bool) -> pa.Array:
+def _may_match(phrases: pa.Array, plain: np.ndarray, search: _Search) -> np.ndarray:
+    return _holds(phrases, f"(?i){search.fast}") | ~plain if search.fast else np.ones_like(plain)
+
+
+def _matches(
+    phrases: pa.Array, wanted: np.ndarray, plain: np.ndarray, search: _Search, first_copy: bool
+) -> pa.ListArray:
     """Per phrase, a list of each match's text, position, token before and character after."""
-    if search.fast:
-        searched = np.flatnonzero(_holds(phrases, f"(?i){search.fast}") | ~plain)
-        texts, fast = phrases.take(searched), plain[searched]
-        if search.veto:
-            fast &= ~_holds(texts, f"(?ims){search.veto}")
-    else:
-        searched, texts, fast = np.arange(len(phrases)), phrases, np.zeros_like(plain)
+    texts, fast = phrases.filter(wanted), plain[wanted] & bool(search.fast)
+    if search.fast and search.veto:
+        fast &= ~_holds(texts, f"(?ims){search.veto}")
     found = _cut(texts, fast, search)
 
-    own = _objects(texts)[found.source]
-    starts = map(str.find, own, _objects(found.text)) if first_copy else found.begin.tolist()
-    ends = (found.begin + pc.utf8_length(found.text).to_numpy()).tolist()
-    before = [(phrase[:start].rsplit(None, 1) or [None])[-1] for phrase, start in zip(own, starts)]
-    after = [phrase[end : end + 1] for phrase, end in zip(own, ends)]
+    before = after = [None] * len(found.text)
+    if not search.whole_note:
+        own = _objects(texts)[found.source]
+        starts = map(str.find, own, _objects(found.text)) if first_copy else found.begin.tolist()
+        ends = (found.begin + pc.utf8_length(found.text).to_numpy()).tolist()
+        before = [(text[:start].rsplit(None, 1) or [None])[-1] for text, start in zip(own, starts)]
+        after = [text[end : end + 1] for text, end in zip(own, ends)]
     fields = [found.text, found.begin, pa.array(before, pa.string()), pa.array(after, pa.string())]
     matches = pa.StructArray.from_arrays(fields, ["text", "position", "before", "after"])
-    return _grouped(matches, searched[found.source], len(phrases))
+    return _grouped(matches, np.flatnonzero(wanted)[found.source], len(phrases))
 
 
 def _per_text(per_phrase: pa.ListArray, phrases: _Pieces, texts: int) -> pa.ListArray:

@@ -62,8 +62,8 @@ def presence_flag(imp_spans: str, rep_spans: str, group: Group) -> str:
 def _gate(located: str, category: Category, group: Group) -> list[str]:
     return [
         f"array_contains({located}.{identifier(partner.name)}.phrase_no, span.phrase_no)"
-        for partner in group.categories
-        if partner != category and not partner.whole_note and not category.whole_note
+        for partner in group.gate
+        if partner != category and category in group.gate
     ]
 
 

@@ -81,7 +81,9 @@ def current_facts(
 def select_facts(reports: DataFrame, *facts: Fact, keep: tuple[str, ...]) -> DataFrame:
     """The ``keep`` expressions and the facts of every row, from one pass over each text."""
     groups = and_required(group for fact in facts for group in fact.groups)
-    wanted = dict.fromkeys([*categories_of(groups), *(c for fact in facts for c in fact.raw)])
-    rows = with_located(reports, list(wanted)) if wanted else reports
+    raw = [category for fact in facts for category in fact.raw]
+    searched = list(dict.fromkeys([*categories_of(groups), *raw]))
+    gated = [group for group in groups if set(group.gate).isdisjoint(raw)]
+    rows = with_located(reports, searched, gated=gated) if searched else reports
     rows = with_counted(rows, groups) if groups else rows
     return rows.selectExpr(*keep, *(f"{fact.sql} AS {fact.name}" for fact in facts))

@@ -52,13 +52,14 @@ def with_located(
     categories: Sequence[Category],
     texts: Mapping[str, str] = TEXTS,
     *,
+    gated: Sequence[Group] = (),
     first_copy: bool = False,
 ) -> DataFrame:
-    """Add the raw matches of all categories, found in one pass over each text."""
+    """Add the raw matches of all categories, found in one pass over each text; see `locator`."""
     names = [category.name.lower() for category in categories]
     if repeated := sorted({name for name in names if names.count(name) > 1}):
         raise ValueError(f"Category names must be unique: {', '.join(repeated)}")
-    locate = locator(categories, first_copy=first_copy)
+    locate = locator(categories, gated, first_copy=first_copy)
     return reports.withColumns({located(n): locate(identifier(text)) for n, text in texts.items()})
 
 
@@ -69,8 +70,8 @@ def with_spans(
     *,
     first_copy: bool = False,
 ) -> DataFrame:
-    """Add the raw matches and the spans that count. `Group.requires` is not applied here."""
-    found = with_located(reports, categories_of(groups), texts, first_copy=first_copy)
+    """Add the spans that count, per text and category. `Group.requires` is not applied here."""
+    found = with_located(reports, categories_of(groups), texts, gated=groups, first_copy=first_copy)
     return with_counted(found, groups)
 
 

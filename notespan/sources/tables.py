@@ -32,6 +32,9 @@ SCHEMAS = {
 # The stored bytes of text that are worth a task of their own.
 _BYTES_PER_TASK = 128 << 10
 
+# By default Spark cuts no file into pieces smaller than this.
+_MIN_SPLIT_BYTES = 4 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies, be it one file or a folder of files."""
@@ -49,16 +52,17 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal a Parquet table out to the cores if it has too few row groups to keep them busy.
+    """Deal a Parquet table out to the cores if it splits into too few tasks to keep them busy.
 
     Searching text costs far more than moving it. A large table splits well by itself and is
     returned as it is, without a shuffle.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    tasks, files = min(cores, estimated_bytes(table) // _BYTES_PER_TASK), file_count(table)
-    if files >= tasks or files * _row_groups_of_first_file(table) >= tasks:
+    size, files = estimated_bytes(table), file_count(table)
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    if files >= tasks:
         return table
-    return table.repartition(tasks)
+    splits = min(size // _MIN_SPLIT_BYTES, files * _row_groups_of_first_file(table))
+    return table if splits >= tasks else table.repartition(tasks)
 
 
 def estimated_bytes(table: DataFrame) -> int:

@@ -62,6 +62,11 @@ class Group:
         """The category that decides the flag."""
         return self.categories[0]
 
+    @property
+    def gate(self) -> list[Category]:
+        """The categories that have to share a phrase."""
+        return [category for category in self.categories if not category.whole_note]
+
 
 def flag_values(code: str) -> tuple[str, str, str]:
     """The usual flag values for a code: ``S`` gives ``IS``, ``RS`` and ``IS_RS``."""

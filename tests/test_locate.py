@@ -63,6 +63,7 @@ def expected_spans(pattern, text, whole_note=False, first_copy=False):
         shift = text.find(s.phrase.text) - s.phrase.begin if first_copy else 0
         tokens = s.phrase.text[: s.phrase.text.find(s.text) if first_copy else at].split()
         context = tokens[-1] if tokens else None, s.phrase.text[at + len(s.text) :][:1]
+        context = (None, None) if whole_note else context
         yield s.text, s.begin + shift, s.end + shift, s.phrase.no, at, *context
 
 
