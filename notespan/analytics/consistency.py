@@ -63,9 +63,10 @@ def amended_findings(reports: DataFrame) -> DataFrame:
 
 
 def location_conflicts(reports: DataFrame) -> DataFrame:
-    """Nodules that the impression seems to put in the wrong lobe or on the wrong side.
+    """Nodules that the impression puts in a lobe which the body never names.
 
-    The body never names the impression's lobe, but measures a nodule of just that size in another.
+    If the body measures a nodule of just that size elsewhere, the lobe or even the side was likely
+    misdictated, and ``body_lobe`` says where. Otherwise it is null and the body lacks the finding.
     """
     body_lobes = Fact("body_lobes", all_named_lobes(located("rep")), raw=CLINICAL_CATEGORIES)
     same_size = """filter(mentions, other ->
@@ -81,6 +82,5 @@ def location_conflicts(reports: DataFrame) -> DataFrame:
     return (
         current_facts(reports, LUNG_MENTIONS, body_lobes)
         .selectExpr("report_sid", "radiologist_id", f"inline({conflicts})")
-        .where("body_lobe IS NOT NULL")
         .withColumn("other_side", F.expr("left(impression_lobe, 1) != left(body_lobe, 1)"))
     )

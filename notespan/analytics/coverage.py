@@ -17,6 +17,7 @@ from notespan.functions.text import phrases, without_punctuation, wording
 from notespan.operators.current import Fact, current_facts
 from notespan.operators.ranking import with_rank
 from notespan.operators.spans import (
+    NOTE_TEXT,
     dependent_spans,
     located,
     notes,
@@ -170,7 +171,7 @@ def stock_phrases(reports: DataFrame, min_share: float = 0.002) -> DataFrame:
     ``min_share``, so no wording under half that share is returned.
     """
     tracked, returned = math.ceil(12 / min_share), math.ceil(2 / min_share)
-    found = with_located(notes(reports, keep=()), [TERM], {"note": "text"})
+    found = with_located(notes(reports, keep=()), [TERM], NOTE_TEXT)
     numbers = f"array_distinct({located('note')}.term.phrase_no)"
     naming = let("phrases", phrases("text"), f"transform({numbers}, n -> element_at(phrases, n))")
     return (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from notespan.columns import NOTE_TYPES, TEXTS
 from notespan.functions import advice, clinical, matching, nodules, rads
 from notespan.functions.sql import let, literal, struct
@@ -81,7 +83,7 @@ def _recommended_tasks(note: str) -> str:
     return advice.beside(spans(note, TASK), spans(note, RECOMMENDATION))
 
 
-def both_notes(per_note) -> str:
+def both_notes(per_note: Callable[[str], str]) -> str:
     """An expression for the impression and one for the report, as an argument list."""
     return ", ".join(map(per_note, NOTE_TYPES))
 

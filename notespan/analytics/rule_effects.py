@@ -18,6 +18,7 @@ from notespan.operators.extraction import (
 )
 from notespan.operators.ranking import with_share
 from notespan.operators.spans import (
+    NOTE_TEXT,
     dependent_spans,
     located,
     notes,
@@ -45,13 +46,10 @@ from notespan.vocabulary import (
 # Words that end the reach of a negation.
 _TURNS = ("but", "however")
 
-# The single text of the rows that `notes` returns.
-_NOTE = {"note": "text"}
-
 
 def term_negations(reports: DataFrame) -> DataFrame:
     """Every nodule term, measured or not, with the word before it and whether that negates it."""
-    found = with_located(notes(reports), [TERM], _NOTE)
+    found = with_located(notes(reports), [TERM], NOTE_TEXT)
     return found.selectExpr(*ROW_IDS, "note_type", f"inline({located('note')}.term)").selectExpr(
         *ROW_IDS,
         "note_type",
@@ -71,7 +69,7 @@ def gate_outcomes(reports: DataFrame) -> DataFrame:
     within their row, so only totals are shuffled.
     """
     categories = [SIZE, TERM, Category("any_size", SIZE.pattern)]
-    found = with_located(notes(reports), categories, _NOTE)
+    found = with_located(notes(reports), categories, NOTE_TEXT)
     size, term, any_size = (f"{located('note')}.{c.name}.phrase_no" for c in categories)
     totals = found.groupBy("note_type").agg(
         F.expr(f"sum(size({phrases('text')})) AS total"),
@@ -128,7 +126,7 @@ def distant_negations(reports: DataFrame, reach: int = 5) -> DataFrame:
     tokens = all_matches("lead_in", r"\S+")
     nearest = f"transform(slice(reverse({tokens}), 1, {reach}), t -> {without_punctuation('t')})"
     matches = (
-        with_located(notes(reports), categories_of(groups), _NOTE)
+        with_located(notes(reports), categories_of(groups), NOTE_TEXT)
         .withColumn("phrases", F.expr(phrases("text")))
         .selectExpr(*ROW_IDS, "note_type", f"inline(concat({', '.join(map(in_context, groups))}))")
         .where(rules.negates("lead_in"))

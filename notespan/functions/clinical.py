@@ -13,13 +13,17 @@ from collections.abc import Sequence
 from notespan.functions.sql import array, first_case, literal
 from notespan.vocabulary import Category
 
+_RIGHT, _LEFT = "(right|rt)", "(left|lt)"
+_UPPER, _LOWER = "(upper|ap(ex|ical))", r"(lower|(lung\s+)?bas(e|al|ilar))"
+_ON_THE = r"(\W*lobe)?\s+(on|of)\s+the\s+"
+
 # Lobes and textures by their wording, the first that applies deciding.
 _LOBES = (
-    Category("RUL", r"\b(rul\b|(right|rt)\W*(upper|ap(ex|ical)))"),
+    Category("RUL", rf"\b(rul\b|{_RIGHT}\W*{_UPPER}|{_UPPER}{_ON_THE}right)"),
     Category("RML", r"\b(rml\b|middle\W*lobe)"),
-    Category("RLL", r"\b(rll\b|(right|rt)\W*(lower|(lung\s+)?bas(e|al|ilar)))"),
-    Category("LUL", r"\b(lul\b|lingula|(left|lt)\W*(upper|ap(ex|ical)))"),
-    Category("LLL", r"\b(lll\b|(left|lt)\W*(lower|(lung\s+)?bas(e|al|ilar)))"),
+    Category("RLL", rf"\b(rll\b|{_RIGHT}\W*{_LOWER}|{_LOWER}{_ON_THE}right)"),
+    Category("LUL", rf"\b(lul\b|{_LEFT}\W*{_UPPER}|{_UPPER}{_ON_THE}left|lingula)"),
+    Category("LLL", rf"\b(lll\b|{_LEFT}\W*{_LOWER}|{_LOWER}{_ON_THE}left)"),
 )
 _TEXTURES = (
     Category("subsolid", r"(part(ly)?|sub|semi)\W*solid"),

@@ -46,13 +46,27 @@ PLAIN_TEXT = r"^[\t\n\r -~\pP\pS]*$"
 # Syntax that both engines accept but read differently.
 _AMBIGUOUS = re.compile(r"\$|\\B|\{,|\[:\^?[a-z]+:\]")
 
-# A negative look-around. Escapes and classes come first, to be passed over.
-_PART = r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]"
-_VETO = re.compile(rf"{_PART}|\(\?<?!((?:{_PART}|[^()[\\]|\([^()[\\]*\))+)\)(?![*+?{{])")
+# Finds the negative look-arounds in a pattern, with each one's body as group 1.
+_ESCAPE_OR_CLASS = r"\\. | \[ \^? \]? (?: \\. | [^\]\\] )* \]"
+_VETO = re.compile(
+    rf"""
+    {_ESCAPE_OR_CLASS}          # passed over, as its parentheses open no group
+    | \( \? <? !
+        ( (?: {_ESCAPE_OR_CLASS} | [^()[\\] | \( [^()[\\]* \) )+ )
+      \) (?! [*+?{{] )          # not if it is repeated
+    """,
+    re.VERBOSE,
+)
 
 
 class _Search(NamedTuple):
-    """A search for ``re``, and a pattern for Arrow that equals it on text without ``veto``."""
+    """One category's search, for both engines.
+
+    Attributes:
+        exact: The pattern for ``re``.
+        fast: The pattern for Arrow, if there is one. It is right on plain text without ``veto``.
+        barred: Finds the stretches of a text in which no match may start.
+    """
 
     exact: re.Pattern
     fast: str | None
@@ -170,6 +184,7 @@ def _matches(
 
 
 def _per_text(per_phrase: pa.ListArray, phrases: _Pieces, texts: int) -> pa.ListArray:
+    """Regroup the matches of phrases by text, with offsets in the text."""
     text, position, before, after = per_phrase.flatten().flatten()
     phrase = per_phrase.value_parent_indices().to_numpy()
     begin = phrases.begin[phrase] + position.to_numpy()
@@ -199,6 +214,7 @@ def _cut(texts: pa.Array, fast: np.ndarray, search: _Search, gaps: bool = False)
 
 
 def _cut_one(text: str, search: _Search) -> list[str]:
+    """One text as gaps and matches in turn, by ``re``."""
     lines = search.barred.finditer(text) if search.barred else ()
     barred = {position for line in lines for position in range(*line.span())}
     edges, matches = [0], search.exact.finditer(text)

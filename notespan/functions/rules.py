@@ -6,7 +6,7 @@
 from __future__ import annotations
 
 from notespan.functions.regex import first_match, holds, whole_words
-from notespan.functions.sql import all_of, first_case, identifier, literal
+from notespan.functions.sql import all_of, first_case, identifier, let, literal
 from notespan.functions.text import without_punctuation
 from notespan.vocabulary import NEGATORS, PUNCTUATION, Category, Group
 
@@ -34,17 +34,24 @@ def is_noise(match_text: str, category: Category) -> str:
 
 def gated_spans(located: str, category: Category, group: Group) -> str:
     """The category's spans in phrases where its whole group matches, negated ones included."""
-    return _spans_where(located, category, _gate(located, category, group))
+    own = f"{located}.{identifier(category.name)}"
+    if category not in group.gate or len(group.gate) == 1:
+        return own
+    # The locator skips most failing phrases, so listing the rest stays cheap in a very long text.
+    lacking_a_partner = ", ".join(
+        f"array_except({own}.phrase_no, {located}.{identifier(partner.name)}.phrase_no)"
+        for partner in group.gate
+        if partner != category
+    )
+    passing = f"filter({own}, span -> NOT array_contains(failing, span.phrase_no))"
+    return f"IF(size({own}) = 0, {own}, {let('failing', f'concat({lacking_a_partner})', passing)})"
 
 
 def counted_spans(located: str, category: Category, group: Group) -> str:
     """The category's spans that pass its group's gate and are neither negated nor noise."""
-    tests = _gate(located, category, group)
-    if not category.whole_note:
-        tests.append(f"NOT {negates('span.token_before')}")
-    if category.noise:
-        tests.append(f"NOT {is_noise('span.match_text', category)}")
-    return _spans_where(located, category, tests)
+    negated = "false" if category.whole_note else negates("span.token_before")
+    dropped = f"{negated} OR {is_noise('span.match_text', category)}"
+    return f"filter({gated_spans(located, category, group)}, span -> NOT ({dropped}))"
 
 
 def offset_pairs(spans: str) -> str:
@@ -57,16 +64,3 @@ def presence_flag(imp_spans: str, rep_spans: str, group: Group) -> str:
     in_imp, in_rep = f"size({imp_spans}) > 0", f"size({rep_spans}) > 0"
     imp_only, rep_only, both = map(literal, group.flag_values)
     return first_case([(f"{in_imp} AND {in_rep}", both), (in_imp, imp_only), (in_rep, rep_only)])
-
-
-def _gate(located: str, category: Category, group: Group) -> list[str]:
-    return [
-        f"array_contains({located}.{identifier(partner.name)}.phrase_no, span.phrase_no)"
-        for partner in group.gate
-        if partner != category and category in group.gate
-    ]
-
-
-def _spans_where(located: str, category: Category, tests: list[str]) -> str:
-    spans = f"{located}.{identifier(category.name)}"
-    return f"filter({spans}, span -> {all_of(tests)})" if tests else spans

@@ -33,7 +33,9 @@ from notespan.vocabulary import (
 
 CODED_CLASSES = ("1", "2", "3", "4A", "4B", "4X")
 
+# "Lung-RADS" in any spelling, or the word "LR" before a digit.
 _NAMES_A_SCORE = r"l(ung\W*rad|(?<!\wl)r\s*\d)"
+
 _GROUPS = (*(group for group in GROUPS if group != RADS_GROUP), MENTION_GROUP)
 
 

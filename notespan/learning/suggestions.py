@@ -16,6 +16,9 @@ from notespan.vocabulary import CATEGORIES
 
 _MAX_WORDS = 3
 
+# A score that rests on this many frames is halved; with many more it counts almost in full.
+_HALF_TRUST_FRAMES = 8
+
 
 def suggest_vocabulary(
     reports: DataFrame, per_category: int = 25, min_frames: int = 2
@@ -53,6 +56,7 @@ def suggest_vocabulary(
         .agg(F.expr("sum(count) AS sentence_count"), F.expr(f"{evidence} AS evidence"))
         .selectExpr("wording", "sentence_count", "inline(evidence)")
         .where(f"shared_frames >= {min_frames}")
+        .withColumn("score", F.expr(f"score / (1 + {_HALF_TRUST_FRAMES} / shared_frames)"))
     )
     best = top_per_group(
         candidates, ["category"], [F.desc(F.round("score", 9)), "wording"], per_category, "rank"

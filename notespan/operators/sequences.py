@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -66,5 +66,5 @@ def _in_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return rows.repartitionByRange(*keys, *order).withColumn("_run", F.spark_partition_id())
 
 
-def _is_last(window) -> Column:
+def _is_last(window: WindowSpec) -> Column:
     return F.lead(F.lit(False), 1, True).over(window)

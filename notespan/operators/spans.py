@@ -17,6 +17,9 @@ from notespan.functions.sql import any_of, array, identifier, literal, struct
 from notespan.functions.text import phrases
 from notespan.vocabulary import PHRASE_END, Category, Group, categories_of
 
+# The single text of the rows that `notes` returns, as the ``texts`` of `with_located`.
+NOTE_TEXT = {"note": "text"}
+
 
 def located(note_type: str) -> str:
     """The column in which `with_located` puts a text's raw matches."""
@@ -60,7 +63,12 @@ def with_located(
     if repeated := sorted({name for name in names if names.count(name) > 1}):
         raise ValueError(f"Category names must be unique: {', '.join(repeated)}")
     locate = locator(categories, gated, first_copy=first_copy)
-    return reports.withColumns({located(n): locate(identifier(text)) for n, text in texts.items()})
+    return reports.withColumns(
+        {
+            located(note): locate(F.expr(f"make_valid_utf8({identifier(text)})"))
+            for note, text in texts.items()
+        }
+    )
 
 
 def with_spans(
@@ -147,12 +155,11 @@ def notes(reports: DataFrame, keep: Sequence[str] = ROW_IDS) -> DataFrame:
 
 def split_phrases(reports: DataFrame) -> DataFrame:
     """One row per phrase of both texts, empty phrases included, with its number and offsets."""
-    find_stops = locator([Category("stops", PHRASE_END, whole_note=True)])
-    placed = f"""zip_with({phrases("text")}, concat(array(0), found.stops.end_pos),
+    stops = Category("stops", PHRASE_END, whole_note=True)
+    placed = f"""zip_with({phrases("text")}, concat(array(0), {located("note")}.stops.end_pos),
         (words, begin_pos) -> {struct(text="words", begin_pos="begin_pos")})"""
     return (
-        notes(reports)
-        .withColumn("found", find_stops("text"))
+        with_located(notes(reports), [stops], NOTE_TEXT)
         .selectExpr(*ROW_IDS, "note_type", f"posexplode({placed}) AS (position, phrase)")
         .selectExpr(
             *ROW_IDS,

@@ -89,5 +89,5 @@ def amended_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nodule_location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nodules that the impression and the body put in different lobes."""
+    """Nodules that the impression puts in a lobe which the body never names."""
     return consistency.location_conflicts(read_reports(spark, data_dir))

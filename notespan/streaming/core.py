@@ -84,6 +84,7 @@ def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the settings when it starts, so the session need not keep them."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from notespan import Category, Group, Mode, ReportColumns, add_groups, extract_findings
 from notespan.sources.site_patterns import load_site_patterns
@@ -78,6 +79,16 @@ def test_findings_are_not_extracted_twice(spark):
         extract_findings(extract_findings(frame(spark, [])))
 
 
+def test_a_byte_that_is_no_character_does_not_stop_the_job(spark):
+    broken = F.expr("concat('Lung ', string(X'FF'), ' new')")
+    (row,) = (
+        extract_findings(frame(spark, [report(1)]).withColumn("report_text", broken))
+        .select("rep_prog_indices")
+        .collect()
+    )
+    assert row.rep_prog_indices == [[7, 10]]
+
+
 def test_an_unknown_mode_is_refused(spark):
     with pytest.raises(ValueError, match="newest"):
         extract_findings(frame(spark, []), mode="newest")

@@ -103,8 +103,8 @@ def test_a_nodule_stays_with_one_patient_and_is_named_after_its_first_mention(sp
         assert first["report_sid"] == row["report_sid"] or first["exam_date"] <= row["exam_date"]
 
 
-def test_an_impression_that_moves_a_nodule_is_a_conflict(spark):
-    body = "Lungs: 9 mm nodule in the right upper lobe. 4 mm nodule, LLL"
+def test_an_impression_that_moves_or_adds_a_nodule_is_a_conflict(spark):
+    body = "Lungs: 9 mm nodule in the upper lobe on the right. 4 mm nodule, LLL"
     impressions = [
         "9 mm nodule in the left upper lobe",
         "No effusion. 4 mm nodule in the lingula",
@@ -117,5 +117,9 @@ def test_an_impression_that_moves_a_nodule_is_a_conflict(spark):
     reports = frame(spark, [report(n, text, body) for n, text in enumerate(impressions)] * 2)
     assert_same_rows(
         location_conflicts(reports).drop("radiologist_id"),
-        [(0, 1, 9.0, "LUL", "RUL", True), (1, 2, 4.0, "LUL", "LLL", False)],
+        [
+            (0, 1, 9.0, "LUL", "RUL", True),
+            (1, 2, 4.0, "LUL", "LLL", False),
+            (4, 1, 6.0, "RML", None, None),
+        ],
     )
