@@ -76,6 +76,32 @@ def test_one_key_at_one_instant_is_still_spread_over_tasks(spark, many_tasks):
     assert tasks_holding(with_next_event(rows, events, "key", "day", ["id"]), "event = 0") > 10
 
 
+def lose_half_of_all_shuffle_output(spark) -> int:
+    """Do to the scheduler what the loss of an executor does; returns how many outputs were lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, here = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    shuffles, lost = tracker.shuffleStatuses().values().toList().iterator(), 0
+    while shuffles.hasNext():
+        shuffle = shuffles.next()
+        before = shuffle.numAvailableMapOutputs()
+        for task in range(0, len(shuffle.mapStatuses()), 2):
+            shuffle.removeMapOutput(task, here)
+        lost += before - shuffle.numAvailableMapOutputs()
+    return lost
+
+
+def test_runs_come_out_the_same_when_lost_tasks_are_redone(spark, many_tasks):
+    rows = spark.range(3000).selectExpr("id % 2 AS key", "hash(id) % 90 AS day", "id")
+    events = rows.where("id % 400 < 2").withColumnRenamed("id", "event")
+    for result in (
+        with_previous(rows, ["key"], ["day", "id"], ["id"]),
+        with_next_event(rows, events, "key", "day", ["id"]),
+    ):
+        undisturbed = result.collect()
+        assert lose_half_of_all_shuffle_output(spark) > 24
+        assert_same_rows(result.collect(), undisturbed)
+
+
 def test_lookup_spreads_hot_and_null_keys_and_equals_a_left_join(spark, many_tasks):
     rows = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN id END AS key")
     table = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS value")
