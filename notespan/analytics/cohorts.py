@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notespan.analytics.facts import LARGEST_SIZE, SEVERITY, SPAN_COUNTS
+from notespan.columns import TEXTS
 from notespan.functions import rads
 from notespan.functions.regex import replaced
 from notespan.functions.sql import array, literal
@@ -129,11 +130,12 @@ def frequent_finding_sets(reports: DataFrame, one_in: int = 200) -> DataFrame:
     """
     words = f"concat({spans('imp', DESCRIPTOR)}, {spans('imp', PROGRESSION)}).match_text"
     items = f"array_distinct(transform({words}, word -> {replaced('lower(word)', '[^a-z]', '')}))"
-    baskets = materialize(
-        current_facts(reports, Fact("items", items, (DESCRIPTOR_GROUP, PROGRESSION_GROUP)))
-        .where("size(items) > 0")
-        .select("items")
+    impressions = current_facts(
+        reports,
+        Fact("items", items, (DESCRIPTOR_GROUP, PROGRESSION_GROUP)),
+        redact=lambda text: text if text == TEXTS["imp"] else "''",
     )
+    baskets = materialize(impressions.where("size(items) > 0").select("items"))
     total = baskets.count()
     # Half a report below the threshold, so that rounding cannot lose a set that just reaches it.
     min_reports = -(-total // one_in)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from notespan.columns import NOTE_TYPES, ROW_IDS, TEXTS
 from notespan.functions import rules
-from notespan.functions.regex import all_matches, holds, whole_words
+from notespan.functions.regex import all_matches, first_match, holds, whole_words
 from notespan.functions.sql import all_of, array, literal, struct
 from notespan.functions.text import phrases, without_punctuation
 from notespan.operators.extraction import (
@@ -20,6 +20,7 @@ from notespan.operators.ranking import with_share
 from notespan.operators.spans import (
     NOTE_TEXT,
     dependent_spans,
+    has_spans,
     located,
     notes,
     one_row_per_span,
@@ -112,19 +113,20 @@ def distant_negations(reports: DataFrame, reach: int = 5) -> DataFrame:
     """
     groups = [DESCRIPTOR_GROUP, PROGRESSION_GROUP]
     before = "substr(element_at(phrases, hit.phrase_no), 1, hit.phrase_pos)"
+    within_reach = first_match(f"reverse({before})", rf"^(?:\s*+\S++){{0,{reach}}}")
 
     def in_context(group: Group) -> str:
         match = struct(
             category=literal(group.lead.name),
             match_text="hit.match_text",
             begin_pos="hit.begin_pos",
-            lead_in=before,
+            lead_in=f"reverse({within_reach})",
         )
         counted = rules.counted_spans(located("note"), group.lead, group)
         return f"transform({counted}, hit -> {match})"
 
     tokens = all_matches("lead_in", r"\S+")
-    nearest = f"transform(slice(reverse({tokens}), 1, {reach}), t -> {without_punctuation('t')})"
+    nearest = f"transform(reverse({tokens}), t -> {without_punctuation('t')})"
     matches = (
         with_located(notes(reports), categories_of(groups), NOTE_TEXT)
         .withColumn("phrases", F.expr(phrases("text")))
@@ -162,6 +164,7 @@ def mode_differences(reports: DataFrame) -> DataFrame:
         )
 
     compared = array(comparison(c, group) for group in GROUPS for c in group.categories)
+    # A row of zeros for each category keeps it in the result even if there are no reports.
     nothing = array(f"struct({literal(c.name)}, 0, 0, true, true)" for c in CATEGORIES)
     return (
         both.selectExpr(f"inline({compared})")
@@ -192,9 +195,12 @@ def flag_signatures(reports: DataFrame) -> DataFrame:
 
 def unmatched_reports(reports: DataFrame) -> DataFrame:
     """The lung reports that the extraction drops, and how often they still name a nodule."""
+    # Most lung reports have a descriptor, and need no further search to be ruled out.
+    screened = with_spans(reports.where(is_lung_report()), [DESCRIPTOR_GROUP])
+    candidates = screened.where(f"NOT {has_spans(DESCRIPTOR_GROUP.lead)}").select(*reports.columns)
     mentions = " + ".join(f"size({note}_{MENTION.name}_matches)" for note in NOTE_TYPES)
     return (
-        lung_findings(reports, groups=(*GROUPS, MENTION_GROUP))
+        lung_findings(candidates, groups=(*GROUPS, MENTION_GROUP))
         .where(f"NOT {has_findings()}")
         .selectExpr(*ROW_IDS, "facility_id", f"{mentions} AS term_mentions")
     )

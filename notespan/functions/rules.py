@@ -24,7 +24,8 @@ def negates(token: str) -> str:
 
 def negation_cue(token: str) -> str:
     """The leftmost negating word of a token in lower case; null if it holds none."""
-    return f"lower({first_match(without_punctuation(token), _NEGATOR)})"
+    cue = first_match(without_punctuation(token), _NEGATOR)
+    return f"IF({holds(token, _NEGATOR_LETTERS)}, lower({cue}), NULL)"
 
 
 def is_noise(match_text: str, category: Category) -> str:

@@ -144,6 +144,7 @@ PROGRESSION = Category(
 LOCATION = Category(
     "loc",
     r"\w+-?\s*\w+-?\s*lobe",
+    # Starts only where a word does or a match ended, and does not try every split of a word.
     tuned=r"((?<!\w)|(?<=lobe))(\w+\b-?\s*\w+|\w\w+)-?\s*lobe",
 )
 RADS = Category(

@@ -59,6 +59,12 @@ def test_the_impression_decides_even_if_the_body_is_worse(spark):
     assert evaluate(spark, worst, schema, cases) == [case[-1] for case in cases]
 
 
+def test_the_steps_compose_on_any_text_column(spark):
+    worst = rads.label_of(rads.worst_severity(rads.statements("addendum")))
+    texts = ["Was Lung-RADS 2. Now LR 3: probably benign. Lung-RADS 2022 4X", None]
+    assert evaluate(spark, worst, "addendum string", texts) == ["LUNGRADS 3: PROBABLY BENIGN", None]
+
+
 def test_only_exact_variant_codes_are_rewritten(spark):
     untouched = [None, "", "LUNGRADS 4A: SUSPICIOUS NODULE ", "lungrads 4a: suspicious nodule"]
     lists = [None, untouched, list(rads.VARIANT_CODES)]
