@@ -1,4 +1,4 @@
-"""A lookup join that holds up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows, or the rows are wide."""
 
 from __future__ import annotations
 
@@ -13,6 +13,9 @@ ROWS_PER_TASK = 200_000
 # Bounds the broadcast list of hot keys. A key that misses the list has under 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 
+# The 64-bit words of a key filter, which bound its broadcast to some tens of megabytes.
+_FILTER_WORDS = 1 << 20
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -28,6 +31,8 @@ def lookup(
     *,
     spread_by: str,
     key_source: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Join a table that has at most one row per key.
 
@@ -38,14 +43,17 @@ def lookup(
         how: ``left`` or ``inner``.
         spread_by: SQL for what tells the rows of one key apart.
         key_source: Where to count keys, if there is something cheaper to scan than ``rows``.
+        key_counts: Two columns, key and number of rows, if the keys have been counted already.
+        rows_per_task: When a key is hot, if rows are too wide or costly for `ROWS_PER_TASK`.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    counted = rows if key_source is None else key_source
+    if key_counts is None:
+        key_counts = (rows if key_source is None else key_source).groupBy(key).count()
     hot_keys = F.broadcast(
-        counted.groupBy(F.col(key).alias("_hot_key"))
-        .agg(F.expr(f"ceil(count(*) / {ROWS_PER_TASK}) AS _tasks"))
+        key_counts.toDF("_hot_key", "_rows")
+        .selectExpr("_hot_key", f"ceil(_rows / {rows_per_task or ROWS_PER_TASK}) AS _tasks")
         .where("_tasks > 1")
         .orderBy(F.desc("_tasks"), "_hot_key")
         .limit(_MAX_HOT_KEYS)
@@ -58,3 +66,17 @@ def lookup(
     dealt = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_tasks, 1))")
     repeated = salted(table, "explode(sequence(0, coalesce(_tasks, 1) - 1))")
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, most rows whose integer key is not among the wanted ones.
+
+    Put this before a join that keeps a small part of wide rows. It is a Bloom filter of fixed size,
+    so no wanted row is lost; beyond some twenty million keys it lets more and more others through.
+    """
+    hashed = f"xxhash64(CAST({key} AS BIGINT))"
+    word = f"pmod(shiftright({hashed}, 12), {_FILTER_WORDS})"
+    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63)))"
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND (_bits & {bits}) = {bits}")
+    return rows.join(F.broadcast(words), passes, "left_semi")

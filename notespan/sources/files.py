@@ -15,6 +15,7 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._created = False
 
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names in the folder or a subfolder, hidden ones aside."""
@@ -59,6 +60,14 @@ class Folder:
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
+        self._created = True
+
+    def discard(self) -> None:
+        """Remove the folder now. Only the object that made it with `create_for_session` may."""
+        if not self._created:
+            raise PermissionError(f"{self.path} was not made as a scratch folder.")
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notespan.sources.files import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir``, removed when the application ends.
@@ -17,14 +21,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     Raises:
         RuntimeError: On a cluster that names no such folder.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = tempfile.gettempdir()
-    folder = Folder(spark, f"{shared.rstrip('/')}/notespan-{purpose}-{uuid.uuid4().hex}")
-    folder.create_for_session()
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,10 +30,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage of a result that is used more than once, survives the loss of executors,
     and tells the optimizer the true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _new_folder(rows.sparkSession, "step"))
 
 
 def materialize_split(rows: DataFrame, flag: str) -> tuple[DataFrame | None, DataFrame | None]:
@@ -52,3 +46,57 @@ def materialize_split(rows: DataFrame, flag: str) -> tuple[DataFrame | None, Dat
         return stored.withColumn(flag, F.expr(value))
 
     return part("true"), part("false")
+
+
+class Workspace:
+    """The intermediate tables of one job, whose disk space is freed when the job is done."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, Folder] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the rows until they are released or the workspace is left."""
+        folder = _new_folder(rows.sparkSession, "step")
+        table = _written(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables that no later step reads."""
+        for table in tables:
+            self._folders.pop(table).discard()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> Folder:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        shared = tempfile.gettempdir()
+    folder = Folder(spark, f"{shared.rstrip('/')}/notespan-{purpose}-{uuid.uuid4().hex}")
+    folder.create_for_session()
+    return folder
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder.path}/rows"
+    with _shuffles_freed(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -59,7 +59,7 @@ def spread(table: DataFrame) -> DataFrame:
     """
     size, files = estimated_bytes(table), file_count(table)
     tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
-    if files >= tasks:
+    if not files or files >= tasks:
         return table
     splits = min(size // _MIN_SPLIT_BYTES, files * _row_groups_of_first_file(table))
     return table if splits >= tasks else table.repartition(tasks)
