@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notespan.session import default_settings
 from notespan.sources.files import Folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For a write that ends a step: its shuffle files go at once, not at some later garbage collection,
+# and Arrow batches, which lie outside the heap and again in Python, stay small.
+FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -60,10 +65,10 @@ class Workspace:
     def __exit__(self, *_) -> None:
         self.release(*self._folders)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """`materialize` the rows until they are released or the workspace is left."""
         folder = _new_folder(rows.sparkSession, "step")
-        table = _written(rows, folder)
+        table = _written(rows, folder, partition_by)
         self._folders[table] = folder
         return table
 
@@ -84,19 +89,8 @@ def _new_folder(spark: SparkSession, purpose: str) -> Folder:
     return folder
 
 
-def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+def _written(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder.path}/rows"
-    with _shuffles_freed(spark):
-        rows.write.parquet(path)
+    with default_settings(spark, FRUGAL_SETTINGS):
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from notespan.session import default_settings
 from notespan.sources.store import IncrementalTable
 from notespan.sources.tables import SCHEMAS
 
@@ -59,7 +59,8 @@ def write_stream(
         .option("checkpointLocation", f"{table.path}/checkpoint")
         .trigger(**trigger)
     )
-    with _default_settings(rows.sparkSession, _STATE_SETTINGS):
+    # A stream copies the settings when it starts, so the session need not keep them.
+    with default_settings(rows.sparkSession, _STATE_SETTINGS):
         return writer.start()
 
 
@@ -80,16 +81,3 @@ def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where("is_new")
         .select(*keys, "row.*")
     )
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the settings when it starts, so the session need not keep them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
