@@ -47,10 +47,18 @@ def settings(spark):
 
 
 @pytest.fixture(scope="session")
-def sample(request) -> Tables:
+def data_root() -> str:
+    """The folder that holds the sample tables in their three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample(request, data_root) -> Tables:
     """Realistic tables of a hospital network."""
     folder = request.config.getoption("--tables", "sf0.01")
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], folder))
+    return Tables(os.path.join(data_root, folder))
 
 
 @pytest.fixture(scope="session")
@@ -71,9 +79,9 @@ def tables(request) -> Tables:
 
 
 @pytest.fixture(scope="session")
-def large() -> Tables:
+def large(data_root) -> Tables:
     """Realistic tables with enough labels to score a model by."""
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return Tables(os.path.join(data_root, "sf0.1"))
 
 
 @pytest.fixture(scope="session", params=["sample", "large", "awkward", "empty"])
