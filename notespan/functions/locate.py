@@ -1,6 +1,6 @@
 """Regular expression matches with their offsets, the one step Spark has no function for.
 
-This is the library's only UDF, and it only locates: which matches count is decided by the Spark
+The UDF only locates: which matches count is decided by the Spark
 expressions in `notespan.functions.rules`. It works on whole Arrow batches. One regex replace puts
 a mark on both sides of every match, a split at the marks leaves gaps and matches in turn, and
 their running length gives the offsets.
@@ -11,7 +11,7 @@ agrees with it on nearly all text, so ``re`` sees only the phrases where the two
 
 import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
 from notespan.vocabulary import PHRASE_END, Category, Group
 
@@ -38,6 +39,8 @@ SPAN_TYPE = T.StructType(
     ]
 )
 
+_SPANS = pa.list_(to_arrow_type(SPAN_TYPE))
+
 _MARK = "\x01"
 
 # Text that the two engines class alike: no letters, digits or unusual spaces beyond ASCII.
@@ -66,6 +69,7 @@ class _Search(NamedTuple):
         exact: The pattern for ``re``.
         fast: The pattern for Arrow, if there is one. It is right on plain text without ``veto``.
         barred: Finds the stretches of a text in which no match may start.
+        resumed: The pattern for the very place where a search resumes, if ``exact`` may miss it.
     """
 
     exact: re.Pattern
@@ -73,6 +77,7 @@ class _Search(NamedTuple):
     barred: re.Pattern | None = None
     veto: str = ""
     whole_note: bool = False
+    resumed: re.Pattern | None = None
 
 
 class _Pieces(NamedTuple):
@@ -103,31 +108,88 @@ def locator(
             from before the first copy of the matched text in the phrase, even inside a word.
     """
     searches = {category.name: _search_for(category) for category in categories}
-    partners = {c.name: [other.name for other in g.gate] for g in gated for c in g.gate}
+    partners = {c.name: tuple(other.name for other in g.gate) for g in gated for c in g.gate}
+    together = dict.fromkeys(partners.get(name, (name,)) for name in searches)
 
     def locate(texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.string()).fill_null("")
-        spans = {}
-        for whole_note in {search.whole_note for search in searches.values()}:
-            phrases = _whole(texts) if whole_note else _phrases(texts, first_copy)
-            # Reports are full of stock sentences, so each wording is searched once per batch.
-            wordings = phrases.text.dictionary_encode()
-            plain = _holds(wordings.dictionary, PLAIN_TEXT)
-            may_match = {
-                name: _may_match(wordings.dictionary, plain, search)
-                for name, search in searches.items()
-                if search.whole_note == whole_note
-            }
-            for name in may_match:
-                wanted = np.all([may_match[other] for other in partners.get(name, [name])], axis=0)
-                matches = _matches(wordings.dictionary, wanted, plain, searches[name], first_copy)
-                spans[name] = _per_text(matches.take(wordings.indices), phrases, len(texts))
+        batch, spans = _Batch(texts, first_copy), {}
+        for names in together:
+            spans.update(zip(names, batch.spans([searches[name] for name in names])))
         return pa.StructArray.from_arrays([spans[name] for name in searches], list(searches))
 
     result = T.StructType([T.StructField(name, T.ArrayType(SPAN_TYPE)) for name in searches])
     return F.arrow_udf(locate, result)
 
 
+def group_locator(groups: Sequence[Group], tags: pa.Array, names: Sequence[str]):
+    """Like `locator` for any number of gated groups, over several texts of a row at once.
+
+    It returns a list with an element for each group that has a match in the row. That is a list of
+    the group's categories, each a struct of its ``tag`` and its spans in each text.
+
+    Args:
+        tags: A value for every category of the groups, in order.
+        names: What to call the spans of each text.
+    """
+    searches = [[_search_for(category) for category in group.categories] for group in groups]
+    members = pa.list_(pa.struct({"tag": tags.type, **dict.fromkeys(names, _SPANS)}))
+
+    def locate(*columns: pa.Array) -> pa.Array:
+        batches, first_tag = [_Batch(texts) for texts in columns], 0
+        found, owners = [pa.array([], members)], [np.empty(0, int)]
+        for group in searches:
+            spans = [pa.concat_arrays(batch.spans(group)) for batch in batches]
+            counts = sum(lists.value_lengths().to_numpy() for lists in spans)
+            rows = np.flatnonzero(counts.reshape(len(group), -1).sum(axis=0))
+            if len(rows):
+                owner, member = np.divmod(np.arange(len(rows) * len(group)), len(group))
+                own = (lists.take(member * len(columns[0]) + rows[owner]) for lists in spans)
+                fields = [tags.take(first_tag + member), *own]
+                listed = pa.StructArray.from_arrays(fields, ["tag", *names])
+                found.append(_grouped(listed, owner, len(rows)))
+                owners.append(rows)
+            first_tag += len(group)
+        rows = np.concatenate(owners)
+        by_row = np.argsort(rows, kind="stable")
+        return _grouped(pa.concat_arrays(found).take(by_row), rows[by_row], len(columns[0]))
+
+    return F.arrow_udf(locate, from_arrow_type(pa.list_(members)))
+
+
+class _Batch:
+    """Texts that are split once and searched many times."""
+
+    def __init__(self, texts: pa.Array, first_copy: bool = False) -> None:
+        self._texts, self._first_copy = texts.cast(pa.string()).fill_null(""), first_copy
+        self._nothing = _grouped(pa.array([], _SPANS.value_type), np.empty(0, int), len(texts))
+        self._splits = {}
+
+    def spans(self, searches: Sequence[_Search]) -> list[pa.ListArray]:
+        """Each search's spans per text. A phrase is skipped if a phrase search cannot match it."""
+        may_match = []
+        for search in searches:
+            _, wordings, plain = self._split(search.whole_note)
+            may_match.append(_may_match(wordings.dictionary, plain, search))
+        gate = np.all([own for own, search in zip(may_match, searches) if not search.whole_note], 0)
+        wanted = (own if search.whole_note else gate for own, search in zip(may_match, searches))
+        return list(map(self._search, searches, wanted))
+
+    def _search(self, search: _Search, wanted: np.ndarray) -> pa.ListArray:
+        if not wanted.any():
+            return self._nothing
+        phrases, wordings, plain = self._split(search.whole_note)
+        matches = _matches(wordings.dictionary, wanted, plain, search, self._first_copy)
+        return _per_text(matches.take(wordings.indices), phrases, len(self._texts))
+
+    def _split(self, whole_note: bool) -> tuple[_Pieces, pa.DictionaryArray, np.ndarray]:
+        if whole_note not in self._splits:
+            phrases = _whole(self._texts) if whole_note else _phrases(self._texts, self._first_copy)
+            # Reports are full of stock sentences, so each wording is searched once per batch.
+            wordings = phrases.text.dictionary_encode()
+            self._splits[whole_note] = phrases, wordings, _holds(wordings.dictionary, PLAIN_TEXT)
+        return self._splits[whole_note]
+
+
 def _search_for(category: Category) -> _Search:
     """Arrow has no look-arounds, but a negative one changes nothing where its body is absent."""
     fast = _VETO.sub(lambda part: "(?:)" if part[1] else part[0], category.pattern)
@@ -139,9 +201,12 @@ def _search_for(category: Category) -> _Search:
         usable = not may_be_empty and not _AMBIGUOUS.search(fast + veto)
     except pa.ArrowInvalid:
         usable = False
-    exact = re.compile(category.tuned or category.pattern, re.IGNORECASE)
+    exact, resumed = re.compile(category.pattern, re.IGNORECASE), None
+    if category.tuned:
+        forms = (category.tuned.replace(r"\G", holds) for holds in ("(?!)", ""))
+        exact, resumed = (re.compile(form, re.IGNORECASE) for form in forms)
     barred = category.unless_before and re.compile(f"(?im)^.*(?={category.unless_before}).")
-    return _Search(exact, fast if usable else None, barred, veto, category.whole_note)
+    return _Search(exact, fast if usable else None, barred, veto, category.whole_note, resumed)
 
 
 def _whole(texts: pa.Array) -> _Pieces:
@@ -215,15 +280,20 @@ def _cut(texts: pa.Array, fast: np.ndarray, search: _Search, gaps: bool = False)
 
 def _cut_one(text: str, search: _Search) -> list[str]:
     """One text as gaps and matches in turn, by ``re``."""
+    plain = not search.barred and not search.resumed
+    matches = search.exact.finditer(text) if plain else _search_stepwise(text, search)
+    edges = [0, *(edge for match in matches for edge in match.span()), len(text)]
+    return [text[begin:end] for begin, end in zip(edges, edges[1:])]
+
+
+def _search_stepwise(text: str, search: _Search) -> Iterator[re.Match]:
     lines = search.barred.finditer(text) if search.barred else ()
-    barred = {position for line in lines for position in range(*line.span())}
-    edges, matches = [0], search.exact.finditer(text)
-    while match := next(matches, None):
-        if match.start() in barred:
-            matches = search.exact.finditer(text, match.start() + 1)
-        else:
-            edges += match.span()
-    return [text[begin:end] for begin, end in zip(edges, [*edges[1:], len(text)])]
+    barred_until = {position: line.end() for line in lines for position in range(*line.span())}
+    resumed, at = search.resumed or search.exact, 0
+    while at < len(text) and (match := resumed.match(text, at) or search.exact.search(text, at)):
+        if match.start() not in barred_until:
+            yield match
+        at = barred_until.get(match.start(), max(match.end(), match.start() + 1))
 
 
 def _holds(texts: pa.Array, pattern: str) -> np.ndarray:

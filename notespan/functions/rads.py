@@ -12,7 +12,7 @@ from notespan.functions.regex import all_matches, holds, whole_words
 from notespan.functions.rules import is_noise
 from notespan.functions.sql import array, first_case, let, literal, one_of
 from notespan.functions.text import without_punctuation
-from notespan.vocabulary import RADS, RADS_STATEMENTS
+from notespan.vocabulary import RADS, RADS_STATEMENTS, possessive
 
 
 class RadsClass(NamedTuple):
@@ -77,7 +77,7 @@ AGREEMENT = {"neither": 0, "code_only": 1, "agreed": 2, "disagreed": 3, "text_on
 _BY_SEVERITY = sorted((OTHER, *RADS_CLASSES), key=lambda rads: rads.severity)
 
 # The JVM finds a pattern that opens with one letter four times faster than one with a choice.
-_STATEMENT = f"l(?:{'|'.join(form.removeprefix('l') for form in RADS_STATEMENTS)})"
+_STATEMENT = possessive(f"l(?:{'|'.join(form.removeprefix('l') for form in RADS_STATEMENTS)})")
 
 
 def statements(text: str) -> str:

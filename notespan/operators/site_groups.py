@@ -1,67 +1,91 @@
-"""Searching reports for a site's own pattern groups, by the rules of the built-in ones."""
+"""Searching reports for a site's own pattern groups, by the rules of the built-in ones.
+
+Groups come back from the search as list elements, not as columns, and the rules are stated once for
+all of them. The plan is therefore the same for any number of patterns.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from notespan.columns import NOTE_TYPES, ROW_IDS
-from notespan.functions.rules import offset_pairs, presence_flag
-from notespan.functions.sql import array, literal, struct
-from notespan.operators.spans import has_spans, spans, with_spans
-from notespan.sources.site_patterns import SitePattern
-from notespan.vocabulary import Category, Group, flag_values
+from notespan.columns import NOTE_TYPES, ROW_IDS, TEXTS
+from notespan.functions.locate import group_locator
+from notespan.functions.rules import negates, offset_pairs
+from notespan.functions.sql import let, struct
+from notespan.sources.site_patterns import SiteGroup
 
-# Stands in for an empty pattern table, to give the empty result its columns.
-_NOTHING = Category("nothing", r"[^\s\S]", whole_note=True)
-_NO_PATTERNS = [SitePattern(0, "", _NOTHING, Group("", (_NOTHING,), flag_values("")))]
+_TAG = pa.struct(
+    {
+        "group_name": pa.string(),
+        "pattern_id": pa.int64(),
+        "label_name": pa.string(),
+        "whole_note": pa.bool_(),
+        "flag_values": pa.list_(pa.string()),
+    }
+)
 
 
-def site_spans(reports: DataFrame, patterns: Sequence[SitePattern]) -> DataFrame:
+def site_spans(reports: DataFrame, groups: Sequence[SiteGroup]) -> DataFrame:
     """One row per match of the patterns in every report."""
-    patterns = patterns or _NO_PATTERNS
-    lists = array(
-        struct(note_type=literal(note), **_labels(pattern), spans=spans(note, pattern.category))
-        for note in NOTE_TYPES
-        for pattern in patterns
-    )
-    labels = [*ROW_IDS, "note_type", "pattern_id", "group_name", "label_name"]
+    notes = ", ".join(f"'{note}', {note}" for note in NOTE_TYPES)
     return (
-        _searched(reports, patterns)
-        .selectExpr(*ROW_IDS, f"inline(filter({lists}, list -> size(list.spans) > 0))")
-        .selectExpr(*labels, "inline(spans)")
-        .select(*labels, "match_text", "begin_pos", "end_pos")
+        _counted(reports, groups)
+        .selectExpr(*ROW_IDS, "inline(patterns)")
+        .selectExpr(*ROW_IDS, "tag", f"stack({len(NOTE_TYPES)}, {notes}) AS (note_type, spans)")
+        .selectExpr(*ROW_IDS, "note_type", "tag", "inline(spans)")
+        .select(
+            *ROW_IDS,
+            "note_type",
+            "tag.pattern_id",
+            "tag.group_name",
+            "tag.label_name",
+            "match_text",
+            "begin_pos",
+            "end_pos",
+        )
     )
 
 
-def site_flags(reports: DataFrame, patterns: Sequence[SitePattern]) -> DataFrame:
+def site_flags(reports: DataFrame, groups: Sequence[SiteGroup]) -> DataFrame:
     """Per report, the matches, offsets and flag of each pattern in each group that matched."""
-    patterns = patterns or _NO_PATTERNS
-    rows = array(
-        f"IF({has_spans(*pattern.group.categories)}, {_flag_row(pattern)}, NULL)"
-        for pattern in patterns
-    )
-    return _searched(reports, patterns).selectExpr(*ROW_IDS, f"inline(array_compact({rows}))")
-
+    matched = "IF(exists(patterns, p -> size(p.imp) + size(p.rep) > 0), patterns, NULL)"
+    sides = "int(size(patterns[0].imp) > 0) + 2 * int(size(patterns[0].rep) > 0)"
+    flag = f"get(patterns[0].tag.flag_values, {sides} - 1) AS group_flag"
+    lists = []
+    for note in NOTE_TYPES:
+        lists += [f"{note}.match_text AS {note}_matches", f"{offset_pairs(note)} AS {note}_indices"]
+    labels = ("tag.group_name", "tag.pattern_id", "tag.label_name")
+    rows = _counted(reports, groups).selectExpr(*ROW_IDS, flag, f"inline({matched})")
+    return rows.selectExpr(*ROW_IDS, *labels, *lists, "group_flag")
 
-def _searched(reports: DataFrame, patterns: Sequence[SitePattern]) -> DataFrame:
-    return with_spans(reports, list(dict.fromkeys(pattern.group for pattern in patterns)))
 
+def _counted(reports: DataFrame, groups: Sequence[SiteGroup]) -> DataFrame:
+    """A row per report and group with a raw match, whose ``patterns`` hold the spans that count."""
+    tags = [
+        (site.group.name, key, label, category.whole_note, site.group.flag_values)
+        for site in groups
+        for key, label, category in zip(site.pattern_ids, site.label_names, site.group.categories)
+    ]
+    locate = group_locator([site.group for site in groups], pa.array(tags, _TAG), NOTE_TYPES)
+    found = F.explode(locate(*(F.make_valid_utf8(text) for text in TEXTS.values())))
 
-def _labels(pattern: SitePattern) -> dict[str, str]:
-    return {
-        "group_name": literal(pattern.group.name),
-        "pattern_id": f"{pattern.pattern_id}L",
-        "label_name": literal(pattern.label_name),
-    }
+    def passing(note: str) -> str:
+        """The phrases in which all of the group's phrase patterns match."""
+        numbers = f"transform(filter(found, p -> NOT p.tag.whole_note), p -> p.{note}.phrase_no)"
+        return f"reduce({numbers}, get({numbers}, 0), (both, own) -> array_intersect(both, own))"
 
+    def kept(note: str) -> str:
+        negated = negates("span.token_before")
+        counts = f"array_contains({note}_passing, span.phrase_no) AND NOT {negated}"
+        return f"filter(pattern.{note}, span -> pattern.tag.whole_note OR {counts})"
 
-def _flag_row(pattern: SitePattern) -> str:
-    fields = _labels(pattern)
+    member = struct(tag="pattern.tag", **{note: kept(note) for note in NOTE_TYPES})
+    patterns = f"transform(found, pattern -> {member})"
     for note in NOTE_TYPES:
-        found = spans(note, pattern.category)
-        fields[f"{note}_matches"] = f"{found}.match_text"
-        fields[f"{note}_indices"] = offset_pairs(found)
-    lead_spans = (spans(note, pattern.group.lead) for note in NOTE_TYPES)
-    return struct(**fields, group_flag=presence_flag(*lead_spans, pattern.group))
+        patterns = let(f"{note}_passing", passing(note), patterns)
+    rows = reports.select(*ROW_IDS, found.alias("found"))
+    return rows.selectExpr(*ROW_IDS, f"explode(array({patterns})) AS patterns")

@@ -8,21 +8,17 @@ from pyspark.sql import DataFrame
 
 from notespan.vocabulary import Category, Group, flag_values
 
-# The patterns become part of the query plan, so the table is configuration and has to be small.
-MAX_PATTERNS = 5000
-
 
 @dataclass(frozen=True)
-class SitePattern:
-    """One row of the pattern table, as a member of its group."""
+class SiteGroup:
+    """A group of the pattern table, with the id and the label of each of its categories."""
 
-    pattern_id: int
-    label_name: str
-    category: Category
     group: Group
+    pattern_ids: tuple[int, ...]
+    label_names: tuple[str, ...]
 
 
-def load_site_patterns(table: DataFrame) -> list[SitePattern]:
+def load_site_patterns(table: DataFrame) -> list[SiteGroup]:
     """The table's patterns, grouped by ``group_name`` and ordered by ``pattern_id``.
 
     A group takes its flag values from its first pattern. A ``search_scope`` of ``note`` searches
@@ -31,25 +27,21 @@ def load_site_patterns(table: DataFrame) -> list[SitePattern]:
     Raises:
         ValueError: Naming every pattern that is not a valid regular expression.
     """
-    rows = table.orderBy("pattern_id").limit(MAX_PATTERNS + 1).collect()
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"More than {MAX_PATTERNS} patterns; search the groups in several runs.")
-
     members, problems = {}, []
-    for row in rows:
+    for row in sorted(table.collect(), key=lambda row: row.pattern_id):
         name = f"pattern_{row.pattern_id}"
         try:
             category = Category(name, row.regex_text, whole_note=row.search_scope == "note")
         except ValueError as error:
             problems.append(f"{row.group_name}/{row.label_name}: {error}")
         else:
-            members.setdefault(row.group_name, []).append((row, category))
+            member = category, row.flag_code, row.pattern_id, row.label_name
+            members.setdefault(row.group_name, []).append(member)
     if problems:
         raise ValueError("Invalid site patterns:\n" + "\n".join(problems))
 
-    patterns = []
-    for name, pairs in members.items():
-        group_rows, categories = zip(*pairs)
-        group = Group(name, categories, flag_values(group_rows[0].flag_code))
-        patterns += [SitePattern(row.pattern_id, row.label_name, c, group) for row, c in pairs]
-    return patterns
+    groups = []
+    for name, listed in members.items():
+        categories, codes, ids, labels = zip(*listed)
+        groups.append(SiteGroup(Group(name, categories, flag_values(codes[0])), ids, labels))
+    return groups

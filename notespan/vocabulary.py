@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class Category:
         unless_before: No match starts where this pattern follows on the same line.
         noise: Matches that contain this case-sensitive pattern are dropped.
         tuned: An equivalent of ``pattern`` for a backtracking engine, where the plain form would
-            be slow on long tokens.
+            be slow on long tokens. In it, ``\\G`` stands for the place where a search resumes.
     """
 
     name: str
@@ -40,6 +40,15 @@ class Category:
                 f"{self.name} is not a valid regular expression: {self.pattern} ({error})"
             ) from error
 
+    def without_rescans(self) -> Category:
+        """This category, tuned to read a long run of digits, letters or white space only once.
+
+        The pattern must allow `possessive`, and where it opens with a run it must take all of it:
+        if no match starts where the run does, then none starts within it.
+        """
+        runs = possessive(self.pattern).replace("|[a-z]", r"|(?:\G|(?<![a-z])|(?![a-z]))[a-z]")
+        return replace(self, tuned=rf"(?:\G|(?!(?<=\d)\d|(?<=\s)\s))(?:{runs})")
+
 
 @dataclass(frozen=True)
 class Group:
@@ -78,6 +87,14 @@ def categories_of(groups: Iterable[Group]) -> list[Category]:
     return [category for group in groups for category in group.categories]
 
 
+def possessive(pattern: str) -> str:
+    """The pattern with runs of digits, letters and white space that are never given back.
+
+    The matches stay the same if what follows a run can never begin with one of its characters.
+    """
+    return re.sub(r"(\\[ds]|\[a-z\])[*+]", r"\g<0>+", pattern)
+
+
 # Word fragments that mark a report as concerning the lungs.
 LUNG_STEMS = ("lung", "pulmonary", "pneumon", "bronch", "alveo", "pleura", "respir")
 
@@ -112,7 +129,7 @@ SIZE = Category(
     r"|[a-z]*\d*\s*-\s*\d*\s*[mc]m|\d+-?\s*range|\d+\s+to\s+\d+ [mc]m",
     # A size before an imaging plane usually gives the slice thickness.
     unless_before="axial|medial|sagittal",
-)
+).without_rescans()
 TERM = Category(
     "term",
     r"(pulmonary\s+|lung\s+|\b)nodules?|\bmass(es)?\b|lesions?|opacit(y|ies)|\bggo\b|neoplasms?",
@@ -130,7 +147,7 @@ FOLLOWUP_TIME = Category(
     r"\d+\s*months\s*to\s*a\s*year"
     rf"|(\d+\s*(or|and|to|-)\s*\d+|\d+\s*-?|({'|'.join(NUMBER_WORDS)})-?)\s*(week|month|year)s?"
     r"|annual",
-)
+).without_rescans()
 DESCRIPTOR = Category(
     "desc",
     r"calcified|calcifications?|(sub|partly)\s*-?solid|ground\s*-?glass|spiculat(ed|ion)"
@@ -140,7 +157,7 @@ PROGRESSION = Category(
     "prog",
     r"enlarg(ed|ing|ement)|increased?|\b(new|evolution|conspicuous)\b|progression|suspicious"
     r"|bigger|doubling\s*-?\s*time|prominent|meta-?static|worrisome",
-)
+).without_rescans()
 LOCATION = Category(
     "loc",
     r"\w+-?\s*\w+-?\s*lobe",
@@ -152,7 +169,7 @@ RADS = Category(
     "|".join(RADS_STATEMENTS),
     whole_note=True,
     noise=r"N/A|None|(?i:not\s*applicable)|(?<!\[)20\d\d",
-)
+).without_rescans()
 
 SIZE_TERM_GROUP = Group("size_term", (SIZE, TERM), flag_values("S"))
 RECOMMENDATION_GROUP = Group("rec", (RECOMMENDATION,), flag_values("R"))

@@ -18,10 +18,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
+from notespan import extract_findings
+from notespan.analytics.facts import SEVERITY
 from notespan.functions.clinical import CLINICAL_CATEGORIES
 from notespan.functions.locate import PLAIN_TEXT, locator
-from notespan.vocabulary import CATEGORIES, LOCATION, SIZE, Category
+from notespan.vocabulary import CATEGORIES, FOLLOWUP_TIME, LOCATION, RADS, SIZE, Category
 from tests.brute import text as rules
+from tests.support import frame, report
 
 FRAGMENTS = [
     *"no new mass nodule lobe left solid sub axial small mm cm x to range year two ct rul".split(),
@@ -98,6 +101,31 @@ def test_the_shortcuts_for_sizes_and_locations_equal_the_plain_patterns():
         assert found == {name: list(expected_spans(rules.PATTERNS[name], text)) for name in found}
 
 
+@pytest.mark.parametrize(
+    "category, fragments",
+    [
+        (SIZE, "small|range|to|medial|m|c|x|12|.|-| |  "),
+        (FOLLOWUP_TIME, "1|23| |  |-|to|a|months|year|ten"),
+        (RADS, "lung-rads|lr| |  |:|-|score|of|category|modifier|4|very|[2019]"),
+    ],
+)
+def test_tuned_patterns_equal_the_plain_ones(category, fragments):
+    rng, plain = random.Random(3), rules.PATTERNS[category.name]
+    batch = ["é" + "".join(rng.choices(fragments.split("|"), k=12)) for _ in range(20_000)]
+    for text, found in zip(batch, locate([category], batch), strict=True):
+        assert found[category.name] == list(expected_spans(plain, text, category.whole_note))
+
+
+def test_long_runs_stall_neither_engine(spark):
+    runs = [lead + letter * 100_000 for lead in ("Lung-RADS", "doubling", "3") for letter in " am9"]
+    texts = [f"{accent} {run}? Lung-RADS 4A" for accent in ("", "é") for run in runs]
+    reports = frame(spark, [report(n, f"Lung mass {text}") for n, text in enumerate(texts)])
+    started = time.perf_counter()
+    assert extract_findings(reports).where("worst_lungrad LIKE '%4A%'").count() == len(texts)
+    assert reports.where(f"{SEVERITY.sql} = 5").count() == len(texts)
+    assert time.perf_counter() - started < 60
+
+
 def test_plain_text_has_no_character_that_python_classes_differently():
     characters = pa.array([chr(n) for n in range(sys.maxunicode + 1) if not 0xD800 <= n <= 0xDFFF])
     plain = "".join(characters.filter(pc.match_substring_regex(characters, PLAIN_TEXT)).to_pylist())
