@@ -56,7 +56,7 @@ def adherence(
     """
     due = due_dates(reports, *more).where("patient_sid IS NOT NULL AND due_date IS NOT NULL")
     scans = completed_exams(exams, CHEST_SCANS).where(f"exam_date < DATE '{today}'")
-    closed = with_next_event(due, scans, "patient_sid", "exam_date", ["report_sid"])
+    closed = with_next_event(due, scans, "patient_sid", "exam_date", ["report_sid"], reports)
     deaths = patients.where(f"death_date < DATE '{today}'").select("patient_sid", "death_date")
     deadline = f"date_add(due_date, {GRACE_DAYS})"
     outcome = f"""CASE
@@ -124,7 +124,7 @@ def time_to_workup(reports: DataFrame, exams: DataFrame, horizon_days: int = 180
     workups = completed_exams(exams, WORKUPS)
     wait = "datediff(event.exam_at, exam_date)"
     return (
-        with_next_event(results, workups, "patient_sid", "exam_date", ["report_sid"])
+        with_next_event(results, workups, "patient_sid", "exam_date", ["report_sid"], reports)
         .withColumn("wait", F.expr(f"IF({wait} <= {horizon_days}, {wait}, NULL)"))
         .groupBy("facility_id")
         .agg(

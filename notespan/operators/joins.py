@@ -10,6 +10,8 @@ from notespan.sources.tables import estimated_bytes
 # A key with more rows than this is hot.
 ROWS_PER_TASK = 200_000
 
+SALT = "_salt"
+
 # Bounds the broadcast list of hot keys. A key that misses the list has under 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 
@@ -51,6 +53,19 @@ def lookup(
 
     if key_counts is None:
         key_counts = (rows if key_source is None else key_source).groupBy(key).count()
+    dealt, repeated = salt_hot_keys(rows, table, key, spread_by, key_counts, rows_per_task)
+    return dealt.join(repeated, [key, SALT], how).drop(SALT)
+
+
+def salt_hot_keys(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    key_counts: DataFrame,
+    rows_per_task: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Add `SALT` to both: a hot key's rows get one of several values, its table rows each."""
     hot_keys = F.broadcast(
         key_counts.toDF("_hot_key", "_rows")
         .selectExpr("_hot_key", f"ceil(_rows / {rows_per_task or ROWS_PER_TASK}) AS _tasks")
@@ -61,11 +76,10 @@ def lookup(
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         tagged = side.join(hot_keys, F.expr(f"{key} <=> _hot_key"), "left")
-        return tagged.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_tasks")
+        return tagged.withColumn(SALT, F.expr(salt)).drop("_hot_key", "_tasks")
 
     dealt = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_tasks, 1))")
-    repeated = salted(table, "explode(sequence(0, coalesce(_tasks, 1) - 1))")
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+    return dealt, salted(table, "explode(sequence(0, coalesce(_tasks, 1) - 1))")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -1,70 +1,90 @@
 """Looking back and ahead along a key's history, however many rows the key has.
 
-A plain window puts all rows of a key into one task. Here the rows are first range-partitioned in
-history order into *runs* of about equal size, so a hot key spreads over many of them. Windows then
-work within a key's run, and only the rows at the ends of runs meet to hand values across.
+A plain window puts all rows of a key into one task. Here a hot key is spread over many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from notespan.operators.joins import SALT, salt_hot_keys
+from notespan.sources.scratch import materialize
+
+# ``monotonically_increasing_id`` holds a row's number in so many bits, and its partition above.
+_ROW_BITS = 33
+_OWN_RUN = f"shiftright(_place, {_ROW_BITS})"
+
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``, a struct of the ``carry`` columns of the key's preceding row, or null.
 
-    ``order`` must tell the rows of a key apart.
+    The rows are sorted into runs of about equal size, and a window works within each. A run's first
+    row joins the run before it, and leaves a copy behind for the second row to look back to.
+    ``order`` must tell the rows of a key apart, so that a retried task finds the same runs.
     """
-    in_run = Window.partitionBy(*keys, "_run").orderBy(*order)
-    inner_run = F.expr("IF(previous IS NULL OR _ends_run, NULL, _run)")
-    across_runs = Window.partitionBy(*keys, inner_run).orderBy(*order)
-    value = F.struct(*carry)
+    # Range bounds are rows of the input, so no run before the last is empty.
+    runs = f"sequence({_OWN_RUN} - int(_place % {1 << _ROW_BITS} = 0), {_OWN_RUN})"
+    in_run = Window.partitionBy(*keys, "_run").orderBy("_place")
     return (
-        _in_runs(rows, keys, order)
-        .withColumns({"previous": F.lag(value).over(in_run), "_ends_run": _is_last(in_run)})
-        .withColumn("previous", F.coalesce("previous", F.lag(value).over(across_runs)))
-        .drop("_run", "_ends_run")
+        _placed(rows, [*keys, *order])
+        .withColumn("_run", F.explode(F.expr(runs)))
+        .withColumn("previous", F.lag(F.struct(*carry)).over(in_run))
+        .where(f"_place != shiftleft(_run, {_ROW_BITS})")
+        .drop("_place", "_run")
     )
 
 
+def with_position(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add ``position``, each row's number from 0 in the history of its non-null key.
+
+    The rows are sorted into runs. Only one summary per key and run then meets the key's others.
+    """
+    placed = materialize(_placed(rows, [key, *order]).withColumn("_run", F.expr(_OWN_RUN)))
+    runs = placed.groupBy(key, "_run").agg(F.min("_place").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy(key).orderBy("_run")) - F.col("n")
+    offsets = runs.select(key, "_run", (before - F.col("first")).alias("_offset"))
+    position = (F.col("_place") + F.col("_offset")).alias("position")
+    return placed.join(offsets, [key, "_run"]).select(*rows.columns, position)
+
+
 def with_next_event(
-    rows: DataFrame, events: DataFrame, key: str, day: str, tiebreak: Sequence[str]
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    day: str,
+    tiebreak: Sequence[str],
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """An as-of join: add ``event``, the key's first event on a later day, or null.
 
+    A key has at most one event per day that matters. So the rows of a hot key can be dealt out over
+    several tasks, each with a copy of those events, and are shuffled only once.
+
     Args:
         rows: Has non-null ``key`` and ``day``, and the ``tiebreak`` columns that tell rows apart.
         events: Has non-null ``key``, ``day`` and ``event``. Of one day's events the least counts.
+        key_source: Where to count keys, if there is something cheaper to scan than ``rows``.
     """
     first_of_day = events.groupBy(key, day).agg(F.min("event").alias("_own_event"))
-    timeline = rows.unionByName(first_of_day, allowMissingColumns=True)
+    counts = (rows if key_source is None else key_source).groupBy(key).count()
+    dealt, repeated = salt_hot_keys(rows, first_of_day, key, ", ".join(tiebreak), counts)
 
     # Walking from the last day backwards, a row comes before the event of its own day.
-    order = [F.desc(day), F.isnotnull("_own_event"), *tiebreak]
-    in_run = Window.partitionBy(key, "_run").orderBy(*order)
-    earlier_runs = Window.partitionBy(key, F.expr("IF(_ends_run, NULL, _run)")).orderBy("_run")
-    seen = F.last("_own_event", True).over(in_run.rowsBetween(Window.unboundedPreceding, 0))
-    handed = F.last("event", True).over(earlier_runs.rowsBetween(Window.unboundedPreceding, -1))
-    inherited = F.first("_handed", True).over(Window.partitionBy(key, "_run"))
+    backwards = Window.partitionBy(key, SALT).orderBy(F.desc(day), F.isnotnull("_own_event"))
+    seen = F.last("_own_event", True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        _in_runs(timeline, [key], order)
-        .withColumns({"event": seen, "_ends_run": _is_last(in_run)})
-        .withColumn("_handed", F.when(F.col("_ends_run"), handed))
-        .withColumn("event", F.coalesce("event", inherited))
+        dealt.unionByName(repeated, allowMissingColumns=True)
+        .withColumn("event", seen)
         .where("_own_event IS NULL")
         .select(*rows.columns, "event")
     )
 
 
-def _in_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Range bounds are fixed before the shuffle, so a retried task finds the same runs."""
-    return rows.repartitionByRange(*keys, *order).withColumn("_run", F.spark_partition_id())
-
-
-def _is_last(window: WindowSpec) -> Column:
-    return F.lead(F.lit(False), 1, True).over(window)
+def _placed(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn("_place", F.monotonically_increasing_id())

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from notespan.operators.graphs import connected_components, follow_links
-from notespan.operators.joins import lookup
+from notespan.operators.joins import lookup, prefilter
 from notespan.operators.ranking import latest, with_rank
-from notespan.operators.sequences import with_next_event, with_previous
+from notespan.operators.sequences import with_next_event, with_position, with_previous
+from notespan.sources.files import Folder
+from notespan.sources.scratch import Workspace
 from tests.support import assert_same_rows
 
 
@@ -47,6 +50,27 @@ def test_previous_row_equals_lag(spark, many_tasks, size):
     )
 
 
+def test_position_equals_the_row_number(spark, many_tasks):
+    rows = spark.range(900).selectExpr("sign(id % 3) * id % 50 AS key", "hash(id) AS time", "id")
+    number = F.row_number().over(Window.partitionBy("key").orderBy("time", "id")) - 1
+    assert_same_rows(with_position(rows, "key", ["time", "id"]), rows.withColumn("n", number))
+
+
+def test_the_prefilter_keeps_all_wanted_rows_and_few_others(spark):
+    wanted = spark.range(-5_000, 5_000, 10).selectExpr("int(id) AS id")
+    kept = {row.id for row in prefilter(spark.range(-5_000, 50_000), wanted, "id").collect()}
+    assert kept >= set(range(-5_000, 5_000, 10)) and len(kept) < 1_020
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark, tmp_path):
+    with Workspace() as workspace:
+        (file, *_) = workspace.store(spark.range(3)).inputFiles()
+        assert Path(file.removeprefix("file:")).exists()
+    assert not Path(file.removeprefix("file:")).exists()
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).discard()
+
+
 @pytest.mark.parametrize("event_count", [0, 6, 400])
 def test_next_event_equals_the_least_later_event(spark, many_tasks, event_count):
     rng = random.Random(event_count)
