@@ -1,4 +1,4 @@
-"""The streaming jobs, run over the stored tables in their order of arrival.
+"""The streaming jobs, run over the stored tables. Given the same ``output_dir``, a job resumes.
 
 To run one on live files, give `notespan.streaming.core.read_stream` to the job's own ``start``.
 """
@@ -14,55 +14,74 @@ from notespan.columns import EXTRACTION_INPUT, REPORT_KEY
 from notespan.loading.merge import findings_table
 from notespan.operators.extraction import summarize
 from notespan.sources.scratch import scratch_folder
-from notespan.sources.store import IncrementalTable
-from notespan.sources.tables import read_table
+from notespan.sources.store import IncrementalTable, VersionedTable
+from notespan.sources.tables import read_table, table_path
 from notespan.streaming import monitors
 from notespan.streaming.findings import append_findings, upsert_findings
-from notespan.streaming.replay import catch_up, replay
+from notespan.streaming.stored import catch_up
 
 
-def stream_extract_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_extract_findings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The wide findings, appended to a table as reports arrive."""
-    table = IncrementalTable(spark, scratch_folder(spark, "findings"))
+    table = IncrementalTable(spark, output_dir or scratch_folder(spark, "findings"))
 
-    def start(reports: DataFrame) -> StreamingQuery:
-        return append_findings(reports.select(*EXTRACTION_INPUT), table)
+    def start(reports: DataFrame, every: str) -> StreamingQuery:
+        return append_findings(reports.select(*EXTRACTION_INPUT), table, every)
 
-    catch_up(spark, data_dir, ["rad_reports"], start)
+    catch_up(table, _inputs(data_dir, "rad_reports"), start)
     return table.read()
 
 
-def stream_upsert_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_findings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A findings table maintained from the live change feed, in summary."""
-    table = findings_table(spark, scratch_folder(spark, "upserts"))
-    changes = read_table(spark, data_dir, "report_changes")
-    replay({"report_changes": changes}, partial(upsert_findings, table=table))
+    table = findings_table(spark, output_dir or scratch_folder(spark, "upserts"))
+    feed = VersionedTable(spark, f"{table.path}/feed")
+    if not feed.parts():
+        feed.replace(read_table(spark, data_dir, "report_changes").sort("loaded_at", "change_id"))
+    (in_arrival_order,) = feed.folders()
+    catch_up(table, {"report_changes": in_arrival_order}, partial(upsert_findings, table=table))
     return summarize(table.read(), *REPORT_KEY, "change_id", "version_no")
 
 
-def stream_daily_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_category_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Live counts of Lung-RADS categories per facility and exam day."""
-    counts = monitors.DailyCategoryCounts(spark, scratch_folder(spark, "counts"))
-    catch_up(spark, data_dir, ["rad_reports"], counts.start)
+    counts = monitors.DailyCategoryCounts(spark, output_dir or scratch_folder(spark, "counts"))
+    catch_up(counts.table, _inputs(data_dir, "rad_reports"), counts.start)
     return counts.read()
 
 
-def stream_suspicious_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_suspicious_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One alert for each report that arrives with a suspicious category."""
-    alerts = monitors.SuspiciousAlerts(spark, scratch_folder(spark, "alerts"))
-    catch_up(spark, data_dir, ["rad_reports"], alerts.start)
+    alerts = monitors.SuspiciousAlerts(spark, output_dir or scratch_folder(spark, "alerts"))
+    catch_up(alerts.table, _inputs(data_dir, "rad_reports"), alerts.start)
     return alerts.read()
 
 
-def stream_patient_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_patient_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each patient's latest and worst category, kept current as reports arrive."""
-    status = monitors.PatientStatus(spark, scratch_folder(spark, "status"))
-    catch_up(spark, data_dir, ["rad_reports"], status.start)
+    status = monitors.PatientStatus(spark, output_dir or scratch_folder(spark, "status"))
+    catch_up(status.table, _inputs(data_dir, "rad_reports"), status.start)
     return status.read()
 
 
-def stream_followup_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_followup_closure(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A case per positive result, closed when a later chest scan or biopsy arrives."""
-    cases = monitors.FollowupCases(spark, scratch_folder(spark, "cases"))
-    catch_up(spark, data_dir, ["rad_reports", "rad_exams"], cases.start)
+    cases = monitors.FollowupCases(spark, output_dir or scratch_folder(spark, "cases"))
+    catch_up(cases.table, _inputs(data_dir, "rad_reports", "rad_exams"), cases.start)
     return cases.read()
+
+
+def _inputs(data_dir: str, *names: str) -> dict[str, str]:
+    return {name: table_path(data_dir, name) for name in names}

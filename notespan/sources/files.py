@@ -17,6 +17,10 @@ class Folder:
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._created = False
 
+    def uri(self) -> str:
+        """The absolute path with its file system, for readers other than Spark's."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names in the folder or a subfolder, hidden ones aside."""
         folder = self._child(subfolder)

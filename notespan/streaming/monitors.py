@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,9 @@ from notespan.streaming.core import first_sightings, write_stream
 
 _RAD_CLASS = f"{rads.class_of('severity')} AS rad_class"
 
+_CASE = (*ROW_IDS, "patient_sid", "rad_class", "exam_date")
+_PERIOD_DAYS = 183
+
 
 class DailyCategoryCounts:
     """Rows per exam day, facility and Lung-RADS category, and how many are coded otherwise.
@@ -125,13 +130,15 @@ class FollowupCases:
     """A case per positive screening result, closed by the patient's next chest scan or biopsy.
 
     A join of the two streams would pair each of a patient's cases with each of their exams, and
-    could never let go of either. Instead both go into a narrow ledger, and each batch runs an
-    as-of join for the patients it concerns. An earlier exam that arrives late corrects its case.
+    could never let go of either. Instead both go into a narrow ledger that is stored by period.
+    A batch reads only the periods within the horizon of its own rows, runs an as-of join for the
+    patients it concerns, and writes the cases that it opened or closed. An earlier exam that
+    arrives late corrects its case.
     """
 
     def __init__(self, spark: SparkSession, path: str, horizon_days: int = 365) -> None:
         self.table = KeyedTable(spark, f"{path}/cases", ROW_IDS, sequence="batch_id")
-        self._ledger = IncrementalTable(spark, f"{path}/ledger")
+        self._ledger = IncrementalTable(spark, f"{path}/ledger", partition_by=["period"])
         self._horizon_days = horizon_days
 
     def start(
@@ -151,17 +158,16 @@ class FollowupCases:
         return self.table.read().drop("batch_id")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._ledger.append(self._condensed(batch), batch_id)
-        patients = arrived.select("patient_sid").distinct()
-        entries = lookup(
-            self._ledger.read(), patients, "patient_sid", "inner", spread_by="report_sid, exam_date"
-        )
-        cases = entries.where("event IS NULL").drop("event").distinct()
+        entries = self._related(self._ledger.append(self._condensed(batch, batch_id), batch_id))
+        same_case = entries.where("event IS NULL").groupBy(*_CASE)
+        cases = same_case.agg(F.min("arrival").alias("arrival"))
         visits = entries.where("event IS NOT NULL")
-        closed = with_next_event(cases, visits, "patient_sid", "exam_date", ROW_IDS)
+        visits = visits.withColumn("event", F.col("event").withField("arrival", F.col("arrival")))
+        closed = with_next_event(cases, visits, "patient_sid", "exam_date", ROW_IDS, entries)
         wait = "datediff(event.exam_at, exam_date)"
         in_time = f"{wait} <= {self._horizon_days}"
-        rows = closed.selectExpr(
+        changed = closed.where(f"arrival = {batch_id} OR event.arrival = {batch_id} AND {in_time}")
+        rows = changed.selectExpr(
             *ROW_IDS,
             "patient_sid",
             "rad_class",
@@ -171,11 +177,21 @@ class FollowupCases:
         )
         self.table.append(rows, batch_id)
 
+    def _related(self, arrived: DataFrame) -> DataFrame:
+        """The ledger entries that could close, or be closed by, those that have just arrived."""
+        reach = math.ceil(self._horizon_days / _PERIOD_DAYS)
+        periods = [row.period for row in arrived.select("period").distinct().collect()]
+        near = {period + step for period in periods for step in range(-reach, reach + 1)}
+        entries = self._ledger.read().where(F.col("period").isin(near))
+        patients = arrived.select("patient_sid").distinct()
+        return lookup(entries, patients, "patient_sid", "inner", spread_by="report_sid, exam_date")
+
     @staticmethod
-    def _condensed(entries: DataFrame) -> DataFrame:
+    def _condensed(entries: DataFrame, batch_id: int) -> DataFrame:
         """Each case once, and of a patient's exams on one day only the first."""
-        same = entries.groupBy(*ROW_IDS, "patient_sid", "rad_class", "exam_date")
-        return same.agg(F.min("event").alias("event"))
+        firsts = entries.groupBy(*_CASE).agg(F.min("event").alias("event"))
+        period = f"int(floor(unix_date(exam_date) / {_PERIOD_DAYS})) AS period"
+        return firsts.selectExpr("*", f"{batch_id}L AS arrival", period).hint("rebalance", "period")
 
 
 def _scored(reports: DataFrame, condition: str) -> DataFrame:
