@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Collection
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notespan.functions.sql import one_of
 from notespan.operators.extraction import extract_findings, is_lung_report, total_spans
+from notespan.sources.scratch import Workspace
 from notespan.sources.store import VersionedTable
 
 _EXAM_MONTH = "coalesce(date_format(to_date(exam_at), 'yyyy-MM'), 'unknown')"
@@ -20,35 +21,32 @@ def backfill(
     table: VersionedTable,
     *,
     redo: Collection[str] = (),
-    max_steps: int = 8,
-    min_step_rows: int = 5_000_000,
+    months_per_step: int = 6,
 ) -> list[str]:
     """Extract the months that the table does not hold yet, and those named in ``redo``.
 
     A month counts as held only once it is completely written, so after a stop the same call
-    carries on where it left off. Each step scans the archive and records its months when it ends:
-    more steps lose less to a stop, fewer scan less often.
+    carries on where it left off, having lost one step at most. An archive is seldom stored in exam
+    order, so the lung reports of the missing months are first set out by step, in one scan.
 
     Returns:
         The months that were written, as ``yyyy-MM``, or ``unknown`` for undated reports.
     """
     dated = reports.withColumn("exam_month", F.expr(_EXAM_MONTH))
-    rows = Counter(dict(dated.groupBy("exam_month").count().collect()))
-    months = sorted((rows.keys() - table.parts()) | set(redo))
+    delivered = {row.exam_month for row in dated.select("exam_month").distinct().collect()}
+    months = sorted(delivered.difference(table.parts()).union(redo))
     if table.parts() and not months:
         return []
 
-    step_rows = max(min_step_rows, sum(rows[month] for month in months) / max_steps)
-    steps = [[]]
-    for month in months:
-        if sum(rows[planned] for planned in steps[-1]) >= step_rows:
-            steps.append([])
-        steps[-1].append(month)
-
-    for step in steps:
-        findings = extract_findings(dated.where(one_of("exam_month", step)))
-        # Few, evenly sized files per month: small months are gathered and large ones are split.
-        table.replace_partitions(findings.hint("rebalance", "exam_month"), "exam_month", step)
+    position = F.array_position(F.lit(months).cast("array<string>"), F.col("exam_month"))
+    missing = dated.where(one_of("exam_month", months)).where(is_lung_report())
+    numbered = missing.withColumn("_step", F.floor((position - 1) / months_per_step))
+    with Workspace() as workspace:
+        staged = workspace.store(numbered, partition_by=["_step"])
+        for number, step in enumerate(list(batched(months, months_per_step)) or [()]):
+            findings = extract_findings(staged.where(f"_step = {number}").drop("_step"))
+            # Few, evenly sized files per month: small months are gathered and large ones are split.
+            table.replace_partitions(findings.hint("rebalance", "exam_month"), "exam_month", step)
     return months
 
 

@@ -7,15 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notespan.columns import REPORT_KEY
+from notespan.columns import REPORT_KEY, TEXTS
 from notespan.functions import rads
 from notespan.functions.sql import any_of
-from notespan.operators.extraction import (
-    group_columns,
-    has_findings,
-    is_lung_report,
-    lung_findings,
-)
+from notespan.operators.extraction import add_groups, group_columns, has_findings, is_lung_report
 from notespan.operators.ranking import latest
 from notespan.sources.scratch import materialize
 from notespan.sources.store import VersionedTable
@@ -32,7 +27,11 @@ def store_groups(reports: DataFrame, folder: str, groups: Sequence[Group] = GROU
     A table holds the two keys and the group's columns, for the reports with something to record.
     """
     columns = [name for group in groups for name in group_columns(group)]
-    findings = lung_findings(_latest_versions(reports), groups=groups).select(*REPORT_KEY, *columns)
+    # Findings come before the choice of version, so that this choice moves no text.
+    lung_texts = {text: F.when(F.col("is_lung"), F.col(text)) for text in TEXTS.values()}
+    tested = reports.withColumn("is_lung", F.expr(is_lung_report())).withColumns(lung_texts)
+    searched = add_groups(tested, groups).select(*REPORT_KEY, "version_no", "is_lung", *columns)
+    findings = _latest_versions(searched).where("is_lung")
     if len(groups) > 1:
         findings = materialize(findings)
     for group in groups:

@@ -56,23 +56,21 @@ def test_a_stopped_backfill_redoes_only_incomplete_months(spark, tmp_path):
                 raise InterruptedError
             super().replace_partitions(*arguments)
 
-    texts = {1: "New lung mass", 2: "Solid lung", 35: "Knee", 70: "New lung mass"}
-    rows = [report(sid, text) for sid, text in texts.items()] + [
-        report(9, "New lung", exam_at=None)
-    ]
+    texts = {1: "New lung mass", 2: "Solid lung", 190: "New lung mass"}
+    texts |= dict.fromkeys((35, 70, 100, 130, 160), "Knee")
+    rows = [report(sid, text) for sid, text in texts.items()]
+    rows.append(report(9, "New lung", exam_at=None))
     with pytest.raises(InterruptedError):
-        backfill.backfill(
-            frame(spark, rows), StopsAfterOneStep(spark, str(tmp_path)), min_step_rows=3
-        )
+        backfill.backfill(frame(spark, rows), StopsAfterOneStep(spark, str(tmp_path)))
     table = VersionedTable(spark, str(tmp_path))
-    assert table.parts() == ["2022-01", "2022-02"]
-    assert backfill.backfill(frame(spark, rows), table) == ["2022-03", "unknown"]
+    assert table.parts() == [f"2022-0{month}" for month in range(1, 7)]
+    assert backfill.backfill(frame(spark, rows), table) == ["2022-07", "unknown"]
     assert backfill.backfill(frame(spark, rows), table) == []
 
-    amended = frame(spark, [report(1, "Lung clear"), report(2, "Solid lung"), report(70, "Knee")])
+    amended = frame(spark, [report(1, "Lung clear"), report(2, "Solid lung"), report(190, "Knee")])
     assert backfill.backfill(amended, table, redo=["2022-01"]) == ["2022-01"]
     stored = table.read().select("report_sid", "exam_month")
-    assert_same_rows(stored, [(2, "2022-01"), (70, "2022-03"), (9, "unknown")])
+    assert_same_rows(stored, [(2, "2022-01"), (190, "2022-07"), (9, "unknown")])
     assert all("/exam_month=" in name for name in stored.inputFiles())
 
 
