@@ -8,10 +8,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from notespan.llm import arrays
-from notespan.llm.words import AS_WRITTEN, Words, strings
+from notespan.llm.words import AS_WRITTEN, Words, joined_bytes, strings
 
 _DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -19,6 +20,8 @@ _DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # this word after each.
 _DIVIDER, _WORDS_PER_RUN = "~", 100
 
+_SLOT_BITS = 23
+
 _SPACING_PROBE = " It's  3.5\tmiles,\r\n\nor\vso\f(naïve) "
 
 
@@ -38,14 +41,14 @@ class Encoder:
 
     Args:
         definition: The content of a tokenizer file.
-        remembered_bytes: When the remembered words and ids outgrow this, they are forgotten.
+        remembered_words: Beyond so many, all words are forgotten, which bounds the memory.
     """
 
-    def __init__(self, definition: str, remembered_bytes: int = 80 << 20) -> None:
+    def __init__(self, definition: str, remembered_words: int = 2_000_000) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered_bytes = remembered_bytes
+        self._remembered_words = remembered_words
         self._divider = self._ids_of(_DIVIDER)
         by_word = [number for word in _SPACING_PROBE.split() for number in self._ids_of(word)]
         self._splits_at_spaces = len(self._divider) == 1 and by_word == self._ids_of(_SPACING_PROBE)
@@ -55,20 +58,32 @@ class Encoder:
         """The ids of each text."""
         if not self._splits_at_spaces:
             return arrays.lists(*self._one_by_one(strings(texts)))
-        if self._words.nbytes + self._ids.nbytes > self._remembered_bytes:
+        if self._words.count > self._remembered_words:
             self._forget()
 
-        words, known = Words(texts, AS_WRITTEN), len(self._words)
-        numbered = pa.concat_arrays([self._words, words.values()]).dictionary_encode()
-        self._words, new = numbered.dictionary, strings(numbered.dictionary[known:])
-        runs = [arrays.lists(*self._run(run)) for run in itertools.batched(new, _WORDS_PER_RUN)]
-        self._ids = pa.concat_arrays([self._ids, *runs])
-
-        per_word = self._ids.take(numbered.indices[known:])
-        return pa.ListArray.from_arrays(per_word.offsets.take(words.bounds), per_word.values)
+        words = Words(texts, AS_WRITTEN)
+        values, slots = words.values(), (words.hashes() >> (64 - _SLOT_BITS)).view(np.int64)
+        # The hash only points to a remembered word; it is taken if its bytes are the same.
+        numbers = self._slots.take(slots)
+        remembered = arrays.binaries(*self._words.content()).take(numbers)
+        missed = pc.indices_nonzero(pc.not_equal(remembered, values)).to_numpy().view(np.int64)
+
+        new = values.take(missed).dictionary_encode()
+        self._slots[slots[missed]] = numbers[missed] = self._words.count + new.indices.to_numpy()
+        spelled, bounds = joined_bytes(new.dictionary)
+        self._words.add(np.frombuffer(spelled, np.uint8), np.diff(bounds))
+        for run in itertools.batched(strings(new.dictionary), _WORDS_PER_RUN):
+            self._ids.add(*self._run(run))
+
+        ids, bounds = self._ids.content()
+        starts = bounds.take(numbers)
+        sizes = bounds[1:].take(numbers) - starts
+        per_text = np.diff(arrays.bounds_of(sizes).take(words.bounds))
+        return arrays.lists(ids.take(arrays.ranges(starts, sizes)), per_text)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        self._words, self._ids = _Sequences(np.uint8), _Sequences(np.int32)
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
 
     def _run(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
         ids = np.array(self._ids_of(f" {_DIVIDER} ".join([*words, ""])), np.int32)
@@ -83,3 +98,27 @@ class Encoder:
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+class _Sequences:
+    """Numbered sequences in one buffer that grows by doubling. Number 0 is the empty one."""
+
+    def __init__(self, dtype: type) -> None:
+        self._values, self._bounds, self.count = np.zeros(0, dtype), np.zeros(2, np.int64), 1
+
+    def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        used = self._bounds[self.count]
+        self._values = self._put(self._values, used, values)
+        self._bounds = self._put(self._bounds, self.count + 1, used + np.cumsum(sizes))
+        self.count += len(sizes)
+
+    def content(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._values, self._bounds[: self.count + 1]
+
+    @staticmethod
+    def _put(buffer: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+        if at + len(values) > len(buffer):
+            kept, buffer = buffer[:at], np.empty(2 * (at + len(values)), buffer.dtype)
+            buffer[:at] = kept
+        buffer[at : at + len(values)] = values
+        return buffer

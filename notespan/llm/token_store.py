@@ -22,10 +22,12 @@ from notespan.llm import arrays
 from notespan.llm.encoding import Encoder
 from notespan.llm.words import text_portions
 from notespan.operators.joins import lookup
+from notespan.session import default_settings
+from notespan.sources.scratch import FRUGAL_SETTINGS
 
 _ENCODED = "doc_id bigint, offset bigint, n_tokens bigint, next_offset bigint, token_ids array<int>"
 
-_PORTION_BYTES = 8 << 20
+_PORTION_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,8 @@ class TokenStore:
         ordered = texts.repartitionByRange(shard_count, "doc_id", "tie")
         ordered = ordered.sortWithinPartitions("doc_id", "tie").drop("tie")
         encoded = ordered.mapInArrow(encode, _ENCODED).withColumn("shard", F.spark_partition_id())
-        encoded.write.options(**layout.writer_options()).parquet(f"{self.path}/tokens")
+        with default_settings(self.spark, FRUGAL_SETTINGS):
+            encoded.write.options(**layout.writer_options()).parquet(f"{self.path}/tokens")
 
         shards = self._tokens().groupBy("shard")
         shards = shards.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))

@@ -43,12 +43,12 @@ def joined_bytes(texts: pa.Array, suffix: bytes = b"") -> tuple[bytes, np.ndarra
     """The bytes of all texts, each followed by ``suffix``, and the bounds of each in them."""
     plain = texts.cast(pa.large_binary()).fill_null(b"")
     sizes = pc.binary_length(plain).to_numpy() + len(suffix)
-    return suffix.join([*plain.to_pylist(), b""]), arrays.bounds_of(sizes)
+    return suffix.join([*plain.to_numpy(zero_copy_only=False), b""]), arrays.bounds_of(sizes)
 
 
 def strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings: null is empty, and invalid bytes become U+FFFD."""
-    raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    raw = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
     return [text.decode(errors="replace") for text in raw]
 
 
@@ -127,7 +127,7 @@ class Words:
         return arrays.mix(sums.take(arrays.ranges(starts[:-1], per_text)))
 
     def without(self, spans: Spans) -> pa.StringArray:
-        """The texts with merged spans and one space after each cut out; null where there is none."""
+        """The texts with merged spans and one space after each cut out; null if a text has none."""
         raw = np.frombuffer(self._raw, np.uint8)
         begins = self._starts[self.bounds[spans.rows] + spans.begins]
         ends = self._ends[self.bounds[spans.rows] + spans.ends - 1]
