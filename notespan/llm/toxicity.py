@@ -29,8 +29,8 @@ _PORTION_BYTES = 1 << 18
 # Counts are added up in this many slices of the hash space, each by a task of its own.
 _COUNT_SLICES = 64
 
-# With few labels no ratio is sure. So many of the surest n-grams are used all the same.
-_LEAST_FEATURES = 200
+# With few labels no ratio is large or sure. Then it is enough to come this close to the best.
+_SHARE_OF_BEST = 0.6
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability that the whole text is toxic. Null scores as empty does."""
+        """Add ``score``, the probability that the whole text is toxic. Null counts as empty."""
 
         def probabilities(texts: pa.Array) -> pa.Array:
             wanted, margins = _marks(self.features, self.ngrams), np.full(len(texts), self.bias)
@@ -175,8 +175,8 @@ def _telling_features(
     ratios = np.log((toxic / share + 1) / (clean / (1 - share) + 1))
     z = np.abs(toxic - share * (clean + toxic)) / np.sqrt(share * (1 - share) * (clean + toxic))
     surest = np.argsort(-z, kind="stable")
-    telling = (z >= least_z) & (np.abs(ratios) >= least_ratio)
-    telling[surest[:_LEAST_FEATURES]] = True
+    telling = z >= min(least_z, _SHARE_OF_BEST * z.max())
+    telling &= np.abs(ratios) >= min(least_ratio, _SHARE_OF_BEST * np.abs(ratios).max())
     chosen = np.sort(surest[telling[surest]][:limit])
     return seen[chosen], ratios[chosen]
 
