@@ -176,7 +176,7 @@ def _merge_range(slices: pa.Table) -> pa.Table:
 
 
 def _numbered_through(merged: DataFrame) -> DataFrame:
-    """Continue the positions of each range, and the visits of its first URL, from earlier ranges."""
+    """Continue each range's positions, and the visits of its first URL, from earlier ranges."""
     ranges = merged.groupBy("key_range").agg(
         F.count("*").alias("captures"),
         F.min("url_key").alias("first_url"),

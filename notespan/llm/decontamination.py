@@ -138,7 +138,7 @@ def _search_shard(
 
 
 def _windows(items: pa.Table, vocabulary: pa.Array, window: int) -> tuple[np.ndarray, ...]:
-    """The items in a shard's symbols, and the item, start and length of each window it can spell."""
+    """The items in a shard's symbols, and the item, start and length of each window it spells."""
     words = Words(items["text"].combine_chunks(), LETTERS_AND_DIGITS)
     numbers = pc.index_in(words.values(), vocabulary).fill_null(-1).to_numpy()
     per_item = np.maximum(words.counts - window + 1, words.counts > 0)

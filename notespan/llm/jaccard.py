@@ -43,7 +43,7 @@ def similar_groups(
 ) -> DataFrame:
     """Group documents that are linked, directly or in a chain, by similar shingle sets.
 
-    Words lie between ASCII white space, with A-Z in lower case. A text of fewer than ``width`` words
+    Words lie between ASCII white space, with A-Z in lower case. A text of under ``width`` words
     is one shingle. A null or blank text has none and is linked to nothing. Of rows that share a
     ``doc_id`` the one with the greatest text counts, and rows without an id are left out.
 

@@ -21,7 +21,7 @@ from notespan.llm.substrings import remove_repeats
 from notespan.llm.token_store import TokenStore
 from notespan.llm.toxicity import ToxicityModel, train_toxicity
 from notespan.llm.warc import write_archives
-from notespan.sources.scratch import scratch_folder
+from notespan.sources.scratch import materialize, scratch_folder
 
 # A fixed quarter of the documents is never learned from, so that models can be scored on it.
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
@@ -45,7 +45,7 @@ def chat_audit(turns: DataFrame) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in a ten-word window of a benchmark item, and of which."""
+    """How many words of each document lie in ten-word windows of benchmark items, and of which."""
     docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
     return find_contamination(docs, benchmark).selectExpr(
         "doc_id",
@@ -80,8 +80,8 @@ def warc_captures(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Archive the pages, and list every capture as the index over those archives has it."""
     path = output_dir or f"{scratch_folder(spark, 'crawl')}/archives"
     write_archives(read(spark, data_dir, "pages"), path, UNKNOWN_CRAWL_TIME)
-    record = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-    return capture_histories(spark, path).select(*record, "url_key", "position", "visit")
+    captures = capture_histories(spark, path)
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def stored_tokens(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
     spark = docs.sparkSession
     store = TokenStore(spark, output_dir or scratch_folder(spark, "tokens"))
     store.write(docs, load_tokenizer(), END_OF_DOCUMENT_ID)
-    return store.read().select("doc_id", "start", "n_tokens", crc32("token_ids").alias("ids_crc32"))
+    return materialize(store.read().withColumn("ids_crc32", crc32("token_ids")).drop("token_ids"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

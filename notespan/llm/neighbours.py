@@ -133,7 +133,9 @@ class _Index:
         cell = f"explode(sequence(0L, {self.cells - 1})) AS cell"
         return queries.selectExpr("id", "vector", cell, "CAST(NULL AS array<bigint>) AS buckets")
 
-    def search(self, filed: DataFrame, probes: DataFrame, k: int, workspace: Workspace) -> DataFrame:
+    def search(
+        self, filed: DataFrame, probes: DataFrame, k: int, workspace: Workspace
+    ) -> DataFrame:
         """The best ``k`` candidates of every query in each tile that it reaches."""
         row_counts = filed.groupBy("cell").agg(F.count("*").alias("rows"))
         query_counts = probes.groupBy("cell").agg(F.count("*").alias("queries"))
@@ -237,7 +239,7 @@ def _first(matches: DataFrame, k: int) -> DataFrame:
 def _with_true_neighbours(
     sample: pa.Table, rows: DataFrame, k: int, dimension: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sample's vectors, those of their true neighbours, and whose neighbour each of these is."""
+    """The sample's vectors, those of their true neighbours, and whose neighbour each one is."""
     sample_ids, queries = sample["id"].to_numpy(), _matrix(sample["vector"], dimension)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

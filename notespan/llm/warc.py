@@ -154,7 +154,7 @@ def _lines(payloads: pa.Array, pages: pa.Array, originals: pa.Array) -> pa.Array
     lines = []
     for row in zip(payloads.to_pylist(), pages.to_pylist(), originals.to_pylist()):
         member = zlib.compress(_record(*row), 3, _GZIP_WINDOW)
-        # A member ends with its size, whose last byte is not zero from 16 MiB up; an empty one's is.
+        # A member's last byte is part of its size. From 16 MiB up, an empty one supplies the zero.
         lines.append((member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1])
     return pa.array(lines, pa.binary())
 
