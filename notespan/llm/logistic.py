@@ -1,4 +1,4 @@
-"""Logistic regression on a bounded sample with sparse, scaled presence features."""
+"""Logistic regression on a bounded sample with sparse features."""
 
 from __future__ import annotations
 
@@ -18,26 +18,26 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    rows: np.ndarray, columns: np.ndarray, scales: np.ndarray, labels: np.ndarray, penalty: float
+    cells: tuple[np.ndarray, np.ndarray, np.ndarray], width: int, labels: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
     """Minimize the log loss plus an L2 penalty by truncated Newton steps.
 
     Args:
-        rows: With ``columns``, the cells of the design matrix that are not zero.
-        scales: The value of those cells, for each column.
+        cells: The row, column and value of each cell of the design matrix that is not zero.
+        width: The number of columns.
 
     Returns:
         The weights of the columns and the intercept.
     """
-    strength = np.append(np.full(len(scales), penalty), _PRIOR_STRENGTH)
-    prior = np.append(np.zeros(len(scales)), _PRIOR_BIAS)
+    rows, columns, values = cells
+    strength = np.append(np.full(width, penalty), _PRIOR_STRENGTH)
+    prior = np.append(np.zeros(width), _PRIOR_BIAS)
 
     def margins(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, (weights[:-1] * scales).take(columns), len(labels)) + weights[-1]
+        return np.bincount(rows, weights.take(columns) * values, len(labels)) + weights[-1]
 
-    def transposed(values: np.ndarray) -> np.ndarray:
-        sums = np.bincount(columns, values.take(rows), len(scales))
-        return np.append(sums * scales, values.sum())
+    def transposed(per_row: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(columns, per_row.take(rows) * values, width), per_row.sum())
 
     def loss(weights: np.ndarray) -> float:
         misfit = np.logaddexp(0, margins(weights) * (1 - 2 * labels)).sum()

@@ -1,11 +1,11 @@
 """A linear toxicity classifier on character n-grams scaled by naive Bayes log-count ratios.
 
-A text is the set of its hashed n-grams, in lower case and with punctuation as spaces. Each n-gram
-enters a logistic regression with the log of how much likelier toxic texts are to have it. Under an
-L2 penalty that lets telling n-grams take large weights cheaply, and keeps the others near zero.
+A text is the bag of its hashed n-grams, in lower case and with punctuation as spaces. Each enters a
+logistic regression scaled by the log of how much likelier toxic texts are to have it. Under an L2
+penalty that lets telling n-grams take large weights cheaply, and keeps the others near zero.
 
-Only presence counts and nothing is divided by length, so a toxic passage weighs the same however
-much clean text surrounds it.
+Repeats count by their logarithm. A text scores as high as the whole or its worst passage does, so
+a toxic passage cannot hide in a long clean text.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ from notespan.operators.joins import prefilter
 from notespan.sources.scratch import Workspace
 
 _PORTION_BYTES = 1 << 18
+_PASSAGE_CHARACTERS = 4_000
+
+# A feature is an n-gram's hash of so many bits, which leaves room in an integer for its row.
+_FEATURE_BITS = 40
+_FEATURE_MASK = (1 << _FEATURE_BITS) - 1
 
 # Counts are added up in this many slices of the hash space, each by a task of its own.
 _COUNT_SLICES = 64
@@ -35,16 +40,27 @@ _SHARE_OF_BEST = 0.6
 
 @dataclass(frozen=True)
 class NGrams:
-    """Character n-grams from ``shortest`` to ``longest``, hashed into ``2**bits`` features."""
+    """Character n-grams from ``shortest`` to ``longest``, counted in ``2**bits`` buckets."""
 
     shortest: int = 3
     longest: int = 7
     bits: int = 22
 
-    def present(
+    def buckets(self, features: np.ndarray) -> np.ndarray:
+        """The bucket of each feature."""
+        return features >> (_FEATURE_BITS - self.bits)
+
+    def count(
         self, texts: pa.Array, wanted: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of row and feature, of all features or of those marked as wanted."""
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, feature and count of all features that occur, or of those in the wanted buckets."""
+        rows, _, features = self.occurrences(texts, wanted)
+        return self.tally(rows, features)
+
+    def occurrences(
+        self, texts: pa.Array, wanted: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row of every n-gram, its distance from the end of the text, and its feature."""
         plain = [
             f" {text.lower()} ".encode().translate(LETTERS_AND_DIGITS).decode()
             for text in strings(texts)
@@ -54,17 +70,24 @@ class NGrams:
         rows = arrays.owners(lengths)
         left = np.repeat(lengths.cumsum(), lengths) - np.arange(len(rows))
 
-        pairs, hashes = [], np.ones(len(rows), np.uint64)
+        found, hashes = [], np.ones(len(rows), np.uint64)
         for length in range(1, self.longest + 1):
             hashes += characters[length - 1 : length - 1 + len(rows)]
             hashes *= arrays.GOLDEN
             if length >= self.shortest:
-                features = (hashes >> (64 - self.bits)).view(np.int64)
-                fits = left >= length
-                at = np.flatnonzero(fits if wanted is None else fits & wanted.take(features))
-                pairs.append(rows.take(at) << self.bits | features.take(at))
-        found = arrays.distinct(np.concatenate(pairs))
-        return found >> self.bits, found & ((1 << self.bits) - 1)
+                features, fits = (hashes >> (64 - _FEATURE_BITS)).view(np.int64), left >= length
+                if wanted is not None:
+                    fits &= wanted.take(self.buckets(features))
+                at = np.flatnonzero(fits)
+                found.append((rows.take(at), left.take(at), features.take(at)))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def tally(self, groups: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The distinct pairs of group and feature, and how often each occurs."""
+        ordered = np.sort(groups << _FEATURE_BITS | features)
+        starts, counts = arrays.runs(ordered)
+        found = ordered.take(starts)
+        return found >> _FEATURE_BITS, found & _FEATURE_MASK, counts
 
 
 @dataclass(frozen=True)
@@ -77,19 +100,30 @@ class ToxicityModel:
     bias: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability that the whole text is toxic. Null counts as empty."""
+        """Add ``score``, the probability that the text is toxic. Null counts as empty."""
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            wanted, margins = _marks(self.features, self.ngrams), np.full(len(texts), self.bias)
-            for part in text_portions(texts, _PORTION_BYTES):
-                rows, features = self.ngrams.present(texts[part], wanted)
-                weights = self.weights[np.searchsorted(self.features, features)]
-                margins[part] += np.bincount(rows, weights, len(margins[part]))
+            wanted = _marks(self.ngrams.buckets(self.features), self.ngrams)
+            parts = text_portions(texts, _PORTION_BYTES)
+            margins = np.concatenate([self._worst_margins(texts[part], wanted) for part in parts])
             return pa.array(sigmoid(margins))
 
         scorer = F.arrow_udf(probabilities, "double").asNondeterministic()
         return docs.withColumn("score", scorer("text"))
 
+    def _worst_margins(self, texts: pa.Array, wanted: np.ndarray) -> np.ndarray:
+        rows, distances, features = self.ngrams.occurrences(texts, wanted)
+        passages, numbers = np.unique(
+            rows << 32 | distances // _PASSAGE_CHARACTERS, return_inverse=True
+        )
+        margins = self._margins(rows, features, len(texts))
+        np.maximum.at(margins, passages >> 32, self._margins(numbers, features, len(passages)))
+        return margins
+
+    def _margins(self, groups: np.ndarray, features: np.ndarray, size: int) -> np.ndarray:
+        groups, columns, values = _cells(*self.ngrams.tally(groups, features), self.features)
+        return self.bias + np.bincount(groups, self.weights[columns] * values, size)
+
 
 def train_toxicity(
     docs: DataFrame,
@@ -97,9 +131,9 @@ def train_toxicity(
     ngrams: NGrams = NGrams(),
     max_features: int = 50_000,
     least_z: float = 5.0,
-    least_ratio: float = 3.0,
+    least_ratio: float = 1.0,
     penalty: float = 1.0,
-    fit_entries: int = 4_000_000,
+    fit_entries: int = 2_000_000,
 ) -> ToxicityModel:
     """Learn from the documents that have a label. Only their texts are features.
 
@@ -109,8 +143,8 @@ def train_toxicity(
     Args:
         labels: ``doc_id`` and ``toxic``, 0 or 1.
         max_features: The size of the model; the n-grams with the surest ratios are kept.
-        least_z: How many standard errors a ratio must lie from zero for its n-gram to be used.
-        least_ratio: The least size of such a log ratio.
+        least_z: How many standard errors a ratio must lie above zero for its n-gram to be used.
+        least_ratio: The least such log ratio.
         penalty: The strength of the L2 penalty.
         fit_entries: Bounds the sample that the regression is fitted on: the expected number of its
             rows plus the features present in them.
@@ -121,16 +155,21 @@ def train_toxicity(
     with Workspace() as workspace:
         labelled = workspace.store(labelled)
         counts = _document_counts(labelled, ngrams)
-        features, ratios = _telling_features(counts, least_z, least_ratio, max_features)
-        share = fit_entries / max(1, labelled.count() + int(counts[:, features].sum()))
+        buckets, ratios = _telling_buckets(counts, least_z, least_ratio, max_features)
+        share = fit_entries / max(1, labelled.count() + int(counts[:, buckets].sum()))
         sample = labelled.where(F.pmod(F.xxhash64("doc_id"), 1 << 40) < share * (1 << 40))
-        rows, columns, toxic = _design(sample, ngrams, features)
-    weights, bias = fit_logistic(rows, columns, ratios, toxic, penalty)
+        rows, found, repeats, toxic = _sample_counts(sample, ngrams, buckets)
+
+    features = _commonest_per_bucket(found[toxic[rows] == 1], ngrams)
+    ratios = ratios[np.searchsorted(buckets, ngrams.buckets(features))]
+    rows, columns, values = _cells(rows, found, repeats, features)
+    cells = rows, columns, values * ratios[columns]
+    weights, bias = fit_logistic(cells, len(features), toxic, penalty)
     return ToxicityModel(ngrams, features, weights * ratios, bias)
 
 
 def _document_counts(labelled: DataFrame, ngrams: NGrams) -> np.ndarray:
-    """How many clean (row 0) and toxic (row 1) texts have each feature."""
+    """How many clean (row 0) and toxic (row 1) texts have an n-gram of each bucket."""
     size = (2 << ngrams.bits) // _COUNT_SLICES
 
     def packed(numbers, slices) -> pa.Table:
@@ -144,9 +183,9 @@ def _document_counts(labelled: DataFrame, ngrams: NGrams) -> np.ndarray:
         counts = np.zeros(2 << ngrams.bits, np.uint32)
         for texts, toxic in (batch.columns for batch in batches):
             for part in text_portions(texts, _PORTION_BYTES):
-                rows, features = ngrams.present(texts[part])
-                features |= toxic[part].to_numpy().take(rows) << ngrams.bits
-                np.add.at(counts, features, np.uint32(1))
+                rows, features, _ = ngrams.count(texts[part])
+                classes = toxic[part].to_numpy().take(rows) << ngrams.bits
+                np.add.at(counts, classes | ngrams.buckets(features), np.uint32(1))
         yield from packed(range(_COUNT_SLICES), counts.reshape(-1, size)).to_batches()
 
     def add_up(key: tuple[pa.Scalar], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,10 +201,10 @@ def _document_counts(labelled: DataFrame, ngrams: NGrams) -> np.ndarray:
     return counts.reshape(2, -1)
 
 
-def _telling_features(
+def _telling_buckets(
     counts: np.ndarray, least_z: float, least_ratio: float, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features whose log-count ratio is both large and sure, in order, and those ratios."""
+    """The buckets whose log-count ratio is both high and sure, in order, and those ratios."""
     seen = np.flatnonzero(counts[0] + counts[1] > 1)
     clean, toxic = counts[:, seen].astype(np.float64)
     if not clean.any() or not toxic.any():
@@ -173,30 +212,50 @@ def _telling_features(
     # Smoothing in proportion to the classes gives a feature that was never seen a ratio of zero.
     share = toxic.sum() / (toxic.sum() + clean.sum())
     ratios = np.log((toxic / share + 1) / (clean / (1 - share) + 1))
-    z = np.abs(toxic - share * (clean + toxic)) / np.sqrt(share * (1 - share) * (clean + toxic))
+    z = (toxic - share * (clean + toxic)) / np.sqrt(share * (1 - share) * (clean + toxic))
     surest = np.argsort(-z, kind="stable")
     telling = z >= min(least_z, _SHARE_OF_BEST * z.max())
-    telling &= np.abs(ratios) >= min(least_ratio, _SHARE_OF_BEST * np.abs(ratios).max())
+    telling &= ratios >= min(least_ratio, _SHARE_OF_BEST * ratios.max())
     chosen = np.sort(surest[telling[surest]][:limit])
     return seen[chosen], ratios[chosen]
 
 
-def _design(sample: DataFrame, ngrams: NGrams, features: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The rows and columns of the sample's features that are present, and its labels."""
+def _sample_counts(
+    sample: DataFrame, ngrams: NGrams, buckets: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Row, feature and count of the sample's n-grams in these buckets, and its labels."""
+
+    def counted(texts: pa.Array) -> pa.Array:
+        rows, features, counts = ngrams.count(texts, _marks(buckets, ngrams))
+        pairs = arrays.structs(feature=features, count=counts.astype(np.int32))
+        return arrays.lists(pairs, np.bincount(rows, minlength=len(texts)))
+
+    schema = "array<struct<feature: bigint, count: int>>"
+    found = corpus.text_function(counted, schema, _PORTION_BYTES)("text").alias("found")
+    table = sample.select("doc_id", "toxic", found).toArrow().sort_by("doc_id")
+    lists = table["found"].combine_chunks()
+    features, counts = (field.to_numpy() for field in lists.flatten().flatten())
+    rows = arrays.owners(lists.value_lengths().to_numpy())
+    return rows, features, counts, table["toxic"].to_numpy()
+
+
+def _commonest_per_bucket(found: np.ndarray, ngrams: NGrams) -> np.ndarray:
+    """In order, the feature that made each bucket telling. Its chance neighbours get no weight."""
+    features, counts = np.unique(found, return_counts=True)
+    features = features[np.lexsort((-counts, ngrams.buckets(features)))]
+    return features[arrays.changes(ngrams.buckets(features))]
 
-    def columns_of(texts: pa.Array) -> pa.Array:
-        rows, found = ngrams.present(texts, _marks(features, ngrams))
-        columns = np.searchsorted(features, found).astype(np.int32)
-        return arrays.lists(columns, np.bincount(rows, minlength=len(texts)))
 
-    present = corpus.text_function(columns_of, "array<int>", _PORTION_BYTES)("text")
-    table = sample.select("doc_id", "toxic", present.alias("columns")).toArrow().sort_by("doc_id")
-    columns = table["columns"].combine_chunks()
-    rows = arrays.owners(columns.value_lengths().to_numpy())
-    return rows, columns.flatten().to_numpy().astype(np.int64), table["toxic"].to_numpy()
+def _cells(
+    rows: np.ndarray, found: np.ndarray, counts: np.ndarray, features: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and damped count of those of the found features that the model has."""
+    columns = np.searchsorted(features, found)
+    known = np.append(features, -1)[columns] == found
+    return rows[known], columns[known], 1 + np.log(counts[known])
 
 
-def _marks(features: np.ndarray, ngrams: NGrams) -> np.ndarray:
+def _marks(buckets: np.ndarray, ngrams: NGrams) -> np.ndarray:
     marks = np.zeros(1 << ngrams.bits, bool)
-    marks[features] = True
+    marks[buckets] = True
     return marks

@@ -1,6 +1,13 @@
+"""What the tests of the training-data operators share."""
+
 import os
 
 import pytest
+from hypothesis import settings
+
+# Spark keeps the machine busy, so the time of a single example means nothing.
+settings.register_profile("untimed", deadline=None, database=None)
+settings.load_profile("untimed")
 
 
 @pytest.fixture(scope="session")
