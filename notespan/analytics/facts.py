@@ -59,18 +59,11 @@ def _described_nodules(note: str) -> str:
 
 
 def _lung_mentions(note: str) -> str:
-    sentence = located(note), nodules.THIS_PHRASE
-    mentions = measured_nodules(
-        note,
-        id=f"concat_ws(':', report_sid, {literal(note)}, {nodules.THIS_PHRASE})",
-        note_type=literal(note),
-        lobe=clinical.named_lobe(*sentence),
-        texture=clinical.named_texture(*sentence),
-        is_new=clinical.says(clinical.CALLED_NEW, *sentence),
-        in_summary="true" if note == "imp" else clinical.is_in_summary(*sentence),
-        doubtful=clinical.says(clinical.NO_LUNG_NODULE, *sentence),
-    )
-    return f"filter({mentions}, mention -> mention.lobe IS NOT NULL OR NOT mention.doubtful)"
+    return clinical.mentions(TEXTS[note], located(note), note)
+
+
+def _versionless_statements(text: str) -> str:
+    return rads.statements(clinical.without_rads_versions(text))
 
 
 def _followup(note: str) -> str:
@@ -91,6 +84,11 @@ def both_notes(per_note: Callable[[str], str]) -> str:
 # The severity of the report's Lung-RADS category; null if it states none.
 SEVERITY = Fact("severity", rads.report_severity(*map(rads.statements, TEXTS.values())))
 
+# The same, where a version number such as "Lung-RADS 1.1" is not taken for the score.
+VERSIONLESS_SEVERITY = Fact(
+    "severity", rads.report_severity(*map(_versionless_statements, TEXTS.values()))
+)
+
 # How that category relates to the diagnosis codes.
 CODE_AGREEMENT = Fact(
     "lungrad_compare_flag",
@@ -107,12 +105,11 @@ NODULES = Fact(
 # The size of the largest of them; null if there is none.
 LARGEST_SIZE = Fact("size_mm", f"greatest({both_notes(largest_size)})", (SIZE_TERM_GROUP,))
 
-# The lung nodules among them, read more closely and body first; see `matching.with_restatements`.
+# Every measurement of a lung nodule, read more closely and body first.
 LUNG_MENTIONS = Fact(
     "mentions",
     matching.with_restatements(f"concat({_lung_mentions('rep')}, {_lung_mentions('imp')})"),
-    (SIZE_TERM_GROUP,),
-    clinical.CLINICAL_CATEGORIES,
+    raw=clinical.CLINICAL_CATEGORIES,
 )
 
 # The advised follow-up interval and the text that gives it, impression first; null if none does.

@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notespan.analytics.facts import LARGEST_SIZE, LUNG_MENTIONS
-from notespan.functions.matching import by_lobe, pair_off
+from notespan.functions.matching import pair_off, sightings, track
 from notespan.operators.current import current_facts
 from notespan.operators.graphs import follow_links
 from notespan.operators.joins import lookup
-from notespan.operators.sequences import with_previous
+from notespan.operators.sequences import with_position, with_previous
 from notespan.sources.scratch import materialize
 
 
-def nodule_identities(reports: DataFrame, exams: DataFrame) -> DataFrame:
-    """Give every mention of a measured lung nodule the id of the physical nodule it describes.
+def nodule_identities(reports: DataFrame, exams: DataFrame, stretch: int = 64) -> DataFrame:
+    """Give every measurement of a lung nodule the id of the physical nodule it describes.
 
-    Within a report, a summary restates the most similar nodule of the body. Across reports, the
-    nodules of a lobe are matched one to one, closest first, with those in the patient's previous
-    report on that lobe, unless they are called new or have changed too much. ``nodule_id`` is the
-    id of the nodule's first mention, so it lasts as further reports arrive. ``link`` says how a
-    mention got it: ``first``, ``same_report`` or ``earlier_report``.
+    Within a report, a summary restates the most similar nodule of the body. A report's nodules are
+    then matched one to one, closest first, with the last sighting of every nodule that the patient
+    is known to have, unless they are called new or have changed too much. ``nodule_id`` is the id
+    of the nodule's first mention, so it lasts as further reports arrive. ``link`` says how each
+    got it: ``first``, ``same_report`` or ``earlier_report``.
+
+    A history of more than ``stretch`` reports is tracked in stretches by separate tasks. What is
+    new in one is matched with the nodules of the one before, so a nodule is forgotten only if it
+    goes unmentioned for that many reports.
 
     The exam registry supplies the patient and time where a report lacks them. A report that has
     neither there is not linked to others.
@@ -39,13 +43,14 @@ def nodule_identities(reports: DataFrame, exams: DataFrame) -> DataFrame:
     )
     mentions = described.selectExpr("report_sid", "patient_sid", "exam_at", "inline(mentions)")
     in_history = "patient_sid IS NOT NULL AND exam_at IS NOT NULL"
-    links = _links_to_earlier_reports(described.where(in_history)).union(
+    links = _links_to_earlier_reports(described.where(in_history), stretch).union(
         mentions.where(f"restates IS NOT NULL OR NOT ({in_history})").select("id", "restates")
     )
     return mentions.join(follow_links(links), F.expr("id = node")).selectExpr(
         "report_sid",
         "note_type",
         "phrase_no",
+        "end_pos",
         "patient_sid",
         "to_date(exam_at) AS exam_date",
         "lobe",
@@ -57,11 +62,20 @@ def nodule_identities(reports: DataFrame, exams: DataFrame) -> DataFrame:
     )
 
 
-def _links_to_earlier_reports(described: DataFrame) -> DataFrame:
+def _links_to_earlier_reports(described: DataFrame, stretch: int) -> DataFrame:
     order = ["exam_at", "report_sid"]
-    lobes = described.selectExpr("patient_sid", *order, f"inline({by_lobe('mentions')})")
-    history = with_previous(lobes, ["patient_sid", "lobe"], order, ["seen"])
-    return history.selectExpr(f"inline({pair_off('seen', 'previous.seen')})")
+    visits = described.selectExpr("patient_sid", *order, f"{sightings('mentions')} AS seen")
+    tracked = materialize(
+        with_position(visits, "patient_sid", order)
+        .groupBy("patient_sid", F.expr(f"position div {stretch} AS stretch"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "seen"))).alias("visits"))
+        .selectExpr("patient_sid", "stretch", f"inline(array({track('visits.seen')}))")
+    )
+    continued = "filter(linked, s -> s.parent IS NOT NULL)"
+    opened = pair_off("filter(linked, s -> s.parent IS NULL)", "previous.known")
+    stitched = with_previous(tracked, ["patient_sid"], ["stretch"], ["known"])
+    links = stitched.selectExpr(f"inline(concat({continued}, {opened}))")
+    return links.selectExpr("id AS node", "parent")
 
 
 def growth_since_baseline(exams: DataFrame, reports: DataFrame) -> DataFrame:

@@ -1,76 +1,219 @@
-"""A closer reading of the sentence that measures a nodule.
+"""A closer reading of nodules, scores and advice than the extraction's.
 
-The extraction's patterns are narrow on purpose: they know neither ``RUL`` nor ``part-solid``, and
-take an adrenal nodule like any other. Tracking a nodule and judging advice need those distinctions.
-``located`` is the result of locating `CLINICAL_CATEGORIES` in a text, and ``phrase_no`` numbers
-one of its sentences.
+The extraction's patterns are narrow on purpose: they know neither ``RUL`` nor ``3 mo``, and take an
+adrenal nodule like any other. Tracking a nodule and judging advice need those distinctions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from notespan.functions.sql import array, first_case, literal
-from notespan.vocabulary import Category
+from notespan.functions.rads import RADS_CLASSES
+from notespan.functions.regex import all_matches, first_match, holds, regex, whole_words
+from notespan.functions.sql import first_case, let, literal, struct
+from notespan.functions.text import phrases
+from notespan.vocabulary import NUMBER_WORDS, Category
+
+_NUMBER, _UNIT = r"[0-9]{1,3}(\.[0-9]{1,2})?", r"([mc]m|(milli|centi)met(er|re)s?)"
+_LENGTH = rf"({_NUMBER}\s?{_UNIT}?\s?(x|×|by|to|-)\s?){{0,2}}{_NUMBER}[-\s]{{0,2}}{_UNIT}"
+_TERM = r"nodul|lesion|mass(es)?\b|opacit|ggo\b|focus|neoplasm"
+
+_MEASUREMENT = Category("measurement", _LENGTH)
+_NODULE_TERM = Category("nodule_term", _TERM)
+_HEADING = Category("heading", r"(impression|conclusion|addendum)s?\s?:")
+
+# What has to be located in a text for `mentions`.
+CLINICAL_CATEGORIES = (_MEASUREMENT, _NODULE_TERM, _HEADING)
 
 _RIGHT, _LEFT = "(right|rt)", "(left|lt)"
 _UPPER, _LOWER = "(upper|ap(ex|ical))", r"(lower|(lung\s+)?bas(e|al|ilar))"
-_ON_THE = r"(\W*lobe)?\s+(on|of)\s+the\s+"
+
+
+def _lobe(side: str, level: str, *names: str) -> str:
+    lobe = r"(\W*lobe)?"
+    return whole_words(*names, rf"{side}\W*{level}{lobe}", rf"{level}{lobe}\s+o[nf]\s+the\s+{side}")
+
 
 # Lobes and textures by their wording, the first that applies deciding.
-_LOBES = (
-    Category("RUL", rf"\b(rul\b|{_RIGHT}\W*{_UPPER}|{_UPPER}{_ON_THE}right)"),
-    Category("RML", r"\b(rml\b|middle\W*lobe)"),
-    Category("RLL", rf"\b(rll\b|{_RIGHT}\W*{_LOWER}|{_LOWER}{_ON_THE}right)"),
-    Category("LUL", rf"\b(lul\b|{_LEFT}\W*{_UPPER}|{_UPPER}{_ON_THE}left|lingula)"),
-    Category("LLL", rf"\b(lll\b|{_LEFT}\W*{_LOWER}|{_LOWER}{_ON_THE}left)"),
+_LOBES = {
+    "RUL": _lobe(_RIGHT, _UPPER, "rul"),
+    "RML": whole_words("rml", r"middle\W*lobe"),
+    "RLL": _lobe(_RIGHT, _LOWER, "rll"),
+    "LUL": _lobe(_LEFT, _UPPER, "lul", "lingular?"),
+    "LLL": _lobe(_LEFT, _LOWER, "lll"),
+}
+_TEXTURES = {
+    "subsolid": r"(part(ly)?|sub|semi)\W*solid",
+    "ground_glass": r"ground\W*glass|gg[on]\b|non\W*solid",
+    "solid": r"solid\b|soft\W*tissue|(non|not|partly)\W*calcified",
+    "calcified": "calcified",
+}
+
+# Wording about another organ, or that says there is no such nodule.
+_NO_LUNG_NODULE = (
+    r"renal|kidney|hepat|liver|sple[en]|thyroid|pancrea|breast|osseous|brain|node\b|aort|stone|"
+    + whole_words(r"no\s+([0-9.]+\s*[mc]m\s+)?((lung|pulmonary)\s+)?(nodule|lesion|mass)")
 )
-_TEXTURES = (
-    Category("subsolid", r"(part(ly)?|sub|semi)\W*solid"),
-    Category("ground_glass", r"ground\W*glass|\bgg[on]\b|non\W*solid"),
-    Category("solid", r"\bsolid\b|soft\W*tissue|(non|not|partly)\W*calcified"),
-    Category("calcified", r"calcified"),
+_CALLED_NEW = r"new\b(?<!\wnew)(?<!\bno\snew)|not\s+(present|seen)\s+(before|previously)"
+_CALLED_OTHER = whole_words(r"second(?!\s+reading)", "third", "another", "additional", "separate")
+
+# The word before a size from an earlier study.
+_FORMERLY = "(previously|from|was)"
+_EARLIER_STUDY = r"(outside|prior|previous|earlier|old)\s+(images|films|stud(y|ies)|scans?|ct)"
+_SHOWED = rf"{_EARLIER_STUDY}\s+(\w+\s+){{0,2}}show"
+
+# How far from a measurement its description may lie.
+_CLAUSE_CHARACTERS = 120
+
+# Of the words between two measurements in a sentence, those that belong to the first.
+_FIRST_CLAUSE = r"(?s)^(.*(\sand\s|;)|.*,|(?=.*(measur\w+|\s(of|is|at|spans)|:)\s*$)|.*)"
+
+
+def mentions(text: str, located: str, note: str) -> str:
+    """One struct for each measurement of a lung nodule, described by the clause around it.
+
+    The fields are ``id``, ``note_type``, ``phrase_no``, ``end_pos``, ``lobe``, ``texture``,
+    ``size_mm``, a hash of the ``wording``, and the flags ``is_new``, ``is_other`` ("a second"),
+    ``in_summary`` and ``in_addendum``.
+
+    Args:
+        located: The result of locating `CLINICAL_CATEGORIES` in the text.
+    """
+    current = f"""filter({located}.{_MEASUREMENT.name},
+        m -> m.char_after NOT IN ('2', '3', '²', '³')
+        AND {holds("m.token_before", f"^[(]?{_FORMERLY}$")} IS NOT TRUE)"""
+    headings = f"filter({located}.{_HEADING.name}, h -> h.end_pos <= m.begin_pos)"
+    heading = f"lower(left(try_element_at({headings}, -1).match_text, 1))"
+    mention = struct(
+        id=f"concat_ws(':', report_sid, {literal(note)}, m.end_pos)",
+        note_type=literal(note),
+        phrase_no="m.phrase_no",
+        end_pos="m.end_pos",
+        lobe="lobe",
+        texture=_first_named(_TEXTURES, "clause"),
+        size_mm=_largest_mm("m.match_text"),
+        wording="xxhash64(trim(substring_index(clause, ':', -1)), lobe)",
+        is_new=holds("clause", _CALLED_NEW),
+        is_other=holds("clause", _CALLED_OTHER),
+        in_summary="true" if note == "imp" else f"coalesce({heading} != 'a', false)",
+        in_addendum=f"{heading} <=> 'a'",
+    )
+    of_lung = f"""NOT {holds("clause", _SHOWED)} AND (lobe IS NOT NULL
+        OR {holds("clause", _TERM)} AND NOT {holds("clause", _NO_LUNG_NODULE)})"""
+    read = let("lobe", _first_named(_LOBES, "clause"), f"IF({of_lung}, {mention}, NULL)")
+    near_term = f"""arrays_overlap(
+        {located}.{_NODULE_TERM.name}.phrase_no, array(m.phrase_no - 1, m.phrase_no))"""
+    described = let("clause", _clause(text), read)
+    each = f"transform(sizes, (m, i) -> IF({near_term}, {described}, NULL))"
+    return let("sizes", current, f"filter({each}, found -> found IS NOT NULL)")
+
+
+def without_comparisons(text: str) -> str:
+    """The text without the sizes that it quotes from earlier studies."""
+    quoted = rf"{_SHOWED}(?s:.*?)(?=\.\s|\z)|{whole_words(_FORMERLY)}\s++{_LENGTH}"
+    return _deleted(text, quoted)
+
+
+def without_rads_versions(text: str) -> str:
+    """The text without the version numbers and legends that pass for a Lung-RADS score."""
+    version = r"(?<=rads)\s*+(\xae|v?(1\.[01]|20\d\d)\b)"
+    return _deleted(text, rf"{version}|(?=lr)(\blr\s*+\d\w?:[a-z\s]++;\s*+){{2,9}}lr")
+
+
+def loosely_stated_severity(text: str) -> str:
+    """The worst score in spellings that the extraction passes over, such as "LR2" or "RADS 4a"."""
+    scores = all_matches(text, r"(?:lr(?<!\wlr)|rads?\W{0,3}(?:category)?)\s?([0-3]|4[abx])s?\b", 1)
+    severities = ", ".join(f"'{known.name}', {known.severity}" for known in RADS_CLASSES)
+    return f"array_max(transform({scores}, score -> map({severities})[upper(score)]))"
+
+
+_WORKUP = whole_words("pet", r"biops\w+", "bronchoscopy", "sampling", r"consult\w*", "referral")
+_WORKUP += r"|(tumou?r|nodule)\s++board|case\s++conference|direct\s++visuali"
+_FOLLOWUP = whole_words(r"follow[-\s]*+up", "f[-/]?u", "repeat")
+_SCAN = f"{_FOLLOWUP}|{whole_words('(ld)?cts?', 'mri?', 'imaging', 'examination', 'screening')}"
+_ADVISES = rf"recommend|advis|please|should|consider|continue|(plan|timing):|{_FOLLOWUP}"
+
+_AMOUNTS = {"a": 1, "an": 1} | {word: number for number, word in enumerate(NUMBER_WORDS, 1)}
+_PERIOD = rf"\b([0-9]{{1,3}}|{'|'.join(_AMOUNTS)})[-\s]*+(w(?:ee)?k|mo(?:nth)?|y(?:ea)?r)s?\b"
+
+# Wording that names a step or a period without advising it: refusals, history and headings.
+_WORDS, _STEP = r"(?:[\w/-]++\s++)", rf"({_WORKUP}|{_SCAN})([/\s]ct)?"
+_NOT_ADVICE = "|".join(
+    [
+        rf"(?<![\w/-]){_WORDS}{{1,4}}not\s++((recommend|advis|need|requir|indicat)ed|necessary)",
+        rf"\b(no|not|without)\s++{_WORDS}{{0,3}}{_STEP}",
+        rf"\b(prior|previous|recent|outside|earlier|last|on)\s++{_WORDS}{{0,2}}{_STEP}",
+        r"biopsy[-\s]proven|lung\W?rads\W++recommendation",
+        rf"\b(stable|unchanged)\s++(for|over)\s++{_PERIOD}|{_PERIOD}[-\s]++(ago|earlier|old)",
+    ]
 )
+_HEADER = r"(exam|history|indication|comparison|technique):"
+
+
+def advice_sentences(text: str, *, is_summary: bool) -> str:
+    """The sentences that give advice, cleared of the steps and periods that they do not advise.
+
+    In a summary, a bare "PET/CT" or "CT in 1 yr" is advice too, unless it comes with a size.
+    """
+    candidate = holds("sentence", _ADVISES)
+    if is_summary:
+        timed_scan = f"{holds('sentence', _SCAN)} AND {holds('sentence', f'{_PERIOD}|annual')}"
+        bare = f"({holds('sentence', _WORKUP)} OR {timed_scan})"
+        candidate = f"({candidate} OR {bare} AND NOT {holds('sentence', _LENGTH)})"
+    sentences = phrases(rf"replace(coalesce({text}, ''), r'\r\n', ' ')")
+    chosen = f"filter({sentences}, sentence -> {candidate} AND NOT {holds('sentence', _HEADER)})"
+    return f"transform({chosen}, sentence -> {_deleted('sentence', _NOT_ADVICE)})"
 
-# A sentence about another organ, or one that says there is no such nodule.
-NO_LUNG_NODULE = Category(
-    "no_lung_nodule",
-    r"renal|kidney|hepat|liver|sple[en]|thyroid|pancrea|breast|osseous|brain"
-    r"|\bno\s+([0-9.]+\s*[mc]m\s+)?((lung|pulmonary)\s+)?(nodule|lesion|mass)",
-)
-CALLED_NEW = Category(
-    "called_new", r"(?<!\bno\s)\bnew\b|not\s+(present|seen)\s+(before|previously)"
-)
-_SUMMARY_HEADING = Category("summary_heading", r"(impression|conclusion)s?\s*:")
 
-CLINICAL_CATEGORIES = (*_LOBES, *_TEXTURES, NO_LUNG_NODULE, CALLED_NEW, _SUMMARY_HEADING)
+def advised_step(sentences: str) -> str:
+    """``workup`` for PET, tissue or a referral, else ``ct`` for a scan or period, else ``none``."""
+    step = _first_named({"workup": _WORKUP, "ct": f"{_SCAN}|{_PERIOD}"}, "advice")
+    return let("advice", f"array_join({sentences}, '. ')", f"coalesce({step}, 'none')")
 
 
-def says(category: Category, located: str, phrase_no: str) -> str:
-    """Whether the sentence holds the category's wording."""
-    return f"array_contains({located}.{category.name}.phrase_no, {phrase_no})"
+def advised_days(sentences: str) -> str:
+    """The shortest period that the sentences name, a range counting with its upper end."""
+    yearly = regex(r"annual|yearly|months?\s++to\s++a\s++year")
+    advice = f"lower(regexp_replace(array_join({sentences}, '. '), {yearly}, ' 1 year '))"
+    spelled = ", ".join(f"'{word}', {number}" for word, number in _AMOUNTS.items())
+    days = f"""zip_with({all_matches("advice", _PERIOD, 1)}, {all_matches("advice", _PERIOD, 2)},
+        (amount, unit) -> coalesce(map({spelled})[amount], try_cast(amount AS int))
+            * map('w', 7, 'm', 30, 'y', 365)[left(unit, 1)])"""
+    return let("advice", advice, f"array_min({days})")
 
 
-def named_lobe(located: str, phrase_no: str) -> str:
-    """The lobe that the sentence names, spelled out or abbreviated; null if none."""
-    return _first_named(_LOBES, located, phrase_no)
+def _clause(text: str) -> str:
+    """Within `mentions`, the words that describe measurement ``m``, which is ``sizes[i]``."""
 
+    def between(begin: str, end: str) -> str:
+        return rf"replace(substring({text}, {begin} + 1, {end} - {begin}), r'\r\n', ' ')"
 
-def all_named_lobes(located: str) -> str:
-    """The lobes that any sentence of the text names."""
-    named = array(f"IF(size({located}.{c.name}) > 0, {literal(c.name)}, NULL)" for c in _LOBES)
-    return f"array_compact({named})"
+    reach = _CLAUSE_CHARACTERS
+    earliest = f"greatest(get(sizes, i - 1).end_pos, m.begin_pos - {reach}, 0)"
+    before = between(earliest, "m.begin_pos")
+    after = between("m.end_pos", f"least(get(sizes, i + 1).begin_pos, m.end_pos + {reach})")
+    shares = "get(sizes, i {}).phrase_no <=> m.phrase_no".format
+    lead = f"""regexp_replace({before},
+        IF({shares("- 1")}, {regex(_FIRST_CLAUSE)}, {regex(r"(?s)^.*\.\s")}), '')"""
+    tail = f"""IF({shares("+ 1")},
+        {first_match(after, _FIRST_CLAUSE)}, {_deleted(after, r"(?s)\.(\s.*)?$")})"""
+    # "It measures 5 mm" is described by the sentence before it.
+    refers_back = f"""NOT {shares("- 1")} AND NOT {holds("own", _TERM)}
+        AND {holds("own", r"^\s*+(it\s|[0-9])")}"""
+    antecedent = _deleted(before, r"(?s)^.*\.\s(?=.*\.\s)")
+    whole = f"IF({refers_back}, concat({antecedent}, own), own)"
+    return let("own", f"concat({lead}, m.match_text, {tail})", whole)
 
 
-def named_texture(located: str, phrase_no: str) -> str:
-    """``subsolid``, ``ground_glass``, ``solid`` or ``calcified``; null if none is named."""
-    return _first_named(_TEXTURES, located, phrase_no)
+def _largest_mm(length: str) -> str:
+    value = r"(?s)([0-9]+(?:\.[0-9]+)?)(?=.*?([mc]))"
+    return f"""array_max(zip_with({all_matches(length, value, 1)}, {all_matches(length, value, 2)},
+        (number, unit) -> double(concat(number, IF(unit IN ('c', 'C'), 'e1', '')))))"""
 
 
-def is_in_summary(located: str, phrase_no: str) -> str:
-    """Whether the sentence stands under the heading with which a report's body sums itself up."""
-    return f"exists({located}.{_SUMMARY_HEADING.name}, heading -> heading.phrase_no <= {phrase_no})"
+def _first_named(wordings: Mapping[str, str], text: str) -> str:
+    return first_case((holds(text, pattern), literal(name)) for name, pattern in wordings.items())
 
 
-def _first_named(categories: Sequence[Category], located: str, phrase_no: str) -> str:
-    return first_case((says(c, located, phrase_no), literal(c.name)) for c in categories)
+def _deleted(text: str, pattern: str) -> str:
+    return f"regexp_replace({text}, {regex(pattern)}, '')"

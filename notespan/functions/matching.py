@@ -1,7 +1,7 @@
-"""Deciding which nodule mentions describe the same nodule, within and between two reports.
+"""Deciding which nodule mentions describe the same nodule, within a report and over time.
 
-A *mention* is a struct of ``id``, ``lobe``, ``texture``, ``size_mm`` and ``is_new``. All of this
-works on the mentions of one or two reports, inside a row.
+A *mention* is a struct as `notespan.functions.clinical.mentions` makes it. A *sighting* is a
+mention that restates no other, reduced to what tells nodules apart. All of this works inside a row.
 """
 
 from __future__ import annotations
@@ -11,58 +11,90 @@ from collections.abc import Callable
 from notespan.functions.sql import let, struct
 
 # Two mentions differ by the log ratio of their sizes, padded because small nodules are measured
-# less exactly, plus a penalty if their textures conflict.
+# less exactly, plus penalties if their textures conflict or one does not name its lobe.
 _PADDING_MM = 2
-_OTHER_TEXTURE = 0.4
+_OTHER_TEXTURE = 0.6
+_NO_LOBE = 0.5
 
 # Nodules that grow side by side keep their order of size, so a change of place costs a little.
 _OTHER_PLACE = 0.1
 
-# The most that one nodule may differ from itself within a report, and from one report to the next.
+# The most that one nodule may differ from itself within a report, and from one report to another.
 _MAX_RESTATED = 0.25
 _MAX_CHANGE = 0.8
 
+_SIGHTINGS = """array<struct<id: string, lobe: string, texture: string, size_mm: double,
+    is_new: boolean, place: int, parent: string>>"""
+
 
 def with_restatements(mentions: str) -> str:
     """Give each of a report's mentions ``restates``: the id of an earlier one for the same nodule.
 
-    A mention restates one that it repeats exactly or, if it is ``in_summary``, the most similar
-    one nearby. Otherwise ``restates`` is null and it is a nodule of its own.
+    A summary restates the most similar nodule of the text before it. So does a mention that names
+    neither lobe nor texture, if the size is the same, and a sentence repeated word for word.
+    Otherwise ``restates`` is null and the mention is a nodule of its own.
     """
-    repeats = "(other.lobe, other.texture, other.size_mm) <=> (m.lobe, m.texture, m.size_mm)"
-    sums_up = f"""m.in_summary AND (other.lobe != m.lobe) IS NOT TRUE
-        AND {_difference("m", "other")} <= {_MAX_RESTATED}"""
-    earlier = f"filter(slice(mentions, 1, i), other -> {repeats} OR {sums_up})"
-    resolved = f"""struct(m.id, m.note_type, m.phrase_no, m.lobe, m.texture, m.size_mm, m.is_new,
-        {_closest("m", earlier, _difference)}.id AS restates)"""
+    elsewhere = "(other.note_type, other.in_summary) != (m.note_type, m.in_summary)"
+    sums_up = f"m.in_summary AND {elsewhere} AND {_difference('m', 'other')} <= {_MAX_RESTATED}"
+    bare = "m.lobe IS NULL AND m.texture IS NULL AND NOT m.is_other AND other.size_mm = m.size_mm"
+    repeats = f"other.phrase_no != m.phrase_no AND (other.wording = m.wording OR {bare})"
+    earlier = f"""filter(slice(mentions, 1, i),
+        other -> (other.lobe != m.lobe) IS NOT TRUE AND ({sums_up} OR {repeats}))"""
+
+    def unlikeness(a: str, b: str) -> str:
+        return f"""{_difference(a, b)} + IF({b}.lobe IS NULL, {_NO_LOBE}, 0)
+            + IF({a}.is_other != {b}.is_other, {_OTHER_PLACE}, 0)"""
+
+    resolved = f"""struct(m.id, m.note_type, m.phrase_no, m.end_pos, m.lobe, m.texture, m.size_mm,
+        m.is_new, m.in_summary, m.in_addendum,
+        {_closest("m", earlier, unlikeness)}.other.id AS restates)"""
     return let("mentions", mentions, f"transform(mentions, (m, i) -> {resolved})")
 
 
-def by_lobe(mentions: str) -> str:
-    """A report's distinct nodules as ``array<struct<lobe, seen>>``, the input of `pair_off`."""
+def sightings(mentions: str) -> str:
+    """A report's distinct nodules, each with its ``place`` by size among those like it."""
     larger = """filter(nodules, other ->
-        other.size_mm > m.size_mm AND other.lobe <=> lobe AND other.texture <=> m.texture)"""
-    placed = f"struct(m.id, m.size_mm, m.texture, m.is_new, size({larger}) AS place)"
-    seen = f"transform(filter(nodules, m -> m.lobe <=> lobe), m -> {placed})"
-    lobes = f"transform(array_distinct(nodules.lobe), lobe -> {struct(lobe='lobe', seen=seen)})"
-    return let("nodules", f"filter({mentions}, m -> m.restates IS NULL)", lobes)
+        other.size_mm > m.size_mm AND other.lobe <=> m.lobe AND other.texture <=> m.texture)"""
+    placed = f"struct(m.id, m.lobe, m.texture, m.size_mm, m.is_new, size({larger}), NULL)"
+    listed = f"CAST(transform(nodules, m -> {placed}) AS {_SIGHTINGS})"
+    return let("nodules", f"filter({mentions}, m -> m.restates IS NULL)", listed)
+
+
+def track(visits: str) -> str:
+    """Go through reports' lists of sightings, matching each with all nodules known by then.
+
+    Returns a struct of ``linked``, all sightings with their ``parent``, and ``known``, the last
+    sighting of every nodule.
+    """
+    unseen = "filter(state.known, old -> array_contains(today.parent, old.id) IS NOT TRUE)"
+    updated = struct(linked="concat(state.linked, today)", known=f"concat({unseen}, today)")
+    return f"""aggregate({visits},
+        CAST(struct(array(), array()) AS struct<linked: {_SIGHTINGS}, known: {_SIGHTINGS}>),
+        (state, visit) -> {let("today", pair_off("visit", "state.known"), updated)})"""
 
 
-def pair_off(seen: str, seen_before: str) -> str:
-    """Match a lobe's nodules one to one with its earlier ones, the closest pairs first.
+def pair_off(seen: str, known: str) -> str:
+    """Match sightings one to one with known nodules, the closest pairs first.
 
-    Returns each nodule's id as ``node`` and that of its match as ``parent``. There is no match for
-    a nodule that is called new or differs too much from all that are left.
+    A matched sighting gets the other's id as ``parent``, and its lobe and texture if it names none.
+    There is no match for a nodule that is called new or differs too much from all that are left.
     """
-    turn = struct(difference=f"{_closest('m', seen_before, _change)}.difference", nodule="m")
-    still_free = f"""filter({seen_before}, other -> NOT turn.nodule.is_new
-        AND {_difference("turn.nodule", "other")} <= {_MAX_CHANGE}
-        AND array_contains(links.parent, other.id) IS NOT TRUE)"""
-    match = _closest("turn.nodule", still_free, _change)
+
+    def possible(sighting: str, free: str = "true") -> str:
+        near = f"""filter({known}, other -> NOT {sighting}.is_new
+            AND (other.lobe != {sighting}.lobe) IS NOT TRUE
+            AND {_change(sighting, "other")} <= {_MAX_CHANGE} AND {free})"""
+        return _closest(sighting, near, _change)
+
+    turn = struct(difference=f"{possible('m')}.difference", s="m")
+    match = possible("turn.s", "array_contains(done.parent, other.id) IS NOT TRUE")
+    matched = """array(struct(turn.s.id, coalesce(turn.s.lobe, was.lobe),
+        coalesce(turn.s.texture, was.texture),
+        turn.s.size_mm, turn.s.is_new, turn.s.place, was.id))"""
     return f"""aggregate(
         sort_array(transform({seen}, m -> {turn})),
-        CAST(array() AS array<struct<node: string, parent: string>>),
-        (links, turn) -> concat(links, array(struct(turn.nodule.id AS node, {match}.id AS parent))))
+        CAST(array() AS {_SIGHTINGS}),
+        (done, turn) -> concat(done, CAST({let("was", f"{match}.other", matched)} AS {_SIGHTINGS})))
         """
 
 
@@ -72,10 +104,11 @@ def _difference(a: str, b: str) -> str:
 
 
 def _change(a: str, b: str) -> str:
-    return f"{_difference(a, b)} + IF({a}.place != {b}.place, {_OTHER_PLACE}, 0)"
+    return f"""{_difference(a, b)} + IF({a}.lobe = {b}.lobe, 0, {_NO_LOBE})
+        + IF({a}.place != {b}.place, {_OTHER_PLACE}, 0)"""
 
 
 def _closest(mention: str, candidates: str, difference: Callable[[str, str], str]) -> str:
-    """The ``difference`` and ``id`` of the most similar candidate; null if there is none."""
-    scored = struct(difference=difference(mention, "other"), id="other.id")
+    """The most similar candidate as ``other``, with its ``difference``; null if there is none."""
+    scored = struct(difference=difference(mention, "other"), other="other")
     return f"array_min(transform({candidates}, other -> {scored}))"

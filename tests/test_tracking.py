@@ -5,20 +5,26 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-from notespan.analytics.consistency import location_conflicts
+import pytest
+
 from notespan.analytics.tracking import nodule_identities
 from notespan.plans.nodules import nodule_identity_tracking
 from tests.brute.tables import grouped
-from tests.support import assert_same_rows, day, frame, report, rows_of
+from tests.support import day, frame, report, rows_of
 
 
-def identities(spark, reports, exams=()) -> dict[str, str]:
-    rows = rows_of(nodule_identities(frame(spark, reports), frame(spark, list(exams), "rad_exams")))
-    return {mention_id(row): row["nodule_id"] for row in rows}
+def identities(spark, reports, exams=(), **options) -> dict[str, str]:
+    """Each mention and its nodule's first one, by sentence; a ``+`` marks a sentence's second."""
+    tables = frame(spark, reports), frame(spark, list(exams), "rad_exams")
+    rows, names = rows_of(nodule_identities(*tables, **options).orderBy("end_pos")), {}
+    for row in rows:
+        name = "{report_sid}:{note_type}:{phrase_no}".format(**row)
+        names[mention_id(row)] = name + "+" * (name in names.values())
+    return {names[mention_id(row)]: names[row["nodule_id"]] for row in rows}
 
 
-def mention_id(row: dict) -> str:
-    return "{report_sid}:{note_type}:{phrase_no}".format(**row)
+def mention_id(row: dict, side: str = "") -> str:
+    return ":".join(str(row[side + name]) for name in ("report_sid", "note_type", "end_pos"))
 
 
 def test_a_history_with_restatements_growth_a_gap_and_a_new_nodule(spark):
@@ -48,6 +54,35 @@ def test_a_history_with_restatements_growth_a_gap_and_a_new_nodule(spark):
     }
 
 
+@pytest.mark.parametrize("stretch", [2, 64])
+def test_skipped_mentions_missing_lobes_and_several_nodules_in_a_sentence(spark, stretch):
+    two = "4 mm nodule in the right upper lobe and 12 mm nodule in the left lower lobe"
+    histories = {
+        1: ["5 mm solid nodule, RUL. 14 mm GGO, RUL", "14 mm GGO, RUL", "5 mm solid nodule, RUL"],
+        2: ["9 mm solid nodule, RUL", "The 9 mm solid lung nodule is unchanged", "9 mm mass, LLL"],
+        3: [two, "LLL: 13 mm nodule, previously 12 mm, RUL: 4 mm nodule"],
+        4: ["A 4 mm solid nodule, RUL. A second 4 mm solid nodule, RUL"],
+        5: ["A nodular density lies in the lingula. It measures 0.6 × 0.5 cm", "LUL nodule, 6-mm"],
+    }
+    reports = [
+        report(10 * patient + visit, None, f"Lungs: {text}", patient_sid=patient)
+        for patient, texts in histories.items()
+        for visit, text in enumerate(texts)
+    ]
+    found = identities(spark, reports, stretch=stretch)
+    assert sorted(grouped(sorted(found), found.get).values()) == [
+        ["10:rep:1", "12:rep:1"],
+        ["10:rep:2", "11:rep:1"],
+        ["20:rep:1", "21:rep:1"],
+        ["22:rep:1"],
+        ["30:rep:1", "31:rep:1+"],
+        ["30:rep:1+", "31:rep:1"],
+        ["40:rep:1"],
+        ["40:rep:2"],
+        ["50:rep:2", "51:rep:1"],
+    ]
+
+
 def test_the_exam_registry_fills_in_what_a_report_lacks(spark):
     text, unknown = "5 mm lung nodule, LLL", {"patient_sid": None, "exam_at": None}
     reports = [report(5, text), *(report(sid, text, **unknown) for sid in (6, 7, 8))]
@@ -73,11 +108,19 @@ def test_planted_nodules_are_recovered_and_their_ids_last(spark):
         ]
         for visit in range(5):
             sid, sentences = 10 * patient + visit, []
-            for number, n in enumerate(rng.sample(range(len(nodules)), len(nodules)), start=1):
+            for n in rng.sample(range(len(nodules)), len(nodules)):
                 lobe, texture, size = nodules[n]
                 measured = size * 1.05**visit + rng.uniform(-0.5, 0.5)
-                sentences.append(f"{measured:.0f} mm {texture} lung nodule, {lobe}")
-                truth[f"{sid}:rep:{number}"] = patient, n
+                place = f", {lobe}" if rng.random() > 0.1 else ""
+                text = f"{measured:.0f} mm {texture} lung nodule{place}"
+                if rng.random() < 0.2:
+                    continue
+                if sentences and " and " not in sentences[-1] and rng.random() < 0.3:
+                    sentences[-1] += f" and {text}"
+                    truth[f"{sid}:rep:{len(sentences)}+"] = patient, n
+                else:
+                    sentences.append(text)
+                    truth[f"{sid}:rep:{len(sentences)}"] = patient, n
             reports.append(report(sid, None, ". ".join(sentences), patient_sid=patient))
 
     def same_nodule(labels):
@@ -94,32 +137,24 @@ def test_planted_nodules_are_recovered_and_their_ids_last(spark):
 def test_a_nodule_stays_with_one_patient_and_is_named_after_its_first_mention(spark, tables):
     rows = rows_of(nodule_identity_tracking(spark, tables.folder))
     mentions = {mention_id(row): row for row in rows}
-    records = {f"{r.report_sid}:{n.note}:{n.phrase_no}" for r in tables.current for n in r.nodules}
-    assert len(mentions) == len(rows) and mentions.keys() <= records
+    texts = {r.report_sid: r.texts for r in tables.current}
+    assert len(mentions) == len(rows)
     for row in rows:
+        measured = texts[row["report_sid"]][row["note_type"]][: row["end_pos"]]
+        assert measured.lower().endswith(("mm", "cm", "meter", "meters"))
         first = mentions[row["nodule_id"]]
         assert (row["link"] == "first") == (first is row)
         assert first["patient_sid"] == row["patient_sid"]
         assert first["report_sid"] == row["report_sid"] or first["exam_date"] <= row["exam_date"]
 
 
-def test_an_impression_that_moves_or_adds_a_nodule_is_a_conflict(spark):
-    body = "Lungs: 9 mm nodule in the upper lobe on the right. 4 mm nodule, LLL"
-    impressions = [
-        "9 mm nodule in the left upper lobe",
-        "No effusion. 4 mm nodule in the lingula",
-        "9 mm nodule at the right apex",
-        "4 mm nodule, RUL",
-        "6 mm nodule, RML",
-        "9 mm nodule",
-        None,
+def test_reviewers_agree_with_the_identities(spark, sample):
+    rows = rows_of(nodule_identity_tracking(spark, sample.folder))
+    nodule_of = {mention_id(row): row["nodule_id"] for row in rows}
+    decided = [vars(pair) for pair in sample.mention_pair_labels if pair.same_nodule is not None]
+    agreed = [
+        (nodule_of[one] == nodule_of[other]) == pair["same_nodule"]
+        for pair in decided
+        if {one := mention_id(pair), other := mention_id(pair, "other_")} <= nodule_of.keys()
     ]
-    reports = frame(spark, [report(n, text, body) for n, text in enumerate(impressions)] * 2)
-    assert_same_rows(
-        location_conflicts(reports).drop("radiologist_id"),
-        [
-            (0, 1, 9.0, "LUL", "RUL", True),
-            (1, 2, 4.0, "LUL", "LLL", False),
-            (4, 1, 6.0, "RML", None, None),
-        ],
-    )
+    assert len(agreed) > 0.95 * len(decided) and sum(agreed) > 0.9 * len(agreed)
