@@ -1,9 +1,10 @@
 """An audit of each report's advice against the published management guidelines.
 
-A report that states a Lung-RADS category is held to the Lung-RADS management table. Any other
-report with a measured lung nodule is held to the Fleischner Society's 2017 recommendations for
-incidental nodules (MacMahon et al., Radiology 284:228). The audit points to reports to read; it
-cannot see clinical reasons for a deviation, such as a known cancer or years of stability.
+A report that states a Lung-RADS category is held to the Lung-RADS management table. A screening
+report whose category cannot be read is only marked as such. Any other report with a measured lung
+nodule is held to the Fleischner Society's 2017 recommendations for incidental nodules (MacMahon et
+al., Radiology 284:228). The audit points to reports to read; it cannot see clinical reasons for a
+deviation, such as a known cancer or years of stability.
 """
 
 from __future__ import annotations
@@ -14,29 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notespan.analytics.cohorts import AGE_AT_EXAM, KNOWN_PACK_YEARS, with_patient
-from notespan.analytics.facts import (
-    FOLLOWUP_INTERVAL,
-    LUNG_MENTIONS,
-    SEVERITY,
-    TASK_KINDS,
-    both_notes,
-)
-from notespan.columns import NOTE_TYPES
-from notespan.functions import advice, clinical, rads
+from notespan.analytics.facts import LUNG_MENTIONS, VERSIONLESS_SEVERITY
+from notespan.analytics.outcomes import SCREENING, with_procedure
+from notespan.columns import TEXTS
+from notespan.functions import clinical, rads
 from notespan.functions.nodules import largest
-from notespan.functions.sql import any_of, first_case, literal, struct
+from notespan.functions.sql import first_case, let, literal, struct
 from notespan.operators.current import Fact, current_facts
-from notespan.operators.spans import located, spans
-from notespan.vocabulary import (
-    FOLLOWUP,
-    FOLLOWUP_GROUP,
-    FOLLOWUP_TIME,
-    FOLLOWUP_TIME_GROUP,
-    RECOMMENDATION,
-    TASK,
-    TASK_GROUP,
-    Category,
-)
 
 
 class Rule(NamedTuple):
@@ -61,6 +46,7 @@ RULES = (
     Rule("lung_rads_3", "rad_class = '3'", "ct", (6, 6)),
     Rule("lung_rads_4a", "rad_class = '4A'", "ct_or_workup", (3, 3)),
     Rule("lung_rads_4b_4x", "rad_class IN ('4B', '4X')", "ct_or_workup", (0, 1)),
+    Rule("lung_rads_unread", "is_screening", None),
     Rule("fleischner_under_35", "age < 35", None),
     Rule("fleischner_calcified", "size_mm IS NULL", "none"),
     Rule("mass", "size_mm > 30", "workup"),
@@ -90,51 +76,26 @@ RULES = (
 # An advised interval may miss the prescribed range by this much.
 TOLERANCE_DAYS = 31
 
-_WORKUP_KINDS = "array('pet', 'tissue', 'referral')"
-
-# "No routine follow-up" and "follow-up is not needed" get past the one-word negation check.
-_WAIVED_FOLLOWUP = Category(
-    "waived_followup",
-    rf"\bno\s+(\w+\s+){{1,2}}({FOLLOWUP.pattern})|({FOLLOWUP.pattern})\s+(\w+\s+)?(is\s+)?not\b",
-)
-
 
-def _asks_followup(note: str) -> str:
-    waived = clinical.says(_WAIVED_FOLLOWUP, located(note), "span.phrase_no")
-    return f"exists({spans(note, FOLLOWUP)}, span -> NOT {waived})"
+def _score() -> Fact:
+    """The severity as the extraction reads it or, if that is no category, in a looser spelling."""
+    texts = map(clinical.without_rads_versions, TEXTS.values())
+    loosely = ", ".join(map(clinical.loosely_stated_severity, texts))
+    best = f"IF({rads.is_class('strictly', rads.SCORED)}, strictly, coalesce({loosely}, strictly))"
+    return Fact("severity", let("strictly", VERSIONLESS_SEVERITY.sql, best))
 
 
-def _scan_interval(note: str) -> str:
-    anchors = f"concat({spans(note, RECOMMENDATION)}, {spans(note, TASK)})"
-    return advice.shortest_interval(advice.beside(spans(note, FOLLOWUP_TIME), anchors))
+def _advice() -> Fact:
+    """The step that either text advises, and the interval of the impression or else of the body."""
+    days = ", ".join(clinical.advised_days(f"said.{note}") for note in TEXTS)
+    step = clinical.advised_step("concat(said.imp, said.rep)")
+    read = struct(step=step, days=f"coalesce({days})")
+    said = {n: clinical.advice_sentences(text, is_summary=n == "imp") for n, text in TEXTS.items()}
+    return Fact("advised", let("said", struct(**said), read))
 
 
-# Advice need not use the word "follow-up": "Repeat CT in 6 months" gives an interval, and an
-# impression that names a biopsy asks for one.
-_ADVISED_DAYS = Fact(
-    "advised_days",
-    f"coalesce({FOLLOWUP_INTERVAL.sql}.interval_days, {both_notes(_scan_interval)})",
-    (FOLLOWUP_TIME_GROUP, TASK_GROUP),
-)
-_ADVISED_KINDS = Fact(
-    "advised_kinds",
-    f"array_union({TASK_KINDS.sql}, {advice.task_kinds(spans('imp', TASK) + '.match_text')})",
-    TASK_KINDS.groups,
-)
-_ASKS_FOLLOWUP = Fact(
-    "asks_followup",
-    any_of(map(_asks_followup, NOTE_TYPES)),
-    (FOLLOWUP_GROUP,),
-    (_WAIVED_FOLLOWUP,),
-)
-
-_ADVISED_STEP = f"""CASE
-    WHEN arrays_overlap(advised_kinds, {_WORKUP_KINDS}) THEN 'workup'
-    WHEN advised_days IS NOT NULL OR asks_followup OR array_contains(advised_kinds, 'ct') THEN 'ct'
-    ELSE 'none' END"""
-
 _VERDICT = f"""CASE
-    WHEN expected_step IS NULL THEN 'not_applicable'
+    WHEN expected_step IS NULL THEN IF(is_screening, 'score_unread', 'not_applicable')
     WHEN advised_step = 'none'
         THEN IF(expected_step IN ('none', 'optional_ct'), 'concordant', 'advice_missing')
     WHEN advised_step = 'workup'
@@ -147,33 +108,34 @@ _VERDICT = f"""CASE
     ELSE 'concordant' END"""
 
 
-def audit_followup(reports: DataFrame, patients: DataFrame) -> DataFrame:
-    """One row per current lung report with a category or a nodule: expected, advised, verdict.
+def audit_followup(reports: DataFrame, exams: DataFrame, patients: DataFrame) -> DataFrame:
+    """One row per current screening or lung nodule report: expected, advised, verdict.
 
     The nodule that counts is the largest one that is not calcified. A patient is at high risk
     unless known never to have smoked.
     """
-    facts = current_facts(
-        reports, SEVERITY, LUNG_MENTIONS, _ADVISED_DAYS, _ADVISED_KINDS, _ASKS_FOLLOWUP
-    )
+    facts = current_facts(reports, _score(), LUNG_MENTIONS, _advice())
+    is_screening = F.expr(f"severity IS NOT NULL OR procedure_code <=> '{SCREENING}'")
+    facts = with_procedure(facts, exams, reports).withColumn("is_screening", is_screening)
     scored = rads.is_class("severity", rads.SCORED)
     relevant = "filter(mentions, m -> m.restates IS NULL AND NOT m.texture <=> 'calcified')"
     cases = (
-        with_patient(facts.where(f"{scored} OR size(mentions) > 0"), patients, reports)
+        with_patient(facts.where("is_screening OR size(mentions) > 0"), patients, reports)
         .selectExpr("*", f"{largest(relevant)} AS nodule", f"size({relevant}) AS nodule_count")
         .selectExpr(
             "report_sid",
             "patient_sid",
             "facility_id",
             "radiologist_id",
+            "is_screening",
             f"IF({scored}, {rads.class_of('severity')}, NULL) AS rad_class",
             "round(nodule.size_mm) AS size_mm",
             "nodule.texture",
             "nodule_count",
             f"{AGE_AT_EXAM} AS age",
             f"coalesce({KNOWN_PACK_YEARS}, 0) > 0 OR NOT smoking_status <=> 'never' AS high_risk",
-            f"{_ADVISED_STEP} AS advised_step",
-            "advised_days",
+            "advised.step AS advised_step",
+            "advised.days AS advised_days",
         )
     )
     prescription = first_case((rule.condition, _prescription(rule)) for rule in RULES)

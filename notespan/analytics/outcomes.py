@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notespan.functions.sql import one_of
+from notespan.operators.joins import lookup
 
 SCREENING = "LDCT_CHEST"
 CHEST_SCANS = (SCREENING, "CT_CHEST", "PET_CT")
@@ -26,6 +27,12 @@ def completed_exams(exams: DataFrame, procedures: Iterable[str]) -> DataFrame:
     )
 
 
+def with_procedure(rows: DataFrame, exams: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add the ``procedure_code`` of each row's exam; the rows were derived from ``reports``."""
+    procedures = exams.select("exam_sid", "procedure_code").distinct()
+    return lookup(rows, procedures, "exam_sid", spread_by="report_sid", key_source=reports)
+
+
 def first_lung_cancer(diagnoses: DataFrame) -> DataFrame:
     """Each patient's earliest dated lung cancer diagnosis, as ``cancer_date`` and its stage."""
     return (
