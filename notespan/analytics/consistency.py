@@ -6,36 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notespan.analytics.facts import FOLLOWUP_INTERVAL, LARGEST_SIZE, LUNG_MENTIONS, SEVERITY
-from notespan.columns import ROW_IDS
+from notespan.columns import ROW_IDS, TEXTS
 from notespan.functions import rads
-from notespan.functions.clinical import CLINICAL_CATEGORIES, all_named_lobes
-from notespan.functions.sql import struct
+from notespan.functions.clinical import without_comparisons
+from notespan.functions.text import is_blank
 from notespan.operators.current import Fact, current_facts, select_facts
-from notespan.operators.joins import lookup
+from notespan.operators.joins import prefilter
 from notespan.operators.ranking import latest
 from notespan.operators.sequences import with_previous
-from notespan.operators.spans import located
-from notespan.sources.scratch import materialize
 
 
 def amended_findings(reports: DataFrame) -> DataFrame:
     """The amendments that changed a report's category, largest nodule or follow-up interval.
 
     ``escalated`` marks those that the referring clinic must hear of again: a positive category
-    above the former one, a larger nodule, or an earlier follow-up. Only reports with several
-    versions are searched.
+    above the former one, a larger nodule, or an earlier follow-up. Sizes quoted from earlier
+    studies do not count. Most reports with one version are dropped unsearched; no text is shuffled.
     """
-    amended = materialize(
+    amended = (
         reports.groupBy("report_sid")
         .agg(F.expr("min(version_no) < max(version_no) AS is_amended"))
         .where("is_amended")
     )
-    # Copies are alike in every column, so the task that reads them is what spreads them.
-    tagged = lookup(reports, amended, "report_sid", spread_by="spark_partition_id()")
+    own_findings = {text: F.expr(without_comparisons(text)) for text in TEXTS.values()}
+    likely_amended = prefilter(reports, amended, "report_sid").withColumns(own_findings)
     keep = (*ROW_IDS, "patient_sid")
-    facts = select_facts(
-        tagged.where("is_amended"), SEVERITY, LARGEST_SIZE, FOLLOWUP_INTERVAL, keep=keep
-    )
+    facts = select_facts(likely_amended, SEVERITY, LARGEST_SIZE, FOLLOWUP_INTERVAL, keep=keep)
     versions = latest(facts, ["report_sid", "version_no"], ["exam_sid"])
     compared = ["severity", "size_mm", "interval_days"]
     escalated = f"""({rads.is_class("severity", rads.POSITIVE)}
@@ -63,24 +59,36 @@ def amended_findings(reports: DataFrame) -> DataFrame:
 
 
 def location_conflicts(reports: DataFrame) -> DataFrame:
-    """Nodules that the impression puts in a lobe which the body never names.
+    """Nodules of the impression that the findings do not have in that lobe.
 
-    If the body measures a nodule of just that size elsewhere, the lobe or even the side was likely
-    misdictated, and ``body_lobe`` says where. Otherwise it is null and the body lacks the finding.
+    If the findings measure a nodule of just that size elsewhere, the lobe was likely misdictated:
+    ``kind`` is ``other_side`` or ``other_lobe``, and ``body_lobe`` says where. If they have no
+    nodule in the lobe, it is ``not_in_body``, or ``addendum`` for a nodule that was added later.
+    Reports without a body are left out.
     """
-    body_lobes = Fact("body_lobes", all_named_lobes(located("rep")), raw=CLINICAL_CATEGORIES)
-    same_size = """filter(mentions, other ->
-        other.note_type = 'rep' AND other.size_mm = m.size_mm AND other.lobe IS NOT NULL)"""
-    conflict = struct(
-        phrase_no="m.phrase_no",
-        size_mm="m.size_mm",
-        impression_lobe="m.lobe",
-        body_lobe=f"get({same_size}, 0).lobe",
-    )
-    unsupported = "filter(mentions, m -> NOT array_contains(body_lobes, m.lobe))"
-    conflicts = f"transform({unsupported}, m -> {conflict})"
+    has_body = Fact("has_body", f"NOT {is_blank(TEXTS['rep'])}")
+    findings = "filter(mentions, m -> NOT m.in_summary)"
+    summed_up = "array_contains(mentions.restates, other.id) IS TRUE"
+    moved = f"other.size_mm = size_mm AND other.lobe != lobe AND NOT {summed_up}"
+    kind = """CASE WHEN in_addendum THEN 'addendum'
+        WHEN left(body_lobe, 1) != left(lobe, 1) THEN 'other_side'
+        WHEN body_lobe IS NOT NULL THEN 'other_lobe'
+        WHEN array_contains(findings.lobe, lobe) IS NOT TRUE THEN 'not_in_body' END"""
+    supported = "exists(findings, f -> f.size_mm = size_mm AND (f.lobe != lobe) IS NOT TRUE)"
     return (
-        current_facts(reports, LUNG_MENTIONS, body_lobes)
-        .selectExpr("report_sid", "radiologist_id", f"inline({conflicts})")
-        .withColumn("other_side", F.expr("left(impression_lobe, 1) != left(body_lobe, 1)"))
+        current_facts(reports, LUNG_MENTIONS, has_body)
+        .where("has_body")
+        .selectExpr("*", f"{findings} AS findings", "inline(mentions)")
+        .where(f"note_type = 'imp' AND lobe IS NOT NULL AND NOT {supported}")
+        .withColumn("body_lobe", F.expr(f"get(filter(findings, other -> {moved}), 0).lobe"))
+        .selectExpr(
+            "report_sid",
+            "radiologist_id",
+            "phrase_no",
+            "size_mm",
+            "lobe AS impression_lobe",
+            "body_lobe",
+            f"{kind} AS kind",
+        )
+        .where("kind IS NOT NULL")
     )

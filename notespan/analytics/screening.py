@@ -1,8 +1,12 @@
-"""Whether a screening programme works: do people come back, and are cancers found early."""
+"""Whether a screening programme works: do people come back, and are cancers found early.
+
+Both questions are about persons, so all registrations that links connect count as one.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,64 +15,105 @@ from notespan.analytics.facts import LARGEST_SIZE, SEVERITY
 from notespan.analytics.outcomes import SCREENING, completed_exams, first_lung_cancer
 from notespan.functions import rads
 from notespan.operators.current import current_facts
+from notespan.operators.graphs import connected_components
+from notespan.operators.joins import lookup
 from notespan.operators.ranking import with_share
 from notespan.operators.sequences import with_next_event
+from notespan.sources.scratch import materialize
 
 
 def return_rates(
-    reports: DataFrame, exams: DataFrame, today: dt.date, within_days: int = 456
+    reports: DataFrame,
+    exams: DataFrame,
+    patients: DataFrame,
+    links: DataFrame,
+    today: dt.date,
+    within_days: int = 456,
 ) -> DataFrame:
     """Per facility and year, the share of negative results that the next screening scan follows.
 
     Annual screening is usually taken as kept within 15 months. Results too recent for that to be
-    known are left out.
+    known are left out. One who ``died`` in that time without returning does not lower the rate.
     """
+    as_persons = _person_resolver(links)
     negatives = (
         current_facts(reports, SEVERITY)
         .where(f"patient_sid IS NOT NULL AND {rads.is_class('severity', rads.NEGATIVE)}")
         .where(f"date_add(exam_date, {within_days}) < DATE '{today}'")
         .select("report_sid", "patient_sid", "facility_id", "exam_date")
     )
-    screenings = completed_exams(exams, [SCREENING])
-    returned = f"count_if(datediff(event.exam_at, exam_date) <= {within_days})"
+    negatives = as_persons(materialize(negatives))
+    screenings = as_persons(completed_exams(exams, [SCREENING]))
+    deaths = as_persons(patients.select("patient_sid", "death_date").dropna())
+    deaths = deaths.groupBy("patient_sid").agg(F.max("death_date").alias("death_date"))
+
+    followed = with_next_event(negatives, screenings, "patient_sid", "exam_date", ["report_sid"])
+    returned = f"datediff(event.exam_at, exam_date) <= {within_days}"
+    died = f"datediff(death_date, exam_date) BETWEEN 0 AND {within_days}"
     return (
-        with_next_event(negatives, screenings, "patient_sid", "exam_date", ["report_sid"])
+        lookup(followed, deaths, "patient_sid", spread_by="report_sid", key_source=negatives)
         .groupBy("facility_id", F.year("exam_date").alias("exam_year"))
         .agg(
             F.expr("count(*) AS negative_results"),
-            F.expr(f"{returned} AS returned"),
-            F.expr(f"{returned} / count(*) AS return_rate"),
+            F.expr(f"count_if({returned}) AS returned"),
+            F.expr(f"count_if({died} AND ({returned}) IS NOT TRUE) AS died"),
         )
+        .withColumn("return_rate", F.expr("try_divide(returned, negative_results - died)"))
     )
 
 
 def detection_routes(
-    reports: DataFrame, diagnoses: DataFrame, lookback_days: int = 730
+    reports: DataFrame,
+    exams: DataFrame,
+    diagnoses: DataFrame,
+    links: DataFrame,
+    lookback_days: int = 730,
 ) -> DataFrame:
-    """First lung cancers by stage, and by what the patient's reports had shown before them.
+    """Each person's first lung cancer by stage, and by what their imaging had shown before it.
 
     The route is the first that applies: ``positive_screen``, ``negative_screen`` (an interval
-    cancer), ``incidental_nodule``, ``no_finding`` or ``not_imaged``. ``share`` is within the route.
+    cancer), ``unread_screen`` (a screening scan without a readable score), ``incidental_nodule``,
+    ``no_finding``, ``short_history`` (the look-back begins before the reports do) or
+    ``not_imaged``. ``share`` is within the route.
     """
-    cancers = first_lung_cancer(diagnoses)
+    as_persons = _person_resolver(links)
+    reported = current_facts(reports, SEVERITY, LARGEST_SIZE)
+    reported = materialize(reported.select("patient_sid", "exam_date", "severity", "size_mm"))
+    screened = completed_exams(exams, [SCREENING]).withColumn("screened", F.lit(True)).drop("event")
     # Summing up per day first leaves a hot patient with few rows in the join.
     per_day = (
-        current_facts(reports, SEVERITY, LARGEST_SIZE)
+        as_persons(reported.unionByName(screened, allowMissingColumns=True))
         .groupBy("patient_sid", "exam_date")
-        .agg(F.max("severity").alias("severity"), F.max("size_mm").alias("size_mm"))
+        .agg(*(F.max(name).alias(name) for name in ("severity", "size_mm", "screened")))
     )
+    first_day = reports.selectExpr("to_date(min(exam_at))").first()[0] or dt.date.max
     before = f"FILTER (WHERE datediff(cancer_date, exam_date) BETWEEN 0 AND {lookback_days})"
     route = f"""CASE
         WHEN {rads.is_class(f"max(severity) {before}", rads.POSITIVE)} THEN 'positive_screen'
         WHEN {rads.is_class(f"max(severity) {before}", rads.NEGATIVE)} THEN 'negative_screen'
+        WHEN count(screened) {before} > 0 THEN 'unread_screen'
         WHEN count(size_mm) {before} > 0 THEN 'incidental_nodule'
         WHEN count(*) {before} > 0 THEN 'no_finding'
+        WHEN datediff(cancer_date, DATE '{first_day}') < {lookback_days} THEN 'short_history'
         ELSE 'not_imaged' END"""
     return (
-        cancers.join(per_day, "patient_sid", "left")
-        .groupBy("patient_sid", "cancer_stage")
+        first_lung_cancer(as_persons(diagnoses))
+        .join(per_day, "patient_sid", "left")
+        .groupBy("patient_sid", "cancer_stage", "cancer_date")
         .agg(F.expr(f"{route} AS route"))
         .groupBy("route", "cancer_stage")
         .agg(F.count("*").alias("patient_count"))
         .transform(with_share, "patient_count", ["route"])
     )
+
+
+def _person_resolver(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that replaces ``patient_sid`` by the least id of the same person."""
+    pairs = links.select("patient_sid", "other_patient_sid")
+    persons = connected_components(pairs).toDF("patient_sid", "person")
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        linked = lookup(rows, persons, "patient_sid", spread_by=", ".join(rows.columns))
+        return linked.withColumn("patient_sid", F.coalesce("person", "patient_sid")).drop("person")
+
+    return resolve

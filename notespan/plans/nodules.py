@@ -89,5 +89,5 @@ def amended_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nodule_location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nodules that the impression puts in a lobe which the body never names."""
+    """Nodules of the impression that the findings do not have in that lobe."""
     return consistency.location_conflicts(read_reports(spark, data_dir))

@@ -9,7 +9,7 @@ from itertools import combinations, pairwise, product
 from statistics import fmean
 
 from tests.brute import text as rules
-from tests.brute.tables import grouped, nulls_first
+from tests.brute.tables import Report, grouped, nulls_first
 
 
 def _measured(t):
@@ -106,14 +106,9 @@ def patient_nodule_registry(t):
 
 
 def linked_patient_findings(t):
-    person = {r.patient_sid: frozenset([r.patient_sid]) for r in t.rad_reports}
-    person.pop(None, None)
-    for link in t.patient_links:
-        ends = {link.patient_sid, link.other_patient_sid} - {None}
-        merged = frozenset(ends).union(*(person.get(sid, ()) for sid in ends))
-        person.update(dict.fromkeys(merged, merged))
+    registered = {r.patient_sid for r in t.rad_reports}.union(t.persons) - {None}
     by_patient = grouped(t.current, lambda r: r.patient_sid)
-    for members in set(person.values()):
+    for members in set(map(t.registrations, registered)):
         rows = [r for sid in members for r in by_patient[sid]]
         facilities = len({r.facility_id for r in rows} - {None})
         yield min(members), len(members), len(rows), facilities, _worst_class(rows), _largest(rows)
@@ -140,7 +135,12 @@ def frequent_finding_sets(t):
 
 
 def amended_findings(t):
-    def findings(r):
+    quoted = r"(?is)outside\s+images\s+(\w+\s+){0,2}show.*?(?=\.\s|\Z)"
+    quoted += r"|\b(previously|from|was)\s+[\d.]+\s*[mc]m"
+
+    def findings(version):
+        impression, body = (text and re.sub(quoted, "", text) for text in version.texts.values())
+        r = Report(impression_text=impression, report_text=body)
         return r.score.name, r.size, r.followup and r.followup[1]
 
     ordered = sorted(t.rad_reports, key=lambda r: (r.version_no, nulls_first(r.exam_sid)))

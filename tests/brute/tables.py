@@ -274,7 +274,20 @@ class Tables:
         return {v.report_sid: getattr(v, label) for v in ordered if getattr(v, label) is not None}
 
     @cached_property
-    def _completed(self) -> dict:
+    def persons(self) -> dict:
+        linked = {}
+        for link in self.patient_links:
+            ends = {link.patient_sid, link.other_patient_sid} - {None}
+            merged = frozenset(ends).union(*(linked.get(sid, ()) for sid in ends))
+            linked.update(dict.fromkeys(merged, merged))
+        return linked
+
+    def registrations(self, patient_sid: int) -> frozenset:
+        """All ids of the same person."""
+        return self.persons.get(patient_sid, frozenset([patient_sid]))
+
+    @cached_property
+    def completed(self) -> dict:
         done = [
             e
             for e in self.rad_exams
@@ -284,7 +297,7 @@ class Tables:
 
     def next_exam(self, report: Report, procedures: str, within_days: int) -> tuple:
         """The id of the patient's next completed exam of those kinds, and the days until it."""
-        for exam in self._completed[report.patient_sid]:
+        for exam in self.completed[report.patient_sid]:
             wait = (exam.exam_at.date() - report.date).days
             if exam.procedure_code in procedures.split() and 1 <= wait <= within_days:
                 return exam.exam_sid, wait

@@ -8,10 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from notespan import Mode, extract_findings, extract_long
-from notespan.analytics import cohorts, followup, nodules, quality, rads
+from notespan.analytics import cohorts, consistency, followup, nodules, quality, rads, review
+from notespan.loading import backfill, group_tables
+from notespan.operators.sequences import with_next_event, with_previous
+from notespan.operators.site_groups import site_spans
 from notespan.sources import tables
+from notespan.sources.scratch import materialize
+from notespan.sources.site_patterns import load_site_patterns
+from notespan.sources.store import VersionedTable
 from notespan.sources.tables import read_table
-from tests.support import arrow_table, report
+from tests.support import arrow_table, frame, report
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +92,67 @@ def test_only_a_table_with_too_few_row_groups_is_dealt_out(spark, tmp_path, monk
         pq.write_table(rows, folder / "rad_reports.parquet", row_group_size=rows_per_group)
         shuffles = details(tables.read_reports(spark, str(folder)), "Exchange")
         assert bool(shuffles) == (rows_per_group > 1)
+
+
+@pytest.fixture
+def no_broadcasts(settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def text_exchanges(rows) -> int:
+    return sum("report_text" in exchange for exchange in details(rows, "Exchange"))
+
+
+def test_reviews_and_amendments_shuffle_no_text(spark, sample, reports, no_broadcasts):
+    reviews = read_table(spark, sample.folder, "chart_reviews")
+    assert text_exchanges(review.accuracy(reports, reviews)) == 0
+    assert text_exchanges(consistency.amended_findings(reports)) == 0
+
+
+def test_group_tables_shuffle_the_texts_once(reports, no_broadcasts, tmp_path, monkeypatch):
+    shuffles = []
+
+    def counted(rows):
+        shuffles.append(text_exchanges(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(group_tables, "materialize", counted)
+    group_tables.store_groups(reports, str(tmp_path))
+    assert [*shuffles, text_exchanges(group_tables.assemble(reports, str(tmp_path)))] == [0, 1]
+
+
+def test_each_backfill_step_scans_only_its_own_months(spark, reports, tmp_path):
+    scans = []
+
+    class Planned(VersionedTable):
+        def replace_partitions(self, rows, *_):
+            scans.extend(details(rows, "Scan"))
+
+    backfill.backfill(reports, Planned(spark, str(tmp_path)))
+    steps = [re.search(r"PartitionFilters: .*_step#\w+ = (\d+)", scan)[1] for scan in scans]
+    assert len(steps) > 10 and steps == list(map(str, range(len(steps))))
+
+
+def test_histories_shuffle_their_rows_twice_at_most(spark, no_broadcasts):
+    rows = spark.range(99).selectExpr("id % 3 AS key", "id AS day", "id", "string(id) AS payload")
+    events = rows.selectExpr("key", "day", "id AS event")
+    for result, shuffles in (
+        (with_previous(rows, ["key"], ["day"], ["id"]), 2),
+        (with_next_event(rows, events, "key", "day", ["id"]), 1),
+    ):
+        assert sum("payload" in exchange for exchange in details(result, "Exchange")) == shuffles
+
+
+def test_the_plan_does_not_grow_with_the_site_patterns(spark):
+    def search(count):
+        rows = [
+            {"pattern_id": n, "group_name": f"g{n // 2}", "regex_text": rf"\bw{n}\b"}
+            for n in range(count)
+        ]
+        groups = load_site_patterns(frame(spark, rows, "site_patterns"))
+        return site_spans(frame(spark, [report(1, "w0 w1. w2. no w5998 w5999")]), groups)
+
+    few, many = search(2), search(6000)
+    assert [name for name, _ in operators(many)] == [name for name, _ in operators(few)]
+    assert len(repr(operators(many))) < 1.1 * len(repr(operators(few)))
+    assert [row.pattern_id for row in many.collect()] == [0, 1, 5999]
