@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notespan.functions.regex import holds
-from notespan.functions.sql import array, literal, struct
+from notespan.functions.sql import any_of, array, literal, struct
 from notespan.functions.text import phrases
 from notespan.operators.joins import lookup
 from notespan.operators.ranking import top_per_group
@@ -19,9 +19,12 @@ _MAX_WORDS = 3
 # A score that rests on this many frames is halved; with many more it counts almost in full.
 _HALF_TRUST_FRAMES = 8
 
+# A wording that scores this far below a category's best is no longer of its kind.
+_SHARE_OF_BEST = 1 / 3
+
 
 def suggest_vocabulary(
-    reports: DataFrame, per_category: int = 25, min_frames: int = 2
+    reports: DataFrame, per_category: int = 25, min_frames: int = 2, least_score: float = 0.1
 ) -> DataFrame:
     """Per category, the unmatched words and short phrases that are used most like its matches.
 
@@ -33,8 +36,12 @@ def suggest_vocabulary(
     Args:
         min_frames: A suggestion has to share at least this many frames with the category. The
             edge of a sentence says little, so only frames with something on both sides count.
+        least_score: Wordings that score less are chance neighbours. Also left out are those that
+            any pattern matches already, and those that only add words to a better suggestion.
     """
-    uses = materialize(_labelled(_uses(_distinct_sentences(reports))))
+    uses = materialize(_uses(_distinct_sentences(reports)))
+    labels = materialize(_labelled(uses.select("wording").distinct()))
+    uses = lookup(uses, labels, "wording", "inner", spread_by="frame")
     names = [category.name for category in CATEGORIES]
     per_name = array(f"sum(IF(is_match[{i}], count, 0))" for i in range(len(names)))
     frames = materialize(
@@ -46,22 +53,35 @@ def suggest_vocabulary(
         struct(
             category=literal(name),
             score=f"sum(count * match_uses[{i}] / (frame_uses - count + 1)) / (sum(count) + 1)",
-            shared_frames=f"count_if(two_sided AND match_uses[{i}] > 0 AND NOT holds_match[{i}])",
+            shared_frames=f"count_if(two_sided AND match_uses[{i}] > 0)",
         )
         for i, name in enumerate(names)
     )
     candidates = (
-        lookup(uses, frames, "frame", spread_by="wording")
+        lookup(uses.where("NOT holds_match"), frames, "frame", spread_by="wording")
         .groupBy("wording")
         .agg(F.expr("sum(count) AS sentence_count"), F.expr(f"{evidence} AS evidence"))
         .selectExpr("wording", "sentence_count", "inline(evidence)")
         .where(f"shared_frames >= {min_frames}")
         .withColumn("score", F.expr(f"score / (1 + {_HALF_TRUST_FRAMES} / shared_frames)"))
+        .where(F.col("score") >= least_score)
     )
-    best = top_per_group(
-        candidates, ["category"], [F.desc(F.round("score", 9)), "wording"], per_category, "rank"
-    )
-    return best.select("category", "rank", "wording", "score", "shared_frames", "sentence_count")
+    order = [F.desc(F.round("score", 9)), "wording"]
+    best = top_per_group(_without_extensions(candidates), ["category"], order, per_category, "rank")
+    bar = _SHARE_OF_BEST * F.max("score").over(Window.partitionBy("category"))
+    close = best.withColumn("bar", bar).where("score >= bar")
+    return close.select("category", "rank", "wording", "score", "shared_frames", "sentence_count")
+
+
+def _without_extensions(candidates: DataFrame) -> DataFrame:
+    """Drop the wordings of which a shorter run of words is suggested for the same category."""
+    candidates = materialize(candidates)
+    runs = ((first, n) for n in range(1, _MAX_WORDS) for first in range(1, _MAX_WORDS - n + 2))
+    parts = array(f"array_join(slice(split(wording, ' '), {first}, {n}), ' ')" for first, n in runs)
+    keys = candidates.select("category", "wording")
+    proper = keys.selectExpr("*", f"explode({parts}) AS part").where("part != wording")
+    extensions = proper.join(keys.toDF("category", "part"), ["category", "part"], "left_semi")
+    return candidates.join(extensions, ["category", "wording"], "left_anti")
 
 
 def _distinct_sentences(reports: DataFrame) -> DataFrame:
@@ -91,11 +111,11 @@ def _uses(sentences: DataFrame) -> DataFrame:
     )
 
 
-def _labelled(uses: DataFrame) -> DataFrame:
-    """Add per category whether the wording holds a match, and whether it is one as a whole."""
+def _labelled(wordings: DataFrame) -> DataFrame:
+    """Add whether a wording holds any match, and per category whether it is one as a whole."""
     found = [f"{located('wording')}.{category.name}" for category in CATEGORIES]
-    return with_located(uses, CATEGORIES, {"wording": "wording"}).selectExpr(
-        *uses.columns,
-        f"{array(f'size({spans}) > 0' for spans in found)} AS holds_match",
+    return with_located(wordings, CATEGORIES, {"wording": "wording"}).selectExpr(
+        "wording",
+        f"{any_of(f'size({spans}) > 0' for spans in found)} AS holds_match",
         f"{array(f'array_contains({spans}.match_text, wording)' for spans in found)} AS is_match",
     )

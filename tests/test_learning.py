@@ -181,3 +181,11 @@ def test_suggestions_are_ranked_and_not_matched_yet(spark, tables):
         assert [row[1] for row in own] == list(range(1, len(own) + 1))
         assert all(0 < row[3] < 1 for row in own)
         assert not any(rules.search(rules.PATTERNS[category], row[2]) for row in own)
+
+
+def test_suggestions_find_the_known_gaps_and_no_junk(spark, large):
+    rows = tuples_of(learning.learned_vocabulary_suggestions(spark, large.folder))
+    suggested = {(category, wording) for category, _, wording, *_ in rows}
+    assert suggested >= {("desc", "part-solid"), ("rec_task", "ldct"), ("loc", "rul")}
+    assert suggested.isdisjoint([("prog", "benign"), ("prog", "unchanged"), ("loc", "knee")])
+    assert [wording for _, wording in suggested if "density" in wording] == ["nodular density"]
