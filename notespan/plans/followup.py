@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notespan.analytics import followup, guidelines, screening
+from notespan.analytics import followup, guidelines, prescriptions, screening
 from notespan.sources.tables import read_reports, read_table
 
 # The day as of which follow-up is assessed unless another is given.
@@ -55,17 +55,26 @@ def advised_interval_by_nodule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guideline_followup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's advice against what the guideline prescribes for its nodules and patient."""
-    patients = read_table(spark, data_dir, "patients")
-    return guidelines.audit_followup(read_reports(spark, data_dir), patients)
+    exams, patients = (read_table(spark, data_dir, name) for name in ("rad_exams", "patients"))
+    return guidelines.audit_followup(read_reports(spark, data_dir), exams, patients)
+
+
+def guideline_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next step and interval that the network's own rules prescribe for each report."""
+    names = ("rad_exams", "patients", "solid_parts", "guideline_rules")
+    tables = (read_table(spark, data_dir, name) for name in names)
+    return prescriptions.prescriptions(read_reports(spark, data_dir), *tables)
 
 
 def screening_return_rates(spark: SparkSession, data_dir: str, today: dt.date = AS_OF) -> DataFrame:
     """How many negative results are followed by the next screening scan, per facility and year."""
-    exams = read_table(spark, data_dir, "rad_exams")
-    return screening.return_rates(read_reports(spark, data_dir), exams, today)
+    names = ("rad_exams", "patients", "patient_links")
+    tables = (read_table(spark, data_dir, name) for name in names)
+    return screening.return_rates(read_reports(spark, data_dir), *tables, today)
 
 
 def cancer_detection_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lung cancers by stage, and by whether screening or an incidental nodule came before them."""
-    diagnoses = read_table(spark, data_dir, "cancer_diagnoses")
-    return screening.detection_routes(read_reports(spark, data_dir), diagnoses)
+    names = ("rad_exams", "cancer_diagnoses", "patient_links")
+    tables = (read_table(spark, data_dir, name) for name in names)
+    return screening.detection_routes(read_reports(spark, data_dir), *tables)

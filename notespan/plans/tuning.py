@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notespan.analytics import coverage, review, rule_effects
+from notespan.analytics import coverage, review, rule_effects, sections
 from notespan.sources.tables import read_reports, read_table
 
 
 def extraction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extraction's flags scored against human chart review."""
-    tables = (read_table(spark, data_dir, name) for name in ("rad_reports", "chart_reviews"))
-    return review.accuracy(*tables)
+    reviews = read_table(spark, data_dir, "chart_reviews")
+    return review.accuracy(read_reports(spark, data_dir), reviews)
 
 
 def concordance_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +25,11 @@ def marked_up_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.marked_texts(read_reports(spark, data_dir))
 
 
+def report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headed sections of both texts, each with the matches that begin in it."""
+    return sections.report_sections(read_reports(spark, data_dir))
+
+
 def term_negation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every nodule term with the word before it, and whether that word negates it."""
     return rule_effects.term_negations(read_reports(spark, data_dir))

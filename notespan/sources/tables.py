@@ -27,6 +27,11 @@ SCHEMAS = {
     "facilities": "facility_id bigint, facility_name string, network_name string",
     "site_patterns": """pattern_id bigint, group_name string, search_scope string, flag_code string,
         label_name string, regex_text string""",
+    "solid_parts": "measurement_id bigint, report_sid bigint, lobe string, solid_mm int",
+    "guideline_rules": """rule_id bigint, guideline string, procedure_code string, rad_class string,
+        texture string, risk string, stable boolean, least_size_mm double, least_solid_mm int,
+        least_nodule_count int, exemption string, min_step int, max_step int, min_days int,
+        max_days int""",
 }
 
 # The stored bytes of text that are worth a task of their own.

@@ -124,6 +124,16 @@ LINES = [
     (f'{{"ReportText": "\\ud83d\\udccc\\tnew \\"lung\\" mass", "x": {{"y": []}}, {_KEYS}}}', "ok"),
 ]
 
+GUIDELINE_CONDITIONS = [
+    {"risk": "low", "least_nodule_count": 0},
+    {"least_size_mm": 0.0},
+    {"procedure_code": "PET_CT", "exemption": "in_workup"},
+    {"rad_class": "3"},
+    {"stable": False, "least_size_mm": 8.5, "least_nodule_count": 2},
+    {"texture": "ground_glass", "least_size_mm": 4.0},
+    {"texture": "subsolid", "least_solid_mm": 6},
+]
+
 
 def awkward_tables(seed: int = 7, reports: int = 260) -> dict[str, list[dict]]:
     """All input tables. Patient 1 and facility 1 are hot, and times are often equal."""
@@ -259,5 +269,13 @@ def awkward_tables(seed: int = 7, reports: int = 260) -> dict[str, list[dict]]:
             {"facility_id": sid, "facility_name": f"Site {sid}", "network_name": network}
             for sid, network in enumerate(["North", "North", None, "South"], start=1)
         ],
+        "solid_parts": [
+            {"measurement_id": n, "report_sid": n // 2, "solid_mm": maybe(rng.choice([-1, 3, 9]))}
+            for n in range(200)
+        ],
+        "guideline_rules": [
+            {"rule_id": 50 - n, "guideline": "made up", "min_step": n % 3, "max_days": n, **rule}
+            for n, rule in enumerate(GUIDELINE_CONDITIONS)
+        ],
         "site_patterns": [dict(zip(pattern_fields, row)) for row in SITE_PATTERNS],
     }

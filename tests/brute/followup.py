@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from statistics import fmean, multimode
 
 import numpy as np
 
 from tests.brute import text as rules
-from tests.brute.tables import NOTES, grouped, nulls_first
+from tests.brute.tables import NOTES, Report, grouped, nulls_first, ratio
 
 TODAY = dt.date(2025, 1, 1)
 KINDS = ["^pet", "biopsy|bronchoscopy|visualization", "consultation|board", "^mr", "ct", ""]
@@ -85,35 +86,101 @@ def advised_interval_by_nodule(t):
             yield *cell, len(rows), 0, None, None, None
 
 
+def versionless_score(r):
+    versions = r"(?i)(?<=rads)\s*(\xae|v?(1\.[01]|20\d\d)\b)|(\blr\s*\d\w?:[a-z\s]+;\s*){2,9}lr"
+    impression, body = (text and re.sub(versions, "", text) for text in r.texts.values())
+    return Report(impression_text=impression, report_text=body).score
+
+
+def _lung_nodules(r):
+    other = r"adrenal|hepatic|kidney|spleen|thyroid|aorta|(?<!no[nt]\W)\bcalcified"
+    textures = {
+        "subsolid": r"(sub|part(ly)?|semi)\W*solid",
+        "ground_glass": r"ground\W*glass|non\W*solid|\bggo\b",
+        "solid": "",
+    }
+    unchanged = (
+        r"\b(stable|unchanged|similar|as\s+before"
+        r"|(not?|without)\s+(interval\s+)?(enlarg|increas|bigger|progress|evolution))"
+    )
+    for n in r.nodules:
+        sentence = rules.phrases(r.texts[n.note])[n.phrase_no - 1].text
+        if not rules.search(other, sentence):
+            texture = next(name for name, cue in textures.items() if rules.search(cue, sentence))
+            stable = bool(rules.search(unchanged, sentence))
+            yield {"note": n.note, "size_mm": n.size, "texture": texture, "stable": stable}
+
+
+def _fits(rule, case):
+    equal = ("procedure_code", "rad_class", "risk", "texture", "stable")
+    least = {n: getattr(rule, f"least_{n}") for n in ("size_mm", "solid_mm", "nodule_count")}
+    return all(getattr(rule, name) in (None, case.get(name)) for name in equal) and all(
+        bound is None or case.get(name) is not None and case[name] >= bound
+        for name, bound in least.items()
+    )
+
+
+def guideline_prescriptions(t):
+    solid = grouped((p for p in t.solid_parts if (p.solid_mm or 0) > 0), lambda p: p.report_sid)
+    for r in t.current:
+        found, exam = list(_lung_nodules(r)), t.exam.get(r.exam_sid)
+        case = {
+            "procedure_code": exam and exam.procedure_code,
+            "rad_class": versionless_score(r).name,
+            "risk": "low" if t.patient[r.patient_sid].smoking_status == "never" else "high",
+            "nodule_count": max(sum(n["note"] == note for n in found) for note in NOTES),
+            "solid_mm": max((p.solid_mm for p in solid[r.report_sid]), default=None),
+        }
+        fitting = [g for g in t.guideline_rules if any(_fits(g, case | n) for n in found or [{}])]
+        if g := min(fitting, key=lambda g: g.rule_id, default=None):
+            prescribed = g.guideline, g.exemption, g.min_step, g.max_step, g.min_days, g.max_days
+            yield r.report_sid, r.patient_sid, r.facility_id, *case.values(), g.rule_id, *prescribed
+
+
+def _screening_dates(t, patient_sid):
+    done = (exam for sid in t.registrations(patient_sid) for exam in t.completed[sid])
+    return [exam.exam_at.date() for exam in done if exam.procedure_code == "LDCT_CHEST"]
+
+
 def screening_return_rates(t):
+    def outcome(r):
+        if any(1 <= (date - r.date).days <= 456 for date in _screening_dates(t, r.patient_sid)):
+            return "returned"
+        deaths = {t.patient[sid].death_date for sid in t.registrations(r.patient_sid)} - {None}
+        return "died" if deaths and 0 <= (max(deaths) - r.date).days <= 456 else "lost"
+
     dated = [r for r in t.current if r.patient_sid is not None and r.date]
     negatives = [r for r in dated if r.score.name in ("1", "2") and (TODAY - r.date).days > 456]
     for cell, rows in grouped(negatives, lambda r: (r.facility_id, r.date.year)).items():
-        returned = sum(t.next_exam(r, "LDCT_CHEST", 456)[0] is not None for r in rows)
-        yield *cell, len(rows), returned, returned / len(rows)
+        returned, died = map(list(map(outcome, rows)).count, ("returned", "died"))
+        yield *cell, len(rows), returned, died, ratio(returned, len(rows) - died)
 
 
 def cancer_detection_routes(t):
     by_patient = grouped((r for r in t.current if r.date), lambda r: r.patient_sid)
+    first_day = min((r.date for r in t.rad_reports if r.date), default=dt.date.max)
 
     def route(cancer):
-        own = by_patient[cancer.patient_sid]
-        before = [r for r in own if 0 <= (cancer.diagnosed_on - r.date).days <= 730]
+        def is_before(date):
+            return 0 <= (cancer.diagnosed_on - date).days <= 730
+
+        own = (r for sid in t.registrations(cancer.patient_sid) for r in by_patient[sid])
+        before = [r for r in own if is_before(r.date)]
         classes = {r.score.name for r in before}
         applies = {
             "positive_screen": classes & {"3", "4A", "4B", "4X"},
             "negative_screen": classes & {"1", "2"},
+            "unread_screen": any(map(is_before, _screening_dates(t, cancer.patient_sid))),
             "incidental_nodule": any(r.nodules for r in before),
             "no_finding": before,
+            "short_history": (cancer.diagnosed_on - first_day).days < 730,
         }
         return next((name for name, holds in applies.items() if holds), "not_imaged")
 
-    firsts = {
-        d.patient_sid: d
-        for d in sorted(t.cancer_diagnoses, key=lambda d: -d.diagnosis_id)
-        if d.cancer_site == "LUNG" and d.diagnosed_on == t.cancer_date.get(d.patient_sid, "never")
-    }
-    firsts.pop(None, None)
-    for name, cancers in grouped(firsts.values(), route).items():
+    lung = [d for d in t.cancer_diagnoses if d.cancer_site == "LUNG" and d.diagnosed_on]
+    known = (d for d in lung if d.patient_sid is not None)
+    by_person = grouped(known, lambda d: t.registrations(d.patient_sid))
+    firsts = [min(ds, key=lambda d: (d.diagnosed_on, d.diagnosis_id)) for ds in by_person.values()]
+    for name, cancers in grouped(firsts, route).items():
         for stage, staged in grouped(cancers, lambda d: d.cancer_stage).items():
             yield name, stage, len(staged), len(staged) / len(cancers)
