@@ -8,18 +8,20 @@ Splitters are whole sort keys, so the history of a much-crawled URL is spread ov
 from __future__ import annotations
 
 import bisect
-import itertools
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from operator import itemgetter
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from notespan.llm import arrays
 from notespan.llm.warc import Record, archive_files, records
 from notespan.operators.joins import lookup
 from notespan.sources.scratch import Workspace, materialize
@@ -49,6 +51,9 @@ _MERGED = pa.schema([*_CAPTURE, *_PLACE])
 
 _SAMPLES_PER_RANGE = 16
 
+# Bounds the splitters that every task is sent. Beyond it, ranges grow instead.
+_MOST_RANGES = 200_000
+
 _URL = re.compile(r"(?:([a-z][a-z0-9+.-]*)://)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)(?:\?([^#]*))?")
 _DEFAULT_PORTS = {"http": ":80", "https": ":443"}
 
@@ -116,16 +121,12 @@ def capture_histories(
         return _numbered_through(materialize(merged))
 
 
-def _sort_key(capture: dict) -> tuple:
-    return tuple(capture[name] for name in _SORT_KEY)
-
-
 def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             name, data = path.rpartition("/")[2], memoryview(content.as_buffer())
             found = (_capture(record, name) for record in records(data))
-            yield pa.record_batch([[sorted(found, key=_sort_key)]], _RUN)
+            yield pa.record_batch([[sorted(found, key=itemgetter(*_SORT_KEY))]], _RUN)
 
 
 def _capture(record: Record, archive: str) -> dict:
@@ -146,33 +147,38 @@ def _capture(record: Record, archive: str) -> dict:
     }
 
 
+def _sort_keys(captures: pa.StructArray) -> Iterator[tuple]:
+    return zip(*(captures.field(name).to_numpy(zero_copy_only=False) for name in _SORT_KEY))
+
+
 def _splitters(runs: DataFrame, captures_per_range: int) -> list[tuple]:
-    """Sort keys that divide the captures evenly, from a sample of a few keys for each range."""
+    """Sort keys that divide the captures evenly: every so many of a sorted sample."""
     keys = runs.selectExpr("inline(captures)").select(*_SORT_KEY)
-    stride = math.ceil(captures_per_range / _SAMPLES_PER_RANGE)
-    sample = keys.where(F.pmod(F.xxhash64(*_SORT_KEY), stride) == 0).collect()
-    step = math.ceil(captures_per_range / stride)
-    return sorted(map(tuple, sample))[step::step]
+    range_size = max(captures_per_range, keys.count() / _MOST_RANGES)
+    stride = math.ceil(range_size / _SAMPLES_PER_RANGE)
+    sample = keys.where(F.pmod(F.xxhash64(*_SORT_KEY), stride) == 0).orderBy(*_SORT_KEY)
+    spaced = sample.where(F.monotonically_increasing_id() % math.ceil(range_size / stride) == 0)
+    return sorted(map(tuple, spaced.collect()))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], splitters: list[tuple]) -> Iterator[pa.RecordBatch]:
     for run in (row.values for batch in batches for row in batch["captures"]):
-        keys = zip(*(run.field(name).to_pylist() for name in _SORT_KEY))
-        ranges, bounds = [], [0]
-        for key_range, members in itertools.groupby(bisect.bisect(splitters, key) for key in keys):
-            ranges.append(key_range)
-            bounds.append(bounds[-1] + len(list(members)))
-        yield pa.record_batch([ranges, pa.ListArray.from_arrays(bounds, run)], _SLICE)
+        ranges = np.array([bisect.bisect(splitters, key) for key in _sort_keys(run)], np.int64)
+        starts, sizes = arrays.runs(ranges)
+        yield pa.record_batch([ranges[starts], arrays.lists(run, sizes)], _SLICE)
 
 
 def _merge_range(slices: pa.Table) -> pa.Table:
-    key_range, merged = slices["key_range"][0].as_py(), []
-    ordered = merge_runs(slices["captures"].to_pylist(), _sort_key)
-    for _, history in itertools.groupby(ordered, lambda capture: capture["url_key"]):
-        for visit, capture in enumerate(history, 1):
-            capture.update(key_range=key_range, position=len(merged), visit=visit)
-            merged.append(capture)
-    return pa.Table.from_pylist(merged, _MERGED)
+    """Merge by sort key and row number alone; the captures themselves stay in Arrow."""
+    lists = slices["captures"].combine_chunks()
+    captures = lists.flatten()
+    keys, bounds = list(_sort_keys(captures)), arrays.bounds_of(lists.value_lengths().to_numpy())
+    merged = captures.take(list(merge_runs(map(range, bounds, bounds[1:]), keys.__getitem__)))
+
+    starts, sizes = arrays.runs(merged.field("url_key").to_numpy(zero_copy_only=False))
+    key_range = np.full(len(merged), slices["key_range"][0].as_py())
+    place = key_range, np.arange(len(merged)), arrays.ranges(np.ones_like(starts), sizes)
+    return pa.table([*merged.flatten(), *place], schema=_MERGED)
 
 
 def _numbered_through(merged: DataFrame) -> DataFrame:
