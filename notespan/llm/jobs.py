@@ -37,6 +37,11 @@ END_OF_DOCUMENT_ID = 2
 UNKNOWN_CRAWL_TIME = "1970-01-01T00:00:00Z"
 
 
+def conversation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `chat_audit` of the stored conversations."""
+    return chat_audit(read(spark, data_dir, "conversations"))
+
+
 def chat_audit(turns: DataFrame) -> DataFrame:
     """Format conversations of plain text, and fingerprint each from its formatted text."""
     rendered = chat.render_turns(chat.text_messages(turns), load_tokenizer())
