@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notespan.llm import arrays, corpus
+from notespan.llm import arrays
 from notespan.llm.logistic import fit_logistic, sigmoid
 from notespan.llm.words import LETTERS_AND_DIGITS, strings, text_portions
 from notespan.operators.joins import prefilter
 from notespan.sources.scratch import Workspace
 
-_PORTION_BYTES = 1 << 18
+_PORTION_BYTES = 1 << 16
 _PASSAGE_CHARACTERS = 4_000
 
 # A feature is an n-gram's hash of so many bits, which leaves room in an integer for its row.
@@ -75,11 +75,12 @@ class NGrams:
             hashes += characters[length - 1 : length - 1 + len(rows)]
             hashes *= arrays.GOLDEN
             if length >= self.shortest:
-                features, fits = (hashes >> (64 - _FEATURE_BITS)).view(np.int64), left >= length
+                fits = left >= length
                 if wanted is not None:
-                    fits &= wanted.take(self.buckets(features))
+                    fits &= wanted.take((hashes >> (64 - self.bits)).view(np.int64))
                 at = np.flatnonzero(fits)
-                found.append((rows.take(at), left.take(at), features.take(at)))
+                features = (hashes.take(at) >> (64 - _FEATURE_BITS)).view(np.int64)
+                found.append((rows.take(at), left.take(at), features))
         return tuple(map(np.concatenate, zip(*found)))
 
     def tally(self, groups: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -226,13 +227,15 @@ def _sample_counts(
     """Row, feature and count of the sample's n-grams in these buckets, and its labels."""
 
     def counted(texts: pa.Array) -> pa.Array:
-        rows, features, counts = ngrams.count(texts, _marks(buckets, ngrams))
-        pairs = arrays.structs(feature=features, count=counts.astype(np.int32))
-        return arrays.lists(pairs, np.bincount(rows, minlength=len(texts)))
-
-    schema = "array<struct<feature: bigint, count: int>>"
-    found = corpus.text_function(counted, schema, _PORTION_BYTES)("text").alias("found")
-    table = sample.select("doc_id", "toxic", found).toArrow().sort_by("doc_id")
+        wanted, parts = _marks(buckets, ngrams), []
+        for part in text_portions(texts, _PORTION_BYTES):
+            rows, features, counts = ngrams.count(texts[part], wanted)
+            pairs = arrays.structs(feature=features, count=counts.astype(np.int32))
+            parts.append(arrays.lists(pairs, np.bincount(rows, minlength=len(texts[part]))))
+        return pa.concat_arrays(parts)
+
+    found = F.arrow_udf(counted, "array<struct<feature: bigint, count: int>>")("text")
+    table = sample.select("doc_id", "toxic", found.alias("found")).toArrow().sort_by("doc_id")
     lists = table["found"].combine_chunks()
     features, counts = (field.to_numpy() for field in lists.flatten().flatten())
     rows = arrays.owners(lists.value_lengths().to_numpy())
