@@ -134,7 +134,7 @@ def train_toxicity(
     least_z: float = 5.0,
     least_ratio: float = 1.0,
     penalty: float = 1.0,
-    fit_entries: int = 2_000_000,
+    fit_entries: int = 1_500_000,
 ) -> ToxicityModel:
     """Learn from the documents that have a label. Only their texts are features.
 
@@ -206,12 +206,12 @@ def _telling_buckets(
     counts: np.ndarray, least_z: float, least_ratio: float, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The buckets whose log-count ratio is both high and sure, in order, and those ratios."""
-    seen = np.flatnonzero(counts[0] + counts[1] > 1)
-    clean, toxic = counts[:, seen].astype(np.float64)
-    if not clean.any() or not toxic.any():
+    seen = np.flatnonzero(counts[1] > 1)
+    clean, toxic = counts[:, seen].astype(np.float32)
+    if not counts[0].any() or not len(seen):
         return seen[:0], clean[:0]
     # Smoothing in proportion to the classes gives a feature that was never seen a ratio of zero.
-    share = toxic.sum() / (toxic.sum() + clean.sum())
+    share = float(counts[1].sum() / counts.sum())
     ratios = np.log((toxic / share + 1) / (clean / (1 - share) + 1))
     z = (toxic - share * (clean + toxic)) / np.sqrt(share * (1 - share) * (clean + toxic))
     surest = np.argsort(-z, kind="stable")

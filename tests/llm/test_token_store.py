@@ -22,7 +22,7 @@ from tests.llm.support import ODD_TEXTS, frame, prose, rows_of
 PIECES = ["the", "It's", " ", "\n", " ", "~", "e", "́", "ΟΣ", "İ", "42", "<|endoftext|>"]
 
 
-def reference(definition):
+def plain_encoder(definition):
     tokenizer = Tokenizer.from_str(definition)
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
@@ -30,7 +30,7 @@ def reference(definition):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name):
     definition = load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    encoder, ids_of = Encoder(definition, remembered_words=100), reference(definition)
+    encoder, ids_of = Encoder(definition, remembered_words=100), plain_encoder(definition)
     text = st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8")).map("".join)
 
     @given(st.lists(st.none() | text, min_size=1))
@@ -48,7 +48,7 @@ def written(request, spark, tmp_path_factory):
     store = TokenStore(spark, str(tmp_path_factory.mktemp("store")))
     layout = Layout(request.param, row_group_bytes=16 << 10, page_bytes=2 << 10, page_rows=8)
     store.write(frame(spark, rows), load_tokenizer(), 2, layout)
-    ids_of = reference(load_tokenizer())
+    ids_of = plain_encoder(load_tokenizer())
     return store, layout, [(key, [*ids_of(text), 2]) for key, text in sorted(rows)]
 
 
@@ -92,7 +92,7 @@ def test_an_empty_corpus(spark):
 
 
 def test_the_job_equals_encoding_one_document_after_another(spark, folder):
-    ids_of, start, expected = reference(load_tokenizer()), 0, []
+    ids_of, start, expected = plain_encoder(load_tokenizer()), 0, []
     for row in sorted(rows_of(folder, "documents"), key=lambda row: row["doc_id"]):
         ids = [*ids_of(row["text"]), 2]
         checksum = zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
