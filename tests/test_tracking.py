@@ -148,7 +148,7 @@ def test_a_nodule_stays_with_one_patient_and_is_named_after_its_first_mention(sp
         assert first["report_sid"] == row["report_sid"] or first["exam_date"] <= row["exam_date"]
 
 
-def test_reviewers_agree_with_the_identities(spark, sample):
+def test_identities_agree_with_hand_labelled_pairs(spark, sample):
     rows = rows_of(nodule_identity_tracking(spark, sample.folder))
     nodule_of = {mention_id(row): row["nodule_id"] for row in rows}
     decided = [vars(pair) for pair in sample.mention_pair_labels if pair.same_nodule is not None]
