@@ -29,6 +29,7 @@ from notespan.sources.scratch import Workspace, materialize
 _MATCHES = "query_id bigint, vec_id bigint, score double"
 
 _QUERIES_PER_PORTION = 256
+_SCORES_AT_ONCE = 1 << 23
 
 # An average cell takes up this much of a tile, so that only crowded cells are cut.
 _CELL_FILL = 0.8
@@ -177,22 +178,21 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     return matrix
 
 
-def _best(
-    query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The positions and scores of the ``k`` best vectors.
+def _shortlist(rough: np.ndarray, k: int) -> np.ndarray:
+    """Where the best ``k`` scores may lie. A matrix product can round equal rows differently."""
+    if len(rough) <= k:
+        return np.arange(len(rough))
+    top = np.partition(rough, -k)[-k:]
+    return np.flatnonzero(rough >= top[0] - 1e-9 * np.abs(top).max())
 
-    A matrix product may round equal rows differently, so it only draws up a shortlist. The scores
-    are then added up coordinate by coordinate, which gives the same bits in every task.
-    """
-    shortlist = np.arange(len(vectors))
-    if len(vectors) > k:
-        rough = vectors @ query
-        bar = np.partition(rough, -k)[-k] - 1e-9 * np.abs(rough).max()
-        shortlist = np.flatnonzero(rough >= bar)
-    scores = np.cumsum(vectors[shortlist] * query, axis=1)[:, -1]
-    order = np.lexsort((ids[shortlist], -scores))[:k]
-    return shortlist[order], scores[order]
+
+def _rerank(
+    query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best ``k`` candidates and their scores, summed in an order that is the same anywhere."""
+    scores = np.cumsum(vectors[candidates] * query, axis=1)[:, -1]
+    order = np.lexsort((ids[candidates], -scores))[:k]
+    return candidates[order], scores[order]
 
 
 def _search_tile(rows: pa.Table, probes: pa.Table, k: int, dimension: int) -> pa.Table:
@@ -204,17 +204,38 @@ def _search_tile(rows: pa.Table, probes: pa.Table, k: int, dimension: int) -> pa
     ids, buckets = rows["id"].to_numpy(), rows["bucket"].to_numpy()
 
     matches = [(ids[:0], ids[:0], np.empty(0))]
-    visits = zip(probes["id"].to_numpy(), _matrix(probes["vector"], dimension), probes["buckets"])
-    for query_id, query, wanted in visits:
-        keys = wanted.values.to_numpy() if wanted.is_valid else arrays.distinct(buckets)
-        starts = np.searchsorted(buckets, keys)
-        candidates = arrays.ranges(starts, np.searchsorted(buckets, keys, "right") - starts)
-        candidates = candidates[ids[candidates] != query_id]
-        best, scores = _best(query, vectors.take(candidates, axis=0), ids[candidates], k)
-        matches.append((np.full(len(best), query_id), ids[candidates[best]], scores))
+    for batch in probes.to_batches(max(1, _SCORES_AT_ONCE // max(1, len(ids)))):
+        queries = _matrix(batch["vector"], dimension)
+        scored = _score_buckets(queries, batch["buckets"], vectors, buckets)
+        for query_id, query, (candidates, rough) in zip(batch["id"].to_numpy(), queries, scored):
+            close = candidates[_shortlist(rough, k + 1)]
+            best, scores = _rerank(query, vectors, ids, close[ids[close] != query_id], k)
+            matches.append((np.full(len(best), query_id), ids[best], scores))
     return pa.table(list(map(np.concatenate, zip(*matches))), ["query_id", "vec_id", "score"])
 
 
+def _score_buckets(
+    queries: np.ndarray, wanted: pa.ListArray, vectors: np.ndarray, buckets: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per query, the rows of its buckets and their scores, from one matrix product per bucket."""
+    keys = [own.values.to_numpy() if own.is_valid else arrays.distinct(buckets) for own in wanted]
+    visits, keys = np.array(list(map(len, keys))), np.concatenate(keys)
+    visitors, starts = arrays.owners(visits), np.searchsorted(buckets, keys)
+    sizes = np.searchsorted(buckets, keys, "right") - starts
+    places = arrays.bounds_of(sizes)
+
+    scores, filled = np.empty(places[-1]), np.flatnonzero(sizes)
+    filled = filled[np.argsort(starts[filled])]
+    for first, count in zip(*arrays.runs(starts[filled])):
+        together = filled[first : first + count]
+        start, size = starts[together[0]], sizes[together[0]]
+        products = queries[visitors[together]] @ vectors[start : start + size].T
+        scores[places[together, None] + np.arange(size)] = products
+
+    cuts = places[np.cumsum(visits)[:-1]]
+    return zip(np.split(arrays.ranges(starts, sizes), cuts), np.split(scores, cuts))
+
+
 def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
     """For each vector, how many equal ones come before it."""
     as_bytes = vectors.view(f"V{8 * vectors.shape[1]}").ravel()
@@ -247,9 +268,10 @@ def _with_true_neighbours(
             ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"], dimension)
             found = [(ids[:0], ids[:0], np.empty(0))]
             for number, query in enumerate(queries):
-                best, scores = _best(query, vectors, ids, k + 1)
-                other = ids[best] != sample_ids[number]
-                found.append((best[other], np.full(other.sum(), number), scores[other]))
+                close = _shortlist(vectors @ query, k + 1)
+                others = close[ids[close] != sample_ids[number]]
+                best, scores = _rerank(query, vectors, ids, others, k)
+                found.append((best, np.full(len(best), number), scores))
             best, numbers, scores = map(np.concatenate, zip(*found))
             names = [*batch.schema.names, "query_id", "score"]
             yield pa.record_batch([*batch.take(best).columns, numbers, scores], names)
