@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from notespan.analytics.facts import FOLLOWUP_INTERVAL, LARGEST_SIZE, LUNG_MENTIONS, SEVERITY
 from notespan.columns import ROW_IDS, TEXTS
 from notespan.functions import rads
-from notespan.functions.clinical import without_comparisons
+from notespan.functions.clinical import unclear_lobes, without_comparisons
 from notespan.functions.text import is_blank
 from notespan.operators.current import Fact, current_facts, select_facts
 from notespan.operators.joins import prefilter
@@ -64,9 +64,10 @@ def location_conflicts(reports: DataFrame) -> DataFrame:
     If the findings measure a nodule of just that size elsewhere, the lobe was likely misdictated:
     ``kind`` is ``other_side`` or ``other_lobe``, and ``body_lobe`` says where. If they have no
     nodule in the lobe, it is ``not_in_body``, or ``addendum`` for a nodule that was added later.
-    Reports without a body are left out.
+    Reports without a body are left out, and so are lobes where the body has an unmeasured nodule.
     """
     has_body = Fact("has_body", f"NOT {is_blank(TEXTS['rep'])}")
+    unclear = Fact("unclear", unclear_lobes(TEXTS["rep"]))
     findings = "filter(mentions, m -> NOT m.in_summary)"
     summed_up = "array_contains(mentions.restates, other.id) IS TRUE"
     moved = f"other.size_mm = size_mm AND other.lobe != lobe AND NOT {summed_up}"
@@ -74,12 +75,15 @@ def location_conflicts(reports: DataFrame) -> DataFrame:
         WHEN left(body_lobe, 1) != left(lobe, 1) THEN 'other_side'
         WHEN body_lobe IS NOT NULL THEN 'other_lobe'
         WHEN array_contains(findings.lobe, lobe) IS NOT TRUE THEN 'not_in_body' END"""
-    supported = "exists(findings, f -> f.size_mm = size_mm AND (f.lobe != lobe) IS NOT TRUE)"
+    # An impression may round the size, and the findings may leave out the lobe.
+    supported = """exists(findings, f ->
+        IF(f.lobe IS NULL, f.size_mm = size_mm, f.lobe = lobe AND abs(f.size_mm - size_mm) <= 1))"""
     return (
-        current_facts(reports, LUNG_MENTIONS, has_body)
+        current_facts(reports, LUNG_MENTIONS, has_body, unclear)
         .where("has_body")
         .selectExpr("*", f"{findings} AS findings", "inline(mentions)")
         .where(f"note_type = 'imp' AND lobe IS NOT NULL AND NOT {supported}")
+        .where("array_contains(unclear, lobe) IS NOT TRUE")
         .withColumn("body_lobe", F.expr(f"get(filter(findings, other -> {moved}), 0).lobe"))
         .selectExpr(
             "report_sid",

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 from notespan.functions.rads import RADS_CLASSES
 from notespan.functions.regex import all_matches, first_match, holds, regex, whole_words
-from notespan.functions.sql import first_case, let, literal, struct
+from notespan.functions.sql import array, first_case, let, literal, struct
 from notespan.functions.text import phrases
 from notespan.vocabulary import NUMBER_WORDS, Category
 
@@ -45,7 +45,7 @@ _LOBES = {
 _TEXTURES = {
     "subsolid": r"(part(ly)?|sub|semi)\W*solid",
     "ground_glass": r"ground\W*glass|gg[on]\b|non\W*solid",
-    "solid": r"solid\b|soft\W*tissue|(non|not|partly)\W*calcified",
+    "solid": r"solid\b|soft\W*tissue|no[nt]\W*calcified",
     "calcified": "calcified",
 }
 
@@ -108,6 +108,18 @@ def mentions(text: str, located: str, note: str) -> str:
     return let("sizes", current, f"filter({each}, found -> found IS NOT NULL)")
 
 
+def unclear_lobes(text: str) -> str:
+    """The lobes in which the text has a nodule that `mentions` cannot be sure of.
+
+    That is one without a measurement, or one in a sentence too long to be divided into clauses.
+    """
+    unclear = f"""{holds("sentence", _TERM)} AND (length(sentence) > {2 * _CLAUSE_CHARACTERS}
+        OR NOT {holds("sentence", f"{_LENGTH}|{_NO_LUNG_NODULE}")})"""
+    named = (f"IF({holds('vague', cue)}, {literal(lobe)}, NULL)" for lobe, cue in _LOBES.items())
+    sentences = f"array_join(filter({phrases(text)}, sentence -> {unclear}), '. ')"
+    return let("vague", rf"replace({sentences}, r'\r\n', ' ')", array(named))
+
+
 def without_comparisons(text: str) -> str:
     """The text without the sizes that it quotes from earlier studies."""
     quoted = rf"{_SHOWED}(?s:.*?)(?=\.\s|\z)|{whole_words(_FORMERLY)}\s++{_LENGTH}"
