@@ -31,6 +31,9 @@ _PASSAGE_CHARACTERS = 4_000
 _FEATURE_BITS = 40
 _FEATURE_MASK = (1 << _FEATURE_BITS) - 1
 
+# So many labels are no larger than the key filter that would be broadcast in their place.
+_BROADCAST_LABELS = 1 << 20
+
 # Counts are added up in this many slices of the hash space, each by a task of its own.
 _COUNT_SLICES = 64
 
@@ -150,11 +153,8 @@ def train_toxicity(
         fit_entries: Bounds the sample that the regression is fitted on: the expected number of its
             rows plus the features present in them.
     """
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id")
-    known = known.agg(F.expr("max(int(int(toxic) != 0)) AS toxic"))
-    labelled = prefilter(docs.select("doc_id", "text"), labels, "doc_id").join(known, "doc_id")
     with Workspace() as workspace:
-        labelled = workspace.store(labelled)
+        labelled = workspace.store(_with_labels(docs.select("doc_id", "text"), labels))
         counts = _document_counts(labelled, ngrams)
         buckets, ratios = _telling_buckets(counts, least_z, least_ratio, max_features)
         share = fit_entries / max(1, labelled.count() + int(counts[:, buckets].sum()))
@@ -169,6 +169,15 @@ def train_toxicity(
     return ToxicityModel(ngrams, features, weights * ratios, bias)
 
 
+def _with_labels(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled texts. Few labels go to the texts; of many, only the labelled texts move."""
+    known = labels.where("toxic IS NOT NULL").groupBy("doc_id")
+    known = known.agg(F.expr("max(int(int(toxic) != 0)) AS toxic"))
+    if labels.count() <= _BROADCAST_LABELS:
+        return texts.join(F.broadcast(known), "doc_id")
+    return prefilter(texts, labels, "doc_id").join(known, "doc_id")
+
+
 def _document_counts(labelled: DataFrame, ngrams: NGrams) -> np.ndarray:
     """How many clean (row 0) and toxic (row 1) texts have an n-gram of each bucket."""
     size = (2 << ngrams.bits) // _COUNT_SLICES

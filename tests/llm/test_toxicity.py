@@ -91,10 +91,12 @@ def test_over_nineteen_in_twenty_toxic_documents_are_caught(rejected):
     assert rejected[1] > 0.95
 
 
-def test_held_out_labels_do_not_reach_the_model(spark, folder, tmp_path):
+def test_held_out_labels_and_the_kind_of_join_do_not_matter(spark, folder, tmp_path, monkeypatch):
     flipped = f"IF({jobs.HELD_OUT}, 1 - toxic, toxic) AS toxic"
     labels = spark.read.parquet(f"{folder}/labels.parquet").selectExpr("doc_id", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
-    first, second = (jobs.toxicity_model(spark, str(path)) for path in (folder, tmp_path))
+    first = jobs.toxicity_model(spark, folder)
+    monkeypatch.setattr("notespan.llm.toxicity._BROADCAST_LABELS", 0)
+    second = jobs.toxicity_model(spark, str(tmp_path))
     assert np.array_equal(first.weights, second.weights) and first.bias == second.bias
