@@ -134,7 +134,6 @@ def train_toxicity(
     labels: DataFrame,
     ngrams: NGrams = NGrams(),
     max_features: int = 50_000,
-    least_z: float = 5.0,
     least_ratio: float = 1.0,
     penalty: float = 1.0,
     fit_entries: int = 1_500_000,
@@ -147,8 +146,7 @@ def train_toxicity(
     Args:
         labels: ``doc_id`` and ``toxic``, 0 or 1.
         max_features: The size of the model; the n-grams with the surest ratios are kept.
-        least_z: How many standard errors a ratio must lie above zero for its n-gram to be used.
-        least_ratio: The least such log ratio.
+        least_ratio: The least log ratio for which an n-gram is used.
         penalty: The strength of the L2 penalty.
         fit_entries: Bounds the sample that the regression is fitted on: the expected number of its
             rows plus the features present in them.
@@ -156,7 +154,7 @@ def train_toxicity(
     with Workspace() as workspace:
         labelled = workspace.store(_with_labels(docs.select("doc_id", "text"), labels))
         counts = _document_counts(labelled, ngrams)
-        buckets, ratios = _telling_buckets(counts, least_z, least_ratio, max_features)
+        buckets, ratios = _telling_buckets(counts, least_ratio, max_features)
         share = fit_entries / max(1, labelled.count() + int(counts[:, buckets].sum()))
         sample = labelled.where(F.pmod(F.xxhash64("doc_id"), 1 << 40) < share * (1 << 40))
         rows, found, repeats, toxic = _sample_counts(sample, ngrams, buckets)
@@ -212,7 +210,7 @@ def _document_counts(labelled: DataFrame, ngrams: NGrams) -> np.ndarray:
 
 
 def _telling_buckets(
-    counts: np.ndarray, least_z: float, least_ratio: float, limit: int
+    counts: np.ndarray, least_ratio: float, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The buckets whose log-count ratio is both high and sure, in order, and those ratios."""
     seen = np.flatnonzero(counts[1] > 1)
@@ -224,7 +222,8 @@ def _telling_buckets(
     ratios = np.log((toxic / share + 1) / (clean / (1 - share) + 1))
     z = (toxic - share * (clean + toxic)) / np.sqrt(share * (1 - share) * (clean + toxic))
     surest = np.argsort(-z, kind="stable")
-    telling = z >= min(least_z, _SHARE_OF_BEST * z.max())
+    # Among n ratios, chance alone reaches about sqrt(2 ln n) standard errors.
+    telling = z >= min(np.sqrt(2 * np.log(len(seen))), _SHARE_OF_BEST * z.max())
     telling &= ratios >= min(least_ratio, _SHARE_OF_BEST * ratios.max())
     chosen = np.sort(surest[telling[surest]][:limit])
     return seen[chosen], ratios[chosen]
