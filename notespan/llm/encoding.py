@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,10 @@ _SLOT_BITS = 23
 
 _SPACING_PROBE = " It's  3.5\tmiles,\r\n\nor\vso\f(naïve) "
 
+# Such words need no normalizing and splitting beyond lower case, which take half of the time.
+_PLAIN_WORD, _PLAIN_ENDINGS = "^[A-Za-z]+[.,]?$", ("", ".", ",")
+_PLAIN_PROBES = ("Tokenized,", "xqzjk.", "camelCASE", "a")
+
 
 def load_tokenizer(path: str | None = None) -> str:
     """The content of a tokenizer file; by default that of the word BPE in ``$TOKENIZER_DIR``.
@@ -52,12 +57,15 @@ class Encoder:
         self._divider = self._ids_of(_DIVIDER)
         by_word = [number for word in _SPACING_PROBE.split() for number in self._ids_of(word)]
         self._splits_at_spaces = len(self._divider) == 1 and by_word == self._ids_of(_SPACING_PROBE)
+        self._model = self._tokenizer.model
+        self._endings = {ending: self._ids_of(ending) for ending in _PLAIN_ENDINGS}
+        self._takes_plain = all(self._plain_ids(w) == self._ids_of(w) for w in _PLAIN_PROBES)
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if not self._splits_at_spaces:
-            return arrays.lists(*self._one_by_one(strings(texts)))
+            return arrays.lists(*_flattened(map(self._ids_of, strings(texts))))
         if self._words.count > self._remembered_words:
             self._forget()
 
@@ -69,11 +77,7 @@ class Encoder:
         missed = pc.indices_nonzero(pc.not_equal(remembered, values)).to_numpy().view(np.int64)
 
         new = values.take(missed).dictionary_encode()
-        self._slots[slots[missed]] = numbers[missed] = self._words.count + new.indices.to_numpy()
-        spelled, bounds = joined_bytes(new.dictionary)
-        self._words.add(np.frombuffer(spelled, np.uint8), np.diff(bounds))
-        for run in itertools.batched(strings(new.dictionary), _WORDS_PER_RUN):
-            self._ids.add(*self._run(run))
+        self._slots[slots[missed]] = numbers[missed] = self._learn(new.dictionary)[new.indices]
 
         ids, bounds = self._ids.content()
         starts = bounds.take(numbers)
@@ -85,21 +89,44 @@ class Encoder:
         self._words, self._ids = _Sequences(np.uint8), _Sequences(np.int32)
         self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
 
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode and remember distinct words, and return their numbers."""
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & self._takes_plain
+        order, plain = np.argsort(~is_plain, kind="stable"), is_plain.sum()
+        numbers, words = self._words.count + np.argsort(order), words.take(order)
+        spelled, bounds = joined_bytes(words)
+        self._words.add(np.frombuffer(spelled, np.uint8), np.diff(bounds))
+
+        self._ids.add(*_flattened(map(self._plain_ids, strings(words[:plain]))))
+        for run in itertools.batched(strings(words[plain:]), _WORDS_PER_RUN):
+            self._ids.add(*self._run(run))
+        return numbers
+
+    def _plain_ids(self, word: str) -> list[int]:
+        letters = word.rstrip(".,")
+        tokens = self._model.tokenize(letters.lower())
+        return [token.id for token in tokens] + self._endings[word[len(letters) :]]
+
     def _run(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
         ids = np.array(self._ids_of(f" {_DIVIDER} ".join([*words, ""])), np.int32)
         ends = np.flatnonzero(ids == self._divider[0])
         if len(ends) != len(words):
-            return self._one_by_one(words)
+            return _flattened(map(self._ids_of, words))
         return ids[ids != self._divider[0]], np.diff(ends, prepend=-1) - 1
 
-    def _one_by_one(self, texts) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [np.array(self._ids_of(text), np.int32) for text in texts]
-        return np.concatenate([np.empty(0, np.int32), *encoded]), np.array(list(map(len, encoded)))
-
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def _flattened(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in one array, and the size of each list."""
+    ids, sizes = [], []
+    for own in lists:
+        ids += own
+        sizes.append(len(own))
+    return np.array(ids, np.int32), np.array(sizes, np.int64)
+
+
 class _Sequences:
     """Numbered sequences in one buffer that grows by doubling. Number 0 is the empty one."""
 

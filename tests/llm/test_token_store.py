@@ -19,7 +19,7 @@ from notespan.llm.encoding import Encoder, load_tokenizer
 from notespan.llm.token_store import Layout, TokenStore
 from tests.llm.support import ODD_TEXTS, frame, prose, rows_of
 
-PIECES = ["the", "It's", " ", "\n", " ", "~", "e", "́", "ΟΣ", "İ", "42", "<|endoftext|>"]
+PIECES = ["the", "It's", *".,A ", "\n", " ", "~", "e", "́", "ΟΣ", "İ", "42", "<|endoftext|>"]
 
 
 def plain_encoder(definition):
