@@ -29,6 +29,9 @@ _ENCODED = "doc_id bigint, offset bigint, n_tokens bigint, next_offset bigint, t
 
 _PORTION_BYTES = 512 << 10
 
+# Texts come in small batches, which leaves a task's memory to the words that it remembers.
+_SETTINGS = FRUGAL_SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -92,7 +95,7 @@ class TokenStore:
         ordered = texts.repartitionByRange(shard_count, "doc_id", "tie")
         ordered = ordered.sortWithinPartitions("doc_id", "tie").drop("tie")
         encoded = ordered.mapInArrow(encode, _ENCODED).withColumn("shard", F.spark_partition_id())
-        with default_settings(self.spark, FRUGAL_SETTINGS):
+        with default_settings(self.spark, _SETTINGS):
             encoded.write.options(**layout.writer_options()).parquet(f"{self.path}/tokens")
 
         shards = self._tokens().groupBy("shard")
