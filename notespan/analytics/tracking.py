@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notespan.analytics.facts import LARGEST_SIZE, LUNG_MENTIONS
-from notespan.functions.matching import pair_off, sightings, track
+from notespan.functions.matching import sightings, stitch, track
 from notespan.operators.current import current_facts
 from notespan.operators.graphs import follow_links
 from notespan.operators.joins import lookup
-from notespan.operators.sequences import with_position, with_previous
+from notespan.operators.sequences import with_position
 from notespan.sources.scratch import materialize
 
 
@@ -23,13 +25,15 @@ def nodule_identities(reports: DataFrame, exams: DataFrame, stretch: int = 64) -
     of the nodule's first mention, so it lasts as further reports arrive. ``link`` says how each
     got it: ``first``, ``same_report`` or ``earlier_report``.
 
-    A history of more than ``stretch`` reports is tracked in stretches by separate tasks. What is
-    new in one is matched with the nodules of the one before, so a nodule is forgotten only if it
-    goes unmentioned for that many reports.
+    A history of more than ``stretch`` reports is tracked in stretches by separate tasks. These are
+    stitched together, ``stretch`` at a time and level by level, so a nodule is recognized however
+    long it went unmentioned.
 
     The exam registry supplies the patient and time where a report lacks them. A report that has
     neither there is not linked to others.
     """
+    if stretch < 2:
+        raise ValueError("A stretch has at least two reports.")
     registry = exams.selectExpr("exam_sid", "patient_sid AS patient", "exam_at AS time").distinct()
     measured = current_facts(reports, LUNG_MENTIONS).where("size(mentions) > 0")
     registered = lookup(measured, registry, "exam_sid", spread_by="report_sid", key_source=reports)
@@ -65,17 +69,30 @@ def nodule_identities(reports: DataFrame, exams: DataFrame, stretch: int = 64) -
 def _links_to_earlier_reports(described: DataFrame, stretch: int) -> DataFrame:
     order = ["exam_at", "report_sid"]
     visits = described.selectExpr("patient_sid", *order, f"{sightings('mentions')} AS seen")
+    numbered = with_position(visits, "patient_sid", order)
+    return _links_by_stretch(numbered.select("patient_sid", "position", "seen"), stretch, track)
+
+
+def _links_by_stretch(visits: DataFrame, stretch: int, follow: Callable[[str], str]) -> DataFrame:
+    """Link sightings within each stretch of visits, then treat the stretches as visits."""
+    visit = F.struct(*visits.drop("patient_sid").columns)
     tracked = materialize(
-        with_position(visits, "patient_sid", order)
-        .groupBy("patient_sid", F.expr(f"position div {stretch} AS stretch"))
-        .agg(F.sort_array(F.collect_list(F.struct("position", "seen"))).alias("visits"))
-        .selectExpr("patient_sid", "stretch", f"inline(array({track('visits.seen')}))")
+        visits.groupBy("patient_sid", F.expr(f"position div {stretch} AS stretch"))
+        .agg(F.sort_array(F.collect_list(visit)).alias("visits"))
+        .selectExpr(
+            "patient_sid",
+            "stretch AS position",
+            f"stretch = 0 AND size(visits) < {stretch} AS is_whole",
+            f"inline(array({follow('visits')}))",
+        )
+    )
+    settled = "(is_whole OR s.parent IS NOT NULL OR s.is_new IS TRUE)"
+    links = tracked.selectExpr(f"inline(filter(linked, s -> {settled}))")
+    links = links.selectExpr("id AS node", "parent")
+    parts = tracked.where("NOT is_whole").selectExpr(
+        "patient_sid", "position", f"filter(linked, s -> NOT {settled}) AS seen", "known"
     )
-    continued = "filter(linked, s -> s.parent IS NOT NULL)"
-    opened = pair_off("filter(linked, s -> s.parent IS NULL)", "previous.known")
-    stitched = with_previous(tracked, ["patient_sid"], ["stretch"], ["known"])
-    links = stitched.selectExpr(f"inline(concat({continued}, {opened}))")
-    return links.selectExpr("id AS node", "parent")
+    return links if parts.isEmpty() else links.union(_links_by_stretch(parts, stretch, stitch))
 
 
 def growth_since_baseline(exams: DataFrame, reports: DataFrame) -> DataFrame:

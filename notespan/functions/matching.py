@@ -26,6 +26,8 @@ _MAX_CHANGE = 0.8
 _SIGHTINGS = """array<struct<id: string, lobe: string, texture: string, size_mm: double,
     is_new: boolean, place: int, parent: string>>"""
 
+_UNSEEN = "filter(state.known, old -> array_contains(today.parent, old.id) IS NOT TRUE)"
+
 
 def with_restatements(mentions: str) -> str:
     """Give each of a report's mentions ``restates``: the id of an earlier one for the same nodule.
@@ -61,16 +63,22 @@ def sightings(mentions: str) -> str:
 
 
 def track(visits: str) -> str:
-    """Go through reports' lists of sightings, matching each with all nodules known by then.
+    """Go through reports, matching the sightings ``seen`` in each with all nodules known by then.
 
     Returns a struct of ``linked``, all sightings with their ``parent``, and ``known``, the last
     sighting of every nodule.
     """
-    unseen = "filter(state.known, old -> array_contains(today.parent, old.id) IS NOT TRUE)"
-    updated = struct(linked="concat(state.linked, today)", known=f"concat({unseen}, today)")
-    return f"""aggregate({visits},
-        CAST(struct(array(), array()) AS struct<linked: {_SIGHTINGS}, known: {_SIGHTINGS}>),
-        (state, visit) -> {let("today", pair_off("visit", "state.known"), updated)})"""
+    return _in_turn(visits, f"concat({_UNSEEN}, today)")
+
+
+def stitch(stretches: str) -> str:
+    """Like `track`, for consecutive stretches of a history that were tracked separately.
+
+    Each has ``seen``, the first sighting of its nodules, and ``known``, the last. Of nodules that a
+    whole stretch leaves out and that nothing tells apart, one stands for all from then on. So
+    ``known`` grows with the kinds of nodule, not with the length of the history.
+    """
+    return _in_turn(stretches, f"concat({_one_of_each_kind(_UNSEEN)}, visit.known)")
 
 
 def pair_off(seen: str, known: str) -> str:
@@ -98,6 +106,20 @@ def pair_off(seen: str, known: str) -> str:
         """
 
 
+def _in_turn(visits: str, known: str) -> str:
+    """Pair off each ``visit`` as ``today``. The expression ``known`` is what the next one meets."""
+    updated = struct(linked="concat(state.linked, today)", known=known)
+    return f"""aggregate({visits},
+        CAST(struct(array(), array()) AS struct<linked: {_SIGHTINGS}, known: {_SIGHTINGS}>),
+        (state, visit) -> {let("today", pair_off("visit.seen", "state.known"), updated)})"""
+
+
+def _one_of_each_kind(nodules: str) -> str:
+    described = struct(kind="struct(n.lobe, n.texture, n.size_mm, n.place)", nodule="n")
+    firsts = "filter(by_kind, (n, i) -> NOT n.kind <=> get(by_kind, i - 1).kind).nodule"
+    return let("by_kind", f"sort_array(transform({nodules}, n -> {described}))", firsts)
+
+
 def _difference(a: str, b: str) -> str:
     return f"""abs(ln(({a}.size_mm + {_PADDING_MM}) / ({b}.size_mm + {_PADDING_MM})))
         + IF({a}.texture != {b}.texture, {_OTHER_TEXTURE}, 0)"""

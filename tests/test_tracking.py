@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from notespan.analytics.tracking import nodule_identities
+from notespan.functions.matching import stitch
 from notespan.plans.nodules import nodule_identity_tracking
 from tests.brute.tables import grouped
 from tests.support import day, frame, report, rows_of
@@ -83,6 +84,29 @@ def test_skipped_mentions_missing_lobes_and_several_nodules_in_a_sentence(spark,
     ]
 
 
+@pytest.mark.parametrize("stretch", [8, 64])
+def test_a_nodule_is_recognized_after_hundreds_of_reports_that_leave_it_out(spark, stretch):
+    texts = [
+        "5 mm solid nodule, RUL. 30 mm mass, RML",
+        *["12 mm GGO, LLL. A new 3 mm nodule, LUL"] * 200,
+        "6 mm nodule, RUL. The 30 mm lung mass is unchanged. 12 mm GGO, LLL. 9 mm nodule, RLL",
+    ]
+    reports = [report(sid, None, f"Lungs: {text}") for sid, text in enumerate(texts)]
+    found = identities(spark, reports, stretch=stretch)
+    last = [found[f"201:rep:{sentence}"] for sentence in range(1, 5)]
+    assert last == ["0:rep:1", "0:rep:2", "1:rep:1", "201:rep:4"]
+    assert len(found) == 406 and len(set(found.values())) == 204
+
+
+def test_what_is_remembered_does_not_grow_with_the_history(spark):
+    nodule = """named_struct('id', string(n), 'lobe', 'RUL', 'texture', string(NULL),
+        'size_mm', 4D + n % 3, 'is_new', true, 'place', 0, 'parent', string(NULL))"""
+    stretches = f"""transform(sequence(1, 500),
+        n -> named_struct('seen', slice(array({nodule}), 1, 0), 'known', array({nodule})))"""
+    sizes = spark.sql(f"SELECT {stitch(stretches)}.known.size_mm").first()[0]
+    assert sizes == [4, 5, 6, 6]
+
+
 def test_the_exam_registry_fills_in_what_a_report_lacks(spark):
     text, unknown = "5 mm lung nodule, LLL", {"patient_sid": None, "exam_at": None}
     reports = [report(5, text), *(report(sid, text, **unknown) for sid in (6, 7, 8))]
