@@ -19,16 +19,21 @@ from pyspark.sql import functions as F
 
 from notespan.llm import corpus
 from notespan.operators.joins import lookup
+from notespan.operators.sequences import with_position
 from notespan.sources.scratch import Workspace, materialize
 
 _HASH_BITS, _DIGIT_BITS = 60, 10
 
+# The same doubles, added up in another order, may differ by this much of their sum.
+_ROUNDING = 1e-13
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the cycle dealt out to the sources in order, null last."""
-    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    sources = docs.selectExpr("0 AS list", "source IS NULL AS last", "source").distinct()
     weights = F.lit([float(weight) for weight in cycle])
-    return docs.select("source").distinct().withColumn("weight", weights[number % len(cycle)])
+    numbered = with_position(sources, "list", ["last", "source"])
+    return numbered.select("source", weights[F.col("position") % len(cycle)].alias("weight"))
 
 
 def plan_mix(
@@ -62,7 +67,7 @@ def plan_mix(
     )
     with Workspace() as workspace:
         sizes = workspace.store(sized.drop("doc"))
-        targets = workspace.store(_targets(sizes, weights, budgets, max_passes))
+        targets = _targets(workspace.store(_sources(sizes, weights, max_passes)), budgets)
         cuts = _thresholds(sizes.where("size > 0"), targets, workspace)
         cut = F.struct("budget", "target", "passes", "threshold")
         by_source = cuts.groupBy("origin", "source_size", "documents")
@@ -88,37 +93,45 @@ def mix_sources(
     return planned.selectExpr("inline(array_repeat(row, int(copies[0])))")
 
 
-def _targets(
-    sizes: DataFrame, weights: DataFrame, budgets: Sequence[float], max_passes: float
-) -> DataFrame:
-    """One row per source and budget. The windows here run over sources, not documents.
-
-    Sources reach their limit in the order of size per weight. Suppose those before a source are at
-    their limit and the others share the rest: the true share per weight is the largest such share.
-    """
+def _sources(sizes: DataFrame, weights: DataFrame, max_passes: float) -> DataFrame:
+    """Each source's size, the ``most`` that it may give, and its ``weight`` if that is positive."""
     sources = sizes.groupBy("origin").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("documents")
     )
     positive = weights.where("weight > 0").groupBy(F.struct("source").alias("origin"))
     weighted = sources.join(positive.agg(F.expr("max(double(weight)) AS weight")), "origin", "left")
-    rows = weighted.select(
-        "*",
-        (F.col("source_size") * float(max_passes)).alias("most"),
-        F.posexplode(F.lit([float(budget) for budget in budgets])).alias("budget", "multiple"),
-    )
-    whole = Window.partitionBy("budget")
-    filling = whole.orderBy(F.col("most") / F.col("weight"), "origin")
-    emptying = whole.orderBy((F.col("most") / F.col("weight")).desc(), F.desc("origin"))
-    usable = F.when(F.col("weight") > 0, F.col("most"))
-    before = F.sum(usable).over(filling) - usable
-    rest = F.col("multiple") * F.sum("source_size").over(whole) - before
-    shared = rows.withColumn("per_weight", rest / F.sum("weight").over(emptying))
-    fair = F.coalesce(F.col("weight") * F.max("per_weight").over(whole), F.lit(0.0))
-    return shared.select(
-        "origin", "source_size", "documents", "budget", F.least("most", fair).alias("target")
+    return weighted.withColumn("most", F.col("source_size") * float(max_passes))
+
+
+def _targets(sources: DataFrame, budgets: Sequence[float]) -> DataFrame:
+    """One row per source and budget, with its ``target`` in words."""
+    shares = F.lit([_words_per_weight(sources, budget) for budget in budgets])
+    return sources.select("*", F.posexplode(shares).alias("budget", "share")).selectExpr(
+        "origin",
+        "source_size",
+        "documents",
+        "budget",
+        "least(most, coalesce(weight, 0) * share) AS target",
     )
 
 
+def _words_per_weight(sources: DataFrame, budget: float) -> float:
+    """Share out again what the full sources cannot take, until no further source fills up.
+
+    Each pass is one aggregate, so sources may be as many as web hosts. The passes are Newton steps
+    on a piecewise linear function, and few.
+    """
+    words, share = F.sum("source_size") * float(budget), 0.0
+    while True:
+        full = F.col("weight") * share >= F.col("most")
+        given = F.sum(F.when(full, F.col("most")).otherwise(0.0))
+        open_weight = F.sum(F.when(~full, F.col("weight")))
+        raised = sources.agg((words - given) / open_weight).first()[0]
+        if raised is None or not raised > share * (1 + _ROUNDING):
+            return share
+        share = raised
+
+
 def _thresholds(sizes: DataFrame, targets: DataFrame, workspace: Workspace) -> DataFrame:
     """Add each target's whole ``passes`` and the hash ``threshold`` for its remainder."""
     cuts = targets.selectExpr(

@@ -72,6 +72,18 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
     assert dict(cyclic_weights(docs, (3, 1, 2)).collect()) == {"Z": 3, "a": 1, "é": 2, None: 3}
 
 
+def test_thousands_of_sources_get_their_targets_without_meeting_in_one_task(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rng = random.Random(12)
+    sizes = {f"host{n:04}": min(int(rng.paretovariate(0.8)), 5_000) for n in range(3_000)}
+    docs = frame(spark, [(0, "w " * size, source) for source, size in sizes.items()], SOURCED)
+    weights = cyclic_weights(docs, (3, 1, 2))
+    assert "SinglePartition" not in weights._jdf.queryExecution().executedPlan().toString()
+    planned = plan_mix(docs, weights, [1.5], 2).selectExpr("source", "targets[0]")
+    expected = reshared(sizes, dict(zip(sizes, [3, 1, 2] * 1_000)), 1.5, 2)
+    assert dict(planned.collect()) == pytest.approx(expected, rel=1e-12)
+
+
 def test_an_empty_corpus(spark):
     docs = frame(spark, [], SOURCED)
     assert plan_mix(docs, cyclic_weights(docs, [1])).collect() == []
