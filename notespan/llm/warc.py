@@ -12,6 +12,7 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -30,6 +31,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _READ_BYTES = 16 << 10
 
+# On an object store a rename is a copy, for which the caller only waits.
+_RENAMES_AT_ONCE = 32
+
 
 class Record(NamedTuple):
     """One record: where its gzip member lies, its headers by lower-case name, and its payload."""
@@ -109,8 +113,10 @@ def write_archives(
         writer.option("maxRecordsPerFile", records_per_archive).text(path, "none", lineSep="\0")
 
     folder = Folder(pages.sparkSession, path)
-    for name in folder.names():
-        folder.move(name, f"{name.removesuffix('.txt')}.warc.gz")
+    written = folder.names()
+    archives = [f"{name.removesuffix('.txt')}.warc.gz" for name in written]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(folder.move, written, archives))
 
 
 def archive_files(spark: SparkSession, path: str) -> DataFrame:
