@@ -59,24 +59,24 @@ def nearest_neighbours(
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id.
     """
-    rows, queries = _usable(rows), _usable(queries)
-    row_count, radius = rows.agg(F.count("*"), F.max("norm")).first()
-    dimension = rows.union(queries).agg(F.max(F.size("vector"))).first()[0] or 1
-    sample = queries.orderBy(F.xxhash64("id", F.lit(seed))).limit(sample_queries).toArrow()
-    family = fit_tables(
-        *_with_true_neighbours(sample, rows, k, dimension),
-        radius=radius or 1.0,
-        row_count=row_count,
-        tables=tables,
-        max_probes=max_probes,
-        recall=recall,
-        seed=seed,
-    )
-    tile_rows = max(1, tile_values // dimension)
-    cells = max(1, math.ceil(row_count / (_CELL_FILL * tile_rows)))
-    index = _Index(family, dimension, tile_rows, cells)
-
     with Workspace() as workspace:
+        rows, queries = (_without_copies(_usable(side), workspace) for side in (rows, queries))
+        row_count, radius = rows.agg(F.count("*"), F.max("norm")).first()
+        dimension = rows.union(queries).agg(F.max(F.size("vector"))).first()[0] or 1
+        shuffled = queries.orderBy(F.xxhash64("id", F.lit(seed)), F.xxhash64("vector"))
+        family = fit_tables(
+            *_with_true_neighbours(shuffled.limit(sample_queries).toArrow(), rows, k, dimension),
+            radius=radius or 1.0,
+            row_count=row_count,
+            tables=tables,
+            max_probes=max_probes,
+            recall=recall,
+            seed=seed,
+        )
+        tile_rows = max(1, tile_values // dimension)
+        cells = max(1, math.ceil(row_count / (_CELL_FILL * tile_rows)))
+        index = _Index(family, dimension, tile_rows, cells)
+
         filed, probes = index.file(rows), workspace.store(index.probes(queries))
         found = workspace.store(_ranked(index.search(filed, probes, k, workspace), k))
         complete = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
@@ -137,17 +137,17 @@ class _Index:
     def search(
         self, filed: DataFrame, probes: DataFrame, k: int, workspace: Workspace
     ) -> DataFrame:
-        """The best ``k`` candidates of every query in each tile that it reaches."""
+        """The best ``k`` ids of every query in each tile that it reaches."""
         row_counts = filed.groupBy("cell").agg(F.count("*").alias("rows"))
         query_counts = probes.groupBy("cell").agg(F.count("*").alias("queries"))
         loads = workspace.store(row_counts.join(query_counts, "cell"))
 
         def tiled(side: DataFrame, own: str, other: str):
             counts = loads.select("cell", own)
-            placed = lookup(side, loads, "cell", "inner", spread_by="id", key_counts=counts)
+            placed = lookup(side, loads, "cell", "inner", spread_by="id, vector", key_counts=counts)
             return placed.selectExpr(
                 *side.columns,
-                f"pmod(xxhash64(id), ceil({own} / {self.tile_rows})) AS {own}_tile",
+                f"pmod(xxhash64(id, vector), ceil({own} / {self.tile_rows})) AS {own}_tile",
                 f"explode(sequence(0, ceil({other} / {self.tile_rows}) - 1)) AS {other}_tile",
             ).groupBy("cell", "rows_tile", "queries_tile")
 
@@ -171,6 +171,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return measured.where("id IS NOT NULL AND norm > 0 AND norm < double('inf')")
 
 
+def _without_copies(vectors: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each pair of id and vector once. If no id is repeated, no vector has to move for that."""
+    if vectors.groupBy("id").count().where("count > 1").isEmpty():
+        return vectors
+    return workspace.store(vectors.distinct())
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     matrix = np.zeros((len(lists), dimension))
@@ -178,28 +185,41 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     return matrix
 
 
-def _shortlist(rough: np.ndarray, k: int) -> np.ndarray:
-    """Where the best ``k`` scores may lie. A matrix product can round equal rows differently."""
-    if len(rough) <= k:
-        return np.arange(len(rough))
-    top = np.partition(rough, -k)[-k:]
-    return np.flatnonzero(rough >= top[0] - 1e-9 * np.abs(top).max())
+def _shortlist(
+    query_id: int, ids: np.ndarray, candidates: np.ndarray, rough: np.ndarray, k: int
+) -> np.ndarray:
+    """The candidates that may be the best rows of the best ``k`` ids other than the query's.
+
+    The list grows until it has that many ids. A matrix product can round equal rows differently,
+    so it also takes the rows whose ``rough`` score falls just short.
+    """
+    size = k + 1
+    while size < len(rough):
+        top = np.partition(rough, -size)[-size:]
+        close = np.flatnonzero(rough >= top[0] - 1e-9 * np.abs(top).max())
+        close = close[ids[candidates[close]] != query_id]
+        if len(arrays.distinct(ids[candidates[close[rough[close] >= top[0]]]])) >= k:
+            return candidates[close]
+        size *= 2
+    return candidates[ids[candidates] != query_id]
 
 
 def _rerank(
     query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The best ``k`` candidates and their scores, summed in an order that is the same anywhere."""
+    """The best row and score of the best ``k`` ids, summed in the same order anywhere."""
     scores = np.cumsum(vectors[candidates] * query, axis=1)[:, -1]
-    order = np.lexsort((ids[candidates], -scores))[:k]
+    order = np.lexsort((ids[candidates], -scores))
+    _, firsts = np.unique(ids[candidates[order]], return_index=True)
+    order = order[np.sort(firsts)[:k]]
     return candidates[order], scores[order]
 
 
 def _search_tile(rows: pa.Table, probes: pa.Table, k: int, dimension: int) -> pa.Table:
     rows = rows.sort_by([("bucket", "ascending"), ("id", "ascending")])
     vectors = _matrix(rows["vector"], dimension)
-    # Ties go to the smaller id, so of equal vectors only the first k and the query itself matter.
-    needed = _earlier_copies(vectors) <= k
+    # Ties go to the smaller id, so of equal vectors only the first k ids and the query's matter.
+    needed = _earlier_ids(vectors, rows["id"].to_numpy()) <= k
     vectors, rows = vectors[needed], rows.filter(needed)
     ids, buckets = rows["id"].to_numpy(), rows["bucket"].to_numpy()
 
@@ -208,8 +228,8 @@ def _search_tile(rows: pa.Table, probes: pa.Table, k: int, dimension: int) -> pa
         queries = _matrix(batch["vector"], dimension)
         scored = _score_buckets(queries, batch["buckets"], vectors, buckets)
         for query_id, query, (candidates, rough) in zip(batch["id"].to_numpy(), queries, scored):
-            close = candidates[_shortlist(rough, k + 1)]
-            best, scores = _rerank(query, vectors, ids, close[ids[close] != query_id], k)
+            close = _shortlist(query_id, ids, candidates, rough, k)
+            best, scores = _rerank(query, vectors, ids, close, k)
             matches.append((np.full(len(best), query_id), ids[best], scores))
     return pa.table(list(map(np.concatenate, zip(*matches))), ["query_id", "vec_id", "score"])
 
@@ -236,13 +256,14 @@ def _score_buckets(
     return zip(np.split(arrays.ranges(starts, sizes), cuts), np.split(scores, cuts))
 
 
-def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
-    """For each vector, how many equal ones come before it."""
+def _earlier_ids(vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each row, how many smaller ids have its vector. Equal vectors come in order of id."""
     as_bytes = vectors.view(f"V{8 * vectors.shape[1]}").ravel()
     order = np.argsort(as_bytes, kind="stable")
     starts, sizes = arrays.runs(as_bytes[order])
+    seen = np.cumsum(arrays.changes(ids[order]))
     counts = np.empty(len(vectors), np.int64)
-    counts[order] = arrays.ranges(np.zeros_like(starts), sizes)
+    counts[order] = seen - np.repeat(seen[starts], sizes)
     return counts
 
 
@@ -266,11 +287,10 @@ def _with_true_neighbours(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"], dimension)
-            found = [(ids[:0], ids[:0], np.empty(0))]
+            found, everyone = [(ids[:0], ids[:0], np.empty(0))], np.arange(len(ids))
             for number, query in enumerate(queries):
-                close = _shortlist(vectors @ query, k + 1)
-                others = close[ids[close] != sample_ids[number]]
-                best, scores = _rerank(query, vectors, ids, others, k)
+                close = _shortlist(sample_ids[number], ids, everyone, vectors @ query, k)
+                best, scores = _rerank(query, vectors, ids, close, k)
                 found.append((best, np.full(len(best), number), scores))
             best, numbers, scores = map(np.concatenate, zip(*found))
             names = [*batch.schema.names, "query_id", "score"]
@@ -278,6 +298,8 @@ def _with_true_neighbours(
 
     plain = rows.selectExpr("id AS vec_id", "vector")
     schema = f"vec_id bigint, vector {plain.dtypes[1][1]}, query_id bigint, score double"
-    truth = _first(plain.mapInArrow(scan, schema), k).toArrow()
+    pairs = plain.mapInArrow(scan, schema).groupBy("query_id", "vec_id")
+    merged = pairs.agg(F.max(F.struct("score", "vector")).alias("best"))
+    truth = _first(merged.select("query_id", "vec_id", "best.*"), k).toArrow()
     truth = truth.sort_by([("query_id", "ascending"), ("rank", "ascending")])
     return queries, _matrix(truth["vector"], dimension), truth["query_id"].to_numpy()

@@ -11,7 +11,7 @@ import pytest
 
 from notespan.llm import jobs
 from notespan.llm.hashing import HashTables, fit_tables
-from notespan.llm.neighbours import nearest_neighbours
+from notespan.llm.neighbours import _with_true_neighbours, nearest_neighbours
 from tests.llm.support import as_tuples, frame, rows_of
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -85,6 +85,42 @@ def test_odd_vectors_take_no_part_and_no_query_comes_back_short(spark):
     assert as_tuples(result) == [(1, 1, 3, 2.0), (1, 2, 4, 2.0), (1, 3, 2, -3.0)]
 
 
+def exhaustive(rows, queries, k):
+    """Each query id's ``k`` other ids with the best score between any of their vectors."""
+    scores = collections.defaultdict(dict)
+    for (query_id, query), (vec_id, vector) in itertools.product(queries, rows):
+        if vec_id != query_id:
+            score = np.cumsum([x * y for x, y in zip(query, vector)])[-1]
+            scores[query_id][vec_id] = max(score, scores[query_id].get(vec_id, -math.inf))
+    return [
+        (query_id, rank, vec_id, own[vec_id])
+        for query_id, own in sorted(scores.items())
+        for rank, vec_id in enumerate(sorted(own, key=lambda key: (-own[key], key))[:k], 1)
+    ]
+
+
+@pytest.mark.parametrize("repeated", ["one row", "every row", "one id", "one padded row"])
+def test_repeated_ids_push_out_no_neighbour(spark, repeated):
+    # The best rows are equal, so they share their buckets and nothing is left to chance.
+    rows = [(key, [9.0, 9.0] if key < 6 else [1 / key, 1 / key]) for key in range(36)]
+    rows += {
+        "one row": rows[:1] * 50,
+        "every row": rows,
+        "one id": [(0, [10.0 + n, 10.0 + n]) for n in range(50)],
+        "one padded row": [(0, [9.0, 9.0] + [0.0] * n) for n in range(1, 9)],
+    }[repeated]
+    table = frame(spark, rows, VECTORS)
+    result = nearest_neighbours(table, table.where("vec_id % 10 = 0"), 5, recall=1.0)
+    assert as_tuples(result) == exhaustive(rows, [row for row in rows if row[0] % 10 == 0], 5)
+
+
+def test_tables_are_tuned_on_the_best_row_of_each_other_id(spark):
+    rows = [(key, [100.0 * (9 - key) + n]) for n in range(50) for key in range(5)]
+    table = frame(spark, rows, "id bigint, vector array<double>").coalesce(2)
+    sample = frame(spark, [(0, [1.0])], "id bigint, vector array<double>").toArrow()
+    assert _with_true_neighbours(sample, table, 3, 1)[1].tolist() == [[849.0], [749.0], [649.0]]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(spark, rows):
     table = frame(spark, rows, VECTORS)
