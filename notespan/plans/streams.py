@@ -14,8 +14,8 @@ from notespan.columns import EXTRACTION_INPUT, REPORT_KEY
 from notespan.loading.merge import findings_table
 from notespan.operators.extraction import summarize
 from notespan.sources.scratch import scratch_folder
-from notespan.sources.store import IncrementalTable, VersionedTable
-from notespan.sources.tables import read_table, table_path
+from notespan.sources.store import IncrementalTable
+from notespan.sources.tables import table_path
 from notespan.streaming import monitors
 from notespan.streaming.findings import append_findings, upsert_findings
 from notespan.streaming.stored import catch_up
@@ -39,11 +39,8 @@ def stream_upsert_findings(
 ) -> DataFrame:
     """A findings table maintained from the live change feed, in summary."""
     table = findings_table(spark, output_dir or scratch_folder(spark, "upserts"))
-    feed = VersionedTable(spark, f"{table.path}/feed")
-    if not feed.parts():
-        feed.replace(read_table(spark, data_dir, "report_changes").sort("loaded_at", "change_id"))
-    (in_arrival_order,) = feed.folders()
-    catch_up(table, {"report_changes": in_arrival_order}, partial(upsert_findings, table=table))
+    start = partial(upsert_findings, table=table)
+    catch_up(table, _inputs(data_dir, "report_changes"), start, order=("loaded_at", "change_id"))
     return summarize(table.read(), *REPORT_KEY, "change_id", "version_no")
 
 

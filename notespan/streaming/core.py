@@ -26,12 +26,21 @@ _STATE_SETTINGS = {
 
 
 def read_stream(
-    spark: SparkSession, folder: str, table_name: str, max_batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    table_name: str,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    max_batch_files: int | None = None,
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, with an input table's schema."""
+    """The Parquet files that arrive anywhere under a folder, with an input table's schema.
+
+    A batch is bounded by ``max_batch_files`` if that is given, and otherwise by its bytes.
+    """
+    by_files = {"maxFilesPerTrigger": max_batch_files}
+    bound = by_files if max_batch_files else {"maxBytesPerTrigger": max_batch_bytes}
     return (
         spark.readStream.schema(SCHEMAS[table_name])
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+        .options(recursiveFileLookup=True, **bound)
         .parquet(folder)
     )
 

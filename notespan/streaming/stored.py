@@ -1,40 +1,40 @@
-"""Streaming a stored table where it lies, as when a new job has to catch up on history.
+"""Streaming a stored table, as when a new job has to catch up on history.
 
 Spark's file source takes files whole, so the batches would depend on how a table happens to be cut
-into files. This source takes ranges of rows, in the order of the file names.
+into files. One write therefore lays each input out as even files in the folder of the job's table.
 """
 
-import hashlib
+from __future__ import annotations
+
+import json
 import math
-import sys
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
-
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
-from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-from pyspark.sql.pandas.types import to_arrow_schema
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from notespan.session import default_settings
 from notespan.sources.files import Folder
+from notespan.sources.scratch import FRUGAL_SETTINGS
 from notespan.sources.store import IncrementalTable
-from notespan.sources.tables import SCHEMAS
-from notespan.streaming.core import MAX_BATCH_BYTES
-
-# This module's code travels with the source, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from notespan.sources.tables import SCHEMAS, estimated_bytes, file_count
+from notespan.streaming.core import MAX_BATCH_BYTES, read_stream
 
 _LEAST_BATCHES = 3
 
-# The stored bytes that one task reads, unless that would leave cores idle.
-_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 256 << 10, 128 << 20
+# The stored bytes in one file, unless that would leave cores idle.
+_LEAST_FILE_BYTES, _MOST_FILE_BYTES = 256 << 10, 128 << 20
+
+_AS_STORED = ("_metadata.file_path", "_metadata.row_index")
+_LAYOUT = "layout.json"
 
 
 def catch_up(
-    table: IncrementalTable, inputs: Mapping[str, str], start: Callable[..., StreamingQuery]
+    table: IncrementalTable,
+    inputs: Mapping[str, str],
+    start: Callable[..., StreamingQuery],
+    order: Sequence[str] = _AS_STORED,
 ) -> None:
     """Feed stored tables to a job, each in several batches, carrying on after its last batch.
 
@@ -44,86 +44,62 @@ def catch_up(
         table: The table that the job writes.
         inputs: The path of each input table, by its name.
         start: Starts the job, given one stream per input and the trigger interval ``every``.
+        order: The columns in whose order rows arrive; by default file name and place in the file.
     """
-    spark = table.spark
-    spark.dataSource.register(StoredTable)
-    options = {"done": table.last_batch() + 1, "cores": spark.sparkContext.defaultParallelism}
     streams = [
-        spark.readStream.format(StoredTable.name())
-        .schema(SCHEMAS[name])
-        .load(Folder(spark, path).uri(), **options)
+        _stream(table.spark, name, path, f"{table.path}/feed/{name}", order)
         for name, path in inputs.items()
     ]
-    query = start(*streams, every="0 seconds")
+    query = start(*streams, every=None)
     try:
-        query.processAllAvailable()
+        query.awaitTermination()
     finally:
         query.stop()
 
 
-class StoredTable(DataSource):
-    """A Parquet file or folder as a finite stream."""
-
-    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        path, done, cores = (self.options[name] for name in ("path", "done", "cores"))
-        return _Reader(path, schema, int(done), int(cores))
-
-
-@dataclass
-class _Piece(InputPartition):
-    """The rows of a file whose share of it lies between two shares of its bytes."""
-
-    path: str
-    size: int
-    begin: int
-    end: int
-
-
-class _Reader(DataSourceStreamReader):
-    """An offset counts the batches read so far, which are equal shares of the table's bytes."""
-
-    def __init__(self, uri: str, schema: StructType, done: int, cores: int) -> None:
-        self._uri, self._schema, self._done, self._cores = uri, to_arrow_schema(schema), done, cores
-        listing = [(file.base_name, file.size) for file in self._files()]
-        self._fingerprint = hashlib.sha256(repr(listing).encode()).hexdigest()
-        self._bytes = sum(size for _, size in listing)
-        self._batches = max(_LEAST_BATCHES, math.ceil(self._bytes / MAX_BATCH_BYTES))
-
-    def initialOffset(self) -> dict:
-        return {"batches": 0, "files": self._fingerprint}
-
-    def latestOffset(self) -> dict:
-        return {"batches": min(self._done + 1, self._batches), "files": self._fingerprint}
-
-    def partitions(self, start: dict, end: dict) -> list[_Piece]:
-        if start["files"] != self._fingerprint:
-            raise ValueError(f"{self._uri} has changed since this stream began to read it.")
-        self._done = max(self._done, end["batches"])
-        first, last = (self._bytes * offset["batches"] // self._batches for offset in (start, end))
-        step = min(max((last - first) // self._cores + 1, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
-        pieces = []
-        for file in self._files():
-            stop = min(last, file.size)
-            begins = range(max(first, 0), stop, step)
-            pieces += [_Piece(file.path, file.size, at, min(at + step, stop)) for at in begins]
-            first, last = first - file.size, last - file.size
-        return pieces
-
-    def read(self, piece: _Piece) -> Iterator[pa.RecordBatch]:
-        with pq.ParquetFile(piece.path, filesystem=FileSystem.from_uri(self._uri)[0]) as file:
-            total = file.metadata.num_rows
-            first, last = total * piece.begin // piece.size, total * piece.end // piece.size
-            for group in range(file.num_row_groups):
-                count = file.metadata.row_group(group).num_rows
-                if max(first, 0) < min(last, count):
-                    rows = file.read_row_group(group, self._schema.names, use_threads=False)
-                    yield from rows[max(first, 0) : last].cast(self._schema).to_batches(10_000)
-                first, last = first - count, last - count
-
-    def _files(self) -> list[FileInfo]:
-        system, root = FileSystem.from_uri(self._uri)
-        if (single := system.get_file_info(root)).is_file:
-            return [single]
-        found = system.get_file_info(FileSelector(root, recursive=True))
-        below = {file.path.removeprefix(root): file for file in found if file.is_file}
-        return [below[name] for name in sorted(below) if "/_" not in name and "/." not in name]
+def _stream(
+    spark: SparkSession, name: str, path: str, feed_path: str, order: Sequence[str]
+) -> DataFrame:
+    """Stream the copy of a table that the first run makes. A copy counts once it is recorded."""
+    feed, fingerprint = Folder(spark, feed_path), _fingerprint(spark, path)
+    if not feed.exists(_LAYOUT):
+        layout = _lay_out(_read(spark, name, path), feed, order)
+        feed.publish_text(_LAYOUT, json.dumps({**layout, "source": fingerprint}))
+    layout = json.loads(feed.read_text(_LAYOUT))
+    if layout["source"] != fingerprint:
+        raise ValueError(f"{path} has changed since this stream began to read it.")
+    copy = f"{feed.path}/{layout['folder']}"
+    return read_stream(spark, copy, name, max_batch_files=layout["batch_files"])
+
+
+def _read(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """All rows under a path, whether its subfolders are partitions or plain folders."""
+    readings = (
+        spark.read.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=nested)
+        for nested in (False, True)
+    )
+    return max(readings, key=file_count)
+
+
+def _lay_out(rows: DataFrame, feed: Folder, order: Sequence[str]) -> dict:
+    """Write the rows in order to a new subfolder, and say how many of its files make a batch."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    batches = max(_LEAST_BATCHES, math.ceil(size / MAX_BATCH_BYTES))
+    share = size // batches
+    files = max(1, min(cores, share // _LEAST_FILE_BYTES), math.ceil(share / _MOST_FILE_BYTES))
+
+    placed = rows.selectExpr("*", f"struct({', '.join(order)}) AS _place")
+    ordered = placed.repartitionByRange(batches * files, "_place").sortWithinPartitions("_place")
+    folder = uuid.uuid4().hex
+    with default_settings(rows.sparkSession, FRUGAL_SETTINGS):
+        ordered.drop("_place").write.parquet(f"{feed.path}/{folder}")
+    # The file source takes the oldest files first, and tasks finish in any order.
+    feed.date_in_name_order(folder)
+    return {"folder": folder, "batch_files": max(1, len(feed.names(folder)) // batches)}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names and sizes of a table's files, which are not opened for it."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    digest = "sum(CAST(xxhash64(_metadata.file_name, length) AS decimal(28)))"
+    return str(files.selectExpr(digest).first()[0])
