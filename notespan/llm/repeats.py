@@ -1,8 +1,8 @@
 """Finding which hashed word windows occur more than once in a corpus.
 
 There is a window for every word, and one Spark row for each would be several times the size of the
-text. So windows travel in compressed packets, one from each block of documents to each part of the
-key space, and Spark groups the packets. Parts are as large as blocks, whatever the corpus's size.
+text. So each block of documents gives one packet, a row of lists, for each part of the key space,
+and Spark groups the packets. Parts are as large as blocks, whatever the corpus's size.
 
 A block settles its own repeats before it sends anything. A key that fills a third of the corpus
 therefore reaches its part once per block.
@@ -13,10 +13,10 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from notespan.llm import arrays
@@ -25,12 +25,16 @@ from notespan.llm.words import text_portions
 BLOCK_BYTES = 4 << 20
 
 # One occurrence of a key. Occurrences are ordered by document and then by value.
-ENTRY = np.dtype([("key", "<u8"), ("doc", "<i8"), ("value", "<u4"), ("state", "u1"), ("to", "<u4")])
+ENTRY = np.dtype([("key", "<u8"), ("doc", "<i8"), ("value", "<u4"), ("state", "u1")])
 
 # The states of an entry: the only one of its key, the earliest of several, or any other.
 ALONE, FIRST, LATER = range(3)
 
-_PACKETS = "route bigint, entries bigint, packet binary"
+_PACKETS = """part bigint, entries bigint,
+    key array<bigint>, doc array<bigint>, value array<int>, state array<tinyint>"""
+
+# The bits of an entry as Spark holds them, which has no unsigned integers.
+_SIGNED = np.dtype([(name, f"<i{ENTRY[name].itemsize}") for name in ENTRY.names])
 
 
 def entries(keys: np.ndarray, docs: np.ndarray, values: np.ndarray | int = 0) -> np.ndarray:
@@ -47,13 +51,10 @@ class RepeatFinder:
     Attributes:
         parts: Into how many groups the keys, and the documents, are divided.
         block_bytes: The text that a task turns into entries at a time.
-        fan_out: The most packets that one block is cut into. If there are more parts, packets are
-            regrouped on the way, so that they never get too small to compress.
     """
 
     parts: int
     block_bytes: int = BLOCK_BYTES
-    fan_out: int = 1 << 14
 
     @classmethod
     def sized_for(cls, docs: DataFrame, text_bytes: int, block_bytes: int) -> RepeatFinder:
@@ -83,9 +84,7 @@ class RepeatFinder:
         self, packets: DataFrame, work: Callable[[np.ndarray], pa.Table], schema: str
     ) -> DataFrame:
         """Call ``work`` on each part. A part of repeats has all those of its documents."""
-        for stride in self._strides()[1:]:
-            packets = _each_route(packets, partial(self._pack, stride=stride), _PACKETS)
-        return _each_route(packets, work, schema)
+        return packets.groupBy("part").applyInArrow(lambda group: work(_entries_of(group)), schema)
 
     def _repeats(self, packets: DataFrame) -> DataFrame:
         def keep_repeats(received: np.ndarray) -> pa.Table:
@@ -103,41 +102,19 @@ class RepeatFinder:
         return self._send(block, addresses)
 
     def _send(self, block: np.ndarray, hashes: np.ndarray) -> pa.Table:
-        block["to"] = (hashes >> 32) * self.parts >> 32
-        return self._pack(block, self._strides()[0])
-
-    def _strides(self) -> list[int]:
-        """For each shuffle on the way to a part, how many parts still travel together."""
-        hops = max(1, math.ceil(math.log(self.parts, self.fan_out)))
-        base = math.ceil(self.parts ** (1 / hops))
-        return [base**hop for hop in reversed(range(hops))]
-
-    def _pack(self, block: np.ndarray, stride: int) -> pa.Table:
-        block = block.take(np.argsort((block["to"] // stride).astype(np.uint16), kind="stable"))
-        bundles = (block["to"] // stride).astype(np.int64)
-        starts, sizes = arrays.runs(bundles)
-        # Parts that travel together share as many routes, so no route gets more than a part would.
-        routes = bundles[starts] * stride + int(block["key"].sum()) % stride
-        # Equal bytes of neighbouring entries compress well once they lie side by side.
-        table, codec = block.view(np.uint8).reshape(-1, ENTRY.itemsize), pa.Codec("zstd", 1)
-        packets = [
-            codec.compress(table[start : start + size].T.tobytes(), asbytes=True)
-            for start, size in zip(starts, sizes)
-        ]
-        return pa.table({"route": routes, "entries": sizes, "packet": pa.array(packets, "binary")})
-
-
-def _each_route(packets: DataFrame, work: Callable[[np.ndarray], pa.Table], schema: str):
-    return packets.groupBy("route").applyInArrow(lambda group: work(_unpack(group)), schema)
-
-
-def _unpack(packets: pa.Table) -> np.ndarray:
-    bounds, codec = arrays.bounds_of(packets["entries"].to_numpy()), pa.Codec("zstd")
-    table = np.empty((bounds[-1], ENTRY.itemsize), np.uint8)
-    for packet, start, stop in zip(packets["packet"], bounds, bounds[1:]):
-        planes = codec.decompress(packet.as_buffer(), (stop - start) * ENTRY.itemsize)
-        table[start:stop] = np.frombuffer(planes, np.uint8).reshape(ENTRY.itemsize, -1).T
-    return table.reshape(-1).view(ENTRY)
+        parts = ((hashes >> 32) * self.parts >> 32).astype(np.min_scalar_type(self.parts))
+        order = np.argsort(parts, kind="stable")
+        block, parts = block.take(order).view(_SIGNED), parts.take(order)
+        starts, sizes = arrays.runs(parts)
+        lists = {name: arrays.lists(block[name].copy(), sizes) for name in ENTRY.names}
+        return pa.table({"part": parts[starts].astype(np.int64), "entries": sizes, **lists})
+
+
+def _entries_of(packets: pa.Table) -> np.ndarray:
+    found = np.empty(packets["entries"].to_numpy().sum(), _SIGNED)
+    for name in ENTRY.names:
+        found[name] = pc.list_flatten(packets[name]).to_numpy()
+    return found.view(ENTRY)
 
 
 def _mark_repeats(block: np.ndarray) -> None:

@@ -96,7 +96,7 @@ def _levels(
             repeats = workspace.store(finder.in_repeats(survivors, extend))
             workspace.release(survivors)
         yield length, repeats
-        if repeats.select("route").isEmpty():
+        if repeats.select("part").isEmpty():
             return
         shorter, survivors = length, repeats
 

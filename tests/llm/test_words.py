@@ -1,4 +1,4 @@
-"""Word splitting and hashing inside tasks, and the packed exchange built on them."""
+"""Word splitting and hashing inside tasks, and the search for repeats built on them."""
 
 from __future__ import annotations
 
@@ -54,12 +54,12 @@ def test_portions_never_cut_a_text():
     assert [(part.start, part.stop) for part in portions] == [(0, 2), (2, 3), (3, 5)]
 
 
-@pytest.mark.parametrize("fan_out", [3, 1000])
-def test_repeats_are_the_same_with_and_without_regrouping(spark, fan_out):
+@pytest.mark.parametrize("parts", [1, 20, 100_000])
+def test_repeats_are_the_same_for_any_number_of_parts(spark, parts):
     rng = random.Random(0)
     keys = [0 if doc % 3 == 0 else rng.randrange(200) for doc in range(300)]
     docs = frame(spark, [(doc - 100, str(key)) for doc, key in enumerate(keys)])
-    finder = RepeatFinder(parts=20, block_bytes=64, fan_out=fan_out)
+    finder = RepeatFinder(parts=parts, block_bytes=64)
     repeats = finder.in_texts(
         docs, lambda ids, texts: entries(arrays.mix(texts.cast("int64").to_numpy()), ids)
     )
@@ -74,3 +74,13 @@ def test_repeats_are_the_same_with_and_without_regrouping(spark, fan_out):
         for doc, key in enumerate(keys)
         if counts[key] > 1
     ]
+
+
+def test_entries_reach_any_number_of_parts_as_typed_lists_in_one_shuffle(spark):
+    docs = frame(spark, [(1, "-7"), (2, "-7"), (3, "8")])
+    repeats = RepeatFinder(parts=100_000).in_texts(
+        docs, lambda ids, texts: entries(texts.cast("int64").to_numpy(), ids, 5)
+    )
+    assert repeats._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroups") == 1
+    found = repeats.selectExpr("inline(arrays_zip(key, doc, value, state))")
+    assert sorted(found.collect()) == [(-7, 1, 5, FIRST), (-7, 2, 5, LATER)]
