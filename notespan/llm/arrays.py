@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -83,6 +84,26 @@ def lists(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), values)
 
 
+def matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+    """A list column as rows of doubles, the shorter ones filled up with zeros."""
+    rows = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    filled = np.zeros((len(rows), dimension))
+    filled[np.arange(dimension) < rows.value_lengths().to_numpy()[:, None]] = rows.flatten()
+    return filled
+
+
+def places_in(values: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """The place of each value among distinct ones, or -1. Only the shorter side is hashed."""
+    values = values.cast(vocabulary.type)
+    if len(vocabulary) <= len(values):
+        return pc.index_in(values, vocabulary).fill_null(-1).to_numpy().astype(np.int64)
+    numbered = values.dictionary_encode()
+    asked = pc.index_in(vocabulary, numbered.dictionary).fill_null(-1).to_numpy()
+    places = np.full(len(numbered.dictionary), -1)
+    places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+    return places[numbered.indices.to_numpy()]
+
+
 def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
     """A binary column whose rows are the bytes between consecutive bounds, without a copy."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)]

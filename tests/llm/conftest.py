@@ -5,6 +5,8 @@ import os
 import pytest
 from hypothesis import settings
 
+from notespan.llm import side_input
+
 # Spark keeps the machine busy, so the time of a single example means nothing.
 settings.register_profile("untimed", deadline=None, database=None)
 settings.load_profile("untimed")
@@ -14,3 +16,10 @@ settings.load_profile("untimed")
 def folder(data_root, request) -> str:
     """The folder of the realistic corpus tables."""
     return os.path.join(data_root, request.config.getoption("--tables", "sf0.01"))
+
+
+@pytest.fixture(params=["broadcast", "streamed"])
+def any_side_size(request, monkeypatch):
+    """Run a test once within the broadcast bound and once beyond it."""
+    if request.param == "streamed":
+        monkeypatch.setattr(side_input, "BROADCAST_BYTES", 0)
