@@ -11,6 +11,7 @@ from notespan.session import build_session
 JOBS = {
     job.__name__: job
     for job in (
+        jobs.formatted_conversations,
         jobs.conversation_audit,
         jobs.benchmark_decontamination,
         jobs.jaccard_join,
@@ -21,6 +22,9 @@ JOBS = {
         jobs.token_output,
         jobs.embedding_neighbours,
         jobs.language_id,
+        jobs.embedding_whitening,
+        jobs.lexical_search,
+        jobs.line_dedup,
     )
 }
 

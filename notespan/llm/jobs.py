@@ -8,19 +8,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notespan.llm import chat
+from notespan.llm import chat, lexical
 from notespan.llm.captures import capture_histories
 from notespan.llm.corpus import read
 from notespan.llm.decontamination import find_contamination
 from notespan.llm.encoding import load_tokenizer
 from notespan.llm.jaccard import similar_groups
 from notespan.llm.language import train_language_model
+from notespan.llm.lines import drop_repeated_lines
 from notespan.llm.mixing import cyclic_weights, plan_mix
 from notespan.llm.neighbours import nearest_neighbours
 from notespan.llm.substrings import remove_repeats
 from notespan.llm.token_store import TokenStore
 from notespan.llm.toxicity import ToxicityModel, train_toxicity
 from notespan.llm.warc import write_archives
+from notespan.llm.whitening import fit_whitening
 from notespan.sources.scratch import materialize, scratch_folder
 
 # A fixed quarter of the documents is never learned from, so that models can be scored on it.
@@ -37,6 +39,12 @@ END_OF_DOCUMENT_ID = 2
 UNKNOWN_CRAWL_TIME = "1970-01-01T00:00:00Z"
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored conversations as training texts, with their loss spans and attachments."""
+    messages = chat.text_messages(read(spark, data_dir, "conversations"))
+    return chat.assemble(chat.render_turns(messages, load_tokenizer()))
+
+
 def conversation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `chat_audit` of the stored conversations."""
     return chat_audit(read(spark, data_dir, "conversations"))
@@ -136,3 +144,37 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     identified = train_language_model(docs.where(f"NOT {HELD_OUT}")).identify(docs)
     return identified.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score")
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first eight whitened coordinates, with figures that vouch for them.
+
+    ``deviation`` grows with the square of the number of rows, and is null beyond 64 bits.
+    """
+    embeddings = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(embeddings, components=8, scale=1024, offset=100_000)
+    whitened = materialize(model.apply(embeddings).drop("embedding"))
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return whitened.selectExpr("*", "posexplode(whitened) AS (place, coordinate)").select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        F.col("coordinate").alias("whitened"),
+        explained[F.col("place")].alias("explained"),
+        F.lit(model.identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    return lexical.search(docs, benchmark, k=10, scoring=lexical.BM25(k1_tenths=8, b_percent=90))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to the last of three that share them, and a digest."""
+    cleaned = drop_repeated_lines(read(spark, data_dir, "documents"), keep="last")
+    return cleaned.selectExpr(
+        "doc_id", "n_lines", "n_dropped", "sha2(coalesce(clean_text, ''), 256) AS kept_sha256"
+    )
