@@ -58,19 +58,15 @@ def text_function(work: Callable[..., pa.Array], result_type: str, portion_bytes
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
-def one_row_per_id(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Make ``doc_id`` a key, for operators that compare documents, and count the bytes of text.
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Make ``doc_id`` a key, for operators that compare documents.
 
     Of rows that share an id, the one with the greatest text stays. Rows without an id all stay.
-    Texts are shuffled only if some id is repeated.
+    Texts are read and shuffled for this only if some id is repeated.
     """
-    per_id = docs.groupBy("doc_id").agg(
-        F.count("doc_id").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")
-    )
-    most_rows, text_bytes = per_id.agg(F.max("rows"), F.sum("bytes")).first()
-    if (most_rows or 0) > 1:
-        packed = docs.where("doc_id IS NOT NULL").select(F.struct("*").alias("doc"))
-        greatest = F.expr("max_by(doc, struct(doc.text, xxhash64(string(doc)))) AS doc")
-        unique = packed.groupBy("doc.doc_id").agg(greatest).select("doc.*")
-        docs = unique.union(docs.where("doc_id IS NULL"))
-    return docs, text_bytes or 0
+    named = docs.where("doc_id IS NOT NULL")
+    if not named.groupBy("doc_id").count().where("count > 1").count():
+        return docs
+    greatest = F.expr("max_by(doc, struct(doc.text, xxhash64(string(doc)))) AS doc")
+    unique = named.select(F.struct("*").alias("doc")).groupBy("doc.doc_id").agg(greatest)
+    return unique.select("doc.*").union(docs.where("doc_id IS NULL"))

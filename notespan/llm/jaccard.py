@@ -1,15 +1,16 @@
 """An exact Jaccard self-join on word shingles, filtered under several global token orders.
 
 If two sets are similar enough, their prefixes share a token under any order of the tokens. The
-first order's prefixes form an inverted index that proposes pairs. A pair must then share a prefix
-token under each further order too, and only then are the sets intersected. Every order puts rare
-shingles first, so that boilerplate stays out of the prefixes; they differ in how coarsely they
-grade rarity and in the hash that breaks ties.
+first order's prefixes form an inverted index that proposes pairs. A pair must pass the filter of
+`notespan.llm.prefixes` under every order, and only then are its sets fetched and intersected, once.
+Every order puts rare shingles first, so that boilerplate stays out of the prefixes; they differ in
+how coarsely they grade rarity and in the hash that breaks ties.
 
 The result is the connected components, so a pair inside a known component needs no check. Each
 index bucket compares its members with a few pivots, components are merged, and the bucket is closed
 once a single component is left in it. A large group of near copies thus costs about one comparison
-per member, and every link between different components is still found.
+per member. Buckets that stay open, as those of templated texts do, are filtered block by block, so
+every link between different components is still found.
 """
 
 from __future__ import annotations
@@ -19,19 +20,14 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from notespan.llm import corpus
-from notespan.llm.repeats import BLOCK_BYTES, RepeatFinder
-from notespan.llm.shingles import shingle_sets
+from notespan.llm import corpus, prefixes
+from notespan.llm.repeats import BLOCK_BYTES
+from notespan.llm.shingles import screened_sizes, shingle_sets
 from notespan.operators.graphs import connected_components
-from notespan.operators.joins import lookup
+from notespan.operators.joins import lookup, prefilter
 from notespan.sources.scratch import Workspace, materialize
 
-# Each pass takes more pivots from a bucket that is still open, up to a list that fits in a row.
-_PIVOT_GROWTH = 32
-_MOST_PIVOTS_PER_PASS = 1000
-
-# A pair carries two whole sets once it is joined to them.
-_PAIRS_PER_TASK = 5_000
+_PIVOTS_PER_PASS = (1, 8)
 
 
 def similar_groups(
@@ -45,7 +41,8 @@ def similar_groups(
 
     Words lie between ASCII white space, with A-Z in lower case. A text of under ``width`` words
     is one shingle. A null or blank text has none and is linked to nothing. Of rows that share a
-    ``doc_id`` the one with the greatest text counts, and rows without an id are left out.
+    ``doc_id`` the one with the greatest text counts, and rows without an id are left out. Texts of
+    any length are read whole, other columns are ignored, and an empty table gives an empty result.
 
     Args:
         width: The words in a shingle.
@@ -56,7 +53,7 @@ def similar_groups(
     Returns:
         ``doc_id``, ``n_shingles`` and ``component_id``, the least id of the document's group.
     """
-    return _groups(*corpus.one_row_per_id(docs), width, percent, orders, block_bytes)
+    return _groups(corpus.one_row_per_id(docs), width, percent, orders, block_bytes)
 
 
 def drop_near_copies(
@@ -66,22 +63,22 @@ def drop_near_copies(
 
     Rows without an id all stay; of rows that share one, at most that with the greatest text does.
     """
-    docs, text_bytes = corpus.one_row_per_id(docs)
-    groups = _groups(docs, text_bytes, width, percent, orders, BLOCK_BYTES)
+    docs = corpus.one_row_per_id(docs)
+    groups = _groups(docs, width, percent, orders, BLOCK_BYTES)
     copy_id = corpus.unused_name(docs, "copy_id")
     copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(copy_id))
     return docs.join(copies, F.col("doc_id") == F.col(copy_id), "left_anti")
 
 
-def _groups(
-    docs: DataFrame, text_bytes: int, width: int, percent: int, orders: int, block_bytes: int
-) -> DataFrame:
+def _groups(docs: DataFrame, width: int, percent: int, orders: int, block_bytes: int) -> DataFrame:
     if width < 1 or orders < 1 or not 0 < percent <= 100:
         raise ValueError("width and orders must be positive, and percent from 1 to 100.")
-    finder = RepeatFinder.sized_for(docs, text_bytes, block_bytes)
+    docs = docs.select("doc_id", "text")
     with Workspace() as workspace:
-        sets = workspace.store(shingle_sets(docs, finder, width, percent))
-        hopeful = sets.where("digest IS NOT NULL")
+        sizes = workspace.store(screened_sizes(docs, width, percent, block_bytes))
+        wanted = sizes.where("may_link").select("doc_id")
+        screened = prefilter(docs, wanted, "doc_id").join(wanted, "doc_id", "left_semi")
+        hopeful = workspace.store(shingle_sets(screened, width, percent, block_bytes))
         distinct_sets = workspace.store(
             hopeful.groupBy("digest").agg(
                 F.min("doc_id").alias("doc_id"),
@@ -93,21 +90,21 @@ def _groups(
         signatures = workspace.store(_signatures(distinct_sets, percent, orders, workspace))
 
         labels = workspace.store(distinct_sets.selectExpr("digest", "doc_id AS component"))
-        for merged in _merges(signatures, percent, orders, workspace):
+        for merged in _merges(signatures, percent, workspace):
             labels = workspace.store(_relabel(labels, merged, spread_by="digest"))
 
         copies = distinct_sets.select("digest", "copies")
         grouped = lookup(hopeful, labels, "digest", spread_by="doc_id", key_counts=copies)
-        alone = sets.where("digest IS NULL").withColumn("component", F.col("doc_id"))
+        everyone = sizes.join(grouped.select("doc_id", "component"), "doc_id", "left")
         return materialize(
-            grouped.unionByName(alone).selectExpr(
-                "doc_id", "size AS n_shingles", "component AS component_id"
+            everyone.selectExpr(
+                "doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id"
             )
         )
 
 
 def _signatures(sets: DataFrame, percent: int, orders: int, workspace: Workspace) -> DataFrame:
-    """Each set's shared ``tokens`` in the first order, and its ``prefix_<n>`` under each order.
+    """Each set's shared ``tokens`` in the first order, and its ``prefixes`` under all orders.
 
     A token is a shingle's place in an order: its grade of rarity above 57 bits of hash. Shingles of
     a single set come first in all orders. They use up their share of the prefix but are not listed.
@@ -123,39 +120,43 @@ def _signatures(sets: DataFrame, percent: int, orders: int, workspace: Workspace
 
     # The rows of a document arrive scattered, so a partial aggregate would only add to the shuffle.
     by_doc = counted.repartition("doc_id").groupBy("doc_id", "size")
+    heads = ", ".join(f"slice(order_{order}, 1, listed)" for order in range(orders))
     return (
         by_doc.agg(*map(ordered, range(orders)))
         .withColumn("listed", F.expr(f"int(size(order_0) - ({percent} * size + 99) div 100 + 1)"))
         .where("listed > 0")
-        .selectExpr(
-            "doc_id",
-            "size",
-            "order_0 AS tokens",
-            *(f"slice(order_{order}, 1, listed) AS prefix_{order}" for order in range(orders)),
-        )
+        .selectExpr("doc_id", "size", "order_0 AS tokens", f"array({heads}) AS prefixes")
     )
 
 
-def _merges(
-    signatures: DataFrame, percent: int, orders: int, workspace: Workspace
-) -> Iterator[DataFrame]:
+def _merges(signatures: DataFrame, percent: int, workspace: Workspace) -> Iterator[DataFrame]:
     """Pass by pass, the components that verified links have merged, as old and new label."""
-    postings, pivot_count = _postings(signatures, percent), 1
-    while not (postings := _still_open(postings, workspace)).isEmpty():
+    tried: list[DataFrame] = []
+
+    def merged_by(pairs: DataFrame) -> DataFrame:
+        for earlier in tried:
+            pairs = pairs.join(earlier, ["low", "high"], "left_anti")
+        tried.append(workspace.store(pairs))
+        return connected_components(_verified(tried[-1], signatures, percent))
+
+    postings = _still_open(_postings(signatures, percent), workspace)
+    for pivot_count in _PIVOTS_PER_PASS:
+        if postings.isEmpty():
+            return
         pivots = workspace.store(_pivots(postings, pivot_count))
         sizes = pivots.select("token", "members")
         met = lookup(
             postings.drop("members"), pivots, "token", "inner", spread_by="doc_id", key_counts=sizes
         )
         pairs = workspace.store(_candidates(met))
-        merged = connected_components(_verified(pairs, signatures, percent, orders))
-        yield merged
+        yield (merged := merged_by(prefixes.passing(pairs, signatures, percent)))
 
         waiting = met.where("NOT array_contains(pivots.doc_id, doc_id)")
         waiting = workspace.store(waiting.drop("pivots", "members", "largest"))
         workspace.release(postings, pivots, pairs)
-        postings = _relabel(waiting, merged, spread_by="doc_id")
-        pivot_count = min(pivot_count * _PIVOT_GROWTH, _MOST_PIVOTS_PER_PASS)
+        postings = _still_open(_relabel(waiting, merged, spread_by="doc_id"), workspace)
+    if not postings.isEmpty():
+        yield merged_by(prefixes.passing_in_buckets(postings, signatures, percent, workspace))
 
 
 def _postings(signatures: DataFrame, percent: int) -> DataFrame:
@@ -165,7 +166,7 @@ def _postings(signatures: DataFrame, percent: int) -> DataFrame:
     ``novelty`` is the share of the set that no other has.
     """
     listed = signatures.selectExpr(
-        "doc_id", "size", "size(tokens) AS shared", "posexplode(prefix_0) AS (place, token)"
+        "doc_id", "size", "size(tokens) AS shared", "posexplode(prefixes[0]) AS (place, token)"
     )
     return listed.selectExpr(
         "token",
@@ -212,29 +213,20 @@ def _pivots(postings: DataFrame, count: int) -> DataFrame:
 
 def _candidates(met: DataFrame) -> DataFrame:
     partners = "p -> p.component != component AND p.size <= reach AND size <= p.reach"
-    pairs = met.selectExpr("doc_id", "component", f"explode(filter(pivots, {partners})) AS pivot")
+    pairs = met.selectExpr("doc_id", "component", f"explode(filter(pivots, {partners})) AS p")
     return pairs.selectExpr(
-        "doc_id", "component", "pivot.doc_id AS pivot_id", "pivot.component AS pivot_component"
+        "least(doc_id, p.doc_id) AS low",
+        "greatest(doc_id, p.doc_id) AS high",
+        "IF(doc_id < p.doc_id, component, p.component) AS low_component",
+        "IF(doc_id < p.doc_id, p.component, component) AS high_component",
     ).distinct()
 
 
-def _verified(pairs: DataFrame, signatures: DataFrame, percent: int, orders: int) -> DataFrame:
-    """The components of the pairs that pass the other orders' filters and then the exact test."""
-    filters = [f"prefix_{order}" for order in range(1, orders)]
-    packed = signatures.select("doc_id", F.struct("size", "tokens", *filters))
-    with_pivot = lookup(
-        pairs,
-        packed.toDF("pivot_id", "b"),
-        "pivot_id",
-        "inner",
-        spread_by="doc_id",
-        rows_per_task=_PAIRS_PER_TASK,
-    )
-    tests = [f"arrays_overlap(a.{prefix}, b.{prefix})" for prefix in filters]
-    common = "size(array_intersect(a.tokens, b.tokens))"
-    tests.append(f"{100 + percent}L * {common} >= {percent} * (a.size + b.size)")
-    both = with_pivot.join(packed.toDF("doc_id", "a"), "doc_id")
-    return both.where(" AND ".join(tests)).select("component", "pivot_component")
+def _verified(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The components of the pairs whose sets are similar enough."""
+    links = prefixes.suffices("size(array_intersect(a.tokens, b.tokens))", percent)
+    both = prefixes.with_both(pairs, signatures, "tokens")
+    return both.where(links).select("low_component", "high_component")
 
 
 def _relabel(rows: DataFrame, merged: DataFrame, spread_by: str) -> DataFrame:

@@ -54,7 +54,7 @@ def drop_repeated_lines(
     """
     if least_documents < 2 or keep not in _KEEPERS:
         raise ValueError("A repeat takes at least two documents, and keep is 'first' or 'last'.")
-    docs, _ = corpus.one_row_per_id(docs)
+    docs = corpus.one_row_per_id(docs)
     named = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     with Workspace() as workspace:
         suspects = workspace.store(_suspects(named, least_characters, bits_per_line, workspace))

@@ -1,135 +1,152 @@
 """Finding which hashed word windows occur more than once in a corpus.
 
-There is a window for every word, and one Spark row for each would be several times the size of the
-text. So each block of documents gives one packet, a row of lists, for each part of the key space,
-and Spark groups the packets. Parts are as large as blocks, whatever the corpus's size.
+Every occurrence is an *entry*, a flat row of integers, so a window costs the same in a corpus of any
+size. Spark partitions and sorts the rows, and tasks read them as a stream, holding one batch.
 
-A block settles its own repeats before it sends anything. A key that fills a third of the corpus
-therefore reaches its part once per block.
+A block of documents settles its own repeats before it sends anything. A key that fills a third of
+the corpus therefore reaches its task once per block; its other entries are spread by document.
+
+Inside a task, entries are the columns of a matrix. Its rows are one or two words of key, then the
+*mark*, which is a value above two bits of state, and last the document's id. Occurrences are ordered
+by document and then by value.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from notespan.llm import arrays
 from notespan.llm.words import text_portions
 
 BLOCK_BYTES = 4 << 20
 
-# One occurrence of a key. Occurrences are ordered by document and then by value.
-ENTRY = np.dtype([("key", "<u8"), ("doc", "<i8"), ("value", "<u4"), ("state", "u1")])
+KEY, MARK, DOC = 0, -2, -1
 
 # The states of an entry: the only one of its key, the earliest of several, or any other.
 ALONE, FIRST, LATER = range(3)
 
-_PACKETS = """part bigint, entries bigint,
-    key array<bigint>, doc array<bigint>, value array<int>, state array<tinyint>"""
+# The parts of the mark, in SQL.
+VALUE, STATE = "shiftright(mark, 2)", "(mark & 3)"
+
+_ENTRIES_AT_ONCE = 1 << 18
+
+_NARROW, _WIDE = ("key", "mark", "doc"), ("key", "more_key", "mark", "doc")
 
-# The bits of an entry as Spark holds them, which has no unsigned integers.
-_SIGNED = np.dtype([(name, f"<i{ENTRY[name].itemsize}") for name in ENTRY.names])
 
+def entries(
+    keys: np.ndarray, docs: np.ndarray, values: np.ndarray | int = 0, state: int = ALONE
+) -> np.ndarray:
+    """Entries from one row of 64-bit keys, or from two rows that make 128-bit keys."""
+    return np.vstack([keys.view(np.int64), np.broadcast_to(values << 2 | state, len(docs)), docs])
 
-def entries(keys: np.ndarray, docs: np.ndarray, values: np.ndarray | int = 0) -> np.ndarray:
-    """Entries of which no repeat is known yet."""
-    made = np.zeros(len(keys), ENTRY)
-    made["key"], made["doc"], made["value"] = keys, docs, values
-    return made
 
+def values_of(found: np.ndarray) -> np.ndarray:
+    """The values of entries."""
+    return found[MARK] >> 2
 
-@dataclass(frozen=True)
-class RepeatFinder:
-    """Shuffles entries by key, drops those that are alone, and returns the rest by document.
 
-    Attributes:
-        parts: Into how many groups the keys, and the documents, are divided.
-        block_bytes: The text that a task turns into entries at a time.
-    """
+def in_texts(
+    docs: DataFrame, make: Callable[[np.ndarray, pa.Array], np.ndarray], block_bytes: int
+) -> DataFrame:
+    """The repeats among the entries that ``make`` gives for blocks of ids and texts."""
 
-    parts: int
-    block_bytes: int = BLOCK_BYTES
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in (batch.columns for batch in batches):
+            for rows in text_portions(texts, block_bytes):
+                yield _folded(make(ids[rows].to_numpy(), texts[rows]))
 
-    @classmethod
-    def sized_for(cls, docs: DataFrame, text_bytes: int, block_bytes: int) -> RepeatFinder:
-        """A finder whose parts hold the entries of about ``block_bytes`` of text each."""
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        return cls(max(cores, math.ceil(text_bytes / block_bytes)), block_bytes)
+    named = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
+    # In a fixed order, a task that is run again forms the same blocks.
+    return _repeats(named.sortWithinPartitions("doc_id").mapInArrow(send, _schema(_NARROW)))
 
-    def in_texts(
-        self, docs: DataFrame, make: Callable[[np.ndarray, pa.Array], np.ndarray]
-    ) -> DataFrame:
-        """The repeats among the entries that ``make`` gives for blocks of ids and texts."""
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for ids, texts in (batch.columns for batch in batches):
-                for rows in text_portions(texts, self.block_bytes):
-                    yield from self._by_key(make(ids[rows].to_numpy(), texts[rows])).to_batches()
+def in_repeats(
+    found: DataFrame, make: Callable[[np.ndarray], np.ndarray], *, wide: bool
+) -> DataFrame:
+    """The repeats among the entries that ``make`` derives from those of whole documents."""
+    schema = _schema(_WIDE if wide else _NARROW)
+    return _repeats(by_document(found, lambda own: _folded(make(own)), schema))
 
-        named = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
-        # In a fixed order, a task that is run again forms the same blocks.
-        return self._repeats(named.sortWithinPartitions("doc_id").mapInArrow(send, _PACKETS))
 
-    def in_repeats(self, repeats: DataFrame, make: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        """The repeats among the entries that ``make`` derives from earlier repeats."""
-        return self._repeats(self.read(repeats, lambda found: self._by_key(make(found)), _PACKETS))
+def by_document(
+    found: DataFrame, work: Callable[[np.ndarray], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Call ``work`` on blocks that hold all entries of their documents, in the order of ids."""
 
-    def read(
-        self, packets: DataFrame, work: Callable[[np.ndarray], pa.Table], schema: str
-    ) -> DataFrame:
-        """Call ``work`` on each part. A part of repeats has all those of its documents."""
-        return packets.groupBy("part").applyInArrow(lambda group: work(_entries_of(group)), schema)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for part in map(_matrix, batches):
+            last_begins = np.searchsorted(part[DOC], part[DOC, -1])
+            if count >= _ENTRIES_AT_ONCE and last_begins:
+                yield work(np.hstack([*held, part[:, :last_begins]]))
+                held, count, part = [], 0, part[:, last_begins:]
+            held.append(part)
+            count += part.shape[1]
+        if held:
+            yield work(np.hstack(held))
 
-    def _repeats(self, packets: DataFrame) -> DataFrame:
-        def keep_repeats(received: np.ndarray) -> pa.Table:
-            _mark_repeats(received)
-            repeats = received.compress(received["state"] != ALONE)
-            return self._send(repeats, arrays.mix(repeats["doc"]))
+    return found.repartition("doc").sortWithinPartitions("doc").mapInArrow(read, schema)
 
-        return self.read(packets, keep_repeats, _PACKETS)
 
-    def _by_key(self, block: np.ndarray) -> pa.Table:
-        _mark_repeats(block)
-        addresses = block["key"].copy()
-        settled = np.flatnonzero(block["state"] == LATER)
-        addresses[settled] = arrays.mix(block["doc"][settled])
-        return self._send(block, addresses)
+def _repeats(sent: DataFrame) -> DataFrame:
+    address = F.expr(f"IF({STATE} = {LATER}, doc, key)")
+    return sent.repartition(address).sortWithinPartitions("key").mapInArrow(_sift, sent.schema)
 
-    def _send(self, block: np.ndarray, hashes: np.ndarray) -> pa.Table:
-        parts = ((hashes >> 32) * self.parts >> 32).astype(np.min_scalar_type(self.parts))
-        order = np.argsort(parts, kind="stable")
-        block, parts = block.take(order).view(_SIGNED), parts.take(order)
-        starts, sizes = arrays.runs(parts)
-        lists = {name: arrays.lists(block[name].copy(), sizes) for name in ENTRY.names}
-        return pa.table({"part": parts[starts].astype(np.int64), "entries": sizes, **lists})
 
+def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the lone entries of a sorted stream. Of a batch's last key, the earliest waits."""
+    waiting = []
+    for batch in batches:
+        block = np.hstack([*waiting, _matrix(batch)])
+        _mark_repeats(block, np.arange(block.shape[1]))
+        states = block[MARK] & 3
+        waits = (block[KEY] == block[KEY, -1]) & (states != LATER)
+        waiting = [block.compress(waits, axis=1)]
+        yield _batch(block.compress(~waits & (states != ALONE), axis=1))
+    yield from (_batch(last.compress(last[MARK] & 3 != ALONE, axis=1)) for last in waiting)
 
-def _entries_of(packets: pa.Table) -> np.ndarray:
-    found = np.empty(packets["entries"].to_numpy().sum(), _SIGNED)
-    for name in ENTRY.names:
-        found[name] = pc.list_flatten(packets[name]).to_numpy()
-    return found.view(ENTRY)
 
+def _folded(block: np.ndarray) -> pa.RecordBatch:
+    _mark_repeats(block, np.argsort(block[KEY]))
+    return _batch(block)
 
-def _mark_repeats(block: np.ndarray) -> None:
+
+def _mark_repeats(block: np.ndarray, by_key: np.ndarray) -> None:
     """Raise the state of every entry whose key occurs again among these."""
-    keys = block["key"].copy()
-    order = np.argsort(keys)
-    new_key = arrays.changes(keys.take(order))
-    repeated = order.compress(~(new_key & np.append(new_key[1:], True)))
-    if not len(repeated):
+    is_new = arrays.changes(block[KEY].take(by_key))
+    places = by_key.compress(~(is_new & np.append(is_new[1:], True)))
+    if not len(places):
         return
-    starts, sizes = arrays.runs(keys.take(repeated))
+    found = block.take(places, axis=1)
+    is_new = arrays.changes(found[KEY])
+    if len(block) == len(_WIDE) and (arrays.changes(found[KEY + 1]) > is_new).any():
+        order = np.lexsort(found[:MARK])
+        places, found = places.take(order), found.take(order, axis=1)
+        is_new = arrays.changes(found[KEY]) | arrays.changes(found[KEY + 1])
+    starts = np.flatnonzero(is_new)
+    sizes = np.diff(starts, append=len(places))
 
     def is_least(values: np.ndarray) -> np.ndarray:
         return values == np.repeat(np.minimum.reduceat(values, starts), sizes)
 
-    found = block.take(repeated)
-    earliest = is_least(np.where(is_least(found["doc"]), found["value"], np.uint32(0xFFFFFFFF)))
-    block["state"][repeated] = np.maximum(found["state"], np.where(earliest, FIRST, LATER))
+    values = values_of(found)
+    earliest = is_least(np.where(is_least(found[DOC]), values, np.iinfo(np.int64).max))
+    states = np.where(earliest, FIRST, LATER) * np.repeat(sizes > 1, sizes)
+    block[MARK, places] = np.maximum(found[MARK], values << 2 | states)
+
+
+def _schema(columns: tuple[str, ...]) -> str:
+    return ", ".join(f"{name} bigint" for name in columns)
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return np.stack([column.to_numpy() for column in batch.columns])
+
+
+def _batch(block: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(list(block), _WIDE if len(block) == len(_WIDE) else _NARROW)

@@ -1,7 +1,8 @@
 """The shingle sets of a corpus, reduced to what a similarity join needs of them.
 
 A shingle that only one document has is in no intersection. It is enough to know how many of those
-a document has, and a document with too many cannot be similar to any other.
+a document has, and a document with too many cannot be similar to any other. For most documents a
+part of the hash range shows that already, so only the others send all their shingles.
 """
 
 from __future__ import annotations
@@ -11,28 +12,45 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from notespan.llm import arrays
-from notespan.llm.repeats import LATER, RepeatFinder, entries
+from notespan.llm import arrays, repeats
+from notespan.llm.repeats import DOC, KEY, LATER, VALUE
 from notespan.llm.words import ANY_CASE, Words
 
 _SETS = "doc_id bigint, size bigint, shared array<bigint>, digest binary"
 
+# The screened part of the hash range, as a multiple of the share that a set may have to itself.
+_SCREENING_MARGIN = 1.4
 
-def shingle_sets(docs: DataFrame, finder: RepeatFinder, width: int, percent: int) -> DataFrame:
-    """One row for each document that has an id.
+
+def screened_sizes(docs: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
+    """For each document that has an id, the ``size`` of its set and whether it ``may_link``."""
+    share = _SCREENING_MARGIN * (101 - percent) / 100
+    found = repeats.in_texts(docs, partial(_shingles, width=width, share=share), block_bytes)
+    counted = found.groupBy(F.col("doc").alias("doc_id")).agg(
+        F.expr(f"max({VALUE}) - 1 AS size"), F.expr(f"sum(IF({VALUE} > 0, key, -1)) AS lone")
+    )
+    may_link = f"size > 0 AND 100 * (size - lone) >= {percent} * size AS may_link"
+    return counted.selectExpr("doc_id", "size", may_link)
+
+
+def shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
+    """The documents of which at least ``percent`` of the shingles occur in others of these.
 
     Returns:
-        ``doc_id`` and ``size``, the number of distinct shingles. Where at least ``percent`` of them
-        also occur elsewhere, ``shared`` lists their 64-bit hashes and ``digest`` is equal for equal
-        sets. Otherwise ``shared`` is empty and ``digest`` null.
+        ``doc_id``, the ``size`` of its set, the 64-bit hashes of the ``shared`` shingles, and a
+        ``digest`` that is equal for equal sets.
     """
-    repeats = finder.in_texts(docs, partial(_shingles, width=width))
-    return finder.read(repeats, partial(_sets, percent=percent), _SETS)
+    found = repeats.in_texts(docs, partial(_shingles, width=width, share=1), block_bytes)
+    return repeats.by_document(found, partial(_sets, percent=percent), _SETS)
 
 
-def _shingles(ids: np.ndarray, texts: pa.Array, width: int) -> np.ndarray:
-    """An entry for each distinct shingle of a document, and a header whose value is 1 + size."""
+def _shingles(ids: np.ndarray, texts: pa.Array, width: int, share: float) -> np.ndarray:
+    """An entry for each distinct shingle in a share of the hash range, and a header per document.
+
+    A header's key is the number of those entries, and its value one more than the set's size.
+    """
     words = Words(texts, ANY_CASE)
     windows = np.maximum(words.counts - width + 1, words.counts > 0)
     keys, rows = words.window_hashes(width, windows), arrays.owners(windows)
@@ -41,33 +59,25 @@ def _shingles(ids: np.ndarray, texts: pa.Array, width: int) -> np.ndarray:
     order = np.argsort(tagged)
     is_new = np.empty(len(keys), bool)
     is_new[order] = arrays.changes(tagged.take(order))
-    keys, rows = keys.compress(is_new), rows.compress(is_new)
+    is_sent = is_new & (keys >> 48 < share * (1 << 16))
+    sizes, sent = (np.bincount(rows[chosen], minlength=len(ids)) for chosen in (is_new, is_sent))
 
-    headers = entries(arrays.mix(ids), ids, 1 + np.bincount(rows, minlength=len(ids)))
     # Passing for a repeat brings the header back together with the document's shared shingles.
-    headers["state"] = LATER
-    return np.concatenate([headers, entries(keys, ids.take(rows))])
+    headers = repeats.entries(sent, ids, 1 + sizes, LATER)
+    return np.hstack([headers, repeats.entries(keys[is_sent], np.repeat(ids, sent))])
 
 
-def _sets(repeats: np.ndarray, percent: int) -> pa.Table:
-    repeats = repeats.take(np.argsort(repeats["doc"]))
-    headers, found = repeats.compress(repeats["value"] > 0), repeats.compress(repeats["value"] == 0)
-    ids, sizes = headers["doc"].copy(), headers["value"].astype(np.int64) - 1
-    shared = np.diff(np.searchsorted(found["doc"], ids), append=len(found))
+def _sets(found: np.ndarray, percent: int) -> pa.RecordBatch:
+    values, (starts, counts) = repeats.values_of(found), arrays.runs(found[DOC])
+    ids, sizes, shared = found[DOC, starts], values[values > 0] - 1, counts - 1
     hopeful = (shared > 0) & (100 * shared >= percent * sizes)
-    keys = found["key"].compress(np.repeat(hopeful, shared))
-    bounds = arrays.bounds_of(shared * hopeful)
+    keys = found[KEY].compress(np.repeat(hopeful, counts) & (values == 0))
+    ids, sizes, shared = ids[hopeful], sizes[hopeful], shared[hopeful]
 
     # Two sums make a 128-bit digest. The id stands in for the shingles that only this set has.
     own = np.where(shared < sizes, arrays.mix(ids), np.uint64(0)).view(np.int64)
     sums = [arrays.bounds_of(hashes.view(np.int64)) for hashes in (keys, arrays.mix(keys))]
-    halves = np.stack([np.diff(total[bounds]) + own for total in sums], axis=1)
+    halves = np.stack([np.diff(total[arrays.bounds_of(shared)]) + own for total in sums], axis=1)
     digests = arrays.binaries(halves.reshape(-1).view(np.uint8), 16 * np.arange(len(ids) + 1))
-    return pa.table(
-        {
-            "doc_id": ids,
-            "size": sizes,
-            "shared": arrays.lists(keys.view(np.int64), np.diff(bounds)),
-            "digest": digests.take(pa.array(np.arange(len(ids)), mask=~hopeful)).cast("binary"),
-        }
-    )
+    columns = [ids, sizes, arrays.lists(keys, shared), digests.cast("binary")]
+    return pa.record_batch(columns, ["doc_id", "size", "shared", "digest"])

@@ -5,32 +5,34 @@ across the whole corpus. Those that repeat are joined in pairs to windows of twi
 so on, until no candidate survives or the wanted length is reached. Most text drops out at the first
 level, and no later level reads text: a window's hash is made from the hashes of its halves.
 
-Words lie between ASCII white space and are compared as written. Windows count as equal if their
-64-bit hashes are, which wrongly matches one in ``2**64 / n`` of a level's ``n`` candidates.
+Words lie between ASCII white space and are compared as written. At the last level a window's key is
+the 64-bit hashes of both its halves, so that even among trillions none is cut by mistake.
 
-Null and empty texts have no words. Of rows that share a ``doc_id`` only the one with the greatest
-text is kept. Rows without an id are compared with nothing.
+Texts of any length are read whole; null and empty ones have no words. Of rows that share a
+``doc_id`` only the one with the greatest text is kept. Rows without an id are compared with nothing,
+and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notespan.llm import arrays, corpus
-from notespan.llm.repeats import BLOCK_BYTES, LATER, RepeatFinder, entries
+from notespan.llm import arrays, corpus, repeats
+from notespan.llm.repeats import BLOCK_BYTES, DOC, KEY, LATER, STATE
 from notespan.llm.words import AS_WRITTEN, SPANS_TYPE, Spans, Words
 from notespan.sources.scratch import Workspace, materialize
 
 # Shorter windows repeat so often by chance that they would rule out little.
 _SHORTEST_SEED = 4
 
+# The first level sends a row for every word. It takes the keys in so many passes, to spare the disk.
+_SEED_PASSES = 2
+
 _CUT_TYPE = f"n_words bigint, n_removed bigint, removed {SPANS_TYPE}, clean_text string"
 
 
@@ -46,12 +48,15 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
-    docs, text_bytes = corpus.one_row_per_id(docs)
-    finder = RepeatFinder.sized_for(docs, text_bytes, block_bytes)
+    docs, (seed, *longer) = corpus.one_row_per_id(docs), _doubling_up_to(window)
     with Workspace() as workspace:
-        *_, (_, repeats) = _levels(docs, _doubling_up_to(window), finder, workspace)
+        level = _Level.first(docs, seed, block_bytes, workspace)
+        for length in longer[:-1]:
+            level = level.next(length)
+        found = level.extended(window, wide=True) if longer else level.found
+        later = found.where(f"{STATE} = {LATER}").select("mark", "doc")
         schema = f"doc_id bigint, spans {SPANS_TYPE}"
-        found = materialize(finder.read(repeats, partial(_later_spans, length=window), schema))
+        found = materialize(repeats.by_document(later, partial(_spans, length=window), schema))
 
     cut = corpus.text_function(_cut, _CUT_TYPE, block_bytes)
     spans = corpus.unused_name(docs, "spans")
@@ -66,68 +71,71 @@ def repeat_profile(docs: DataFrame, seed: int = 5, block_bytes: int = BLOCK_BYTE
     Returns:
         ``length`` and ``windows``, a guide to choosing the window of `remove_repeats`.
     """
-    docs, text_bytes = corpus.one_row_per_id(docs)
-    finder = RepeatFinder.sized_for(docs, text_bytes, block_bytes)
     with Workspace() as workspace:
-        levels = _levels(docs, (seed << level for level in itertools.count()), finder, workspace)
-        counts = [(length, found.agg(F.sum("entries")).first()[0] or 0) for length, found in levels]
+        level = _Level.first(corpus.one_row_per_id(docs), seed, block_bytes, workspace)
+        counts = [(seed, level.found.count())]
+        while counts[-1][1]:
+            level = level.next(2 * level.length)
+            counts.append((level.length, level.found.count()))
     return docs.sparkSession.createDataFrame(counts, "length bigint, windows bigint")
 
 
+class _Level:
+    """The windows of one ``length`` that are ``found`` more than once, in stored parts."""
+
+    def __init__(self, length: int, parts: list[DataFrame], workspace: Workspace) -> None:
+        self._parts, self._workspace = list(map(workspace.store, parts)), workspace
+        self.length, self.found = length, reduce(DataFrame.union, self._parts)
+
+    @classmethod
+    def first(cls, docs: DataFrame, length: int, block_bytes: int, workspace: Workspace) -> _Level:
+        """The level that compares all windows of the corpus."""
+        makers = (partial(_all_windows, length=length, turn=n) for n in range(_SEED_PASSES))
+        return cls(length, [repeats.in_texts(docs, make, block_bytes) for make in makers], workspace)
+
+    def extended(self, length: int, *, wide: bool) -> DataFrame:
+        """The repeats among the longer windows that consist of these throughout."""
+        extend = partial(_extended, step=length - self.length, wide=wide)
+        return repeats.in_repeats(self.found, extend, wide=wide)
+
+    def next(self, length: int) -> _Level:
+        """Store the next level and release this one."""
+        level = _Level(length, [self.extended(length, wide=False)], self._workspace)
+        self._workspace.release(*self._parts)
+        return level
+
+
 def _doubling_up_to(window: int) -> list[int]:
     """Lengths that end in ``window``. The halves of an odd length share their middle word."""
     half = (window + 1) // 2
     return [*_doubling_up_to(half), window] if half >= _SHORTEST_SEED else [window]
 
 
-def _levels(
-    docs: DataFrame, lengths: Iterable[int], finder: RepeatFinder, workspace: Workspace
-) -> Iterator[tuple[int, DataFrame]]:
-    """Each length with its repeated windows, up to the first that has none.
-
-    A level's table is released as soon as the next one is stored.
-    """
-    shorter, survivors = 0, None
-    for length in lengths:
-        if survivors is None:
-            repeats = workspace.store(finder.in_texts(docs, partial(_all_windows, length=length)))
-        else:
-            extend = partial(_extended, step=length - shorter)
-            repeats = workspace.store(finder.in_repeats(survivors, extend))
-            workspace.release(survivors)
-        yield length, repeats
-        if repeats.select("part").isEmpty():
-            return
-        shorter, survivors = length, repeats
-
-
-def _all_windows(ids: np.ndarray, texts: pa.Array, length: int) -> np.ndarray:
+def _all_windows(ids: np.ndarray, texts: pa.Array, length: int, turn: int) -> np.ndarray:
     words = Words(texts, AS_WRITTEN)
     windows = np.maximum(words.counts - length + 1, 0)
-    starts = arrays.ranges(np.zeros_like(windows), windows)
-    return entries(words.window_hashes(length, windows), np.repeat(ids, windows), starts)
+    keys, starts = words.window_hashes(length, windows), arrays.ranges(0 * windows, windows)
+    due = np.flatnonzero(keys % _SEED_PASSES == turn)
+    return repeats.entries(keys.take(due), np.repeat(ids, windows).take(due), starts.take(due))
 
 
-def _extended(repeats: np.ndarray, step: int) -> np.ndarray:
-    """The windows that are ``step`` words longer and consist of repeated windows throughout."""
-    places = _number_documents(repeats)[1] << 32 | repeats["value"]
+def _extended(found: np.ndarray, step: int, wide: bool) -> np.ndarray:
+    places = np.cumsum(arrays.changes(found[DOC])) << 32 | repeats.values_of(found)
     order = np.argsort(places)
     places = places.take(order)
     unbroken = np.flatnonzero(places[step:] - places[:-step] == step)
-    heads, tails = repeats.take(order[unbroken]), repeats["key"][order[unbroken + step]]
-    return entries(arrays.mix(heads["key"] * arrays.GOLDEN + tails), heads["doc"], heads["value"])
-
-
-def _later_spans(repeats: np.ndarray, length: int) -> pa.Table:
-    later = repeats.compress(repeats["state"] == LATER)
-    ids, rows = _number_documents(later)
-    spans = Spans(rows, later["value"], later["value"] + length).merged()
-    return pa.table([ids, spans.column(len(ids))], ["doc_id", "spans"])
-
-
-def _number_documents(repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    numbered = pa.array(np.ascontiguousarray(repeats["doc"])).dictionary_encode()
-    return numbered.dictionary.to_numpy(), numbered.indices.to_numpy().astype(np.int64)
+    heads, tails = found.take(order[unbroken], axis=1), found[KEY].take(order[unbroken + step])
+    first_halves = heads[KEY].view(np.uint64)
+    keys = arrays.mix(first_halves * arrays.GOLDEN + tails.view(np.uint64))
+    # The mixing is one to one, so the key and the first half's hash also fix the second's.
+    keys = np.stack([keys, first_halves]) if wide else keys
+    return repeats.entries(keys, heads[DOC], repeats.values_of(heads))
+
+
+def _spans(later: np.ndarray, length: int) -> pa.RecordBatch:
+    (firsts, counts), starts = arrays.runs(later[DOC]), repeats.values_of(later)
+    spans = Spans(arrays.owners(counts), starts, starts + length).merged()
+    return pa.record_batch([later[DOC, firsts], spans.column(len(firsts))], ["doc_id", "spans"])
 
 
 def _cut(texts: pa.Array, span_lists: pa.ListArray) -> pa.StructArray:
