@@ -50,8 +50,8 @@ _TURNS = ("but", "however")
 
 def term_negations(reports: DataFrame) -> DataFrame:
     """Every nodule term, measured or not, with the word before it and whether that negates it."""
-    found = with_located(notes(reports), [TERM], NOTE_TEXT)
-    return found.selectExpr(*ROW_IDS, "note_type", f"inline({located('note')}.term)").selectExpr(
+    found = with_located(notes(reports), [MENTION], NOTE_TEXT)
+    return found.selectExpr(*ROW_IDS, "note_type", f"inline({located('note')}.mention)").selectExpr(
         *ROW_IDS,
         "note_type",
         "phrase_no",

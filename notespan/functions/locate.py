@@ -12,6 +12,7 @@ agrees with it on nearly all text, so ``re`` sees only the phrases where the two
 import re
 import sys
 from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
-from notespan.vocabulary import PHRASE_END, Category, Group
+from notespan.vocabulary import NEGATORS, PHRASE_END, PUNCTUATION, Category, Group
 
 # This module's code travels with the UDF, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,6 +62,15 @@ _VETO = re.compile(
     re.VERBOSE,
 )
 
+_LETTERS = re.compile("[a-z]*", re.IGNORECASE)
+
+# Up to this length, repeating a token for each of the matches in it costs nothing to speak of.
+_SHORT_TOKEN = 256
+
+_PUNCTUATION = re.compile(PUNCTUATION)
+_FINISHED_NEGATOR = re.compile(rf"\b({'|'.join(NEGATORS)})\W", re.IGNORECASE)
+_UNFINISHED_WORD = re.compile(rf"\w{{0,{max(map(len, NEGATORS)) + 1}}}")
+
 
 class _Search(NamedTuple):
     """One category's search, for both engines.
@@ -70,6 +80,7 @@ class _Search(NamedTuple):
         fast: The pattern for Arrow, if there is one. It is right on plain text without ``veto``.
         barred: Finds the stretches of a text in which no match may start.
         resumed: The pattern for the very place where a search resumes, if ``exact`` may miss it.
+        whole_tokens: Never abridge the token before a match.
     """
 
     exact: re.Pattern
@@ -78,6 +89,7 @@ class _Search(NamedTuple):
     veto: str = ""
     whole_note: bool = False
     resumed: re.Pattern | None = None
+    whole_tokens: bool = False
 
 
 class _Pieces(NamedTuple):
@@ -99,7 +111,8 @@ def locator(
     ``phrase_no`` counts from 1, and ``phrase_pos`` is the offset within the phrase.
     ``token_before`` is the phrase's last white-space-separated token before the match, if any, and
     ``char_after`` its next character. For a whole-note category the text is a single phrase, and
-    those two are null.
+    those two are null. A very long token that holds earlier matches is abridged to one that negates
+    alike, unless the category asks for `Category.whole_tokens`.
 
     Args:
         gated: Groups whose gate will be applied to the result. Phrases that are sure to fail it
@@ -206,7 +219,8 @@ def _search_for(category: Category) -> _Search:
         forms = (category.tuned.replace(r"\G", holds) for holds in ("(?!)", ""))
         exact, resumed = (re.compile(form, re.IGNORECASE) for form in forms)
     barred = category.unless_before and re.compile(f"(?im)^.*(?={category.unless_before}).")
-    return _Search(exact, fast if usable else None, barred, veto, category.whole_note, resumed)
+    fast = fast if usable else None
+    return _Search(exact, fast, barred, veto, category.whole_note, resumed, category.whole_tokens)
 
 
 def _whole(texts: pa.Array) -> _Pieces:
@@ -234,20 +248,55 @@ def _matches(
     texts, fast = phrases.filter(wanted), plain[wanted] & bool(search.fast)
     if search.fast and search.veto:
         fast &= ~_holds(texts, f"(?ims){search.veto}")
+    if search.resumed:
+        # Arrow would read a long word to its end again after each match in it.
+        long = pc.binary_length(texts).to_numpy() > _SHORT_TOKEN
+        fast[long] &= ~_holds(texts.filter(long), f"[A-Za-z]{{{_SHORT_TOKEN}}}")
     found = _cut(texts, fast, search)
 
     before = after = [None] * len(found.text)
     if not search.whole_note:
         own = _objects(texts)[found.source]
-        starts = map(str.find, own, _objects(found.text)) if first_copy else found.begin.tolist()
+        starts = found.begin
+        if first_copy:
+            starts = np.fromiter(map(cache(str.find), own, _objects(found.text)), np.int64)
         ends = (found.begin + pc.utf8_length(found.text).to_numpy()).tolist()
-        before = [(text[:start].rsplit(None, 1) or [None])[-1] for text, start in zip(own, starts)]
+        before = _tokens_before(own, found.source, starts, search.whole_tokens)
         after = [text[end : end + 1] for text, end in zip(own, ends)]
     fields = [found.text, found.begin, pa.array(before, pa.string()), pa.array(after, pa.string())]
     matches = pa.StructArray.from_arrays(fields, ["text", "position", "before", "after"])
     return _grouped(matches, np.flatnonzero(wanted)[found.source], len(phrases))
 
 
+def _tokens_before(
+    phrases: np.ndarray, sources: np.ndarray, starts: np.ndarray, whole: bool
+) -> list[str | None]:
+    """The last token before each start in its phrase. A long phrase is read once for them all."""
+    is_far = starts > _SHORT_TOKEN
+    near = zip(phrases, (starts * ~is_far).tolist())
+    tokens = [(phrase[:start].rsplit(None, 1) or [None])[-1] for phrase, start in near]
+
+    far, source, read, tail = np.flatnonzero(is_far), None, 0, ""
+    for match in far[np.lexsort((starts[far], sources[far]))]:
+        if sources[match] != source:
+            source, read, tail = sources[match], 0, ""
+        elif len(tail) > _SHORT_TOKEN and not whole:
+            tail = _abridged(tail)
+        tail, read = tail + phrases[match][read : starts[match]], starts[match]
+        if words := tail.rsplit(None, 1):
+            tokens[match], tail = words[-1], words[-1] + " " * tail[-1].isspace()
+    return tokens
+
+
+def _abridged(token: str) -> str:
+    """A short token with the same first negating word as this one, however the two go on."""
+    cleaned = _PUNCTUATION.sub("", token)
+    negator = _FINISHED_NEGATOR.search(cleaned)
+    last_word = _UNFINISHED_WORD.match(cleaned[::-1])[0][::-1]
+    # A last backslash may yet begin a written-out escape, and a last space ends the token.
+    return f"{negator[1] if negator else ''}-{last_word}{token[-1] * token.endswith(('\\', ' '))}"
+
+
 def _per_text(per_phrase: pa.ListArray, phrases: _Pieces, texts: int) -> pa.ListArray:
     """Regroup the matches of phrases by text, with offsets in the text."""
     text, position, before, after = per_phrase.flatten().flatten()
@@ -289,8 +338,14 @@ def _cut_one(text: str, search: _Search) -> list[str]:
 def _search_stepwise(text: str, search: _Search) -> Iterator[re.Match]:
     lines = search.barred.finditer(text) if search.barred else ()
     barred_until = {position: line.end() for line in lines for position in range(*line.span())}
-    resumed, at = search.resumed or search.exact, 0
-    while at < len(text) and (match := resumed.match(text, at) or search.exact.search(text, at)):
+    at = failed_until = 0
+    while at < len(text):
+        match = None
+        if search.resumed and at >= failed_until and not (match := search.resumed.match(text, at)):
+            # What takes a whole run of letters and fails will fail from anywhere else in the run.
+            failed_until = _LETTERS.match(text, at).end()
+        if not (match := match or search.exact.search(text, at)):
+            return
         if match.start() not in barred_until:
             yield match
         at = barred_until.get(match.start(), max(match.end(), match.start() + 1))

@@ -23,6 +23,7 @@ class Category:
         noise: Matches that contain this case-sensitive pattern are dropped.
         tuned: An equivalent of ``pattern`` for a backtracking engine, where the plain form would
             be slow on long tokens. In it, ``\\G`` stands for the place where a search resumes.
+        whole_tokens: The token before a match is itself a result, so it is never abridged.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Category:
     unless_before: str | None = None
     noise: str | None = None
     tuned: str | None = None
+    whole_tokens: bool = False
 
     def __post_init__(self) -> None:
         try:
@@ -196,5 +198,5 @@ GROUPS = (
 CATEGORIES = tuple(categories_of(GROUPS))
 
 # Nodule terms whether or not a size shares their phrase.
-MENTION = Category("mention", TERM.pattern)
+MENTION = Category("mention", TERM.pattern, whole_tokens=True)
 MENTION_GROUP = Group("mention", (MENTION,), flag_values("M"))

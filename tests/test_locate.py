@@ -22,7 +22,8 @@ from notespan import extract_findings
 from notespan.analytics.facts import SEVERITY
 from notespan.functions.clinical import CLINICAL_CATEGORIES
 from notespan.functions.locate import PLAIN_TEXT, locator
-from notespan.vocabulary import CATEGORIES, FOLLOWUP_TIME, LOCATION, RADS, SIZE, Category
+from notespan.functions.rules import negation_cue
+from notespan.vocabulary import CATEGORIES, FOLLOWUP_TIME, LOCATION, NEGATORS, RADS, SIZE, Category
 from tests.brute import text as rules
 from tests.support import frame, report
 
@@ -126,6 +127,33 @@ def test_long_runs_stall_neither_engine(spark):
     assert time.perf_counter() - started < 60
 
 
+@pytest.mark.parametrize("first_copy", [False, True])
+@pytest.mark.parametrize("accent", ["", "é"])
+def test_a_word_full_of_sizes_is_read_once(accent, first_copy):
+    lead = f"{accent} nodule "
+    started = time.process_time()
+    (found,) = locate([SIZE], [lead + "smalla" * 20_000], first_copy=first_copy)
+    assert time.process_time() - started < 1
+    begins = range(len(lead), len(lead) + 120_000, 6)
+    assert [span[:3] for span in found["size"]] == [("small", at, at + 5) for at in begins]
+    assert max(len(span[5]) for span in found["size"]) < 300
+
+
+def test_abridged_tokens_negate_like_whole_ones(spark, monkeypatch):
+    monkeypatch.setattr("notespan.functions.locate._SHORT_TOKEN", 3)
+    rng, fragments = random.Random(4), [*"nnoot.\\\\--(éN", "with", "out", "denies", "a" * 9, " "]
+    batch = ["".join(rng.choices(fragments, k=16)) for _ in range(4000)]
+    find = locator(
+        [Category(name, r"[ot( ]|n(?=n)", whole_tokens=name == "a") for name in ("a", "b")]
+    )
+    table = spark.createDataFrame(pa.table({"text": batch})).select(find("text").alias("found"))
+    pairs = table.selectExpr("inline(arrays_zip(found.a, found.b))")
+    cues = (negation_cue(f"{name}.token_before") for name in "ab")
+    rows = set(pairs.selectExpr("a.token_before != b.token_before", *cues).collect())
+    assert all(whole == abridged for _, whole, abridged in rows)
+    assert {cue for differs, cue, _ in rows if differs} == {None, *NEGATORS}
+
+
 def test_plain_text_has_no_character_that_python_classes_differently():
     characters = pa.array([chr(n) for n in range(sys.maxunicode + 1) if not 0xD800 <= n <= 0xDFFF])
     plain = "".join(characters.filter(pc.match_substring_regex(characters, PLAIN_TEXT)).to_pylist())
