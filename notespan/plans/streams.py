@@ -5,10 +5,10 @@ To run one on live files, give `notespan.streaming.core.read_stream` to the job'
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from notespan.columns import EXTRACTION_INPUT, REPORT_KEY
 from notespan.loading.merge import findings_table
@@ -18,7 +18,7 @@ from notespan.sources.store import IncrementalTable
 from notespan.sources.tables import table_path
 from notespan.streaming import monitors
 from notespan.streaming.findings import append_findings, upsert_findings
-from notespan.streaming.stored import catch_up
+from notespan.streaming.stored import StoredInput, catch_up
 
 
 def stream_extract_findings(
@@ -26,11 +26,8 @@ def stream_extract_findings(
 ) -> DataFrame:
     """The wide findings, appended to a table as reports arrive."""
     table = IncrementalTable(spark, output_dir or scratch_folder(spark, "findings"))
-
-    def start(reports: DataFrame, every: str) -> StreamingQuery:
-        return append_findings(reports.select(*EXTRACTION_INPUT), table, every)
-
-    catch_up(table, _inputs(data_dir, "rad_reports"), start)
+    start = partial(append_findings, table=table)
+    catch_up(table, [_stored(data_dir, "rad_reports", EXTRACTION_INPUT)], start)
     return table.read()
 
 
@@ -39,8 +36,8 @@ def stream_upsert_findings(
 ) -> DataFrame:
     """A findings table maintained from the live change feed, in summary."""
     table = findings_table(spark, output_dir or scratch_folder(spark, "upserts"))
-    start = partial(upsert_findings, table=table)
-    catch_up(table, _inputs(data_dir, "report_changes"), start, order=("loaded_at", "change_id"))
+    changes = _stored(data_dir, "report_changes", ["*"], order=["loaded_at", "change_id"])
+    catch_up(table, [changes], partial(upsert_findings, table=table))
     return summarize(table.read(), *REPORT_KEY, "change_id", "version_no")
 
 
@@ -49,7 +46,7 @@ def stream_daily_category_counts(
 ) -> DataFrame:
     """Live counts of Lung-RADS categories per facility and exam day."""
     counts = monitors.DailyCategoryCounts(spark, output_dir or scratch_folder(spark, "counts"))
-    catch_up(counts.table, _inputs(data_dir, "rad_reports"), counts.start)
+    catch_up(counts.table, [_stored(data_dir, "rad_reports", counts.REPORT_COLUMNS)], counts.start)
     return counts.read()
 
 
@@ -58,7 +55,7 @@ def stream_suspicious_alerts(
 ) -> DataFrame:
     """One alert for each report that arrives with a suspicious category."""
     alerts = monitors.SuspiciousAlerts(spark, output_dir or scratch_folder(spark, "alerts"))
-    catch_up(alerts.table, _inputs(data_dir, "rad_reports"), alerts.start)
+    catch_up(alerts.table, [_stored(data_dir, "rad_reports", alerts.REPORT_COLUMNS)], alerts.start)
     return alerts.read()
 
 
@@ -67,7 +64,7 @@ def stream_patient_status(
 ) -> DataFrame:
     """Each patient's latest and worst category, kept current as reports arrive."""
     status = monitors.PatientStatus(spark, output_dir or scratch_folder(spark, "status"))
-    catch_up(status.table, _inputs(data_dir, "rad_reports"), status.start)
+    catch_up(status.table, [_stored(data_dir, "rad_reports", status.REPORT_COLUMNS)], status.start)
     return status.read()
 
 
@@ -76,9 +73,13 @@ def stream_followup_closure(
 ) -> DataFrame:
     """A case per positive result, closed when a later chest scan or biopsy arrives."""
     cases = monitors.FollowupCases(spark, output_dir or scratch_folder(spark, "cases"))
-    catch_up(cases.table, _inputs(data_dir, "rad_reports", "rad_exams"), cases.start)
+    reports = _stored(data_dir, "rad_reports", cases.REPORT_COLUMNS)
+    exams = _stored(data_dir, "rad_exams", cases.EXAM_COLUMNS)
+    catch_up(cases.table, [reports, exams], cases.start)
     return cases.read()
 
 
-def _inputs(data_dir: str, *names: str) -> dict[str, str]:
-    return {name: table_path(data_dir, name) for name in names}
+def _stored(
+    data_dir: str, name: str, columns: Sequence[str], order: Sequence[str] = ()
+) -> StoredInput:
+    return StoredInput(name, table_path(data_dir, name), columns, order)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,12 +54,6 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
             raise FileExistsError(f"{self.path}/{new_name}")
 
-    def date_in_name_order(self, subfolder: str) -> None:
-        """Date a subfolder's files a second apart, up to now. Object stores ignore this."""
-        names = self.names(subfolder)
-        for second, name in enumerate(names, int(time.time()) - len(names)):
-            self._fs.setTimes(self._child(f"{subfolder}/{name}"), 1000 * second, -1)
-
     def create_for_session(self) -> None:
         """Make this folder anew and have it removed when the Spark application ends."""
         if self._fs.exists(self._root):

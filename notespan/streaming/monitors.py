@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from notespan.analytics.facts import SEVERITY
 from notespan.analytics.outcomes import CHEST_SCANS, completed_exams
-from notespan.columns import ROW_IDS
+from notespan.columns import ROW_IDS, TEXTS
 from notespan.functions import rads
 from notespan.operators.joins import lookup
 from notespan.operators.sequences import with_next_event
@@ -20,6 +20,8 @@ from notespan.streaming.core import first_sightings, write_stream
 
 _RAD_CLASS = f"{rads.class_of('severity')} AS rad_class"
 
+_SCORED_FROM = (*ROW_IDS, *TEXTS.values())
+
 _CASE = (*ROW_IDS, "patient_sid", "rad_class", "exam_date")
 _PERIOD_DAYS = 183
 
@@ -30,6 +32,8 @@ class DailyCategoryCounts:
     Exact copies count once, and a row counts for its exam day however late it arrives.
     """
 
+    REPORT_COLUMNS = (*_SCORED_FROM, "facility_id", "exam_at", "diag_codes")
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = IncrementalTable(spark, path, fold=self._summed)
 
@@ -64,6 +68,8 @@ class DailyCategoryCounts:
 class SuspiciousAlerts:
     """One alert per report and suspicious category, however often and late it is sent again."""
 
+    REPORT_COLUMNS = (*_SCORED_FROM, "patient_sid", "loaded_at")
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = IncrementalTable(spark, path)
 
@@ -92,6 +98,8 @@ class PatientStatus:
     matter, and a patient's rows are folded before they are shuffled.
     """
 
+    REPORT_COLUMNS = (*_SCORED_FROM, "patient_sid", "exam_at")
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, ["patient_sid"], sequence="batch_id")
 
@@ -136,6 +144,9 @@ class FollowupCases:
     arrives late corrects its case.
     """
 
+    REPORT_COLUMNS = (*_SCORED_FROM, "patient_sid", "exam_at")
+    EXAM_COLUMNS = ("exam_sid", "patient_sid", "procedure_code", "exam_status", "exam_at")
+
     def __init__(self, spark: SparkSession, path: str, horizon_days: int = 365) -> None:
         self.table = KeyedTable(spark, f"{path}/cases", ROW_IDS, sequence="batch_id")
         self._ledger = IncrementalTable(spark, f"{path}/ledger", partition_by=["period"])

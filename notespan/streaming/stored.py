@@ -1,7 +1,8 @@
 """Streaming a stored table, as when a new job has to catch up on history.
 
 Spark's file source takes files whole, so the batches would depend on how a table happens to be cut
-into files. One write therefore lays each input out as even files in the folder of the job's table.
+into files. One write therefore copies the columns that a job reads, as files of bounded size, into
+the folder of the job's table. Nothing is shuffled for that unless the job needs an order.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,15 +28,20 @@ _LEAST_BATCHES = 3
 # The stored bytes in one file, unless that would leave cores idle.
 _LEAST_FILE_BYTES, _MOST_FILE_BYTES = 256 << 10, 128 << 20
 
-_AS_STORED = ("_metadata.file_path", "_metadata.row_index")
 _LAYOUT = "layout.json"
 
 
+class StoredInput(NamedTuple):
+    """An input table by name and path, the columns to stream, and those to arrive in order of."""
+
+    name: str
+    path: str
+    columns: Sequence[str] = ("*",)
+    order: Sequence[str] = ()
+
+
 def catch_up(
-    table: IncrementalTable,
-    inputs: Mapping[str, str],
-    start: Callable[..., StreamingQuery],
-    order: Sequence[str] = _AS_STORED,
+    table: IncrementalTable, inputs: Sequence[StoredInput], start: Callable[..., StreamingQuery]
 ) -> None:
     """Feed stored tables to a job, each in several batches, carrying on after its last batch.
 
@@ -42,60 +49,79 @@ def catch_up(
 
     Args:
         table: The table that the job writes.
-        inputs: The path of each input table, by its name.
         start: Starts the job, given one stream per input and the trigger interval ``every``.
-        order: The columns in whose order rows arrive; by default file name and place in the file.
     """
-    streams = [
-        _stream(table.spark, name, path, f"{table.path}/feed/{name}", order)
-        for name, path in inputs.items()
-    ]
-    query = start(*streams, every=None)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def _stream(
-    spark: SparkSession, name: str, path: str, feed_path: str, order: Sequence[str]
-) -> DataFrame:
-    """Stream the copy of a table that the first run makes. A copy counts once it is recorded."""
-    feed, fingerprint = Folder(spark, feed_path), _fingerprint(spark, path)
-    if not feed.exists(_LAYOUT):
-        layout = _lay_out(_read(spark, name, path), feed, order)
-        feed.publish_text(_LAYOUT, json.dumps({**layout, "source": fingerprint}))
-    layout = json.loads(feed.read_text(_LAYOUT))
-    if layout["source"] != fingerprint:
-        raise ValueError(f"{path} has changed since this stream began to read it.")
-    copy = f"{feed.path}/{layout['folder']}"
-    return read_stream(spark, copy, name, max_batch_files=layout["batch_files"])
-
-
-def _read(spark: SparkSession, name: str, path: str) -> DataFrame:
+    feeds = [_Feed(table.spark, source, f"{table.path}/feed/{source.name}") for source in inputs]
+    while True:
+        query = start(*(feed.stream for feed in feeds), every=None)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if not sum(feed.release() for feed in feeds):
+            return
+
+
+class _Feed:
+    """The copy of a table that the first run makes. A copy counts once it is recorded.
+
+    The stream watches its subfolder ``arrived``. Ordered batches wait beside it and are moved in
+    one at a time, so their order does not rest on file times, which object stores set as they like.
+    """
+
+    def __init__(self, spark: SparkSession, source: StoredInput, path: str) -> None:
+        feed, fingerprint = Folder(spark, path), _fingerprint(spark, source.path)
+        if not feed.exists(_LAYOUT):
+            name = uuid.uuid4().hex
+            batch_files = _lay_out(_read(spark, source), source, Folder(spark, f"{path}/{name}"))
+            layout = {"copy": name, "batch_files": batch_files, "source": fingerprint}
+            feed.publish_text(_LAYOUT, json.dumps(layout))
+        layout = json.loads(feed.read_text(_LAYOUT))
+        if layout["source"] != fingerprint:
+            raise ValueError(f"{source.path} has changed since this stream began to read it.")
+
+        self._copy = Folder(spark, f"{path}/{layout['copy']}")
+        if not self._copy.exists("arrived"):
+            self.release()
+        arrived, batch_files = f"{self._copy.path}/arrived", layout["batch_files"]
+        stream = read_stream(spark, arrived, source.name, max_batch_files=batch_files)
+        self.stream = stream.select(*source.columns)
+
+    def release(self) -> bool:
+        """Let the next waiting batch arrive, if there is one."""
+        waiting = self._copy.names("waiting")
+        if waiting:
+            self._copy.move(f"waiting/{waiting[0]}", f"arrived/{waiting[0]}")
+        return bool(waiting)
+
+
+def _read(spark: SparkSession, source: StoredInput) -> DataFrame:
     """All rows under a path, whether its subfolders are partitions or plain folders."""
     readings = (
-        spark.read.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=nested)
+        spark.read.schema(SCHEMAS[source.name]).parquet(source.path, recursiveFileLookup=nested)
         for nested in (False, True)
     )
     return max(readings, key=file_count)
 
 
-def _lay_out(rows: DataFrame, feed: Folder, order: Sequence[str]) -> dict:
-    """Write the rows in order to a new subfolder, and say how many of its files make a batch."""
+def _lay_out(rows: DataFrame, source: StoredInput, copy: Folder) -> int | None:
+    """Write the copy. If it has all arrived at once, say how many of its files make a batch."""
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     batches = max(_LEAST_BATCHES, math.ceil(size / MAX_BATCH_BYTES))
     share = size // batches
-    files = max(1, min(cores, share // _LEAST_FILE_BYTES), math.ceil(share / _MOST_FILE_BYTES))
+    files = max(2, min(cores, share // _LEAST_FILE_BYTES), math.ceil(share / _MOST_FILE_BYTES))
+    rows, count = rows.select(*source.columns), rows.count()
+
+    if not source.order or not count:
+        rows_per_file = max(1, count // (batches * files))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{copy.path}/arrived")
+        return math.ceil(len(copy.names("arrived")) / batches)
 
-    placed = rows.selectExpr("*", f"struct({', '.join(order)}) AS _place")
-    ordered = placed.repartitionByRange(batches * files, "_place").sortWithinPartitions("_place")
-    folder = uuid.uuid4().hex
+    ranged = rows.repartitionByRange(batches * files, *source.order)
+    batch = f"lpad(spark_partition_id() div {files}, 9, '0') AS batch"
     with default_settings(rows.sparkSession, FRUGAL_SETTINGS):
-        ordered.drop("_place").write.parquet(f"{feed.path}/{folder}")
-    # The file source takes the oldest files first, and tasks finish in any order.
-    feed.date_in_name_order(folder)
-    return {"folder": folder, "batch_files": max(1, len(feed.names(folder)) // batches)}
+        ranged.selectExpr("*", batch).write.partitionBy("batch").parquet(f"{copy.path}/waiting")
+    return None
 
 
 def _fingerprint(spark: SparkSession, path: str) -> str:
