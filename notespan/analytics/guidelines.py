@@ -1,154 +1,116 @@
-"""An audit of each report's advice against the published management guidelines.
+"""An audit of each report's advice against what the network's follow-up rules prescribe.
 
-A report that states a Lung-RADS category is held to the Lung-RADS management table. A screening
-report whose category cannot be read is only marked as such. Any other report with a measured lung
-nodule is held to the Fleischner Society's 2017 recommendations for incidental nodules (MacMahon et
-al., Radiology 284:228). The audit points to reports to read; it cannot see clinical reasons for a
-deviation, such as a known cancer or years of stability.
+The audit points to reports to read. It cannot see clinical reasons for a deviation, such as a known
+cancer or the patient's wish.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notespan.analytics.cohorts import AGE_AT_EXAM, KNOWN_PACK_YEARS, with_patient
 from notespan.analytics.facts import LUNG_MENTIONS, VERSIONLESS_SEVERITY
-from notespan.analytics.outcomes import SCREENING, with_procedure
+from notespan.analytics.prescriptions import guideline_cases, with_prescription
 from notespan.columns import TEXTS
 from notespan.functions import clinical, rads
-from notespan.functions.nodules import largest
-from notespan.functions.sql import first_case, let, literal, struct
-from notespan.operators.current import Fact, current_facts
-
+from notespan.functions.next_steps import NO_STEP, SCAN, advised
+from notespan.functions.sql import array, first_case, let, literal, one_of, struct
+from notespan.operators.current import Fact
+
+# The first verdict whose condition holds is given. A null bound restricts nothing.
+_VERDICTS = {
+    "no_rule": "rule_id IS NULL",
+    "exempt": "exemption IS NOT NULL",
+    "advice_missing": f"advised_step = {NO_STEP} AND advised_step < min_step",
+    "less_than_prescribed": "advised_step < min_step",
+    "more_than_prescribed": "advised_step > max_step",
+    "interval_missing": f"advised_step = {SCAN} AND advised_days IS NULL",
+    "too_early": f"advised_step = {SCAN} AND advised_days < min_days",
+    "too_late": f"advised_step = {SCAN} AND advised_days > max_days",
+}
+_VERDICT = first_case(((test, literal(name)) for name, test in _VERDICTS.items()), "'concordant'")
+
+# The verdicts under which a patient gets less care than is prescribed.
+SHORTFALLS = ("advice_missing", "less_than_prescribed", "too_late")
+
+_IDS = ("report_sid", "patient_sid", "facility_id")
+_ADVISED = ("advised_step", "advised_days")
+
+# The highest step that either text advises, and the soonest scan.
+ADVICE = Fact(
+    "advice",
+    let(
+        "said",
+        f"transform({array(TEXTS.values())}, note -> {advised('note')})",
+        struct(advised_step="array_max(said.step)", advised_days="array_min(said.days)"),
+    ),
+)
 
-class Rule(NamedTuple):
-    """One line of a guideline: when it applies, and the step and CT interval it prescribes.
 
-    The step is ``none``, ``optional_ct``, ``ct``, ``ct_or_workup`` or ``workup``, where a work-up
-    is PET, tissue sampling or a referral. It is None where the guideline does not apply.
+def audit_followup(
+    reports: DataFrame,
+    exams: DataFrame,
+    patients: DataFrame,
+    solid_parts: DataFrame,
+    rules: DataFrame,
+) -> DataFrame:
+    """One row per current lung report: what is prescribed, what is advised, and a verdict."""
+    cases = guideline_cases(reports, exams, patients, solid_parts, ADVICE).select("*", "advice.*")
+    bounds = ("rule_id", "exemption", "min_step", "max_step", "min_days", "max_days")
+    return _judged(cases, rules).select(*_IDS, *bounds, *_ADVISED, "verdict")
+
+
+def audit_blind_spots(
+    reports: DataFrame,
+    exams: DataFrame,
+    patients: DataFrame,
+    solid_parts: DataFrame,
+    rules: DataFrame,
+) -> DataFrame:
+    """The reports that pass `audit_followup`, yet fall short once they are read more closely.
+
+    The rules see a nodule only in a sentence that has a size and a nodule term, and that names
+    neither calcium nor another organ. So they overlook one that abuts the aorta, is only partly
+    calcified or is measured in the next sentence, and also a score such as "LR 4a". Here the same
+    rules are applied to those. ``audit_verdict`` is what the audit says, ``verdict`` the shortfall.
     """
+    facts = (ADVICE, LUNG_MENTIONS, _loose_severity())
+    cases = guideline_cases(reports, exams, patients, solid_parts, *facts).select("*", "advice.*")
+    audited = _judged(cases, rules).select(*cases.columns, F.col("verdict").alias("audit_verdict"))
+
+    nodule = struct(
+        size_mm="m.size_mm",
+        texture="IF(m.texture IN ('subsolid', 'ground_glass'), m.texture, 'solid')",
+        stable="exists(mentions, same -> same.is_stable AND nvl(same.restates, same.id) = m.id)",
+    )
+    distinct = "filter(mentions, m -> m.restates IS NULL AND NOT m.is_benign)"
+    nodules = F.expr(f"transform({distinct}, m -> {nodule})")
+    reread = audited.withColumn("nodules", nodules).withColumns(
+        {"nodule_count": F.size("nodules"), "rad_class": F.expr(rads.class_of("loose_severity"))}
+    )
+    falls_short, was_flagged = (one_of(name, SHORTFALLS) for name in ("verdict", "audit_verdict"))
+    return (
+        _judged(reread, rules)
+        .where(f"{falls_short} AND NOT {was_flagged}")
+        .selectExpr(
+            *_IDS,
+            "audit_verdict",
+            "rad_class",
+            "array_max(nodules.size_mm) AS size_mm",
+            "rule_id",
+            *_ADVISED,
+            "verdict",
+        )
+    )
 
-    name: str
-    condition: str
-    step: str | None
-    months: tuple[int, ...] = ()
-
-
-_SUBSOLID = "texture IN ('subsolid', 'ground_glass')"
-
-# The first rule whose condition holds applies. Sizes are rounded to whole millimetres.
-RULES = (
-    Rule("lung_rads_0", "rad_class = '0'", "ct", (0, 3)),
-    Rule("lung_rads_1_2", "rad_class IN ('1', '2')", "ct", (12, 12)),
-    Rule("lung_rads_3", "rad_class = '3'", "ct", (6, 6)),
-    Rule("lung_rads_4a", "rad_class = '4A'", "ct_or_workup", (3, 3)),
-    Rule("lung_rads_4b_4x", "rad_class IN ('4B', '4X')", "ct_or_workup", (0, 1)),
-    Rule("lung_rads_unread", "is_screening", None),
-    Rule("fleischner_under_35", "age < 35", None),
-    Rule("fleischner_calcified", "size_mm IS NULL", "none"),
-    Rule("mass", "size_mm > 30", "workup"),
-    Rule("fleischner_subsolid_multiple", f"{_SUBSOLID} AND nodule_count > 1", "ct", (3, 6)),
-    Rule("fleischner_subsolid_small", f"{_SUBSOLID} AND size_mm < 6", "none"),
-    Rule("fleischner_ground_glass", "texture = 'ground_glass'", "ct", (6, 12)),
-    Rule(
-        "fleischner_part_solid_large",
-        "texture = 'subsolid' AND size_mm > 8",
-        "ct_or_workup",
-        (3, 6),
-    ),
-    Rule("fleischner_part_solid", "texture = 'subsolid'", "ct", (3, 6)),
-    Rule("fleischner_solid_small_high_risk", "size_mm < 6 AND high_risk", "optional_ct", (12, 12)),
-    Rule("fleischner_solid_small", "size_mm < 6", "none"),
-    Rule(
-        "fleischner_solid_large_multiple",
-        "size_mm > 8 AND nodule_count > 1",
-        "ct_or_workup",
-        (3, 6),
-    ),
-    Rule("fleischner_solid_large", "size_mm > 8", "ct_or_workup", (3, 3)),
-    Rule("fleischner_solid_multiple", "nodule_count > 1", "ct", (3, 6)),
-    Rule("fleischner_solid", "true", "ct", (6, 12)),
-)
 
-# An advised interval may miss the prescribed range by this much.
-TOLERANCE_DAYS = 31
+def _judged(cases: DataFrame, rules: DataFrame) -> DataFrame:
+    return with_prescription(cases, rules).withColumn("verdict", F.expr(_VERDICT))
 
 
-def _score() -> Fact:
+def _loose_severity() -> Fact:
     """The severity as the extraction reads it or, if that is no category, in a looser spelling."""
     texts = map(clinical.without_rads_versions, TEXTS.values())
     loosely = ", ".join(map(clinical.loosely_stated_severity, texts))
     best = f"IF({rads.is_class('strictly', rads.SCORED)}, strictly, coalesce({loosely}, strictly))"
-    return Fact("severity", let("strictly", VERSIONLESS_SEVERITY.sql, best))
-
-
-def _advice() -> Fact:
-    """The step that either text advises, and the interval of the impression or else of the body."""
-    days = ", ".join(clinical.advised_days(f"said.{note}") for note in TEXTS)
-    step = clinical.advised_step("concat(said.imp, said.rep)")
-    read = struct(step=step, days=f"coalesce({days})")
-    said = {n: clinical.advice_sentences(text, is_summary=n == "imp") for n, text in TEXTS.items()}
-    return Fact("advised", let("said", struct(**said), read))
-
-
-_VERDICT = f"""CASE
-    WHEN expected_step IS NULL THEN IF(is_screening, 'score_unread', 'not_applicable')
-    WHEN advised_step = 'none'
-        THEN IF(expected_step IN ('none', 'optional_ct'), 'concordant', 'advice_missing')
-    WHEN advised_step = 'workup'
-        THEN IF(expected_step IN ('workup', 'ct_or_workup'), 'concordant', 'more_than_prescribed')
-    WHEN expected_step = 'none' THEN 'more_than_prescribed'
-    WHEN expected_step = 'workup' THEN 'less_than_prescribed'
-    WHEN advised_days IS NULL THEN 'interval_missing'
-    WHEN advised_days < expected_min_days - {TOLERANCE_DAYS} THEN 'too_early'
-    WHEN advised_days > expected_max_days + {TOLERANCE_DAYS} THEN 'too_late'
-    ELSE 'concordant' END"""
-
-
-def audit_followup(reports: DataFrame, exams: DataFrame, patients: DataFrame) -> DataFrame:
-    """One row per current screening or lung nodule report: expected, advised, verdict.
-
-    The nodule that counts is the largest one that is not calcified. A patient is at high risk
-    unless known never to have smoked.
-    """
-    facts = current_facts(reports, _score(), LUNG_MENTIONS, _advice())
-    is_screening = F.expr(f"severity IS NOT NULL OR procedure_code <=> '{SCREENING}'")
-    facts = with_procedure(facts, exams, reports).withColumn("is_screening", is_screening)
-    scored = rads.is_class("severity", rads.SCORED)
-    relevant = "filter(mentions, m -> m.restates IS NULL AND NOT m.texture <=> 'calcified')"
-    cases = (
-        with_patient(facts.where("is_screening OR size(mentions) > 0"), patients, reports)
-        .selectExpr("*", f"{largest(relevant)} AS nodule", f"size({relevant}) AS nodule_count")
-        .selectExpr(
-            "report_sid",
-            "patient_sid",
-            "facility_id",
-            "radiologist_id",
-            "is_screening",
-            f"IF({scored}, {rads.class_of('severity')}, NULL) AS rad_class",
-            "round(nodule.size_mm) AS size_mm",
-            "nodule.texture",
-            "nodule_count",
-            f"{AGE_AT_EXAM} AS age",
-            f"coalesce({KNOWN_PACK_YEARS}, 0) > 0 OR NOT smoking_status <=> 'never' AS high_risk",
-            "advised.step AS advised_step",
-            "advised.days AS advised_days",
-        )
-    )
-    prescription = first_case((rule.condition, _prescription(rule)) for rule in RULES)
-    return cases.selectExpr("*", f"inline(array({prescription}))").withColumn(
-        "verdict", F.expr(_VERDICT)
-    )
-
-
-def _prescription(rule: Rule) -> str:
-    days = [str(round(months * 365 / 12)) for months in rule.months] or ["NULL", "NULL"]
-    return struct(
-        rule=literal(rule.name),
-        expected_step=literal(rule.step) if rule.step else "NULL",
-        expected_min_days=days[0],
-        expected_max_days=days[1],
-    )
+    return Fact("loose_severity", let("strictly", VERSIONLESS_SEVERITY.sql, best))

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 from notespan.analytics.facts import VERSIONLESS_SEVERITY, measured_nodules
 from notespan.analytics.outcomes import with_procedure
 from notespan.columns import NOTE_TYPES
-from notespan.functions import nodules, rads
+from notespan.functions import clinical, nodules, rads
 from notespan.functions.sql import all_of
 from notespan.operators.current import Fact, current_facts
 from notespan.operators.joins import lookup
@@ -24,11 +24,7 @@ _EXCLUDED = Category(
 )
 _SUBSOLID = Category("subsolid", r"(sub|part(ly)?|semi)\W*solid")
 _GROUND_GLASS = Category("ground_glass", r"ground\W*glass|non\W*solid|\bggo\b")
-_STABLE = Category(
-    "stable",
-    r"\b(stable|unchanged|similar|as\s+before"
-    r"|(not?|without)\s+(interval\s+)?(enlarg|increas|bigger|progress|evolution))",
-)
+_STABLE = Category("stable", clinical.STABLE)
 
 # A rule's conditions; one that is null always holds.
 _ON_REPORT = {
@@ -40,6 +36,7 @@ _ON_REPORT = {
 }
 _ON_NODULE = {"texture": "= n.texture", "stable": "= n.stable", "least_size_mm": "<= n.size_mm"}
 
+_DESCRIBED = ("procedure_code", "rad_class", "risk", "nodule_count", "solid_mm")
 _PRESCRIBED = ("rule_id", "guideline", "exemption", "min_step", "max_step", "min_days", "max_days")
 
 
@@ -50,16 +47,25 @@ def prescriptions(
     solid_parts: DataFrame,
     rules: DataFrame,
 ) -> DataFrame:
-    """Each current lung report that a rule fits, with what the lowest such rule prescribes.
+    """Each current lung report that a rule fits, with what the lowest such rule prescribes."""
+    decided = with_prescription(guideline_cases(reports, exams, patients, solid_parts), rules)
+    ids = ("report_sid", "patient_sid", "facility_id")
+    return decided.where("rule_id IS NOT NULL").select(*ids, *_DESCRIBED, *_PRESCRIBED)
+
+
+def guideline_cases(
+    reports: DataFrame, exams: DataFrame, patients: DataFrame, solid_parts: DataFrame, *more: Fact
+) -> DataFrame:
+    """Each current lung report with all that a rule can ask about it, and any ``more`` facts.
 
-    A rule fits if its conditions hold for the report and for one of its uncalcified lung nodules. A
-    patient is at high risk unless known never to have smoked.
+    Its ``nodules`` are the uncalcified ones of the lungs. A patient is at high risk unless known
+    never to have smoked.
     """
-    facts = current_facts(reports, VERSIONLESS_SEVERITY, *map(_lung_nodules, NOTE_TYPES))
+    facts = current_facts(reports, VERSIONLESS_SEVERITY, *map(_lung_nodules, NOTE_TYPES), *more)
     solid = solid_parts.where("solid_mm > 0").groupBy("report_sid")
     measured = facts.join(solid.agg(F.max("solid_mm").alias("solid_mm")), "report_sid", "left")
     smoking = patients.select("patient_sid", "smoking_status")
-    described = lookup(
+    return lookup(
         with_procedure(measured, exams, reports),
         smoking,
         "patient_sid",
@@ -74,12 +80,20 @@ def prescriptions(
         "IF(smoking_status <=> 'never', 'low', 'high') AS risk",
         "greatest(size(imp_nodules), size(rep_nodules)) AS nodule_count",
         "solid_mm",
-        "concat(imp_nodules, rep_nodules, array(NULL)) AS nodules",
+        "concat(imp_nodules, rep_nodules) AS nodules",
+        *(fact.name for fact in more),
     )
-    fits = f"{_hold(_ON_REPORT)} AND exists(nodules, n -> {_hold(_ON_NODULE)})"
-    lowest = f"explode(slice(filter(rules, r -> {fits}), 1, 1)) AS rule"
-    decided = described.withColumn("rules", _as_constant(rules)).selectExpr("*", lowest)
-    return decided.select(*described.columns[:-1], *(f"rule.{name}" for name in _PRESCRIBED))
+
+
+def with_prescription(cases: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add what the lowest rule that fits prescribes, or nulls if none does.
+
+    A rule fits if its conditions hold for the case and for one of its nodules.
+    """
+    fits = f"{_hold(_ON_REPORT)} AND exists(concat(nodules, array(NULL)), n -> {_hold(_ON_NODULE)})"
+    lowest = f"explode_outer(slice(filter(rules, r -> {fits}), 1, 1)) AS rule"
+    decided = cases.withColumn("rules", _as_constant(rules)).selectExpr("*", lowest)
+    return decided.select(*cases.columns, *(f"rule.{name}" for name in _PRESCRIBED))
 
 
 def _lung_nodules(note: str) -> Fact:

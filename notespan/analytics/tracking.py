@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notespan.analytics.facts import LARGEST_SIZE, LUNG_MENTIONS
-from notespan.functions.matching import sightings, stitch, track
+from notespan.functions import succession
+from notespan.functions.matching import least_change, sightings
 from notespan.operators.current import current_facts
 from notespan.operators.graphs import follow_links
 from notespan.operators.joins import lookup
+from notespan.operators.ranking import top_per_group
 from notespan.operators.sequences import with_position
 from notespan.sources.scratch import materialize
 
 
-def nodule_identities(reports: DataFrame, exams: DataFrame, stretch: int = 64) -> DataFrame:
+def nodule_identities(reports: DataFrame, exams: DataFrame, stretch: int = 256) -> DataFrame:
     """Give every measurement of a lung nodule the id of the physical nodule it describes.
 
     Within a report, a summary restates the most similar nodule of the body. A report's nodules are
-    then matched one to one, closest first, with the last sighting of every nodule that the patient
-    is known to have, unless they are called new or have changed too much. ``nodule_id`` is the id
-    of the nodule's first mention, so it lasts as further reports arrive. ``link`` says how each
-    got it: ``first``, ``same_report`` or ``earlier_report``.
+    then matched one to one with those that the patient is known to have, however long they went
+    unmentioned, unless they are called new or have changed too much. ``nodule_id`` is the id of the
+    nodule's first mention, so it lasts as further reports arrive. ``link`` says how each got it:
+    ``first``, ``same_report`` or ``earlier_report``.
 
-    A history of more than ``stretch`` reports is tracked in stretches by separate tasks. These are
-    stitched together, ``stretch`` at a time and level by level, so a nodule is recognized however
-    long it went unmentioned.
+    A history is cut into stretches of ``stretch`` reports, which separate tasks match. That only
+    divides the work: the result is the same for any length; see `notespan.functions.succession`.
 
     The exam registry supplies the patient and time where a report lacks them. A report that has
     neither there is not linked to others.
@@ -67,32 +66,101 @@ def nodule_identities(reports: DataFrame, exams: DataFrame, stretch: int = 64) -
 
 
 def _links_to_earlier_reports(described: DataFrame, stretch: int) -> DataFrame:
+    """Every sighting and its parent.
+
+    A draft links each sighting to the latest nodule that it may be. That is wrong where a nodule
+    returns beside a similar one. So the links are made again, and now a sighting accepts no nodule
+    that is less like it than one which the draft left out. Nodules of unknown lobe are tried last.
+    """
     order = ["exam_at", "report_sid"]
     visits = described.selectExpr("patient_sid", *order, f"{sightings('mentions')} AS seen")
     numbered = with_position(visits, "patient_sid", order)
-    return _links_by_stretch(numbered.select("patient_sid", "position", "seen"), stretch, track)
+    tolerance = f"{succession.MAX_CHANGE}D AS tolerance"
+    seen = materialize(numbered.selectExpr("patient_sid", "position", "inline(seen)", tolerance))
 
+    def linked(rows: DataFrame, offers: str) -> DataFrame:
+        flagged = rows.selectExpr("*", "NOT is_new AS seeks", f"{offers} AS offers")
+        return _links_by_stretch(flagged, flagged, stretch)
 
-def _links_by_stretch(visits: DataFrame, stretch: int, follow: Callable[[str], str]) -> DataFrame:
-    """Link sightings within each stretch of visits, then treat the stretches as visits."""
-    visit = F.struct(*visits.drop("patient_sid").columns)
-    tracked = materialize(
-        visits.groupBy("patient_sid", F.expr(f"position div {stretch} AS stretch"))
-        .agg(F.sort_array(F.collect_list(visit)).alias("visits"))
-        .selectExpr(
-            "patient_sid",
-            "stretch AS position",
-            f"stretch = 0 AND size(visits) < {stretch} AS is_whole",
-            f"inline(array({follow('visits')}))",
-        )
+    draft = linked(seen, "lobe IS NOT NULL")
+    placed = linked(materialize(_made_choosy(seen, draft, stretch)), "lobe IS NOT NULL")
+    unplaced = linked(materialize(seen.join(placed, F.expr("id = node"), "anti")), "lobe IS NULL")
+    links = seen.join(placed.union(unplaced), F.expr("id = node"), "left")
+    return links.selectExpr("id AS node", "parent")
+
+
+def _made_choosy(seen: DataFrame, draft: DataFrame, stretch: int) -> DataFrame:
+    """Lower each sighting's tolerance to its difference from the nodules that its report left out.
+
+    Of those from earlier stretches, a stretch is told only the kinds, and ``until`` when some
+    nodule of each kind stays unclaimed.
+    """
+    claims = draft.where("claims").join(seen, F.expr("node = id"))
+    dated = seen.join(claims.selectExpr("parent AS id", "position AS until"), "id", "left")
+    part = F.expr(f"position div {stretch}")
+    dated = materialize(dated.fillna({"until": 1 << 62}).withColumn("part", part))
+
+    kind = ["patient_sid", *succession.KIND]
+    skipped = "lobe IS NOT NULL AND until > position + 1"
+    in_order = Window.partitionBy(*kind).orderBy("part")
+    kinds = dated.where(skipped).groupBy(*kind, "part").agg(F.max("until").alias("until"))
+    kinds = kinds.withColumns(
+        {"until": F.max("until").over(in_order), "next_part": F.lead("part").over(in_order)}
+    )
+    ends = dated.where("part > 0").groupBy("patient_sid").agg(F.max("part").alias("last_part"))
+    carried = (
+        lookup(kinds, ends, "patient_sid", "inner", spread_by="part")
+        .withColumn("reach", F.expr(f"least(next_part, last_part, until div {stretch})"))
+        .where("reach > part")
+        .selectExpr(*kind, "until", "-1L AS position", "explode(sequence(part + 1, reach)) AS part")
+    )
+
+    rival = F.when(F.expr(skipped), F.struct("position", "until", *succession.KIND))
+    own = F.when(F.col("id").isNotNull(), F.struct(*seen.columns))
+    parts = dated.unionByName(carried, allowMissingColumns=True).groupBy("patient_sid", "part")
+    gathered = parts.agg(F.collect_list(rival).alias("rivals"), F.collect_list(own).alias("own"))
+    closest = least_change("filter(rivals, r -> r.position < m.position AND r.until > m.position)")
+    lowered = f"struct(m, least(m.tolerance, {closest} + 1e-9) AS lowered)"
+    rows = gathered.selectExpr(f"inline(transform(own, m -> {lowered}))").select("m.*", "lowered")
+    return rows.drop("tolerance").withColumnRenamed("lowered", "tolerance")
+
+
+def _links_by_stretch(ends: DataFrame, needed: DataFrame, stretch: int) -> DataFrame:
+    """Link the ``needed`` ones of the loose ``ends`` within stretches, then within twice as long.
+
+    Where two stretches meet, the later one's seekers are few. Of the earlier one's offers that are
+    of one kind they take the latest first, so no more of each kind are needed than there are
+    seekers. The others are kept for later levels, but a task never has to hold them.
+    """
+    stretches = needed.groupBy("patient_sid", F.expr(f"position div {stretch}"))
+    sighting = F.struct("id", "position", *succession.KIND, "tolerance", "seeks", "offers")
+    gathered = stretches.agg(
+        F.collect_list(sighting).alias("seen"), F.expr("any(seeks) AND any(offers) AS may_link")
     )
-    settled = "(is_whole OR s.parent IS NOT NULL OR s.is_new IS TRUE)"
-    links = tracked.selectExpr(f"inline(filter(linked, s -> {settled}))")
-    links = links.selectExpr("id AS node", "parent")
-    parts = tracked.where("NOT is_whole").selectExpr(
-        "patient_sid", "position", f"filter(linked, s -> NOT {settled}) AS seen", "known"
+    found = F.inline(succession.links(F.col("seen")))
+    links = materialize(gathered.where("may_link").select(found))
+
+    may_look_back = f"seeks AND position >= {stretch}"
+    unfinished = ends.where(may_look_back).select("patient_sid")
+    if unfinished.isEmpty():
+        return links
+    ends = materialize(
+        lookup(ends, unfinished.distinct(), "patient_sid", "inner", spread_by="id")
+        .join(links.selectExpr("node AS id", "true AS found"), "id", "left")
+        .join(links.where("claims").selectExpr("parent AS id", "claims"), "id", "left")
+        .withColumn("seeks", F.expr("seeks AND found IS NULL"))
+        .withColumn("offers", F.expr("offers AND claims IS NULL"))
+        .where("seeks OR offers")
+        .drop("found", "claims")
     )
-    return links if parts.isEmpty() else links.union(_links_by_stretch(parts, stretch, stitch))
+    paired = ends.withColumn("pair", F.expr(f"position div {2 * stretch}"))
+    is_later = f"position div {stretch} % 2 = 1"
+    seekers = paired.where(f"seeks AND {is_later}").withColumn("offers", F.lit(False))
+    offers = paired.where(f"offers AND NOT {is_later}").withColumn("seeks", F.lit(False))
+    most = seekers.groupBy("patient_sid", "pair").count().agg(F.max("count")).first()[0] or 0
+    kind = ["patient_sid", "pair", *succession.KIND]
+    latest = top_per_group(offers, kind, [F.desc("position"), "id"], most, "_rank").drop("_rank")
+    return links.union(_links_by_stretch(ends, seekers.union(latest), 2 * stretch))
 
 
 def growth_since_baseline(exams: DataFrame, reports: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
-"""A closer reading of nodules, scores and advice than the extraction's.
+"""A closer reading of nodules and scores than the extraction's.
 
-The extraction's patterns are narrow on purpose: they know neither ``RUL`` nor ``3 mo``, and take an
-adrenal nodule like any other. Tracking a nodule and judging advice need those distinctions.
+The extraction's patterns are narrow on purpose: they know neither ``RUL`` nor ``LR 4a``, and take
+an adrenal nodule like any other. Tracking a nodule and judging advice need those distinctions.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from notespan.functions.rads import RADS_CLASSES
 from notespan.functions.regex import all_matches, first_match, holds, regex, whole_words
 from notespan.functions.sql import array, first_case, let, literal, struct
 from notespan.functions.text import phrases
-from notespan.vocabulary import NUMBER_WORDS, Category
+from notespan.vocabulary import Category
 
 _NUMBER, _UNIT = r"[0-9]{1,3}(\.[0-9]{1,2})?", r"([mc]m|(milli|centi)met(er|re)s?)"
 _LENGTH = rf"({_NUMBER}\s?{_UNIT}?\s?(x|×|by|to|-)\s?){{0,2}}{_NUMBER}[-\s]{{0,2}}{_UNIT}"
@@ -49,10 +49,30 @@ _TEXTURES = {
     "calcified": "calcified",
 }
 
+_ANY_LOBE = "|".join(_LOBES.values())
+
 # Wording about another organ, or that says there is no such nodule.
-_NO_LUNG_NODULE = (
-    r"renal|kidney|hepat|liver|sple[en]|thyroid|pancrea|breast|osseous|brain|node\b|aort|stone|"
-    + whole_words(r"no\s+([0-9.]+\s*[mc]m\s+)?((lung|pulmonary)\s+)?(nodule|lesion|mass)")
+_ORGAN = r"renal|kidney|hepat|liver|sple[en]|thyroid|pancrea|breast|osseous|brain|node\b|aort|stone"
+_QUALIFIER = r"([0-9.]+\s*[mc]m|new|other|suspicious|discrete|solid|enlarging|or|lung|pulmonary)"
+_NO_SUCH = whole_words(rf"no\s+({_QUALIFIER}\s+){{0,5}}(nodule|lesion|mass)e?s?")
+_NO_LUNG_NODULE = f"{_ORGAN}|{_NO_SUCH}"
+
+# An organ that a nodule only lies next to.
+_NEIGHBOUR = (
+    r"((abut|contact|invad|encas|touch)\w*|(adjacent|next|close)\s+to|near|along|behind|against)"
+    rf"\s+(\w+\s+){{0,3}}({_ORGAN})"
+)
+
+# What a measurement may be of.
+_SUBJECT = rf"{_NO_SUCH}|({_ORGAN})\w*+(\s+({_TERM}))?|{_TERM}"
+
+# Calcium is reassuring only if it fills a smooth nodule.
+_WORRYING = r"(part(ial)?ly|eccentric(ally)?|focally)\W*calcified|(?<!no[nt]\W)(?<!non)spicul"
+
+# Wording that calls a nodule stable.
+STABLE = (
+    r"\b(stable|unchanged|similar|as\s+before"
+    r"|(not?|without)\s+(interval\s+)?(enlarg|increas|bigger|progress|evolution))"
 )
 _CALLED_NEW = r"new\b(?<!\wnew)(?<!\bno\snew)|not\s+(present|seen)\s+(before|previously)"
 _CALLED_OTHER = whole_words(r"second(?!\s+reading)", "third", "another", "additional", "separate")
@@ -62,8 +82,8 @@ _FORMERLY = "(previously|from|was)"
 _EARLIER_STUDY = r"(outside|prior|previous|earlier|old)\s+(images|films|stud(y|ies)|scans?|ct)"
 _SHOWED = rf"{_EARLIER_STUDY}\s+(\w+\s+){{0,2}}show"
 
-# How far from a measurement its description may lie.
-_CLAUSE_CHARACTERS = 120
+# A description ends with its sentence or, in a dictation without full stops, at the next heading.
+_EDGE = r"\.\s|(?:lungs|airways|pleura|mediastinum|heart|abdomen|bones|elsewhere|impression):"
 
 # Of the words between two measurements in a sentence, those that belong to the first.
 _FIRST_CLAUSE = r"(?s)^(.*(\sand\s|;)|.*,|(?=.*(measur\w+|\s(of|is|at|spans)|:)\s*$)|.*)"
@@ -74,7 +94,10 @@ def mentions(text: str, located: str, note: str) -> str:
 
     The fields are ``id``, ``note_type``, ``phrase_no``, ``end_pos``, ``lobe``, ``texture``,
     ``size_mm``, a hash of the ``wording``, and the flags ``is_new``, ``is_other`` ("a second"),
-    ``in_summary`` and ``in_addendum``.
+    ``is_stable``, ``is_benign`` (calcified throughout), ``in_summary`` and ``in_addendum``.
+
+    A clause of any length is read whole. If it names several lobes or things that can be measured,
+    the nearest to the measurement counts.
 
     Args:
         located: The result of locating `CLINICAL_CATEGORIES` in the text.
@@ -90,20 +113,29 @@ def mentions(text: str, located: str, note: str) -> str:
         phrase_no="m.phrase_no",
         end_pos="m.end_pos",
         lobe="lobe",
-        texture=_first_named(_TEXTURES, "clause"),
+        texture="texture",
         size_mm=_largest_mm("m.match_text"),
         wording="xxhash64(trim(substring_index(clause, ':', -1)), lobe)",
         is_new=holds("clause", _CALLED_NEW),
         is_other=holds("clause", _CALLED_OTHER),
+        is_stable=holds("clause", f"(?=[sunwa]){STABLE}"),
+        is_benign=f"texture <=> 'calcified' AND NOT {holds('clause', _WORRYING)}",
         in_summary="true" if note == "imp" else f"coalesce({heading} != 'a', false)",
         in_addendum=f"{heading} <=> 'a'",
     )
-    of_lung = f"""NOT {holds("clause", _SHOWED)} AND (lobe IS NOT NULL
-        OR {holds("clause", _TERM)} AND NOT {holds("clause", _NO_LUNG_NODULE)})"""
-    read = let("lobe", _first_named(_LOBES, "clause"), f"IF({of_lung}, {mention}, NULL)")
+    of_another = holds(_deleted("clause", _NEIGHBOUR), _NO_LUNG_NODULE)
+    is_nodule = holds(_nearest(_SUBJECT, ignoring=_NEIGHBOUR), f"^({_TERM})")
+    denied = holds("words.lead", rf"\bno\s+({_QUALIFIER}\s+){{0,5}}\z")
+    of_lung = f"""NOT {holds("clause", _SHOWED)} AND IF({of_another},
+        lobe IS NOT NULL AND {is_nodule} AND NOT {denied},
+        lobe IS NOT NULL OR {holds("clause", _TERM)})"""
+    textured = let("texture", _first_named(_TEXTURES, "clause"), mention)
+    lobe = let("named", _nearest(_ANY_LOBE), _first_named(_LOBES, "named"))
+    read = let("lobe", lobe, f"IF({of_lung}, {textured}, NULL)")
+    read = let("clause", "concat(words.lead, m.match_text, words.tail)", read)
     near_term = f"""arrays_overlap(
         {located}.{_NODULE_TERM.name}.phrase_no, array(m.phrase_no - 1, m.phrase_no))"""
-    described = let("clause", _clause(text), read)
+    described = let("words", _clause(text), read)
     each = f"transform(sizes, (m, i) -> IF({near_term}, {described}, NULL))"
     return let("sizes", current, f"filter({each}, found -> found IS NOT NULL)")
 
@@ -111,10 +143,11 @@ def mentions(text: str, located: str, note: str) -> str:
 def unclear_lobes(text: str) -> str:
     """The lobes in which the text has a nodule that `mentions` cannot be sure of.
 
-    That is one without a measurement, or one in a sentence too long to be divided into clauses.
+    Those are the lobes of a sentence that measures nothing, or fewer nodules than it names lobes.
     """
-    unclear = f"""{holds("sentence", _TERM)} AND (length(sentence) > {2 * _CLAUSE_CHARACTERS}
-        OR NOT {holds("sentence", f"{_LENGTH}|{_NO_LUNG_NODULE}")})"""
+    sizes, lobes = (f"regexp_count(sentence, {regex(cue)})" for cue in (_LENGTH, _ANY_LOBE))
+    asserted = holds(_deleted("sentence", rf"{_NO_SUCH}|({_ORGAN})\w*+\s+({_TERM})"), _TERM)
+    unclear = f"{holds('sentence', _TERM)} AND {asserted} AND {sizes} < {lobes}"
     named = (f"IF({holds('vague', cue)}, {literal(lobe)}, NULL)" for lobe, cue in _LOBES.items())
     sentences = f"array_join(filter({phrases(text)}, sentence -> {unclear}), '. ')"
     return let("vague", rf"replace({sentences}, r'\r\n', ' ')", array(named))
@@ -139,82 +172,41 @@ def loosely_stated_severity(text: str) -> str:
     return f"array_max(transform({scores}, score -> map({severities})[upper(score)]))"
 
 
-_WORKUP = whole_words("pet", r"biops\w+", "bronchoscopy", "sampling", r"consult\w*", "referral")
-_WORKUP += r"|(tumou?r|nodule)\s++board|case\s++conference|direct\s++visuali"
-_FOLLOWUP = whole_words(r"follow[-\s]*+up", "f[-/]?u", "repeat")
-_SCAN = f"{_FOLLOWUP}|{whole_words('(ld)?cts?', 'mri?', 'imaging', 'examination', 'screening')}"
-_ADVISES = rf"recommend|advis|please|should|consider|continue|(plan|timing):|{_FOLLOWUP}"
-
-_AMOUNTS = {"a": 1, "an": 1} | {word: number for number, word in enumerate(NUMBER_WORDS, 1)}
-_PERIOD = rf"\b([0-9]{{1,3}}|{'|'.join(_AMOUNTS)})[-\s]*+(w(?:ee)?k|mo(?:nth)?|y(?:ea)?r)s?\b"
-
-# Wording that names a step or a period without advising it: refusals, history and headings.
-_WORDS, _STEP = r"(?:[\w/-]++\s++)", rf"({_WORKUP}|{_SCAN})([/\s]ct)?"
-_NOT_ADVICE = "|".join(
-    [
-        rf"(?<![\w/-]){_WORDS}{{1,4}}not\s++((recommend|advis|need|requir|indicat)ed|necessary)",
-        rf"\b(no|not|without)\s++{_WORDS}{{0,3}}{_STEP}",
-        rf"\b(prior|previous|recent|outside|earlier|last|on)\s++{_WORDS}{{0,2}}{_STEP}",
-        r"biopsy[-\s]proven|lung\W?rads\W++recommendation",
-        rf"\b(stable|unchanged)\s++(for|over)\s++{_PERIOD}|{_PERIOD}[-\s]++(ago|earlier|old)",
-    ]
-)
-_HEADER = r"(exam|history|indication|comparison|technique):"
-
-
-def advice_sentences(text: str, *, is_summary: bool) -> str:
-    """The sentences that give advice, cleared of the steps and periods that they do not advise.
-
-    In a summary, a bare "PET/CT" or "CT in 1 yr" is advice too, unless it comes with a size.
-    """
-    candidate = holds("sentence", _ADVISES)
-    if is_summary:
-        timed_scan = f"{holds('sentence', _SCAN)} AND {holds('sentence', f'{_PERIOD}|annual')}"
-        bare = f"({holds('sentence', _WORKUP)} OR {timed_scan})"
-        candidate = f"({candidate} OR {bare} AND NOT {holds('sentence', _LENGTH)})"
-    sentences = phrases(rf"replace(coalesce({text}, ''), r'\r\n', ' ')")
-    chosen = f"filter({sentences}, sentence -> {candidate} AND NOT {holds('sentence', _HEADER)})"
-    return f"transform({chosen}, sentence -> {_deleted('sentence', _NOT_ADVICE)})"
-
-
-def advised_step(sentences: str) -> str:
-    """``workup`` for PET, tissue or a referral, else ``ct`` for a scan or period, else ``none``."""
-    step = _first_named({"workup": _WORKUP, "ct": f"{_SCAN}|{_PERIOD}"}, "advice")
-    return let("advice", f"array_join({sentences}, '. ')", f"coalesce({step}, 'none')")
-
-
-def advised_days(sentences: str) -> str:
-    """The shortest period that the sentences name, a range counting with its upper end."""
-    yearly = regex(r"annual|yearly|months?\s++to\s++a\s++year")
-    advice = f"lower(regexp_replace(array_join({sentences}, '. '), {yearly}, ' 1 year '))"
-    spelled = ", ".join(f"'{word}', {number}" for word, number in _AMOUNTS.items())
-    days = f"""zip_with({all_matches("advice", _PERIOD, 1)}, {all_matches("advice", _PERIOD, 2)},
-        (amount, unit) -> coalesce(map({spelled})[amount], try_cast(amount AS int))
-            * map('w', 7, 'm', 30, 'y', 365)[left(unit, 1)])"""
-    return let("advice", advice, f"array_min({days})")
-
-
 def _clause(text: str) -> str:
-    """Within `mentions`, the words that describe measurement ``m``, which is ``sizes[i]``."""
+    """Within `mentions`, the ``lead`` and ``tail`` of measurement ``m``, which is ``sizes[i]``."""
 
     def between(begin: str, end: str) -> str:
         return rf"replace(substring({text}, {begin} + 1, {end} - {begin}), r'\r\n', ' ')"
 
-    reach = _CLAUSE_CHARACTERS
-    earliest = f"greatest(get(sizes, i - 1).end_pos, m.begin_pos - {reach}, 0)"
-    before = between(earliest, "m.begin_pos")
-    after = between("m.end_pos", f"least(get(sizes, i + 1).begin_pos, m.end_pos + {reach})")
-    shares = "get(sizes, i {}).phrase_no <=> m.phrase_no".format
-    lead = f"""regexp_replace({before},
-        IF({shares("- 1")}, {regex(_FIRST_CLAUSE)}, {regex(r"(?s)^.*\.\s")}), '')"""
-    tail = f"""IF({shares("+ 1")},
-        {first_match(after, _FIRST_CLAUSE)}, {_deleted(after, r"(?s)\.(\s.*)?$")})"""
+    before = between("coalesce(get(sizes, i - 1).end_pos, 0)", "m.begin_pos")
+    after = between("m.end_pos", f"coalesce(get(sizes, i + 1).begin_pos, length({text}))")
+    own_start, own_end = "element_at(earlier, -1)", "later[0]"
+    lead = f"IF(i > 0 AND size(earlier) = 1, {_deleted(own_start, _FIRST_CLAUSE)}, {own_start})"
+    tail = f"""IF(i + 1 < size(sizes) AND size(later) = 1,
+        {first_match(own_end, _FIRST_CLAUSE)}, {_deleted(own_end, r"\.\z")})"""
     # "It measures 5 mm" is described by the sentence before it.
-    refers_back = f"""NOT {shares("- 1")} AND NOT {holds("own", _TERM)}
-        AND {holds("own", r"^\s*+(it\s|[0-9])")}"""
-    antecedent = _deleted(before, r"(?s)^.*\.\s(?=.*\.\s)")
-    whole = f"IF({refers_back}, concat({antecedent}, own), own)"
-    return let("own", f"concat({lead}, m.match_text, {tail})", whole)
+    own = "concat(own.lead, m.match_text, own.tail)"
+    refers_back = f"""size(earlier) > 1 AND {holds(own, r"^\s*+(it\s|[0-9])")}
+        AND NOT {holds(own, _TERM)}"""
+    full_lead = f"IF({refers_back}, concat_ws('. ', slice(earlier, -2, 2)), own.lead)"
+    words = let("own", struct(lead=lead, tail=tail), struct(lead=full_lead, tail="own.tail"))
+    words = let("later", f"split({after}, {regex(_EDGE)}, 2)", words)
+    return let("earlier", f"split({before}, {regex(_EDGE)})", words)
+
+
+def _nearest(pattern: str, ignoring: str | None = None) -> str:
+    """Within `mentions`, the match in the clause that lies nearest to the measurement, if any."""
+    lead, tail = (
+        _deleted(side, ignoring) if ignoring else side for side in ("words.lead", "words.tail")
+    )
+    found = struct(
+        before=f"try_element_at({all_matches(lead, pattern)}, -1)",
+        after=f"regexp_substr({tail}, {regex(pattern)})",
+    )
+    distance = f"length(element_at(split({lead}, {regex(pattern)}), -1))"
+    is_before = f"""found.after IS NULL
+        OR found.before IS NOT NULL AND {distance} < regexp_instr({tail}, {regex(pattern)})"""
+    return let("found", found, f"IF({is_before}, found.before, found.after)")
 
 
 def _largest_mm(length: str) -> str:

@@ -1,4 +1,4 @@
-"""Deciding which nodule mentions describe the same nodule, within a report and over time.
+"""Deciding which nodule mentions describe the same nodule within a report.
 
 A *mention* is a struct as `notespan.functions.clinical.mentions` makes it. A *sighting* is a
 mention that restates no other, reduced to what tells nodules apart. All of this works inside a row.
@@ -6,27 +6,14 @@ mention that restates no other, reduced to what tells nodules apart. All of this
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from notespan.functions.sql import let, struct
+from notespan.functions.succession import NO_LOBE, OTHER_PLACE, OTHER_TEXTURE, PADDING_MM
 
-# Two mentions differ by the log ratio of their sizes, padded because small nodules are measured
-# less exactly, plus penalties if their textures conflict or one does not name its lobe.
-_PADDING_MM = 2
-_OTHER_TEXTURE = 0.6
-_NO_LOBE = 0.5
-
-# Nodules that grow side by side keep their order of size, so a change of place costs a little.
-_OTHER_PLACE = 0.1
-
-# The most that one nodule may differ from itself within a report, and from one report to another.
+# The most that one nodule may differ from itself within a report.
 _MAX_RESTATED = 0.25
-_MAX_CHANGE = 0.8
-
-_SIGHTINGS = """array<struct<id: string, lobe: string, texture: string, size_mm: double,
-    is_new: boolean, place: int, parent: string>>"""
 
-_UNSEEN = "filter(state.known, old -> array_contains(today.parent, old.id) IS NOT TRUE)"
+_DIFFERENCE = f"""abs(ln((m.size_mm + {PADDING_MM}) / (other.size_mm + {PADDING_MM})))
+    + IF(m.texture != other.texture, {OTHER_TEXTURE}, 0)"""
 
 
 def with_restatements(mentions: str) -> str:
@@ -37,100 +24,31 @@ def with_restatements(mentions: str) -> str:
     Otherwise ``restates`` is null and the mention is a nodule of its own.
     """
     elsewhere = "(other.note_type, other.in_summary) != (m.note_type, m.in_summary)"
-    sums_up = f"m.in_summary AND {elsewhere} AND {_difference('m', 'other')} <= {_MAX_RESTATED}"
+    sums_up = f"m.in_summary AND {elsewhere} AND {_DIFFERENCE} <= {_MAX_RESTATED}"
     bare = "m.lobe IS NULL AND m.texture IS NULL AND NOT m.is_other AND other.size_mm = m.size_mm"
     repeats = f"other.phrase_no != m.phrase_no AND (other.wording = m.wording OR {bare})"
     earlier = f"""filter(slice(mentions, 1, i),
         other -> (other.lobe != m.lobe) IS NOT TRUE AND ({sums_up} OR {repeats}))"""
-
-    def unlikeness(a: str, b: str) -> str:
-        return f"""{_difference(a, b)} + IF({b}.lobe IS NULL, {_NO_LOBE}, 0)
-            + IF({a}.is_other != {b}.is_other, {_OTHER_PLACE}, 0)"""
-
+    unlikeness = f"""{_DIFFERENCE} + IF(other.lobe IS NULL, {NO_LOBE}, 0)
+        + IF(m.is_other != other.is_other, {OTHER_PLACE}, 0)"""
+    closest = f"array_min(transform({earlier}, other -> {struct(by=unlikeness, id='other.id')}))"
     resolved = f"""struct(m.id, m.note_type, m.phrase_no, m.end_pos, m.lobe, m.texture, m.size_mm,
-        m.is_new, m.in_summary, m.in_addendum,
-        {_closest("m", earlier, unlikeness)}.other.id AS restates)"""
+        m.is_new, m.is_stable, m.is_benign, m.in_summary, m.in_addendum,
+        {closest}.id AS restates)"""
     return let("mentions", mentions, f"transform(mentions, (m, i) -> {resolved})")
 
 
+def least_change(others: str) -> str:
+    """How much sighting ``m`` differs from the closest of some earlier ones; null if from none."""
+    change = f"""{_DIFFERENCE} + IF(m.lobe = other.lobe, 0, {NO_LOBE})
+        + IF(m.place = other.place, 0, {OTHER_PLACE})"""
+    return f"array_min(transform({others}, other -> IF(m.lobe != other.lobe, NULL, {change})))"
+
+
 def sightings(mentions: str) -> str:
     """A report's distinct nodules, each with its ``place`` by size among those like it."""
     larger = """filter(nodules, other ->
         other.size_mm > m.size_mm AND other.lobe <=> m.lobe AND other.texture <=> m.texture)"""
-    placed = f"struct(m.id, m.lobe, m.texture, m.size_mm, m.is_new, size({larger}), NULL)"
-    listed = f"CAST(transform(nodules, m -> {placed}) AS {_SIGHTINGS})"
-    return let("nodules", f"filter({mentions}, m -> m.restates IS NULL)", listed)
-
-
-def track(visits: str) -> str:
-    """Go through reports, matching the sightings ``seen`` in each with all nodules known by then.
-
-    Returns a struct of ``linked``, all sightings with their ``parent``, and ``known``, the last
-    sighting of every nodule.
-    """
-    return _in_turn(visits, f"concat({_UNSEEN}, today)")
-
-
-def stitch(stretches: str) -> str:
-    """Like `track`, for consecutive stretches of a history that were tracked separately.
-
-    Each has ``seen``, the first sighting of its nodules, and ``known``, the last. Of nodules that a
-    whole stretch leaves out and that nothing tells apart, one stands for all from then on. So
-    ``known`` grows with the kinds of nodule, not with the length of the history.
-    """
-    return _in_turn(stretches, f"concat({_one_of_each_kind(_UNSEEN)}, visit.known)")
-
-
-def pair_off(seen: str, known: str) -> str:
-    """Match sightings one to one with known nodules, the closest pairs first.
-
-    A matched sighting gets the other's id as ``parent``, and its lobe and texture if it names none.
-    There is no match for a nodule that is called new or differs too much from all that are left.
-    """
-
-    def possible(sighting: str, free: str = "true") -> str:
-        near = f"""filter({known}, other -> NOT {sighting}.is_new
-            AND (other.lobe != {sighting}.lobe) IS NOT TRUE
-            AND {_change(sighting, "other")} <= {_MAX_CHANGE} AND {free})"""
-        return _closest(sighting, near, _change)
-
-    turn = struct(difference=f"{possible('m')}.difference", s="m")
-    match = possible("turn.s", "array_contains(done.parent, other.id) IS NOT TRUE")
-    matched = """array(struct(turn.s.id, coalesce(turn.s.lobe, was.lobe),
-        coalesce(turn.s.texture, was.texture),
-        turn.s.size_mm, turn.s.is_new, turn.s.place, was.id))"""
-    return f"""aggregate(
-        sort_array(transform({seen}, m -> {turn})),
-        CAST(array() AS {_SIGHTINGS}),
-        (done, turn) -> concat(done, CAST({let("was", f"{match}.other", matched)} AS {_SIGHTINGS})))
-        """
-
-
-def _in_turn(visits: str, known: str) -> str:
-    """Pair off each ``visit`` as ``today``. The expression ``known`` is what the next one meets."""
-    updated = struct(linked="concat(state.linked, today)", known=known)
-    return f"""aggregate({visits},
-        CAST(struct(array(), array()) AS struct<linked: {_SIGHTINGS}, known: {_SIGHTINGS}>),
-        (state, visit) -> {let("today", pair_off("visit.seen", "state.known"), updated)})"""
-
-
-def _one_of_each_kind(nodules: str) -> str:
-    described = struct(kind="struct(n.lobe, n.texture, n.size_mm, n.place)", nodule="n")
-    firsts = "filter(by_kind, (n, i) -> NOT n.kind <=> get(by_kind, i - 1).kind).nodule"
-    return let("by_kind", f"sort_array(transform({nodules}, n -> {described}))", firsts)
-
-
-def _difference(a: str, b: str) -> str:
-    return f"""abs(ln(({a}.size_mm + {_PADDING_MM}) / ({b}.size_mm + {_PADDING_MM})))
-        + IF({a}.texture != {b}.texture, {_OTHER_TEXTURE}, 0)"""
-
-
-def _change(a: str, b: str) -> str:
-    return f"""{_difference(a, b)} + IF({a}.lobe = {b}.lobe, 0, {_NO_LOBE})
-        + IF({a}.place != {b}.place, {_OTHER_PLACE}, 0)"""
-
-
-def _closest(mention: str, candidates: str, difference: Callable[[str, str], str]) -> str:
-    """The most similar candidate as ``other``, with its ``difference``; null if there is none."""
-    scored = struct(difference=difference(mention, "other"), other="other")
-    return f"array_min(transform({candidates}, other -> {scored}))"
+    placed = f"struct(m.id, m.lobe, m.texture, m.size_mm, m.is_new, size({larger}) AS place)"
+    distinct = f"filter({mentions}, m -> m.restates IS NULL)"
+    return let("nodules", distinct, f"transform(nodules, m -> {placed})")

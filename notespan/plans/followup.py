@@ -55,15 +55,17 @@ def advised_interval_by_nodule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guideline_followup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's advice against what the guideline prescribes for its nodules and patient."""
-    exams, patients = (read_table(spark, data_dir, name) for name in ("rad_exams", "patients"))
-    return guidelines.audit_followup(read_reports(spark, data_dir), exams, patients)
+    return guidelines.audit_followup(*_guideline_tables(spark, data_dir))
+
+
+def guideline_audit_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that pass the audit only because the rules overlook their nodule or score."""
+    return guidelines.audit_blind_spots(*_guideline_tables(spark, data_dir))
 
 
 def guideline_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next step and interval that the network's own rules prescribe for each report."""
-    names = ("rad_exams", "patients", "solid_parts", "guideline_rules")
-    tables = (read_table(spark, data_dir, name) for name in names)
-    return prescriptions.prescriptions(read_reports(spark, data_dir), *tables)
+    return prescriptions.prescriptions(*_guideline_tables(spark, data_dir))
 
 
 def screening_return_rates(spark: SparkSession, data_dir: str, today: dt.date = AS_OF) -> DataFrame:
@@ -78,3 +80,8 @@ def cancer_detection_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("rad_exams", "cancer_diagnoses", "patient_links")
     tables = (read_table(spark, data_dir, name) for name in names)
     return screening.detection_routes(read_reports(spark, data_dir), *tables)
+
+
+def _guideline_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    names = ("rad_exams", "patients", "solid_parts", "guideline_rules")
+    return [read_reports(spark, data_dir), *(read_table(spark, data_dir, name) for name in names)]

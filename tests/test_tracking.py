@@ -7,8 +7,8 @@ from itertools import combinations
 
 import pytest
 
+from notespan.analytics import tracking
 from notespan.analytics.tracking import nodule_identities
-from notespan.functions.matching import stitch
 from notespan.plans.nodules import nodule_identity_tracking
 from tests.brute.tables import grouped
 from tests.support import day, frame, report, rows_of
@@ -98,13 +98,58 @@ def test_a_nodule_is_recognized_after_hundreds_of_reports_that_leave_it_out(spar
     assert len(found) == 406 and len(set(found.values())) == 204
 
 
-def test_what_is_remembered_does_not_grow_with_the_history(spark):
-    nodule = """named_struct('id', string(n), 'lobe', 'RUL', 'texture', string(NULL),
-        'size_mm', 4D + n % 3, 'is_new', true, 'place', 0, 'parent', string(NULL))"""
-    stretches = f"""transform(sequence(1, 500),
-        n -> named_struct('seen', slice(array({nodule}), 1, 0), 'known', array({nodule})))"""
-    sizes = spark.sql(f"SELECT {stitch(stretches)}.known.size_mm").first()[0]
-    assert sizes == [4, 5, 6, 6]
+def crowded_history(length: int) -> list[dict]:
+    """Reports of many people under one registration, whose nodules come and go at random."""
+    rng = random.Random(6)
+
+    def sentence():
+        kind = f"{rng.choice(['', '', '', 'new'])} {rng.choice(['', 'solid', 'ground glass'])}"
+        return f"{rng.choice([3, 4, 9, 25])} mm {kind} lung nodule {rng.choice(['', 'RUL', 'LLL'])}"
+
+    texts = (". ".join(sentence() for _ in range(rng.randint(1, 4))) for _ in range(length))
+    return [report(sid, None, text) for sid, text in enumerate(texts)]
+
+
+def test_the_length_of_a_stretch_changes_no_id(spark):
+    tables = frame(spark, crowded_history(32)), frame(spark, [], "rad_exams")
+    whole, *split = (sorted(nodule_identities(*tables, n).collect()) for n in (100_000, 2, 17))
+    assert split == [whole, whole]
+    distinct = [(row.report_sid, row.nodule_id) for row in whole if row.link != "same_report"]
+    assert len(set(distinct)) == len(distinct) > 2 * len({row.nodule_id for row in whole})
+
+
+def test_what_a_task_holds_does_not_grow_with_the_history(spark, monkeypatch):
+    held, link = [], tracking._links_by_stretch
+
+    def measuring(ends, needed, stretch):
+        sizes = needed.selectExpr(f"position div {stretch} AS part").groupBy("part").count()
+        held.extend(count for _, count in sizes.collect())
+        return link(ends, needed, stretch)
+
+    monkeypatch.setattr(tracking, "_links_by_stretch", measuring)
+    texts = ["9 mm lung mass, RML", *["New 3 mm lung nodule, LUL"] * 798, "9 mm lung mass, RML"]
+    found = identities(spark, [report(*row) for row in enumerate(texts)], stretch=100)
+    assert found["799:imp:1"] == "0:imp:1" and max(held) == 100
+
+
+def test_a_description_is_read_however_far_it_lies_from_its_size(spark):
+    aside = "which was looked at with great care " * 9
+    texts = [
+        f"Lungs: a 7 mm nodule, {aside}is solid and lies in the left lower lobe",
+        f"Lungs: in the RML a ground glass nodule, {aside}measures 7 mm",
+        f"Lungs: scarring in the RUL {aside}7 mm nodule in the lingula {aside}clear RLL",
+        f"Lungs: a nodule in the RUL {aside}hilar node of 7 mm",
+        "Lungs: no nodule larger than 6 mm in the right upper lobe. No new 4 mm nodule, LLL",
+        "lungs: 7 mm nodule pleura: fluid at the left base upper abdomen: fatty liver",
+    ]
+    reports = frame(spark, [report(sid, None, text) for sid, text in enumerate(texts)])
+    found = nodule_identities(reports, frame(spark, [], "rad_exams"))
+    assert sorted(found.select("report_sid", "lobe", "texture").collect()) == [
+        (0, "LLL", "solid"),
+        (1, "RML", "ground_glass"),
+        (2, "LUL", None),
+        (5, None, None),
+    ]
 
 
 def test_the_exam_registry_fills_in_what_a_report_lacks(spark):
