@@ -8,15 +8,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notespan.analytics import nodules
 from notespan.analytics.cohorts import AGE_AT_EXAM, KNOWN_PACK_YEARS
 from notespan.analytics.facts import SEVERITY, TASK_KINDS
-from notespan.analytics.outcomes import first_lung_cancer
+from notespan.analytics.incidence import nodule_cohort
 from notespan.functions import rads
 from notespan.functions.sql import array
 from notespan.learning.classifier import Classifier, is_held_out
 from notespan.operators.current import Fact
-from notespan.operators.ranking import first_per_group
 from notespan.operators.spans import spans
 from notespan.sources.scratch import materialize
 from notespan.vocabulary import PROGRESSION, PROGRESSION_GROUP
@@ -64,16 +62,10 @@ def predict_cancer_risk(
         observed_until: The last exam date whose whole horizon the registry covers. Later patients
             get a risk but no ``truth``.
     """
-    measured = nodules.dominant(reports, SEVERITY, TASK_KINDS, _CONCERN)
-    dated = measured.where("patient_sid IS NOT NULL AND exam_date IS NOT NULL")
     diagnosed = f"coalesce(datediff(cancer_date, exam_date) <= {horizon_days}, false)"
     predictors = array(f"coalesce(double({predictor}), 0)" for predictor in _PREDICTORS)
     examples = materialize(
-        first_per_group(dated, ["patient_sid"], ["exam_date", "report_sid"])
-        .join(patients.drop("facility_id"), "patient_sid", "left")
-        .join(first_lung_cancer(diagnoses), "patient_sid", "left")
-        .where("cancer_date IS NULL OR cancer_date >= exam_date")
-        .select(
+        nodule_cohort(reports, patients, diagnoses, SEVERITY, TASK_KINDS, _CONCERN).select(
             "patient_sid",
             "report_sid",
             F.expr(f"IF(exam_date <= DATE '{observed_until}', {diagnosed}, NULL) AS truth"),

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from notespan.analytics import cohorts, consistency, nodules, tracking
+from notespan.analytics import cohorts, consistency, incidence, nodules, tracking
 from notespan.sources.tables import read_reports, read_table
 
+# The last day that the tumour registry covers.
+REGISTRY_END = dt.date(2024, 12, 31)
+
 
 def nodule_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size matches as numbers in millimetres."""
@@ -61,6 +66,14 @@ def patient_nodule_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.nodule_registry(read_reports(spark, data_dir), patients)
 
 
+def nodule_cancer_incidence(
+    spark: SparkSession, data_dir: str, observed_until: dt.date = REGISTRY_END
+) -> DataFrame:
+    """The cumulative incidence of lung cancer after a first nodule, by its size."""
+    tables = (read_table(spark, data_dir, name) for name in ("patients", "cancer_diagnoses"))
+    return incidence.cancer_incidence(read_reports(spark, data_dir), *tables, observed_until)
+
+
 def linked_patient_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's findings across all their linked registrations."""
     links = read_table(spark, data_dir, "patient_links")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import re
 from collections import Counter
@@ -41,6 +42,26 @@ def dominant_nodules(t):
         yield *ids, r.date, n.size, n.band, n.lobe, n.texture, n.spiculated, len(r.nodules)
 
 
+def nodule_cancer_incidence(t):
+    def followed(reports):
+        first = min(reports, key=lambda r: (r.date, r.report_sid))
+        sid = first.patient_sid
+        ends = t.cancer_date.get(sid), t.patient[sid].death_date, dt.date(2024, 12, 31)
+        end, how = min((date, how) for how, date in enumerate(ends) if date)
+        return first.dominant.band, (end - first.date).days, how
+
+    dated = (r for r in _measured(t) if r.patient_sid is not None and r.date)
+    cohort = map(followed, grouped(dated, lambda r: r.patient_sid).values())
+    for band, patients in grouped((p for p in cohort if p[1] >= 0), lambda p: p[0]).items():
+        event_free, incidence = 1.0, 0.0
+        for days in sorted({days for _, days, _ in patients}):
+            at_risk = sum(own >= days for _, own, _ in patients)
+            cancers, deaths, censored = (patients.count((band, days, how)) for how in range(3))
+            incidence += event_free * cancers / at_risk
+            event_free *= 1 - (cancers + deaths) / at_risk
+            yield band, days, at_risk, cancers, deaths, censored, event_free, incidence
+
+
 def nodule_distribution_cube(t):
     def cells_of(n):
         return product((n.lobe, "all"), (n.texture, "all"), (n.band, "all"))
