@@ -1,14 +1,14 @@
 """Finding which hashed word windows occur more than once in a corpus.
 
-Every occurrence is an *entry*, a flat row of integers, so a window costs the same in a corpus of any
-size. Spark partitions and sorts the rows, and tasks read them as a stream, holding one batch.
+Every occurrence is an *entry*, a flat row of integers, so a window costs the same in a corpus of
+any size. Spark partitions and sorts the rows, and tasks read them as a stream, holding one batch.
 
 A block of documents settles its own repeats before it sends anything. A key that fills a third of
 the corpus therefore reaches its task once per block; its other entries are spread by document.
 
 Inside a task, entries are the columns of a matrix. Its rows are one or two words of key, then the
-*mark*, which is a value above two bits of state, and last the document's id. Occurrences are ordered
-by document and then by value.
+*mark*, which is a value above two bits of state, and last the document's id. Occurrences are
+ordered by document and then by value.
 """
 
 from __future__ import annotations
@@ -51,26 +51,28 @@ def values_of(found: np.ndarray) -> np.ndarray:
 
 
 def in_texts(
-    docs: DataFrame, make: Callable[[np.ndarray, pa.Array], np.ndarray], block_bytes: int
+    docs: DataFrame, make: Callable[..., np.ndarray], block_bytes: int, *, wide: bool = False
 ) -> DataFrame:
-    """The repeats among the entries that ``make`` gives for blocks of ids and texts."""
+    """The repeats among the entries that ``make`` gives for blocks of documents.
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in (batch.columns for batch in batches):
-            for rows in text_portions(texts, block_bytes):
-                yield _folded(make(ids[rows].to_numpy(), texts[rows]))
+    Args:
+        docs: ``doc_id``, ``text`` and any further arguments of ``make``, in that order.
+        wide: Whether the keys have two words.
+    """
 
-    named = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_portions(batch["text"], block_bytes):
+                ids, *columns = batch[rows].columns
+                block = make(ids.to_numpy().astype(np.int64), *columns)
+                _mark_repeats(block, np.argsort(block[KEY]))
+                yield _batch(block)
+
+    schema = ", ".join(f"{name} bigint" for name in (_WIDE if wide else _NARROW))
     # In a fixed order, a task that is run again forms the same blocks.
-    return _repeats(named.sortWithinPartitions("doc_id").mapInArrow(send, _schema(_NARROW)))
-
-
-def in_repeats(
-    found: DataFrame, make: Callable[[np.ndarray], np.ndarray], *, wide: bool
-) -> DataFrame:
-    """The repeats among the entries that ``make`` derives from those of whole documents."""
-    schema = _schema(_WIDE if wide else _NARROW)
-    return _repeats(by_document(found, lambda own: _folded(make(own)), schema))
+    sent = docs.where("doc_id IS NOT NULL").sortWithinPartitions("doc_id").mapInArrow(send, schema)
+    address = F.expr(f"IF({STATE} = {LATER}, doc, key)")
+    return sent.repartition(address).sortWithinPartitions("key").mapInArrow(_sift, schema)
 
 
 def by_document(
@@ -93,11 +95,6 @@ def by_document(
     return found.repartition("doc").sortWithinPartitions("doc").mapInArrow(read, schema)
 
 
-def _repeats(sent: DataFrame) -> DataFrame:
-    address = F.expr(f"IF({STATE} = {LATER}, doc, key)")
-    return sent.repartition(address).sortWithinPartitions("key").mapInArrow(_sift, sent.schema)
-
-
 def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the lone entries of a sorted stream. Of a batch's last key, the earliest waits."""
     waiting = []
@@ -111,11 +108,6 @@ def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from (_batch(last.compress(last[MARK] & 3 != ALONE, axis=1)) for last in waiting)
 
 
-def _folded(block: np.ndarray) -> pa.RecordBatch:
-    _mark_repeats(block, np.argsort(block[KEY]))
-    return _batch(block)
-
-
 def _mark_repeats(block: np.ndarray, by_key: np.ndarray) -> None:
     """Raise the state of every entry whose key occurs again among these."""
     is_new = arrays.changes(block[KEY].take(by_key))
@@ -140,10 +132,6 @@ def _mark_repeats(block: np.ndarray, by_key: np.ndarray) -> None:
     block[MARK, places] = np.maximum(found[MARK], values << 2 | states)
 
 
-def _schema(columns: tuple[str, ...]) -> str:
-    return ", ".join(f"{name} bigint" for name in columns)
-
-
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return np.stack([column.to_numpy() for column in batch.columns])
 

@@ -1,21 +1,24 @@
 """Removing passages that occurred earlier in the corpus, found by level-wise doubling.
 
-A window of words can only be repeated if both its halves are. So only short windows are compared
-across the whole corpus. Those that repeat are joined in pairs to windows of twice the length, and
-so on, until no candidate survives or the wanted length is reached. Most text drops out at the first
-level, and no later level reads text: a window's hash is made from the hashes of its halves.
+A window of words can only be repeated if every window inside it is. So only short windows are
+compared across the whole corpus. Those that repeat are extended to twice the length, and so on,
+until no candidate survives or the wanted length is reached. Most text drops out at the first level.
+
+If the wanted length is known, it is enough to follow one short window of each long one, chosen by
+its words alone: that with the least hash. Neighbours mostly choose the same, so all levels but the
+last compare a fraction of the windows, and no repeat is missed (Schleimer et al., SIGMOD 2003).
 
 Words lie between ASCII white space and are compared as written. At the last level a window's key is
 the 64-bit hashes of both its halves, so that even among trillions none is cut by mistake.
 
 Texts of any length are read whole; null and empty ones have no words. Of rows that share a
-``doc_id`` only the one with the greatest text is kept. Rows without an id are compared with nothing,
-and an empty table gives an empty result.
+``doc_id`` only the one with the greatest text is kept. Rows without an id are compared with
+nothing, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notespan.llm import arrays, corpus, repeats
-from notespan.llm.repeats import BLOCK_BYTES, DOC, KEY, LATER, STATE
+from notespan.llm.repeats import BLOCK_BYTES, DOC, LATER, STATE
 from notespan.llm.words import AS_WRITTEN, SPANS_TYPE, Spans, Words
+from notespan.operators.joins import prefilter
 from notespan.sources.scratch import Workspace, materialize
 
 # Shorter windows repeat so often by chance that they would rule out little.
 _SHORTEST_SEED = 4
 
-# The first level sends a row for every word. It takes the keys in so many passes, to spare the disk.
-_SEED_PASSES = 2
-
 _CUT_TYPE = f"n_words bigint, n_removed bigint, removed {SPANS_TYPE}, clean_text string"
 
 
@@ -48,15 +49,15 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
-    docs, (seed, *longer) = corpus.one_row_per_id(docs), _doubling_up_to(window)
+    docs, (*shorter, _) = corpus.one_row_per_id(docs), _doubling_up_to(window)
+    # So many places in a window leave room for all the shorter ones.
+    choices = window - max(shorter, default=window) + 1
     with Workspace() as workspace:
-        level = _Level.first(docs, seed, block_bytes, workspace)
-        for length in longer[:-1]:
-            level = level.next(length)
-        found = level.extended(window, wide=True) if longer else level.found
-        later = found.where(f"{STATE} = {LATER}").select("mark", "doc")
-        schema = f"doc_id bigint, spans {SPANS_TYPE}"
-        found = materialize(repeats.by_document(later, partial(_spans, length=window), schema))
+        levels = _Levels(docs, block_bytes, workspace)
+        for length in shorter:
+            levels.advance(length, choices)
+        later = levels.repeats(window, lead=choices - 1, wide=True).where(f"{STATE} = {LATER}")
+        found = materialize(_spans_by_document(later, window))
 
     cut = corpus.text_function(_cut, _CUT_TYPE, block_bytes)
     spans = corpus.unused_name(docs, "spans")
@@ -71,38 +72,43 @@ def repeat_profile(docs: DataFrame, seed: int = 5, block_bytes: int = BLOCK_BYTE
     Returns:
         ``length`` and ``windows``, a guide to choosing the window of `remove_repeats`.
     """
+    counts = []
+    windows = F.expr("sum(aggregate(spans, 0L, (n, span) -> n + span.end - span.begin))")
     with Workspace() as workspace:
-        level = _Level.first(corpus.one_row_per_id(docs), seed, block_bytes, workspace)
-        counts = [(seed, level.found.count())]
-        while counts[-1][1]:
-            level = level.next(2 * level.length)
-            counts.append((level.length, level.found.count()))
+        levels = _Levels(corpus.one_row_per_id(docs), block_bytes, workspace)
+        while not counts or counts[-1][1]:
+            length = seed << len(counts)
+            counts.append((length, levels.advance(length).agg(windows).first()[0] or 0))
     return docs.sparkSession.createDataFrame(counts, "length bigint, windows bigint")
 
 
-class _Level:
-    """The windows of one ``length`` that are ``found`` more than once, in stored parts."""
+class _Levels:
+    """A corpus, and the places where the repeated windows of its latest level start."""
 
-    def __init__(self, length: int, parts: list[DataFrame], workspace: Workspace) -> None:
-        self._parts, self._workspace = list(map(workspace.store, parts)), workspace
-        self.length, self.found = length, reduce(DataFrame.union, self._parts)
+    def __init__(self, docs: DataFrame, block_bytes: int, workspace: Workspace) -> None:
+        self._docs, self._block_bytes = docs.select("doc_id", "text"), block_bytes
+        self._workspace, self._survivors = workspace, None
 
-    @classmethod
-    def first(cls, docs: DataFrame, length: int, block_bytes: int, workspace: Workspace) -> _Level:
-        """The level that compares all windows of the corpus."""
-        makers = (partial(_all_windows, length=length, turn=n) for n in range(_SEED_PASSES))
-        return cls(length, [repeats.in_texts(docs, make, block_bytes) for make in makers], workspace)
+    def repeats(
+        self, length: int, choices: int = 1, lead: int = 0, wide: bool = False
+    ) -> DataFrame:
+        """The repeats among the windows that start at a survivor or up to ``lead`` words before it.
 
-    def extended(self, length: int, *, wide: bool) -> DataFrame:
-        """The repeats among the longer windows that consist of these throughout."""
-        extend = partial(_extended, step=length - self.length, wide=wide)
-        return repeats.in_repeats(self.found, extend, wide=wide)
+        At the first level, they are among those with the least hash of some ``choices`` in a row.
+        """
+        docs = self._docs
+        if self._survivors is not None:
+            docs = prefilter(docs, self._survivors, "doc_id").join(self._survivors, "doc_id")
+        make = partial(_candidates, length=length, choices=choices, lead=lead, wide=wide)
+        return repeats.in_texts(docs, make, self._block_bytes, wide=wide)
 
-    def next(self, length: int) -> _Level:
-        """Store the next level and release this one."""
-        level = _Level(length, [self.extended(length, wide=False)], self._workspace)
-        self._workspace.release(*self._parts)
-        return level
+    def advance(self, length: int, choices: int = 1) -> DataFrame:
+        """Store the next level's survivors in place of the last one's, as ``spans`` of starts."""
+        earlier, found = self._survivors, self.repeats(length, choices)
+        self._survivors = self._workspace.store(_spans_by_document(found, 1))
+        if earlier is not None:
+            self._workspace.release(earlier)
+        return self._survivors
 
 
 def _doubling_up_to(window: int) -> list[int]:
@@ -111,31 +117,71 @@ def _doubling_up_to(window: int) -> list[int]:
     return [*_doubling_up_to(half), window] if half >= _SHORTEST_SEED else [window]
 
 
-def _all_windows(ids: np.ndarray, texts: pa.Array, length: int, turn: int) -> np.ndarray:
-    words = Words(texts, AS_WRITTEN)
-    windows = np.maximum(words.counts - length + 1, 0)
-    keys, starts = words.window_hashes(length, windows), arrays.ranges(0 * windows, windows)
-    due = np.flatnonzero(keys % _SEED_PASSES == turn)
-    return repeats.entries(keys.take(due), np.repeat(ids, windows).take(due), starts.take(due))
-
-
-def _extended(found: np.ndarray, step: int, wide: bool) -> np.ndarray:
-    places = np.cumsum(arrays.changes(found[DOC])) << 32 | repeats.values_of(found)
-    order = np.argsort(places)
-    places = places.take(order)
-    unbroken = np.flatnonzero(places[step:] - places[:-step] == step)
-    heads, tails = found.take(order[unbroken], axis=1), found[KEY].take(order[unbroken + step])
-    first_halves = heads[KEY].view(np.uint64)
-    keys = arrays.mix(first_halves * arrays.GOLDEN + tails.view(np.uint64))
-    # The mixing is one to one, so the key and the first half's hash also fix the second's.
-    keys = np.stack([keys, first_halves]) if wide else keys
-    return repeats.entries(keys, heads[DOC], repeats.values_of(heads))
-
-
-def _spans(later: np.ndarray, length: int) -> pa.RecordBatch:
-    (firsts, counts), starts = arrays.runs(later[DOC]), repeats.values_of(later)
-    spans = Spans(arrays.owners(counts), starts, starts + length).merged()
-    return pa.record_batch([later[DOC, firsts], spans.column(len(firsts))], ["doc_id", "spans"])
+def _candidates(
+    ids: np.ndarray,
+    texts: pa.Array,
+    survivors: pa.ListArray | None = None,
+    *,
+    length: int,
+    choices: int,
+    lead: int,
+    wide: bool,
+) -> np.ndarray:
+    words, half = Words(texts, AS_WRITTEN), (length + 1) // 2
+    halves, fitting = _window_hashes(words.hashes(), half), words.counts - length + 1
+    if survivors is None:
+        stretches = arrays.ranges(words.bounds[:-1], np.maximum(fitting - choices + 1, 0))
+        starts = _least_of_each(_doubled(halves, length - half), stretches, choices)
+        rows = arrays.owners(np.diff(np.searchsorted(starts, words.bounds)))
+    else:
+        spans = Spans.of_column(survivors)
+        spans = spans._replace(begins=np.maximum(spans.begins - lead, 0)).merged()
+        sizes = np.maximum(np.minimum(spans.ends, fitting[spans.rows]) - spans.begins, 0)
+        starts = arrays.ranges(words.bounds[spans.rows] + spans.begins, sizes)
+        rows = np.repeat(spans.rows, sizes)
+
+    firsts = halves.take(starts)
+    keys = _joined(firsts, halves.take(starts + length - half))
+    # Joining is one to one in the second half, so a key and the first half fix both.
+    keys = np.stack([keys, firsts]) if wide else keys
+    return repeats.entries(keys, ids.take(rows), starts - words.bounds.take(rows))
+
+
+def _joined(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    return arrays.mix(firsts * arrays.GOLDEN + seconds)
+
+
+def _doubled(halves: np.ndarray, step: int) -> np.ndarray:
+    seconds = halves[step:]
+    return _joined(halves[: len(seconds)], seconds)
+
+
+def _window_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every run of ``length`` words, made from those of its halves."""
+    half = (length + 1) // 2
+    return _doubled(_window_hashes(word_hashes, half), length - half) if length > 1 else word_hashes
+
+
+def _least_of_each(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The distinct places of the first least hash in each stretch of ``size`` from these starts."""
+    least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < size:
+        step = min(covered, size - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    places = (least.take(starts) & 0xFFFFFFFF).view(np.int64)
+    return places.compress(arrays.changes(places))
+
+
+def _spans_by_document(found: DataFrame, length: int) -> DataFrame:
+    """Each ``doc_id`` with the merged ``spans`` of ``length`` words that its entries begin."""
+
+    def merge(own: np.ndarray) -> pa.RecordBatch:
+        (firsts, counts), starts = arrays.runs(own[DOC]), repeats.values_of(own)
+        spans = Spans(arrays.owners(counts), starts, starts + length).merged()
+        return pa.record_batch([own[DOC, firsts], spans.column(len(firsts))], ["doc_id", "spans"])
+
+    schema = f"doc_id bigint, spans {SPANS_TYPE}"
+    return repeats.by_document(found.select("mark", "doc"), merge, schema)
 
 
 def _cut(texts: pa.Array, span_lists: pa.ListArray) -> pa.StructArray:
