@@ -78,13 +78,13 @@ def _groups(docs: DataFrame, width: int, percent: int, orders: int, block_bytes:
         sizes = workspace.store(screened_sizes(docs, width, percent, block_bytes))
         wanted = sizes.where("may_link").select("doc_id")
         screened = prefilter(docs, wanted, "doc_id").join(wanted, "doc_id", "left_semi")
-        hopeful = workspace.store(shingle_sets(screened, width, percent, block_bytes))
+        hopeful = workspace.store(shingle_sets(screened, width, block_bytes))
         distinct_sets = workspace.store(
             hopeful.groupBy("digest").agg(
                 F.min("doc_id").alias("doc_id"),
                 F.count("*").alias("copies"),
                 F.first("size").alias("size"),
-                F.first("shared").alias("shared"),
+                F.first("shingles").alias("shingles"),
             )
         )
         signatures = workspace.store(_signatures(distinct_sets, percent, orders, workspace))
@@ -109,7 +109,7 @@ def _signatures(sets: DataFrame, percent: int, orders: int, workspace: Workspace
     A token is a shingle's place in an order: its grade of rarity above 57 bits of hash. Shingles of
     a single set come first in all orders. They use up their share of the prefix but are not listed.
     """
-    shingles = sets.select("doc_id", "size", F.explode("shared").alias("shingle"))
+    shingles = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     counts = workspace.store(shingles.groupBy("shingle").count().where("count > 1"))
     counted = lookup(shingles, counts, "shingle", "inner", spread_by="doc_id", key_counts=counts)
 

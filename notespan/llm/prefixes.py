@@ -5,8 +5,8 @@ prefix lies in its own prefix, so the two have at most their shared prefix token
 that one set in common. Without a shared token this is always too few, and with some it often is. A
 pair must reach the needed overlap by this count under every order.
 
-Signatures have ``doc_id``, ``size`` and one of ``prefixes`` per order. Pairs have the ids ``low`` and
-``high`` and the ``low_component`` and ``high_component`` they belong to.
+Signatures have ``doc_id``, ``size`` and one of ``prefixes`` per order. Pairs have the ids ``low``
+and ``high`` and the ``low_component`` and ``high_component`` they belong to.
 """
 
 from __future__ import annotations

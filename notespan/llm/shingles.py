@@ -1,8 +1,7 @@
-"""The shingle sets of a corpus, reduced to what a similarity join needs of them.
+"""The shingle sets of a corpus, and a screen for those that a similarity join can do without.
 
-A shingle that only one document has is in no intersection. It is enough to know how many of those
-a document has, and a document with too many cannot be similar to any other. For most documents a
-part of the hash range shows that already, so only the others send all their shingles.
+A shingle that only one document has is in no intersection, and a document with too many of those
+cannot be similar to any other. For most documents a part of the hash range shows that already.
 """
 
 from __future__ import annotations
@@ -14,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notespan.llm import arrays, repeats
-from notespan.llm.repeats import DOC, KEY, LATER, VALUE
+from notespan.llm import arrays, corpus, repeats
+from notespan.llm.repeats import LATER, VALUE
 from notespan.llm.words import ANY_CASE, Words
 
-_SETS = "doc_id bigint, size bigint, shared array<bigint>, digest binary"
+_SET_TYPE = "size bigint, shingles array<bigint>, digest binary"
 
 # The screened part of the hash range, as a multiple of the share that a set may have to itself.
 _SCREENING_MARGIN = 1.4
@@ -27,7 +26,7 @@ _SCREENING_MARGIN = 1.4
 def screened_sizes(docs: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
     """For each document that has an id, the ``size`` of its set and whether it ``may_link``."""
     share = _SCREENING_MARGIN * (101 - percent) / 100
-    found = repeats.in_texts(docs, partial(_shingles, width=width, share=share), block_bytes)
+    found = repeats.in_texts(docs, partial(_entries, width=width, share=share), block_bytes)
     counted = found.groupBy(F.col("doc").alias("doc_id")).agg(
         F.expr(f"max({VALUE}) - 1 AS size"), F.expr(f"sum(IF({VALUE} > 0, key, -1)) AS lone")
     )
@@ -35,22 +34,14 @@ def screened_sizes(docs: DataFrame, width: int, percent: int, block_bytes: int)
     return counted.selectExpr("doc_id", "size", may_link)
 
 
-def shingle_sets(docs: DataFrame, width: int, percent: int, block_bytes: int) -> DataFrame:
-    """The documents of which at least ``percent`` of the shingles occur in others of these.
-
-    Returns:
-        ``doc_id``, the ``size`` of its set, the 64-bit hashes of the ``shared`` shingles, and a
-        ``digest`` that is equal for equal sets.
-    """
-    found = repeats.in_texts(docs, partial(_shingles, width=width, share=1), block_bytes)
-    return repeats.by_document(found, partial(_sets, percent=percent), _SETS)
+def shingle_sets(docs: DataFrame, width: int, block_bytes: int) -> DataFrame:
+    """Each ``doc_id`` with its set's ``size``, hashed ``shingles`` and a 128-bit ``digest``."""
+    sets = corpus.text_function(partial(_sets, width=width), _SET_TYPE, block_bytes)
+    return corpus.with_fields(docs, sets("text")).drop("text")
 
 
-def _shingles(ids: np.ndarray, texts: pa.Array, width: int, share: float) -> np.ndarray:
-    """An entry for each distinct shingle in a share of the hash range, and a header per document.
-
-    A header's key is the number of those entries, and its value one more than the set's size.
-    """
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of each text's distinct shingles, text by text, and their rows."""
     words = Words(texts, ANY_CASE)
     windows = np.maximum(words.counts - width + 1, words.counts > 0)
     keys, rows = words.window_hashes(width, windows), arrays.owners(windows)
@@ -59,25 +50,27 @@ def _shingles(ids: np.ndarray, texts: pa.Array, width: int, share: float) -> np.
     order = np.argsort(tagged)
     is_new = np.empty(len(keys), bool)
     is_new[order] = arrays.changes(tagged.take(order))
-    is_sent = is_new & (keys >> 48 < share * (1 << 16))
-    sizes, sent = (np.bincount(rows[chosen], minlength=len(ids)) for chosen in (is_new, is_sent))
+    return keys.compress(is_new), rows.compress(is_new)
 
-    # Passing for a repeat brings the header back together with the document's shared shingles.
-    headers = repeats.entries(sent, ids, 1 + sizes, LATER)
-    return np.hstack([headers, repeats.entries(keys[is_sent], np.repeat(ids, sent))])
 
+def _entries(ids: np.ndarray, texts: pa.Array, width: int, share: float) -> np.ndarray:
+    """An entry for each shingle in a share of the hash range, and a header for each document.
+
+    A header's key is the number of those entries, and its value one more than the set's size. It
+    passes for a repeat, and so comes back together with the document's shared shingles.
+    """
+    keys, rows = _shingles(texts, width)
+    is_sent = keys >> 48 < share * (1 << 16)
+    sizes, sent = (np.bincount(own, minlength=len(ids)) for own in (rows, rows.compress(is_sent)))
+    headers = repeats.entries(sent, ids, 1 + sizes, LATER)
+    return np.hstack([headers, repeats.entries(keys.compress(is_sent), np.repeat(ids, sent))])
 
-def _sets(found: np.ndarray, percent: int) -> pa.RecordBatch:
-    values, (starts, counts) = repeats.values_of(found), arrays.runs(found[DOC])
-    ids, sizes, shared = found[DOC, starts], values[values > 0] - 1, counts - 1
-    hopeful = (shared > 0) & (100 * shared >= percent * sizes)
-    keys = found[KEY].compress(np.repeat(hopeful, counts) & (values == 0))
-    ids, sizes, shared = ids[hopeful], sizes[hopeful], shared[hopeful]
 
-    # Two sums make a 128-bit digest. The id stands in for the shingles that only this set has.
-    own = np.where(shared < sizes, arrays.mix(ids), np.uint64(0)).view(np.int64)
+def _sets(texts: pa.Array, width: int) -> pa.StructArray:
+    keys, rows = _shingles(texts, width)
+    sizes = np.bincount(rows, minlength=len(texts))
     sums = [arrays.bounds_of(hashes.view(np.int64)) for hashes in (keys, arrays.mix(keys))]
-    halves = np.stack([np.diff(total[arrays.bounds_of(shared)]) + own for total in sums], axis=1)
-    digests = arrays.binaries(halves.reshape(-1).view(np.uint8), 16 * np.arange(len(ids) + 1))
-    columns = [ids, sizes, arrays.lists(keys, shared), digests.cast("binary")]
-    return pa.record_batch(columns, ["doc_id", "size", "shared", "digest"])
+    halves = np.stack([np.diff(total[arrays.bounds_of(sizes)]) for total in sums], axis=1)
+    digests = arrays.binaries(halves.reshape(-1).view(np.uint8), 16 * np.arange(len(texts) + 1))
+    shingles = arrays.lists(keys.view(np.int64), sizes)
+    return arrays.structs(size=sizes, shingles=shingles, digest=digests.cast("binary"))
