@@ -3,6 +3,9 @@
 Most lines are unique, and need not be shuffled to find that out. Each document enters the hashes of
 its distinct lines in a pair of Bloom filters. Only the lines that the twice-seen filter suspects
 are then grouped, by their text, so a false suspect or a hash collision never costs a line.
+
+The filter, and later the list of lines to drop, go to the texts while they are within the broadcast
+bound. Beyond it they are joined, to the same result.
 """
 
 from __future__ import annotations
@@ -65,12 +68,8 @@ def drop_repeated_lines(
         counts = repeats.select("key", "documents")
         confirmed = lookup(suspects, repeats, "key", "inner", spread_by="doc_id", key_counts=counts)
         losers = confirmed.where("doc_id != keeper").groupBy("doc_id")
-        dropped = corpus.unused_name(docs, "dropped")
-        cuts = materialize(losers.agg(F.flatten(F.collect_list("lines")).alias(dropped)))
-
-    cut = corpus.text_function(_cut, _CUT_TYPE, _PORTION_BYTES)("text", dropped)
-    result = corpus.with_fields(docs.join(cuts, "doc_id", "left"), cut).drop(dropped)
-    return result.withColumn("clean_text", F.coalesce("clean_text", "text"))
+        cuts = materialize(losers.agg(F.flatten(F.collect_list("lines")).alias("lines")))
+    return _with_cuts(docs, cuts).withColumn("clean_text", F.coalesce("clean_text", "text"))
 
 
 class _Keys:
@@ -155,6 +154,28 @@ def _suspected_hashes(hashed: DataFrame, layout: RepeatFilter, twice: DataFrame)
     return suspected.agg(F.collect_list("hash").alias("suspected"))
 
 
+def _with_cuts(docs: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Take the ``lines`` that are listed for a ``doc_id`` out of that document."""
+    cut_bytes = cuts.agg(F.sum(12 + 4 * F.size("lines").cast("bigint"))).first()[0] or 0
+    if cut_bytes > side_input.BROADCAST_BYTES:
+        lines = corpus.unused_name(docs, "lines")
+        cut = corpus.text_function(_cut, _CUT_TYPE, _PORTION_BYTES)("text", lines)
+        marked = docs.join(cuts.toDF("doc_id", lines), "doc_id", "left")
+        return corpus.with_fields(marked, cut).drop(lines)
+
+    table = cuts.toArrow().sort_by("doc_id")
+    sent = docs.sparkSession.sparkContext.broadcast([part.combine_chunks() for part in table])
+
+    def look_up_and_cut(texts: pa.Array, ids: pa.Array) -> pa.Array:
+        losers, lines = sent.value
+        places = np.searchsorted(losers.to_numpy(), ids.fill_null(0).to_numpy())
+        places = pa.array(places, mask=places == len(losers))
+        return _cut(texts, lines.take(pc.if_else(pc.equal(losers.take(places), ids), places, None)))
+
+    cut = corpus.text_function(look_up_and_cut, _CUT_TYPE, _PORTION_BYTES)
+    return corpus.with_fields(docs, cut("text", "doc_id"))
+
+
 def _split(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(texts.cast(pa.string()).fill_null(""), "\n")
 
