@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from notespan.llm import arrays, corpus
 
-# So many values stay in the processor's cache while all their pairs are summed.
-_VALUES_AT_ONCE = 1 << 15
+# So many vectors stay in the processor's cache while all their pairs of dimensions are summed.
+_BLOCK_ROWS = 512
 
 # Sums travel as digits of so many bits, which Spark can add without overflow.
 _DIGIT_BITS = 32
@@ -46,9 +46,8 @@ class Grid:
 
     def blocks(self, vectors: pa.Array) -> Iterator[np.ndarray]:
         """The vectors as integer matrices of bounded size."""
-        rows = max(1, _VALUES_AT_ONCE // self.dimension)
-        for start in range(0, len(vectors), rows):
-            entries = arrays.matrix(vectors[start : start + rows], self.dimension)
+        for start in range(0, len(vectors), _BLOCK_ROWS):
+            entries = arrays.matrix(vectors[start : start + _BLOCK_ROWS], self.dimension)
             steps = np.floor(self.scale * entries)
             is_small = np.abs(steps).max() + abs(self.offset) < 2**61
             whole = steps.astype(np.int64) if is_small else np.frompyfunc(int, 1, 1)(steps)
