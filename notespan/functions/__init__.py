@@ -1,6 +1,6 @@
 """Row-level rules, written as Spark SQL expressions.
 
-Apart from `locate`, every function takes and returns SQL text, for use in ``selectExpr``,
-``where`` or ``F.expr``. A rule then reaches Catalyst in one call, where the same tree built from
-``Column`` objects would take hundreds of calls into the JVM.
+Apart from `locate` and `succession`, every function takes and returns SQL text, for use in
+``selectExpr``, ``where`` or ``F.expr``. A rule then reaches Catalyst in one call, where the same
+tree built from ``Column`` objects would take hundreds of calls into the JVM.
 """

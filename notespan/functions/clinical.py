@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from notespan.functions.advice_words import NEIGHBOURING
 from notespan.functions.rads import RADS_CLASSES
 from notespan.functions.regex import all_matches, first_match, holds, regex, whole_words
 from notespan.functions.sql import array, first_case, let, literal, struct
@@ -58,10 +59,7 @@ _NO_SUCH = whole_words(rf"no\s+({_QUALIFIER}\s+){{0,5}}(nodule|lesion|mass)e?s?"
 _NO_LUNG_NODULE = f"{_ORGAN}|{_NO_SUCH}"
 
 # An organ that a nodule only lies next to.
-_NEIGHBOUR = (
-    r"((abut|contact|invad|encas|touch)\w*|(adjacent|next|close)\s+to|near|along|behind|against)"
-    rf"\s+(\w+\s+){{0,3}}({_ORGAN})"
-)
+_NEIGHBOUR = rf"{NEIGHBOURING}\s+(\w+\s+){{0,3}}({_ORGAN})"
 
 # What a measurement may be of.
 _SUBJECT = rf"{_NO_SUCH}|({_ORGAN})\w*+(\s+({_TERM}))?|{_TERM}"

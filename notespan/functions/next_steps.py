@@ -1,187 +1,69 @@
 """Reading which next step a text advises for the lungs, and how soon.
 
 Naming a step is not advising it: it may be refused, lie in the past, or concern another organ. So a
-sentence is first reduced to its *outline*, one letter for each word or set phrase. Rules then
-strike from the outline every step that is negated, past or unrelated, and of the rest only those
-count that stand in a request. "No biopsy is needed, please repeat the CT in 3 months" reads
-``NWA,AFS90T``.
-
-The letters are:
-
-    W  work-up                 A  advising              L  the lungs
-    S  scan                    N  negates what follows  O  another organ or concern
-    F  follow-up               X  refuses what precedes M  a lesion
-    T  a period, after its     B  past, of what follows ;  a word that ends a clause
-       number of days          P  past, of what precedes  w  any other word
+sentence is first reduced to its *outline*, the letters of `notespan.functions.advice_words`. Rules
+then strike from the outline every step that is negated, past or unrelated, and of the rest only
+those count that stand in a request. "No biopsy is needed, please repeat the CT in 3 months" has the
+outline ``NWA,VFS90T``, of which ``FS90T`` is left. All of it is Spark SQL within one row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from itertools import groupby
 
+from notespan.functions import advice_words as words
 from notespan.functions.regex import all_matches, holds, regex, replaced
 from notespan.functions.sql import first_case, let, literal, one_of, struct
 from notespan.functions.text import phrases
-from notespan.vocabulary import NUMBER_WORDS
 
 NO_STEP, SCAN, WORKUP = range(3)
 
-# Amounts that are spelled out, and the days in a unit by its first letter.
-_AMOUNTS = {word: number for number, word in enumerate(NUMBER_WORDS, 1)}
-_AMOUNTS |= {"a": 1, "an": 1, "next": 1, "every": 1, "twentyfour": 24, "thirty": 30}
-_AMOUNTS |= {"thirtysix": 36, "sixty": 60, "ninety": 90}
-_UNIT_DAYS = {"d": 1, "w": 7, "m": 30, "y": 365}
-
-_AMOUNT = rf"[0-9]{{1,3}}(?:\.[0-9])?|{'|'.join(_AMOUNTS)}"
-_UNIT = "(?:day|w(?:ee)?k|mo(?:nth)?|mth|y(?:ea)?r)s?"
-_PERIOD = rf"(?:(?:{_AMOUNT}) ?(?:(?:{_UNIT} )?to |or | ))?(?:{_AMOUNT}) ?{_UNIT}"
-_DATE = r"(?:[a-z]{3,9} )?(?:[0-9]{1,2}[/ ]){0,2}(?:19|20)[0-9]{2}|[0-9]{1,2}(?:/[0-9]{1,2}){1,2}"
-
-# Spellings that are made alike before a sentence is read.
-_RESPELLINGS = {
-    r"(?:\s|[-‐-―()])++": " ",
-    r"(twenty|thirty) (?=four|six)": "$1",
-    r"(?:semi|bi) ?annual(?:ly)?|half (?:a )?year(?:ly)?": "6 month",
-    r"annual(?:ly)?|yearly": "1 year",
-    # Unlike a range, "at 3, 9 and 24 months" sets several times, of which the first matters.
-    rf"(?<=[0-9])(?:, [0-9]{{1,2}}){{0,4}},? and [0-9]{{1,2}}(?= {_UNIT})": "",
-}
-
-# Sections that tell why and how this study was done. They end at the next heading, or else with
-# their sentence.
-_PREAMBLE = "(?:exam(?:ination)?|procedure|history|indications?|reason|comparisons?|technique) ?:"
-_HEADING = r"(?:\n[a-z ]{1,30}|findings|impression|conclusion|recommendations?|plan) ?:"
-_PREAMBLE_TEXT = rf"(?s)(?<![a-z]){_PREAMBLE}(?:[^:]*?(?={_HEADING})|.*?(?=\.\s|\z))"
-
-_WORKUP = (
-    r"pet(?: ?/? ?(?:ct|mri?))?(?: scan| imaging| study)?|mri?(?: scan| imaging| study)?"
-    r"|(?:positron emission tomography|magnetic resonance)(?: imaging)?|(?:re)?biops\w+|fna|ebus"
-    r"|needle aspiration|sampl(?:ing|ed)|bronchoscop\w+|direct visuali[sz]ation|work ?up"
-    r"|(?:tissue|histolog\w+|patholog\w+) (?:diagnosis|confirmation|correlation|proof)"
-    r"|consult\w*|refer(?:ral|red)?|(?:tumou?r |nodule |case )?(?:board|conference)|mdt"
-    r"|(?:pulmonolog|oncolog)(?:y|ist)|thoracic surge(?:ry|on)|surgical (?:opinion|evaluation)"
-)
-_SCAN = (
-    r"(?:ld|hr)?cts?|computed tomography|scans?|imaging|exam(?:ination)?s?|stud(?:y|ies)"
-    r"|screen(?:ing)?|radiographs?|x ?rays?|cxr"
-)
-_FOLLOWUP = (
-    r"follow ?up|f[/ ]?u|repeat(?:ing)?|surveillance|monitor(?:ing)?|return"
-    r"|re ?(?:check|scan|screen|imag(?:e|ing)|assess(?:ment)?|evaluat(?:e|ion))"
-    r"|be (?:followed(?: up)?|monitored|repeated|re ?(?:checked|imaged|assessed|evaluated))"
-    r"|follow (?:with|in|by|per|closely)"
-)
-_ADVISING = (
-    r"recommend\w*|advis\w+|suggest(?:ed)?|should|must|ought|please|consider\w*|continue[ds]?"
-    r"|resume|plan|timing|need(?:s|ed)?|necessary|requir\w+|warrant\w*|indicat(?:ed|ion)|merits?"
-    r"|obtain|order|schedule|arrange|book|perform|proceed|propose[ds]?|urge[ds]?|encouraged?|due"
-    r"|next|optional\w*|prudent|reasonable|appropriate|helpful|useful|benefi\w+|attention"
-    r"|(?:may|might|can|could|would|will) be|(?:evaluate|assess|correlate|confirm) with"
-    r"|further (?:evaluat|assess|characteri[sz])\w*|(?:review|present|discuss\w*) (?:at|in)"
-)
-_OTHER_CONCERN = (
-    r"(?:para)?thyroid\w*|cardi\w+|coronary|heart|(?:thoracic )?aort\w+|aneurysm\w*"
-    r"|vascular|(?:smoking|tobacco) cessation|(?:ad)?renal|kidneys?|urolog\w+|nephrolog\w+|liver"
-    r"|hepat\w+|pancrea\w+|splee?n\w*|gall ?bladder|biliary|gastr\w+|o?esophag\w+|colon\w*|bowel"
-    r"|abdom\w+|pelvi[sc]|breasts?|brain|head|neck|neuro\w+|(?:thoracic )?spin(?:e|al)"
-    r"|vertebra\w*|bones?|osseous|ribs?|orthop\w+|shoulders?|knees?|endocrin\w+|dermatolog\w+"
-    r"|skin|prostat\w+|ovar\w+|gyn\w+|nutrition\w*|genetics?"
-)
-_LUNGS = r"lungs?|pulmonary|chest|thora(?:x|cic)|[rl][uml]l|lingula|(?:upper|middle|lower) ?lobes?"
-_LESION = r"nodul\w+|mass(?:es)?|lesions?|opacit\w+|cysts?|tumou?rs?"
-_NEIGHBOURING = (
-    r"(?:abut|contact|invad|encas|touch)\w*|(?:adjacent|next|close) to|near|along|behind|against"
-)
-
-# Words that have no letter.
-_GLUE = "a an the is are be of for to in at with within by we i do does any this it either".split()
-
-# The letter of each wording, the first that fits deciding. An empty letter drops a word that only
-# qualifies a step, so that it does not part the step from its negation.
-_LEXICON = (
-    ("w", rf"(?:{_NEIGHBOURING}) the (?:\w+ )?(?:{_OTHER_CONCERN})|due to|to suggest"),
-    ("w", rf"(?:stable|stability|unchanged|present) (?:for|over) (?:\w+ ){{0,2}}?{_PERIOD}"),
-    ("w", rf"{_PERIOD} old|lung ?rads\W*recommendation|biopsy (?:site|tract|clip|marker)s?"),
-    ("", r"(?:with(?:out)?|non) ?(?:iv )?contrast|without delay|not? (?:later|more) than"),
-    ("P", rf"{_PERIOD} (?:ago|earlier|back)|last (?:week|month|year)"),
-    ("P", rf"(?:from|of|dated) (?:{_DATE})"),
-    ("PB", r"w(?:as|ere)|ha(?:s|ve|d) (?:not )?been"),
-    ("P", r"(?:show|reveal|confirm|yield)(?:s|ed|ing)|proven?"),
-    ("P", r"demonstrat(?:es|ed|ing)|negative|positive|avid|non ?diagnostic|results?|tolerated"),
-    ("T", _PERIOD),
-    ("B", r"previous(?:ly)?(?: (?:recommend|advis|suggest)ed)?|prior(?! to)|recent|outside|last"),
-    ("B", r"earlier|old|baseline|current|today'?s|this is|history of|s/p|post|underwent|had"),
-    ("B", r"lost to|(?:stable|unchanged|seen|noted|visible|resolved|larger|smaller) (?:at|on)"),
-    ("B", r"since|compar\w+ (?:to|with)"),
-    ("BS", "this (?:follow ?up|ct|scan|exam(?:ination)?|study|screening)"),
-    ("X", r"unnecessary|unwarranted|contraindicated|not (?:feasible|possible|safe)"),
-    ("XN", r"(?:declin|refus)e[ds]|deferred|cancell?ed|discontinued"),
-    ("NA", r"(?:should|would|could|can|will|must|need) ?not(?: be)?"),
-    ("N", r"not?|\w+n't|neither|never|without|avoid|defer|discontinue|stop|against"),
-    ("N", r"rather than|instead of|too small"),
-    ("W", rf"(?:(?:ct|image|ultrasound) guided )?(?:{_WORKUP})"),
-    ("F", _FOLLOWUP),
-    ("LS", "ldcts?|cxr"),
-    ("S", _SCAN),
-    ("A", _ADVISING),
-    ("OS", r"ultraso\w+|sonogra\w+|mammogra\w+|echo\w*|colonoscopy|dexa"),
-    ("O", _OTHER_CONCERN),
-    ("L", _LUNGS),
-    ("M&", rf"(?:{_LESION}) (?:with|causing)"),
-    ("M", _LESION),
-    ("&", "and(?:/or)?|n?or"),
-    (";", r"but|however|so|therefore|if|unless|which|because|given|although|then|otherwise"),
-    ("", r"routine|further|additional|dedicated|specific|immediate|urgent|prompt|longer|other"),
-    ("", r"short|term|interval|close|low|dose|contrast|enhanced|diagnostic|fdg|tissue|needle"),
-    ("", r"core|percutaneous|surgical|multidisciplinary|amenable|candidate|currently"),
-)
+# Such a section ends at the next heading, or else with its sentence.
+_PREAMBLE = rf"(?s)(?<![a-z]){words.PREAMBLE}(?:[^:]*?(?={words.HEADING})|.*?(?=\.\s|\z))"
 
 # A period, some steps with their attributes, and a list of such, as they appear in an outline.
 _TIME = "[0-9]++T"
-_STEPS = rf"(?:{_TIME})?[LO]?[WSF][WSFL]{{0,8}}+"
+_STEPS = rf"(?:{_TIME})?[LO]{{0,2}}[WSF][WSFL]{{0,8}}+"
 _LISTED = rf"{_STEPS}(?:(?:,{_STEPS}){{0,8}},?&{_STEPS}){{0,8}}"
-_NO_LUNG = "[^LM.]"
 
-# What is struck from an outline, in this order. E marks a lesion of another organ.
-_STRUCK = (
-    # Past: "prior CT and PET", "PET from 2019 was negative".
-    (rf"(?:(?<=P)BA|B[wL]?)(?:{_TIME})?(?:F?L?(?:W|S{{1,2}})|F)(?:&B?[WS](?!A))?", "w"),
+# What is rewritten in an outline, in this order.
+_RULES = (
+    # "CT findings suggest infection" advises nothing, and "ENT referral" nothing for the lungs.
+    (r"V(?=[^.;]{0,12}[WCSF])", "A"),
+    (r"V", "w"),
+    (r"(?<=[.;,A&])wC(?![LMW])|(?<![LW])Cw(?![wA]{0,3}[LMW])", "OW"),
+    (r"C", "W"),
+    # Past: "prior CT and PET", "was referred", "PET from 2019 was negative".
+    (rf"(?:(?<=P)BA|B[wL]?)(?:{_TIME})?(?:F?L?(?:W|S{{1,2}})|F)(?:&B?L?[WS](?!A))?", "w"),
     (rf"{_LISTED}[wLMO]{{0,3}}N?PB?N?A?", "w"),
     # Refused: "biopsy is not indicated", "no need for CT or PET", "but not PET".
-    (rf"{_LISTED}(?:{_TIME})?[wLM]{{0,4}}(?:A?NA++(?![LO]?[WSF])|A?X)", "w"),
-    (rf"Nw{{0,2}}A{{0,2}}w?{_LISTED}(?:{_TIME})?A?", "w"),
-    # Named after another organ: "cardiology referral", "MRI of the liver in 6 months".
+    (rf"{_LISTED}(?:{_TIME})?[wLM]{{0,4}}(?:A?NA++(?![LO]?[WSF])|[A,]?X)", "w"),
+    (rf"Nw{{0,2}}(?:A{{1,2}}&?)?w?{_LISTED}(?:{_TIME})?A?", "w"),
+    # Named after another organ: "cardiology referral", "MRI of the liver". E is a lesion of one.
     (r"O{1,3}w?M|Mw{0,2}O", "E"),
-    (rf"(?<!L)(?:F?[OE][WSF]{{1,3}}|[WSF]{{1,3}}w?[OE])(?![WSF]{{0,3}}[,&]?L)(?:A?{_TIME})?", "O"),
+    (r"OS&W", "OS"),
+    (rf"(?<!L)(?:F?[OE][WSF]{{1,3}}|[WSF]{{1,3}}w?[OE])(?![,&]?L(?![WS]))(?:A?{_TIME})?", "O"),
     # Asked for because of one: "referral is advised for the aneurysm", "liver lesion, suggest MRI".
     (r"(?<=[.;])[^LM.;&]*?[WSF][Aw0-9T]{0,12}[OE][^LM.;&,]*+(?=[.;,])", "O"),
-    (rf"(?<=[.;])[^LMN.;WSFA]*[OE][^LM.,;A]*+[,;A]{_NO_LUNG}*+(?=\.)", "O"),
-    (rf"(?<=\.)[wE,]*E[w,]*+\.{_NO_LUNG}*+(?=\.)", "O"),
+    (r"(?<=[.;])[^LMN.;WSFAOE]*+[OE][^LM.,;A]*+[,;A][^LM.]*+(?=\.)", "O"),
+    (r"(?<=\.)[w,]*+E[wE,]*+\.[^LM.]*+(?=\.)", "O"),
 )
 
-# A clause that asks for its steps: it advises, sets a time, or is nothing but steps.
-_CLAUSE = "[^.;]"
-_REQUEST = (
-    rf"(?<=[.;])(?={_CLAUSE}*A){_CLAUSE}++"
-    rf"|(?:{_TIME})L?[WSF]{_CLAUSE}*+|{_LISTED}w?,?{_TIME}{_CLAUSE}*+"
-    rf"|(?<=[.;,])(?:M?{_LISTED}(?=[.;,])|F(?![LM]*+(?<=M)[w,]){_CLAUSE}*+)"
+# Steps are asked for if their clause advises or sets a time, or if they stand by themselves.
+_REQUEST = "|".join(
+    [
+        r"(?<=[.;])(?=[^.;]*A)[^.;]++",
+        rf"{_TIME}L?[WSF]++(?!,[NwL]*M)[^.;]*+",
+        rf"{_LISTED}[wLM]{{0,3}},?{_TIME}[^.;]*+",
+        rf"(?<=[.;,])(?=[MLS&,]{{0,9}}[WF])M?{_LISTED}(?=[.;,])",
+        r"(?<=[.;,])F(?![wL]{0,3}M)[^.;]*+",
+    ]
 )
 
 # The time of a work-up is not that of a scan.
-_WORKUP_TIME = rf"(?<![SF]&)W[LMAw]*+{_TIME}(?!L?[SF])|{_TIME}F?L?W"
-
-# How the words for a step, and for its time, begin. Only sentences with one of them are read.
-_STEP_STEMS = r"""pet mr posit magnet biops fna ebus needle sampl bronchos direct work\W*up
-    tissue\W+[dcp] histol pathol consult refer board confer mdt pulmonol oncol surg ldct hrct ct
-    comput scan imaging exam stud screen radiog ray xray cxr follow fu\b f/u f-u repeat surveil
-    monitor return re\W?(?:biops|check|scan|screen|imag|assess|evaluat) timing""".split()
-
-# Grouped by their first letter, few of the stems are tried on any word.
-_BY_INITIAL = groupby(sorted(_STEP_STEMS), lambda stem: stem[0])
-_STEP_WORD = "(?<![a-z])(?:{})".format(
-    "|".join(f"{initial}(?:{'|'.join(s[1:] for s in stems)})" for initial, stems in _BY_INITIAL)
-)
+_WORKUP_TIME = rf"(?<![SF]&L?)W[LMAw]*+{_TIME}(?!L?[SF])|{_TIME}F?L{{0,2}}W"
 
 
 def advised(text: str) -> str:
@@ -191,45 +73,59 @@ def advised(text: str) -> str:
     scan or any follow-up, else `NO_STEP`, as it is for a null text. Conditional advice counts. Of
     several periods the shortest is taken and of a range its upper end; null if there is none.
     """
-    step = first_case(
-        [("contains(asked, 'W')", str(WORKUP)), ("asked RLIKE '[SF]'", str(SCAN))], str(NO_STEP)
-    )
+    scan = "asked RLIKE '[SF]'"
+    step = first_case([("contains(asked, 'W')", f"{WORKUP}"), (scan, f"{SCAN}")], f"{NO_STEP}")
     periods = all_matches(replaced("asked", _WORKUP_TIME, ""), "[0-9]+")
-    days = f"IF(asked RLIKE '[SF]', array_min(CAST({periods} AS array<int>)), NULL)"
-    standing = reduce(lambda left, rule: replaced(left, *rule), _STRUCK, outline(text))
-    requests = f"regexp_extract_all({standing}, {regex(_REQUEST, any_case=False)}, 0)"
+    days = f"IF({scan}, array_min(CAST({periods} AS array<int>)), NULL)"
+    requests = _matches(_rewritten(outline(text), _RULES), _REQUEST)
     return let("asked", f"array_join({requests}, '.')", struct(step=step, days=days))
 
 
 def outline(text: str) -> str:
-    """The letters of each sentence that may name a step, and of any before it about a lesion."""
-    unescaped = rf"replace(lower(coalesce({text}, '')), r'\r\n', '\n')"
-    respelled = reduce(lambda left, rule: replaced(left, *rule), _RESPELLINGS.items(), "sentence")
-    wordings = "|".join(wording for _, wording in _LEXICON)
-    token = regex(rf"(?! )(?:(?:{wordings})(?!\w)|[0-9.]++ ?[mc]m|\w++|[,;:])", any_case=False)
-    letters = f"transform(regexp_extract_all({respelled}, {token}, 0), token -> {_letter()})"
-
-    wanted = f"named[i] OR get(named, i + 1) AND sentence RLIKE {literal(_LESION)}"
-    each = f"transform(sentences, (sentence, i) -> IF({wanted}, array_join({letters}, ''), ''))"
-    named = f"transform(sentences, sentence -> sentence RLIKE {literal(_STEP_WORD)})"
+    """The letters of each sentence that may name a step, and of one about a lesion before it."""
+    wordings = "|".join(wording for _, wording in words.LEXICON)
+    token = rf"(?! )(?:(?:{wordings})(?!\w)|[0-9.]++ ?[mc]m|\w++|[,;:])"
+    tokens = _matches(_rewritten("sentence", words.RESPELLINGS.items()), token)
+    letters = f"array_join(transform({tokens}, token -> {_letters('token')}), '')"
+
+    wanted = f"named[i] OR get(named, i + 1) AND sentence RLIKE {literal(words.LESION)}"
+    each = f"transform(sentences, (sentence, i) -> IF({wanted}, {letters}, ''))"
+    named = f"transform(sentences, sentence -> sentence RLIKE {literal(_any_stem())})"
     joined = let("named", named, f"concat('.', array_join({each}, '.'), '.')")
-    return let("sentences", phrases(replaced(unescaped, _PREAMBLE_TEXT, ". ")), joined)
+    unescaped = rf"replace(lower(coalesce({text}, '')), r'\r\n', '\n')"
+    return let("sentences", phrases(replaced(unescaped, _PREAMBLE, ". ")), joined)
+
+
+def _any_stem() -> str:
+    """Grouped by their first letter, few of the stems are tried on any word."""
+    groups = groupby(sorted(words.STEP_STEMS), lambda stem: stem[0])
+    choices = (f"{initial}(?:{'|'.join(stem[1:] for stem in stems)})" for initial, stems in groups)
+    return f"(?<![a-z])(?:{'|'.join(choices)})"
 
 
-def _letter() -> str:
-    cases = [("token IN (',', ':')", "','"), ("token = ';'", "';'"), (one_of("token", _GLUE), "''")]
-    for letter, wording in _LEXICON:
-        spelled = f"concat({_days('token')}, 'T')" if letter == "T" else literal(letter)
-        cases.append((holds("token", rf"^(?:{wording})\z", any_case=False), spelled))
+def _letters(token: str) -> str:
+    cases = [(one_of(token, ",:"), "','"), (f"{token} = ';'", "';'")]
+    cases.append((one_of(token, words.FILLERS), "''"))
+    for letters, wording in words.LEXICON:
+        spelled = f"concat({_days(token)}, 'T')" if letters == "T" else literal(letters)
+        cases.append((holds(token, rf"^(?:{wording})\z", any_case=False), spelled))
     return first_case(cases, "'w'")
 
 
 def _days(period: str) -> str:
-    def looked_up(table: dict[str, int], key: str) -> str:
-        entries = ", ".join(f"{literal(name)}, {value}" for name, value in table.items())
-        return f"map({entries})[{key}]"
-
-    upper_end = regex(rf"(?<![a-z0-9.])({_AMOUNT}) ?({_UNIT})\z", any_case=False)
+    upper_end = regex(rf"(?<![a-z0-9.])({words.AMOUNT}) ?({words.UNIT})\z", any_case=False)
     amount, unit = (f"regexp_extract({period}, {upper_end}, {group})" for group in (1, 2))
-    number = f"coalesce(try_cast({amount} AS double), {looked_up(_AMOUNTS, amount)})"
-    return f"int(round({number} * {looked_up(_UNIT_DAYS, f'left({unit}, 1)')}))"
+    number = f"coalesce(try_cast({amount} AS double), {_map(words.AMOUNTS)}[{amount}])"
+    return f"int(round({number} * {_map(words.UNIT_DAYS)}[left({unit}, 1)]))"
+
+
+def _map(table: Mapping[str, int]) -> str:
+    return f"map({', '.join(f'{literal(key)}, {value}' for key, value in table.items())})"
+
+
+def _matches(text: str, pattern: str) -> str:
+    return f"regexp_extract_all({text}, {regex(pattern, any_case=False)}, 0)"
+
+
+def _rewritten(text: str, rules: Iterable[tuple[str, str]]) -> str:
+    return reduce(lambda so_far, rule: replaced(so_far, *rule), rules, text)
