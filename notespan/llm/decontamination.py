@@ -1,29 +1,39 @@
 """Finding and cutting out benchmark passages, with an FM-index over each shard of the corpus.
 
-A shard is a few megabytes of whole documents, indexed by the task that reads them, so the corpus is
-not shuffled. Words are runs of ASCII letters, digits and any other script, with A-Z in lower case;
-they are compared exactly, not by hash.
+A shard is a few megabytes of whole documents, indexed by the task that reads them. The benchmark is
+cut into windows once, and all its blocks pass through each index, so the corpus is read once and
+not shuffled whatever the benchmark's size. Words are runs of ASCII letters, digits and any other
+script, with A-Z in lower case; they are compared exactly, not by hash.
 """
 
 from __future__ import annotations
 
-import math
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notespan.llm import arrays, corpus
 from notespan.llm.fm_index import FMIndex
-from notespan.llm.words import LETTERS_AND_DIGITS, SPANS_TYPE, Spans, Words
-from notespan.operators.joins import lookup
-from notespan.sources.scratch import materialize
+from notespan.llm.side_input import SideInput
+from notespan.llm.words import LETTERS_AND_DIGITS, SPANS_TYPE, Spans, Words, text_portions
 
 _HITS_TYPE = f"""n_words bigint, n_hit bigint, hit_spans {SPANS_TYPE}, item_ids array<string>,
     clean_text string"""
+_CLEAN_TYPE = "n_words bigint, n_hit bigint, clean_text string"
+
+# A block of the benchmark: its words as numbers, and the item, start and length of every window. A
+# window can only occur if its anchor does, a run of half its length that it shares with neighbours.
+_NUMBERS = ("words", "item_of", "starts", "lengths", "anchor_of", "anchor_starts", "anchor_lengths")
+_BLOCK_TYPE = ", ".join(
+    ["item_ids array<string>", "vocabulary array<binary>"]
+    + [f"{name} array<int>" for name in _NUMBERS]
+    + ["bytes bigint"]
+)
 
 # In the indexed text, symbol 1 ends a document and words are numbered from 2.
 _DOCUMENT_END, _FIRST_WORD = 1, 2
@@ -34,119 +44,156 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 10,
     shard_bytes: int = 2 << 20,
-    benchmark_block_bytes: int = 8 << 20,
+    benchmark_block_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Mark every word of a document that lies in an occurrence of a benchmark window.
 
     A window is ``window`` consecutive words of an item, or all words of a shorter item. Null and
     empty texts have no words, on either side. Every document row is judged by itself, whatever its
-    id. An item without an id marks words but is not listed.
+    id. An item without an id marks words but is not listed. An empty benchmark marks nothing, and
+    an empty corpus gives an empty result.
 
     Args:
         benchmark: ``item_id`` and ``text``.
         shard_bytes: The text under one index. A longer document is a shard by itself.
-        benchmark_block_bytes: How much of the benchmark is sent to the tasks at once. The corpus is
-            read once for each such block.
+        benchmark_block_bytes: How much of the benchmark's text a task searches at once.
 
     Returns:
         The documents with ``n_words``, ``n_hit``, the merged ``hit_spans`` of word numbers, the
         distinct ``item_ids`` as sorted strings, and ``clean_text``, the text without those spans.
     """
+    blocks = _prepared(benchmark, window, benchmark_block_bytes)
+    found = _by_shard(docs, partial(_hits, blocks=blocks), _HITS_TYPE, shard_bytes)
+    item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
+    return found.withColumn("item_ids", item_ids)
+
+
+def remove_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    shard_bytes: int = 2 << 20,
+    benchmark_block_bytes: int = 2 << 20,
+) -> DataFrame:
+    """Like `find_contamination`, but cut until no benchmark window is left in ``clean_text``.
+
+    A cut joins the words around it, which may form another window. So a task searches the texts
+    that it has changed again. ``n_hit`` counts all words that were cut out of the ``n_words``.
+    """
+    blocks = _prepared(benchmark, window, benchmark_block_bytes)
+    return _by_shard(docs, partial(_cleaned, blocks=blocks), _CLEAN_TYPE, shard_bytes)
+
+
+def _by_shard(docs: DataFrame, work: Callable, result_type: str, shard_bytes: int) -> DataFrame:
+    found = corpus.with_fields(docs, corpus.text_function(work, result_type, shard_bytes)("text"))
+    return found.withColumn("clean_text", F.coalesce("clean_text", "text"))
+
+
+def _prepared(benchmark: DataFrame, window: int, block_bytes: int) -> SideInput:
     if window < 1:
         raise ValueError("A window has at least one word.")
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in (batch.columns for batch in batches):
+            for rows in text_portions(texts, block_bytes):
+                yield _block(ids[rows], texts[rows], window)
+
     items = benchmark.selectExpr("string(item_id) AS item_id", "text").distinct()
-    item_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    blocks = math.ceil(item_bytes / benchmark_block_bytes)
-
-    def search(block: int, earlier_spans: Column) -> Column:
-        chosen = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow()
-        work = partial(_search_shard, items=chosen, window=window)
-        return corpus.text_function(work, _HITS_TYPE, shard_bytes)("text", earlier_spans)
-
-    earlier = corpus.unused_name(docs, "earlier")
-    no_spans = F.lit(None).cast(SPANS_TYPE)
-    marked = _with_hits(docs, earlier, (search(block, no_spans) for block in range(1, blocks)))
-    found = corpus.with_fields(marked, search(0, F.col(earlier)["hit_spans"]))
-    item_ids = F.concat("item_ids", F.coalesce(F.col(earlier)["item_ids"], F.array()))
-    return found.withColumns(
-        {
-            "item_ids": F.sort_array(F.array_distinct(F.array_compact(item_ids))),
-            "clean_text": F.coalesce("clean_text", "text"),
-        }
-    ).drop(earlier)
-
-
-def _with_hits(docs: DataFrame, name: str, searches) -> DataFrame:
-    """Run each search as a pass of its own, and attach all their hits to the texts they were in."""
-    digest = F.sha2("text", 256).alias("digest")
-    passes = [
-        materialize(
-            docs.select(digest, search.alias("hits"))
-            .where("hits.n_hit > 0")
-            .select("digest", "hits.hit_spans", "hits.item_ids")
-            .dropDuplicates(["digest"])
-        )
-        for search in searches
-    ]
-    if not passes:
-        nothing = F.lit(None).cast(f"struct<hit_spans: {SPANS_TYPE}, item_ids: array<string>>")
-        return docs.withColumn(name, nothing)
-    united = (F.flatten(F.collect_list(part)).alias(part) for part in ("hit_spans", "item_ids"))
-    hits = reduce(DataFrame.union, passes).groupBy("digest").agg(F.struct(*united).alias("hits"))
-    packed = docs.select(F.struct("*").alias("doc"), digest)
-    joined = lookup(packed, materialize(hits), "digest", spread_by="doc.doc_id")
-    return joined.select("doc.*", F.col("hits").alias(name))
-
-
-def _search_shard(
-    texts: pa.Array, earlier_spans: pa.ListArray, items: pa.Table, window: int
-) -> pa.StructArray:
+    return SideInput(items.mapInArrow(prepare, _BLOCK_TYPE), F.col("bytes"), batch_rows=1)
+
+
+def _block(item_ids: pa.Array, texts: pa.Array, window: int) -> pa.RecordBatch:
     words = Words(texts, LETTERS_AND_DIGITS)
     numbered = words.values().dictionary_encode()
-    symbols = numbered.indices.to_numpy() + _FIRST_WORD
-    index = FMIndex(np.insert(symbols, words.bounds[1:], _DOCUMENT_END))
-    document_starts = words.bounds + np.arange(len(words.bounds))
-
-    item_symbols, item_of, starts, lengths = _windows(items, numbered.dictionary, window)
-    first_rows, counts = index.search(item_symbols, starts, lengths)
-
-    # Equal windows, of one item or of many, are one phrase and are located once.
-    phrase_keys = first_rows * (window + 1) + lengths
-    occurring = np.flatnonzero(counts)
-    occurring = occurring[np.argsort(phrase_keys[occurring])]
-    phrase_starts, phrase_sizes = arrays.runs(phrase_keys[occurring])
-    phrases = occurring[phrase_starts]
-
-    positions = index.locate(arrays.ranges(first_rows[phrases], counts[phrases]))
-    phrase_of = arrays.owners(counts[phrases])
-    rows = np.searchsorted(document_starts, positions, "right") - 1
-    begins = positions - document_starts[rows]
-    spans = Spans(rows, begins, begins + lengths[phrases][phrase_of])
-    spans = spans.merged(Spans.of_column(earlier_spans))
-
-    rows, phrase_of = _distinct_pairs(rows, phrase_of)
-    windows = occurring[arrays.ranges(phrase_starts[phrase_of], phrase_sizes[phrase_of])]
-    rows, found_items = _distinct_pairs(np.repeat(rows, phrase_sizes[phrase_of]), item_of[windows])
-    item_ids = items["item_id"].take(found_items).combine_chunks().cast(pa.string())
+    per_item = np.maximum(words.counts - window + 1, words.counts > 0)
+    item_of, starts = arrays.owners(per_item), arrays.ranges(words.bounds[:-1], per_item)
+    lengths = np.minimum(words.counts, window)[item_of]
+
+    halves = (lengths + 1) // 2
+    anchors = starts + (words.bounds[item_of] - starts) % halves
+    is_new = arrays.changes(anchors)
+    numbers = [numbered.indices.to_numpy(), item_of, starts, lengths]
+    numbers += [np.cumsum(is_new) - 1, anchors[is_new], halves[is_new]]
+    parts = [item_ids, numbered.dictionary.cast(pa.binary())]
+    parts += [pa.array(part, pa.int32()) for part in numbers]
+    row = [*(arrays.lists(part, [len(part)]) for part in parts), [sum(p.nbytes for p in parts)]]
+    return pa.record_batch(row, ["item_ids", "vocabulary", *_NUMBERS, "bytes"])
+
+
+class _IndexedShard:
+    """Whole documents under one FM-index."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.words = Words(texts, LETTERS_AND_DIGITS)
+        numbered = self.words.values().dictionary_encode()
+        symbols = numbered.indices.to_numpy() + _FIRST_WORD
+        self._vocabulary = numbered.dictionary
+        self._index = FMIndex(np.insert(symbols, self.words.bounds[1:], _DOCUMENT_END))
+        self._document_starts = self.words.bounds + np.arange(len(self.words.bounds))
+
+    def hits(self, block: pa.RecordBatch) -> tuple[Spans, np.ndarray, pa.Array]:
+        """The spans that a block's windows cover, and the distinct pairs of row and item id."""
+        words, item_of, starts, lengths, anchor_of, *anchors = (
+            block[name].flatten().to_numpy() for name in _NUMBERS
+        )
+        numbers = arrays.places_in(block["vocabulary"].flatten(), self._vocabulary).take(words)
+        symbols, unknown = numbers + _FIRST_WORD, arrays.bounds_of(numbers < 0)
+
+        def occurring(starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+            spelled = np.flatnonzero(unknown[starts + lengths] == unknown[starts])
+            first_rows, counts = self._index.search(symbols, starts[spelled], lengths[spelled])
+            return [part[counts > 0] for part in (spelled, first_rows, counts)]
+
+        hopeful = np.flatnonzero(np.isin(anchor_of, occurring(*anchors)[0], kind="table"))
+        found, first_rows, counts = occurring(starts[hopeful], lengths[hopeful])
+        item_of, lengths = item_of[hopeful[found]], lengths[hopeful[found]]
+
+        # Equal windows, of one item or of many, are one phrase and are located once.
+        order = np.argsort(phrase_keys := first_rows << 32 | lengths)
+        phrase_starts, phrase_sizes = arrays.runs(phrase_keys[order])
+        phrases = order[phrase_starts]
+
+        positions = self._index.locate(arrays.ranges(first_rows[phrases], counts[phrases]))
+        phrase_of = arrays.owners(counts[phrases])
+        rows = np.searchsorted(self._document_starts, positions, "right") - 1
+        begins = positions - self._document_starts[rows]
+        spans = Spans(rows, begins, begins + lengths[phrases][phrase_of])
+
+        rows, phrase_of = _distinct_pairs(rows, phrase_of)
+        windows = order[arrays.ranges(phrase_starts[phrase_of], phrase_sizes[phrase_of])]
+        rows, items = _distinct_pairs(np.repeat(rows, phrase_sizes[phrase_of]), item_of[windows])
+        return spans, rows, block["item_ids"].flatten().take(items).cast(pa.string())
+
+
+def _hits(texts: pa.Array, blocks: Iterable[pa.RecordBatch]) -> pa.StructArray:
+    shard, nothing = _IndexedShard(texts), np.empty(0, np.int64)
+    spans, rows, item_ids = Spans(nothing, nothing, nothing), [nothing], [pa.array([], pa.string())]
+    for more_spans, more_rows, more_ids in map(shard.hits, blocks):
+        spans = spans.merged(more_spans)
+        rows.append(more_rows)
+        item_ids.append(more_ids)
+    rows = np.concatenate(rows)
+    by_row = pa.concat_arrays(item_ids).take(np.argsort(rows))
     return arrays.structs(
-        n_words=words.counts,
+        n_words=shard.words.counts,
         n_hit=spans.covered(len(texts)),
         hit_spans=spans.column(len(texts)),
-        item_ids=arrays.lists(item_ids, np.bincount(rows, minlength=len(texts))),
-        clean_text=words.without(spans),
+        item_ids=arrays.lists(by_row, np.bincount(rows, minlength=len(texts))),
+        clean_text=shard.words.without(spans),
     )
 
 
-def _windows(items: pa.Table, vocabulary: pa.Array, window: int) -> tuple[np.ndarray, ...]:
-    """The items in a shard's symbols, and the item, start and length of each window it spells."""
-    words = Words(items["text"].combine_chunks(), LETTERS_AND_DIGITS)
-    numbers = pc.index_in(words.values(), vocabulary).fill_null(-1).to_numpy()
-    per_item = np.maximum(words.counts - window + 1, words.counts > 0)
-    item_of, starts = arrays.owners(per_item), arrays.ranges(words.bounds[:-1], per_item)
-    lengths = np.minimum(words.counts, window)[item_of]
-    unknown = arrays.bounds_of(numbers < 0)
-    spelled = unknown[starts + lengths] == unknown[starts]
-    return numbers + _FIRST_WORD, item_of[spelled], starts[spelled], lengths[spelled]
+def _cleaned(texts: pa.Array, blocks: Iterable[pa.RecordBatch]) -> pa.StructArray:
+    found = _hits(texts, blocks)
+    lost, clean = found.field("n_hit").to_numpy().copy(), found.field("clean_text")
+    changed = lost > 0
+    while changed.any():
+        again = _hits(suspects := clean.filter(changed), blocks)
+        cleaner = pc.coalesce(again.field("clean_text"), suspects)
+        clean = pc.replace_with_mask(clean, changed, cleaner)
+        lost[changed] += (more := again.field("n_hit").to_numpy())
+        changed[changed] = more > 0
+    return arrays.structs(n_words=found.field("n_words"), n_hit=lost, clean_text=clean)
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
