@@ -1,8 +1,9 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
-Every stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns they were given. A null text counts as empty. Empty texts pass
-the first three stages and are left out of the mix, to which they would add nothing.
+Every stage takes the session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns they were given. A null text counts as empty. Empty texts pass the
+first three stages and are left out of the mix, to which they would add nothing. Every stage reads
+texts of any length whole, and makes an empty table of an empty table.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notespan.llm import corpus, jobs
-from notespan.llm.decontamination import find_contamination
+from notespan.llm.decontamination import remove_contamination
 from notespan.llm.jaccard import drop_near_copies
 from notespan.llm.mixing import cyclic_weights, mix_sources
 from notespan.sources.scratch import Workspace, materialize
@@ -21,7 +22,11 @@ OUTPUT_SETTING = "spark.notespan.tokens.dir"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a classifier learned from the folder's labelled documents rejects."""
+    """Drop the rows that a classifier learned from the folder's labelled documents rejects.
+
+    Every row is scored by itself, on its whole text, so repeated rows go or stay together. An
+    empty table stays empty.
+    """
     scored = jobs.toxicity_model(spark, sf_dir).score(_packed(docs))
     return scored.where(F.col("score") < jobs.TOXIC_FROM).select("row.*")
 
@@ -30,13 +35,18 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Of each group of exact and near copies, keep the document with the least id.
 
     Rows without an id all stay; of rows that share one, at most that with the greatest text does.
+    A very long text is compared by all its shingles, and an empty table stays empty.
     """
     return drop_near_copies(docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out of the texts, and drop the rows that consisted of nothing else."""
-    found = find_contamination(_packed(docs), corpus.read(spark, sf_dir, "benchmark"))
+    """Cut benchmark passages out of the texts, and drop the rows that consisted of nothing else.
+
+    Cutting goes on until no passage is left, in a text of any length. Repeated rows are cut alike,
+    and an empty table stays empty.
+    """
+    found = remove_contamination(_packed(docs), corpus.read(spark, sf_dir, "benchmark"))
     cleaned = F.col("row").withField("text", F.col("clean_text"))
     if "n_chars" in docs.columns:
         length = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
@@ -46,13 +56,21 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat rows until each source has its share of the words."""
+    """Drop or repeat rows until each source has its share of the words.
+
+    A row is taken whole or not at all, however long. Repeated rows each count, and an empty table
+    stays empty.
+    """
     weights = cyclic_weights(docs, jobs.SOURCE_WEIGHTS)
     return mix_sources(docs, weights, jobs.MIX_BUDGET, jobs.MAX_PASSES)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row as token ids, and return its place, length and checksum in the files."""
+    """Write every row as token ids, and return its place, length and checksum in the files.
+
+    A very long text is one sequence like any other, and a repeated row is written each time. An
+    empty table makes an empty store.
+    """
     return jobs.stored_tokens(docs, spark.conf.get(OUTPUT_SETTING, None))
 
 
