@@ -1,6 +1,6 @@
 """A capture index over WARC archives, built by an external merge.
 
-Each archive yields a run of captures that is sorted by URL key and time. Sampled splitters cut all
+Each archive yields runs of captures that are sorted by URL key and time. Sampled splitters cut all
 runs at the same keys, and one task per key range merges its slices of the runs with a loser tree.
 Splitters are whole sort keys, so the history of a much-crawled URL is spread over several ranges.
 """
@@ -8,6 +8,7 @@ Splitters are whole sort keys, so the history of a much-crawled URL is spread ov
 from __future__ import annotations
 
 import bisect
+import itertools
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from notespan.llm import arrays
-from notespan.llm.warc import Record, archive_files, records
+from notespan.llm.warc import Record, archive_files, open_archive, records
 from notespan.operators.joins import lookup
 from notespan.sources.scratch import Workspace, materialize
 
@@ -49,6 +50,8 @@ _SLICE = pa.schema({"key_range": pa.int64(), "captures": pa.list_(_CAPTURE)})
 _PLACE = pa.schema({"key_range": pa.int64(), "position": pa.int64(), "visit": pa.int64()})
 _MERGED = pa.schema([*_CAPTURE, *_PLACE])
 
+_RUN_CAPTURES = 20_000
+
 _SAMPLES_PER_RANGE = 16
 
 # Bounds the splitters that every task is sent. Beyond it, ranges grow instead.
@@ -101,10 +104,13 @@ def merge_runs(runs: Iterable[Iterable], key: Callable[[Any], Any]) -> Iterator:
 
 
 def capture_histories(
-    spark: SparkSession, path: str, captures_per_range: int = 50_000
+    spark: SparkSession, path: str, captures_per_range: int = 50_000, *, foreign: bool = False
 ) -> DataFrame:
     """Index a folder of archives. Captures of one URL at the same second are ordered by record id.
 
+    An unfinished folder is refused, unless it is ``foreign``; see `archive_files`. A folder without
+    records gives an empty index.
+
     Returns:
         One row per response or revisit record, with ``position``, its rank from 0 in the order of
         ``url_key`` and ``timestamp``, and ``visit``, its number from 1 in that URL's history.
@@ -113,7 +119,7 @@ def capture_histories(
         and ``refers_to``, the page that holds a revisit's payload.
     """
     with Workspace() as workspace:
-        archives = archive_files(spark, path)
+        archives = archive_files(spark, path, foreign)
         runs = workspace.store(archives.mapInArrow(_sorted_runs, from_arrow_schema(_RUN)))
         cut = partial(_cut, splitters=_splitters(runs, captures_per_range))
         slices = runs.mapInArrow(cut, from_arrow_schema(_SLICE))
@@ -124,9 +130,10 @@ def capture_histories(
 def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            name, data = path.rpartition("/")[2], memoryview(content.as_buffer())
-            found = (_capture(record, name) for record in records(data))
-            yield pa.record_batch([[sorted(found, key=itemgetter(*_SORT_KEY))]], _RUN)
+            with open_archive(path, content) as archive:
+                found = (_capture(record, path.rpartition("/")[2]) for record in records(archive))
+                for run in itertools.batched(found, _RUN_CAPTURES):
+                    yield pa.record_batch([[sorted(run, key=itemgetter(*_SORT_KEY))]], _RUN)
 
 
 def _capture(record: Record, archive: str) -> dict:

@@ -2,6 +2,8 @@
 
 Every record is a gzip member of its own, so it can be fetched by offset. A payload that several
 pages share is stored once; the other pages become revisit records that point to it.
+
+A folder of archives counts only once it holds a marker, which is the last thing to be written.
 """
 
 from __future__ import annotations
@@ -13,17 +15,18 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notespan.llm import corpus
+from notespan.llm.side_input import open_file
 from notespan.operators.joins import lookup
+from notespan.session import default_settings
 from notespan.sources.files import Folder
-from notespan.sources.scratch import Workspace
+from notespan.sources.scratch import FRUGAL_SETTINGS, Workspace
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
@@ -34,6 +37,12 @@ _READ_BYTES = 16 << 10
 # On an object store a rename is a copy, for which the caller only waits.
 _RENAMES_AT_ONCE = 32
 
+# The markers: one names the draft folder that Spark has committed, one says all is in place.
+_WRITTEN, _COMPLETE = "_WRITTEN", "_COMPLETE"
+
+# Spark hands a task an archive of up to this size as one value. The task opens a larger one itself.
+_INLINE_BYTES = 64 << 20
+
 
 class Record(NamedTuple):
     """One record: where its gzip member lies, its headers by lower-case name, and its payload."""
@@ -77,92 +86,139 @@ def write_archives(
     path: str,
     crawl_time: str,
     least_revisit_bytes: int = 1000,
-    records_per_archive: int = 10_000,
+    archive_bytes: int = 32 << 20,
 ) -> None:
     """Create a folder of ``.warc.gz`` files with one record for each page.
 
     Of pages with the same payload, the one with the largest id is the response and the others
     revisit it. A null ``html`` is an empty payload, a null ``url`` is ``about:blank``, and a null
-    id counts as the smallest. Rows that tie for the largest id are all responses.
+    id counts as the smallest. Rows that tie for the largest id are all responses. Other columns
+    are ignored, and no pages make a complete folder without records.
+
+    If a run is stopped, running it again on the same folder completes it.
 
     Args:
         pages: ``page_id``, ``url``, ``html`` and, optionally, a timestamp ``captured_at``.
         crawl_time: The time of pages that have none, such as ``2024-05-01T00:00:00Z``.
         least_revisit_bytes: Smaller payloads are always stored, as a revisit would save nothing.
-    """
-    captured = F.to_timestamp(F.lit(crawl_time))
-    if "captured_at" in pages.columns:
-        captured = F.coalesce(F.col("captured_at").try_cast("timestamp"), captured)
-    utc = F.to_utc_timestamp(captured, F.current_timezone())
-    date = F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date")
-    page = F.struct(F.expr("bigint(page_id) AS id"), F.expr("binary(url) AS url"), date)
-    payloads = pages.select(page.alias("page"), F.expr("binary(coalesce(html, '')) AS payload"))
-    # SHA-1 collisions can be manufactured, so a second hash guards the comparison.
-    keyed = payloads.withColumn("content", F.expr("concat(sha1(payload), hex(xxhash64(payload)))"))
-
-    large = keyed.where(F.length("payload") >= least_revisit_bytes).groupBy("content")
-    shared = large.agg(F.max("page").alias("original"), F.count("*").alias("pages"))
-    with Workspace() as workspace:
-        shared = workspace.store(shared.where("pages > 1"))
-        counts = shared.select("content", "pages")
-        joined = lookup(
-            keyed, shared, "content", spread_by="page", key_counts=counts, rows_per_task=10_000
-        )
-        line = corpus.text_function(_lines, "binary", 4 << 20)("payload", "page", "original")
-        writer = joined.select(line.cast("string")).write
-        writer.option("maxRecordsPerFile", records_per_archive).text(path, "none", lineSep="\0")
+        archive_bytes: No file is larger, unless it holds a single record.
 
+    Raises:
+        FileExistsError: If the folder is complete already, or holds other files.
+    """
     folder = Folder(pages.sparkSession, path)
-    written = folder.names()
-    archives = [f"{name.removesuffix('.txt')}.warc.gz" for name in written]
+    if folder.exists(_COMPLETE) or folder.names() and not folder.exists(_WRITTEN):
+        raise FileExistsError(f"{path} holds files already.")
+    if not folder.exists(_WRITTEN):
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with Workspace() as workspace:
+            planned = _with_originals(pages, crawl_time, least_revisit_bytes, workspace)
+            _write_files(planned, f"{folder.path}/{draft}", archive_bytes)
+        folder.publish_text(_WRITTEN, draft)
+
+    draft = folder.read_text(_WRITTEN)
+    left = folder.names(draft)
+    archives = (f"{name.removesuffix('.txt')}.warc.gz" for name in left)
     with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        list(pool.map(folder.move, written, archives))
+        list(pool.map(folder.move, (f"{draft}/{name}" for name in left), archives))
+    folder.publish_text(_COMPLETE, "")
 
 
-def archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """``path`` and ``content`` of every archive in a folder."""
+def archive_files(spark: SparkSession, path: str, foreign: bool = False) -> DataFrame:
+    """The ``path`` of every archive in a folder, and its ``content`` unless it is large.
+
+    Args:
+        foreign: Another tool wrote the archives, so there is no marker to ask for.
+
+    Raises:
+        FileNotFoundError: If `write_archives` has not completed the folder.
+    """
+    if not foreign and not Folder(spark, path).exists(_COMPLETE):
+        raise FileNotFoundError(f"{path} is not a complete folder of archives.")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
-    return files.select("path", "content")
+    small = files.where(F.col("length") <= _INLINE_BYTES).select("path", "content")
+    large = files.where(F.col("length") > _INLINE_BYTES).selectExpr("_metadata.file_path", "NULL")
+    return small.union(large)
+
+
+def open_archive(path: str, content: pa.BinaryScalar) -> BinaryIO:
+    """Inside a task, a row of `archive_files` as a stream."""
+    return pa.BufferReader(content.as_buffer()) if content.is_valid else open_file(path)
 
 
-def records(archive: bytes | memoryview) -> Iterator[Record]:
-    """The response and revisit records of one archive, unpacked one at a time.
+def records(archive: BinaryIO) -> Iterator[Record]:
+    """The response and revisit records of a stream, unpacked one at a time.
 
     Raises:
         ValueError: If the archive ends within a record.
     """
-    offset = 0
-    while offset < len(archive):
-        inflater, pieces, end = zlib.decompressobj(_GZIP_WINDOW), [], offset
+    offset, unread = 0, b""
+    while unread := unread or archive.read(_READ_BYTES):
+        inflater, pieces, length = zlib.decompressobj(_GZIP_WINDOW), [], 0
         while not inflater.eof:
-            piece = archive[end : end + _READ_BYTES]
-            if not piece:
+            if not (piece := unread or archive.read(_READ_BYTES)):
                 raise ValueError(f"The record at offset {offset} is cut off.")
             pieces.append(inflater.decompress(piece))
-            end += len(piece)
-        end -= len(inflater.unused_data)
+            unread = inflater.unused_data
+            length += len(piece) - len(unread)
 
         head, _, block = b"".join(pieces).partition(_BLANK_LINE)
         fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n"))
         headers = {name.lower(): value.strip() for name, _, value in fields}
         if headers.get("warc-type") in ("response", "revisit"):
             payload = block[: int(headers["content-length"])].partition(_BLANK_LINE)[2]
-            yield Record(offset, end - offset, headers, payload)
-        offset = end
+            yield Record(offset, length, headers, payload)
+        offset += length
+
+
+def _with_originals(
+    pages: DataFrame, crawl_time: str, least_revisit_bytes: int, workspace: Workspace
+) -> DataFrame:
+    """Each ``payload`` and ``page``, with the ``original`` page if others have that payload too."""
+    captured = F.to_timestamp(F.lit(crawl_time))
+    if "captured_at" in pages.columns:
+        captured = F.coalesce(F.col("captured_at").try_cast("timestamp"), captured)
+    utc = F.to_utc_timestamp(captured, F.current_timezone())
+    date = F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date")
+    page = F.struct(F.expr("bigint(page_id) AS id"), F.expr("binary(url) AS url"), date)
+    payloads = pages.select(page.alias("page"), F.expr("binary(coalesce(html, '')) AS payload"))
+    # SHA-1 collisions can be manufactured, so a second hash guards the comparison.
+    keyed = payloads.withColumn("content", F.expr("concat(sha1(payload), hex(xxhash64(payload)))"))
 
+    large = keyed.where(F.length("payload") >= least_revisit_bytes).groupBy("content")
+    shared = large.agg(F.max("page").alias("original"), F.count("*").alias("pages"))
+    shared = workspace.store(shared.where("pages > 1"))
+    limits = {"key_counts": shared.select("content", "pages"), "rows_per_task": 10_000}
+    joined = lookup(keyed, shared, "content", spread_by="page", **limits)
+    return joined.select("payload", "page", "original")
 
-def _lines(payloads: pa.Array, pages: pa.Array, originals: pa.Array) -> pa.Array:
-    """Each record as gzip data without its last byte, which is zero.
 
-    Spark's text writer puts that byte back as the line separator. Writing through it gives archives
-    on any file system, each committed exactly once even if tasks are lost or run twice.
+def _write_files(planned: DataFrame, path: str, archive_bytes: int) -> None:
+    """Write each archive as the one line of a text file, its last byte being the line separator.
+
+    Spark's writer reaches any file system, and commits each file once even if tasks run twice.
     """
-    lines = []
-    for row in zip(payloads.to_pylist(), pages.to_pylist(), originals.to_pylist()):
-        member = zlib.compress(_record(*row), 3, _GZIP_WINDOW)
-        # A member's last byte is part of its size. From 16 MiB up, an empty one supplies the zero.
-        lines.append((member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1])
-    return pa.array(lines, pa.binary())
+
+    def line(members: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch([[b"".join([*members[:-1], members[-1][:-1]])]], ["archive"])
+
+    def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, size = [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            member = zlib.compress(_record(**row), 3, _GZIP_WINDOW)
+            # The last byte is part of the size. From 16 MiB up, an empty member supplies the zero.
+            member += gzip.compress(b"", mtime=0) if member[-1] else b""
+            if members and size + len(member) > archive_bytes:
+                yield line(members)
+                members, size = [], 0
+            members.append(member)
+            size += len(member)
+        if members:
+            yield line(members)
+
+    writer = planned.mapInArrow(roll, "archive binary").selectExpr("string(archive)").write
+    with default_settings(planned.sparkSession, FRUGAL_SETTINGS):
+        writer.option("maxRecordsPerFile", 1).text(path, "none", lineSep="\0")
 
 
 def _record(payload: bytes, page: dict, original: dict | None) -> bytes:

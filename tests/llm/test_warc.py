@@ -6,20 +6,23 @@ import collections
 import datetime as dt
 import gzip
 import hashlib
+import io
 import random
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from notespan.llm import jobs
+from notespan.llm import captures, jobs, warc
 from notespan.llm.captures import capture_histories, merge_runs, url_key
 from notespan.llm.cross_check import duckdb_query
 from notespan.llm.warc import records, write_archives
-from tests.llm.support import as_tuples, frame, sql_tuples
+from notespan.sources.files import Folder
+from tests.llm.support import as_tuples, frame, rows_of, sql_tuples
 
 PAGES = "page_id bigint, url string, html string"
 CRAWLED = "2024-05-01T00:00:00Z"
+ARCHIVE_BYTES = 10_000
 
 
 @given(st.lists(st.lists(st.integers(0, 9)).map(sorted), max_size=12))
@@ -59,7 +62,7 @@ def crawl(spark, tmp_path_factory):
     pages += [(302, "http://example.org/huge", "z" * (17 << 20), None)]
     path = tmp_path_factory.mktemp("crawl") / "archives"
     rows = frame(spark, pages, f"{PAGES}, captured_at timestamp")
-    write_archives(rows, str(path), CRAWLED, records_per_archive=30)
+    write_archives(rows, str(path), CRAWLED, archive_bytes=ARCHIVE_BYTES)
     index = capture_histories(spark, str(path), captures_per_range=20).orderBy("position")
     return pages, path, index.collect()
 
@@ -94,16 +97,57 @@ def test_histories_are_ordered_and_numbered_across_ranges(crawl):
     assert visits["org,example)/"] == 100
 
 
+def test_only_a_single_record_makes_an_archive_larger_than_its_bound(crawl):
+    _, path, index = crawl
+    sizes = {file.name: file.stat().st_size for file in path.glob("*.warc.gz")}
+    assert [row.page_id for row in index if sizes[row.archive] > ARCHIVE_BYTES] == [302]
+
+
+def test_a_large_foreign_archive_is_read_as_a_stream(spark, crawl, tmp_path, monkeypatch):
+    _, path, index = crawl
+    monkeypatch.setattr(warc, "_INLINE_BYTES", ARCHIVE_BYTES)
+    monkeypatch.setattr(captures, "_RUN_CAPTURES", 40)
+    whole = b"".join(file.read_bytes() for file in path.glob("*.warc.gz"))
+    (tmp_path / "all in one.warc.gz").write_bytes(whole)
+    assert warc.archive_files(spark, str(tmp_path), foreign=True).first().content is None
+    again = capture_histories(spark, str(tmp_path), foreign=True).orderBy("position").collect()
+    assert [row.record_id for row in again] == [row.record_id for row in index]
+
+
+@pytest.mark.parametrize("failing", ["_WRITTEN", "c001", "_COMPLETE"])
+def test_a_stopped_write_is_refused_until_a_rerun_ends_it(spark, tmp_path, monkeypatch, failing):
+    pages, move = frame(spark, [(key, "u", str(key)) for key in range(250)], PAGES), Folder.move
+
+    def write():
+        write_archives(pages, f"{tmp_path}/a", CRAWLED, archive_bytes=ARCHIVE_BYTES)
+
+    def stopping(folder, name, new_name):
+        if failing in new_name:
+            raise InterruptedError("power cut")
+        move(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", stopping)
+        write()
+    with pytest.raises(FileNotFoundError, match="not a complete"):
+        capture_histories(spark, f"{tmp_path}/a")
+    write()
+    index = capture_histories(spark, f"{tmp_path}/a").collect()
+    assert sorted(row.page_id for row in index) == list(range(250))
+    with pytest.raises(FileExistsError):
+        write()
+
+
 def test_damage_is_reported(crawl):
     _, path, index = crawl
     entry = next(row for row in index if row.page_id == 300)
     member = (path / entry.archive).read_bytes()[entry.offset :][: entry.length]
     with pytest.raises(ValueError, match="cut off"):
-        list(records(member[:-5]))
+        list(records(io.BytesIO(member[:-5])))
     # The payload is corrupted on purpose.
     altered = gzip.compress(gzip.decompress(member).replace(b"\r\n\r\na\r\n", b"\r\n\r\nb\r\n"))
     with pytest.raises(ValueError, match="damaged"):
-        next(records(altered)).payload_digest()
+        next(records(io.BytesIO(altered))).payload_digest()
 
 
 def test_repeated_and_missing_ids_and_clashing_columns(spark, tmp_path):
@@ -118,6 +162,12 @@ def test_no_pages(spark, tmp_path):
     assert capture_histories(spark, f"{tmp_path}/a").collect() == []
 
 
-def test_the_job_equals_its_sql(spark, folder):
-    captures = jobs.warc_captures(spark, folder)
-    assert as_tuples(captures) == sql_tuples(duckdb_query("warc_captures"), folder)
+def test_the_job_equals_plain_python_and_its_sql(spark, folder):
+    pages = sorted((r["page_id"], (r["html"] or "").encode()) for r in rows_of(folder, "pages"))
+    last, expected = {payload: page_id for page_id, payload in pages}, []
+    for page_id, payload in pages:
+        revisits = len(payload) >= 1000 and last[payload] != page_id
+        kind = ("revisit", last[payload]) if revisits else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert as_tuples(jobs.warc_captures(spark, folder)) == sorted(expected, key=repr)
+    assert sql_tuples(duckdb_query("warc_captures"), folder) == sorted(expected, key=repr)
