@@ -2,13 +2,15 @@
 
 Rows are scaled into the unit ball and lifted onto the sphere by one more coordinate; queries are
 scaled onto its equator. The largest inner product is then the least Euclidean distance, which a
-Gaussian projection cut into slots of equal width is sensitive to.
+Gaussian projection cut into slots of equal width is sensitive to. Short rows all end up near the
+pole, so one family of tables serves only rows of about the same length.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -41,33 +43,61 @@ class HashTables:
     factors: np.ndarray
     probes: int
 
+    @property
+    def dimension(self) -> int:
+        """The coordinates of a row."""
+        return self.directions.shape[2] - 1
+
+    def slots(self, rows: np.ndarray) -> np.ndarray:
+        """The slot of each row, as (row, table, function)."""
+        return np.floor(self._project(_lifted(rows / self.radius)))
+
+    def places(self, queries: np.ndarray) -> np.ndarray:
+        """Where each query lies, in slot widths, as (query, table, function)."""
+        return self._project(_on_equator(queries))
+
+    def keys(self, slots: np.ndarray) -> np.ndarray:
+        """The bucket that some slots make in each table."""
+        return (slots.astype(np.int64) * self.factors).sum(axis=2)
+
     def buckets(self, rows: np.ndarray) -> np.ndarray:
         """The bucket of each row in each table."""
-        return self._keys(self._project(_lifted(rows, self.radius)))
+        return self.keys(self.slots(rows))
 
-    def probe(self, queries: np.ndarray) -> np.ndarray:
-        """The buckets to visit as (query, table, probe), the likeliest to hold a neighbour first.
+    def probe(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets to visit as (query, table, probe), likeliest first, and their costs."""
+        return deque(self.probes_by_function(queries), maxlen=1)[0]
 
-        A neighbour crosses a slot boundary at distance d with a chance that falls as exp(-d²). So
-        a set of steps to adjacent slots is the likelier, the less its squared distances add up to.
-        Keeping the best sets while adding one function at a time finds exactly the best overall.
+    def probes_by_function(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What `probe` would give with no function, with the first one, the first two, and so on.
+
+        Keeping the best buckets while adding one function at a time finds exactly the best overall.
         """
-        places = self._project(_on_equator(queries))
-        keys = self._keys(places)[..., None]
-        costs, inside = np.zeros(keys.shape), places - np.floor(places)
+        places = self.places(queries)
+        keys, costs = np.zeros((*places.shape[:2], 1), np.int64), np.zeros((*places.shape[:2], 1))
+        yield keys, costs
         for function in range(places.shape[2]):
-            below, factor = inside[..., function, None], self.factors[:, function, None]
+            slot, below = np.divmod(places[..., function, None], 1)
+            factor = self.factors[:, function, None]
+            keys = keys + slot.astype(np.int64) * factor
             costs = np.concatenate([costs, costs + below**2, costs + (1 - below) ** 2], axis=2)
             keys = np.concatenate([keys, keys - factor, keys + factor], axis=2)
             best = np.argsort(costs, kind="stable")[..., : self.probes]
             costs, keys = np.take_along_axis(costs, best, 2), np.take_along_axis(keys, best, 2)
-        return keys
+            yield keys, costs
 
     def _project(self, points: np.ndarray) -> np.ndarray:
         return np.tensordot(points, self.directions, (1, 2)) + self.shifts
 
-    def _keys(self, places: np.ndarray) -> np.ndarray:
-        return (np.floor(places).astype(np.int64) * self.factors).sum(axis=2)
+
+def probe_costs(place: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """How unlikely buckets of one table are to hold a neighbour; infinite unless they adjoin.
+
+    A neighbour crosses a slot boundary at distance d with a chance that falls as exp(-d²). So a
+    bucket is the likelier, the less the squared distances to its slots add up to.
+    """
+    gaps = np.maximum(np.abs(slots + 0.5 - place) - 0.5, 0)
+    return np.where(gaps <= 1, gaps**2, np.inf).sum(axis=1)
 
 
 def fit_tables(
@@ -91,24 +121,26 @@ def fit_tables(
         neighbours: Their true neighbours; ``query_of`` says whose each is.
     """
     rng, shape = np.random.default_rng(seed), (tables, _MOST_FUNCTIONS)
-    gaps = _lifted(neighbours, radius) - _on_equator(queries)[query_of]
+    gaps = _lifted(neighbours / radius) - _on_equator(queries)[query_of]
     width = _SLOT_WIDTH * max(1e-6, np.sqrt((gaps**2).sum() / max(1, len(gaps))))
     directions = rng.standard_normal((*shape, queries.shape[1] + 1)) / width
-    shifts, factors = rng.random(shape), rng.integers(1 << 62, size=shape) | 1
-
-    def candidates() -> Iterator[HashTables]:
-        for count in range(_MOST_FUNCTIONS + 1):
-            parts = (array[:, :count] for array in (directions, shifts, factors))
-            family = HashTables(radius, *parts, max_probes)
-            visited = family.probe(queries)[query_of] == family.buckets(neighbours)[..., None]
-            found = np.logical_or.accumulate(visited.any(axis=1), axis=1).sum(axis=0)
-            if found[-1] < recall * len(neighbours):
-                return
-            yield replace(family, probes=1 + int(np.searchsorted(found, recall * len(neighbours))))
-            if row_count * _collision_rate(family.buckets(neighbours)) < _LEAST_BUCKET_ROWS:
-                return
-
-    *_, best = candidates()
+    parts = directions, rng.random(shape), rng.integers(1 << 62, size=shape) | 1
+
+    def first(count: int, probes: int = max_probes) -> HashTables:
+        used = tables if count else 1
+        return HashTables(radius, *(part[:used, :count] for part in parts), probes)
+
+    best, needed = first(0), recall * len(neighbours)
+    steps = enumerate(first(_MOST_FUNCTIONS).probes_by_function(queries))
+    for count, (keys, _) in steps:
+        buckets = first(count).buckets(neighbours)
+        visited = (keys[query_of] == buckets[..., None]).any(axis=1)
+        found = np.logical_or.accumulate(visited, axis=1).sum(axis=0)
+        if found[-1] < needed:
+            break
+        best = first(count, 1 + int(np.searchsorted(found, needed)))
+        if row_count * _collision_rate(buckets) < _LEAST_BUCKET_ROWS:
+            break
     return best
 
 
@@ -118,8 +150,7 @@ def _collision_rate(buckets: np.ndarray) -> float:
     return (sizes * (sizes - 1)).sum() / max(1, buckets.size * (len(buckets) - 1))
 
 
-def _lifted(rows: np.ndarray, radius: float) -> np.ndarray:
-    scaled = rows / radius
+def _lifted(scaled: np.ndarray) -> np.ndarray:
     return np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))])
 
 

@@ -1,39 +1,53 @@
 """Approximate nearest neighbours by inner product, with multiprobe p-stable hashing.
 
-Every row is filed in one bucket of each of a few tables. A query visits its own bucket and the
-adjacent ones likeliest to hold a neighbour. Buckets are dealt into cells, and a query travels only
-to the cells of its buckets. A crowded cell is cut into tiles on both sides, so a task's memory does
-not depend on how rows or queries bunch. Candidates are ranked by their exact inner product.
+Rows are divided into bands by their length, and filed in one bucket of each of their band's tables.
+A query visits its own bucket and the adjacent ones likeliest to hold a neighbour. It searches the
+longest rows first, and then only the bands that could still beat its k-th score.
+
+Buckets are dealt into cells, and a query travels only to the cells of its buckets. A crowded cell
+is cut into tiles on both sides, so a task's memory does not depend on how rows or queries bunch.
+The candidates of all tables are merged, and each is scored once, by its exact inner product.
 
 Vectors that are null, zero, or hold a null or non-finite number take no part, nor do rows without
 an id. Shorter vectors are read as if filled up with zeros. An id that is repeated is returned once,
-with its best score.
+with its best score. Other columns are ignored, and if either table is empty, so is the result.
 """
 
 from __future__ import annotations
 
+import bisect
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notespan.llm import arrays
 from notespan.llm.hashing import HashTables, fit_tables
+from notespan.llm.tiles import Tile, nearest
 from notespan.operators.joins import lookup
 from notespan.sources.scratch import Workspace, materialize
 
 _MATCHES = "query_id bigint, vec_id bigint, score double"
+_VISITS = "array<struct<cell: bigint, buckets: array<bigint>, limits: array<double>>>"
 
 _QUERIES_PER_PORTION = 256
-_SCORES_AT_ONCE = 1 << 23
 
 # An average cell takes up this much of a tile, so that only crowded cells are cut.
 _CELL_FILL = 0.8
 
+# No row of a band is longer than another by more than this factor.
+_BAND_RATIO = 1.1
+
+# A band with fewer known neighbours is also tuned on those of the bands next to it.
+_LEAST_TUNING_PAIRS = 400
+
 
 def nearest_neighbours(
     rows: DataFrame,
@@ -45,6 +59,7 @@ def nearest_neighbours(
     sample_queries: int = 200,
     tile_values: int = 1 << 21,
     seed: int = 0,
+    products: Accumulator | None = None,
 ) -> DataFrame:
     """For each query, the ``k`` rows found with the largest inner product, its own id aside.
 
@@ -55,89 +70,131 @@ def nearest_neighbours(
         recall: The share of the sample's true neighbours that the tables are tuned to find.
         sample_queries: Bounds that sample. Its true neighbours are found in one scan of all rows.
         tile_values: The most coordinates of rows, or of queries, that one task holds.
+        products: Counts the pairs that the search scores, to show what the index saves.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id.
     """
     with Workspace() as workspace:
         rows, queries = (_without_copies(_usable(side), workspace) for side in (rows, queries))
-        row_count, radius = rows.agg(F.count("*"), F.max("norm")).first()
-        dimension = rows.union(queries).agg(F.max(F.size("vector"))).first()[0] or 1
+        extent = rows.union(queries).agg(F.max(F.size("vector")), F.max("norm")).first()
+        dimension, longest = (value or 1 for value in extent)
+        level = F.floor((math.log(longest) - F.log("norm")) / math.log(_BAND_RATIO) + 0.5)
+        rows = rows.withColumn("level", level)
+
         shuffled = queries.orderBy(F.xxhash64("id", F.lit(seed)), F.xxhash64("vector"))
-        family = fit_tables(
-            *_with_true_neighbours(shuffled.limit(sample_queries).toArrow(), rows, k, dimension),
-            radius=radius or 1.0,
-            row_count=row_count,
-            tables=tables,
-            max_probes=max_probes,
-            recall=recall,
-            seed=seed,
-        )
+        sample = _with_true_neighbours(shuffled.limit(sample_queries).toArrow(), rows, k, dimension)
+        tuning = {"tables": tables, "max_probes": max_probes, "recall": recall, "seed": seed}
         tile_rows = max(1, tile_values // dimension)
-        cells = max(1, math.ceil(row_count / (_CELL_FILL * tile_rows)))
-        index = _Index(family, dimension, tile_rows, cells)
-
-        filed, probes = index.file(rows), workspace.store(index.probes(queries))
-        found = workspace.store(_ranked(index.search(filed, probes, k, workspace), k))
-        complete = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
-        short = workspace.store(queries.join(complete, "id", "left_anti"))
+        index = _Index(list(_bands(rows, sample, tile_rows, **tuning)), dimension, tile_rows)
+        search = partial(index.search, k=k, workspace=workspace, products=products)
+
+        found = rows.sparkSession.createDataFrame([], _MATCHES)
+        for bands in _rounds(index.bands, sample):
+            probes = index.probes(_with_floors(queries, found, k), bands)
+            members = rows.where(F.col("level").between(bands[0].level, bands[-1].level))
+            found = workspace.store(_ranked(found, search(members, probes), k))
+        short = workspace.store(_with_floors(queries, found, k).where("floor IS NULL"))
         if not short.isEmpty():
-            more = index.search(filed, index.all_buckets(short), k, workspace)
-            found = _ranked(found.drop("rank").union(more), k)
+            found = _ranked(found, search(rows, index.all_buckets(short)), k)
         return materialize(found)
 
 
+class _Sample(NamedTuple):
+    """Some queries, the vectors of their true neighbours, and each one's query and band level."""
+
+    queries: np.ndarray
+    neighbours: np.ndarray
+    query_of: np.ndarray
+    levels: np.ndarray
+
+
+class _Band(NamedTuple):
+    """The rows of about one length. Each table has ``cells`` cells, numbered through."""
+
+    level: int
+    family: HashTables
+    first_cell: int
+    cells: int
+
+    def cells_of(self, buckets: np.ndarray) -> np.ndarray:
+        """The cells of buckets that are given as (row, table, probe)."""
+        table_starts = self.first_cell + self.cells * np.arange(buckets.shape[1])[:, None]
+        return table_starts + (arrays.mix(buckets) % self.cells).astype(np.int64)
+
+    def places(self, rows: np.ndarray) -> tuple[np.ndarray, pa.StructArray]:
+        """For every row and table, the row's number and its ``cell`` and ``bucket``."""
+        buckets = self.family.buckets(rows)
+        cells = self.cells_of(buckets[..., None])
+        found = arrays.structs(cell=cells.ravel(), bucket=buckets.ravel())
+        return arrays.owners(np.full(*buckets.shape)), found
+
+    def visits(self, queries: np.ndarray) -> tuple[np.ndarray, pa.StructArray]:
+        """For every cell that a query visits, the query's number and an element of `_VISITS`."""
+        buckets, costs = self.family.probe(queries)
+        cells = self.cells_of(buckets).reshape(len(queries), math.prod(buckets.shape[1:]))
+        order = np.argsort(cells, kind="stable")
+        cells = np.take_along_axis(cells, order, 1)
+        buckets = np.take_along_axis(buckets.reshape(cells.shape), order, 1).ravel()
+        first = np.diff(cells, prepend=-1) != 0
+        visitors, sizes = np.nonzero(first)[0], np.diff(np.flatnonzero(first), append=len(buckets))
+        limits = costs[visitors, :, -1]
+        return visitors, arrays.structs(
+            cell=cells[first],
+            buckets=arrays.lists(buckets, sizes),
+            limits=arrays.lists(limits.ravel(), np.full(*limits.shape)),
+        )
+
+
 @dataclass(frozen=True)
 class _Index:
-    """Where rows and queries go. Each table has ``cells`` cells, numbered through."""
+    """Where rows and queries go."""
 
-    family: HashTables
+    bands: Sequence[_Band]
     dimension: int
     tile_rows: int
-    cells: int
 
     def file(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every table, with its ``cell`` and ``bucket``."""
+        """Each row once for every table of its band, with its ``cell`` and ``bucket``."""
 
-        def places(vectors: pa.Array) -> pa.Array:
-            buckets = self.family.buckets(_matrix(vectors, self.dimension))
-            cells = self._cells(buckets[..., None])
-            found = arrays.structs(cell=cells.ravel(), bucket=buckets.ravel())
-            return arrays.lists(found, np.full(*buckets.shape))
+        def places(vectors: pa.Array, levels: pa.Array) -> pa.Array:
+            members = ((band.places, levels.to_numpy() == band.level) for band in self.bands)
+            return self._gathered(vectors, members)
 
         place = F.arrow_udf(places, "array<struct<cell: bigint, bucket: bigint>>")
-        return rows.select("id", "vector", F.inline(place("vector")))
-
-    def probes(self, queries: DataFrame) -> DataFrame:
-        """Each query once for every cell that it visits, with its ``buckets`` there in order."""
-
-        def visits(vectors: pa.Array) -> pa.Array:
-            buckets = self.family.probe(_matrix(vectors, self.dimension))
-            cells = self._cells(buckets).reshape(len(vectors), -1)
-            order = np.argsort(cells, kind="stable")
-            cells = np.take_along_axis(cells, order, 1)
-            buckets = np.take_along_axis(buckets.reshape(cells.shape), order, 1).ravel()
-            first = np.diff(cells, prepend=-1) != 0
-            sizes = np.diff(np.flatnonzero(first), append=len(buckets))
-            found = arrays.structs(cell=cells[first], buckets=arrays.lists(buckets, sizes))
-            return arrays.lists(found, first.sum(axis=1))
-
-        def in_portions(vectors: pa.Array) -> pa.Array:
+        return rows.select("id", "vector", F.inline(place("vector", "level")))
+
+    def probes(self, queries: DataFrame, bands: Sequence[_Band]) -> DataFrame:
+        """Each query once for every cell that it visits, in the bands that can reach its floor."""
+
+        def visits(vectors: pa.Array, lengths: pa.Array) -> pa.Array:
+            needed = lengths.fill_null(0).to_numpy() * (1 - 1e-9)
+            visitors = ((band.visits, needed <= band.family.radius) for band in bands)
+            return self._gathered(vectors, visitors)
+
+        def in_portions(vectors: pa.Array, lengths: pa.Array) -> pa.Array:
             portions = arrays.portions(np.ones(len(vectors), int), _QUERIES_PER_PORTION)
-            return pa.concat_arrays([visits(vectors[portion]) for portion in portions])
+            return pa.concat_arrays([visits(vectors[part], lengths[part]) for part in portions])
 
-        visit = F.arrow_udf(in_portions, "array<struct<cell: bigint, buckets: array<bigint>>>")
-        return queries.select("id", "vector", F.inline(visit("vector")))
+        visit = F.arrow_udf(in_portions, _VISITS)("vector", F.col("floor") / F.col("norm"))
+        return queries.select("id", "vector", F.inline(visit))
 
     def all_buckets(self, queries: DataFrame) -> DataFrame:
-        """Probes for every cell of the first table; null stands for all of a cell's buckets."""
-        cell = f"explode(sequence(0L, {self.cells - 1})) AS cell"
-        return queries.selectExpr("id", "vector", cell, "CAST(NULL AS array<bigint>) AS buckets")
+        """Probes for every cell of each band's first table, with null for all its buckets."""
+        spans = (f"sequence({b.first_cell}, {b.first_cell + b.cells - 1})" for b in self.bands)
+        visits = f"transform(concat({', '.join(spans)}), cell -> (cell, NULL, NULL))"
+        return queries.selectExpr("id", "vector", f"inline(CAST({visits} AS {_VISITS}))")
 
     def search(
-        self, filed: DataFrame, probes: DataFrame, k: int, workspace: Workspace
+        self,
+        rows: DataFrame,
+        probes: DataFrame,
+        k: int,
+        workspace: Workspace,
+        products: Accumulator | None,
     ) -> DataFrame:
         """The best ``k`` ids of every query in each tile that it reaches."""
+        filed, probes = self.file(rows), workspace.store(probes)
         row_counts = filed.groupBy("cell").agg(F.count("*").alias("rows"))
         query_counts = probes.groupBy("cell").agg(F.count("*").alias("queries"))
         loads = workspace.store(row_counts.join(query_counts, "cell"))
@@ -151,15 +208,28 @@ class _Index:
                 f"explode(sequence(0, ceil({other} / {self.tile_rows}) - 1)) AS {other}_tile",
             ).groupBy("cell", "rows_tile", "queries_tile")
 
-        def search_tile(rows: pa.Table, visitors: pa.Table) -> pa.Table:
-            return _search_tile(rows, visitors, k, self.dimension)
+        def search_tile(key: tuple, rows: pa.Table, visitors: pa.Table) -> pa.Table:
+            cell = key[0].as_py()
+            band = self.bands[bisect.bisect(self.bands, cell, key=lambda b: b.first_cell) - 1]
+            tile = Tile(rows, band.family, (cell - band.first_cell) // band.cells, k)
+            matches = tile.search(visitors)
+            if products is not None:
+                products.add(tile.products)
+            return matches
 
         tiles = tiled(filed, "rows", "queries").cogroup(tiled(probes, "queries", "rows"))
         return tiles.applyInArrow(search_tile, _MATCHES)
 
-    def _cells(self, buckets: np.ndarray) -> np.ndarray:
-        table_starts = self.cells * np.arange(buckets.shape[1])[:, None]
-        return table_starts + (arrays.mix(buckets) % self.cells).astype(np.int64)
+    def _gathered(self, vectors: pa.Array, per_band: Iterator[tuple]) -> pa.ListArray:
+        """Per vector, a list of what each band's function makes of it, if the band chose it."""
+        matrix, owners, parts = arrays.matrix(vectors, self.dimension), [], []
+        for make, chosen in per_band:
+            numbers, made = make(matrix[chosen])
+            owners.append(np.flatnonzero(chosen)[numbers])
+            parts.append(made)
+        owners = np.concatenate(owners)
+        in_order = pa.concat_arrays(parts).take(np.argsort(owners, kind="stable"))
+        return arrays.lists(in_order, np.bincount(owners, minlength=len(vectors)))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -178,99 +248,41 @@ def _without_copies(vectors: DataFrame, workspace: Workspace) -> DataFrame:
     return workspace.store(vectors.distinct())
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    matrix = np.zeros((len(lists), dimension))
-    matrix[np.arange(dimension) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten()
-    return matrix
+def _bands(rows: DataFrame, sample: _Sample, tile_rows: int, **tuning) -> Iterator[_Band]:
+    """The bands, longest first and at least one. The range of a double bounds their number."""
+    measured = rows.groupBy("level").agg(F.count("*"), F.max("norm")).collect()
+    radii, first_cell = {level: radius for level, _, radius in measured}, 0
+    scaled = sample.neighbours / np.array([radii[level] for level in sample.levels])[:, None]
+    for level, count, radius in sorted(measured) or [(0, 1, 1.0)]:
+        distances = np.abs(sample.levels - level)
+        wanted = max(_LEAST_TUNING_PAIRS, np.count_nonzero(distances == 0))
+        pairs = np.argsort(distances, kind="stable")[:wanted]
+        askers, query_of = np.unique(sample.query_of[pairs], return_inverse=True)
+        known = sample.queries[askers], scaled[pairs] * radius, query_of
+        family = fit_tables(*known, radius=radius, row_count=count, **tuning)
+        band = _Band(level, family, first_cell, math.ceil(count / (_CELL_FILL * tile_rows)))
+        first_cell += band.cells * len(family.factors)
+        yield band
 
 
-def _shortlist(
-    query_id: int, ids: np.ndarray, candidates: np.ndarray, rough: np.ndarray, k: int
-) -> np.ndarray:
-    """The candidates that may be the best rows of the best ``k`` ids other than the query's.
+def _rounds(bands: Sequence[_Band], sample: _Sample) -> list[Sequence[_Band]]:
+    """First the bands that hold the longer half of all neighbours, and then any others."""
+    middle = np.median(sample.levels) if len(sample.levels) else math.inf
+    leading = sum(band.level <= middle for band in bands)
+    return [part for part in (bands[:leading], bands[leading:]) if part]
 
-    The list grows until it has that many ids. A matrix product can round equal rows differently,
-    so it also takes the rows whose ``rough`` score falls just short.
-    """
-    size = k + 1
-    while size < len(rough):
-        top = np.partition(rough, -size)[-size:]
-        close = np.flatnonzero(rough >= top[0] - 1e-9 * np.abs(top).max())
-        close = close[ids[candidates[close]] != query_id]
-        if len(arrays.distinct(ids[candidates[close[rough[close] >= top[0]]]])) >= k:
-            return candidates[close]
-        size *= 2
-    return candidates[ids[candidates] != query_id]
-
-
-def _rerank(
-    query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best row and score of the best ``k`` ids, summed in the same order anywhere."""
-    scores = np.cumsum(vectors[candidates] * query, axis=1)[:, -1]
-    order = np.lexsort((ids[candidates], -scores))
-    _, firsts = np.unique(ids[candidates[order]], return_index=True)
-    order = order[np.sort(firsts)[:k]]
-    return candidates[order], scores[order]
-
-
-def _search_tile(rows: pa.Table, probes: pa.Table, k: int, dimension: int) -> pa.Table:
-    rows = rows.sort_by([("bucket", "ascending"), ("id", "ascending")])
-    vectors = _matrix(rows["vector"], dimension)
-    # Ties go to the smaller id, so of equal vectors only the first k ids and the query's matter.
-    needed = _earlier_ids(vectors, rows["id"].to_numpy()) <= k
-    vectors, rows = vectors[needed], rows.filter(needed)
-    ids, buckets = rows["id"].to_numpy(), rows["bucket"].to_numpy()
-
-    matches = [(ids[:0], ids[:0], np.empty(0))]
-    for batch in probes.to_batches(max(1, _SCORES_AT_ONCE // max(1, len(ids)))):
-        queries = _matrix(batch["vector"], dimension)
-        scored = _score_buckets(queries, batch["buckets"], vectors, buckets)
-        for query_id, query, (candidates, rough) in zip(batch["id"].to_numpy(), queries, scored):
-            close = _shortlist(query_id, ids, candidates, rough, k)
-            best, scores = _rerank(query, vectors, ids, close, k)
-            matches.append((np.full(len(best), query_id), ids[best], scores))
-    return pa.table(list(map(np.concatenate, zip(*matches))), ["query_id", "vec_id", "score"])
-
-
-def _score_buckets(
-    queries: np.ndarray, wanted: pa.ListArray, vectors: np.ndarray, buckets: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per query, the rows of its buckets and their scores, from one matrix product per bucket."""
-    keys = [own.values.to_numpy() if own.is_valid else arrays.distinct(buckets) for own in wanted]
-    visits, keys = np.array(list(map(len, keys))), np.concatenate(keys)
-    visitors, starts = arrays.owners(visits), np.searchsorted(buckets, keys)
-    sizes = np.searchsorted(buckets, keys, "right") - starts
-    places = arrays.bounds_of(sizes)
-
-    scores, filled = np.empty(places[-1]), np.flatnonzero(sizes)
-    filled = filled[np.argsort(starts[filled])]
-    for first, count in zip(*arrays.runs(starts[filled])):
-        together = filled[first : first + count]
-        start, size = starts[together[0]], sizes[together[0]]
-        products = queries[visitors[together]] @ vectors[start : start + size].T
-        scores[places[together, None] + np.arange(size)] = products
-
-    cuts = places[np.cumsum(visits)[:-1]]
-    return zip(np.split(arrays.ranges(starts, sizes), cuts), np.split(scores, cuts))
-
-
-def _earlier_ids(vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each row, how many smaller ids have its vector. Equal vectors come in order of id."""
-    as_bytes = vectors.view(f"V{8 * vectors.shape[1]}").ravel()
-    order = np.argsort(as_bytes, kind="stable")
-    starts, sizes = arrays.runs(as_bytes[order])
-    seen = np.cumsum(arrays.changes(ids[order]))
-    counts = np.empty(len(vectors), np.int64)
-    counts[order] = seen - np.repeat(seen[starts], sizes)
-    return counts
-
-
-def _ranked(matches: DataFrame, k: int) -> DataFrame:
-    """Merge the candidates of all tables and tiles."""
-    merged = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return _first(merged, k).select("query_id", "rank", "vec_id", "score")
+
+def _with_floors(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Add ``floor``, the score that a row must reach, if ``k`` have been found for the query."""
+    floor = F.expr(f"IF(count(*) = {k}, min(score), NULL) AS floor")
+    return queries.join(found.groupBy(F.col("query_id").alias("id")).agg(floor), "id", "left")
+
+
+def _ranked(found: DataFrame, more: DataFrame, k: int) -> DataFrame:
+    """Merge the best rows of all tiles with those found before."""
+    pairs = found.select(more.columns).union(more).groupBy("query_id", "vec_id")
+    best = _first(pairs.agg(F.max("score").alias("score")), k)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _first(matches: DataFrame, k: int) -> DataFrame:
@@ -278,28 +290,25 @@ def _first(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
-def _with_true_neighbours(
-    sample: pa.Table, rows: DataFrame, k: int, dimension: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sample's vectors, those of their true neighbours, and whose neighbour each one is."""
-    sample_ids, queries = sample["id"].to_numpy(), _matrix(sample["vector"], dimension)
+def _with_true_neighbours(sample: pa.Table, rows: DataFrame, k: int, dimension: int) -> _Sample:
+    sample_ids, queries = sample["id"].to_numpy(), arrays.matrix(sample["vector"], dimension)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"], dimension)
-            found, everyone = [(ids[:0], ids[:0], np.empty(0))], np.arange(len(ids))
+            ids, vectors = batch["vec_id"].to_numpy(), arrays.matrix(batch["vector"], dimension)
+            found = [(ids[:0], ids[:0], np.empty(0))]
             for number, query in enumerate(queries):
-                close = _shortlist(sample_ids[number], ids, everyone, vectors @ query, k)
-                best, scores = _rerank(query, vectors, ids, close, k)
+                best, scores = nearest(sample_ids[number], query, ids, vectors, k)
                 found.append((best, np.full(len(best), number), scores))
             best, numbers, scores = map(np.concatenate, zip(*found))
             names = [*batch.schema.names, "query_id", "score"]
             yield pa.record_batch([*batch.take(best).columns, numbers, scores], names)
 
-    plain = rows.selectExpr("id AS vec_id", "vector")
-    schema = f"vec_id bigint, vector {plain.dtypes[1][1]}, query_id bigint, score double"
+    plain = rows.selectExpr("id AS vec_id", "vector", "level")
+    schema = f"{plain.schema.toDDL()}, query_id bigint, score double"
     pairs = plain.mapInArrow(scan, schema).groupBy("query_id", "vec_id")
-    merged = pairs.agg(F.max(F.struct("score", "vector")).alias("best"))
+    merged = pairs.agg(F.max(F.struct("score", "vector", "level")).alias("best"))
     truth = _first(merged.select("query_id", "vec_id", "best.*"), k).toArrow()
     truth = truth.sort_by([("query_id", "ascending"), ("rank", "ascending")])
-    return queries, _matrix(truth["vector"], dimension), truth["query_id"].to_numpy()
+    neighbours = arrays.matrix(truth["vector"], dimension)
+    return _Sample(queries, neighbours, truth["query_id"].to_numpy(), truth["level"].to_numpy())

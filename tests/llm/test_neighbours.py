@@ -7,10 +7,12 @@ import itertools
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from notespan.llm import jobs
-from notespan.llm.hashing import HashTables, fit_tables
+from notespan.llm.hashing import HashTables, fit_tables, probe_costs
 from notespan.llm.neighbours import _with_true_neighbours, nearest_neighbours
 from tests.llm.support import as_tuples, frame, rows_of
 
@@ -46,13 +48,20 @@ def test_probes_come_in_the_order_of_their_squared_boundary_distances():
 
     best = sorted(itertools.product((-1, 0, 1), repeat=5), key=cost)[:40]
     expected = [(np.floor(places) + steps) @ factors[0] for steps in best]
-    assert family.probe(np.array([[3.0, 0.0, 4.0]]))[0, 0].tolist() == expected
+    buckets, costs = family.probe(np.array([[3.0, 0.0, 4.0]]))
+    assert buckets[0, 0].tolist() == expected
+    assert costs[0, 0] == pytest.approx(list(map(cost, best)))
+    assert probe_costs(places, np.floor(places) + best) == pytest.approx(costs[0, 0])
 
 
-def test_clustered_rows_are_found_in_a_small_part_of_the_index():
+def clustered():
     rng = np.random.default_rng(1)
     rows = np.repeat(rng.normal(size=(500, 32)), 20, axis=0) + rng.normal(0, 0.2, (10_000, 32))
-    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def test_clustered_rows_are_found_in_a_small_part_of_the_index():
+    rows = clustered()
     queries = rows[::100]
     nearest = np.argsort(-queries @ rows.T)[:, 1:11]
     limits = {"radius": 1.0, "row_count": len(rows), "tables": 4, "max_probes": 256}
@@ -60,12 +69,38 @@ def test_clustered_rows_are_found_in_a_small_part_of_the_index():
         queries, rows[nearest.ravel()], np.arange(1000) // 10, **limits, recall=0.96, seed=0
     )
     buckets = family.buckets(rows)
-    visited = [np.isin(buckets, probes).any(axis=1) for probes in family.probe(rows[50::100])]
+    visited = [np.isin(buckets, probes).any(axis=1) for probes in family.probe(rows[50::100])[0]]
     truth = np.argsort(-rows[50::100] @ rows.T)[:, 1:11]
     assert np.take_along_axis(np.array(visited), truth, 1).mean() > 0.9
     assert np.mean(visited) < 0.05
 
 
+def untuned_recall_and_cost(spark, matrix, k, step):
+    """The recall of the queries outside the tuning sample, and the products per query and row."""
+    vectors, products = dict(enumerate(matrix.tolist())), spark.sparkContext.accumulator(0)
+    rows = spark.createDataFrame(pa.table([list(vectors), list(matrix)], ["vec_id", "embedding"]))
+    queries = rows.where(f"vec_id % {step} = 0")
+    result = nearest_neighbours(rows, queries, k, products=products)
+    untuned = [row.vec_id for row in queries.orderBy(F.expr("xxhash64(vec_id, 0)")).collect()[200:]]
+    found = recall(result.where(F.col("query_id").isin(untuned)), vectors, untuned, k)
+    return found, products.value / (len(matrix) * queries.count())
+
+
+@pytest.mark.parametrize("lengths", [[10.0] + [1.0] * 9999, np.repeat([1, 0.9, 0.1, 0.01], 2500)])
+def test_unequal_lengths_do_not_turn_the_search_into_a_scan(spark, lengths):
+    matrix = clustered()
+    matrix[5000:] = matrix[:5000] if lengths[-1] < 1 else matrix[5000:]
+    found, cost = untuned_recall_and_cost(spark, matrix * np.c_[lengths], k=10, step=20)
+    assert found >= 0.9 and cost < 0.05
+
+
+def test_no_pair_is_scored_twice_where_the_tables_overlap(spark):
+    matrix = np.random.default_rng(3).normal(size=(2000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    found, cost = untuned_recall_and_cost(spark, matrix, k=20, step=5)
+    assert found >= 0.9 and cost < 0.9
+
+
 def test_unequal_lengths_and_a_hot_vector_in_small_tiles(spark):
     rng = np.random.default_rng(2)
     matrix = rng.normal(size=(900, 8)) * rng.lognormal(0, 1, (900, 1))
@@ -115,8 +150,8 @@ def test_repeated_ids_push_out_no_neighbour(spark, repeated):
 
 
 def test_tables_are_tuned_on_the_best_row_of_each_other_id(spark):
-    rows = [(key, [100.0 * (9 - key) + n]) for n in range(50) for key in range(5)]
-    table = frame(spark, rows, "id bigint, vector array<double>").coalesce(2)
+    rows = [(key, [100.0 * (9 - key) + n], 0) for n in range(50) for key in range(5)]
+    table = frame(spark, rows, "id bigint, vector array<double>, level int").coalesce(2)
     sample = frame(spark, [(0, [1.0])], "id bigint, vector array<double>").toArrow()
     assert _with_true_neighbours(sample, table, 3, 1)[1].tolist() == [[849.0], [749.0], [649.0]]
 
@@ -127,6 +162,14 @@ def test_nothing_to_find(spark, rows):
     assert nearest_neighbours(table, table, 3).collect() == []
 
 
+def test_the_job_finds_the_neighbours_of_queries_that_it_was_not_tuned_on(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    matrix = rng.normal(size=(1500, 16)) * rng.lognormal(0, 0.2, (1500, 1))
+    vectors = dict(zip(range(0, 30_000, 20), matrix.tolist()))
+    frame(spark, vectors.items(), VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert recall(jobs.embedding_neighbours(spark, str(tmp_path)), vectors, vectors, 20) >= 0.92
+
+
 def test_the_job_finds_nine_in_ten_true_neighbours(spark, data_root):
     folder = f"{data_root}/sf0.1"
     vectors = {row["vec_id"]: row["embedding"] for row in rows_of(folder, "embeddings")}
