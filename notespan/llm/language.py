@@ -18,18 +18,18 @@ from pyspark.sql import functions as F
 from notespan.llm import arrays, corpus
 from notespan.llm.gru import PAD, BiGRU
 from notespan.llm.words import joined_bytes
+from notespan.operators.joins import lookup
+from notespan.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
 _HAS_LETTER = r"\p{L}"
 
-# The outputs that a network may have; more distinct values are not languages.
-_MOST_LANGUAGES = 2_000
-
 # So many windows at once keep a step's arrays in the processor's cache.
 _WINDOWS_PER_BATCH = 768
 
-_PASSAGE_CHARACTERS = 512
+# With very many languages, fewer texts and windows are taken at once.
+_OUTPUTS_AT_ONCE = 1 << 18
 
 _RESULT_TYPE = "lang_pred string, score double, lang_bytes map<string, bigint>"
 
@@ -47,7 +47,7 @@ class LanguageModel:
 
         The columns are ``lang_pred``, ``score`` and ``lang_bytes``; the last reveals mixed texts.
         A text that is null or has no letter is ``und`` with score 0. Ties go to the language that
-        sorts first.
+        sorts first. Every row is judged by itself, and an empty table gives an empty result.
         """
         label = corpus.text_function(self._label, _RESULT_TYPE, 1 << 20)
         readable = F.col("text").rlike(_HAS_LETTER) & (F.col("lang_pred") != UNDETERMINED)
@@ -59,6 +59,11 @@ class LanguageModel:
         )
 
     def _label(self, texts: pa.Array) -> pa.StructArray:
+        most = max(1, _OUTPUTS_AT_ONCE // len(self.languages))
+        parts = (texts[start : start + most] for start in range(0, len(texts), most))
+        return pa.concat_arrays([self._pool(part, min(most, _WINDOWS_PER_BATCH)) for part in parts])
+
+    def _pool(self, texts: pa.Array, batch_windows: int) -> pa.StructArray:
         data, bounds = _folded_bytes(texts)
         lengths = np.diff(bounds)
         per_text = -(-lengths // self.window)
@@ -68,8 +73,8 @@ class LanguageModel:
 
         rows, outputs = arrays.owners(per_text), len(self.languages)
         mass, votes = np.zeros((len(texts), outputs)), np.zeros((len(texts), outputs), np.int64)
-        for start in range(0, len(windows), _WINDOWS_PER_BATCH):
-            batch = slice(start, start + _WINDOWS_PER_BATCH)
+        for start in range(0, len(windows), batch_windows):
+            batch = slice(start, start + batch_windows)
             symbols = windows[batch].T.astype(np.intp, order="C")
             is_byte = (symbols != PAD)[:, None]
             probabilities = self.network.probabilities(symbols) * is_byte
@@ -90,6 +95,7 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame,
     sample_passages: int = 20_000,
+    passage_characters: int = 512,
     hidden: int = 16,
     embedded: int = 8,
     window: int = 64,
@@ -102,13 +108,15 @@ def train_language_model(
     With nothing to learn from, the model calls every text ``und``.
 
     Args:
-        sample_passages: Bounds the training sample. Each passage is up to 512 characters from a
-            random place in one text, and every language gets an equal share of them.
+        sample_passages: Bounds the training sample. Every text is cut into passages from its first
+            character to its last, and each language's share of the sample is drawn evenly from
+            all its passages. A language that has no more than its share is learned from in full.
+        passage_characters: The distance between passages. They overlap by one window.
         hidden: The size of each direction's state.
         embedded: The size of a byte's embedding.
         steps: The number of weight updates, each from ``batch_size`` windows.
     """
-    sample = _sample(labelled, sample_passages, seed)
+    sample = _sample(labelled, sample_passages, passage_characters, window, seed)
     coded = sample["lang"].combine_chunks().dictionary_encode()
     languages = tuple(coded.dictionary.to_pylist()) or (UNDETERMINED,)
     rng = np.random.default_rng(seed)
@@ -120,21 +128,25 @@ def train_language_model(
     return LanguageModel(network, languages, window)
 
 
-def _sample(labelled: DataFrame, size: int, seed: int) -> pa.Table:
-    """At most ``size`` distinct rows of ``lang`` and ``passage``, in that order."""
-    known = labelled.selectExpr("string(lang) AS lang", "text").where("lang IS NOT NULL")
-    counts = known.groupBy("lang").count().limit(_MOST_LANGUAGES + 1).collect()
-    if len(counts) > _MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {_MOST_LANGUAGES} distinct values.")
-    shares = [F.lit(part) for lang, rows in counts for part in (lang, size / len(counts) / rows)]
-    share = F.create_map(*shares).cast("map<string, double>")[F.col("lang")]
-
-    drawn = known.withColumn("draw", F.pmod(F.xxhash64("text", F.lit(seed)), 1 << 40))
-    chosen = drawn.where((F.col("draw") < share * (1 << 40)) & F.col("text").rlike(_HAS_LETTER))
-    start = 1 + F.col("draw") % F.greatest(F.length("text") - _PASSAGE_CHARACTERS, F.lit(1))
-    passage = F.col("text").substr(start.cast("int"), F.lit(_PASSAGE_CHARACTERS))
-    passages = chosen.select("lang", "draw", passage.alias("passage")).distinct()
-    first = passages.orderBy("draw", "lang").limit(size).toArrow()
+def _sample(labelled: DataFrame, size: int, stride: int, overlap: int, seed: int) -> pa.Table:
+    """At most ``size`` rows of ``lang`` and ``passage``, sorted. Copies of a text are one."""
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER)).selectExpr(
+        "string(lang) AS lang",
+        "text",
+        f"xxhash64(text, {seed}) AS seed",
+        f"int(greatest(ceil((length(text) - {overlap}) / {stride}), 1)) AS passages",
+    )
+    totals = materialize(known.groupBy("lang").agg(F.sum("passages").alias("total")))
+    share = size / max(1, totals.count())
+
+    # About a passage's rank, if those of its language were shuffled.
+    draw = f"pmod(xxhash64(seed, place), {1 << 53}) / {1 << 53} * (total - 1)"
+    drawn = f"explode(filter(sequence(0, passages - 1), place -> {draw} < {share}D)) AS place"
+    weighed = lookup(known, totals, "lang", spread_by="seed", key_counts=totals)
+    passages = weighed.selectExpr("*", drawn).selectExpr(
+        "lang", f"{draw} AS draw", f"substr(text, 1 + place * {stride}, {stride + overlap}) passage"
+    )
+    first = passages.distinct().orderBy("draw", "lang").limit(size).toArrow()
     return first.sort_by([("lang", "ascending"), ("passage", "ascending")])
 
 

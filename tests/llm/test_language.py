@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from notespan.llm import jobs
 from notespan.llm.gru import PAD, BiGRU, Direction
-from notespan.llm.language import train_language_model
+from notespan.llm.language import LanguageModel, _sample, train_language_model
 from tests.llm.support import as_tuples, frame, rows_of
 
 LABELLED = "text string, lang string"
@@ -33,6 +34,61 @@ def test_backpropagation_matches_finite_differences():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def plain_logits(direction, symbols):
+    """The textbook equations of a gated recurrent unit, one number at a time."""
+    embedding, gate_rows, proposal_rows, output_rows = (part.tolist() for part in direction)
+    hidden = len(proposal_rows)
+    state = [0.0] * hidden
+    for symbol in symbols:
+        byte = [*(row[symbol] for row in embedding), 1.0]
+        gates = [1 / (1 + math.exp(-2 * math.sumprod(row, state + byte))) for row in gate_rows]
+        reset = [gate * old for gate, old in zip(gates, state)]
+        proposal = [math.tanh(math.sumprod(row, byte + reset)) for row in proposal_rows]
+        state = [z * old + (1 - z) * new for z, old, new in zip(gates[hidden:], state, proposal)]
+        yield [math.sumprod(row, state) for row in output_rows]
+
+
+def test_documents_are_judged_as_plain_python_judges_them(spark):
+    network = BiGRU.random(labels=3, hidden=4, embedded=2, rng=np.random.default_rng(1))
+    texts = ["a", "Exactly8", "Émile reads 日本 and 😀 all day"]
+    rows = LanguageModel(network, ("x", "y", "z"), 8).identify(frame(spark, enumerate(texts)))
+    for row in rows.collect():
+        data, per_byte = list(row.text.encode().lower()), []
+        for start in range(0, len(data), 8):
+            window = (data[start : start + 8] + [PAD] * 8)[:8]
+            behind = reversed(list(plain_logits(network.backward, window[::-1])))
+            for both in zip(plain_logits(network.forward, window), behind):
+                odds = [math.exp(sum(logits)) for logits in zip(*both)]
+                per_byte.append([own / sum(odds) for own in odds])
+        pooled = [sum(column) / len(data) for column in zip(*per_byte[: len(data)])]
+        assert row.lang_pred == "xyz"[pooled.index(max(pooled))]
+        assert row.score == pytest.approx(max(pooled), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    model = train_language_model(frame(spark, [("b", "zz"), ("a", "aa")], LABELLED), steps=0)
+    model.network.forward.output[:] = model.network.backward.output[:] = 0
+    found = model.identify(frame(spark, [(1, "b")])).first()
+    assert (found.lang_pred, found.score) == ("aa", 0.5)
+
+
+def test_the_sample_is_drawn_from_all_parts_of_a_text(spark):
+    long, short = (" ".join(f"w{number}" for number in range(size)) for size in (100_000, 2000))
+    table = frame(spark, [(long, "long"), (short, "short")], LABELLED)
+    sample = _sample(table, size=400, stride=512, overlap=64, seed=0).to_pylist()
+    places = [long.index(row["passage"]) for row in sample if row["lang"] == "long"]
+    assert len(sample) <= 400 and {10 * place // len(long) for place in places} == set(range(10))
+    learned = " ".join(row["passage"] for row in sample if row["lang"] == "short")
+    assert all(short[start : start + 64] in learned for start in range(len(short)))
+
+
+def test_any_number_of_languages_is_learned(spark):
+    table = frame(spark, [(f"word{number}", f"l{number}") for number in range(2500)], LABELLED)
+    model = train_language_model(table, window=8, steps=2)
+    assert len(model.languages) == 2500
+    assert model.identify(table).where("lang_pred LIKE 'l%'").count() == 2500
+
+
 def invented(rng, syllables, count):
     """Text in a made-up language. Both below use the same letters, so only their order tells."""
     return " ".join("".join(rng.choices(syllables, k=3)) for _ in range(count))
