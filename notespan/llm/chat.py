@@ -5,7 +5,7 @@ bounded size, so no task ever holds a whole conversation of unbounded length.
 
 Turns are ordered by ``turn``, nulls last; ties by role and then by content. Repeated rows are all
 kept. A null role or text is empty, and rows without a ``conv_id`` form one conversation. Other
-columns of the input are ignored.
+columns of the input are ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ the next digits, until it holds a single hash. As the hash does not depend on th
 for a smaller budget is part of that for any larger one.
 
 Null is a source like any other. A text that is null or blank has size 0 and is never taken. Rows
-that are equal in id and text are taken or left together.
+that are equal in id and text are taken or left together. An empty table gives an empty mix.
 """
 
 from __future__ import annotations

@@ -79,7 +79,8 @@ class TokenStore:
         """Encode every row's whole text, append ``end_id``, and create the store.
 
         A null text is empty and so only has the end id. Rows that share a ``doc_id`` are all
-        written, in a fixed order; rows without one come first. Other columns are not stored.
+        written, in a fixed order; rows without one come first. Other columns are not stored, and
+        an empty table makes an empty store.
 
         Args:
             tokenizer: The content of a tokenizer file, as from `load_tokenizer`.

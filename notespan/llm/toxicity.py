@@ -104,7 +104,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability that the text is toxic. Null counts as empty."""
+        """Add ``score``, the probability that the text is toxic. Null counts as empty.
+
+        Every row is scored by itself, on its whole text, and an empty table gives an empty result.
+        """
 
         def probabilities(texts: pa.Array) -> pa.Array:
             wanted = _marks(self.ngrams.buckets(self.features), self.ngrams)
@@ -141,7 +144,8 @@ def train_toxicity(
     """Learn from the documents that have a label. Only their texts are features.
 
     The ratios are counted over all labelled documents. Null labels and ids are ignored, and a
-    document that is labelled both ways is toxic. Without labels, every text scores as clean.
+    document that is labelled both ways is toxic. A repeated document row counts each time. Without
+    labels, every text scores as clean.
 
     Args:
         labels: ``doc_id`` and ``toxic``, 0 or 1.

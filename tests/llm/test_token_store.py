@@ -43,7 +43,7 @@ def test_remembering_words_changes_no_id(name):
 @pytest.fixture(scope="module", params=["dictionary", "delta"])
 def written(request, spark, tmp_path_factory):
     rng = random.Random(11)
-    texts = [*(" ".join(prose(rng, 40)) for _ in range(1500)), *ODD_TEXTS]
+    texts = [*(" ".join(prose(rng, words)) for words in [40] * 1500 + [30_000]), *ODD_TEXTS]
     rows = list(zip(rng.sample(range(-5000, 5000), len(texts)), texts))
     store = TokenStore(spark, str(tmp_path_factory.mktemp("store")))
     layout = Layout(request.param, row_group_bytes=16 << 10, page_bytes=2 << 10, page_rows=8)

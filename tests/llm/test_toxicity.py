@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import collections
+import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from notespan.llm import jobs
+from notespan.llm import jobs, toxicity
 from notespan.llm.logistic import fit_logistic, sigmoid
 from notespan.llm.toxicity import NGrams, train_toxicity
 from tests.llm.support import ODD_TEXTS, frame, prose, rows_of
@@ -38,6 +41,54 @@ def test_the_solver_reaches_the_penalized_optimum():
     assert np.abs((present * scales).T @ errors - 2.0 * weights).max() < 0.1
 
 
+def plain_trigrams(text):
+    plain = re.sub(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]", " ", f" {text.lower()} ")
+    return collections.Counter(plain[start : start + 3] for start in range(len(plain) - 2))
+
+
+def test_ratios_and_scores_equal_plain_python(spark, monkeypatch):
+    rng, trigrams = random.Random(8), NGrams(3, 3)
+    words = ["calm", "Sea,", "green", "tea", "grub", "nik", "snarl"]
+    texts = [" ".join(rng.choices(words, k=4)) for _ in range(200)]
+    texts[:60] = [" ".join([text, *rng.choices(INSULTS, k=2)]) for text in texts[:60]]
+    labels = [int(key < 57) for key in range(len(texts))]
+    clean, toxic = holders = collections.Counter(), collections.Counter()
+    for text, label in zip(texts, labels):
+        holders[label].update(plain_trigrams(text).keys())
+    prior = 1 / (clean.total() + toxic.total())
+
+    def ratio(gram):
+        in_clean, in_toxic = (counts[gram] / counts.total() + prior for counts in holders)
+        return math.log(in_toxic / in_clean)
+
+    def feature(gram):
+        return trigrams.occurrences(pa.array([gram]), None)[2][1]
+
+    # With a solver that gives every column the same weight, the model shows its scaling.
+    designs = []
+
+    def even_weights(cells, width, *_):
+        designs.append(cells)
+        return np.full(width, 0.05), -1.0
+
+    monkeypatch.setattr(toxicity, "fit_logistic", even_weights)
+    docs = frame(spark, enumerate(texts))
+    model = train_toxicity(docs, frame(spark, enumerate(labels), LABELS), trigrams)
+    used = {gram for gram in toxic if feature(gram) in model.features}
+    assert {"ubn", "flé"} <= used and not {"gru", "tea"} & used
+    weights = {feature(gram): 0.05 * ratio(gram) for gram in used}
+    assert dict(zip(model.features, model.weights)) == pytest.approx(weights, rel=1e-5)
+
+    def scaled_sum(text):
+        counts = plain_trigrams(text)
+        return sum(ratio(gram) * (1 + math.log(counts[gram])) for gram in used & counts.keys())
+
+    ((rows, _, values),), sums = designs, list(map(scaled_sum, texts))
+    assert np.bincount(rows, values, len(texts)) == pytest.approx(sums, rel=1e-5)
+    scores = [row.score for row in model.score(docs).orderBy("doc_id").collect()]
+    assert scores == pytest.approx([1 / (1 + math.exp(1 - 0.05 * own)) for own in sums], rel=1e-5)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(6)
