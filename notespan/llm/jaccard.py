@@ -47,7 +47,7 @@ def similar_groups(
     Args:
         width: The words in a shingle.
         percent: Two documents link if their intersection is at least this share of their union.
-        orders: Under how many token orders a pair must share a prefix token.
+        orders: Under how many token orders a pair must pass the prefix filter.
         block_bytes: The text that a task turns into shingles at a time.
 
     Returns:
@@ -224,9 +224,12 @@ def _candidates(met: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """The components of the pairs whose sets are similar enough."""
-    links = prefixes.suffices("size(array_intersect(a.tokens, b.tokens))", percent)
-    both = prefixes.with_both(pairs, signatures, "tokens")
-    return both.where(links).select("low_component", "high_component")
+    if "tile" in pairs.columns:
+        links = prefixes.similar_in_tiles(pairs, signatures, percent)
+    else:
+        similar = prefixes.suffices("size(array_intersect(a.tokens, b.tokens))", percent)
+        links = prefixes.with_both(pairs, signatures, "tokens").where(similar)
+    return links.select("low_component", "high_component")
 
 
 def _relabel(rows: DataFrame, merged: DataFrame, spread_by: str) -> DataFrame:

@@ -11,8 +11,6 @@ and ``high`` and the ``low_component`` and ``high_component`` they belong to.
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -59,7 +57,7 @@ def passing(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
 def passing_in_buckets(
     postings: DataFrame, signatures: DataFrame, percent: int, workspace: Workspace
 ) -> DataFrame:
-    """Every pair of different components in a bucket that passes the filter, once.
+    """Every pair of different components in a bucket that passes the filter, and its ``tile``.
 
     Pairs that fail are never listed. Sets are dealt into blocks by their most crowded bucket, and a
     set goes to meet each block with which it shares a bucket, however many it shares. Two blocks
@@ -88,8 +86,28 @@ def passing_in_buckets(
     tiles = visits.join(signatures.select("doc_id", "size", "prefixes"), "doc_id").groupBy(
         F.least("block", "met"), F.greatest("block", "met")
     )
-    schema, work = ", ".join(f"{name} bigint" for name in PAIR), partial(_in_tile, percent=percent)
-    return tiles.applyInArrow(lambda tile: work(tile), schema)
+    schema = ", ".join(f"{name} bigint" for name in (*PAIR, "tile"))
+    return tiles.applyInArrow(lambda tile: _in_tile(tile, percent), schema)
+
+
+def similar_in_tiles(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """Those `passing_in_buckets` whose ``tokens`` suffice. A set moves once per tile, not pair."""
+
+    def verify(own: pa.Table, sets: pa.Table) -> pa.Table:
+        sets, sides, places, total_sizes = sets.sort_by("doc_id"), [], [], 0
+        for end in ("low", "high"):
+            rows = np.searchsorted(sets["doc_id"].to_numpy(), own[end].to_numpy())
+            members, place = np.unique(rows, return_inverse=True)
+            sides.append(sets["tokens"].take(members).combine_chunks())
+            places.append(place)
+            total_sizes += sets["size"].to_numpy()[rows]
+        shared = _shared_tokens(*sides)[*places]
+        return own.filter((100 + percent) * shared >= percent * total_sizes)
+
+    ends = pairs.selectExpr("tile AS needed_in", "explode(array(low, high)) AS doc_id").distinct()
+    sets = ends.join(signatures.select("doc_id", "size", "tokens"), "doc_id")
+    tiles = pairs.groupBy("tile").cogroup(sets.groupBy("needed_in"))
+    return tiles.applyInArrow(verify, pairs.schema)
 
 
 def _in_tile(tile: pa.Table, percent: int) -> pa.Table:
@@ -99,9 +117,8 @@ def _in_tile(tile: pa.Table, percent: int) -> pa.Table:
     left, right = np.ix_(block <= met, block >= met)
     alive = components[left] != components[right]
     alive &= (block[left] != block[right]) | (ids[left] < ids[right])
-    alive &= 100 * np.minimum(sizes[left], sizes[right]) >= percent * np.maximum(
-        sizes[left], sizes[right]
-    )
+    alive &= 100 * sizes[left] >= percent * sizes[right]
+    alive &= 100 * sizes[right] >= percent * sizes[left]
 
     by_order, rests = tile["prefixes"].combine_chunks(), (percent * sizes - 1) // 100
     for order in range(len(by_order[0])):
@@ -115,7 +132,8 @@ def _in_tile(tile: pa.Table, percent: int) -> pa.Table:
 
     one, other = (side.ravel()[at] for side, at in zip((left, right), np.nonzero(alive)))
     low, high = np.where(ids[one] < ids[other], [one, other], [other, one])
-    return pa.table([ids[low], ids[high], components[low], components[high]], PAIR)
+    pairs = pa.table([ids[low], ids[high], components[low], components[high]], PAIR)
+    return pairs.append_column("tile", [arrays.mix(block[one]).view(np.int64) + met[one]])
 
 
 def _shared_tokens(*sides: pa.ListArray) -> np.ndarray:
