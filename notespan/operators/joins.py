@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notespan.sources.tables import estimated_bytes
@@ -88,9 +88,24 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Put this before a join that keeps a small part of wide rows. It is a Bloom filter of fixed size,
     so no wanted row is lost; beyond some twenty million keys it lets more and more others through.
     """
+    return rows.join(*_key_filter(wanted, key), "left_semi")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """An anti join on an integer key that shuffles only the rows which `prefilter` suspects.
+
+    The rows are read twice for that. Those with a null key all stay.
+    """
+    keys = unwanted.select(key)
+    words, passes = _key_filter(keys, key)
+    cleared = rows.join(words, passes, "left_semi").join(keys, key, "left_anti")
+    return rows.join(words, passes, "left_anti").unionByName(cleared)
+
+
+def _key_filter(wanted: DataFrame, key: str) -> tuple[DataFrame, Column]:
     hashed = f"xxhash64(CAST({key} AS BIGINT))"
     word = f"pmod(shiftright({hashed}, 12), {_FILTER_WORDS})"
     bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63)))"
     words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    passes = F.expr(f"{word} = _word AND (_bits & {bits}) = {bits}")
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    has_bits = words["_bits"].bitwiseAND(F.expr(bits)) == F.expr(bits)
+    return F.broadcast(words), (F.expr(word) == words["_word"]) & has_bits

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from notespan.operators.graphs import connected_components, follow_links
-from notespan.operators.joins import lookup, prefilter
+from notespan.operators.joins import lookup, prefilter, without_keys
 from notespan.operators.ranking import latest, with_rank
 from notespan.operators.sequences import with_next_event, with_position, with_previous
 from notespan.sources.files import Folder
@@ -168,3 +168,12 @@ def test_components_of_a_shuffled_path_a_hub_and_odd_links(spark, either_join):
     components = {0: path, 500: [*range(500, 700), 999], 3000: [3000, 3001]}
     expected = [(node, least) for least, nodes in components.items() for node in nodes]
     assert_same_rows(connected_components(edges), expected)
+
+
+@pytest.mark.parametrize("filter_words", [1, 1 << 20])
+def test_exactly_the_unwanted_keys_go_however_full_the_filter(spark, monkeypatch, filter_words):
+    monkeypatch.setattr("notespan.operators.joins._FILTER_WORDS", filter_words)
+    rows = spark.range(300).selectExpr("id AS `a.b`", "7 AS _bits", "nullif(id div 2, 3) AS key")
+    kept = without_keys(rows, rows.where("key % 3 = 0 OR key IS NULL"), "key")
+    assert kept.columns == rows.columns
+    assert_same_rows(kept, rows.where("key % 3 != 0 OR key IS NULL"))
