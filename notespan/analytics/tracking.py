@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from notespan.analytics.facts import LARGEST_SIZE, LUNG_MENTIONS
 from notespan.functions import succession
 from notespan.functions.matching import least_change, sightings
+from notespan.functions.sql import let
 from notespan.operators.current import current_facts
 from notespan.operators.graphs import follow_links
 from notespan.operators.joins import lookup
@@ -15,6 +16,9 @@ from notespan.operators.ranking import top_per_group
 from notespan.operators.sequences import with_position
 from notespan.sources.scratch import materialize
 
+# Spark and Python may round the same difference of two sightings apart, but by far less than this.
+_ROUNDING = 1e-9
+
 
 def nodule_identities(reports: DataFrame, exams: DataFrame, stretch: int = 256) -> DataFrame:
     """Give every measurement of a lung nodule the id of the physical nodule it describes.
@@ -120,18 +124,13 @@ def _made_choosy(seen: DataFrame, draft: DataFrame, stretch: int) -> DataFrame:
     parts = dated.unionByName(carried, allowMissingColumns=True).groupBy("patient_sid", "part")
     gathered = parts.agg(F.collect_list(rival).alias("rivals"), F.collect_list(own).alias("own"))
     closest = least_change("filter(rivals, r -> r.position < m.position AND r.until > m.position)")
-    lowered = f"struct(m, least(m.tolerance, {closest} + 1e-9) AS lowered)"
+    lowered = f"struct(m, least(m.tolerance, {closest} + {_ROUNDING}) AS lowered)"
     rows = gathered.selectExpr(f"inline(transform(own, m -> {lowered}))").select("m.*", "lowered")
     return rows.drop("tolerance").withColumnRenamed("lowered", "tolerance")
 
 
 def _links_by_stretch(ends: DataFrame, needed: DataFrame, stretch: int) -> DataFrame:
-    """Link the ``needed`` ones of the loose ``ends`` within stretches, then within twice as long.
-
-    Where two stretches meet, the later one's seekers are few. Of the earlier one's offers that are
-    of one kind they take the latest first, so no more of each kind are needed than there are
-    seekers. The others are kept for later levels, but a task never has to hold them.
-    """
+    """Link the ``needed`` loose ``ends`` within stretches, then within ones twice as long."""
     stretches = needed.groupBy("patient_sid", F.expr(f"position div {stretch}"))
     sighting = F.struct("id", "position", *succession.KIND, "tolerance", "seeks", "offers")
     gathered = stretches.agg(
@@ -153,14 +152,38 @@ def _links_by_stretch(ends: DataFrame, needed: DataFrame, stretch: int) -> DataF
         .where("seeks OR offers")
         .drop("found", "claims")
     )
-    paired = ends.withColumn("pair", F.expr(f"position div {2 * stretch}"))
+    return links.union(_links_by_stretch(ends, _facing(ends, stretch), 2 * stretch))
+
+
+def _facing(ends: DataFrame, stretch: int) -> DataFrame:
+    """The few loose ends that can be linked where two stretches meet; no task needs the others.
+
+    Of the later stretch's seekers that are alike, the earliest use up the fitting offers, except
+    that each seeker without a lobe may stand in the way of one. Of the earlier stretch's offers of
+    one kind they take the latest first, and no more than there are of themselves.
+    """
+    paired = ends.withColumn("pair", F.expr(f"(patient_sid, position div {2 * stretch})"))
     is_later = f"position div {stretch} % 2 = 1"
     seekers = paired.where(f"seeks AND {is_later}").withColumn("offers", F.lit(False))
     offers = paired.where(f"offers AND NOT {is_later}").withColumn("seeks", F.lit(False))
-    most = seekers.groupBy("patient_sid", "pair").count().agg(F.max("count")).first()[0] or 0
-    kind = ["patient_sid", "pair", *succession.KIND]
-    latest = top_per_group(offers, kind, [F.desc("position"), "id"], most, "_rank").drop("_rank")
-    return links.union(_links_by_stretch(ends, seekers.union(latest), 2 * stretch))
+
+    kind = ["pair", *succession.KIND]
+    stock = offers.groupBy(*kind).count().groupBy("pair")
+    stock = stock.agg(F.collect_list(F.struct(*succession.KIND, "count")).alias("stock"))
+    fits = f"{least_change('array(offered)')} <= tolerance + {_ROUNDING}"
+    total = f"aggregate(stock, 0L, (n, offered) -> n + IF({fits}, offered.count, 0))"
+    fitting = F.expr(let("m", f"struct({', '.join(succession.KIND)})", total))
+    met = lookup(seekers, stock, "pair", "inner", spread_by="id")
+    seekers = materialize(met.withColumn("fitting", fitting).drop("stock")).where("fitting > 0")
+
+    in_the_way = "sum(IF(lobe IS NULL, count, 0)) OVER (PARTITION BY pair)"
+    alike = seekers.groupBy(*kind, "tolerance", "fitting").count()
+    needs = alike.selectExpr("pair", f"least(count, fitting + {in_the_way}) AS need")
+    needs = needs.selectExpr("need", "sum(need) OVER (PARTITION BY pair) AS in_all")
+    each, in_all = (most or 0 for most in needs.groupBy().max().first())
+    earliest = top_per_group(seekers, [*kind, "tolerance"], ["position", "id"], each, "_rank")
+    latest = top_per_group(offers, kind, [F.desc("position"), "id"], in_all, "_rank")
+    return earliest.drop("fitting").unionByName(latest)
 
 
 def growth_since_baseline(exams: DataFrame, reports: DataFrame) -> DataFrame:

@@ -123,13 +123,17 @@ def test_what_a_task_holds_does_not_grow_with_the_history(spark, monkeypatch):
 
     def measuring(ends, needed, stretch):
         sizes = needed.selectExpr(f"position div {stretch} AS part").groupBy("part").count()
-        held.extend(count for _, count in sizes.collect())
+        held.extend(count for _, count in sizes.collect() if stretch > 100)
         return link(ends, needed, stretch)
 
     monkeypatch.setattr(tracking, "_links_by_stretch", measuring)
-    texts = ["9 mm lung mass, RML", *["New 3 mm lung nodule, LUL"] * 798, "9 mm lung mass, RML"]
+    # New nodules are never seen again, and each small one is too small to continue a grown one.
+    filler = ["New 3 mm lung nodule, LUL", *(f"{mm} mm lung nodule, RLL" for mm in (2, 6, 14))]
+    texts = ["9 mm lung mass, RML", *filler * 99, "9 mm lung mass, RML"]
     found = identities(spark, [report(*row) for row in enumerate(texts)], stretch=100)
-    assert found["799:imp:1"] == "0:imp:1" and max(held) == 100
+    assert found["397:imp:1"] == "0:imp:1"
+    # Where stretches meet, three sightings can find a parent, among three each of four kinds.
+    assert 0 < max(held) <= 3 + 3 * 4
 
 
 def test_a_description_is_read_however_far_it_lies_from_its_size(spark):
