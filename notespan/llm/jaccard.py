@@ -24,7 +24,7 @@ from notespan.llm import corpus, prefixes
 from notespan.llm.repeats import BLOCK_BYTES
 from notespan.llm.shingles import screened_sizes, shingle_sets
 from notespan.operators.graphs import connected_components
-from notespan.operators.joins import lookup, prefilter
+from notespan.operators.joins import lookup, prefilter, without_keys
 from notespan.sources.scratch import Workspace, materialize
 
 _PIVOTS_PER_PASS = (1, 8)
@@ -65,9 +65,7 @@ def drop_near_copies(
     """
     docs = corpus.one_row_per_id(docs)
     groups = _groups(docs, width, percent, orders, BLOCK_BYTES)
-    copy_id = corpus.unused_name(docs, "copy_id")
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(copy_id))
-    return docs.join(copies, F.col("doc_id") == F.col(copy_id), "left_anti")
+    return without_keys(docs, groups.where("doc_id != component_id"), "doc_id")
 
 
 def _groups(docs: DataFrame, width: int, percent: int, orders: int, block_bytes: int) -> DataFrame:
