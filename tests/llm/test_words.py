@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from notespan.llm import arrays
-from notespan.llm.repeats import FIRST, LATER, RepeatFinder, entries
+from notespan.llm.repeats import FIRST, LATER, STATE, VALUE, entries, in_texts
 from notespan.llm.words import ANY_CASE, AS_WRITTEN, Spans, Words, text_portions
 from tests.llm.support import fold, frame, words_of
 
@@ -55,19 +55,14 @@ def test_portions_never_cut_a_text():
 
 
 @pytest.mark.parametrize("parts", [1, 20, 100_000])
-def test_repeats_are_the_same_for_any_number_of_parts(spark, parts):
+def test_repeats_are_the_same_for_any_number_of_parts(spark, settings, parts):
+    settings({"spark.sql.shuffle.partitions": str(parts)})
     rng = random.Random(0)
     keys = [0 if doc % 3 == 0 else rng.randrange(200) for doc in range(300)]
     docs = frame(spark, [(doc - 100, str(key)) for doc, key in enumerate(keys)])
-    finder = RepeatFinder(parts=parts, block_bytes=64)
-    repeats = finder.in_texts(
-        docs, lambda ids, texts: entries(arrays.mix(texts.cast("int64").to_numpy()), ids)
-    )
-    found = finder.read(
-        repeats,
-        lambda part: pa.table({name: part[name].astype("int64") for name in ("doc", "state")}),
-        "doc bigint, state bigint",
-    )
+    found = in_texts(
+        docs, lambda ids, texts: entries(arrays.mix(texts.cast("int64").to_numpy()), ids), 64
+    ).selectExpr("doc", STATE)
     counts = collections.Counter(keys)
     assert sorted(found.collect()) == [
         (doc - 100, FIRST if keys.index(key) == doc else LATER)
@@ -76,11 +71,10 @@ def test_repeats_are_the_same_for_any_number_of_parts(spark, parts):
     ]
 
 
-def test_entries_reach_any_number_of_parts_as_typed_lists_in_one_shuffle(spark):
+def test_entries_travel_as_flat_rows_in_one_shuffle(spark):
     docs = frame(spark, [(1, "-7"), (2, "-7"), (3, "8")])
-    repeats = RepeatFinder(parts=100_000).in_texts(
-        docs, lambda ids, texts: entries(texts.cast("int64").to_numpy(), ids, 5)
-    )
-    assert repeats._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroups") == 1
-    found = repeats.selectExpr("inline(arrays_zip(key, doc, value, state))")
+    repeats = in_texts(docs, lambda ids, texts: entries(texts.cast("int64").to_numpy(), ids, 5), 64)
+    assert repeats._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [kind for _, kind in repeats.dtypes] == ["bigint"] * 3
+    found = repeats.selectExpr("key", "doc", VALUE, STATE)
     assert sorted(found.collect()) == [(-7, 1, 5, FIRST), (-7, 2, 5, LATER)]
