@@ -42,15 +42,15 @@ class Direction(NamedTuple):
         step = _Step(*(np.zeros((size, width), self.gates.dtype) for size in sizes))
         inputs, gates, proposal, state = step
         inputs[-hidden - 1] = 1
+        gate_weights, proposal_weights = -2 * self.gates, -2 * self.proposal
         for column in symbols:
             inputs[:hidden] = state
             self.embedding.take(column, axis=1, out=inputs[hidden : -hidden - 1], mode="clip")
-            # (1 + tanh x) / 2 is the logistic function of 2x, and NumPy computes it faster.
-            np.tanh(np.matmul(self.gates, inputs[:-hidden], out=gates), out=gates)
-            gates += 1
-            gates *= 0.5
+            _squash(np.matmul(gate_weights, inputs[:-hidden], out=gates), 1)
             np.multiply(gates[:hidden], state, out=inputs[-hidden:])
-            np.tanh(np.matmul(self.proposal, inputs[hidden:], out=proposal), out=proposal)
+            # This is tanh, for which NumPy itself takes twice as long on many processors.
+            _squash(np.matmul(proposal_weights, inputs[hidden:], out=proposal), 2)
+            proposal -= 1
             state -= proposal
             state *= gates[hidden:]
             state += proposal
@@ -154,3 +154,11 @@ class BiGRU:
             np.exp(position, out=position)
             position /= position.sum(axis=0)
         return logits
+
+
+def _squash(values: np.ndarray, height: int) -> None:
+    """Replace each x by ``height / (1 + exp(x))``."""
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    np.divide(height, values, out=values)
