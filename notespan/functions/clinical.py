@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from notespan.functions.advice_words import NEIGHBOURING
+from notespan.functions.openings import guarded
+from notespan.functions.passages import code_units, piece
 from notespan.functions.rads import RADS_CLASSES
 from notespan.functions.regex import all_matches, first_match, holds, regex, whole_words
 from notespan.functions.sql import array, first_case, let, literal, struct
@@ -86,6 +88,9 @@ _EDGE = r"\.\s|(?:lungs|airways|pleura|mediastinum|heart|abdomen|bones|elsewhere
 # Of the words between two measurements in a sentence, those that belong to the first.
 _FIRST_CLAUSE = r"(?s)^(.*(\sand\s|;)|.*,|(?=.*(measur\w+|\s(of|is|at|spans)|:)\s*$)|.*)"
 
+# Beyond so many bytes, encoding a text once costs less than walking to each of its measurements.
+_LONG_TEXT = 8192
+
 
 def mentions(text: str, located: str, note: str) -> str:
     """One struct for each measurement of a lung nodule, described by the clause around it.
@@ -114,27 +119,29 @@ def mentions(text: str, located: str, note: str) -> str:
         texture="texture",
         size_mm=_largest_mm("m.match_text"),
         wording="xxhash64(trim(substring_index(clause, ':', -1)), lobe)",
-        is_new=holds("clause", _CALLED_NEW),
-        is_other=holds("clause", _CALLED_OTHER),
-        is_stable=holds("clause", f"(?=[sunwa]){STABLE}"),
-        is_benign=f"texture <=> 'calcified' AND NOT {holds('clause', _WORRYING)}",
+        is_new=_says("clause", _CALLED_NEW),
+        is_other=_says("clause", _CALLED_OTHER),
+        is_stable=_says("clause", STABLE),
+        is_benign=f"texture <=> 'calcified' AND NOT {_says('clause', _WORRYING)}",
         in_summary="true" if note == "imp" else f"coalesce({heading} != 'a', false)",
         in_addendum=f"{heading} <=> 'a'",
     )
-    of_another = holds(_deleted("clause", _NEIGHBOUR), _NO_LUNG_NODULE)
+    of_another = _says(_deleted("clause", _NEIGHBOUR), _NO_LUNG_NODULE)
     is_nodule = holds(_nearest(_SUBJECT, ignoring=_NEIGHBOUR), f"^({_TERM})")
-    denied = holds("words.lead", rf"\bno\s+({_QUALIFIER}\s+){{0,5}}\z")
-    of_lung = f"""NOT {holds("clause", _SHOWED)} AND IF({of_another},
+    denied = _says("words.lead", rf"\bno\s+({_QUALIFIER}\s+){{0,5}}\z")
+    of_lung = f"""NOT {_says("clause", _SHOWED)} AND IF({of_another},
         lobe IS NOT NULL AND {is_nodule} AND NOT {denied},
-        lobe IS NOT NULL OR {holds("clause", _TERM)})"""
+        lobe IS NOT NULL OR {_says("clause", _TERM)})"""
     textured = let("texture", _first_named(_TEXTURES, "clause"), mention)
     lobe = let("named", _nearest(_ANY_LOBE), _first_named(_LOBES, "named"))
     read = let("lobe", lobe, f"IF({of_lung}, {textured}, NULL)")
     read = let("clause", "concat(words.lead, m.match_text, words.tail)", read)
-    near_term = f"""arrays_overlap(
-        {located}.{_NODULE_TERM.name}.phrase_no, array(m.phrase_no - 1, m.phrase_no))"""
+    near_term = "array_contains(termed, m.phrase_no) OR array_contains(termed, m.phrase_no - 1)"
     described = let("words", _clause(text), read)
     each = f"transform(sizes, (m, i) -> IF({near_term}, {described}, NULL))"
+    each = let("termed", f"{located}.{_NODULE_TERM.name}.phrase_no", each)
+    is_long = f"octet_length({text}) > {_LONG_TEXT} AND is_valid_utf8({text})"
+    each = let("units", f"IF({is_long}, {code_units(text)}, NULL)", each)
     return let("sizes", current, f"filter({each}, found -> found IS NOT NULL)")
 
 
@@ -174,22 +181,36 @@ def _clause(text: str) -> str:
     """Within `mentions`, the ``lead`` and ``tail`` of measurement ``m``, which is ``sizes[i]``."""
 
     def between(begin: str, end: str) -> str:
-        return rf"replace(substring({text}, {begin} + 1, {end} - {begin}), r'\r\n', ' ')"
-
-    before = between("coalesce(get(sizes, i - 1).end_pos, 0)", "m.begin_pos")
-    after = between("m.end_pos", f"coalesce(get(sizes, i + 1).begin_pos, length({text}))")
-    own_start, own_end = "element_at(earlier, -1)", "later[0]"
-    lead = f"IF(i > 0 AND size(earlier) = 1, {_deleted(own_start, _FIRST_CLAUSE)}, {own_start})"
-    tail = f"""IF(i + 1 < size(sizes) AND size(later) = 1,
-        {first_match(own_end, _FIRST_CLAUSE)}, {_deleted(own_end, r"\.\z")})"""
+        walked = f"make_valid_utf8(substring({text}, {begin} + 1, {end} - {begin}))"
+        return rf"replace(IF(units IS NULL, {walked}, {piece('units', begin, end)}), r'\r\n', ' ')"
+
+    gap = struct(
+        before=between("coalesce(get(sizes, i - 1).end_pos, 0)", "m.begin_pos"),
+        after=between("m.end_pos", f"coalesce(get(sizes, i + 1).begin_pos, length({text}))"),
+    )
+    near = struct(before=_descriptions("gap.before", -1), after=_descriptions("gap.after", 1))
+    lead = f"""IF(i > 0 AND near.before = gap.before,
+        {_deleted("near.before", _FIRST_CLAUSE)}, near.before)"""
+    tail = f"""IF(i + 1 < size(sizes) AND near.after = gap.after,
+        {first_match("near.after", _FIRST_CLAUSE)},
+        IF(endswith(near.after, '.'), {_deleted("near.after", r"\.\z")}, near.after))"""
     # "It measures 5 mm" is described by the sentence before it.
     own = "concat(own.lead, m.match_text, own.tail)"
-    refers_back = f"""size(earlier) > 1 AND {holds(own, r"^\s*+(it\s|[0-9])")}
-        AND NOT {holds(own, _TERM)}"""
-    full_lead = f"IF({refers_back}, concat_ws('. ', slice(earlier, -2, 2)), own.lead)"
+    refers_back = f"""near.before != gap.before AND {holds(own, r"^\s*+(it\s|[0-9])")}
+        AND NOT {_says(own, _TERM)}"""
+    full_lead = f"IF({refers_back}, {_descriptions('gap.before', -2)}, own.lead)"
     words = let("own", struct(lead=lead, tail=tail), struct(lead=full_lead, tail="own.tail"))
-    words = let("later", f"split({after}, {regex(_EDGE)}, 2)", words)
-    return let("earlier", f"split({before}, {regex(_EDGE)})", words)
+    return let("gap", gap, let("near", near, words))
+
+
+def _descriptions(text: str, count: int) -> str:
+    """So many of the first pieces between edges, or of the last if negative, joined by full stops.
+
+    Only that many sentences are searched. ``split`` would also compile its pattern for every call.
+    """
+    sentences = f"substring_index({text}, '. ', {count})"
+    stopped = f"regexp_replace({sentences}, {regex(guarded(_EDGE))}, '. ')"
+    return f"substring_index({stopped}, '. ', {count})"
 
 
 def _nearest(pattern: str, ignoring: str | None = None) -> str:
@@ -197,6 +218,7 @@ def _nearest(pattern: str, ignoring: str | None = None) -> str:
     lead, tail = (
         _deleted(side, ignoring) if ignoring else side for side in ("words.lead", "words.tail")
     )
+    pattern = guarded(pattern)
     found = struct(
         before=f"try_element_at({all_matches(lead, pattern)}, -1)",
         after=f"regexp_substr({tail}, {regex(pattern)})",
@@ -214,8 +236,12 @@ def _largest_mm(length: str) -> str:
 
 
 def _first_named(wordings: Mapping[str, str], text: str) -> str:
-    return first_case((holds(text, pattern), literal(name)) for name, pattern in wordings.items())
+    return first_case((_says(text, pattern), literal(name)) for name, pattern in wordings.items())
+
+
+def _says(text: str, pattern: str) -> str:
+    return holds(text, guarded(pattern))
 
 
 def _deleted(text: str, pattern: str) -> str:
-    return f"regexp_replace({text}, {regex(pattern)}, '')"
+    return f"regexp_replace({text}, {regex(guarded(pattern))}, '')"

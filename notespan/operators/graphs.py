@@ -13,16 +13,21 @@ from pyspark.sql import functions as F
 
 from notespan.operators.joins import fits_broadcast, lookup
 from notespan.sources.scratch import materialize, materialize_split
+from notespan.sources.tables import estimated_bytes
 
 # While the table can be broadcast, further jumps along it cost less than a further pass.
 _BROADCAST_JUMPS = 3
 
+# Finished walks are sifted once they take so many times the bytes of those still under way.
+_SIFT_RATIO = 4
+
 
 def follow_links(nodes: DataFrame) -> DataFrame:
     """Walk from every node along ``parent`` to a node that has none.
 
     In each pass a walker takes over the progress of the node it has reached, which at least
-    doubles its own. Only walkers still under way are written again.
+    doubles its own. Only walkers still under way are written again, and finished ones that none of
+    them has reached leave the joins, so a few long chains do not make every pass move all nodes.
 
     Args:
         nodes: Unique ``node`` and its ``parent``, which is null or another row's node.
@@ -38,9 +43,14 @@ def follow_links(nodes: DataFrame) -> DataFrame:
     )
     arrived, under_way = materialize_split(walks, "at_root")
     finished = [walks.limit(0) if arrived is None else arrived]
+    targets = finished[0]
     # The walker nearest to a root always arrives. If none did, the rest are in loops.
     while arrived is not None and under_way is not None:
-        progress = _union([*finished, under_way]).toDF("reached", "beyond", "more_hops", "is_root")
+        if not fits_broadcast(targets) and _dwarfs(targets, under_way):
+            # A walker only ever moves on to a node that another one has reached.
+            reached = under_way.selectExpr("reached AS node").distinct()
+            targets = materialize(targets.join(reached, "node", "semi"))
+        progress = targets.union(under_way).toDF("reached", "beyond", "more_hops", "is_root")
         for _ in range(_BROADCAST_JUMPS if fits_broadcast(progress) else 1):
             joined = lookup(under_way, progress, "reached", "inner", spread_by="node")
             under_way = joined.selectExpr(
@@ -48,6 +58,7 @@ def follow_links(nodes: DataFrame) -> DataFrame:
             )
         arrived, under_way = materialize_split(under_way, "at_root")
         finished.append(arrived)
+        targets = _union([targets, arrived])
     return _union([*finished, under_way]).selectExpr(
         "node", "IF(at_root, reached, NULL) AS root", "IF(at_root, hops, NULL) AS hops"
     )
@@ -82,5 +93,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(labelled.selectExpr("node", "coalesce(least_root, root) AS component"))
 
 
+def _dwarfs(table: DataFrame, other: DataFrame) -> bool:
+    return estimated_bytes(table) > _SIFT_RATIO * estimated_bytes(other)
+
+
 def _union(parts: list[DataFrame | None]) -> DataFrame:
     return reduce(DataFrame.union, (part for part in parts if part is not None))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from notespan.operators import graphs
 from notespan.operators.graphs import connected_components, follow_links
 from notespan.operators.joins import lookup, prefilter, without_keys
 from notespan.operators.ranking import latest, with_rank
@@ -160,6 +161,22 @@ def test_links_are_followed_to_any_depth_and_loops_end_nowhere(spark, either_joi
     assert_same_rows(walks, [(n, 0, n) for n, _ in chain] + [(n, None, None) for n, _ in looping])
 
 
+def test_one_long_chain_does_not_keep_all_nodes_in_the_joins(spark, settings, monkeypatch):
+    joined = []
+
+    def counting(rows, table, *args, **options):
+        joined.append(table.count())
+        return lookup(rows, table, *args, **options)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    monkeypatch.setattr(graphs, "lookup", counting)
+    parent = "IF(id BETWEEN 1 AND 99 OR id % 2 = 1, id - 1, NULL) AS parent"
+    walks = follow_links(spark.range(0, 40_000, 1, 2).selectExpr("id AS node", parent))
+    pairs = [(n, n - n % 2, n % 2) for n in range(100, 40_000)]
+    assert_same_rows(walks, [(n, 0, n) for n in range(100)] + pairs)
+    assert joined[0] == 40_000 and max(joined[1:]) <= 100
+
+
 def test_components_of_a_shuffled_path_a_hub_and_odd_links(spark, either_join):
     path = random.Random(1).sample(range(100), 100)
     hub = [(999, n) for n in range(500, 700)]

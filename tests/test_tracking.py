@@ -8,7 +8,9 @@ from itertools import combinations
 import pytest
 
 from notespan.analytics import tracking
+from notespan.analytics.facts import LUNG_MENTIONS
 from notespan.analytics.tracking import nodule_identities
+from notespan.operators.current import current_facts
 from notespan.plans.nodules import nodule_identity_tracking
 from tests.brute.tables import grouped
 from tests.support import day, frame, report, rows_of
@@ -231,3 +233,20 @@ def test_identities_agree_with_hand_labelled_pairs(spark, sample):
         if {one := mention_id(pair), other := mention_id(pair, "other_")} <= nodule_of.keys()
     ]
     assert len(agreed) > 0.95 * len(decided) and sum(agreed) > 0.9 * len(agreed)
+
+
+def test_a_very_long_text_is_read_like_a_short_one(spark):
+    findings = (
+        "Lungs: 6 × 5 mm solid nodule, RUL 📌 and a new 4 mm GGO, LLL. A mass lies in the lingula.\n"
+        "It measures 2 cm pleura: clear. Stable 3 mm nodule."
+    )
+    reports = [report(n, None, "Régular 📌 outline. " * n + findings) for n in (1, 5000)]
+    found = current_facts(frame(spark, reports), LUNG_MENTIONS).collect()
+    short, long = ([(m.lobe, m.texture, m.size_mm, m.is_new) for m in r.mentions] for r in found)
+    assert long == short
+    assert short == [
+        ("RUL", "solid", 6, False),
+        ("LLL", "ground_glass", 4, True),
+        ("LUL", None, 20, False),
+        (None, None, 3, False),
+    ]
