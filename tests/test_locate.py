@@ -18,8 +18,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from notespan import extract_findings
+from notespan import extract_findings, vocabulary
 from notespan.analytics.facts import SEVERITY
+from notespan.functions import locate as locating
 from notespan.functions.clinical import CLINICAL_CATEGORIES
 from notespan.functions.locate import PLAIN_TEXT, locator
 from notespan.functions.rules import negation_cue
@@ -117,6 +118,24 @@ def test_tuned_patterns_equal_the_plain_ones(category, fragments):
         assert found[category.name] == list(expected_spans(plain, text, category.whole_note))
 
 
+@pytest.mark.parametrize("by_group", [False, True])
+def test_a_large_batch_is_searched_in_bounded_slices(monkeypatch, by_group):
+    searched = []
+
+    class Measured(locating._Batch):
+        def __init__(self, texts, *options):
+            searched.append(texts.nbytes)
+            super().__init__(texts, *options)
+
+    monkeypatch.setattr(locating, "_Batch", Measured)
+    grouped = locating.group_locator([vocabulary.SIZE_TERM_GROUP], pa.array([0, 1]), ["note"])
+    search = (grouped if by_group else locator([SIZE])).func
+    notes = [None, "", "é 3 mm nodule", f"{'Clear, ' * 1000}. A 4 cm mass"]
+    once = search(pa.array(notes)).to_pylist()
+    assert search(pa.array(notes * 2000)).to_pylist() == once * 2000
+    assert max(searched) < 5_000_000 and sum(searched) > 14_000_000
+
+
 def test_long_runs_stall_neither_engine(spark):
     runs = [lead + letter * 100_000 for lead in ("Lung-RADS", "doubling", "3") for letter in " am9"]
     texts = [f"{accent} {run}? Lung-RADS 4A" for accent in ("", "é") for run in runs]
