@@ -167,7 +167,10 @@ def without_comparisons(text: str) -> str:
 def without_rads_versions(text: str) -> str:
     """The text without the version numbers and legends that pass for a Lung-RADS score."""
     version = r"(?<=rads)\s*+(\xae|v?(1\.[01]|20\d\d)\b)"
-    return _deleted(text, rf"{version}|(?=lr)(\blr\s*+\d\w?:[a-z\s]++;\s*+){{2,9}}lr")
+    cleared = _deleted(text, rf"{version}|(?=lr)(\blr\s*+\d\w?:[a-z\s]++;\s*+){{2,9}}lr")
+    # Few texts have either, and a pattern that opens with one letter rules out the others sooner.
+    suspect = holds(text, r"r(?:ads\s*+(?:\xae|v?(?:1\.|20))|(?<=lr)\s*+\d)")
+    return f"IF({suspect}, {cleared}, make_valid_utf8({text}))"
 
 
 def loosely_stated_severity(text: str) -> str:

@@ -10,18 +10,20 @@ outline ``NWA,VFS90T``, of which ``FS90T`` is left. All of it is Spark SQL withi
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import cache, reduce
 from itertools import groupby
 
 from notespan.functions import advice_words as words
-from notespan.functions.regex import all_matches, holds, regex, replaced
+from notespan.functions.openings import alternatives, by_initial, guarded
+from notespan.functions.regex import all_matches, regex, replaced
 from notespan.functions.sql import first_case, let, literal, one_of, struct
 from notespan.functions.text import phrases
 
 NO_STEP, SCAN, WORKUP = range(3)
 
 # Such a section ends at the next heading, or else with its sentence.
-_PREAMBLE = rf"(?s)(?<![a-z]){words.PREAMBLE}(?:[^:]*?(?={words.HEADING})|.*?(?=\.\s|\z))"
+_SECTION = rf"(?:[^:]*?(?={guarded(words.HEADING)})|.*?(?=\.\s|\z))"
+_PREAMBLE = f"(?s){guarded(f'(?<![a-z]){words.PREAMBLE}')}{_SECTION}"
 
 # A period, some steps with their attributes, and a list of such, as they appear in an outline.
 _TIME = "[0-9]++T"
@@ -83,9 +85,7 @@ def advised(text: str) -> str:
 
 def outline(text: str) -> str:
     """The letters of each sentence that may name a step, and of one about a lesion before it."""
-    wordings = "|".join(wording for _, wording in words.LEXICON)
-    token = rf"(?! )(?:(?:{wordings})(?!\w)|[0-9.]++ ?[mc]m|\w++|[,;:])"
-    tokens = _matches(_rewritten("sentence", words.RESPELLINGS.items()), token)
+    tokens = _matches(_rewritten("sentence", words.RESPELLINGS.items()), _any_token())
     letters = f"array_join(transform({tokens}, token -> {_letters('token')}), '')"
 
     wanted = f"named[i] OR get(named, i + 1) AND sentence RLIKE {literal(words.LESION)}"
@@ -103,13 +103,37 @@ def _any_stem() -> str:
     return f"(?<![a-z])(?:{'|'.join(choices)})"
 
 
+@cache
+def _any_token() -> str:
+    wordings = by_initial(alternatives("|".join(wording for _, wording in words.LEXICON)))
+    return rf"(?! )(?:(?:{wordings})(?!\w)|[0-9.]++ ?[mc]m|\w++|[,;:])"
+
+
 def _letters(token: str) -> str:
     cases = [(one_of(token, ",:"), "','"), (f"{token} = ';'", "';'")]
     cases.append((one_of(token, words.FILLERS), "''"))
-    for letters, wording in words.LEXICON:
-        spelled = f"concat({_days(token)}, 'T')" if letters == "T" else literal(letters)
-        cases.append((holds(token, rf"^(?:{wording})\z", any_case=False), spelled))
-    return first_case(cases, "'w'")
+    spelled = f"IF(letters = 'T', concat({_days(token)}, 'T'), letters)"
+    return first_case(cases, let("letters", _looked_up(token), spelled))
+
+
+@cache
+def _looked_up(token: str) -> str:
+    """The letters of the first wording that fits the whole token, else ``w``, in one search.
+
+    A line with all letters in cells of equal width is put after the token, and each wording goes on
+    to its own cell.
+    """
+    lexicon = (*words.LEXICON, ("w", ".*"))
+    cells = sorted({letters for letters, _ in lexicon})
+    width = max(map(len, cells))
+    to_cell = by_initial(
+        rf"{choice}\n.{{{width * cells.index(letters)}}}"
+        for letters, wording in lexicon
+        for choice in alternatives(wording)
+    )
+    line = literal("".join(letters.ljust(width) for letters in cells))
+    pattern = regex(rf"^(?:{to_cell})(.{{{width}}})", any_case=False)
+    return f"rtrim(regexp_extract(concat({token}, chr(10), {line}), {pattern}, 1))"
 
 
 def _days(period: str) -> str:

@@ -7,12 +7,17 @@ the given ones match, with or without regard to case, but look at the first char
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from re import _parser as syntax
+from string import ascii_lowercase
 
 _ASCII = "".join(map(chr, range(128)))
 _CLASSES = {syntax.CATEGORY_SPACE: r"\s", syntax.CATEGORY_NOT_WORD: r"\W"}
 _UNKNOWN = (None, None)
 
+# An escape, a character class or any other character.
+_ATOM = re.compile(r"(?s)\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|.")
+
 
 def guarded(pattern: str) -> str:
     """The pattern, tried only where the next three characters may begin a match."""
@@ -20,6 +25,31 @@ def guarded(pattern: str) -> str:
     return f"(?=(?-i){classes})(?:{pattern})" if classes else f"(?:{pattern})"
 
 
+def alternatives(pattern: str) -> list[str]:
+    """The pattern cut at every ``|`` outside its groups."""
+    found, depth = [""], 0
+    for atom in _ATOM.findall(pattern):
+        depth += (atom == "(") - (atom == ")")
+        if atom == "|" and not depth:
+            found.append("")
+        else:
+            found[-1] += atom
+    return found
+
+
+def by_initial(choices: Iterable[str]) -> str:
+    """Any of the case-sensitive choices, in order, trying only those that suit the next letter."""
+    initials = {choice: (_opening(choice, 1) or [set(_ASCII)])[0] for choice in choices}
+    tried = {choice: choice if choice[0].isalpha() else guarded(choice) for choice in initials}
+    groups = {letter: {letter} for letter in ascii_lowercase}
+    groups["[^a-z]"] = set(_ASCII) - set(ascii_lowercase)
+    suited = {
+        ahead: "|".join(tried[choice] for choice in initials if initials[choice] & letters)
+        for ahead, letters in groups.items()
+    }
+    return "|".join(f"(?={ahead})(?:{own})" for ahead, own in suited.items() if own)
+
+
 def _character_class(characters: set[str]) -> str:
     """Characters beyond ASCII always pass, since a few of them are other cases of ASCII letters."""
     either_case = sorted(characters | set(map(str.swapcase, characters)))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import random
 
-from notespan.functions.openings import guarded
-from notespan.functions.regex import all_matches, whole_words
+from notespan.functions.advice_words import LEXICON
+from notespan.functions.openings import alternatives, by_initial, guarded
+from notespan.functions.regex import all_matches, regex, whole_words
 
 
 def made_up(spark, fragments: list[str]):
@@ -28,3 +29,14 @@ def test_a_guard_changes_no_match(spark):
         both = texts.selectExpr(*(all_matches("note", p) for p in (pattern, guarded(pattern))))
         plain, found = zip(*both.collect())
         assert found == plain and any(plain)
+
+
+def test_choices_keep_their_order_when_sorted_by_initial(spark):
+    assert alternatives(r"a(b|c)|[|(]|\|") == ["a(b|c)", "[|(]", r"\|"]
+    wordings = "|".join(wording for _, wording in LEXICON)
+    words = "3 six months ago old pet ct isn't é not be due to esophagus rul follow up nor"
+    texts = made_up(spark, [f"{word} " for word in words.split()] + ["é", "n't"])
+    patterns = (regex(p, any_case=False) for p in (wordings, by_initial(alternatives(wordings))))
+    both = texts.selectExpr(*(f"regexp_extract_all(note, {pattern}, 0)" for pattern in patterns))
+    plain, found = zip(*both.collect())
+    assert found == plain and any(plain)
