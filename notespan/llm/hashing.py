Score the candidates of embedding_neighbours with less work per query

Symptom: embedding_neighbours spent two thirds of its CPU in Python, nearly all of it searching the tiles.
Evidence: On 51,282 vectors that stage took 24 task seconds. In a profile, copying and multiplying each query's candidates as doubles, and working out query by query which rows an earlier table had covered, took most of it.
Fix: A tile finds and ranks candidates for up to 64 queries at a time, and narrows them in single precision within an error bound before the exact scoring. Candidates, scores and ties are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 231 -> 202 s, shuffle 0.27 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 3929 -> 2139 s, shuffle 5.48 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 1.46 GB, longest task 88 -> 41 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 219 -> 202 s, shuffle 0.23 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.14 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -90,14 +90,21 @@ class HashTables:
         return np.tensordot(points, self.directions, (1, 2)) + self.shifts
 
 
-def probe_costs(place: np.ndarray, slots: np.ndarray) -> np.ndarray:
+def probe_costs(places: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """How unlikely buckets of one table are to hold a neighbour; infinite unless they adjoin.
 
     A neighbour crosses a slot boundary at distance d with a chance that falls as exp(-d²). So a
     bucket is the likelier, the less the squared distances to its slots add up to.
+
+    For the places of several queries, the costs come as (bucket, query).
     """
-    gaps = np.maximum(np.abs(slots + 0.5 - place) - 0.5, 0)
-    return np.where(gaps <= 1, gaps**2, np.inf).sum(axis=1)
+    costs = np.zeros((len(slots), *places.shape[:-1]))
+    for place, own in zip(places.T, slots.T):
+        # Many buckets share a slot, whose distance is measured once for all of them.
+        distinct = arrays.distinct(own)
+        gaps = np.maximum(np.abs(np.subtract.outer(distinct + 0.5, place)) - 0.5, 0)
+        costs += np.where(gaps <= 1, gaps**2, np.inf).take(np.searchsorted(distinct, own), 0)
+    return costs
 
 
 def fit_tables(

@@ -30,14 +30,14 @@ from pyspark.sql import functions as F
 
 from notespan.llm import arrays
 from notespan.llm.hashing import HashTables, fit_tables
-from notespan.llm.tiles import Tile, nearest
+from notespan.llm.tiles import Tile, nearest, shortlist
 from notespan.operators.joins import lookup
 from notespan.sources.scratch import Workspace, materialize
 
 _MATCHES = "query_id bigint, vec_id bigint, score double"
 _VISITS = "array<struct<cell: bigint, buckets: array<bigint>, limits: array<double>>>"
 
-_QUERIES_PER_PORTION = 256
+_QUERIES_PER_PORTION, _QUERIES_PER_PRODUCT = 256, 16
 
 # An average cell takes up this much of a tile, so that only crowded cells are cut.
 _CELL_FILL = 0.8
@@ -296,10 +296,12 @@ def _with_true_neighbours(sample: pa.Table, rows: DataFrame, k: int, dimension:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, vectors = batch["vec_id"].to_numpy(), arrays.matrix(batch["vector"], dimension)
-            found = [(ids[:0], ids[:0], np.empty(0))]
-            for number, query in enumerate(queries):
-                best, scores = nearest(sample_ids[number], query, ids, vectors, k)
-                found.append((best, np.full(len(best), number), scores))
+            every, found = np.arange(len(ids)), [(ids[:0], ids[:0], np.empty(0))]
+            for part in arrays.portions(np.ones(len(queries), int), _QUERIES_PER_PRODUCT):
+                asked = queries[part]
+                close = [shortlist(every, rough, ids, k) for rough in asked @ vectors.T]
+                askers, best, scores = nearest(sample_ids[part], asked, close, ids, vectors, k)
+                found.append((best, part.start + askers, scores))
             best, numbers, scores = map(np.concatenate, zip(*found))
             names = [*batch.schema.names, "query_id", "score"]
             yield pa.record_batch([*batch.take(best).columns, numbers, scores], names)

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 
 from notespan.llm import arrays
 from notespan.llm.hashing import HashTables, probe_costs
 
+# Queries look for their candidates together, in a grid of at most so many queries and pairs.
+_GRID_QUERIES, _GRID_PAIRS = 64, 1 << 20
+
+_VALUES_PER_PORTION = 1 << 14
+
+_ROUNDING, _UNDERFLOW = float(np.finfo(np.float32).eps), float(np.finfo(np.float64).tiny)
+
 
 class Tile:
     """Rows with their ``id``, ``vector`` and ``bucket`` in one ``table`` of a family.
@@ -18,78 +28,121 @@ class Tile:
 
     def __init__(self, rows: pa.Table, family: HashTables, table: int, k: int) -> None:
         rows = rows.sort_by([("bucket", "ascending"), ("id", "ascending")])
-        vectors = arrays.matrix(rows["vector"], family.dimension)
+        self._vectors = arrays.matrix(rows["vector"], family.dimension)
         # Ties go to the smaller id, so of equal vectors only k ids and the query's own matter.
-        needed = _earlier_ids(vectors, rows["id"].to_numpy()) <= k
-        self._ids, self._buckets = (rows[name].to_numpy()[needed] for name in ("id", "bucket"))
-        self._vectors, self._family, self._k, self.products = vectors[needed], family, k, 0
+        needed = _earlier_ids(self._vectors, rows["id"].to_numpy()) <= k
+        self._ids, buckets = (rows[name].to_numpy()[needed] for name in ("id", "bucket"))
+        self._vectors, self._family, self._k, self.products = self._vectors[needed], family, k, 0
+        self._starts, self._sizes = arrays.runs(buckets)
+        self._buckets = pa.array(buckets[self._starts])
 
         slots, self._earlier_tables = family.slots(self._vectors), []
         for earlier, keys in enumerate(family.keys(slots).T[:table]):
             _, firsts, numbers = np.unique(keys, return_index=True, return_inverse=True)
             self._earlier_tables.append((slots[firsts, earlier], numbers))
+        self._rounded = np.empty_like(self._vectors, np.float32)
+        np.divide(self._vectors, family.radius, out=self._rounded)
 
     def search(self, visitors: pa.Table) -> pa.Table:
         """Each visitor's best ``k`` ids among the rows of its ``buckets``; null is all buckets."""
-        queries = arrays.matrix(visitors["vector"], self._family.dimension)
         matches = [(self._ids[:0], self._ids[:0], np.empty(0))]
-        probes = zip(visitors["buckets"], self._family.places(queries), visitors["limits"])
-        for query_id, query, probe in zip(visitors["id"].to_numpy(), queries, probes):
-            candidates = self._candidates(*probe)
-            self.products += len(candidates)
-            ids = self._ids.take(candidates)
-            best, scores = nearest(query_id, query, ids, self._vectors.take(candidates, 0), self._k)
-            matches.append((np.full(len(best), query_id), ids[best], scores))
+        together = np.clip(_GRID_PAIRS // max(1, len(self._ids)), 1, _GRID_QUERIES)
+        for start in range(0, len(visitors), together):
+            group = visitors.slice(start, together)
+            queries = arrays.matrix(group["vector"], self._family.dimension)
+            close = list(map(self._screened, queries, self._candidates(group, queries)))
+            ids = group["id"].to_numpy()
+            askers, best, scores = nearest(ids, queries, close, self._ids, self._vectors, self._k)
+            matches.append((ids[askers], self._ids[best], scores))
         return pa.table(list(map(np.concatenate, zip(*matches))), ["query_id", "vec_id", "score"])
 
-    def _candidates(
-        self, buckets: pa.ListScalar, places: np.ndarray, limits: pa.ListScalar
-    ) -> np.ndarray:
-        """The rows of the buckets, less those that the query meets in an earlier table.
+    def _candidates(self, visitors: pa.Table, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """For each visitor, the rows of its buckets, less those that it meets in an earlier table.
 
         There it probes just the buckets whose cost is within its limit, so the tables' candidates
         are merged without any list of them, and no pair is scored twice.
         """
-        if not buckets.is_valid:
-            return np.arange(len(self._ids))
-        keys = buckets.values.to_numpy()
-        starts = np.searchsorted(self._buckets, keys)
-        rows = arrays.ranges(starts, np.searchsorted(self._buckets, keys, "right") - starts)
-        for (slots, numbers), place, limit in zip(self._earlier_tables, places, limits.as_py()):
-            own, is_new = numbers.take(rows), np.zeros(len(slots), bool)
-            is_new[own] = True
-            is_new[is_new] = probe_costs(place, slots[is_new]) > limit + 1e-9
-            rows = rows.compress(is_new.take(own))
+        rows, grid = self._visited(visitors["buckets"].combine_chunks())
+        places = self._family.places(queries)
+        limits = arrays.matrix(visitors["limits"].fill_null([]), places.shape[1])
+        for table, (slots, numbers) in enumerate(self._earlier_tables):
+            own, is_new = numbers.take(rows), np.empty((len(slots), len(queries)), bool)
+            met = np.flatnonzero(np.bincount(own))
+            is_new[met] = probe_costs(places[:, table], slots[met]) > limits[:, table] + 1e-9
+            grid &= is_new.take(own, 0)
+        for chosen, takes_all in zip(grid.T.copy(), visitors["buckets"].is_null().to_pylist()):
+            yield np.arange(len(self._ids)) if takes_all else rows.compress(chosen)
+
+    def _visited(self, buckets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows in any visitor's buckets, and as (row, visitor) who visits which of them."""
+        numbers = arrays.places_in(buckets.flatten(), self._buckets)
+        askers = arrays.owners(buckets.value_lengths().fill_null(0).to_numpy())[numbers >= 0]
+        used, numbers = np.unique(numbers[numbers >= 0], return_inverse=True)
+        visited = np.zeros((len(used), len(buckets)), bool)
+        visited[numbers, askers] = True
+        sizes = self._sizes[used]
+        return arrays.ranges(self._starts[used], sizes), np.repeat(visited, sizes, axis=0)
+
+    def _screened(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The query's `shortlist`, by single precision as far as that tells the rows apart.
+
+        Both sides are scaled to a length of at most one, which bounds the rounding error.
+        """
+        self.products += len(rows)
+        if len(rows) > self._k + 1:
+            length = math.sqrt(query @ query)
+            rough = self._rounded.take(rows, 0) @ (query / length).astype(np.float32)
+            error = 2 * (len(query) + 2) * (_ROUNDING + _UNDERFLOW / self._family.radius / length)
+            rows = shortlist(rows, rough, self._ids, self._k, error)
+        if len(rows) > 2 * self._k:
+            rows = shortlist(rows, self._vectors.take(rows, 0) @ query, self._ids, self._k)
         return rows
 
 
 def nearest(
-    query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best row and score of the best ``k`` other ids, summed in the same order anywhere."""
-    close = _shortlist(query_id, ids, vectors @ query, k)
-    scores = np.cumsum(vectors[close] * query, axis=1)[:, -1]
-    order = np.lexsort((ids[close], -scores))
-    _, firsts = np.unique(ids[close[order]], return_index=True)
-    order = order[np.sort(firsts)[:k]]
-    return close[order], scores[order]
-
-
-def _shortlist(query_id: int, ids: np.ndarray, rough: np.ndarray, k: int) -> np.ndarray:
-    """The rows that may be the best ones of the best ``k`` ids other than the query's.
-
-    The list grows until it has that many ids. A matrix product can round equal rows differently,
-    so it also takes the rows whose ``rough`` score falls just short.
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    shortlists: Sequence[np.ndarray],
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    k: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best ``k`` other ids on the shortlist of each of one or more queries.
+
+    Returns:
+        The query's number, the id's best row, and its score, summed in the same order anywhere.
+    """
+    askers, rows = arrays.owners(list(map(len, shortlists))), np.concatenate(shortlists)
+    others = ids[rows] != query_ids[askers]
+    askers, rows = askers[others], rows[others]
+    scores = np.empty(len(rows))
+    for part in arrays.portions(np.full(len(rows), vectors.shape[1]), _VALUES_PER_PORTION):
+        scores[part] = np.cumsum(vectors[rows[part]] * queries[askers[part]], axis=1)[:, -1]
+
+    order = np.lexsort((-scores, ids[rows], askers))
+    order = order[arrays.changes(askers[order]) | arrays.changes(ids[rows[order]])]
+    order = order[np.lexsort((-scores[order], askers[order]))]
+    starts, sizes = arrays.runs(askers[order])
+    best = order[arrays.ranges(starts, np.minimum(sizes, k))]
+    return askers[best], rows[best], scores[best]
+
+
+def shortlist(
+    rows: np.ndarray, rough: np.ndarray, ids: np.ndarray, k: int, error: float = 0.0
+) -> np.ndarray:
+    """Those rows that may be the best ones of the best ``k`` ids other than the query's.
+
+    The list grows until it has one id more than that. A matrix product can round equal rows
+    differently, so it also takes those whose ``rough`` score falls just short, or by ``error``.
     """
     size = k + 1
     while size < len(rough):
         top = np.partition(rough, -size)[-size:]
-        close = np.flatnonzero(rough >= top[0] - 1e-9 * np.abs(top).max())
-        close = close[ids[close] != query_id]
-        if len(arrays.distinct(ids[close[rough[close] >= top[0]]])) >= k:
-            return close
+        (close,) = (rough >= top[0] - error - 1e-9 * np.abs(top).max()).nonzero()
+        if len(set(ids[rows[close[rough[close] >= top[0]]]].tolist())) > k:
+            return rows[close]
         size *= 2
-    return np.flatnonzero(ids != query_id)
+    return rows
 
 
 def _earlier_ids(vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import collections
 import itertools
 import math
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from notespan.llm import jobs
+from notespan.llm import jobs, tiles
 from notespan.llm.hashing import HashTables, fit_tables, probe_costs
 from notespan.llm.neighbours import _with_true_neighbours, nearest_neighbours
 from tests.llm.support import as_tuples, frame, rows_of
@@ -149,6 +150,63 @@ def test_repeated_ids_push_out_no_neighbour(spark, repeated):
     assert as_tuples(result) == exhaustive(rows, [row for row in rows if row[0] % 10 == 0], 5)
 
 
+def tile_inputs(ids, matrix, step, table):
+    """A family, one table's rows and visitors, and the rows that each visitor meets first there."""
+    rng, radius = np.random.default_rng(5), math.sqrt(max(row @ row for row in matrix))
+    directions = rng.normal(size=(3, 4, matrix.shape[1] + 1)) / 2
+    factors = rng.integers(1 << 62, size=(3, 4)) | 1
+    family = HashTables(radius, directions, rng.random((3, 4)), factors, probes=5)
+    buckets, (probed, costs) = family.buckets(matrix), family.probe(matrix[::step])
+    rows = pa.table({"id": ids, "vector": list(matrix), "bucket": buckets[:, table]})
+    visitors = pa.table(
+        [ids[::step], list(matrix[::step]), list(probed[:, table]), list(costs[..., -1])],
+        ["id", "vector", "buckets", "limits"],
+    )
+    met = (buckets[None, ..., None] == probed[:, None]).any(axis=3)
+    return family, rows, visitors, met[..., table] & ~met[..., :table].any(axis=2)
+
+
+@pytest.mark.parametrize("table", [0, 2])
+@pytest.mark.parametrize("kind", ["plain", "nearly equal", "ties", "repeated ids", "huge", "tiny"])
+def test_a_tile_ranks_exactly_the_rows_that_no_earlier_table_offered(kind, table):
+    matrix = np.random.default_rng(6).normal(size=(700, 6))
+    ids = np.arange(700) % (9 if kind == "repeated ids" else 700)
+    matrix = {
+        "nearly equal": matrix[np.arange(700) % 20] + 1e-8 * matrix,
+        "ties": np.sign(matrix),
+        "huge": 1e150 * matrix,
+        "tiny": 1e-161 * matrix,
+    }.get(kind, matrix)
+    family, rows, visitors, new = tile_inputs(ids, matrix, 7, table)
+    expected = [
+        (query_id, vec_id, score)
+        for query, own in zip(zip(ids[::7], matrix[::7]), new)
+        for query_id, _, vec_id, score in exhaustive(zip(ids[own], matrix[own]), [query], 5)
+    ]
+    tile = tiles.Tile(rows, family, table, 5)
+    assert expected == list(zip(*tile.search(visitors).to_pydict().values()))
+    assert 0 < tile.products <= new.sum()
+
+
+def test_a_tile_serves_queries_in_groups_and_rescores_only_their_best_rows(monkeypatch):
+    matrix = np.random.default_rng(7).normal(size=(2560, 6))
+    family, rows, visitors, new = tile_inputs(np.arange(2560), matrix, 10, 1)
+    costs, ranking = mock.Mock(wraps=probe_costs), mock.Mock(wraps=tiles.nearest)
+    monkeypatch.setattr(tiles, "probe_costs", costs)
+    monkeypatch.setattr(tiles, "nearest", ranking)
+    tile = tiles.Tile(rows, family, 1, 5)
+    tile.search(visitors)
+    assert costs.call_count == ranking.call_count <= len(visitors) / 16
+    rescored = sum(len(own) for call in ranking.call_args_list for own in call.args[2])
+    assert 10 * rescored < tile.products == new.sum()
+
+
+def test_a_tile_without_rows_or_without_visitors():
+    family, rows, visitors, _ = tile_inputs(np.arange(3), np.eye(3), 1, 2)
+    assert not tiles.Tile(rows[:0], family, 2, 5).search(visitors)
+    assert not tiles.Tile(rows, family, 2, 5).search(visitors[:0])
+
+
 def test_tables_are_tuned_on_the_best_row_of_each_other_id(spark):
     rows = [(key, [100.0 * (9 - key) + n], 0) for n in range(50) for key in range(5)]
     table = frame(spark, rows, "id bigint, vector array<double>, level int").coalesce(2)
