Stop embedding_neighbours from measuring its vectors in every scan

Symptom: Half of the remaining CPU of embedding_neighbours was in the JVM, mostly in eleven scans of the embeddings.
Evidence: Each scan worked out the vectors' norms again with an interpreted aggregate. In the event log, even the scans that only count ids or pick the queries took about 1 CPU second for 51,282 vectors.
Fix: Store the queries, and each row's id, size and norm, and take repeats, extent and bands from those. The three later scans measure a vector only if there are rows to drop or several bands of length to tell apart. Five scans are left.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 231 -> 202 s, shuffle 0.27 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 3929 -> 2139 s, shuffle 5.48 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 1.46 GB, longest task 88 -> 41 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 219 -> 202 s, shuffle 0.23 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.14 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -25,7 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Accumulator
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from notespan.llm import arrays
@@ -76,17 +76,23 @@ def nearest_neighbours(
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id.
     """
     with Workspace() as workspace:
-        rows, queries = (_without_copies(_usable(side), workspace) for side in (rows, queries))
-        extent = rows.union(queries).agg(F.max(F.size("vector")), F.max("norm")).first()
+        # Measuring a vector costs several times as much as reading it, so the norms are stored.
+        rows, queries = _measured(rows), workspace.store(_measured(queries))
+        sides = (rows, workspace.store(rows.drop("vector"))), (queries, queries.drop("vector"))
+        (rows, norms), (queries, query_norms) = (
+            _without_copies(*_usable(*side), workspace) for side in sides
+        )
+        extent = norms.union(query_norms).agg(F.max("size"), F.max("norm")).first()
         dimension, longest = (value or 1 for value in extent)
         level = F.floor((math.log(longest) - F.log("norm")) / math.log(_BAND_RATIO) + 0.5)
-        rows = rows.withColumn("level", level)
+        levels = norms.groupBy(level.alias("level")).agg(F.count("*"), F.max("norm")).collect()
+        rows = rows.withColumn("level", F.lit(levels[0].level) if len(levels) == 1 else level)
 
         shuffled = queries.orderBy(F.xxhash64("id", F.lit(seed)), F.xxhash64("vector"))
         sample = _with_true_neighbours(shuffled.limit(sample_queries).toArrow(), rows, k, dimension)
         tuning = {"tables": tables, "max_probes": max_probes, "recall": recall, "seed": seed}
         tile_rows = max(1, tile_values // dimension)
-        index = _Index(list(_bands(rows, sample, tile_rows, **tuning)), dimension, tile_rows)
+        index = _Index(list(_bands(levels, sample, tile_rows, **tuning)), dimension, tile_rows)
         search = partial(index.search, k=k, workspace=workspace, products=products)
 
         found = rows.sparkSession.createDataFrame([], _MATCHES)
@@ -232,28 +238,42 @@ class _Index:
         return arrays.lists(in_order, np.bincount(owners, minlength=len(vectors)))
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    measured = vectors.selectExpr(
+def _measured(vectors: DataFrame) -> DataFrame:
+    return vectors.selectExpr(
         "bigint(vec_id) AS id",
         "embedding AS vector",
+        "size(embedding) AS size",
         "aggregate(embedding, 0D, (norm, x) -> sqrt(norm * norm + double(x) * x)) AS norm",
     )
-    return measured.where("id IS NOT NULL AND norm > 0 AND norm < double('inf')")
 
 
-def _without_copies(vectors: DataFrame, workspace: Workspace) -> DataFrame:
+def _usable(vectors: DataFrame, norms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vectors that take part, and their norms. If all do, none is measured again for that."""
+    takes_part = "id IS NOT NULL AND norm > 0 AND norm < double('inf')"
+    if norms.where(f"({takes_part}) IS NOT TRUE").isEmpty():
+        return vectors, norms
+    return vectors.where(takes_part), norms.where(takes_part)
+
+
+def _without_copies(
+    vectors: DataFrame, norms: DataFrame, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
     """Each pair of id and vector once. If no id is repeated, no vector has to move for that."""
-    if vectors.groupBy("id").count().where("count > 1").isEmpty():
-        return vectors
-    return workspace.store(vectors.distinct())
+    if norms.groupBy("id").count().where("count > 1").isEmpty():
+        return vectors, norms
+    distinct = workspace.store(vectors.distinct())
+    return distinct, distinct.drop("vector")
 
 
-def _bands(rows: DataFrame, sample: _Sample, tile_rows: int, **tuning) -> Iterator[_Band]:
-    """The bands, longest first and at least one. The range of a double bounds their number."""
-    measured = rows.groupBy("level").agg(F.count("*"), F.max("norm")).collect()
-    radii, first_cell = {level: radius for level, _, radius in measured}, 0
+def _bands(levels: list[Row], sample: _Sample, tile_rows: int, **tuning) -> Iterator[_Band]:
+    """The bands, longest first and at least one. The range of a double bounds their number.
+
+    Args:
+        levels: Each level with the number of its rows and their largest norm.
+    """
+    radii, first_cell = {level: radius for level, _, radius in levels}, 0
     scaled = sample.neighbours / np.array([radii[level] for level in sample.levels])[:, None]
-    for level, count, radius in sorted(measured) or [(0, 1, 1.0)]:
+    for level, count, radius in sorted(levels) or [(0, 1, 1.0)]:
         distances = np.abs(sample.levels - level)
         wanted = max(_LEAST_TUNING_PAIRS, np.count_nonzero(distances == 0))
         pairs = np.argsort(distances, kind="stable")[:wanted]

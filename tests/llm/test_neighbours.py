@@ -121,6 +121,34 @@ def test_odd_vectors_take_no_part_and_no_query_comes_back_short(spark):
     assert as_tuples(result) == [(1, 1, 3, 2.0), (1, 2, 4, 2.0), (1, 3, 2, -3.0)]
 
 
+def test_rows_that_take_no_part_and_copies_leave_the_index_as_it_was(spark):
+    matrix = np.random.default_rng(8).normal(size=(600, 8))
+    rows = list(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist()))
+    odd = [(None, [50.0] * 12), (0, None), (1, []), (2, [math.nan] * 20), (700, [1e200, 1e200])]
+    tables = (frame(spark, own, VECTORS) for own in (rows, rows + odd, rows + rows[:200]))
+    plain, *others = (as_tuples(nearest_neighbours(t, t, 5, recall=0.7)) for t in tables)
+    assert others == [plain, plain]
+
+
+def test_queries_are_read_once_and_vectors_of_one_length_four_times(spark):
+    def counted(table):
+        reads = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                reads.add(len(batch))
+                yield batch
+
+        return table.mapInArrow(count, table.schema), reads
+
+    vectors = [(key, [math.sin(key), math.cos(key)]) for key in range(60)]
+    rows, row_reads = counted(frame(spark, vectors, VECTORS))
+    queries, query_reads = counted(frame(spark, vectors[:6], VECTORS))
+    result = nearest_neighbours(rows, queries, 3, recall=1.0)
+    assert as_tuples(result) == exhaustive(vectors, vectors[:6], 3)
+    assert query_reads.value == 6 and row_reads.value <= 4 * 60
+
+
 def exhaustive(rows, queries, k):
     """Each query id's ``k`` other ids with the best score between any of their vectors."""
     scores = collections.defaultdict(dict)
