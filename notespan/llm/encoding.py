@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -25,8 +26,9 @@ _SLOT_BITS = 23
 
 _SPACING_PROBE = " It's  3.5\tmiles,\r\n\nor\vso\f(naïve) "
 
-# Such words need no normalizing and splitting beyond lower case, which take half of the time.
-_PLAIN_WORD, _PLAIN_ENDINGS = "^[A-Za-z]+[.,]?$", ("", ".", ",")
+# A plain word has Latin, Greek or Cyrillic letters and at most one ending. It is respelled by a
+# table instead of being normalized and split, which take more than half of the time.
+_LETTERS, _PLAIN_ENDINGS = "".join(filter(str.isalpha, map(chr, range(0x530)))), ".,"
 _PLAIN_PROBES = ("Tokenized,", "xqzjk.", "camelCASE", "a")
 
 
@@ -58,8 +60,14 @@ class Encoder:
         by_word = [number for word in _SPACING_PROBE.split() for number in self._ids_of(word)]
         self._splits_at_spaces = len(self._divider) == 1 and by_word == self._ids_of(_SPACING_PROBE)
         self._model = self._tokenizer.model
-        self._endings = {ending: self._ids_of(ending) for ending in _PLAIN_ENDINGS}
-        self._takes_plain = all(self._plain_ids(w) == self._ids_of(w) for w in _PLAIN_PROBES)
+        letters = _plain_letters(self._tokenizer)
+        endings = {ending: f" {ending}" for ending in _PLAIN_ENDINGS}
+        self._plain_word = f"^[{''.join(letters)}]+[{_PLAIN_ENDINGS}]?$"
+        self._spellings = str.maketrans(letters | endings | {"\n": "\n"})
+        self._takes_plain = bool(letters) and (
+            self._plain_ids(pa.array(_PLAIN_PROBES)).to_pylist()
+            == list(map(self._ids_of, _PLAIN_PROBES))
+        )
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -91,21 +99,30 @@ class Encoder:
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Encode and remember distinct words, and return their numbers."""
-        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & self._takes_plain
+        is_plain = np.zeros(len(words), bool)
+        if self._takes_plain:
+            is_plain[:] = pc.match_substring_regex(words.view(pa.large_string()), self._plain_word)
         order, plain = np.argsort(~is_plain, kind="stable"), is_plain.sum()
         numbers, words = self._words.count + np.argsort(order), words.take(order)
         spelled, bounds = joined_bytes(words)
         self._words.add(np.frombuffer(spelled, np.uint8), np.diff(bounds))
 
-        self._ids.add(*_flattened(map(self._plain_ids, strings(words[:plain]))))
+        if plain:
+            ids = self._plain_ids(words[:plain])
+            self._ids.add(ids.values.to_numpy(), ids.value_lengths().to_numpy())
         for run in itertools.batched(strings(words[plain:]), _WORDS_PER_RUN):
             self._ids.add(*self._run(run))
         return numbers
 
-    def _plain_ids(self, word: str) -> list[int]:
-        letters = word.rstrip(".,")
-        tokens = self._model.tokenize(letters.lower())
-        return [token.id for token in tokens] + self._endings[word[len(letters) :]]
+    def _plain_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of one or more plain words. The model gets each distinct stem or ending once."""
+        spelled = joined_bytes(words, b"\n")[0].decode().translate(self._spellings)
+        pieces = pc.split_pattern(spelled.splitlines(), " ")
+        numbered = pieces.values.dictionary_encode()
+        tokens = map(self._model.tokenize, numbered.dictionary.to_numpy(zero_copy_only=False))
+        known = arrays.lists(*_flattened([token.id for token in own] for own in tokens))
+        ids = known.take(numbered.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
     def _run(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
         ids = np.array(self._ids_of(f" {_DIVIDER} ".join([*words, ""])), np.int32)
@@ -118,6 +135,23 @@ class Encoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def _plain_letters(tokenizer: Tokenizer) -> dict[str, str]:
+    """How the model gets each letter that splits no word and looks the same at both its ends."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    # The model alone would miss an added token within a plain word.
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if splitter is None or not all(token.strip(_LETTERS + _PLAIN_ENDINGS) for token in added):
+        return {}
+    letters = {}
+    for letter in _LETTERS:
+        word = f"{letter}a{letter}"
+        normal = word if normalizer is None else normalizer.normalize_str(word)
+        pieces = [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+        if len(pieces) == 1 and (found := re.fullmatch(r"(\S+)a\1", pieces[0])):
+            letters[letter] = found[1]
+    return letters
+
+
 def _flattened(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All ids in one array, and the size of each list."""
     ids, sizes = [], []

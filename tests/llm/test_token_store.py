@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from notespan.llm import jobs
 from notespan.llm.encoding import Encoder, load_tokenizer
@@ -40,6 +40,32 @@ def test_remembering_words_changes_no_id(name):
     check()
 
 
+def test_words_with_letters_beyond_ascii_skip_normalizing_and_splitting(monkeypatch):
+    text = "Größe, naïve. AÑO Łódź, ΟΔΟΣ οδός. Привет, größe"
+    encoder = Encoder(load_tokenizer())
+    monkeypatch.setattr(encoder, "_ids_of", pytest.fail)
+    assert encoder.encode(pa.array([text])).to_pylist() == [plain_encoder(load_tokenizer())(text)]
+
+
+@pytest.mark.parametrize("kind", ["as it is", "cased", "no accents", "by script", "added word"])
+def test_every_letter_is_encoded_as_the_tokenizer_does(kind):
+    tokenizer = Tokenizer.from_str(load_tokenizer())
+    if kind in ("cased", "no accents"):
+        tokenizer.normalizer = normalizers.BertNormalizer(lowercase=kind == "no accents")
+    elif kind == "by script":
+        steps = [pre_tokenizers.Split(Regex(r"\p{Greek}+"), "isolated"), *tokenizer.pre_tokenizer]
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
+    elif kind == "added word":
+        tokenizer.add_tokens(["café"])
+    rng, characters = random.Random(12), list(map(chr, range(0x600)))
+    words = [f"{c} {c}, e{c}. {c}{c}X {''.join(rng.choices(characters, k=3))}" for c in characters]
+    # The last text is made up: its bytes are not valid UTF-8.
+    texts = [*map(str.encode, words), "Cafés, é,. , é.é".encode(), b"", None, b"caf\xc3 \xc1\xa1b"]
+    encoded = Encoder(tokenizer.to_str()).encode(pa.array(texts).view(pa.string()))
+    ids_of = plain_encoder(tokenizer.to_str())
+    assert encoded.to_pylist() == [ids_of((t or b"").decode(errors="replace")) for t in texts]
+
+
 @pytest.fixture(scope="module", params=["dictionary", "delta"])
 def written(request, spark, tmp_path_factory):
     rng = random.Random(11)
