@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from notespan.llm import arrays
 from notespan.llm.chat_template import Flattener, TokenCosts, markers, parse_turns, unescape
 from notespan.llm.encoding import Encoder
 
@@ -159,7 +160,24 @@ def summarize(segments: DataFrame) -> DataFrame:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+    for batch in batches:
+        names = batch.schema.names
+        for start in range(0, len(batch), _ROWS_PER_BATCH):
+            columns = map(_values, batch.slice(start, _ROWS_PER_BATCH).columns)
+            yield from (dict(zip(names, row)) for row in zip(*columns))
+
+
+def _values(column: pa.Array) -> list:
+    """Python objects without the Arrow scalar that ``to_pylist`` makes for each value and field.
+
+    A null list is empty, and a struct's integer field comes as floats if it has nulls.
+    """
+    if pa.types.is_list(column.type):
+        items, sizes = _values(column.flatten()), column.value_lengths().fill_null(0).to_numpy()
+        return [items[begin:end] for begin, end in itertools.pairwise(arrays.bounds_of(sizes))]
+    if column.null_count:
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()
 
 
 def _summary(conv_id: int | None, segments: Iterator[dict]) -> dict:

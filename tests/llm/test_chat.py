@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import tracemalloc
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -89,6 +91,26 @@ def test_attachments_become_ordered_placeholders_with_their_costs(spark):
     assert 6 < row.n_tokens - sum(part.n_tokens for part in row.attachments) < 30
 
 
+def test_rows_keep_their_large_ids_nulls_and_parts_across_slices(monkeypatch):
+    monkeypatch.setattr(chat, "_ROWS_PER_BATCH", 2)
+    text, image = {"type": "text", "text": "é\x00😀"}, {"type": "image", "width": (1 << 31) - 1}
+    contents = [[text], None, [], [text, None], [image, text], [text | {"text": None}], [image]]
+    pairs = itertools.product([(1 << 62) + 1, None, -7], contents)
+    batch = pa.RecordBatch.from_pylist([{"conv_id": key, "parts": parts} for key, parts in pairs])
+    expected = [row | {"parts": row["parts"] or []} for row in batch.to_pylist()]
+    assert list(chat._rows([batch[:3], batch[:0], batch[3:]])) == expected
+
+
+def test_only_a_slice_of_a_batch_is_held_as_python_objects():
+    batch = pa.record_batch({"text": ["x" * 1000] * 20_000})
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in chat._rows([batch])) == len(batch)
+        assert tracemalloc.get_traced_memory()[1] < batch.nbytes / 2
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_long_conversation_is_cut_into_segments_that_read_back_whole(spark):
     rows = [(1, turn // 3 - 20, ("user", "assistant")[turn % 2], f"t{turn}") for turn in range(600)]
     rows += [(1, None, "assistant", "same")] * 200
